@@ -1,0 +1,80 @@
+"""Exact tests and areas on the trapezoids of :func:`topostack.functions.geometry.polygon_pieces`.
+
+They are plain arithmetic on a few doubles, so Spark compiles them into the join that feeds them.
+Arguments are the names of struct columns.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def _side(edge: str, x: str, y: str) -> str:
+    """SQL that is 1 if a point lies left of an edge, -1 if right of it, and 0 if on its line."""
+    return f"sign(({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1) - ({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1))"
+
+
+def _reaches(one: str, other: str) -> str:
+    """SQL for one half of the test whether two segments share a point; the other is its mirror."""
+    ends = [_side(other, f"{one}.x{end}", f"{one}.y{end}") for end in (1, 2)]
+    spans = [f"least({one}.{a}1, {one}.{a}2) <= greatest({other}.{a}1, {other}.{a}2)" for a in "xy"]
+    return " AND ".join([*spans, f"{ends[0]} * {ends[1]} <= 0"])
+
+
+def touches_edge(segment: str, trapezoid: str) -> Column:
+    """Whether a segment, which may be a single point, meets the lower or the upper edge."""
+    edges = [f"{trapezoid}.lower", f"{trapezoid}.upper"]
+    return F.expr(" OR ".join(f"{_reaches(segment, e)} AND {_reaches(e, segment)}" for e in edges))
+
+
+def holds_start(segment: str, trapezoid: str) -> Column:
+    """Whether the segment starts between the two edges. The left side counts and the right does
+    not, so neighbouring trapezoids never both claim a point."""
+    x, y = f"{segment}.x1", f"{segment}.y1"
+    lower, upper = (_side(f"{trapezoid}.{edge}", x, y) for edge in ("lower", "upper"))
+    return F.expr(f"{trapezoid}.xmin <= {x} AND {x} < {trapezoid}.xmax AND {lower} * {upper} < 0")
+
+
+def rectangle(xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
+    """An upright rectangle as a trapezoid."""
+
+    def edge(y: Column) -> Column:
+        return F.struct(xmin.alias("x1"), y.alias("y1"), xmax.alias("x2"), y.alias("y2"))
+
+    sides = (xmin.alias("xmin"), xmax.alias("xmax"))
+    return F.struct(*sides, edge(ymin).alias("lower"), edge(ymax).alias("upper"))
+
+
+def with_shared_area(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    """The pairs of trapezoids that overlap along x, with the ``shared_area`` of each.
+
+    Over their common width, the shared height is how far the upper edges rise above the other's
+    lower edges, less how far like edges rise above each other. Each rise is the positive part
+    of a linear function, whose mean has a closed form.
+    """
+
+    def height(edge: str, x: str) -> str:
+        return f"({edge}.y1 + ({edge}.y2 - {edge}.y1) * try_divide({x} - {edge}.x1, {edge}.x2 - {edge}.x1))"
+
+    rises, terms = {}, []
+    for top, bottom in (("upper", "lower"), ("upper", "upper"), ("lower", "lower"), ("lower", "upper")):
+        left, right = (f"_{top}_{bottom}{x}" for x in ("_left", "_right"))
+        for name, x in ((left, "_left"), (right, "_right")):
+            rises[name] = F.expr(f"{height(f'{one}.{top}', x)} - {height(f'{other}.{bottom}', x)}")
+        peak = f"greatest({left}, {right})"
+        terms.append(f"""{"-" if top == bottom else "+"} CASE
+            WHEN {peak} <= 0 THEN 0
+            WHEN least({left}, {right}) >= 0 THEN {left} + {right}
+            ELSE {peak} * {peak} / abs({left} - {right}) END""")
+    common = {
+        "_left": F.greatest(f"{one}.xmin", f"{other}.xmin"),
+        "_right": F.least(f"{one}.xmax", f"{other}.xmax"),
+    }
+    return (
+        pairs.withColumns(common)
+        .where("_left < _right")
+        .withColumns(rises)
+        .withColumn("shared_area", F.expr(f"(_right - _left) * ({' '.join(terms)}) / 2"))
+        .drop(*common, *rises)
+    )
