@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topostack.kernels import planar, wkb
-from topostack.model import ENVELOPE, GEOMETRY, Rectangle
+from topostack.model import ENVELOPE, GEOMETRY, LINE, POINT, POLYGON, Rectangle
 from topostack.session import ship_package
 
 # The WKB type names, in the order of their codes 1 to 6.
@@ -73,11 +73,17 @@ def outline(geometry: pa.Array) -> pa.Array:
     return outline_array(wkb.decode(geometry))
 
 
-@arrow_function(f"STRUCT<{OUTLINE_FIELDS}, area_m2 DOUBLE, length_m DOUBLE>")
+@arrow_function(f"STRUCT<{OUTLINE_FIELDS}, area_m2 DOUBLE, length_m DOUBLE, perimeter_m DOUBLE>")
 def measures(geometry: pa.Array) -> pa.Array:
-    """The outline, with the area of a polygon and the length of a line."""
+    """The outline, with the area and perimeter of a polygon and the length of a line, else 0."""
     shapes = wkb.decode(geometry)
-    return outline_array(shapes, area_m2=planar.areas(shapes), length_m=planar.lengths(shapes))
+    lengths = planar.lengths(shapes)
+    return outline_array(
+        shapes,
+        area_m2=planar.areas(shapes),
+        length_m=np.where(shapes.kind == LINE, lengths, 0.0),
+        perimeter_m=np.where(shapes.kind == POLYGON, lengths, 0.0),
+    )
 
 
 @arrow_function(f"STRUCT<{OUTLINE_FIELDS}, tangled BOOLEAN, repeats_vertex BOOLEAN>")
@@ -107,6 +113,13 @@ def promoted(geometry: pa.Array) -> pa.Array:
     return wkb.encode(wkb.decode(geometry))
 
 
+@arrow_function("BINARY")
+def point(x: pa.Array, y: pa.Array) -> pa.Array:
+    """A position as WKB of the multi type."""
+    each, ones = np.arange(len(x)), np.ones(len(x), np.int64)
+    return wkb.encode(wkb.Shapes(ones * POINT, each, each, ones, x.to_numpy(), y.to_numpy()))
+
+
 def simplified(geometry: Column | str, tolerance: float) -> Column:
     """The promoted geometry without the vertices that lie within ``tolerance`` of the rest."""
 
@@ -180,7 +193,7 @@ def claims_kind(kind: int) -> Column:
 
 
 def type_name(wkb_type: str) -> Column:
-    return F.element_at(F.lit(list(TYPE_NAMES)), F.col(wkb_type))
+    return F.get(F.lit(list(TYPE_NAMES)), F.col(wkb_type) - 1)
 
 
 def fingerprint(geometry: str, *more: str) -> Column:

@@ -1 +1,36 @@
 """Ready-made jobs: each takes a session and a folder of input tables and returns a DataFrame."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "deliveries",
+    "records",
+    "imports",
+    "workbook",
+    "views",
+    "layout",
+    "lookups",
+    "changes",
+    "quality",
+    "analysis",
+    "cartography",
+    "predictions",
+    "streams",
+)
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All jobs: the public functions of the topic modules."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
+    }

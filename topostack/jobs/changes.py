@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topostack.functions.geometry import describe, outline, promoted, type_name
-from topostack.jobs.views import current_families
+from topostack.jobs.inputs import current_families
 from topostack.model import DETAIL_DATASET, GEOMETRY, LEVEL, OBJECT_KEY, SRID
 from topostack.operators import changes, registration
 from topostack.plans import views
@@ -50,7 +50,8 @@ def upsert_feature_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     invalid = save(_feed(spark, data_dir).where(~changes.is_valid()).distinct())
     log.info("%d invalid changes are kept aside", invalid.n_rows)
     features = read_table(spark, data_dir, "detail_features")
-    return save(changes.apply_changes(features, _latest(spark, data_dir))).rows.select(
+    merged = save(changes.apply_changes(features, _latest(spark, data_dir)))
+    return describe(merged.rows).select(
         "feature_id",
         *OBJECT_KEY,
         "bronhouder",

@@ -6,32 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topostack.functions import names
+from topostack.jobs.inputs import DEFAULT_DETAIL_SPEC, open_delivery, read_store
 from topostack.model import DETAIL_DATASET
 from topostack.operators import layers
 from topostack.session import scratch_folder
 from topostack.sources import archives, blobs, store
-from topostack.sources.delivery import Delivery, fetch_members
+from topostack.sources.delivery import fetch_members
 from topostack.sources.specs import DEFAULT_ENVIRONMENT, read_renames, read_specs
-from topostack.sources.tables import read_table
 from topostack.storage.scratch import Run, save
 from topostack.storage.staging import stage_files
 
-# The large-scale delivery that is up for import, and the edition before it.
-DEFAULT_DETAIL_SPEC = f"{DEFAULT_ENVIRONMENT}/{DETAIL_DATASET}"
-PUBLISHED_DETAIL_SPEC = f"productie/{DETAIL_DATASET}"
-
-
-def read_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "store_objects")
-
-
-def open_delivery(
-    spark: SparkSession, data_dir: str, headers_only: bool = False, **wanted: object
-) -> Delivery:
-    """The delivery of the specs whose fields have the ``wanted`` values."""
-    specs = read_specs(spark, data_dir, **wanted)
-    return Delivery.open(read_store(spark, data_dir), specs, headers_only=headers_only)
-
 
 def source_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every object under each spec's prefix, with the reason it is taken or left."""

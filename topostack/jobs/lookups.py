@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from topostack.functions.geometry import describe, envelope_meets
 from topostack.jobs.layer_names import HOUSE_NUMBERS, STREET_NAMES, in_layer
-from topostack.jobs.views import current_families
+from topostack.jobs.inputs import current_families
 from topostack.model import DETAIL_DATASET, ENVELOPE, GEOMETRY, Rectangle
 from topostack.operators import level_views, lookups, statistics
 from topostack.sources.tables import all_features, detail_features, overview_features, read_table

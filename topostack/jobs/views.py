@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topostack.frames import control_frame
+from topostack.jobs.inputs import current_families
 from topostack.model import (
     DETAIL_DATASET,
     GEOMETRY,
@@ -46,12 +47,6 @@ BUILDING_BRANCHES = {
 }
 
 
-def current_families(spark: SparkSession, data_dir: str) -> tuple[StackedLayers, list[Family]]:
-    """The large-scale layers and the families that the current workbook defines over them."""
-    layers = loaded_layers(detail_features(spark, data_dir), data_dir)
-    return layers, views.valid_families(read_workbook(spark, data_dir), layers)
-
-
 def _fixed_family(
     features: DataFrame, name: str, layers: Mapping[str, Sequence[str | None]]
 ) -> tuple[StackedLayers, Family]:

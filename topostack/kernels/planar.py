@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 
 from topostack.kernels.wkb import Shapes, offsets, ranks
-from topostack.model import LINE, POLYGON
+from topostack.model import POLYGON
 
 # Edge fragments held in memory at once while polygons are cut into trapezoids.
 _FRAGMENTS_AT_ONCE = 1 << 20
@@ -76,8 +76,8 @@ def _steps(shapes: Shapes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def lengths(shapes: Shapes) -> np.ndarray:
-    """The length per row; 0 for points and polygons."""
-    return np.where(shapes.kind == LINE, np.bincount(*_steps(shapes), len(shapes)), 0.0)
+    """The length of all lines or rings per row."""
+    return np.bincount(*_steps(shapes), len(shapes))
 
 
 def repeats_vertex(shapes: Shapes) -> np.ndarray:

@@ -1,7 +1,9 @@
-"""Sorting loose rings into polygons with holes."""
+"""Sorting loose edges into rings, and loose rings into polygons with holes."""
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 
 from topostack.kernels import wkb
@@ -55,3 +57,28 @@ def multipolygon(packed_rings: list[bytes]) -> bytes:
         if shell is not None:
             polygons[shell] += polygons.pop(no)
     return wkb.pack(POLYGON, list(polygons.values()))
+
+
+def chained(edges: np.ndarray) -> list[bytes]:
+    """Join directed edges, rows of ``x1, y1, x2, y2``, into rings of packed coordinates.
+
+    As many edges must leave each vertex as arrive there. A ring ends as soon as the walk meets
+    itself, so no ring touches itself.
+    """
+    onward = defaultdict(list)
+    for start, end in edges.view(np.complex128).tolist():
+        onward[start].append(end)
+    rings = []
+    for origin in list(onward):
+        trail, place = [origin], {origin: 0}
+        while onward[trail[-1]]:
+            vertex = onward[trail[-1]].pop()
+            if vertex in place:
+                loop = trail[place[vertex] :]
+                rings.append(np.array([*loop, vertex], "<c16").tobytes())
+                del trail[place[vertex] :]
+                for passed in loop:
+                    del place[passed]
+            place[vertex] = len(trail)
+            trail.append(vertex)
+    return rings

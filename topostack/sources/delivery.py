@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topostack.frames import union_all
@@ -49,6 +50,12 @@ def fetch_members(
     return union_all(members)
 
 
+def member_totals() -> dict[str, Column]:
+    """What later steps need to know of fetched members, to be measured while they are saved."""
+    sound_bytes = F.expr("coalesce(sum(IF(fault IS NULL, n_bytes, 0)), 0)")
+    return {"n_faults": F.count("fault"), "file_bytes": sound_bytes}
+
+
 @dataclass(frozen=True)
 class Delivery:
     """``members`` is all that was fetched, and ``files`` what of it counts.
@@ -71,12 +78,12 @@ class Delivery:
     ) -> Delivery:
         """Fetch and unpack; see :func:`fetch_members` for the options."""
         run = run or Run(objects.sparkSession)
-        members = run.table(
-            "fetch",
-            lambda: fetch_members(objects, specs, run, headers_only, layer),
-            n_faults=F.count("fault"),
-            file_bytes=F.coalesce(F.sum(F.when(F.col("fault").isNull(), F.col("n_bytes"))), F.lit(0)),
-        )
+        fetch = partial(fetch_members, objects, specs, run, headers_only, layer)
+        return cls.of(run.table("fetch", fetch, **member_totals()), specs)
+
+    @classmethod
+    def of(cls, members: Saved, specs: Sequence[SourceSpec]) -> Delivery:
+        """The delivery made of fetched members that were saved with :func:`member_totals`."""
         zipped = F.col("spec_name").isin([spec.spec_name for spec in specs if spec.is_zips])
         is_file = F.col("path").isNotNull() & ~(zipped & F.col("path").endswith("/"))
         usable = members.rows.where(is_file)

@@ -107,15 +107,16 @@ def shapefile_parts(delivered: DataFrame) -> DataFrame:
     return named.where(F.col("part").isin(*REQUIRED_PARTS, *OPTIONAL_PARTS))
 
 
-def assemble(parts: DataFrame) -> DataFrame:
-    """One row per shapefile with its three main files as blobs, its ``status`` and its headers.
+def precedence() -> Column:
+    """Of files with one path, that of the greatest archive name counts, then the later member."""
+    return F.struct("object_name", "member_no")
 
-    Of files with one path, that of the greatest archive name wins, then the later member.
-    """
-    precedence = F.struct("object_name", "member_no")
+
+def assemble(parts: DataFrame) -> DataFrame:
+    """One row per shapefile with its three main files as blobs, its ``status`` and its headers."""
 
     def winner(part: str, value: Column) -> Column:
-        return F.max_by(value, F.when(F.col("part") == part, precedence)).alias(part)
+        return F.max_by(value, F.when(F.col("part") == part, precedence())).alias(part)
 
     whole = F.struct(*blobs.COLUMNS, "object_name", "last_modified")
     assembled = (

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import add
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -46,9 +48,12 @@ def write_table(rows: DataFrame, folder: str, **totals: Column) -> dict:
     }
 
 
-def open_table(spark: SparkSession, table: dict) -> Saved:
-    rows = spark.read.schema(StructType.fromJson(table["schema"])).parquet(table["folder"])
-    return Saved(rows, table["totals"]["n_rows"], table["n_bytes"], table["totals"])
+def open_table(spark: SparkSession, *parts: dict) -> Saved:
+    """A written table, or several with one schema as a whole, their totals added up."""
+    schema = StructType.fromJson(parts[0]["schema"])
+    rows = spark.read.schema(schema).parquet(*(part["folder"] for part in parts))
+    totals = {name: reduce(add, (part["totals"][name] for part in parts)) for name in parts[0]["totals"]}
+    return Saved(rows, totals["n_rows"], sum(part["n_bytes"] for part in parts), totals)
 
 
 def save(rows: DataFrame, **totals: Column) -> Saved:

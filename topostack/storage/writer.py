@@ -126,7 +126,7 @@ def write_sorted(
     n_files = math.ceil(n_bytes / FILE_BYTES.get(warehouse.spark))
     if n_files > 1:
         # The hash lets a range border fall between rows that lie on the same spot.
-        rows = rows.repartitionByRange(n_files, *order, F.xxhash64("*"))
+        rows = rows.repartitionByRange(n_files, *order, F.xxhash64(*map(quoted, rows.columns)))
     else:
         rows = rows.coalesce(1)
     folder = files.join(like.dataset, files.unique_name("data"))
