@@ -34,19 +34,19 @@ def dbf(fields, rows, deleted=(), announced=None):
 
     n_rows = len(rows) if announced is None else announced
     row_bytes = 1 + sum(width for _, _, width, _ in fields)
-    content = struct.pack("<B3xIHH20x", 3, n_rows, 33 + 32 * len(fields), row_bytes)
+    content = bytearray(struct.pack("<B3xIHH20x", 3, n_rows, 33 + 32 * len(fields), row_bytes))
     for name, letter, width, decimals in fields:
         content += struct.pack("<11sc4xBB14x", raw(name), raw(letter), width, decimals)
     content += b"\r"
     for number, row in enumerate(rows, 1):
         cells = (raw(cell).ljust(field[2]) for cell, field in zip(row, fields, strict=True))
         content += (b"*" if number in deleted else b" ") + b"".join(cells)
-    return content
+    return bytes(content)
 
 
 def shapefile(path, shape_type, shapes, fields=(("nr", "N", 9, 0),), rows=None, **dbf_options):
     """The three files by name. A shape is a list of parts, None, or the raw bytes of a record."""
-    body, index = b"", b""
+    body, index = bytearray(), bytearray()
     for number, shape in enumerate(shapes, 1):
         content = shape if isinstance(shape, bytes) else shape_record(shape_type, shape)
         index += struct.pack(">ii", (100 + len(body)) // 2, len(content) // 2)

@@ -7,7 +7,7 @@ ordinary columns. A geometry that is empty, unreadable or has a non-finite coord
 from __future__ import annotations
 
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import wraps
 
 import numpy as np
@@ -24,10 +24,13 @@ TYPE_NAMES = ("Point", "LineString", "Polygon", "MultiPoint", "MultiLineString",
 
 ENVELOPE_FIELDS = "xmin DOUBLE, ymin DOUBLE, xmax DOUBLE, ymax DOUBLE"
 OUTLINE_FIELDS = f"wkb_type INT, kind INT, n_members INT, n_vertices INT, {ENVELOPE_FIELDS}"
-TRAPEZOIDS_PER_PIECE = 32
 
-_EDGE = "STRUCT<x1 DOUBLE, y1 DOUBLE, x2 DOUBLE, y2 DOUBLE>"
-_TRAPEZOID = f"STRUCT<{ENVELOPE_FIELDS}, lower {_EDGE}, upper {_EDGE}>"
+# Polygons are handed to joins in pieces of at most this many edges or trapezoids. A house is one
+# piece and a lake is many, so the rows that are moved and compared have a bounded size.
+PIECE_SIZE = 32
+
+_EDGE = ("x1", "y1", "x2", "y2")
+_TRAPEZOID = ("xmin", "xmax", "lower_left", "lower_right", "upper_left", "upper_right")
 
 
 def arrow_function(return_type: str) -> Callable[[Callable], Callable[..., Column]]:
@@ -130,41 +133,48 @@ def simplified(geometry: Column | str, tolerance: float) -> Column:
     return simplify(geometry)
 
 
-@arrow_function(f"ARRAY<STRUCT<{ENVELOPE_FIELDS}, trapezoids ARRAY<{_TRAPEZOID}>>>")
-def polygon_pieces(geometry: pa.Array) -> pa.Array:
-    """A polygon as pieces of at most :data:`TRAPEZOIDS_PER_PIECE` trapezoids.
+def _pieces_type(item: tuple[str, ...]) -> str:
+    fields = ", ".join(f"{name} DOUBLE" for name in item)
+    return f"ARRAY<STRUCT<{ENVELOPE_FIELDS}, items ARRAY<STRUCT<{fields}>>>>"
+
+
+def _pieces(per_row: np.ndarray, items: dict, boxes: Sequence[np.ndarray]) -> pa.Array:
+    """Cut each row's consecutive items into pieces, each with the envelope of their boxes."""
+    starts = np.flatnonzero(wkb.ranks(per_row) % PIECE_SIZE == 0)
+    extremes = (np.minimum, np.minimum, np.maximum, np.maximum)
+    pieces = {name: pick.reduceat(side, starts) for name, pick, side in zip(ENVELOPE, extremes, boxes)}
+    pieces["items"] = _lists(np.diff(starts, append=per_row.sum()), _struct(items))
+    return _lists(np.ceil(per_row / PIECE_SIZE), _struct(pieces))
+
+
+@arrow_function(_pieces_type(_EDGE))
+def edge_pieces(geometry: pa.Array) -> pa.Array:
+    """The edges of a polygon, in pieces. Points and lines have none.
+
+    A piece's envelope reaches west to that of the whole polygon, so it holds every point of the
+    polygon from which a ray to the east could meet one of its edges.
+    """
+    shapes = wkb.decode(geometry)
+    row, _, y1, x2, y2 = edges = planar.polygon_edges(shapes)
+    boxes = planar.envelopes(shapes)[0][row], np.minimum(y1, y2), x2, np.maximum(y1, y2)
+    return _pieces(np.bincount(row, minlength=len(shapes)), dict(zip(_EDGE, edges[1:])), boxes)
+
 
-    A house is one piece and a lake is many, so that joins move and compare rows of bounded
-    size. A trapezoid lies between two whole edges, which keeps tests on the boundary exact.
-    Vertical edges come along as trapezoids without width. Points and lines have no pieces.
+@arrow_function(_pieces_type(_TRAPEZOID))
+def area_pieces(geometry: pa.Array) -> pa.Array:
+    """The region of a polygon as trapezoids that do not overlap, in pieces.
+
+    A trapezoid has vertical sides and is given by the heights of its corners. Points, lines and
+    tangled polygons have none.
     """
-    edges = planar.polygon_edges(wkb.decode(geometry))
+    shapes = wkb.decode(geometry)
+    edges = planar.polygon_edges(shapes)
+    edges = edges.take(~planar.tangled(shapes)[edges.row])
     lower, upper, left, right = planar.trapezoids(edges)
     corners = [edges.take(edge).y_at(x) for edge in (lower, upper) for x in (left, right)]
-    margin = 4 * np.spacing(np.abs(corners).max(axis=0))
-    sloped = [left, np.min(corners, axis=0) - margin, right, np.max(corners, axis=0) + margin]
-
-    upright = np.flatnonzero(edges.x1 == edges.x2)
-    _, x, y1, _, y2 = edges.take(upright)
-    boxes = np.concatenate([sloped, [x, np.minimum(y1, y2), x, np.maximum(y1, y2)]], axis=1)
-    lower, upper = np.concatenate([lower, upright]), np.concatenate([upper, upright])
-
-    # Following the ring keeps the trapezoids of a piece close together.
-    along_ring = np.argsort(lower, kind="stable")
-    boxes = dict(zip(ENVELOPE, boxes[:, along_ring], strict=True))
-    sides = {}
-    for name, edge in (("lower", lower), ("upper", upper)):
-        _, *ends = edges.take(edge[along_ring])
-        sides[name] = _struct(dict(zip(("x1", "y1", "x2", "y2"), ends, strict=True)))
-
-    per_row = np.bincount(edges.row[lower], minlength=len(geometry))
-    starts = np.flatnonzero(wkb.ranks(per_row) % TRAPEZOIDS_PER_PIECE == 0)
-    pieces = {
-        name: (np.minimum if name.endswith("min") else np.maximum).reduceat(values, starts)
-        for name, values in boxes.items()
-    }
-    pieces["trapezoids"] = _lists(np.diff(starts, append=len(lower)), _struct(boxes | sides))
-    return _lists(np.ceil(per_row / TRAPEZOIDS_PER_PIECE), _struct(pieces))
+    boxes = left, np.minimum(*corners[:2]), right, np.maximum(*corners[2:])
+    per_row = np.bincount(edges.row[lower], minlength=len(shapes))
+    return _pieces(per_row, dict(zip(_TRAPEZOID, (left, right, *corners))), boxes)
 
 
 def describe(rows: DataFrame, description: Callable[[str], Column] = outline) -> DataFrame:

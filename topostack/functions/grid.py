@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topostack.functions.names import quoted
 from topostack.model import ENVELOPE
 from topostack.session import shuffle_task_count
 
@@ -15,6 +17,7 @@ from topostack.session import shuffle_task_count
 TILE_RANGE = ("x_from", "y_from", "x_to", "y_to")
 
 # The curve covers about 2,000 km on either side of the origin in cells of 4 mm.
+CURVE = "_curve"
 _CURVE_BITS = 30
 _CELLS_PER_METRE = 256
 _BITS_PER_STEP = 3
@@ -47,7 +50,8 @@ def explode_tiles(ranges: DataFrame, spread_by: Sequence[str] | None = None) ->
     return strips.withColumn("tile_y", F.explode(F.sequence("y_from", "y_to"))).drop(*TILE_RANGE)
 
 
-def _curve_steps() -> list[int]:
+@cache
+def _curve_steps() -> tuple[int, ...]:
     """For each orientation and block of cells: its place on the curve and its own orientation."""
     steps = []
     cells = range(1 << _BITS_PER_STEP)
@@ -61,27 +65,32 @@ def _curve_steps() -> list[int]:
             if not up:
                 flipped, swapped = flipped ^ right, swapped ^ 1
         steps.append(place * 4 + flipped * 2 + swapped)
-    return steps
+    return tuple(steps)
 
 
-def curve_key(x: Column, y: Column) -> Column:
-    """The place of a position on a Hilbert curve: close keys mean close positions.
+def with_curve_key(rows: DataFrame, envelope: str = "") -> DataFrame:
+    """Add :data:`CURVE`, the place on a Hilbert curve of the centre of the envelope columns that
+    have this prefix. Close keys mean close positions.
 
-    Positions beyond the curve count as lying on its border, and null positions give null.
+    Centres beyond the curve count as lying on its border, and a null envelope gives null. The
+    steps are written out, because a loop in ``aggregate`` would be interpreted, not compiled.
     """
-    steps = F.expr(f"array({', '.join(map(str, _curve_steps()))})")
-    base = 1 << _BITS_PER_STEP
-
-    def digit(metres: Column, shift: Column) -> Column:
-        cell = metres * _CELLS_PER_METRE + (1 << _CURVE_BITS - 1)
-        cell = F.least(F.greatest(cell, F.lit(0)), F.lit((1 << _CURVE_BITS) - 1)).cast("int")
-        return F.call_function("shiftright", cell, shift) % base
-
-    def descend(state: Column, shift: Column) -> Column:
-        orientation = state % 4
-        entry = (orientation * base + digit(x, shift)) * base + digit(y, shift)
-        return (state - orientation) * base * base + F.get(steps, entry.cast("int"))
-
-    shifts = F.sequence(F.lit(_CURVE_BITS - _BITS_PER_STEP), F.lit(0), F.lit(-_BITS_PER_STEP))
-    key = F.shiftright(F.aggregate(shifts, F.lit(0).cast("long"), descend), 2)
-    return F.when(x.isNotNull() & y.isNotNull(), key)
+    steps = []
+    for axis in "xy":
+        cell = f"({envelope}{axis}min + {envelope}{axis}max) * {_CELLS_PER_METRE // 2}"
+        cell = f"greatest({cell} + {1 << _CURVE_BITS - 1}, 0)"
+        steps.append(f"int(least({cell}, {(1 << _CURVE_BITS) - 1})) AS _cell_{axis}")
+
+    # A state is the key so far, followed by two bits for the orientation of the block reached.
+    state, bits = "0L", _BITS_PER_STEP
+    for shift in range(_CURVE_BITS - bits, -1, -bits):
+        x, y = (f"((_cell_{axis} >> {shift}) & {(1 << bits) - 1})" for axis in "xy")
+        entry = f"(int({state} & 3) << {2 * bits}) | ({x} << {bits}) | {y}"
+        steps.append(f"(({state} & -4) << {2 * bits}) | get(_steps, {entry}) AS _state{shift}")
+        state = f"_state{shift}"
+    table = F.lit(",".join(map(str, _curve_steps())))
+    return (
+        rows.withColumn("_steps", F.split(table, ",").cast("array<int>"))
+        .selectExpr("*", *steps)
+        .selectExpr(*map(quoted, rows.columns), f"IF({envelope}xmin IS NULL, NULL, {state} >> 2) AS {CURVE}")
+    )

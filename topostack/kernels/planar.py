@@ -5,8 +5,9 @@ Anything that relates two features is a Spark join; see :mod:`topostack.operator
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
-from itertools import count, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -14,8 +15,8 @@ import numpy as np
 from topostack.kernels.wkb import Shapes, offsets, ranks
 from topostack.model import POLYGON
 
-# Edge fragments held in memory at once while polygons are cut into trapezoids.
-_FRAGMENTS_AT_ONCE = 1 << 20
+# Pairs of an edge and a point, or a slab, that are held in memory at once.
+_PAIRS_AT_ONCE = 1 << 18
 
 
 class Edges(NamedTuple):
@@ -33,12 +34,39 @@ class Edges(NamedTuple):
     def y_at(self, x: np.ndarray) -> np.ndarray:
         return self.y1 + (self.y2 - self.y1) * ((x - self.x1) / (self.x2 - self.x1))
 
+    def side(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Positive for a point left of the edge, negative right of it, and 0 on its line."""
+        return (self.x2 - self.x1) * (y - self.y1) - (self.y2 - self.y1) * (x - self.x1)
+
     def separates(self, other: Edges) -> np.ndarray:
         """Whether the ends of the other edge lie strictly on opposite sides of this one."""
-        dx, dy = self.x2 - self.x1, self.y2 - self.y1
-        first = dx * (other.y1 - self.y1) - dy * (other.x1 - self.x1)
-        second = dx * (other.y2 - self.y1) - dy * (other.x2 - self.x1)
-        return np.sign(first) * np.sign(second) < 0
+        return np.sign(self.side(other.x1, other.y1)) * np.sign(self.side(other.x2, other.y2)) < 0
+
+    def spanning(self, row: np.ndarray, x: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The numbers of each edge and each point of its row with ``x1 <= x <= x2``, in chunks."""
+        # Complex numbers sort by their real part first, which keeps the rows apart.
+        by_place = np.argsort(row + 1j * x)
+        places = (row + 1j * x)[by_place]
+        first = np.searchsorted(places, self.row + 1j * self.x1)
+        sizes = np.searchsorted(places, self.row + 1j * self.x2, side="right") - first
+        for begin, end in _chunks(sizes):
+            edge = np.repeat(np.arange(begin, end), sizes[begin:end])
+            yield edge, by_place[first[edge] + ranks(sizes[begin:end])]
+
+    def crossings(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The numbers of the edges of one row that cross in a point that is an end of neither."""
+        low, high = np.minimum(self.y1, self.y2), np.maximum(self.y1, self.y2)
+        for a, b in self.spanning(self.row, self.x1):
+            near = (low[a] < high[b]) & (low[b] < high[a]) & (self.x1[b] < self.x2[a]) & (a != b)
+            one, other = self.take(a[near]), self.take(b[near])
+            crossing = one.separates(other) & other.separates(one)
+            yield a[near][crossing], b[near][crossing]
+
+
+def _chunks(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of items whose sizes add up to little more than fits in memory at once."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _PAIRS_AT_ONCE)) + 1
+    return pairwise([0, *cuts, len(sizes)])
 
 
 def envelopes(shapes: Shapes) -> np.ndarray:
@@ -98,42 +126,27 @@ def polygon_edges(shapes: Shapes) -> Edges:
 
 
 def tangled(shapes: Shapes) -> np.ndarray:
-    """Per row, whether two edges of a polygon cross in a point that is an end of neither.
-
-    Edges are swept from left to right, so each meets only those that start before it ends.
-    """
-    edges = polygon_edges(shapes)
-    edges = edges.take(np.lexsort((edges.x1, edges.row)))
-    low, high = np.minimum(edges.y1, edges.y2), np.maximum(edges.y1, edges.y2)
-    found = np.zeros(len(shapes), bool)
-    active = np.arange(len(edges.row))
-    for gap in count(1):
-        active = active[active + gap < len(edges.row)]
-        same_row = edges.row[active + gap] == edges.row[active]
-        active = active[same_row & (edges.x1[active + gap] < edges.x2[active])]
-        if not len(active):
-            return found
-        near = active[(low[active] < high[active + gap]) & (low[active + gap] < high[active])]
-        one, other = edges.take(near), edges.take(near + gap)
-        found[one.row[one.separates(other) & other.separates(one)]] = True
+    """Per row, whether two edges of a polygon cross in a point that is an end of neither."""
+    edges, found = polygon_edges(shapes), np.zeros(len(shapes), bool)
+    for edge, _ in edges.crossings():
+        found[edges.row[edge]] = True
+    return found
 
 
 def trapezoids(edges: Edges) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Cut polygons into trapezoids with vertical sides: lower edge, upper edge, left, right.
+    """Cut untangled polygons into trapezoids: lower edge, upper edge, left side and right side.
 
-    Between two neighbouring vertex columns, the edges of a polygon pair up from bottom to top.
-    A point is enclosed (even-odd rule) if it lies between an odd number of pairs. Unless the
-    polygon is tangled, its trapezoids do not overlap. Vertical edges take no part.
+    Between two neighbouring vertex columns, the edges of a polygon pair up from bottom to top,
+    which is the even-odd rule. The result follows the order of the lower edges.
     """
     # Complex numbers sort by real part first, which numbers the columns polygon by polygon.
     ends = np.concatenate([edges.row + 1j * edges.x1, edges.row + 1j * edges.x2])
     columns, column_no = np.unique(ends, return_inverse=True)
     xs, (first, last) = columns.imag, column_no.reshape(2, -1)
     depth = np.cumsum(np.bincount(first, minlength=len(xs)) - np.bincount(last, minlength=len(xs)))
-    cuts = np.flatnonzero(np.diff(np.cumsum(depth) // _FRAGMENTS_AT_ONCE)) + 1
 
     found = []
-    for begin, end in pairwise([0, *cuts, len(xs)]):
+    for begin, end in _chunks(depth):
         start, stop = np.clip(first, begin, end), np.clip(last, begin, end)
         edge = np.repeat(np.arange(len(start)), stop - start)
         slab = start[edge] + ranks(stop - start)
@@ -144,7 +157,9 @@ def trapezoids(edges: Edges) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
         opens = (np.diff(pairs, prepend=-2) != [[1], [0], [0]]).any(axis=0)
         closes = np.roll(opens, -1)
         found.append((lower[opens], upper[opens], xs[slab[opens]], xs[slab[closes] + 1]))
-    return tuple(np.concatenate(column) for column in zip(*found, strict=True))
+    columns = [np.concatenate(column) for column in zip(*found, strict=True)]
+    along_rings = np.argsort(columns[0], kind="stable")
+    return tuple(column[along_rings] for column in columns)
 
 
 def simplify(shapes: Shapes, tolerance: float) -> Shapes:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 
 from topostack.kernels import wkb
+from topostack.kernels.planar import Edges
 from topostack.model import POLYGON
 
 _VERTICES_AT_ONCE = 64
@@ -59,23 +61,74 @@ def multipolygon(packed_rings: list[bytes]) -> bytes:
     return wkb.pack(POLYGON, list(polygons.values()))
 
 
+def _cut_points(edges: Edges) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Edge numbers with the points where they end, meet a vertex or cross another edge."""
+    row, x, y = np.tile(edges.row, 2), np.r_[edges.x1, edges.x2], np.r_[edges.y1, edges.y2]
+    for edge, vertex in edges.spanning(row, x):
+        own, at = edges.take(edge), x[vertex] + 1j * y[vertex]
+        on_edge = (own.side(at.real, at.imag) == 0) & ((at.imag - own.y1) * (at.imag - own.y2) <= 0)
+        yield edge[on_edge], at[on_edge]
+    # Python's integers are exact, so all edges through one crossing agree on where it is.
+    exact = Edges(*(column.astype(np.int64).astype(object) for column in edges))
+    for a, b in edges.crossings():
+        one, other = exact.take(a), exact.take(b)
+        before, after = other.side(one.x1, one.y1), other.side(one.x2, one.y2)
+        x, y = ((before * q - after * p) / (before - after) for p, q in ((one.x1, one.x2), (one.y1, one.y2)))
+        yield np.r_[a, b], np.tile(x.astype(float) + 1j * y.astype(float), 2)
+
+
+def outer_edges(edges: Edges, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the complex ``(start, end)`` of each stretch of edge that has covered ground
+    on its right and none on its left.
+
+    Edges have whole-numbered ends, point upwards if vertical, and do not run along each other.
+    ``weight`` is how many more areas lie on an edge's right than on its left.
+    """
+    edge, point = map(np.concatenate, zip(*_cut_points(edges)))
+    along = np.lexsort((point, edge))
+    edge, point = edge[along], point[along]
+    is_stretch = (np.diff(edge) == 0) & (np.diff(point) != 0)
+    edge, ends = edge[1:][is_stretch], np.column_stack([point[:-1], point[1:]])[is_stretch]
+
+    middle, on_left = ends.mean(axis=1), np.zeros(len(edge), np.int64)
+    for other, stretch in edges.spanning(edges.row[edge], middle.real):
+        own, at = edges.take(other), middle[stretch]
+        spans = (own.x1 + 1j * own.y1 <= at) & (at < own.x2 + 1j * own.y2)
+        above = spans & (own.side(at.real, at.imag) < 0) & (other != edge[stretch])
+        np.add.at(on_left, stretch[above], weight[other[above]])
+    is_border = (on_left > 0) != (on_left + weight[edge] > 0)
+    return edges.row[edge][is_border], np.where(on_left[:, None] > 0, ends[:, ::-1], ends)[is_border]
+
+
+def _nearest_start(onward: dict[complex, list], trail: list[complex]) -> complex:
+    starts = [trail[0], *(vertex for vertex, ends in onward.items() if ends)]
+    return min(starts, key=lambda vertex: abs(vertex - trail[-1]))
+
+
+def _corners(loop: list[complex]) -> list[complex]:
+    """The vertices at which a ring changes direction."""
+    turns = zip(loop[-1:] + loop[:-1], loop, loop[1:] + loop[:1])
+    return [at for before, at, after in turns if ((at - before).conjugate() * (after - at)).imag]
+
+
 def chained(edges: np.ndarray) -> list[bytes]:
-    """Join directed edges, rows of ``x1, y1, x2, y2``, into rings of packed coordinates.
+    """Join complex ``(start, end)`` edges into rings of packed coordinates.
 
-    As many edges must leave each vertex as arrive there. A ring ends as soon as the walk meets
-    itself, so no ring touches itself.
+    A ring ends as soon as the walk meets itself, so no ring touches itself.
     """
     onward = defaultdict(list)
-    for start, end in edges.view(np.complex128).tolist():
+    for start, end in edges.tolist():
         onward[start].append(end)
     rings = []
     for origin in list(onward):
         trail, place = [origin], {origin: 0}
-        while onward[trail[-1]]:
-            vertex = onward[trail[-1]].pop()
+        while onward[trail[-1]] or len(trail) > 1:
+            # Rounding can lose a stretch far below a micrometre; the walk steps over such a gap.
+            vertex = onward[trail[-1]].pop() if onward[trail[-1]] else _nearest_start(onward, trail)
             if vertex in place:
                 loop = trail[place[vertex] :]
-                rings.append(np.array([*loop, vertex], "<c16").tobytes())
+                if corners := _corners(loop):
+                    rings.append(np.array([*corners, corners[0]], "<c16").tobytes())
                 del trail[place[vertex] :]
                 for passed in loop:
                     del place[passed]

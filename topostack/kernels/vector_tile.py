@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from topostack.kernels.planar import ring_areas
 from topostack.kernels.wkb import Shapes, binary_array, offsets, ranks
@@ -15,6 +15,7 @@ from topostack.model import POINT, POLYGON
 # A tile is this many units wide, and shapes go on a little beyond it so that strokes join up.
 EXTENT, BUFFER = 4096, 64
 
+_VERSION = 2
 _MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
 
 
@@ -84,35 +85,59 @@ def drawing_commands(shapes: Shapes) -> pa.Array:
     after = np.where((kind == POLYGON) & (place == size - 1), _CLOSE_PATH | 1 << 3, -1)
     words = np.column_stack([before, step(shapes.x), step(shapes.y), after])
     word_row, words = np.repeat(row, (words >= 0).sum(axis=1)), words[words >= 0]
+    commands = _joined(_varints(words), np.bincount(word_row, minlength=len(shapes)))
+    return pc.if_else(in_row > 0, commands, None)
 
-    n_bytes = 1 + np.searchsorted(1 << np.arange(7, 35, 7), words, side="right")
-    rest = np.repeat(words, n_bytes) >> 7 * ranks(n_bytes)
+
+def _varints(numbers: np.ndarray) -> pa.Array:
+    n_bytes = 1 + np.searchsorted(1 << np.arange(7, 35, 7), numbers, side="right")
+    rest = np.repeat(numbers, n_bytes) >> 7 * ranks(n_bytes)
     data = (rest & 0x7F | (rest > 0x7F) << 7).astype(np.uint8)
-    return binary_array(data, offsets(np.bincount(word_row, n_bytes, len(shapes))), in_row > 0)
+    return binary_array(data, offsets(n_bytes), np.ones(len(numbers), bool))
+
+
+def _joined(items: pa.Array, sizes: np.ndarray) -> pa.Array:
+    """Concatenate consecutive runs of items."""
+    return pc.binary_join(pa.ListArray.from_arrays(offsets(sizes).astype(np.int32), items), b"")
+
 
+def _message(*fields: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(*fields, b"")
 
-@cache
-def _varint(number: int) -> bytes:
-    return bytes([number]) if number < 0x80 else bytes([number & 0x7F | 0x80]) + _varint(number >> 7)
 
+def _number(field: int, values: np.ndarray) -> pa.Array:
+    return _message(bytes([field << 3]), _varints(values))
 
-def _number(field: int, value: int) -> bytes:
-    return _varint(field << 3) + _varint(value)
 
+def _nested(field: int, payloads: pa.Array) -> pa.Array:
+    lengths = _varints(pc.binary_length(payloads).to_numpy())
+    return _message(bytes([field << 3 | 2]), lengths, payloads.cast(pa.binary()))
 
-def _nested(field: int, payload: bytes) -> bytes:
-    return _varint(field << 3 | 2) + _varint(len(payload)) + payload
 
+def _dictionaries(texts: pa.Array, tile: np.ndarray, n_tiles: int) -> tuple[pa.Array, np.ndarray, pa.Array]:
+    """The distinct texts of each tile, their number per tile, and each text's encoded place."""
+    rank = pc.rank(texts, tiebreaker="dense").to_numpy().astype(np.int64)
+    _, first, place = np.unique(tile << 32 | rank, return_index=True, return_inverse=True)
+    sizes = np.bincount(tile[first], minlength=n_tiles)
+    return texts.take(first), sizes, _varints(place - offsets(sizes)[tile])
 
-def tile_message(layer: str, features: list[dict]) -> bytes:
-    """A tile with one layer, from features with ``kind``, ``commands`` and text ``attributes``."""
-    keys, values, parts = {}, {}, [_number(15, 2), _nested(1, layer.encode()), _number(5, EXTENT)]
-    for feature in features:
-        tags = b"".join(
-            _varint(keys.setdefault(tag["name"], len(keys))) + _varint(values.setdefault(tag["value"], len(values)))
-            for tag in feature["attributes"]
-        )
-        parts.append(_nested(2, _nested(2, tags) + _number(3, feature["kind"]) + _nested(4, feature["commands"])))
-    parts += [_nested(3, key.encode()) for key in keys]
-    parts += [_nested(4, _nested(1, value.encode())) for value in values]
-    return _nested(3, b"".join(parts))
+
+def tile_messages(layers: pa.Array, features: pa.ListArray) -> pa.Array:
+    """Tiles of one layer each, from lists of ``(kind, commands, attributes)`` features."""
+    kind, commands, attributes = features.flatten().flatten()
+    n_features, n_tags = (lists.value_lengths().to_numpy() for lists in (features, attributes))
+    tag_tile = np.repeat(np.repeat(np.arange(len(layers)), n_features), n_tags)
+    (keys, n_keys, key_no), (values, n_values, value_no) = (
+        _dictionaries(texts, tag_tile, len(layers)) for texts in attributes.flatten().flatten()
+    )
+    tags = _joined(_message(key_no, value_no), n_tags)
+    feature = _message(_nested(2, tags), _number(3, kind.to_numpy()), _nested(4, commands))
+    layer = _message(
+        _number(15, np.full(len(layers), _VERSION)),
+        _nested(1, layers),
+        _joined(_nested(2, feature), n_features),
+        _joined(_nested(3, keys), n_keys),
+        _joined(_nested(4, _nested(1, values)), n_values),
+        _number(5, np.full(len(layers), EXTENT)),
+    )
+    return _nested(3, layer)

@@ -28,8 +28,8 @@ class Limit:
 BROADCAST_ROWS = Limit("spark.topostack.broadcastRows", 1_000_000)
 BROADCAST_BYTES = Limit("spark.topostack.broadcastBytes", 32 * MIB)
 
-# A join key with more rows than this is spread over several tasks.
-HOT_KEY_ROWS = Limit("spark.topostack.hotKeyRows", 500_000)
+# A join or window key with more rows than this is spread over several tasks.
+HOT_KEY_ROWS = Limit("spark.topostack.hotKeyRows", 20_000)
 
 # Delivered files up to this size travel inside rows; larger ones stay in shared storage.
 INLINE_BYTES = Limit("spark.topostack.inlineBytes", MIB)
@@ -37,8 +37,9 @@ INLINE_BYTES = Limit("spark.topostack.inlineBytes", MIB)
 # Archives and shapefiles are read in splits of about this size.
 SPLIT_BYTES = Limit("spark.topostack.splitBytes", 8 * MIB)
 
-# Target size of a published Parquet file.
+# Target size of a published Parquet file, whichever of the two is reached first.
 FILE_BYTES = Limit("spark.topostack.fileBytes", 128 * MIB)
+FILE_ROWS = Limit("spark.topostack.fileRows", 1_000_000)
 
 # Links that one task merges in memory while finding connected groups.
 LINKS_PER_TASK = Limit("spark.topostack.linksPerTask", 500_000)

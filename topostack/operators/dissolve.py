@@ -1,10 +1,9 @@
-"""Merging adjoining areas of one class into seamless shapes.
+"""Merging adjoining and overlapping areas of one class into seamless shapes.
 
 Every ring is walked with its area on the right. Where two areas adjoin, their edges run along
 one line in opposite directions, which both links the areas and cancels that stretch of border.
 Edges are compared per line rather than as a whole, so neighbours need not share their vertices.
-Coordinates are taken to the millimetre, where this arithmetic is exact. Areas that overlap
-without adjoining are not merged, so the total area of a class stays the same.
+Coordinates are taken to the millimetre, where this arithmetic is exact.
 """
 
 from __future__ import annotations
@@ -16,13 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topostack.functions.geometry import arrow_function, centre, claims_kind, describe, flaws, paths, segments
-from topostack.functions.grid import curve_key
+from topostack.functions.geometry import arrow_function, claims_kind, describe, flaws, paths, segments
+from topostack.functions.grid import CURVE, with_curve_key
 from topostack.kernels import rings
-from topostack.model import GEOMETRY, POLYGON
+from topostack.kernels.planar import Edges
+from topostack.model import ENVELOPE, GEOMETRY, POLYGON
 from topostack.operators.components import component_labels
 from topostack.operators.joins import balanced_join
 from topostack.operators.ordering import OrderedGroups
+from topostack.operators.spatial import overlap_areas
 from topostack.storage.scratch import save
 
 VERTICES_PER_SHAPE = 200_000
@@ -34,8 +35,13 @@ _LINE = ("is_steep", "slope", "offset")
 
 @arrow_function("BINARY")
 def _enclosed(borders: pa.Array) -> pa.Array:
-    edges = (np.column_stack(border.values.flatten()) / _UNITS_PER_METRE for border in borders)
-    return pa.array((rings.multipolygon(rings.chained(own)) for own in edges), pa.binary())
+    """The polygon that each list of weighted edges encloses."""
+    *ends, weight = (column.to_numpy() for column in borders.flatten().flatten())
+    rows = np.repeat(np.arange(len(borders)), borders.value_lengths())
+    row, outer = rings.outer_edges(Edges(rows, *ends), weight)
+    in_metres = (outer.view(float) / _UNITS_PER_METRE).view(complex)
+    per_row = np.split(in_metres, np.searchsorted(row, np.arange(1, len(borders))))
+    return pa.array((rings.multipolygon(rings.chained(own)) for own in per_row), pa.binary())
 
 
 def _edges(areas: DataFrame) -> DataFrame:
@@ -67,7 +73,7 @@ def _edges(areas: DataFrame) -> DataFrame:
     )
 
 
-def _links(edges: DataFrame) -> DataFrame:
+def _adjoining(edges: DataFrame) -> DataFrame:
     """Sweep along each line, in stretches, and link an edge to the opposite one that is still open."""
     stretches = F.explode(F.expr(f"sequence(floor(low.u / {_STRETCH}), floor(high.u / {_STRETCH}))"))
     sweep = Window.partitionBy("class", *_LINE, "stretch").orderBy("low.u").rowsBetween(Window.unboundedPreceding, 0)
@@ -84,14 +90,16 @@ def _links(edges: DataFrame) -> DataFrame:
     )
 
 
+def _overlapping(areas: DataFrame) -> DataFrame:
+    shapes = areas.selectExpr("area_no AS shape", "area_no AS owner", "xxhash64(to_json(class)) AS zone", GEOMETRY)
+    overlaps = overlap_areas(shapes).where(F.col("overlap_area") > _UNITS_PER_METRE**-2)
+    return overlaps.selectExpr("shape_a AS a", "shape_b AS b")
+
+
 def _borders(edges: DataFrame, shape: Sequence[str]) -> DataFrame:
     """Per shape, the edges that are left when opposite stretches cancel each other."""
     along = Window.partitionBy(*shape, *_LINE).orderBy("corner")
-    ends = [
-        f"IF(is_steep, {end}.{axes[0]}, {end}.{axes[1]})"
-        for end in ("IF(net > 0, corner, next)", "IF(net > 0, next, corner)")
-        for axes in ("vu", "uv")
-    ]
+    start, end = (f"IF(is_steep, array({p}.v, {p}.u), array({p}.u, {p}.v))" for p in ("corner", "next"))
     return (
         edges.selectExpr(*shape, *_LINE, "stack(2, low, direction, high, -direction) AS (corner, change)")
         .repartition(*shape, *_LINE)
@@ -99,14 +107,16 @@ def _borders(edges: DataFrame, shape: Sequence[str]) -> DataFrame:
         .agg(F.sum("change").alias("change"))
         .where("change != 0")
         .withColumns({"net": F.sum("change").over(along), "next": F.lead("corner").over(along)})
-        .selectExpr(*shape, f"explode(array_repeat(struct({', '.join(ends)}), int(abs(net)))) AS edge")
+        .where("net != 0")
+        .selectExpr(*shape, f"sort_array(array({start}, {end})) AS ends", f"IF({start} < {end}, net, -net) AS net")
+        .selectExpr(*shape, "struct(ends[0][0], ends[0][1], ends[1][0], ends[1][1], net) AS edge")
         .groupBy(*shape)
         .agg(F.sort_array(F.collect_list("edge")).alias("border"))
     )
 
 
 def dissolve(polygons: DataFrame, by: Sequence[str], vertices_per_shape: int = VERTICES_PER_SHAPE) -> DataFrame:
-    """The ``by`` columns, ``n_areas`` and the merged ``geometrie`` of each group of adjoining areas.
+    """The ``by`` columns, ``n_areas`` and the merged ``geometrie`` of each region that areas form.
 
     Equal areas count once, and tangled ones are passed on as they are. A region can span the
     country, as the roads do; one with more than ``vertices_per_shape`` comes out as several
@@ -116,16 +126,18 @@ def dissolve(polygons: DataFrame, by: Sequence[str], vertices_per_shape: int = V
     areas = save(
         describe(distinct, flaws)
         .dropna(subset=["kind"])
-        .withColumns(centre() | {"area_no": F.monotonically_increasing_id()})
-        .select("area_no", "class", GEOMETRY, "tangled", "n_vertices", "x", "y")
+        .withColumn("area_no", F.monotonically_increasing_id())
+        .select("area_no", "class", GEOMETRY, "tangled", "n_vertices", *ENVELOPE)
     )
-    edges = save(_edges(areas.rows.where(~F.col("tangled")))).rows
-    regions = component_labels(_links(edges.join(areas.rows.select("area_no", "class"), "area_no")))
+    untangled = areas.rows.where(~F.col("tangled"))
+    edges = save(_edges(untangled)).rows
+    adjoining = _adjoining(edges.join(untangled.select("area_no", "class"), "area_no"))
+    regions = component_labels(adjoining.unionByName(_overlapping(untangled)))
     regions = regions.narrowed(lambda labels: labels.toDF("area_no", "region"))
 
     joined = balanced_join(areas.rows, regions, ["area_no"], spread_by=["area_no"])
-    sized = joined.select("area_no", "class", "region", "n_vertices", curve_key(F.col("x"), F.col("y")).alias("curve"))
-    running = OrderedGroups.of(sized, ["region"], ["curve", "area_no"]).with_running_total("so_far", F.col("n_vertices"))
+    sized = with_curve_key(joined).select("area_no", "class", "region", "n_vertices", CURVE)
+    running = OrderedGroups.of(sized, ["region"], [CURVE, "area_no"]).with_running_total("so_far", F.col("n_vertices"))
     members = running.rows.withColumn("part", F.expr(f"(so_far - n_vertices) DIV {vertices_per_shape}"))
 
     shape = ["region", "part"]

@@ -17,10 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topostack.frames import union_all
-from topostack.functions.geometry import centre
-from topostack.functions.grid import curve_key
+from topostack.functions.grid import CURVE, with_curve_key
 from topostack.model import ENVELOPE
-from topostack.operators.joins import balanced_join
+from topostack.operators.joins import balanced_join, fits_broadcast
 from topostack.storage.scratch import Saved, save
 
 # The rectangle of a probe, named apart from the envelope of the rows that it looks for.
@@ -68,15 +67,14 @@ class EnvelopeTree:
     def build(cls, rows: DataFrame, sums: Sequence[str] = ()) -> EnvelopeTree:
         """``rows`` is read twice. ``sums`` names the columns that :meth:`totals` will add up."""
         zoned = rows if "zone" in rows.columns else rows.withColumn("zone", F.lit(0))
-        simple = [name for name, data_type in rows.dtypes if not data_type.startswith("array")]
         ordered = (
-            zoned.withColumn("_curve", curve_key(**centre()))
-            .repartitionByRange("zone", "_curve", F.xxhash64(*simple))
-            .sortWithinPartitions("zone", "_curve")
+            with_curve_key(zoned)
+            .repartitionByRange("zone", CURVE, F.xxhash64(*rows.columns))
+            .sortWithinPartitions("zone", CURVE)
             .withColumn("_block", F.spark_partition_id())
             .withColumn("_row", F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION))
         )
-        stored = save(ordered.drop("_curve"), last_block=F.max("_block"), last_row=F.max("_row"))
+        stored = save(ordered.drop(CURVE), last_block=F.max("_block"), last_row=F.max("_row"))
 
         # Numbering blocks at a fixed stride leaves gaps, but needs no count of earlier blocks.
         last_block, last_row = (stored.totals[name] or 0 for name in ("last_block", "last_row"))
@@ -88,17 +86,39 @@ class EnvelopeTree:
         n_roots = (last >> _FAN_OUT_BITS * depth) + 1
         return cls(leaves, _node_levels(leaves.rows, depth - 1, sums), n_roots, sums)
 
-    @property
-    def rows(self) -> DataFrame:
-        return self.leaves.rows.drop("_node")
+    def meeting(self, probes: DataFrame, luggage: Sequence[str] = ()) -> DataFrame:
+        """Each probe joined once to every row whose envelope meets its :data:`WINDOW`.
 
-    def meeting(self, probes: DataFrame) -> DataFrame:
-        """Each probe joined once to every row whose envelope meets its :data:`WINDOW`."""
+        ``luggage`` names large columns of the probes. Where the walk takes shuffles, they stay
+        behind and are joined to the matches afterwards.
+        """
+        if luggage and not fits_broadcast(self.leaves):
+            numbered = save(probes.withColumn("_probe", F.monotonically_increasing_id()))
+            left_behind = numbered.narrowed(lambda rows: rows.select("_probe", *luggage))
+            matches = self.meeting(numbered.rows.drop(*luggage))
+            joined = balanced_join(matches, left_behind, ["_probe"], spread_by=ENVELOPE, costly=True)
+            return joined.drop("_probe")
         frontier = self._at_roots(probes)
         for level in self.nodes:
             frontier = _entered(frontier, _children(frontier, level).where(_may_hold_matches()))
         return self._matching_leaves(frontier)
 
+    def pairs(self, key: str) -> DataFrame:
+        """The unique ``key`` of each two rows whose envelopes overlap, as ``<key>_a`` and
+        ``<key>_b``. A pair appears once, and a row is paired with itself as well."""
+        columns = ("_home", f"{key}_a", "probe_zone", *WINDOW)
+        frontier = self._at_roots(self.leaves.rows.select("_node", key, "zone", *ENVELOPE).toDF(*columns))
+        # A row looks only at the rows from its own place onwards, which halves the work.
+        for height, level in zip(reversed(range(len(self.nodes))), self.nodes):
+            onwards = F.col("_id") >= F.shiftright("_home", _FAN_OUT_BITS * height)
+            frontier = _entered(frontier, _children(frontier, level).where(onwards & _may_hold_matches()))
+        return (
+            _children(frontier, self.leaves)
+            .where("probe_zone = zone AND west < xmax AND east > xmin AND south < ymax AND north > ymin")
+            .where(f"_node > _home OR {key} >= {key}_a")
+            .selectExpr(f"{key}_a", f"{key} AS {key}_b")
+        )
+
     def totals(self, probes: DataFrame) -> DataFrame:
         """Per distinct probe that meets any rows, the ``sums`` of those rows.
 
@@ -132,15 +152,16 @@ class EnvelopeTree:
         # Every side of an envelope touches a row, which is no farther off than the side's far end.
         at_most = F.least(squared(nearer, farther), squared(farther, nearer))
         bound = F.min(at_most).over(Window.partitionBy("x", "y"))
+        in_reach = squared(gap, gap) <= F.col("_bound")
 
         def closest(frontier: DataFrame, level: Saved) -> DataFrame:
-            bounded = _children(frontier, level).withColumn("_bound", bound)
-            return bounded.where(squared(gap, gap) <= F.col("_bound")).drop("_bound")
+            # The bound from the level above rules out most nodes before the window sees them.
+            return _children(frontier, level).where(in_reach).withColumn("_bound", bound).where(in_reach)
 
-        frontier = self._at_roots(points)
+        frontier = self._at_roots(points.withColumn("_bound", F.lit(math.inf)))
         for level in self.nodes:
             frontier = _entered(frontier, closest(frontier, level))
-        return closest(frontier, self.leaves).drop("_node", "probe_zone")
+        return closest(frontier, self.leaves).drop("_node", "_bound", "probe_zone")
 
     def _at_roots(self, probes: DataFrame) -> DataFrame:
         zoned = probes if "probe_zone" in probes.columns else probes.withColumn("probe_zone", F.lit(0))

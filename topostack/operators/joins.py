@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topostack.limits import BROADCAST_BYTES, BROADCAST_ROWS, HOT_KEY_ROWS
+from topostack.session import shuffle_task_count
 from topostack.storage.scratch import Saved, save
 
 # A key that is not among this many hottest holds under a thousandth of the rows.
 _MAX_HOT_KEYS = 1_000
 _SAMPLES_PER_SALT = 50
+_SALTS_PER_TASK = 4
 
 
 def fits_broadcast(table: Saved) -> bool:
@@ -21,9 +23,10 @@ def fits_broadcast(table: Saved) -> bool:
     return table.n_rows <= BROADCAST_ROWS.get(spark) and table.n_bytes <= BROADCAST_BYTES.get(spark)
 
 
-def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Over how many tasks to spread each key, going by a sample; ``None`` if no key is hot."""
-    hot_key_rows = HOT_KEY_ROWS.get(rows.sparkSession)
+def task_shares(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Over how many tasks to spread a row's key, going by a sample; ``None`` if no key is hot."""
+    spark = rows.sparkSession
+    hot_key_rows, most = HOT_KEY_ROWS.get(spark), _SALTS_PER_TASK * shuffle_task_count(spark)
     samples_per_salt = min(_SAMPLES_PER_SALT, hot_key_rows)
     key_hash = F.xxhash64(*keys)
     hot_keys = (
@@ -35,8 +38,10 @@ def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         .orderBy(F.desc("count"))
         .take(_MAX_HOT_KEYS)
     )
-    entries = [f"{key}L, {math.ceil(count / samples_per_salt)}L" for key, count in hot_keys]
-    return F.coalesce(F.expr(f"map({', '.join(entries)})")[key_hash], F.lit(1)) if entries else None
+    if not hot_keys:
+        return None
+    shares = (f"{key}L, {min(math.ceil(n / samples_per_salt), most)}L" for key, n in hot_keys)
+    return F.coalesce(F.expr(f"map({', '.join(shares)})")[key_hash], F.lit(1))
 
 
 def _salted(
@@ -73,8 +78,8 @@ def balanced_join(
         return rows.join(F.broadcast(table.rows), list(keys), how)
 
     left, right, salts = save(rows).rows if costly else rows, table.rows, []
-    left_salts = _salt_counts(left, keys)
-    right_salts = _salt_counts(right, keys) if spread_table_by else None
+    left_salts = task_shares(left, keys)
+    right_salts = task_shares(right, keys) if spread_table_by else None
     if left_salts is not None:
         left, right = _salted(left, right, "_left_salt", left_salts, spread_by)
         salts.append("_left_salt")

@@ -5,32 +5,29 @@ Callers pass each distinct shape once, so that a pile of copies costs as much as
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topostack.functions import trapezoids
-from topostack.functions.geometry import flaws, polygon_pieces
+from topostack.functions import pieces
+from topostack.functions.geometry import area_pieces, edge_pieces
 from topostack.functions.grid import explode_tiles, tile_range
 from topostack.model import ENVELOPE, GEOMETRY
-from topostack.operators.envelope_tree import WINDOW, EnvelopeTree, window_meets
+from topostack.operators.envelope_tree import WINDOW, EnvelopeTree
 from topostack.operators.joins import balanced_join
 from topostack.storage.scratch import save
 
 
-def _pieces(polygons: DataFrame, only_untangled: bool = False) -> DataFrame:
-    """One row per piece of each polygon, with its envelope and the polygon's other columns."""
-    pieces = polygon_pieces(GEOMETRY)
-    if only_untangled:
-        pieces = F.when(~flaws(GEOMETRY).tangled, pieces)
-    cut = polygons.withColumn(GEOMETRY, pieces)
+def _cut(polygons: DataFrame, into: Callable[[str], Column]) -> DataFrame:
+    """One row per piece of each polygon: its envelope, its ``items`` and the other columns."""
+    cut = polygons.withColumn(GEOMETRY, into(GEOMETRY))
     return cut.select(*cut.drop(GEOMETRY).columns, F.inline(GEOMETRY))
 
 
-def point_segment(x: str = "x", y: str = "y") -> Column:
-    """A point as the ``segment`` that :func:`covering_polygons` takes."""
-    return F.expr(f"named_struct('x1', {x}, 'y1', {y}, 'x2', {x}, 'y2', {y}) AS segment")
+def point_segment() -> Column:
+    """The columns ``x`` and ``y`` as the ``segment`` that :func:`covering_polygons` takes."""
+    return F.expr("named_struct('x1', x, 'y1', y, 'x2', x, 'y2', y) AS segment")
 
 
 def covering_polygons(segments: DataFrame, polygons: DataFrame) -> DataFrame:
@@ -38,23 +35,25 @@ def covering_polygons(segments: DataFrame, polygons: DataFrame) -> DataFrame:
 
     A polygon covers its rings and what they enclose by the even-odd rule, tangled or not. The
     rows of either side must be distinct apart from ``geometrie``, and their columns are returned.
-    A ``zone`` of the polygons must equal a ``probe_zone`` of the segments.
+    A ``zone`` of the segments must equal a ``probe_zone`` of the polygons.
     """
-    bounds = ("least(x1, x2)", "least(y1, y2)", "greatest(x1, x2)", "greatest(y1, y2)")
-    window = [f"{bound} AS {name}" for bound, name in zip(bounds, WINDOW, strict=True)]
-    probes = segments.select("*", "segment.*").selectExpr(*segments.columns, *window)
+    ends = {axis: (f"segment.{axis}1", f"segment.{axis}2") for axis in "xy"}
+    bounds = [pick(*ends[axis]) for pick in (F.least, F.greatest) for axis in "xy"]
+    tree = EnvelopeTree.build(segments.withColumns(dict(zip(ENVELOPE, bounds))))
+    probes = _cut(polygons, edge_pieces).withColumnsRenamed(dict(zip(ENVELOPE, WINDOW)))
     pair = [*segments.columns, *polygons.drop(GEOMETRY).columns]
     return (
-        EnvelopeTree.build(save(_pieces(polygons)).rows)
-        .meeting(probes)
-        .select(*pair, *WINDOW, F.explode("trapezoids").alias("trapezoid"))
-        .where(window_meets("trapezoid."))
-        .groupBy(pair)
-        .agg(
-            F.bool_or(trapezoids.touches_edge("segment", "trapezoid")).alias("_on_ring"),
-            F.count_if(trapezoids.holds_start("segment", "trapezoid")).alias("_n_around"),
+        tree.meeting(probes, luggage=["items"])
+        .select(*pair, F.explode("items").alias("edge"))
+        .select(
+            *pair,
+            pieces.touches("segment", "edge").alias("_touches"),
+            pieces.passes_east_of("segment", "edge").alias("_passes"),
         )
-        .where("_on_ring OR _n_around % 2 = 1")
+        .where("_touches OR _passes")
+        .groupBy(pair)
+        .agg(F.expr("bool_or(_touches) OR count_if(_passes) % 2 = 1 AS _covered"))
+        .where("_covered")
         .select(pair)
     )
 
@@ -65,43 +64,37 @@ def overlap_areas(polygons: DataFrame) -> DataFrame:
     ``polygons`` has a unique ``shape`` and an ``owner``. Two shapes with the same non-null owner
     are not compared. The result has ``shape_a <= shape_b``, so an unowned shape meets itself too.
     """
-    pieces = _pieces(polygons, only_untangled=True).withColumn("piece", F.monotonically_increasing_id())
-    tree = EnvelopeTree.build(save(pieces).rows)
-    window = [F.col(bound).alias(name) for bound, name in zip(ENVELOPE, WINDOW, strict=True)]
-    probes = tree.rows.select(
-        *window,
-        F.col("zone").alias("probe_zone"),
-        *(F.col(name).alias(f"{name}_a") for name in ("piece", "shape", "owner")),
+    cut = save(_cut(polygons, area_pieces).withColumn("piece", F.monotonically_increasing_id()))
+
+    def with_contents(pairs: DataFrame, side: str) -> DataFrame:
+        columns = [f"{name} AS {name}_{side}" for name in ("piece", "shape", "owner", "items")]
+        contents = cut.narrowed(lambda rows: rows.selectExpr(columns))
+        return balanced_join(pairs, contents, [f"piece_{side}"], spread_by=["piece_a", "piece_b"])
+
+    candidates = save(EnvelopeTree.build(cut.rows.select("piece", "zone", *ENVELOPE)).pairs("piece"))
+    trapezoids = (
+        with_contents(with_contents(candidates.rows, "a"), "b")
+        .where("(owner_a = owner_b) IS NOT TRUE")
+        .withColumn("a", F.explode("items_a"))
+        .withColumn("b", F.explode("items_b"))
     )
-    inside_window = "west < b.xmax AND east > b.xmin AND south < b.ymax AND north > b.ymin"
-    # The probes walk the tree without their trapezoids and fetch them only for real candidates.
-    candidates = (
-        tree.meeting(probes)
-        .where("shape_a <= shape AND (owner_a = owner) IS NOT TRUE")
-        .selectExpr("piece_a", "shape_a", "shape AS shape_b", *WINDOW, "explode(trapezoids) AS b")
-        .where(inside_window)
-        .drop(*WINDOW)
-    )
-    own = tree.leaves.narrowed(lambda rows: rows.selectExpr("piece AS piece_a", "trapezoids"))
-    pairs = (
-        balanced_join(candidates, own, ["piece_a"], spread_by=["shape_b"], costly=True)
-        .select("shape_a", "shape_b", "b", F.explode("trapezoids").alias("a"))
-        .where("a.ymin < b.ymax AND a.ymax > b.ymin")
+    return (
+        pieces.with_shared_area(trapezoids, "a", "b")
+        .groupBy(F.least("shape_a", "shape_b"), F.greatest("shape_a", "shape_b"))
+        .sum("shared_area")
+        .toDF("shape_a", "shape_b", "overlap_area")
     )
-    shared = trapezoids.with_shared_area(pairs, "a", "b")
-    return shared.groupBy("shape_a", "shape_b").agg(F.sum("shared_area").alias("overlap_area"))
 
 
 def areas_per_tile(polygons: DataFrame, keys: Sequence[str], side: int) -> DataFrame:
     """Cut untangled polygons along a grid: their ``area_m2`` per ``keys`` and tile."""
-    cut = _pieces(polygons.select(*keys, GEOMETRY), only_untangled=True)
     ranges = (
-        cut.select(*keys, F.explode("trapezoids").alias("trapezoid"))
-        .select("*", *(f"trapezoid.{name}" for name in ENVELOPE))
-        .where("xmin < xmax")
+        _cut(polygons.select(*keys, GEOMETRY), area_pieces)
+        .select(*keys, F.explode("items").alias("part"))
+        .select("*", "part.xmin", "part.xmax")
+        .withColumns({"ymin": pieces.bottom("part"), "ymax": pieces.top("part")})
         .withColumns(tile_range(side))
     )
-    left, bottom = F.col("tile_x") * float(side), F.col("tile_y") * float(side)
-    tile = trapezoids.rectangle(left, bottom, left + side, bottom + side)
-    shared = trapezoids.with_shared_area(explode_tiles(ranges).withColumn("tile", tile), "trapezoid", "tile")
+    tiled = explode_tiles(ranges).withColumn("tile", pieces.tile_trapezoid(side))
+    shared = pieces.with_shared_area(tiled, "part", "tile")
     return shared.groupBy(*keys, "tile_x", "tile_y").agg(F.sum("shared_area").alias("area_m2"))

@@ -101,11 +101,11 @@ def house_number_status(labels: DataFrame, buildings: DataFrame) -> DataFrame:
     points = anchored.select(anchor).dropna().distinct()
     shapes = (
         buildings.where(claims_kind(POLYGON))
-        .groupBy(F.col(BUILDING_ID).alias("owner"), register_zone.alias("zone"), GEOMETRY)
+        .groupBy(F.col(BUILDING_ID).alias("owner"), register_zone.alias("probe_zone"), GEOMETRY)
         .agg(F.min("feature_id").alias("building_feature_id"))
     )
     covered = (
-        covering_polygons(points.select("*", register_zone.alias("probe_zone"), point_segment()), shapes)
+        covering_polygons(points.select("*", register_zone.alias("zone"), point_segment()), shapes)
         .where(F.col("owner") == F.col(BUILDING_ID))
         .groupBy(anchor)
         .agg(F.min("building_feature_id").alias("building_feature_id"))

@@ -31,8 +31,7 @@ def _drawing(geometry: pa.Array, tile_x: pa.Array, tile_y: pa.Array, side: pa.Ar
 
 @arrow_function("BINARY")
 def _encoded(layer: pa.Array, features: pa.Array) -> pa.Array:
-    tiles = (vector_tile.tile_message(name.as_py(), own.as_py()) for name, own in zip(layer, features))
-    return pa.array(tiles, pa.binary())
+    return vector_tile.tile_messages(layer, features)
 
 
 def cut_tiles(
@@ -62,6 +61,7 @@ def cut_tiles(
         .withColumn("part_no", part_no.cast("int"))
         .withColumn("drawing", _drawing(GEOMETRY, "tile_x", "tile_y", side))
         .where(F.col("drawing.commands").isNotNull())
+        .repartition(*TILE_KEY, "part_no")
         .groupBy(*TILE_KEY, "part_no")
         .agg(F.sort_array(F.collect_list(F.struct("drawing.*", "attributes"))).alias("features"))
         .select(*TILE_KEY, "part_no", F.size("features").alias("n_features"), _encoded(layer_name, "features").alias("tile"))

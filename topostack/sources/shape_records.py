@@ -78,7 +78,7 @@ def _geometry(parts: list[bytes], file_type: int) -> bytes:
     return wkb.pack(LINE if file_type == _POLYLINE else POINT, [[part] for part in parts])
 
 
-def _records(split: dict) -> Iterator[tuple[str | None, list[bytes], list[str]]]:
+def _records(split: dict, wants_cells: bool) -> Iterator[tuple[str | None, list[bytes], list[str]]]:
     """Per record of a split: the reason to skip it, or else its parts and its cells."""
     start, count, row_bytes = split["start"], split["stop"] - split["start"], split["row_bytes"]
     size = {part: split[part]["n_bytes"] for part in ("shp", "shx", "dbf")}
@@ -100,6 +100,8 @@ def _records(split: dict) -> Iterator[tuple[str | None, list[bytes], list[str]]]
                 yield BAD_SHAPE, [], []
             elif len(row) < max(row_bytes, row_format.size):
                 yield BAD_ATTRIBUTES, [], []
+            elif not wants_cells and row.isascii():
+                yield None, parts, []
             else:
                 try:
                     cells = [cell.strip(b" ").decode(encoding) for cell in row_format.unpack_from(row)]
@@ -142,7 +144,7 @@ def decode_splits(batches: Iterator[pa.RecordBatch], wanted: Sequence[str]) -> I
         for split_no, value in enumerate(batch["split"]):
             split = value.as_py()
             keys = _cell_keys(split["fields"]) if wants_cells else []
-            for record_no, (reason, parts, cells) in enumerate(_records(split), split["start"] + 1):
+            for record_no, (reason, parts, cells) in enumerate(_records(split, wants_cells), split["start"] + 1):
                 geometry = _geometry(parts, split["shape_type"]) if parts and wants_geometry else None
                 filled = [(key, cell) for key, cell in zip(keys, cells) if cell and key]
                 records.append((split_no, record_no, reason, geometry, filled))

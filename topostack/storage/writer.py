@@ -15,11 +15,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topostack.functions.grid import curve_key
+from topostack.frames import collect_control
+from topostack.functions.grid import CURVE, with_curve_key
 from topostack.functions.names import quoted
-from topostack.limits import FILE_BYTES
+from topostack.limits import FILE_BYTES, FILE_ROWS
 from topostack.model import ENVELOPE, GEOMETRY, SOURCE_GEOMETRY, SRID, TABLE, Relation
-from topostack.session import concurrently
+from topostack.session import concurrently, task_count
 from topostack.storage import files
 from topostack.storage.warehouse import HELPERS, Warehouse
 
@@ -46,11 +47,6 @@ def part_name(number: int, name: str) -> str:
     return f"{re.sub('[^A-Za-z0-9_]', '_', name)[:80]}-{number}"
 
 
-def with_curve_key(rows: DataFrame) -> DataFrame:
-    box = F.col("_bbox")
-    return rows.withColumn("_curve", curve_key((box.xmin + box.xmax) / 2, (box.ymin + box.ymax) / 2))
-
-
 def with_helpers(rows: DataFrame) -> DataFrame:
     """Turn the outline columns, and ``shape_path`` and ``record_no`` if present, into helpers."""
     sources = {
@@ -62,27 +58,41 @@ def with_helpers(rows: DataFrame) -> DataFrame:
     }
     helpers = [f"CAST({sources[name]} AS {sql_type}) AS {name}" for name, sql_type in HELPERS.items()]
     used = ("wkb_type", "kind", "n_members", "n_vertices", *ENVELOPE, "shape_path", "record_no")
-    return with_curve_key(rows.selectExpr("*", *helpers).drop(*used))
+    return with_curve_key(rows).selectExpr("*", *helpers).drop(*used)
+
+
+def file_count(spark: SparkSession, n_rows: int, n_bytes: int) -> int:
+    return math.ceil(max(n_rows / FILE_ROWS.get(spark), n_bytes / FILE_BYTES.get(spark)))
 
 
 @dataclass(frozen=True)
 class Stage:
-    """Rows written once, in a folder per value of :data:`PART`, with the size of each folder."""
+    """Rows written once, in a folder per value of :data:`PART`, with the row count of each."""
 
     folder: str
     schema: str
-    part_bytes: dict[str, int]
+    part_rows: dict[str, int]
 
     @classmethod
     def write(cls, rows: DataFrame, folder: str) -> Stage:
         rows.write.partitionBy(PART).parquet(folder)
-        parts = [entry.base_name for entry in files.children(folder) if "=" in entry.base_name]
-        sizes = {part.split("=")[1]: files.folder_bytes(files.join(folder, part)) for part in parts}
-        return cls(folder, rows.schema.toDDL(), sizes)
+        counts = rows.sparkSession.read.schema(rows.schema).parquet(folder).groupBy(PART).count()
+        return cls(folder, rows.schema.toDDL(), dict(sorted(collect_control(counts, "staged tables"))))
+
+    def _folders(self, parts: Sequence[str]) -> list[str]:
+        return [files.join(self.folder, f"{PART}={part}") for part in parts]
 
     def read(self, spark: SparkSession, parts: Sequence[str]) -> DataFrame:
-        folders = [files.join(self.folder, f"{PART}={part}") for part in parts]
-        return spark.read.schema(self.schema).option("basePath", self.folder).parquet(*folders)
+        reader = spark.read.schema(self.schema).option("basePath", self.folder)
+        return reader.parquet(*self._folders(parts))
+
+    def file_count(self, spark: SparkSession, parts: Sequence[str], layout: Layout) -> int:
+        """Enough files to keep each within its limits, and to give the parts their share of the
+        cluster as long as that leaves each file a full row group."""
+        n_rows = sum(self.part_rows[part] for part in parts)
+        n_bytes = sum(map(files.folder_bytes, self._folders(parts)))
+        share = math.ceil(task_count(spark) * n_rows / sum(self.part_rows.values()))
+        return max(file_count(spark, n_rows, n_bytes), min(share, n_rows // layout.rows_per_group))
 
 
 @dataclass(frozen=True)
@@ -106,7 +116,7 @@ def lookup_columns(relation: Relation) -> tuple[str, ...]:
 
 
 def write_sorted(
-    rows: DataFrame, n_bytes: int, like: Relation, warehouse: Warehouse, layout: Layout
+    rows: DataFrame, n_files: int, like: Relation, warehouse: Warehouse, layout: Layout
 ) -> str:
     """Write the parts of ``rows``, which all have the fields of ``like``, in curve order.
 
@@ -122,15 +132,14 @@ def write_sorted(
         options[f"parquet.bloom.filter.enabled#{column}"] = True
         options[f"parquet.bloom.filter.expected.ndv#{column}"] = layout.rows_per_group
 
-    order = [PART, F.asc_nulls_last("_curve")]
-    n_files = math.ceil(n_bytes / FILE_BYTES.get(warehouse.spark))
+    order = [PART, F.asc_nulls_last(CURVE)]
     if n_files > 1:
         # The hash lets a range border fall between rows that lie on the same spot.
         rows = rows.repartitionByRange(n_files, *order, F.xxhash64(*map(quoted, rows.columns)))
     else:
-        rows = rows.coalesce(1)
+        rows = rows.coalesce(n_files)
     folder = files.join(like.dataset, files.unique_name("data"))
-    writer = rows.sortWithinPartitions(*order).drop("_curve").write.options(**options)
+    writer = rows.sortWithinPartitions(*order).drop(CURVE).write.options(**options)
     writer.partitionBy(PART).parquet(files.join(warehouse.root, folder))
     return folder
 
@@ -142,20 +151,20 @@ def placed(relation: Relation, folder: str | None, part: str) -> Relation:
 
 
 def batches_of(stage: Stage, targets: Sequence[Target]) -> list[list[Target]]:
-    """The targets that have rows, in batches that can share a write because they look alike."""
+    """The targets that have rows, in batches that look alike and can share a write, largest first."""
     batches = defaultdict(list)
     for target in targets:
-        if target.part in stage.part_bytes:
+        if target.part in stage.part_rows:
             relation = target.relation
             batches[relation.dataset, relation.kind, target.select_list].append(target)
-    return list(batches.values())
+    return sorted(batches.values(), key=lambda batch: -sum(stage.part_rows[t.part] for t in batch))
 
 
 def write_batch(stage: Stage, batch: Sequence[Target], warehouse: Warehouse, layout: Layout) -> str:
     parts = [target.part for target in batch]
-    rows = stage.read(warehouse.spark, parts).selectExpr(*batch[0].select_list, *HELPERS, PART, "_curve")
-    n_bytes = sum(stage.part_bytes[part] for part in parts)
-    return write_sorted(rows, n_bytes, batch[0].relation, warehouse, layout)
+    rows = stage.read(warehouse.spark, parts).selectExpr(*batch[0].select_list, *HELPERS, PART, CURVE)
+    n_files = stage.file_count(warehouse.spark, parts, layout)
+    return write_sorted(rows, n_files, batch[0].relation, warehouse, layout)
 
 
 def placed_targets(
