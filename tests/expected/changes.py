@@ -34,7 +34,8 @@ def valid_changes(t):
     valid = [
         c
         for c in distinct_changes(t)
-        if None not in (c.changed_at, *object_of(c)) and c.change_type in ("insert", "update", "delete")
+        if None not in (c.changed_at, *object_of(c))
+        and c.change_type in ("insert", "update", "delete")
     ]
     return sorted(valid, key=lambda change: (change.changed_at, change.change_id))
 
@@ -50,20 +51,30 @@ def promoted(change):
 def merged(t):
     changes, known = latest(t), {object_of(f) for f in t.detail_features}
     blank = {"dataset": "bgt", "feature_id": None}
-    added = [blank | {"layer": k[0], "object_id": k[1], "identificatie_lokaalid": k[1]} for k in changes.keys() - known]
+    added = [
+        blank | {"layer": k[0], "object_id": k[1], "identificatie_lokaalid": k[1]}
+        for k in changes.keys() - known
+    ]
     for row in [*map(vars, t.detail_features), *added]:
         change = changes.get((row["layer"], row["object_id"]))
         if change is None:
             yield SimpleNamespace(**row, change_id=None)
         elif change.change_type != "delete":
-            carried = ("bronhouder", "lvl", "relatievehoogteligging", "bgt_status", "shape", "change_id")
-            yield SimpleNamespace(**row | {name: vars(change)[name] for name in carried} | {"wkb": promoted(change)})
+            carried = (
+                "bronhouder", "lvl", "relatievehoogteligging", "bgt_status", "shape", "change_id"
+            )
+            yield SimpleNamespace(
+                **row | {name: vars(change)[name] for name in carried} | {"wkb": promoted(change)}
+            )
 
 
 @returns("change_id bigint, source_type string, wkb_hex string, srid int")
 def promote_to_multi(t):
     for c in distinct_changes(t):
-        name = c.shape and "Multi" * c.shape.is_multi + ("Point", "LineString", "Polygon")[c.shape.kind - 1]
+        name = (
+            c.shape
+            and "Multi" * c.shape.is_multi + ("Point", "LineString", "Polygon")[c.shape.kind - 1]
+        )
         yield c.change_id, name, hexed(promoted(c)), c.shape and 28992
 
 
@@ -71,7 +82,15 @@ def promote_to_multi(t):
             lvl int, bgt_status string, wkb_hex string, change_id bigint""")
 def upsert_feature_changes(t):
     for f in merged(t):
-        yield f.feature_id, *object_of(f), f.bronhouder, f.lvl, f.bgt_status, hexed(f.wkb), f.change_id
+        yield (
+            f.feature_id,
+            *object_of(f),
+            f.bronhouder,
+            f.lvl,
+            f.bgt_status,
+            hexed(f.wkb),
+            f.change_id,
+        )
 
 
 @returns("view_name string, rows_before bigint, rows_after bigint, vertices_after bigint")
@@ -104,7 +123,15 @@ def feature_history(t):
             if c.change_type != "delete" and c.changed_at != after.changed_at
         ]
         for number, (c, after) in enumerate(versions, 1):
-            yield c.change_id, *key, number, c.changed_at, after.changed_at, c.lvl, after.change_type == "delete"
+            yield (
+                c.change_id,
+                *key,
+                number,
+                c.changed_at,
+                after.changed_at,
+                c.lvl,
+                after.change_type == "delete",
+            )
 
 
 @returns("""feature_id bigint, layer string, identificatie_lokaalid string, lvl int,
@@ -123,7 +150,9 @@ def map_as_of(t):
 @returns("""layer string, identificatie_lokaalid string, version_no int, started_at timestamp,
             ended_at timestamp, next_started_at timestamp, problem string""")
 def check_version_chains(t):
-    usable = [f for f in t.detail_features if f.object_id is not None and as_time(f.tijdstipregistratie)]
+    usable = [
+        f for f in t.detail_features if f.object_id is not None and as_time(f.tijdstipregistratie)
+    ]
     for key, own in grouped(usable, object_of).items():
         periods = {(as_time(f.tijdstipregistratie), as_time(f.eindregistratie)) for f in own}
         versions = sorted(periods, key=lambda period: (period[0], period[1] is None, period[1]))
@@ -138,7 +167,15 @@ def check_version_chains(t):
 def stream_apply_changes(t):
     for key, c in latest(t).items():
         if c.change_type != "delete":
-            yield *key, c.change_id, c.changed_at, c.bronhouder, c.lvl, c.bgt_status, hexed(promoted(c))
+            yield (
+                *key,
+                c.change_id,
+                c.changed_at,
+                c.bronhouder,
+                c.lvl,
+                c.bgt_status,
+                hexed(promoted(c)),
+            )
 
 
 @returns("layer string, lvl int, n_start bigint, n_end bigint, n_entered bigint, n_left bigint")
@@ -146,7 +183,11 @@ def stream_level_counts(t):
     changes = latest(t)
     start = {(*object_of(f), f.lvl) for f in t.detail_features if None not in (f.object_id, f.lvl)}
     end = {place for place in start if place[:2] not in changes}
-    end |= {(*key, c.lvl) for key, c in changes.items() if c.change_type != "delete" and c.lvl is not None}
+    end |= {
+        (*key, c.lvl)
+        for key, c in changes.items()
+        if c.change_type != "delete" and c.lvl is not None
+    }
     for key, places in grouped(start | end, lambda place: (place[0], place[2])).items():
         before, after = start.intersection(places), end.intersection(places)
         yield *key, len(before), len(after), len(after - before), len(before - after)
@@ -156,6 +197,8 @@ def stream_level_counts(t):
             n_objects bigint, n_late bigint""")
 def stream_change_windows(t):
     for key, own in grouped(valid_changes(t), lambda c: (c.changed_at.date(), c.layer)).items():
-        by_type = [sum(c.change_type == name for c in own) for name in ("insert", "update", "delete")]
+        by_type = [
+            sum(c.change_type == name for c in own) for name in ("insert", "update", "delete")
+        ]
         n_late = sum(c.received_at - c.changed_at > timedelta(hours=1) for c in own)
         yield *key, *by_type, len({c.object_id for c in own}), n_late

@@ -67,11 +67,19 @@ def tree(t, spec):
     for found in sorted(selection(t, spec), key=lambda found: found.object_name):
         if not spec.is_zips:
             if found.object_name.startswith(spec.source_path + "/"):
-                copies.append((found.object_name[len(spec.source_path) + 1 :], found, found.content))
-        elif all(data is not None and not unsafe for _, data, unsafe in members(found.content) or []):
+                copies.append(
+                    (found.object_name[len(spec.source_path) + 1 :], found, found.content)
+                )
+        elif all(
+            data is not None and not unsafe for _, data, unsafe in members(found.content) or []
+        ):
             inside = members(found.content) or []
-            copies += [(info.filename, found, data) for info, data, _ in inside if not info.is_dir()]
-    return {path: [copy[1:] for copy in own] for path, own in grouped(copies, lambda c: c[0]).items()}
+            copies += [
+                (info.filename, found, data) for info, data, _ in inside if not info.is_dir()
+            ]
+    return {
+        path: [copy[1:] for copy in own] for path, own in grouped(copies, lambda c: c[0]).items()
+    }
 
 
 def parse(text, data_type):
@@ -129,10 +137,16 @@ def read_shape(content, file_type):
         return [struct.unpack_from("<dd", content, at + 16 * n) for n in range(count)]
 
     if own_type in (1, 8):
-        found = vertices(4, 1) if own_type == 1 else vertices(40, *struct.unpack_from("<I", content, 36))
+        found = (
+            vertices(4, 1)
+            if own_type == 1
+            else vertices(40, *struct.unpack_from("<I", content, 36))
+        )
         return geometry.from_wkb(geometry.points(*found))
     n_parts, n_points = struct.unpack_from("<II", content, 36)
-    starts, found = struct.unpack_from(f"<{n_parts}I", content, 44), vertices(44 + 4 * n_parts, n_points)
+    starts, found = (
+        struct.unpack_from(f"<{n_parts}I", content, 44), vertices(44 + 4 * n_parts, n_points)
+    )
     parts = [found[start:stop] for start, stop in pairwise([*starts, n_points])]
     wkb = geometry.lines(*parts) if own_type == 3 else geometry.to_wkb(POLYGON, polygons_of(parts))
     return geometry.from_wkb(wkb)
@@ -144,7 +158,9 @@ def read_record(file, number):
     row = file.parts["dbf"][start : start + file.row_bytes]
     try:
         offset, length = struct.unpack_from(">II", file.parts["shx"], 92 + 8 * number)
-        record.shape = read_shape(file.parts["shp"][2 * offset + 8 :][: 2 * length], file.shape_type)
+        record.shape = read_shape(
+            file.parts["shp"][2 * offset + 8 :][: 2 * length], file.shape_type
+        )
         at = 1
         for name, data_type, width in file.fields:
             record.texts[name] = row[at : at + width].decode(file.encoding).strip(" ")
@@ -168,7 +184,9 @@ def read_shapefile(file):
     if file.missing:
         return file
     dbf = parts["dbf"]
-    has_headers = all(len(parts[p]) >= 100 and parts[p][:4] == b"\0\0\x27\x0a" for p in ("shp", "shx"))
+    has_headers = all(
+        len(parts[p]) >= 100 and parts[p][:4] == b"\0\0\x27\x0a" for p in ("shp", "shx")
+    )
     if not has_headers or not 32 <= int.from_bytes(dbf[8:10], "little") <= len(dbf):
         file.status = "bad_header"
         return file
@@ -180,7 +198,9 @@ def read_shapefile(file):
             break
         name, letter, width, decimals = struct.unpack_from("<11sc4xBB", dbf, at)
         number = "DOUBLE" if decimals else "INT" if width <= 9 else "BIGINT"
-        data_type = {b"D": "DATE", b"L": "BOOLEAN", b"N": number, b"F": number}.get(letter, "STRING")
+        data_type = (
+            {b"D": "DATE", b"L": "BOOLEAN", b"N": number, b"F": number}.get(letter, "STRING")
+        )
         file.fields.append((name.split(b"\0")[0].decode(file.encoding), data_type, width))
     file.records = [read_record(file, number + 1) for number in range(file.count)]
     file.good = [record for record in file.records if not record.reason]
@@ -193,7 +213,11 @@ def shapefiles(t, spec_name):
     files = {path: copies[-1] for path, copies in tree(t, spec).items()}
     found = []
     for stem in sorted({path[:-4] for path in files if path.endswith((".shp", ".dbf"))}):
-        own = {p: files[f"{stem}.{p}"] for p in ("shp", "shx", "dbf", "prj", "cpg") if f"{stem}.{p}" in files}
+        own = {
+            p: files[f"{stem}.{p}"]
+            for p in ("shp", "shx", "dbf", "prj", "cpg")
+            if f"{stem}.{p}" in files
+        }
         file = SimpleNamespace(spec=spec, path=stem, layer=stem.split("/")[-1])
         file.objects, file.parts = ({part: own[part][n] for part in own} for n in (0, 1))
         found.append(read_shapefile(file))
@@ -237,7 +261,15 @@ def source_manifest(t):
     for spec in t.source_specs:
         for found, verdict in listing(t, spec):
             stem, extension = (found.object_name.split("/")[-1].rsplit(".", 1) + [None])[:2]
-            yield spec.spec_name, found.object_name, stem, extension, found.size_bytes, found.last_modified, verdict
+            yield (
+                spec.spec_name,
+                found.object_name,
+                stem,
+                extension,
+                found.size_bytes,
+                found.last_modified,
+                verdict,
+            )
 
 
 @returns("spec_name string, dataset string, run_order int, object_name string, size_bytes bigint")
@@ -296,7 +328,15 @@ def check_archives(t):
             status = "corrupt_member" if corrupt else "unsafe_path" if bad else "ok"
             sizes = [info.file_size for info, _, _ in inside if not info.is_dir()]
             first_bad = bad[0] if bad else None
-            yield spec.spec_name, found.object_name, status, len(sizes), sum(sizes), len(bad), first_bad
+            yield (
+                spec.spec_name,
+                found.object_name,
+                status,
+                len(sizes),
+                sum(sizes),
+                len(bad),
+                first_bad,
+            )
 
 
 @returns("""spec_name string, shape_path string, layer string, status string, missing string,
@@ -354,7 +394,9 @@ def scan_shapefiles(t):
     names = {POINT: "MultiPoint", LINE: "MultiLineString", POLYGON: "MultiPolygon"}
     for r in good(sound_files(t, environment="acceptatie")):
         s = r.shape
-        described = s and (names[s.kind], len(s.members), len(s.vertices), *s.envelope, hexed(r.wkb))
+        described = (
+            s and (names[s.kind], len(s.members), len(s.vertices), *s.envelope, hexed(r.wkb))
+        )
         yield r.file.spec.dataset, r.file.path, r.no, r.file.layer, *(described or [None] * 8)
 
 
@@ -364,7 +406,9 @@ def scan_attribute_values(t):
     for r in good(sound_files(t, environment="acceptatie")):
         for name, data_type, _ in r.file.fields:
             if r.values[name] is not None:
-                yield r.file.spec.dataset, r.file.path, r.no, name, data_type, as_text(r.values[name])
+                yield (
+                    r.file.spec.dataset, r.file.path, r.no, name, data_type, as_text(r.values[name])
+                )
 
 
 @returns("spec_name string, shape_path string, record_no bigint, layer string, reason string")
@@ -391,13 +435,21 @@ def assign_feature_ids(t):
                 yield spec.dataset, layer, feature_id, record.file.path, record.no
 
 
-@returns("layer string, identificatie_lokaalid string, difference string, n_old bigint, n_new bigint")
+@returns(
+    "layer string, identificatie_lokaalid string, difference string, n_old bigint, n_new bigint"
+)
 def diff_deliveries(t):
     def objects(spec_name):
         rows = []
         for r in good(sound_files(t, spec_name=spec_name)):
             texts = {t.renames.get(k, k): as_text(v) for k, v in r.values.items() if v is not None}
-            rows.append(((r.file.layer, texts.get("identificatie_lokaalid")), r.wkb, frozenset(texts.items())))
+            rows.append(
+                (
+                    (r.file.layer, texts.get("identificatie_lokaalid")),
+                    r.wkb,
+                    frozenset(texts.items()),
+                )
+            )
         return grouped([row for row in rows if row[0][1]], lambda row: row[0])
 
     old, new = objects("productie/bgt"), objects("acceptatie/bgt")
@@ -416,7 +468,14 @@ def stream_shapefile_ingest(t):
     for spec in specs(t, is_zips=False):
         for f in shapefiles(t, spec.spec_name):
             times = [] if f.missing else [f.objects[p].last_modified for p in ("shp", "shx", "dbf")]
-            yield spec.spec_name, f.path, f.layer, statuses[f.status], len(f.good), max(times, default=None)
+            yield (
+                spec.spec_name,
+                f.path,
+                f.layer,
+                statuses[f.status],
+                len(f.good),
+                max(times, default=None),
+            )
 
 
 @returns("""spec_name string, layer string, n_files bigint, n_rows bigint, n_vertices bigint,

@@ -61,7 +61,10 @@ def filter_bbox(t):
 
 @returns("request_id bigint, status string, n_rows bigint, n_bytes bigint")
 def viewport_lookup(t):
-    views = {v.name: [(r.shape.envelope, len(r.wkb)) for r in v.rows if r.wkb] for v in level_views(t) or []}
+    views = {
+        v.name: [(r.shape.envelope, len(r.wkb)) for r in v.rows if r.wkb]
+        for v in level_views(t) or []
+    }
     for r in requests(t, "map"):
         if not (rectangle := proper_rectangle(r)):
             yield r.request_id, "bad_rectangle", None, None
@@ -75,11 +78,17 @@ def viewport_lookup(t):
 @returns("""request_id bigint, known_column boolean, n_features bigint, n_layers bigint,
             first_feature_id bigint""")
 def attribute_lookup(t):
-    texts = [field.name for field in arrow_table("detail_features", []).schema if field.type == "string"]
+    texts = [
+        field.name for field in arrow_table("detail_features", []).schema if field.type == "string"
+    ]
     by_value = {name: grouped(t.detail_features, lambda f: vars(f)[name]) for name in texts}
     for r in requests(t, "search"):
         known = r.search_column in texts
-        found = by_value[r.search_column][r.search_value] if known and r.search_value is not None else []
+        found = (
+            by_value[r.search_column][r.search_value]
+            if known and r.search_value is not None
+            else []
+        )
         yield r.request_id, known, len(found), len({f.layer for f in found}), first_id(found)
 
 
@@ -89,16 +98,22 @@ def feature_info_lookup(t):
     for r in requests(t, "info"):
         hits = [f for f in polygons if f.shape.covers((r.x, r.y))] if None not in (r.x, r.y) else []
         top = max(hits, key=lambda f: (f.lvl is not None, f.lvl or 0, -f.feature_id), default=None)
-        yield r.request_id, len(hits), *((top.feature_id, top.layer, top.lvl) if top else [None] * 3)
+        yield (
+            r.request_id, len(hits), *((top.feature_id, top.layer, top.lvl) if top else [None] * 3)
+        )
 
 
 @returns("request_id bigint, feature_id bigint, label_tekst string, distance_m double")
 def nearest_house_number(t):
     labels = of_kind(in_layer(t.detail_features, "BGT_LBL_huisnummer"), POINT)
-    spots = [(vertex, f.feature_id, f.label_tekst) for f in labels for vertex in set(f.shape.vertices)]
+    spots = [
+        (vertex, f.feature_id, f.label_tekst) for f in labels for vertex in set(f.shape.vertices)
+    ]
     for r in requests(t, "info"):
         if None not in (r.x, r.y):
-            found = ((math.dist(vertex, (r.x, r.y)), number, text) for vertex, number, text in spots)
+            found = (
+                (math.dist(vertex, (r.x, r.y)), number, text) for vertex, number, text in spots
+            )
             distance, feature_id, text = min(found, default=[None] * 3)
             yield r.request_id, feature_id, text, distance
 
@@ -121,7 +136,12 @@ def stream_view_demand(t):
             n_layers bigint, n_vertices bigint""")
 def tile_pyramid_counts(t):
     for side in (125, 250, 500, 1000, 2000, 4000, 8000):
-        placed = [((f.dataset, side, *tile), f) for f in t.features if f.shape for tile in f.shape.tiles(side)]
+        placed = [
+            ((f.dataset, side, *tile), f)
+            for f in t.features
+            if f.shape
+            for tile in f.shape.tiles(side)
+        ]
         for key, own in grouped(placed, lambda entry: entry[0]).items():
             yield *key, len(own), len({f.layer for _, f in own}), n_vertices(f for _, f in own)
 
@@ -129,7 +149,9 @@ def tile_pyramid_counts(t):
 @returns("""tile_x bigint, tile_y bigint, layer string, n_features bigint, n_home bigint,
             n_bytes bigint, first_feature_id bigint""")
 def export_sheet_extracts(t):
-    placed = [((*tile, f.layer), f) for f in t.detail_features if f.shape for tile in f.shape.tiles(1000)]
+    placed = [
+        ((*tile, f.layer), f) for f in t.detail_features if f.shape for tile in f.shape.tiles(1000)
+    ]
     for key, entries in grouped(placed, lambda entry: entry[0]).items():
         own = [f for _, f in entries]
         n_home = sum(tile_at(f.shape.centre, 1000) == key[:2] for f in own)
@@ -157,19 +179,28 @@ def label_gazetteer(t):
     def key(label):
         return label[0].dataset, " ".join(unicodedata.normalize("NFC", label[1]).lower().split())
 
-    for (dataset, name), own in grouped([(f, text) for f, text in labels if text and f.shape], key).items():
+    for (dataset, name), own in grouped(
+        [(f, text) for f, text in labels if text and f.shape], key
+    ).items():
         spellings = Counter(text for _, text in own)
         shown = min(spellings, key=lambda text: (-spellings[text], text))
         if name:
-            yield dataset, name, shown, len(own), len(spellings), *joint_envelope(f.shape for f, _ in own)
+            yield dataset, name, shown, len(own), len(spellings), *joint_envelope(
+                f.shape for f, _ in own
+            )
 
 
 @returns("feature_id bigint, layer string, identificatie_lokaalid string, n_copies bigint")
 def deduplicate_features(t):
     def content(f):
-        return tuple(v for name, v in vars(f).items() if name not in ("feature_id", "ogc_fid", "shape"))
+        return tuple(
+            v for name, v in vars(f).items() if name not in ("feature_id", "ogc_fid", "shape")
+        )
 
-    return [(first_id(own), *object_of(own[0]), len(own)) for own in grouped(t.detail_features, content).values()]
+    return [
+        (first_id(own), *object_of(own[0]), len(own))
+        for own in grouped(t.detail_features, content).values()
+    ]
 
 
 @returns("dataset string, feature_id bigint, problem string, layer string")
@@ -179,7 +210,8 @@ def check_geometries(t):
         problems = {
             "no_geometry": not s,
             "out_of_range": s and not all(map(in_range, s.vertices)),
-            "repeated_vertex": s and any(a == b for path in s.paths for a, b in zip(path, path[1:])),
+            "repeated_vertex": s
+            and any(a == b for path in s.paths for a, b in zip(path, path[1:])),
             "tangled": s and s.tangled,
         }
         yield from ((f.dataset, f.feature_id, name, f.layer) for name in problems if problems[name])
@@ -191,13 +223,17 @@ def check_stated_area(t):
     for f in of_kind(t.overview_features, POLYGON):
         measured = f.shape.area
         if f.area is None or abs(f.area - measured) > 0.01 * abs(measured):
-            problem = "missing" if f.area is None else "too_small" if f.area < measured else "too_large"
+            problem = (
+                "missing" if f.area is None else "too_small" if f.area < measured else "too_large"
+            )
             yield f.feature_id, f.dataset, f.layer, f.area, measured, problem
 
 
 @returns("feature_id bigint, status string, n_buildings bigint, building_feature_id bigint")
 def check_house_numbers(t):
-    buildings = grouped(in_layer(t.detail_features, "BGT_PND_pand"), lambda f: f.identificatiebagpnd)
+    buildings = grouped(
+        in_layer(t.detail_features, "BGT_PND_pand"), lambda f: f.identificatiebagpnd
+    )
     for f in in_layer(t.detail_features, "BGT_LBL_huisnummer"):
         own = buildings[f.identificatiebagpnd]
         if f.identificatiebagpnd is None:
@@ -214,14 +250,20 @@ def check_house_numbers(t):
 @returns("""feature_a bigint, feature_b bigint, layer_a string, layer_b string, lvl int,
             overlap_area double""")
 def same_level_overlaps(t):
-    current = [f for f in t.detail_features if (f.eindregistratie, f.objecteindtijd) == (None, None)]
+    current = [
+        f for f in t.detail_features if (f.eindregistratie, f.objecteindtijd) == (None, None)
+    ]
     polygons = [f for f in of_kind(current, POLYGON) if f.lvl is not None and not f.shape.tangled]
     polygons.sort(key=lambda f: f.shape.envelope)
     for number, one in enumerate(polygons):
         later = islice(polygons, number + 1, None)
         for other in takewhile(lambda f: f.shape.envelope[0] < one.shape.envelope[2], later):
             copies = one.object_id is not None and one.object_id == other.object_id
-            if one.lvl == other.lvl and not copies and meets(one.shape.envelope, other.shape.envelope):
+            if (
+                one.lvl == other.lvl
+                and not copies
+                and meets(one.shape.envelope, other.shape.envelope)
+            ):
                 a, b = sorted([one, other], key=lambda f: f.feature_id)
                 if (area := a.shape.shared_area(b.shape)) > 0.1:
                     yield a.feature_id, b.feature_id, a.layer, b.layer, a.lvl, area
@@ -233,7 +275,11 @@ def rail_crossings(t):
     for track in of_kind(t.detail_features, LINE, "BGT_SPR_"):
         for s in surfaces:
             if s.shape.covers_some_of(track.shape):
-                rise = None if None in (track.lvl, s.lvl) else (track.lvl > s.lvl) - (track.lvl < s.lvl)
+                rise = (
+                    None
+                    if None in (track.lvl, s.lvl)
+                    else (track.lvl > s.lvl) - (track.lvl < s.lvl)
+                )
                 relation = {None: "unknown", 1: "over", -1: "under", 0: "at_grade"}[rise]
                 yield track.feature_id, s.feature_id, s.layer, relation
 
@@ -241,11 +287,17 @@ def rail_crossings(t):
 @returns("""tile_x bigint, tile_y bigint, n_buildings bigint, n_missing bigint, missing_area double,
             first_feature_id bigint""")
 def buildings_missing_from_overview(t):
-    blocks = [f for f in of_kind(in_layer(t.overview_features, "GBW_bouwblok"), POLYGON) if f.dataset == "kbk10"]
+    blocks = [
+        f
+        for f in of_kind(in_layer(t.overview_features, "GBW_bouwblok"), POLYGON)
+        if f.dataset == "kbk10"
+    ]
     buildings = of_kind(in_layer(t.detail_features, "BGT_PND_pand"), POLYGON)
     for tile, own in grouped(buildings, lambda f: tile_at(f.shape.centre, 250)).items():
         if missing := [f for f in own if not any(b.shape.covers(f.shape.centre) for b in blocks)]:
-            yield *tile, len(own), len(missing), sum(f.shape.area for f in missing), first_id(missing)
+            yield (
+                *tile, len(own), len(missing), sum(f.shape.area for f in missing), first_id(missing)
+            )
 
 
 @returns("scope string, layer string, lvl int, n_features bigint, area_m2 double, length_m double")
@@ -267,7 +319,9 @@ def land_cover_grid(t):
         if f.lvl == 0 and not f.shape.tangled
         for x, y in f.shape.tiles(250)
     ]
-    for key, own in grouped([piece for piece in pieces if piece[1] > 0.1], lambda piece: piece[0]).items():
+    for key, own in grouped(
+        [piece for piece in pieces if piece[1] > 0.1], lambda piece: piece[0]
+    ).items():
         yield *key, len(own), sum(area for _, area in own)
 
 
@@ -276,11 +330,15 @@ def land_cover_grid(t):
 def source_holder_report(t):
     for holder, own in grouped(t.detail_features, lambda f: f.bronhouder).items():
         times = [(as_time(f.lv_publicatiedatum), as_time(f.tijdstipregistratie)) for f in own]
-        delays = sorted((end - start) // timedelta(seconds=1) for end, start in times if end and start)
+        delays = sorted(
+            (end - start) // timedelta(seconds=1) for end, start in times if end and start
+        )
         picks = [delays[math.ceil(len(delays) * n / 10) - 1] if delays else None for n in (5, 9)]
         n_objects = len({object_of(f) for f in own if f.object_id is not None})
         n_incomplete = sum(None in (f.object_id, f.lvl, f.shape) for f in own)
-        yield holder, len(own), n_objects, sum(f.inonderzoek is True for f in own), n_incomplete, *picks
+        yield holder, len(own), n_objects, sum(
+            f.inonderzoek is True for f in own
+        ), n_incomplete, *picks
 
 
 @returns("feature_id bigint, network_id bigint, n_tracks bigint, n_levels bigint, length_m double")
@@ -289,7 +347,9 @@ def rail_networks(t):
         return [end for path in f.shape.paths for end in path[:1] + path[-1:]]
 
     for own in connected(of_kind(t.detail_features, LINE, "BGT_SPR_"), ends):
-        network = first_id(own), len(own), len({f.lvl for f in own} - {None}), sum(f.shape.length for f in own)
+        network = first_id(own), len(own), len({f.lvl for f in own} - {None}), sum(
+            f.shape.length for f in own
+        )
         yield from ((f.feature_id, *network) for f in own)
 
 
@@ -299,4 +359,10 @@ def building_blocks(t):
     buildings = of_kind(in_layer(t.detail_features, "BGT_PND_pand"), POLYGON)
     for own in connected(buildings, lambda f: [(f.lvl, vertex) for vertex in f.shape.vertices]):
         shapes = [f.shape for f in own]
-        yield first_id(own), own[0].lvl, len(own), sum(s.area for s in shapes), *joint_envelope(shapes)
+        yield (
+            first_id(own),
+            own[0].lvl,
+            len(own),
+            sum(s.area for s in shapes),
+            *joint_envelope(shapes),
+        )

@@ -32,12 +32,22 @@ def imported(t, spec):
     tables = {}
     for layer, files in layers(t, spec).items():
         names = columns(t, spec, files)
-        fields = [("ogc_fid", "BIGINT"), ("geom", "BINARY"), *(f[:2] for file in files for f in file.fields)]
-        types = {names[n]: deliveries.widest({t for f, t in fields if f == n}, "STRING") for n in names}
+        fields = [
+            ("ogc_fid", "BIGINT"),
+            ("geom", "BINARY"),
+            *(f[:2] for file in files for f in file.fields),
+        ]
+        types = {
+            names[n]: deliveries.widest({t for f, t in fields if f == n}, "STRING") for n in names
+        }
         rows = []
         for feature_id, record in deliveries.numbered(files):
             values = {names[name]: value for name, value in record.values.items()}
-            rows.append(SimpleNamespace(values=values | {"ogc_fid": feature_id}, shape=record.shape, wkb=record.wkb))
+            rows.append(
+                SimpleNamespace(
+                    values=values | {"ogc_fid": feature_id}, shape=record.shape, wkb=record.wkb
+                )
+            )
         tables[spec.dataset, layer] = Table(types, rows)
     return tables
 
@@ -47,7 +57,9 @@ def count_report(t, spec):
         reasons = [record.reason for file in files for record in file.records]
         n_rows, n_deleted = reasons.count(None), reasons.count("deleted")
         counts = len(files), len(reasons), n_rows, n_deleted, len(reasons) - n_rows - n_deleted
-        yield layer, *counts, n_vertices(good(files)), ",".join(sorted(columns(t, spec, files).values()))
+        yield layer, *counts, n_vertices(good(files)), ",".join(
+            sorted(columns(t, spec, files).values())
+        )
 
 
 @returns(COUNTS)
@@ -74,7 +86,9 @@ def build_all(t):
     for (dataset, name), (types, rows) in tables.items():
         yield dataset, "table", name, len(rows), len(types), *joint_envelope(r.shape for r in rows)
     for v in views:
-        yield v.dataset, "view", v.name, len(v.rows), len(v.columns), *joint_envelope(r.shape for r in v.rows)
+        yield v.dataset, "view", v.name, len(v.rows), len(v.columns), *joint_envelope(
+            r.shape for r in v.rows
+        )
 
 
 @returns("kind string, name string, rows_before bigint, rows_after bigint")
@@ -107,7 +121,14 @@ def refuse_unfit_deliveries(t):
 def resume_import(t):
     for spec in fit(t, environment="acceptatie"):
         for f in deliveries.shapefiles(t, spec.spec_name):
-            yield spec.dataset, f.path, f.layer, len(f.good), sum(r.no for r in f.good), n_vertices(f.good)
+            yield (
+                spec.dataset,
+                f.path,
+                f.layer,
+                len(f.good),
+                sum(r.no for r in f.good),
+                n_vertices(f.good),
+            )
 
 
 def single_layer(t, spec_name, layer, wanted):
@@ -115,11 +136,14 @@ def single_layer(t, spec_name, layer, wanted):
     files = [
         file
         for file in layers(t, spec)[layer]
-        if len({deliveries.restored(t, spec, name) for name, _, _ in file.fields}) == len(file.fields)
+        if len({deliveries.restored(t, spec, name) for name, _, _ in file.fields})
+        == len(file.fields)
     ]
     for feature_id, record in deliveries.numbered(files):
         texts = {deliveries.restored(t, spec, name): text for name, text in record.texts.items()}
-        values = [deliveries.parse(texts.get(name, ""), data_type.upper()) for name, data_type in wanted]
+        values = [
+            deliveries.parse(texts.get(name, ""), data_type.upper()) for name, data_type in wanted
+        ]
         yield feature_id, deliveries.hexed(record.wkb), *values
 
 
@@ -142,7 +166,9 @@ def load_wide_water_layer(t):
     return single_layer(t, "acceptatie/kbk10", "WDL_breed_water", wanted)
 
 
-@returns("dataset string, layer string, column_name string, difference string, n_definitions bigint")
+@returns(
+    "dataset string, layer string, column_name string, difference string, n_definitions bigint"
+)
 def delivery_schema_drift(t):
     old = {key: set(table.types) for key, table in loaded(t).items()}
     new = {

@@ -37,7 +37,9 @@ def tables_of(t, features):
     tables = {}
     for key, own in grouped(t.layer_columns, lambda c: (c.dataset, c.layer)).items():
         typed = [
-            SimpleNamespace(**vars(f), values={c.column_name: vars(f).get(c.stored_as) for c in own})
+            SimpleNamespace(
+                **vars(f), values={c.column_name: vars(f).get(c.stored_as) for c in own}
+            )
             for f in rows[key]
         ]
         tables[key] = Table({c.column_name: c.data_type for c in own}, typed)
@@ -84,7 +86,9 @@ def projection(branch, branches):
     for row in branch.table.rows:
         if row.values.get(LEVEL) is not None:
             values = [None if name == "null" else row.values.get(name) for name in branch.projected]
-            typed = (float(v) if double and v is not None else v for v, double in zip(values, doubles))
+            typed = (
+                float(v) if double and v is not None else v for v, double in zip(values, doubles)
+            )
             yield ViewRow(row.values[LEVEL], tuple(typed), row.wkb)
 
 
@@ -105,7 +109,9 @@ def level_views(t, workbook="current", tables=None):
         rows = [row for branch in branches for row in projection(branch, branches)]
         by_level = grouped(set(rows) if len(branches) > 1 else rows, lambda row: row.lvl)
         for lvl in range(min(by_level, default=0), max(by_level, default=-1) + 1):
-            view = SimpleNamespace(dataset=dataset, name=view_name(family, lvl), family=family, lvl=lvl)
+            view = SimpleNamespace(
+                dataset=dataset, name=view_name(family, lvl), family=family, lvl=lvl
+            )
             view.branches, view.rows = branches, by_level[lvl]
             view.columns = [*(column[1] for column in columns), "geometrie"]
             views.append(view)
@@ -144,12 +150,25 @@ def missing_columns(t):
             n_expected int, first_row_no int""")
 def check_view_arity(t):
     branches = [d for d in definitions(t) if d.table]
-    for scope, peers, counted in (("table", "layer", "attributes"), ("family", "family", "projected")):
-        for first, *others in grouped(branches, lambda d: (d.workbook, d.dataset, vars(d)[peers])).values():
+    for scope, peers, counted in (
+        ("table", "layer", "attributes"), ("family", "family", "projected")
+    ):
+        for first, *others in grouped(
+            branches, lambda d: (d.workbook, d.dataset, vars(d)[peers])
+        ).values():
             for d in others:
                 found, expected = len(vars(d)[counted]), len(vars(first)[counted])
                 if found != expected:
-                    yield d.workbook, d.row_no, scope, d.family, d.layer, found, expected, first.row_no
+                    yield (
+                        d.workbook,
+                        d.row_no,
+                        scope,
+                        d.family,
+                        d.layer,
+                        found,
+                        expected,
+                        first.row_no,
+                    )
 
 
 @returns("""workbook string, dataset string, family string, column_no int, column_name string,
@@ -196,7 +215,9 @@ def rail_level_views(t):
     }
 
 
-@returns("identificatie_lokaalid string, bgt_type string, identificatiebagpnd string, wkb_hex string")
+@returns(
+    "identificatie_lokaalid string, bgt_type string, identificatiebagpnd string, wkb_hex string"
+)
 def ground_level_buildings(t):
     ground = grouped([f for f in t.detail_features if f.lvl == 0], lambda f: f.layer)
     others = ground["BGT_OBW_opslagtank"] + ground["BGT_OBW_overkapping"]
@@ -221,12 +242,16 @@ def build_level_views(t):
         yield v.dataset, v.name, v.family, v.lvl, *sizes, ",".join(v.columns)
 
 
-@returns("dataset string, view_name string, rows_first bigint, rows_second bigint, rows_third bigint")
+@returns(
+    "dataset string, view_name string, rows_first bigint, rows_second bigint, rows_third bigint"
+)
 def rebuild_level_views(t):
     states = [{}]
     for workbook in ("current", "revised", "draft"):
         views = level_views(t, workbook)
-        states.append(states[-1] if views is None else {(v.dataset, v.name): len(v.rows) for v in views})
+        states.append(
+            states[-1] if views is None else {(v.dataset, v.name): len(v.rows) for v in views}
+        )
     for key in set().union(*states):
         yield *key, *(state.get(key) for state in states[1:])
 
@@ -234,13 +259,23 @@ def rebuild_level_views(t):
 @returns("""row_no int, family string, layer string, n_source bigint, n_without_level bigint,
             n_merged bigint, n_contributed bigint""")
 def reconcile_view_rows(t):
-    for branches in families(definitions(t, "current") if level_views(t) is not None else []).values():
+    for branches in families(
+        definitions(t, "current") if level_views(t) is not None else []
+    ).values():
         seen = set()
         for b in branches:
             rows, n_source = list(projection(b, branches)), len(b.table.rows)
             contributed = len(set(rows) - seen) if len(branches) > 1 else len(rows)
             seen.update(rows)
-            yield b.row_no, b.family, b.layer, n_source, n_source - len(rows), len(rows) - contributed, contributed
+            yield (
+                b.row_no,
+                b.family,
+                b.layer,
+                n_source,
+                n_source - len(rows),
+                len(rows) - contributed,
+                contributed,
+            )
 
 
 @returns("""row_no int, feature_id bigint, column_names string, attribute_values string,

@@ -44,7 +44,10 @@ def star(x, y, n_vertices, radius):
     """A jagged closed ring on eighths of a metre."""
     reaches = [radius * (0.6 + 0.4 * (n * 7 % 5) / 4) for n in range(n_vertices)]
     turns = [2 * math.pi * n / n_vertices for n in range(n_vertices)]
-    ring = [(x + r * math.cos(a) // 0.125 / 8, y + r * math.sin(a) // 0.125 / 8) for r, a in zip(reaches, turns)]
+    ring = [
+        (x + r * math.cos(a) // 0.125 / 8, y + r * math.sin(a) // 0.125 / 8)
+        for r, a in zip(reaches, turns)
+    ]
     return [*ring, ring[0]]
 
 
@@ -60,9 +63,13 @@ def _areas():
     yield feature(road, polygon(box(X + 5, Y + 5, 10)), "above", 2)
     yield feature(road, polygon(box(X + 5, Y + 5, 10)), "nowhere", None)
     yield feature(road, polygon(at((200, 0), (220, 20), (220, 0), (200, 20), (200, 0))), "bow")
-    yield feature(road, polygon(at((240, 0), (250, 10), (260, 20), (260, 0), (240, 20), (240, 0))), "pinch")
+    yield feature(
+        road, polygon(at((240, 0), (250, 10), (260, 20), (260, 0), (240, 20), (240, 0))), "pinch"
+    )
     yield feature(water, polygon(box(X + 235, Y + 2, 30, 15)), "over the pinch")
-    yield feature(water, to_wkb(POLYGON, [[box(X + 300, Y, 50)], [box(X + 310, Y + 10, 10)]]), "nested")
+    yield feature(
+        water, to_wkb(POLYGON, [[box(X + 300, Y, 50)], [box(X + 310, Y + 10, 10)]]), "nested"
+    )
     yield feature(road, polygon(box(X + 305, Y + 5, 10)), "on the nested")
     yield feature(water, polygon(star(X + 1000, Y + 1000, 400, 600)), "lake")
     yield feature(water, polygon(star(X + 1300, Y + 1100, 150, 500)), "other lake")
@@ -71,9 +78,13 @@ def _areas():
     for _ in range(3):
         yield feature(house, polygon(box(X + 400, Y, 10)), None, identificatiebagpnd="twice")
     for _ in range(260):
-        yield feature(house, polygon(box(X + 405, Y + 5, 10)), "copied", identificatiebagpnd="copied")
+        yield feature(
+            house, polygon(box(X + 405, Y + 5, 10)), "copied", identificatiebagpnd="copied"
+        )
     for n in range(40):
-        yield feature(house, polygon(box(X + 500 + 8 * (n * 17 % 40), Y, 8, 10 + n % 3)), f"row {n}")
+        yield feature(
+            house, polygon(box(X + 500 + 8 * (n * 17 % 40), Y, 8, 10 + n % 3)), f"row {n}"
+        )
     yield feature(house, polygon(box(X + 500, Y + 50, 8)), "no level", None)
     yield feature(house, polygon(box(X + 508, Y + 58, 8)), "no level either", None)
     yield feature(house, points((X, Y)), "a dot", identificatiebagpnd="dot")
@@ -88,13 +99,23 @@ def _lines_and_points():
     yield feature(rail, lines([], at((70, 70)), at((900, 1000), (905, 1000))), "odd members")
     for n in range(60):
         start = 10 * (n * 23 % 60)
-        yield feature("BGT_SPR_tram", lines(at((start, -50), (start + 10, -50))), f"chain {n}", n % 2)
-    for register, spot in [("copied", (405, 7)), ("copied", (404, 7)), ("twice", (410, 10)), ("dot", (0, 0))]:
-        yield feature(number, points(*at(spot, (406, 6))), identificatiebagpnd=register, hoek=math.nan)
-    yield feature(number, lines(at((406, 6), (407, 7))), identificatiebagpnd="copied", hoek=math.inf)
+        yield feature(
+            "BGT_SPR_tram", lines(at((start, -50), (start + 10, -50))), f"chain {n}", n % 2
+        )
+    for register, spot in [
+        ("copied", (405, 7)), ("copied", (404, 7)), ("twice", (410, 10)), ("dot", (0, 0))
+    ]:
+        yield feature(
+            number, points(*at(spot, (406, 6))), identificatiebagpnd=register, hoek=math.nan
+        )
+    yield feature(
+        number, lines(at((406, 6), (407, 7))), identificatiebagpnd="copied", hoek=math.inf
+    )
     for spot in at((2000, -10), (2000, 10), (2010, 0)):
         yield feature(number, points(spot), label_tekst="a|b", identificatiebagpnd="")
-    for text in ("Caf\u00e9  Plein", "cafe\u0301\u00a0plein", " CAF\u00c9\tPLEIN\u2003", "\u00a0", ""):
+    for text in (
+        "Caf\u00e9  Plein", "cafe\u0301\u00a0plein", " CAF\u00c9\tPLEIN\u2003", "\u00a0", ""
+    ):
         yield feature("BGT_LBL_straatnaam", points((X, Y)), label_tekst=text)
     yield feature("not in the catalog", points((120_100.0, 461_500.0)), "stray")
     for layer in (rail, number, "BGT_PND_pand", "BGT_WGL_voetpad"):
@@ -116,19 +137,35 @@ def _versions():
         ("1500-06-01T00:00:00", "0000-01-01T00:00:00"),
     ]
     for start, end in periods:
-        times = {"tijdstipregistratie": start, "eindregistratie": end, "lv_publicatiedatum": "2020-01-01T00:00:00"}
+        times = {
+            "tijdstipregistratie": start,
+            "eindregistratie": end,
+            "lv_publicatiedatum": "2020-01-01T00:00:00",
+        }
         yield feature("BGT_VGT_boom", points((X, Y)), "old oak", bronhouder="", **times)
-        yield feature("BGT_VGT_boom", points((X, Y)), None, objecteindtijd=date(2020, 1, 1 + bool(end)), **times)
+        yield feature(
+            "BGT_VGT_boom",
+            points((X, Y)),
+            None,
+            objecteindtijd=date(2020, 1, 1 + bool(end)),
+            **times,
+        )
 
 
 def _changes():
-    def change(change_type, object_id, minutes, late_days=0, geometry=None, lvl=0, layer="BGT_PND_pand"):
+    def change(
+        change_type, object_id, minutes, late_days=0, geometry=None, lvl=0, layer="BGT_PND_pand"
+    ):
         changed_at = NOON + timedelta(minutes=minutes)
-        times = {"changed_at": changed_at, "received_at": changed_at + timedelta(late_days, hours=1)}
+        times = {
+            "changed_at": changed_at, "received_at": changed_at + timedelta(late_days, hours=1)
+        }
         return feature(layer, geometry, object_id, lvl, change_type=change_type, **times)
 
     single = to_wkb(POLYGON, [[box(X, Y, 250)]], ">", multi=False)
-    mixed = struct.pack(">BII", 0, 4, 2) + points((X, Y))[9:] + to_wkb(POINT, [[at((1, 1))]], ">", False)
+    mixed = struct.pack(">BII", 0, 4, 2) + points((X, Y))[9:] + to_wkb(
+        POINT, [[at((1, 1))]], ">", False
+    )
     yield change("update", "copied", 0, geometry=single, lvl=3)
     yield change("delete", "row 1", 10)
     yield change("update", "row 1", 5, late_days=20, geometry=single)
@@ -142,12 +179,18 @@ def _changes():
     for number, geometry in enumerate(UNUSABLE_GEOMETRIES):
         yield change("update", f"row {10 + number}", 0, geometry=geometry)
     for n in range(120):
-        yield change(("insert", "update", "delete")[n % 3], "busy", n * 37 % 50 * 90, n % 17, single, n % 2)
+        yield change(
+            ("insert", "update", "delete")[n % 3], "busy", n * 37 % 50 * 90, n % 17, single, n % 2
+        )
 
 
 def _requests():
     def request(request_type, minutes=0, **columns):
-        return {"request_type": request_type, "requested_at": NOON + timedelta(minutes=minutes), **columns}
+        return {
+            "request_type": request_type,
+            "requested_at": NOON + timedelta(minutes=minutes),
+            **columns,
+        }
 
     rectangles = [
         (X + 100, Y + 100, X + 100, Y + 100),
@@ -161,11 +204,21 @@ def _requests():
         for view in ("water_vlak0", "gebouw_vlak0", "spoor_lijn4", "spoor_lijn6", None):
             bounds = dict(zip(("xmin", "ymin", "xmax", "ymax"), rectangle))
             yield request("map", 15 * number, view_name=view, client_id=number or None, **bounds)
-    spots = at((0, 0), (0, 50), (40, 50), (50, 50), (10, 10), (210, 10), (210, 15), (205, 10), (250, 10))
-    spots += at((315, 15), (407, 7), (1000, 1000), (1400, 1100), (2000, 0), (100, 100), (100.125, 100))
+    spots = at(
+        (0, 0), (0, 50), (40, 50), (50, 50), (10, 10), (210, 10), (210, 15), (205, 10), (250, 10)
+    )
+    spots += at(
+        (315, 15), (407, 7), (1000, 1000), (1400, 1100), (2000, 0), (100, 100), (100.125, 100)
+    )
     for x, y in [*spots, (1e9, -1e9), (math.nan, Y), (None, Y), (-0.0, 0.0), (0.0, 0.0)]:
         yield request("info", x=x, y=y)
-    searches = [("layer", "BGT_PND_pand"), ("bronhouder", ""), ("hoek", "0"), ("LAYER", "x"), ("dataset", "bgt")]
+    searches = [
+        ("layer", "BGT_PND_pand"),
+        ("bronhouder", ""),
+        ("hoek", "0"),
+        ("LAYER", "x"),
+        ("dataset", "bgt"),
+    ]
     for column, value in [*searches, (OBJECT_ID, "copied"), (OBJECT_ID, None), (None, "copied")]:
         yield request("search", search_column=column, search_value=value)
 
@@ -183,26 +236,45 @@ def _overview():
 
 
 def _odd_shapefiles():
-    shell, lake, island, pool = (box(X + inset, Y + inset, 100 - 2 * inset) for inset in (0, 10, 20, 30))
+    shell, lake, island, pool = (
+        box(X + inset, Y + inset, 100 - 2 * inset) for inset in (0, 10, 20, 30)
+    )
     nested = [pool[::-1], shell, box(X + 500, Y, 5)[::-1], island, lake[::-1]]
-    touching = [shell, at((0, 0), (20, 10), (10, 20), (0, 0)), at((90, 90), (110, 90), (90, 110), (90, 90))]
+    touching = [
+        shell, at((0, 0), (20, 10), (10, 20), (0, 0)), at((90, 90), (110, 90), (90, 110), (90, 90))
+    ]
     cut_short = deliveries.shape_record(SHP_POLYGON, [shell])[:-16]
     a_line = deliveries.shape_record(SHP_LINE, [shell])
-    shapes = [nested, touching, None, cut_short, a_line, [], [at((0, 0), (math.nan, 0))], [shell], [shell]]
-    fields = [("WDL_bre_ID", "C", 20, 0), ("AREA", "N", 8, 0), ("area", "L", 1, 0), ("a.b `c'", "D", 8, 0)]
-    rows = [["12", "1.5", "y", "20240229"], ["x", "-7", "?", "20230229"], [" 0 1", "****", "N", "00000101"]]
-    files = shapefile("odd/WDL_breed_water", SHP_POLYGON, shapes, fields, rows * 3, deleted=[8], announced=11)
+    shapes = [
+        nested, touching, None, cut_short, a_line, [], [at((0, 0), (math.nan, 0))], [shell], [shell]
+    ]
+    fields = [
+        ("WDL_bre_ID", "C", 20, 0), ("AREA", "N", 8, 0), ("area", "L", 1, 0), ("a.b `c'", "D", 8, 0)
+    ]
+    rows = [
+        ["12", "1.5", "y", "20240229"],
+        ["x", "-7", "?", "20230229"],
+        [" 0 1", "****", "N", "00000101"],
+    ]
+    files = shapefile(
+        "odd/WDL_breed_water", SHP_POLYGON, shapes, fields, rows * 3, deleted=[8], announced=11
+    )
 
     fields = [(b"caf\xe9 \x80", "C", 6, 0), ("_bbox", "F", 9, 2), ("id", "N", 20, 0)]
     rows = [[b"\x80 \xe9", "1e3", 2**63], [b"\x81", "nan", 1], [b"\tx", "1d", "+5"]]
     files |= shapefile("odd/a b=%1", SHP_MULTIPOINT, [[at((0, 0), (1, 1))]] * 3, fields, rows)
     files |= shapefile("odd/no fields", SHP_POINT, [[at((0, 0))], [[(0.0, 0.0)]]], [], [[], []])
     files |= shapefile("odd/empty", SHP_LINE, [])
-    files |= shapefile("odd/long", SHP_LINE, [[at((n, 0), (n, 1)), at((n, 2), (n, 3))] for n in range(700)])
+    files |= shapefile(
+        "odd/long", SHP_LINE, [[at((n, 0), (n, 1)), at((n, 2), (n, 3))] for n in range(700)]
+    )
     files["odd/long.dbf"] = files["odd/long.dbf"][:-4]
     files["odd/long.prj"] = b'PROJCS["caf\xe9", "second"]'
     files["odd/empty.prj"] = b'one " only'
-    return files | {name: b"stray" for name in ("odd", "odd%", "../../../up", "a//b", "c/", "only.shx")}
+    return (
+        files
+        | {name: b"stray" for name in ("odd", "odd%", "../../../up", "a//b", "c/", "only.shx")}
+    )
 
 
 def _archives():
@@ -211,15 +283,25 @@ def _archives():
         return shapefile(f"{folder}/BGT_BTRN_grasland_agrarisch", SHP_POLYGON, shapes, fields, rows)
 
     fields = [("lokaalid", "C", 9, 0), ("hoogtelig", "N", 4, 0), ("GEOM", "C", 3, 0)]
-    first, second = grass("extra", fields, [["a", 2, ""]] * 2), grass("extra", fields, [["b", "x", "z"]])
+    first, second = (
+        grass("extra", fields, [["a", 2, ""]] * 2), grass("extra", fields, [["b", "x", "z"]])
+    )
     sound = {
-        "y": deliveries.archive([*first.items(), ("twice.txt", b"1"), ("twice.txt", b"22"), ("extra/", b"")]),
-        "z": deliveries.archive({name: data for name, data in second.items() if name.endswith(".dbf")}),
+        "y": deliveries.archive(
+            [*first.items(), ("twice.txt", b"1"), ("twice.txt", b"22"), ("extra/", b"")]
+        ),
+        "z": deliveries.archive(
+            {name: data for name, data in second.items() if name.endswith(".dbf")}
+        ),
         "nothing": deliveries.archive({}),
     }
     stored = deliveries.archive({"../up/": b"", "a.txt": b"checked", "/b": b""}, zipfile.ZIP_STORED)
     packed = deliveries.archive({"a.txt": b"checked" * 50}, zipfile.ZIP_BZIP2)
-    faulty = {"both": stored.replace(b"checked", b"changed"), "empty": b"", "bz": packed.replace(b"BZh", b"BZx")}
+    faulty = {
+        "both": stored.replace(b"checked", b"changed"),
+        "empty": b"",
+        "bz": packed.replace(b"BZh", b"BZx"),
+    }
     for environment, archives in (("acceptatie", sound), ("ontwikkel", faulty)):
         for day, (name, content) in zip((28, 1, 14), archives.items()):
             named = {f"Esri_Shape_totaal_{name}-latest.zip": content}
@@ -241,6 +323,8 @@ def write_awkward_tables(folder):
 
     loose = "brt/kbka10/Esri_Shape"
     tables["store_objects"] += deliveries.store_rows("acceptatie", loose, _odd_shapefiles())
-    tables["store_objects"] += deliveries.store_rows("acceptatie", loose, {"odd/a b=%1.cpg": b"ANSI 1252"}, 30)
+    tables["store_objects"] += deliveries.store_rows(
+        "acceptatie", loose, {"odd/a b=%1.cpg": b"ANSI 1252"}, 30
+    )
     tables["store_objects"] += _archives()
     return write_tables(folder, **tables)

@@ -23,7 +23,9 @@ def shape_record(shape_type, parts):
     if shape_type == SHP_MULTIPOINT:
         return struct.pack("<i32xi", shape_type, len(vertices)) + numbers
     starts = [0, *accumulate(map(len, parts))][:-1]
-    return struct.pack(f"<i32xii{len(parts)}i", shape_type, len(parts), len(vertices), *starts) + numbers
+    return struct.pack(
+        f"<i32xii{len(parts)}i", shape_type, len(parts), len(vertices), *starts
+    ) + numbers
 
 
 def dbf(fields, rows, deleted=(), announced=None):

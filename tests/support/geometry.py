@@ -146,7 +146,9 @@ class Shape:
         return to_wkb(self.kind, self.members)
 
     def tiles(self, side):
-        (left, bottom), (right, top) = tile_at(self.envelope[:2], side), tile_at(self.envelope[2:], side)
+        (left, bottom), (right, top) = (
+            tile_at(self.envelope[:2], side), tile_at(self.envelope[2:], side)
+        )
         return [(x, y) for x in range(left, right + 1) for y in range(bottom, top + 1)]
 
     def covers(self, p):
@@ -174,7 +176,9 @@ class Shape:
 
     def shared_area(self, other):
         """Between vertices and crossings the shared height is linear, so midpoints are exact."""
-        left, right = max(self.envelope[0], other.envelope[0]), min(self.envelope[2], other.envelope[2])
+        left, right = (
+            max(self.envelope[0], other.envelope[0]), min(self.envelope[2], other.envelope[2])
+        )
         breaks = {x for x, _ in self.vertices + other.vertices}
         for a, b in self.edges:
             for c, d in other.edges:

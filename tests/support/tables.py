@@ -53,8 +53,12 @@ def _usable(row):
     row = {k: None if isinstance(v, float) and not math.isfinite(v) else v for k, v in row.items()}
     wkb = row.pop("geometrie", None) or row.pop("geom", None)
     shape = from_wkb(wkb)
-    short = {"lvl": row.get("relatievehoogteligging"), "object_id": row.get("identificatie_lokaalid")}
-    return SimpleNamespace(**{"dataset": "bgt", **row, **short, "shape": shape, "wkb": shape and wkb})
+    short = {
+        "lvl": row.get("relatievehoogteligging"), "object_id": row.get("identificatie_lokaalid")
+    }
+    return SimpleNamespace(
+        **{"dataset": "bgt", **row, **short, "shape": shape, "wkb": shape and wkb}
+    )
 
 
 class Tables:

@@ -42,7 +42,9 @@ def test_the_map_can_be_built_step_by_step(spark, build, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     assert build("full", "--dataset", "kbk50", *SHEET) == 0
     assert warehouse.datasets() == ["kbk50"]
-    assert set(warehouse.read("kbk50", "KRT_A_wegnummer_bord").columns) == {"ogc_fid", "geom", "KRT_A_w_ID", "AREA"}
+    assert set(warehouse.read("kbk50", "KRT_A_wegnummer_bord").columns) == {
+        "ogc_fid", "geom", "KRT_A_w_ID", "AREA"
+    }
 
     assert build("full", "--dataset", "bgt") == 0
     tables = warehouse.relations()

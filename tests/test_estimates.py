@@ -19,7 +19,9 @@ from topostack.jobs import analysis, cartography, layout, lookups
 
 
 def test_column_profile_counts_nulls_exactly_and_values_closely(spark, tables):
-    profile = {row[:3]: row[3:] for row in rows_of(analysis.approx_column_profile(spark, tables.folder))}
+    profile = {
+        row[:3]: row[3:] for row in rows_of(analysis.approx_column_profile(spark, tables.folder))
+    }
     rows = grouped(tables.features, lambda f: (f.dataset, f.layer))
     columns = [column for column in tables.layer_columns if column.data_type != "BINARY"]
     assert len(profile) == len(columns)
@@ -27,18 +29,26 @@ def test_column_profile_counts_nulls_exactly_and_values_closely(spark, tables):
         values = [vars(f)[c.stored_as] for f in rows[c.dataset, c.layer]]
         distinct = len(set(values) - {None})
         estimate = pytest.approx(distinct, rel=0.05, abs=2) if distinct else 0
-        assert profile[c.dataset, c.layer, c.column_name] == (len(values), values.count(None), estimate)
+        assert profile[c.dataset, c.layer, c.column_name] == (
+            len(values), values.count(None), estimate
+        )
 
 
 def test_size_quantiles_are_values_near_their_rank(spark, tables):
     layers = grouped([f for f in tables.features if f.shape], lambda f: (f.dataset, f.layer))
     result = rows_of(analysis.approx_size_quantiles(spark, tables.folder))
-    assert sorted(row[:3] for row in result) == sorted((*key, p) for key in layers for p in (50, 90, 99))
+    assert sorted(row[:3] for row in result) == sorted(
+        (*key, p) for key in layers for p in (50, 90, 99)
+    )
     for dataset, layer, pct, n, *estimates in result:
         shapes = [f.shape for f in layers[dataset, layer]]
-        extents = [max(s.envelope[2] - s.envelope[0], s.envelope[3] - s.envelope[1]) for s in shapes]
+        extents = [
+            max(s.envelope[2] - s.envelope[0], s.envelope[3] - s.envelope[1]) for s in shapes
+        ]
         assert n == len(shapes)
-        for estimate, values in zip(estimates, (sorted(len(s.vertices) for s in shapes), sorted(extents))):
+        for estimate, values in zip(
+            estimates, (sorted(len(s.vertices) for s in shapes), sorted(extents))
+        ):
             ranks = range(bisect_left(values, estimate) + 1, bisect_right(values, estimate) + 1)
             assert any(abs(rank - pct * n / 100) <= 0.005 * n + 1 for rank in ranks)
 
@@ -70,13 +80,18 @@ def test_clustering_numbers_every_feature_with_null_geometries_last(spark, table
 
 
 def test_clustering_keeps_nearby_features_together(spark):
-    layers = [[s.centre for s in own if s] for own in stored_order(spark, load_tables(given_folder("sf0.01")))]
+    layers = [
+        [s.centre for s in own if s]
+        for own in stored_order(spark, load_tables(given_folder("sf0.01")))
+    ]
     large = [centres for centres in layers if len(centres) >= 1000]
     assert large
     for centres in large:
         runs = [centres[start : start + 100] for start in range(0, len(centres) - 99, 100)]
         run_size = median(sum(max(axis) - min(axis) for axis in zip(*run)) for run in runs)
-        layer_size = sum(cuts[-1] - cuts[0] for cuts in (quantiles(axis, n=20) for axis in zip(*centres)))
+        layer_size = sum(
+            cuts[-1] - cuts[0] for cuts in (quantiles(axis, n=20) for axis in zip(*centres))
+        )
         assert run_size <= 2.2 * math.sqrt(100 / len(centres)) * layer_size
 
 
@@ -85,7 +100,9 @@ def douglas_peucker(path, tolerance):
     if max(distances, default=0) <= tolerance:
         return path[:1] + path[1:][-1:]
     pivot = distances.index(max(distances)) + 1
-    return douglas_peucker(path[: pivot + 1], tolerance)[:-1] + douglas_peucker(path[pivot:], tolerance)
+    return douglas_peucker(path[: pivot + 1], tolerance)[:-1] + douglas_peucker(
+        path[pivot:], tolerance
+    )
 
 
 def follows_within(kept, path, tolerance):
@@ -97,7 +114,9 @@ def follows_within(kept, path, tolerance):
             for start in places
             for stop in range(start + 1, len(path))
             if path[stop] == vertex
-            and all(distance_to_segment(path[start], vertex, p) <= tolerance for p in path[start:stop])
+            and all(
+                distance_to_segment(path[start], vertex, p) <= tolerance for p in path[start:stop]
+            )
         }
     return max(len(path) - 1, 0) in places
 
@@ -111,7 +130,9 @@ def test_simplified_lines_stay_close_with_few_vertices(spark, tables):
         assert (n_before, n_after) == (len(original.vertices), len(thinned.vertices))
         for kept, path in zip(thinned.paths, original.paths, strict=True):
             assert follows_within(kept, path, 5 + 1e-9)
-    needed = sum(len(douglas_peucker(path, 5)) for shape in originals.values() for path in shape.paths)
+    needed = sum(
+        len(douglas_peucker(path, 5)) for shape in originals.values() for path in shape.paths
+    )
     assert sum(row[2] for row in result) <= 1.01 * needed
 
 
@@ -119,7 +140,11 @@ def geocentric(lon, lat, height, axis, flattening):
     e2 = flattening * (2 - flattening)
     radius = axis / math.sqrt(1 - e2 * math.sin(lat) ** 2)
     from_axis = (radius + height) * math.cos(lat)
-    return from_axis * math.cos(lon), from_axis * math.sin(lon), (radius * (1 - e2) + height) * math.sin(lat)
+    return (
+        from_axis * math.cos(lon),
+        from_axis * math.sin(lon),
+        (radius * (1 - e2) + height) * math.sin(lat),
+    )
 
 
 def to_national_grid(lon, lat):
@@ -127,7 +152,9 @@ def to_national_grid(lon, lat):
     axis, flattening = 6377397.155, 1 / 299.1528128
     e = math.sqrt(flattening * (2 - flattening))
     world = geocentric(math.radians(lon), math.radians(lat), 43, 6378137, 1 / 298.257223563)
-    x, y, z = ((w - shift) / (1 + 4.0725e-6) for w, shift in zip(world, (565.417, 50.3319, 465.552)))
+    x, y, z = (
+        (w - shift) / (1 + 4.0725e-6) for w, shift in zip(world, (565.417, 50.3319, 465.552))
+    )
     rx, ry, rz = (math.radians(seconds / 3600) for seconds in (-0.398957, 0.343988, -1.8774))
     x, y, z = x + rz * y - ry * z, y - rz * x + rx * z, z + ry * x - rx * y
     lon, lat = math.atan2(y, x), math.atan2(z, math.hypot(x, y) * (1 - e * e))
@@ -160,6 +187,8 @@ def test_reprojected_centres_convert_back_to_where_they_were(spark, tables):
 
 def test_reprojection_holds_at_the_origin_and_the_corners_of_the_grid(spark):
     positions = [(155e3, 463e3), *((x, y) for x in (-7e3, 300e3) for y in (289e3, 629e3))]
-    rows = with_wgs84(spark.createDataFrame(positions, "x DOUBLE, y DOUBLE"), F.col("x"), F.col("y")).collect()
+    rows = with_wgs84(
+        spark.createDataFrame(positions, "x DOUBLE, y DOUBLE"), F.col("x"), F.col("y")
+    ).collect()
     assert (rows[0].lon, rows[0].lat) == pytest.approx((5.387204, 52.155172), abs=1e-6)
     assert all(math.dist(to_national_grid(r.lon, r.lat), (r.x, r.y)) < 0.02 for r in rows)

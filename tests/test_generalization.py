@@ -7,8 +7,6 @@ import random
 from collections import Counter
 from itertools import combinations, product
 
-import pytest
-
 from tests.expected.views import level_views
 from tests.support.awkward import X, Y, feature
 from tests.support.geometry import POINT, POLYGON, box, from_wkb, lines, meets, points, polygon
@@ -20,7 +18,9 @@ from topostack.operators.dissolve import dissolve
 def dissolved(spark, classes, **options):
     """Per class, (n_areas, shape) for each shape that its polygons merge into, largest first."""
     rows = [(name, wkb) for name, polygons in classes.items() for wkb in polygons]
-    result = rows_of(dissolve(spark.createDataFrame(rows, "use STRING, geometrie BINARY"), ["use"], **options))
+    result = rows_of(
+        dissolve(spark.createDataFrame(rows, "use STRING, geometrie BINARY"), ["use"], **options)
+    )
     return {
         name: sorted(((n, from_wkb(wkb)) for _, n, wkb in own), key=lambda found: -found[1].area)
         for name, own in grouped(result, lambda row: row[0]).items()
@@ -29,23 +29,36 @@ def dissolved(spark, classes, **options):
 
 def test_areas_merge_along_shared_borders_only(spark):
     slanted = [(X, Y), (X + 30.003, Y + 90.009), (X + 50, Y), (X, Y)]
-    lean_to = [(X + 10.001, Y + 30.003), (X - 9, Y + 50), (X + 20.002, Y + 60.006), (X + 10.001, Y + 30.003)]
+    lean_to = [
+        (X + 10.001, Y + 30.003),
+        (X - 9, Y + 50),
+        (X + 20.002, Y + 60.006),
+        (X + 10.001, Y + 30.003),
+    ]
     bow = polygon([(10, 0), (20, 10), (20, 0), (10, 10), (10, 0)])
     classes = {
         "row": [polygon(box(0, 0, 10)), polygon(box(10, 0, 10)[::-1]), polygon(box(10, 0, 10))],
         "shifted": [polygon(box(0, 0, 10)), polygon(box(3, 4, 10))],
-        "crossed": [polygon(box(*corner, *size)) for n in (1, 3) for corner, size in (((n, 0), (1, 5)), ((0, n), (5, 1)))],
+        "crossed": [
+            polygon(box(*corner, *size))
+            for n in (1, 3)
+            for corner, size in (((n, 0), (1, 5)), ((0, n), (5, 1)))
+        ],
         "swallowed": [polygon(box(0, 0, 10)), polygon([(0, 5), (4, 4), (4, 6), (0, 5)])],
         "other class": [polygon(box(20, 0, 10))],
         "annex": [polygon(box(0, 0, 1000)), polygon(box(1000, 700, 2))],
         "slanted annex": [polygon(slanted), polygon(lean_to)],
-        "courtyard": [polygon(box(x, y, 1)) for x, y in product(range(3), repeat=2) if (x, y) != (1, 1)],
+        "courtyard": [
+            polygon(box(x, y, 1)) for x, y in product(range(3), repeat=2) if (x, y) != (1, 1)
+        ],
         "filled": [polygon(box(0, 0, 3), box(1, 1, 1)), polygon(box(1, 1, 1))],
         "corner": [polygon(box(0, 0, 10)), polygon(box(10, 10, 5))],
         "tangled": [polygon(box(0, 0, 10)), bow, points((0, 0)), b"\x01\x06\x00\x00\x00", None],
     }
     result = dissolved(spark, classes)
-    rings = {name: [(n, [len(ring) for ring in s.paths]) for n, s in own] for name, own in result.items()}
+    rings = {
+        name: [(n, [len(ring) for ring in s.paths]) for n, s in own] for name, own in result.items()
+    }
     assert rings == {
         "row": [(3, [5])],
         "shifted": [(2, [9])],
@@ -89,8 +102,13 @@ def test_a_large_region_comes_in_bounded_shapes_that_cover_the_same_ground(spark
 
 
 def test_dissolved_views_cover_their_areas_with_fewer_shapes(spark, tables):
-    result = grouped(rows_of(cartography.dissolve_level_views(spark, tables.folder)), lambda row: row[0])
-    areas = {v.name: [r.shape for r in v.rows if r.shape and r.shape.kind == POLYGON] for v in level_views(tables)}
+    result = grouped(
+        rows_of(cartography.dissolve_level_views(spark, tables.folder)), lambda row: row[0]
+    )
+    areas = {
+        v.name: [r.shape for r in v.rows if r.shape and r.shape.kind == POLYGON]
+        for v in level_views(tables)
+    }
     assert set(result) == {name for name in areas if areas[name]}
     assert len(result["gebouw_vlak0"]) < len(areas["gebouw_vlak0"]) / 2
     for name, rows in result.items():
@@ -99,7 +117,9 @@ def test_dissolved_views_cover_their_areas_with_fewer_shapes(spark, tables):
         for (one, one_row), (other, other_row) in combinations(zip(merged, rows), 2):
             if one_row[2] == other_row[2] and meets(one.envelope, other.envelope):
                 assert one.tangled or other.tangled or one.shared_area(other) < 1e-4
-        assert sum(shape.area for shape in merged) <= sum(shape.area for shape in areas[name]) + 0.01
+        assert sum(shape.area for shape in merged) <= sum(
+            shape.area for shape in areas[name]
+        ) + 0.01
         for one, other in ((areas[name], merged), (merged, areas[name])):
             inner = [shape.centre for shape in one if shape.covers(shape.centre)]
             assert all(any(shape.covers(spot) for shape in other) for spot in inner)
@@ -118,10 +138,13 @@ def test_a_small_scale_map_selects_merges_simplifies_and_displaces(spark, tmp_pa
         *(feature("BGT_VGT_boom", points((X + dx, Y + 20))) for dx in (398, 399, 401)),
     ]
     numbered = [row | {"feature_id": n, "ogc_fid": n} for n, row in enumerate(features)]
-    block = {"feature_id": 1, "dataset": "kbk10", "layer": "GBW_bouwblok", "geom": polygon(box(X, Y, 25))}
+    block = {
+        "feature_id": 1, "dataset": "kbk10", "layer": "GBW_bouwblok", "geom": polygon(box(X, Y, 25))
+    }
     folder = write_tables(tmp_path, detail_features=numbered, overview_features=[block])
     result = cartography.derive_small_scale_map(spark, folder)
-    assert sorted(rows_of(result.select("layer", "n_sources", "n_vertices", "n_counterparts", "displaced_m"))) == [
+    described = result.select("layer", "n_sources", "n_vertices", "n_counterparts", "displaced_m")
+    assert sorted(rows_of(described)) == [
         ("GBW_bouwblok", 2, 5, 1, 0),
         ("GBW_symbool", 1, 1, 0, 0),
         ("KRT_topografie", 1, 2, 0, 0),

@@ -42,7 +42,9 @@ def store_of(spark, **folders):
 
 
 def posts(path, fields=(("nr", "N", 9, 0),), rows=((1,), (2,)), **options):
-    return shapefile(path, SHP_POINT, [[[(n, n)]] for n in range(len(rows))], fields, rows, **options)
+    return shapefile(
+        path, SHP_POINT, [[[(n, n)]] for n in range(len(rows))], fields, rows, **options
+    )
 
 
 def published_rows(warehouse):
@@ -59,15 +61,23 @@ def warehouse(spark, tmp_path):
 
 
 def test_files_of_a_layer_become_one_typed_table_with_full_names(spark, warehouse):
-    west = [("bij_object", "C", 5, 0), ("size", "N", 4, 0), ("mixed", "D", 8, 0), ("GEOM", "L", 1, 0)]
-    east = [("size", "F", 6, 2), ("hoortbij", "C", 5, 0), ("mixed", "N", 3, 0), ("eindtijd", "D", 8, 0)]
+    west = [
+        ("bij_object", "C", 5, 0), ("size", "N", 4, 0), ("mixed", "D", 8, 0), ("GEOM", "L", 1, 0)
+    ]
+    east = [
+        ("size", "F", 6, 2), ("hoortbij", "C", 5, 0), ("mixed", "N", 3, 0), ("eindtijd", "D", 8, 0)
+    ]
     files = posts("b/post", west, [["x", "1.5", "20240131", "T"], ["y", 7, "", "n"]])
-    files |= posts("a/post", east, [["2.25", "brug", "007", "20200229"]] * 3, deleted=[2], announced=4)
+    files |= posts(
+        "a/post", east, [["2.25", "brug", "007", "20200229"]] * 3, deleted=[2], announced=4
+    )
     report = Import(store_of(spark, new=files), [spec("new")], RENAMES).load(warehouse)
     assert rows_of(report.drop("column_names")) == [("bgt", "post", 2, 6, 4, 1, 1, 4)]
 
     table = warehouse.read("bgt", "post")
-    columns = ["ogc_fid", "size", "mixed", "hoortbij", "hoortbijtypeoverbrugging", "objecteindtijd", "GEOM"]
+    columns = [
+        "ogc_fid", "size", "mixed", "hoortbij", "hoortbijtypeoverbrugging", "objecteindtijd", "GEOM"
+    ]
     assert sorted(table.columns) == sorted([*columns, "geometrie"])
     assert sorted(rows_of(table.select(*columns, "geometrie"))) == [
         (1, 2.25, "7", None, "brug", date(2020, 2, 29), None, points((0, 0))),
@@ -76,7 +86,9 @@ def test_files_of_a_layer_become_one_typed_table_with_full_names(spark, warehous
         (6, 7.0, None, "y", None, None, False, points((1, 1))),
     ]
     (stored,), (rejects,) = warehouse.relations("bgt"), warehouse.relations("bgt", [REJECTS])
-    on_disk = pq.read_table(next(Path(warehouse.root, stored.folder).glob("*.parquet")), partitioning=None)
+    on_disk = pq.read_table(
+        next(Path(warehouse.root, stored.folder).glob("*.parquet")), partitioning=None
+    )
     assert [name for name in on_disk.column_names if name[0] != "_"] == table.columns
     assert set(on_disk["_srid"].to_pylist()) == {SRID}
     assert sorted(rows_of(warehouse.rows(rejects))) == [
@@ -89,7 +101,8 @@ def test_a_shapefile_assembled_by_hand_is_read(spark):
     # One point at (1, 2) with one text field, spelled out so that no writer of ours is involved.
     header = bytes.fromhex("0000270a" + "00" * 20 + "00000040 e8030000 01000000" + "00" * 64)
     files = {
-        "a.shp": header + bytes.fromhex("00000001 0000000a 01000000 000000000000f03f 0000000000000040"),
+        "a.shp": header
+        + bytes.fromhex("00000001 0000000a 01000000 000000000000f03f 0000000000000040"),
         "a.shx": header + bytes.fromhex("00000032 0000000a"),
         "a.dbf": bytes.fromhex("037c0101 01000000 4100 0500" + "00" * 20)
         + b"NAAM\0\0\0\0\0\0\0C\0\0\0\0\x04".ljust(32, b"\0")
@@ -175,18 +188,24 @@ def test_a_single_layer_keeps_its_columns_and_skips_ambiguous_files(spark, wareh
 def test_a_folder_serves_as_a_store(spark, warehouse, tmp_path, tiny_limits):
     many = posts("deep/er/post", rows=[[n] for n in range(500)])
     files = {f"loose/{name}": data for name, data in many.items()}
-    files |= {"loose/_READY": b"", "loose/.a b%20": b"1", "zipped/all.zip": archive(many, compression=0)}
+    files |= {
+        "loose/_READY": b"", "loose/.a b%20": b"1", "zipped/all.zip": archive(many, compression=0)
+    }
     for name, content in files.items():
         path = tmp_path / "store" / "maps" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(content)
 
     store = folder_store(spark, (tmp_path / "store").as_uri())
-    listed = store.where("content_type != 'application/directory'").select("object_name", "size_bytes")
+    listed = store.where("content_type != 'application/directory'").select(
+        "object_name", "size_bytes"
+    )
     assert dict(rows_of(listed)) == {name: len(content) for name, content in files.items()}
     Import(store, [spec("loose", "one"), spec("zipped", "two", is_zips=True)], {}).load(warehouse)
     expected = [(n + 1, points((n, n)), n) for n in range(500)]
-    assert [sorted(rows_of(warehouse.read(name, "post"))) for name in ("one", "two")] == [expected] * 2
+    assert (
+        [sorted(rows_of(warehouse.read(name, "post"))) for name in ("one", "two")] == [expected] * 2
+    )
 
 
 def test_staging_keeps_paths_and_never_leaves_its_folder(spark, tmp_path):

@@ -88,4 +88,6 @@ def test_a_detailed_shape_is_worked_off_in_chunks(monkeypatch):
 @repeatable
 @given(st.lists(closed_rings, min_size=1, max_size=6))
 def test_holes_go_to_the_smallest_ring_around_them(loose):
-    assert rings.multipolygon([np.array(ring).tobytes() for ring in loose]) == to_wkb(POLYGON, polygons_of(loose))
+    assert rings.multipolygon([np.array(ring).tobytes() for ring in loose]) == to_wkb(
+        POLYGON, polygons_of(loose)
+    )

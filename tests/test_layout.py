@@ -27,8 +27,12 @@ RECTANGLE = (120_500.0, 460_500.0, 120_600.0, 460_600.0)
 def warehouse(spark, tmp_path_factory):
     """A square of 200 by 200 trees, ten metres apart, delivered in a scattered order."""
     spot = F.col("id") * 7919 % 40_000
-    trees = spark.range(40_000).selectExpr("*", "'map' AS dataset", "'old-trees' AS layer", "string(id) AS name")
-    placed = trees.withColumn(GEOMETRY, point(120_000.0 + spot % 200 * 10, 460_000.0 + F.floor(spot / 200) * 10))
+    trees = spark.range(40_000).selectExpr(
+        "*", "'map' AS dataset", "'old-trees' AS layer", "string(id) AS name"
+    )
+    placed = trees.withColumn(
+        GEOMETRY, point(120_000.0 + spot % 200 * 10, 460_000.0 + F.floor(spot / 200) * 10)
+    )
     fields = stored_fields([("id", "BIGINT"), ("name", "STRING"), (GEOMETRY, "BINARY")])
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("trees")))
     stack = StackedLayers(placed, [Relation("map", TABLE, "old-trees", fields)])
@@ -43,7 +47,9 @@ def stored_file(warehouse):
 
 
 def test_the_curve_moves_one_cell_at_a_time(spark):
-    cells = spark.range(4096).selectExpr("131072.5 + id % 64 AS xmin", "458752.5 + id DIV 64 AS ymin")
+    cells = spark.range(4096).selectExpr(
+        "131072.5 + id % 64 AS xmin", "458752.5 + id DIV 64 AS ymin"
+    )
     keyed = with_curve_key(cells.selectExpr("*", "xmin AS xmax", "ymin AS ymax"))
     path = rows_of(keyed.orderBy(CURVE).select("xmin", "ymin"))
     assert {abs(x2 - x1) + abs(y2 - y1) for (x1, y1), (x2, y2) in pairwise(path)} == {1}

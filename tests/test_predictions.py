@@ -6,7 +6,14 @@ from collections import Counter
 
 from tests.expected.features import of_kind
 from tests.support.geometry import POLYGON
-from tests.support.tables import given_folder, grouped, load_tables, read_rows, rows_of, write_tables
+from tests.support.tables import (
+    given_folder,
+    grouped,
+    load_tables,
+    read_rows,
+    rows_of,
+    write_tables,
+)
 from topostack.jobs import predictions
 
 LEVEL = "relatievehoogteligging"
@@ -41,7 +48,9 @@ def test_levels_beat_the_guess_and_ignore_held_out_levels(spark, tmp_path):
     assert 1 - right <= 0.75 * (1 - guessed)
 
     rows = read_rows(tables.folder, "detail_features")
-    altered = [r | {LEVEL: 7} if r["feature_id"] % 5 == 0 and r[LEVEL] is not None else r for r in rows]
+    altered = [
+        r | {LEVEL: 7} if r["feature_id"] % 5 == 0 and r[LEVEL] is not None else r for r in rows
+    ]
     folder = write_tables(tmp_path, detail_features=altered[::-1])
     assert sorted(rows_of(predictions.predict_missing_levels(spark, folder))) == result
 
@@ -72,13 +81,19 @@ def test_layers_follow_from_shapes_alone(spark):
     predicted = {row[0]: row[2] for row in result}
     right, guessed = accuracies(polygons, "layer", predicted, lambda f: None)
     assert right >= guessed + 0.2
-    for copies in grouped([f for f in polygons if f.feature_id in predicted], lambda f: f.wkb).values():
+    for copies in grouped(
+        [f for f in polygons if f.feature_id in predicted], lambda f: f.wkb
+    ).values():
         assert len({predicted[f.feature_id] for f in copies}) == 1
 
 
 def test_without_training_rows_levels_are_zero_and_surfaces_null(spark, tmp_path):
     road = {"layer": "BGT_WGL_rijbaan", "ogc_fid": 1}
-    rows = [road | {"feature_id": 1}, road | {"feature_id": 5, LEVEL: 2, "bgt_fysiekvoorkomen": "x"}]
+    rows = [
+        road | {"feature_id": 1}, road | {"feature_id": 5, LEVEL: 2, "bgt_fysiekvoorkomen": "x"}
+    ]
     folder = write_tables(tmp_path, detail_features=rows)
     assert [row[3] for row in rows_of(predictions.predict_missing_levels(spark, folder))] == [0, 0]
-    assert [row[3] for row in rows_of(predictions.predict_road_surface(spark, folder))] == [None, None]
+    assert (
+        [row[3] for row in rows_of(predictions.predict_road_surface(spark, folder))] == [None, None]
+    )

@@ -27,17 +27,23 @@ def shuffled_halves(tables):
     return [arrow_table("feature_changes", half) for half in (rows[::2], rows[1::2] + rows[:40])]
 
 
-def test_latest_state_ignores_arrival_order_and_keeps_invalid_changes_aside(spark, tables, tmp_path):
+def test_latest_state_ignores_arrival_order_and_keeps_invalid_changes_aside(
+    spark, tables, tmp_path
+):
     for batch_no, half in enumerate(shuffled_halves(tables)):
         job = LatestState(spark, str(tmp_path))
         job.merge(spark.createDataFrame(half), batch_no)
     kept = sorted(row.change_id for row in job.objects().select("change_id").collect())
     assert kept == sorted(row[2] for row in expected.stream_apply_changes(tables))
-    invalid = {c.change_id for c in tables.feature_changes} - {c.change_id for c in expected.valid_changes(tables)}
+    invalid = {c.change_id for c in tables.feature_changes} - {
+        c.change_id for c in expected.valid_changes(tables)
+    }
     assert sorted(row[0] for row in rows_of(job.invalid.read())) == sorted(invalid)
 
 
-def test_level_counts_survive_a_failure_between_their_two_tables(spark, tables, tmp_path, monkeypatch):
+def test_level_counts_survive_a_failure_between_their_two_tables(
+    spark, tables, tmp_path, monkeypatch
+):
     def start():
         return LevelCounts(read_table(spark, tables.folder, "detail_features"), str(tmp_path))
 
@@ -82,7 +88,10 @@ def ingest(spark, folder, is_zips, *batches):
     spec = SourceSpec("spec", "test", "map", 1, "maps", "in", [""], "", is_zips)
     for batch_no, files in enumerate(batches):
         job = ShapefileIngest(spark, str(folder), [spec])
-        job.merge(spark.createDataFrame(arrow_table("store_objects", store_rows("maps", "in", files))), batch_no)
+        job.merge(
+            spark.createDataFrame(arrow_table("store_objects", store_rows("maps", "in", files))),
+            batch_no,
+        )
         yield job
 
 
@@ -91,7 +100,9 @@ def names(job):
 
 
 def named_posts(*texts):
-    return shapefile("post", SHP_POINT, [[[(0, 0)]]] * len(texts), [("name", "C", 9, 0)], [[t] for t in texts])
+    return shapefile(
+        "post", SHP_POINT, [[[(0, 0)]]] * len(texts), [("name", "C", 9, 0)], [[t] for t in texts]
+    )
 
 
 def test_a_shapefile_waits_for_its_files_and_a_late_code_page_takes_effect(spark, tmp_path):
@@ -108,9 +119,14 @@ def test_a_shapefile_waits_for_its_files_and_a_late_code_page_takes_effect(spark
 @pytest.mark.parametrize("order", list(permutations(range(2))))
 def test_the_greatest_sound_archive_wins_whenever_it_arrives(spark, tmp_path, order):
     batches = [
-        {"a.zip": archive(named_posts("old", "older")), "c.zip": archive(named_posts("sly") | {"/x": b""})},
+        {
+            "a.zip": archive(named_posts("old", "older")),
+            "c.zip": archive(named_posts("sly") | {"/x": b""}),
+        },
         {"b.zip": archive(named_posts("new"))},
     ]
     *_, job = ingest(spark, tmp_path, True, *(batches[number] for number in order))
     assert names(job) == ["new"]
-    assert rows_of(job.faulty_archives().select("archive_name", "status")) == [("in/c.zip", "unsafe_path")]
+    assert rows_of(job.faulty_archives().select("archive_name", "status")) == [
+        ("in/c.zip", "unsafe_path")
+    ]

@@ -14,8 +14,10 @@ from topostack.limits import MIB
 from topostack.session import ship_package
 
 MAX_CONTROL_ROWS = 200_000
-_BATCH_ROWS = 10_000
-_BATCH_BYTES = 32 * MIB
+
+# A task hands its results to Spark whenever it has gathered this much.
+BATCH_ROWS = 10_000
+BATCH_BYTES = 32 * MIB
 
 
 def collect_control(rows: DataFrame, what: str) -> list[Row]:
@@ -27,9 +29,11 @@ def collect_control(rows: DataFrame, what: str) -> list[Row]:
 
 
 def control_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Configuration as a DataFrame whose exact size Spark knows when it plans a join."""
+    """Configuration or catalog rows as a DataFrame, of a checked size and so safe to broadcast."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    if len(records) > MAX_CONTROL_ROWS:
+        raise ValueError(f"more than {MAX_CONTROL_ROWS} rows of {', '.join(struct.names)}")
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
@@ -51,7 +55,7 @@ def map_files(rows: DataFrame, work: Callable[[dict], Iterable[dict]], schema: s
         for result in (result for row in inputs for result in work(row)):
             pending.append(result)
             n_bytes += sum(len(value) for value in result.values() if isinstance(value, bytes))
-            if len(pending) >= _BATCH_ROWS or n_bytes >= _BATCH_BYTES:
+            if len(pending) >= BATCH_ROWS or n_bytes >= BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(pending, arrow_schema)
                 pending, n_bytes = [], 0
         if pending:

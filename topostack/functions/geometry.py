@@ -142,7 +142,9 @@ def _pieces(per_row: np.ndarray, items: dict, boxes: Sequence[np.ndarray]) -> pa
     """Cut each row's consecutive items into pieces, each with the envelope of their boxes."""
     starts = np.flatnonzero(wkb.ranks(per_row) % PIECE_SIZE == 0)
     extremes = (np.minimum, np.minimum, np.maximum, np.maximum)
-    pieces = {name: pick.reduceat(side, starts) for name, pick, side in zip(ENVELOPE, extremes, boxes)}
+    pieces = {
+        name: pick.reduceat(side, starts) for name, pick, side in zip(ENVELOPE, extremes, boxes)
+    }
     pieces["items"] = _lists(np.diff(starts, append=per_row.sum()), _struct(items))
     return _lists(np.ceil(per_row / PIECE_SIZE), _struct(pieces))
 

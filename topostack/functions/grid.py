@@ -92,5 +92,7 @@ def with_curve_key(rows: DataFrame, envelope: str = "") -> DataFrame:
     return (
         rows.withColumn("_steps", F.split(table, ",").cast("array<int>"))
         .selectExpr("*", *steps)
-        .selectExpr(*map(quoted, rows.columns), f"IF({envelope}xmin IS NULL, NULL, {state} >> 2) AS {CURVE}")
+        .selectExpr(
+            *map(quoted, rows.columns), f"IF({envelope}xmin IS NULL, NULL, {state} >> 2) AS {CURVE}"
+        )
     )

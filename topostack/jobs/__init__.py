@@ -32,5 +32,7 @@ def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         name: function
         for module in modules
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and name[0] != "_"
     }

@@ -48,8 +48,12 @@ def build_vector_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     views = level_views.view_rows(layers, families).withColumns(
         {"layer": F.col("view_name"), "attributes": level_views.attribute_texts(families)}
     )
-    labelled = "array(('source_id' AS name, string(source_id) AS value), ('naam' AS name, naam AS value))"
-    small_scale = describe(overview_features(spark, data_dir)).withColumn("attributes", F.expr(labelled))
+    labelled = (
+        "array(('source_id' AS name, string(source_id) AS value), ('naam' AS name, naam AS value))"
+    )
+    small_scale = describe(overview_features(spark, data_dir)).withColumn(
+        "attributes", F.expr(labelled)
+    )
     tiles = save(cut_tiles(views.unionByName(small_scale, allowMissingColumns=True))).rows
     return tiles.withColumns({"n_bytes": F.length("tile"), "tile_hex": F.hex("tile")}).drop("tile")
 

@@ -71,8 +71,10 @@ def refresh_changed_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
     latest, dataset = _latest(spark, data_dir), F.lit(DETAIL_DATASET)
     moves = changes.before_and_after(layers.rows, latest)
-    touched = views.touched_views(moves.withColumns({"dataset": dataset, "lvl": F.col(LEVEL)}), families)
-    changed = changes.apply_changes(layers.rows, latest).withColumn("dataset", dataset)
+    touched = views.touched_views(
+        moves.withColumns({"dataset": dataset, "lvl": F.col(LEVEL)}), families
+    )
+    changed = save(changes.apply_changes(layers.rows, latest)).rows.withColumn("dataset", dataset)
     views.refresh_views(replace(layers, rows=changed), families, touched, warehouse)
     after = warehouse.summary().selectExpr(
         "name AS view_name", "n_rows AS rows_after", "n_vertices AS vertices_after"
@@ -102,7 +104,9 @@ def feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_as_of(spark: SparkSession, data_dir: str, moment: datetime = START_OF_2020) -> DataFrame:
     """The large-scale map as it was registered at a past moment, one version per object."""
     needed = ["tijdstipregistratie", "eindregistratie", "objecteindtijd", LEVEL, GEOMETRY]
-    features = read_table(spark, data_dir, "detail_features").select("feature_id", *OBJECT_KEY, *needed)
+    features = read_table(spark, data_dir, "detail_features").select(
+        "feature_id", *OBJECT_KEY, *needed
+    )
     return describe(registration.as_of(features, moment)).select(
         "feature_id",
         *OBJECT_KEY,

@@ -29,7 +29,9 @@ def optimize_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     for dataset in {table.dataset for table in tables}:
         warehouse.publish(dataset, [r for r in tables + level_views if r.dataset == dataset])
     n_lookup_columns = F.size("lookup_columns").alias("n_lookup_columns")
-    return warehouse.summary().select("dataset", "kind", "name", n_lookup_columns, "n_rows", *ENVELOPE)
+    return warehouse.summary().select(
+        "dataset", "kind", "name", n_lookup_columns, "n_rows", *ENVELOPE
+    )
 
 
 def cluster_spatially(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,9 @@ from topostack.sources.tables import all_features, detail_features, overview_fea
 TOWN_CENTRE = (118_100.0, 460_000.0, 120_100.0, 461_500.0)
 
 
-def filter_bbox(spark: SparkSession, data_dir: str, rectangle: Rectangle = TOWN_CENTRE) -> DataFrame:
+def filter_bbox(
+    spark: SparkSession, data_dir: str, rectangle: Rectangle = TOWN_CENTRE
+) -> DataFrame:
     """The features of all datasets whose envelope meets a rectangle.
 
     The stacked tables store no envelopes, so this decodes them. For repeated lookups, publish

@@ -24,5 +24,8 @@ def predict_road_surface(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_layer_from_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layer that an area's shape suggests, to flag features delivered in the wrong file."""
     return prediction.predict_layers(detail_features(spark, data_dir)).selectExpr(
-        "feature_id", "layer", "predicted AS suggested_layer", "(predicted != layer) IS TRUE AS suspect"
+        "feature_id",
+        "layer",
+        "predicted AS suggested_layer",
+        "(predicted != layer) IS TRUE AS suspect"
     )

@@ -53,7 +53,9 @@ def same_level_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def rail_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where rail meets roads and water, and which passes over which."""
     features = detail_features(spark, data_dir)
-    surfaces = features.where(in_layers(layer_names.ROAD_PREFIX) | in_layers(layer_names.WATER_PREFIX))
+    surfaces = features.where(
+        in_layers(layer_names.ROAD_PREFIX) | in_layers(layer_names.WATER_PREFIX)
+    )
     return topology.crossings(features.where(in_layers(layer_names.RAIL_PREFIX)), surfaces)
 
 
@@ -61,4 +63,6 @@ def buildings_missing_from_overview(spark: SparkSession, data_dir: str) -> DataF
     """Where large-scale buildings stand outside every built-up block of the small-scale map."""
     buildings = detail_features(spark, data_dir).where(in_layer(layer_names.BUILDINGS))
     is_block = (F.col("dataset") == layer_names.BLOCKS_DATASET) & in_layer(layer_names.BLOCKS)
-    return topology.uncovered_buildings(buildings, overview_features(spark, data_dir).where(is_block))
+    return topology.uncovered_buildings(
+        buildings, overview_features(spark, data_dir).where(is_block)
+    )

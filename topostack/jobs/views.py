@@ -72,7 +72,9 @@ def rail_level_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ground_level_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the building views of all levels, then read only that of the ground level."""
-    layers, family = _fixed_family(detail_features(spark, data_dir), "gebouw_vlak", BUILDING_BRANCHES)
+    layers, family = _fixed_family(
+        detail_features(spark, data_dir), "gebouw_vlak", BUILDING_BRANCHES
+    )
     warehouse = Warehouse.in_scratch(spark)
     stored = views.write_views(layers, [family], warehouse)
     views.publish_views(warehouse, stored)
@@ -128,7 +130,9 @@ def rebuild_level_views(spark: SparkSession, data_dir: str) -> DataFrame:
             views.build_views(read_workbook(spark, data_dir, workbook), layers, warehouse)
         except views.InvalidWorkbook as refusal:
             log.warning("%s", refusal)
-        snapshots.append(warehouse.summary().selectExpr("dataset", "name AS view_name", f"n_rows AS {column}"))
+        snapshots.append(
+            warehouse.summary().selectExpr("dataset", "name AS view_name", f"n_rows AS {column}")
+        )
     return reduce(lambda one, other: one.join(other, ["dataset", "view_name"], "full"), snapshots)
 
 

@@ -11,7 +11,9 @@ from topostack.sources.sheet import DEFAULT_WORKBOOK
 from topostack.sources.tables import detail_features, read_table
 
 
-def resolved_definitions(spark: SparkSession, data_dir: str, workbook: str | None = None) -> DataFrame:
+def resolved_definitions(
+    spark: SparkSession, data_dir: str, workbook: str | None = None
+) -> DataFrame:
     """The definitions of one workbook, or of all, resolved against the loaded tables."""
     sheet = read_table(spark, data_dir, "view_sheet")
     if workbook is not None:

@@ -73,7 +73,10 @@ def _cut_points(edges: Edges) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for a, b in edges.crossings():
         one, other = exact.take(a), exact.take(b)
         before, after = other.side(one.x1, one.y1), other.side(one.x2, one.y2)
-        x, y = ((before * q - after * p) / (before - after) for p, q in ((one.x1, one.x2), (one.y1, one.y2)))
+        x, y = (
+            (before * q - after * p) / (before - after)
+            for p, q in ((one.x1, one.x2), (one.y1, one.y2))
+        )
         yield np.r_[a, b], np.tile(x.astype(float) + 1j * y.astype(float), 2)
 
 
@@ -97,7 +100,9 @@ def outer_edges(edges: Edges, weight: np.ndarray) -> tuple[np.ndarray, np.ndarra
         above = spans & (own.side(at.real, at.imag) < 0) & (other != edge[stretch])
         np.add.at(on_left, stretch[above], weight[other[above]])
     is_border = (on_left > 0) != (on_left + weight[edge] > 0)
-    return edges.row[edge][is_border], np.where(on_left[:, None] > 0, ends[:, ::-1], ends)[is_border]
+    return (
+        edges.row[edge][is_border], np.where(on_left[:, None] > 0, ends[:, ::-1], ends)[is_border]
+    )
 
 
 def _nearest_start(onward: dict[complex, list], trail: list[complex]) -> complex:

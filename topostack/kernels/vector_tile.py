@@ -24,21 +24,27 @@ def _with_vertices(shapes: Shapes, path: np.ndarray, x: np.ndarray, y: np.ndarra
 
 
 def _keeping(shapes: Shapes, vertices: np.ndarray) -> Shapes:
-    return _with_vertices(shapes, shapes.vertex_path[vertices], shapes.x[vertices], shapes.y[vertices])
+    return _with_vertices(
+        shapes, shapes.vertex_path[vertices], shapes.x[vertices], shapes.y[vertices]
+    )
 
 
 def _clipped(shapes: Shapes, depth: np.ndarray) -> Shapes:
-    """Cut off what lies beyond one border (Sutherland-Hodgman), given each vertex's depth inside."""
+    """Cut along one border (Sutherland-Hodgman), given how far inside it each vertex lies."""
     following, inside = shapes.successor, depth >= 0
     has_edge = (following > np.arange(len(depth))) | (shapes.kind[shapes.vertex_row] == POLYGON)
     crosses = has_edge & (inside != inside[following])
     share = np.divide(depth, depth - depth[following], out=np.zeros_like(depth), where=crosses)
     emitted = np.column_stack([inside, crosses])
-    x, y = (np.column_stack([a, a + share * (a[following] - a)])[emitted] for a in (shapes.x, shapes.y))
+    x, y = (
+        np.column_stack([a, a + share * (a[following] - a)])[emitted] for a in (shapes.x, shapes.y)
+    )
     return _with_vertices(shapes, np.repeat(shapes.vertex_path, emitted.sum(axis=1)), x, y)
 
 
-def fit_to_tiles(shapes: Shapes, tile_x: np.ndarray, tile_y: np.ndarray, side: np.ndarray) -> Shapes:
+def fit_to_tiles(
+    shapes: Shapes, tile_x: np.ndarray, tile_y: np.ndarray, side: np.ndarray
+) -> Shapes:
     """Each row in whole units of its tile, y downwards, with open rings wound as the format asks.
 
     A line or ring that lies outside the tile, or shrinks to nothing at its scale, has no vertices.
@@ -114,7 +120,9 @@ def _nested(field: int, payloads: pa.Array) -> pa.Array:
     return _message(bytes([field << 3 | 2]), lengths, payloads.cast(pa.binary()))
 
 
-def _dictionaries(texts: pa.Array, tile: np.ndarray, n_tiles: int) -> tuple[pa.Array, np.ndarray, pa.Array]:
+def _dictionaries(
+    texts: pa.Array, tile: np.ndarray, n_tiles: int
+) -> tuple[pa.Array, np.ndarray, pa.Array]:
     """The distinct texts of each tile, their number per tile, and each text's encoded place."""
     rank = pc.rank(texts, tiebreaker="dense").to_numpy().astype(np.int64)
     _, first, place = np.unique(tile << 32 | rank, return_index=True, return_inverse=True)

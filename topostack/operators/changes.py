@@ -21,7 +21,9 @@ CHANGE_ORDER = ("changed_at", "change_id")
 
 def is_valid() -> Column:
     """Whether a change says what happened, when, and to which object."""
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in ("change_type", "changed_at", *OBJECT_KEY))
+    complete = " AND ".join(
+        f"{name} IS NOT NULL" for name in ("change_type", "changed_at", *OBJECT_KEY)
+    )
     return F.expr(complete) & F.col("change_type").isin(*CHANGE_TYPES)
 
 
@@ -62,7 +64,9 @@ def apply_changes(features: DataFrame, latest: Saved) -> DataFrame:
     change = F.col("_change")
     packed = F.struct("change_type", *carried).alias("_change")
     keyed = latest.narrowed(lambda rows: rows.select(*OBJECT_KEY, packed))
-    updated = {name: F.when(change.isNull(), F.col(name)).otherwise(change[name]) for name in carried}
+    updated = {
+        name: F.when(change.isNull(), F.col(name)).otherwise(change[name]) for name in carried
+    }
     kept = (
         balanced_join(features, keyed, OBJECT_KEY, "left", spread_by=["feature_id"])
         .where(~change.change_type.eqNullSafe(DELETE))
@@ -93,7 +97,10 @@ def stale_tiles(features: DataFrame, latest: Saved, side: int = 250) -> DataFram
     return (
         explode_tiles(ranges, spread_by=OBJECT_KEY)
         .groupBy("layer", "tile_x", "tile_y")
-        .agg(F.count_distinct(OBJECT_ID).alias("n_objects"), F.max("changed_at").alias("last_changed_at"))
+        .agg(
+            F.count_distinct(OBJECT_ID).alias("n_objects"),
+            F.max("changed_at").alias("last_changed_at"),
+        )
     )
 
 

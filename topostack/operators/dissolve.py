@@ -15,7 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topostack.functions.geometry import arrow_function, claims_kind, describe, flaws, paths, segments
+from topostack.functions.geometry import (
+    arrow_function,
+    claims_kind,
+    describe,
+    flaws,
+    paths,
+    segments,
+)
 from topostack.functions.grid import CURVE, with_curve_key
 from topostack.kernels import rings
 from topostack.kernels.planar import Edges
@@ -56,7 +63,11 @@ def _edges(areas: DataFrame) -> DataFrame:
     return (
         areas.select("area_no", paths(GEOMETRY).alias("rings"))
         .select("area_no", F.explode("rings").alias("ring"))
-        .select("area_no", F.expr("(ring.area > 0) = ring.is_hole AS area_on_right"), F.inline(segments(closed)))
+        .select(
+            "area_no",
+            F.expr("(ring.area > 0) = ring.is_hole AS area_on_right"),
+            F.inline(segments(closed)),
+        )
         .selectExpr("area_no", "area_on_right", *snapped)
         .where("x1 != x2 OR y1 != y2")
         .withColumn("is_steep", F.expr("abs(y2 - y1) > abs(x2 - x1)"))
@@ -74,9 +85,15 @@ def _edges(areas: DataFrame) -> DataFrame:
 
 
 def _adjoining(edges: DataFrame) -> DataFrame:
-    """Sweep along each line, in stretches, and link an edge to the opposite one that is still open."""
-    stretches = F.explode(F.expr(f"sequence(floor(low.u / {_STRETCH}), floor(high.u / {_STRETCH}))"))
-    sweep = Window.partitionBy("class", *_LINE, "stretch").orderBy("low.u").rowsBetween(Window.unboundedPreceding, 0)
+    """Sweep each line, in stretches, and link an edge to the opposite one that is still open."""
+    stretches = F.explode(
+        F.expr(f"sequence(floor(low.u / {_STRETCH}), floor(high.u / {_STRETCH}))")
+    )
+    sweep = (
+        Window.partitionBy("class", *_LINE, "stretch")
+        .orderBy("low.u")
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
     forward, reach = F.col("direction") > 0, F.struct("high.u", "area_no")
     opposite = F.when(forward, F.max(F.when(~forward, reach)).over(sweep)).otherwise(
         F.max(F.when(forward, reach)).over(sweep)
@@ -85,13 +102,17 @@ def _adjoining(edges: DataFrame) -> DataFrame:
         edges.withColumn("stretch", stretches)
         .withColumn("opposite", opposite)
         .where("opposite.u > low.u AND opposite.area_no != area_no")
-        .selectExpr("least(area_no, opposite.area_no) AS a", "greatest(area_no, opposite.area_no) AS b")
+        .selectExpr(
+            "least(area_no, opposite.area_no) AS a", "greatest(area_no, opposite.area_no) AS b"
+        )
         .distinct()
     )
 
 
 def _overlapping(areas: DataFrame) -> DataFrame:
-    shapes = areas.selectExpr("area_no AS shape", "area_no AS owner", "xxhash64(to_json(class)) AS zone", GEOMETRY)
+    shapes = areas.selectExpr(
+        "area_no AS shape", "area_no AS owner", "xxhash64(to_json(class)) AS zone", GEOMETRY
+    )
     overlaps = overlap_areas(shapes).where(F.col("overlap_area") > _UNITS_PER_METRE**-2)
     return overlaps.selectExpr("shape_a AS a", "shape_b AS b")
 
@@ -99,30 +120,44 @@ def _overlapping(areas: DataFrame) -> DataFrame:
 def _borders(edges: DataFrame, shape: Sequence[str]) -> DataFrame:
     """Per shape, the edges that are left when opposite stretches cancel each other."""
     along = Window.partitionBy(*shape, *_LINE).orderBy("corner")
-    start, end = (f"IF(is_steep, array({p}.v, {p}.u), array({p}.u, {p}.v))" for p in ("corner", "next"))
+    start, end = (
+        f"IF(is_steep, array({p}.v, {p}.u), array({p}.u, {p}.v))" for p in ("corner", "next")
+    )
     return (
-        edges.selectExpr(*shape, *_LINE, "stack(2, low, direction, high, -direction) AS (corner, change)")
+        edges.selectExpr(
+            *shape, *_LINE, "stack(2, low, direction, high, -direction) AS (corner, change)"
+        )
         .repartition(*shape, *_LINE)
         .groupBy(*shape, *_LINE, "corner")
         .agg(F.sum("change").alias("change"))
         .where("change != 0")
         .withColumns({"net": F.sum("change").over(along), "next": F.lead("corner").over(along)})
         .where("net != 0")
-        .selectExpr(*shape, f"sort_array(array({start}, {end})) AS ends", f"IF({start} < {end}, net, -net) AS net")
+        .selectExpr(
+            *shape,
+            f"sort_array(array({start}, {end})) AS ends",
+            f"IF({start} < {end}, net, -net) AS net",
+        )
         .selectExpr(*shape, "struct(ends[0][0], ends[0][1], ends[1][0], ends[1][1], net) AS edge")
         .groupBy(*shape)
         .agg(F.sort_array(F.collect_list("edge")).alias("border"))
     )
 
 
-def dissolve(polygons: DataFrame, by: Sequence[str], vertices_per_shape: int = VERTICES_PER_SHAPE) -> DataFrame:
+def dissolve(
+    polygons: DataFrame, by: Sequence[str], vertices_per_shape: int = VERTICES_PER_SHAPE
+) -> DataFrame:
     """The ``by`` columns, ``n_areas`` and the merged ``geometrie`` of each region that areas form.
 
     Equal areas count once, and tangled ones are passed on as they are. A region can span the
     country, as the roads do; one with more than ``vertices_per_shape`` comes out as several
     compact shapes, so that no row and no task has to hold it whole.
     """
-    distinct = polygons.where(claims_kind(POLYGON)).select(F.struct(*by).alias("class"), GEOMETRY).distinct()
+    distinct = (
+        polygons.where(claims_kind(POLYGON))
+        .select(F.struct(*by).alias("class"), GEOMETRY)
+        .distinct()
+    )
     areas = save(
         describe(distinct, flaws)
         .dropna(subset=["kind"])
@@ -137,8 +172,12 @@ def dissolve(polygons: DataFrame, by: Sequence[str], vertices_per_shape: int = V
 
     joined = balanced_join(areas.rows, regions, ["area_no"], spread_by=["area_no"])
     sized = with_curve_key(joined).select("area_no", "class", "region", "n_vertices", CURVE)
-    running = OrderedGroups.of(sized, ["region"], [CURVE, "area_no"]).with_running_total("so_far", F.col("n_vertices"))
-    members = running.rows.withColumn("part", F.expr(f"(so_far - n_vertices) DIV {vertices_per_shape}"))
+    running = OrderedGroups.of(sized, ["region"], [CURVE, "area_no"]).with_running_total(
+        "so_far", F.col("n_vertices")
+    )
+    members = running.rows.withColumn(
+        "part", F.expr(f"(so_far - n_vertices) DIV {vertices_per_shape}")
+    )
 
     shape = ["region", "part"]
     borders = _borders(edges.join(members.select("area_no", *shape), "area_no"), shape)

@@ -82,7 +82,9 @@ class EnvelopeTree:
         last = last_block * stride + last_row
         depth = max(1, math.ceil((last.bit_length() - _ROOT_BITS) / _FAN_OUT_BITS))
         parent = F.shiftright(F.col("_block").cast("long") * stride + F.col("_row"), _FAN_OUT_BITS)
-        leaves = stored.narrowed(lambda rows: rows.withColumn("_node", parent).drop("_block", "_row"))
+        leaves = stored.narrowed(
+            lambda rows: rows.withColumn("_node", parent).drop("_block", "_row")
+        )
         n_roots = (last >> _FAN_OUT_BITS * depth) + 1
         return cls(leaves, _node_levels(leaves.rows, depth - 1, sums), n_roots, sums)
 
@@ -96,7 +98,9 @@ class EnvelopeTree:
             numbered = save(probes.withColumn("_probe", F.monotonically_increasing_id()))
             left_behind = numbered.narrowed(lambda rows: rows.select("_probe", *luggage))
             matches = self.meeting(numbered.rows.drop(*luggage))
-            joined = balanced_join(matches, left_behind, ["_probe"], spread_by=ENVELOPE, costly=True)
+            joined = balanced_join(
+                matches, left_behind, ["_probe"], spread_by=ENVELOPE, costly=True
+            )
             return joined.drop("_probe")
         frontier = self._at_roots(probes)
         for level in self.nodes:
@@ -107,15 +111,19 @@ class EnvelopeTree:
         """The unique ``key`` of each two rows whose envelopes overlap, as ``<key>_a`` and
         ``<key>_b``. A pair appears once, and a row is paired with itself as well."""
         columns = ("_home", f"{key}_a", "probe_zone", *WINDOW)
-        frontier = self._at_roots(self.leaves.rows.select("_node", key, "zone", *ENVELOPE).toDF(*columns))
+        frontier = self._at_roots(
+            self.leaves.rows.select("_node", key, "zone", *ENVELOPE).toDF(*columns)
+        )
         # A row looks only at the rows from its own place onwards, which halves the work.
         for height, level in zip(reversed(range(len(self.nodes))), self.nodes):
             onwards = F.col("_id") >= F.shiftright("_home", _FAN_OUT_BITS * height)
-            frontier = _entered(frontier, _children(frontier, level).where(onwards & _may_hold_matches()))
+            frontier = _entered(
+                frontier, _children(frontier, level).where(onwards & _may_hold_matches())
+            )
         return (
             _children(frontier, self.leaves)
-            .where("probe_zone = zone AND west < xmax AND east > xmin AND south < ymax AND north > ymin")
-            .where(f"_node > _home OR {key} >= {key}_a")
+            .where("west < xmax AND east > xmin AND south < ymax AND north > ymin")
+            .where(f"probe_zone = zone AND (_node > _home OR {key} >= {key}_a)")
             .selectExpr(f"{key}_a", f"{key} AS {key}_b")
         )
 
@@ -156,7 +164,12 @@ class EnvelopeTree:
 
         def closest(frontier: DataFrame, level: Saved) -> DataFrame:
             # The bound from the level above rules out most nodes before the window sees them.
-            return _children(frontier, level).where(in_reach).withColumn("_bound", bound).where(in_reach)
+            return (
+                _children(frontier, level)
+                .where(in_reach)
+                .withColumn("_bound", bound)
+                .where(in_reach)
+            )
 
         frontier = self._at_roots(points.withColumn("_bound", F.lit(math.inf)))
         for level in self.nodes:
@@ -164,7 +177,9 @@ class EnvelopeTree:
         return closest(frontier, self.leaves).drop("_node", "_bound", "probe_zone")
 
     def _at_roots(self, probes: DataFrame) -> DataFrame:
-        zoned = probes if "probe_zone" in probes.columns else probes.withColumn("probe_zone", F.lit(0))
+        zoned = (
+            probes if "probe_zone" in probes.columns else probes.withColumn("probe_zone", F.lit(0))
+        )
         return zoned.withColumn("_node", F.explode(F.expr(f"sequence(0L, {self.n_roots - 1}L)")))
 
     def _matching_leaves(self, frontier: DataFrame) -> DataFrame:

@@ -9,7 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topostack.frames import union_all
-from topostack.functions.geometry import centre, claims_kind, describe, flaws, measures, point, simplified
+from topostack.functions.geometry import (
+    centre,
+    claims_kind,
+    describe,
+    flaws,
+    measures,
+    point,
+    simplified,
+)
 from topostack.functions.grid import tile_of
 from topostack.model import ENVELOPE, GEOMETRY, LEVEL, LINE, POINT, POLYGON
 from topostack.operators.dissolve import dissolve
@@ -83,7 +91,9 @@ def place_symbols(candidates: DataFrame, gap: float) -> DataFrame:
     neighbours = symbols.selectExpr("*", f"inline(array({around})) AS (dx, dy)").selectExpr(
         "tile_x + dx AS near_x", "tile_y + dy AS near_y", "x AS other_x", "y AS other_y"
     )
-    too_near = F.expr(f"tile_x = near_x AND tile_y = near_y AND hypot(x - other_x, y - other_y) < {gap}")
+    too_near = F.expr(
+        f"tile_x = near_x AND tile_y = near_y AND hypot(x - other_x, y - other_y) < {gap}"
+    )
     checked = (
         symbols.join(neighbours, too_near, "left")
         .groupBy(symbols.columns)
@@ -97,10 +107,14 @@ def place_symbols(candidates: DataFrame, gap: float) -> DataFrame:
 
     x, y = moved("x"), moved("y")
     distance = F.hypot(x - F.col("x"), y - F.col("y"))
-    return checked.select("layer", "n_sources", distance.alias("displaced_m"), point(x, y).alias(GEOMETRY))
+    return checked.select(
+        "layer", "n_sources", distance.alias("displaced_m"), point(x, y).alias(GEOMETRY)
+    )
 
 
-def generalize(features: DataFrame, scale: Scale = Scale(), themes: Sequence[Theme] = THEMES) -> DataFrame:
+def generalize(
+    features: DataFrame, scale: Scale = Scale(), themes: Sequence[Theme] = THEMES
+) -> DataFrame:
     """The small-scale features: ``layer``, ``n_sources``, ``displaced_m`` and ``geometrie``."""
     selected = _select(features, themes)
     areas = dissolve(selected, ["layer"]).withColumnRenamed("n_areas", "n_sources")
@@ -116,19 +130,33 @@ def generalize(features: DataFrame, scale: Scale = Scale(), themes: Sequence[The
         .withColumn("thinned", simplified(GEOMETRY, scale.metres(scale.tolerance_mm)))
         .select("layer", "n_sources", F.lit(0.0).alias("displaced_m"), drawn.alias(GEOMETRY))
     )
-    symbol_layer = F.coalesce(*(F.when(F.col("layer") == theme.layer, theme.symbol_layer) for theme in themes))
-    small = merged.where(~is_legible).withColumns(centre() | {"layer": symbol_layer}).dropna(subset=["layer"])
+    symbol_layer = F.coalesce(
+        *(F.when(F.col("layer") == theme.layer, theme.symbol_layer) for theme in themes)
+    )
+    small = (
+        merged.where(~is_legible)
+        .withColumns(centre() | {"layer": symbol_layer})
+        .dropna(subset=["layer"])
+    )
     return shapes.unionByName(place_symbols(small, scale.metres(scale.symbol_gap_mm)))
 
 
 def with_counterparts(derived: DataFrame, existing: DataFrame) -> DataFrame:
     """Measure derived features, and count the features of the same layer on an existing map whose
     envelope meets theirs. Those with no counterpart are the ones for an editor to look at."""
-    numbered = describe(derived, measures).withColumn("_feature_no", F.monotonically_increasing_id())
+    numbered = describe(derived, measures).withColumn(
+        "_feature_no", F.monotonically_increasing_id()
+    )
     measured = save(numbered).rows
     one = F.lit(1).cast("long").alias("n_counterparts")
-    boxes = describe(existing).dropna(subset=["kind"]).select(F.xxhash64("layer").alias("zone"), *ENVELOPE, one)
-    probes = measured.select("_feature_no", F.xxhash64("layer"), *ENVELOPE).toDF("_feature_no", "probe_zone", *WINDOW)
+    boxes = (
+        describe(existing)
+        .dropna(subset=["kind"])
+        .select(F.xxhash64("layer").alias("zone"), *ENVELOPE, one)
+    )
+    probes = measured.select("_feature_no", F.xxhash64("layer"), *ENVELOPE).toDF(
+        "_feature_no", "probe_zone", *WINDOW
+    )
     counts = EnvelopeTree.build(boxes, sums=["n_counterparts"]).totals(probes)
     counted = measured.join(counts.select("_feature_no", "n_counterparts"), "_feature_no", "left")
     return counted.drop("_feature_no").fillna(0, ["n_counterparts"])

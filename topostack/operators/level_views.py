@@ -96,8 +96,8 @@ def attribute_texts(families: Sequence[Family]) -> Column:
     cases = []
     for family in families:
         texts = [
-            f"named_struct('name', {sql_text(field.name)}, 'value', {as_text(slot, field.data_type)})"
-            for slot, field in zip(family.slots, family.fields)
+            f"named_struct('name', {sql_text(f.name)}, 'value', {as_text(slot, f.data_type)})"
+            for slot, f in zip(family.slots, family.fields)
         ]
         own = f"dataset = {sql_text(family.dataset)} AND family = {sql_text(family.name)}"
         cases.append(f"WHEN {own} THEN array({', '.join(texts)})")

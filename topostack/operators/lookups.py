@@ -30,7 +30,9 @@ def map_views(log: DataFrame) -> DataFrame:
 
 
 def _requests(log: DataFrame, request_type: str, *columns: str) -> DataFrame:
-    return log.where(F.col("request_type") == request_type).select("request_id", *columns).distinct()
+    return (
+        log.where(F.col("request_type") == request_type).select("request_id", *columns).distinct()
+    )
 
 
 def _answered(requests: DataFrame, answers: DataFrame, question: list[str]) -> DataFrame:
@@ -47,7 +49,9 @@ def viewport_totals(log: DataFrame, view_rows: DataFrame) -> DataFrame:
         .withColumn("view_name", level_view_name(F.col("family"), F.col("lvl")))
         .withColumn("zone", F.monotonically_increasing_id())
     )
-    zoned = balanced_join(boxes.dropna(subset=["xmin"]), views, ["family", "lvl"], spread_by=ENVELOPE)
+    zoned = balanced_join(
+        boxes.dropna(subset=["xmin"]), views, ["family", "lvl"], spread_by=ENVELOPE
+    )
     counted = zoned.select("zone", *ENVELOPE, F.lit(1).cast("long").alias("n_rows"), "n_bytes")
     tree = EnvelopeTree.build(counted, sums=["n_rows", "n_bytes"])
 
@@ -96,7 +100,13 @@ def attribute_matches(log: DataFrame, features: DataFrame) -> DataFrame:
     return (
         _answered(requests, answers, question)
         .fillna(0, ["n_features", "n_layers"])
-        .select("request_id", is_known.alias("known_column"), "n_features", "n_layers", "first_feature_id")
+        .select(
+            "request_id",
+            is_known.alias("known_column"),
+            "n_features",
+            "n_layers",
+            "first_feature_id",
+        )
     )
 
 
@@ -124,10 +134,12 @@ def areas_under_clicks(log: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def nearest_labels(log: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per click with a position, the nearest point label, however far off; ties go to the lowest id."""
+    """Per click with a position, the nearest label, however far off; ties go to the lowest id."""
     positions = (
         labels.where(claims_kind(POINT))
-        .select(F.struct("feature_id", "label_tekst").alias("label"), paths(GEOMETRY).alias("paths"))
+        .select(
+            F.struct("feature_id", "label_tekst").alias("label"), paths(GEOMETRY).alias("paths")
+        )
         .select("label", F.inline(F.flatten("paths.xy")))
         .groupBy("x", "y")
         .agg(F.min("label").alias("label"))
@@ -150,7 +162,13 @@ def hot_tiles(log: DataFrame, side: int = 500, one_in: int = 1_000) -> DataFrame
     The counts are exact. There are far fewer tiles than requests and each task adds up its own
     before the shuffle, so a sketch would save little.
     """
-    midpoints = map_views(log).selectExpr("view_name", "(xmin + xmax) / 2 AS x", "(ymin + ymax) / 2 AS y")
-    counts = midpoints.withColumns(tile_of("x", "y", side)).groupBy("view_name", "tile_x", "tile_y").count()
+    midpoints = map_views(log).selectExpr(
+        "view_name", "(xmin + xmax) / 2 AS x", "(ymin + ymax) / 2 AS y"
+    )
+    counts = (
+        midpoints.withColumns(tile_of("x", "y", side))
+        .groupBy("view_name", "tile_x", "tile_y")
+        .count()
+    )
     total = counts.agg(F.sum("count")).scalar()
     return counts.where(F.col("count") * one_in >= total).withColumnRenamed("count", "n_requests")

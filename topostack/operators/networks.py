@@ -41,7 +41,9 @@ def line_networks(features: DataFrame) -> DataFrame:
         F.sum("length_m").alias("length_m"),
     )
     placed = members.select("feature_id", "component")
-    return balanced_join(placed, save(networks), ["component"], spread_by=["feature_id"]).drop("component")
+    return balanced_join(
+        placed, save(networks), ["component"], spread_by=["feature_id"]
+    ).drop("component")
 
 
 def polygon_blocks(features: DataFrame) -> DataFrame:

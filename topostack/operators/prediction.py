@@ -46,7 +46,13 @@ def _shape_inputs() -> list[Column]:
     """What the :func:`measures` say of a shape, wherever it lies."""
     width, height = F.expr("xmax - xmin"), F.expr("ymax - ymin")
     area, perimeter, n_vertices = F.col("area_m2"), F.col("perimeter_m"), F.col("n_vertices")
-    ratios = [(area, width * height), (area, perimeter), (area, perimeter**2), (perimeter, n_vertices), (width, height)]
+    ratios = [
+        (area, width * height),
+        (area, perimeter),
+        (area, perimeter**2),
+        (perimeter, n_vertices),
+        (width, height),
+    ]
     sizes = [width, height, area, perimeter, n_vertices, F.col("n_members")]
     return [*sizes, *(F.try_divide(*ratio) for ratio in ratios)]
 
@@ -62,19 +68,26 @@ def classify(rows: DataFrame, inputs: Sequence[Column], max_depth: int) -> DataF
     The result has ``feature_id``, ``layer``, ``held_out`` and ``predicted``, which is null only
     if nothing is known. It does not depend on the order or the partitioning of the rows.
     """
-    numbers = [F.nanvl(F.coalesce(value.cast("double"), F.lit(_MISSING)), F.lit(_MISSING)) for value in inputs]
+    numbers = [
+        F.nanvl(F.coalesce(value.cast("double"), F.lit(_MISSING)), F.lit(_MISSING))
+        for value in inputs
+    ]
     stored = save(
         rows.select("feature_id", "layer", "held_out", "known", F.array(numbers).alias("inputs")),
         n_known=F.count("known"),
     )
     examples = stored.rows.withColumn("features", array_to_vector(F.col("inputs")))
     unknown = examples.where(F.col("known").isNull())
-    labels = sorted(row.known for row in collect_control(examples.select("known").dropna().distinct(), "labels"))
+    labels = sorted(
+        row.known for row in collect_control(examples.select("known").dropna().distinct(), "labels")
+    )
     label_values = F.lit(labels).cast(f"array<{examples.schema['known'].dataType.simpleString()}>")
 
     choice = F.lit(0)
     if len(labels) > 1:
-        n_tasks = max(_MIN_TRAINING_TASKS, math.ceil(stored.totals["n_known"] / _TRAINING_ROWS_PER_TASK))
+        n_tasks = max(
+            _MIN_TRAINING_TASKS, math.ceil(stored.totals["n_known"] / _TRAINING_ROWS_PER_TASK)
+        )
         label_no = (F.array_position(label_values, F.col("known")) - 1).cast("double")
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(labels)}}
         # The forest draws its samples per partition and in row order, so both are pinned down.
@@ -85,10 +98,17 @@ def classify(rows: DataFrame, inputs: Sequence[Column], max_depth: int) -> DataF
             .select("features", label_no.alias("label", metadata=nominal))
         )
         forest = RandomForestClassifier(
-            numTrees=12, maxDepth=max_depth, maxBins=64, minInstancesPerNode=2, featureSubsetStrategy="0.6", seed=1
+            numTrees=12,
+            maxDepth=max_depth,
+            maxBins=64,
+            minInstancesPerNode=2,
+            featureSubsetStrategy="0.6",
+            seed=1
         )
         unknown, choice = forest.fit(training).transform(unknown), F.col("prediction").cast("int")
-    return unknown.select("feature_id", "layer", "held_out", F.get(label_values, choice).alias("predicted"))
+    return unknown.select(
+        "feature_id", "layer", "held_out", F.get(label_values, choice).alias("predicted")
+    )
 
 
 def _neighbour_levels(features: DataFrame) -> DataFrame:
@@ -100,7 +120,11 @@ def _neighbour_levels(features: DataFrame) -> DataFrame:
     contacts = features.select("feature_id", "known", F.inline("places")).dropna(subset=["place"])
     totals = (
         contacts.groupBy(place)
-        .agg(F.sum("known").alias("level_sum"), F.count("known").alias("n_known"), F.count("*").alias("n"))
+        .agg(
+            F.sum("known").alias("level_sum"),
+            F.count("known").alias("n_known"),
+            F.count("*").alias("n"),
+        )
         .where("n > 1 AND n_known > 0")
     )
     means = [
@@ -109,7 +133,11 @@ def _neighbour_levels(features: DataFrame) -> DataFrame:
             sum(n_known - int(known IS NOT NULL)) FILTER (WHERE relation = {number})) AS {name}""")
         for number, name in enumerate(_NEIGHBOURS)
     ]
-    return balanced_join(contacts, save(totals), place, spread_by=["feature_id"]).groupBy("feature_id").agg(*means)
+    return (
+        balanced_join(contacts, save(totals), place, spread_by=["feature_id"])
+        .groupBy("feature_id")
+        .agg(*means)
+    )
 
 
 def predict_levels(features: DataFrame) -> DataFrame:
@@ -123,13 +151,25 @@ def predict_levels(features: DataFrame) -> DataFrame:
     vertices, is_line = F.col("vertices"), F.col("kind") == LINE
     places = F.array(
         place("same_object", F.col(OBJECT_ID).isNotNull(), F.col("layer"), F.col(OBJECT_ID)),
-        place("same_spot", F.col("kind").isNotNull(), F.col("kind"), *map(F.floor, centre().values())),
+        place(
+            "same_spot", F.col("kind").isNotNull(), F.col("kind"), *map(F.floor, centre().values())
+        ),
         *(place("shared_end", is_line, F.try_element_at(vertices, F.lit(end))) for end in (1, -1)),
     )
-    blanked = _split(features, LEVEL).drop(LEVEL).withColumn("vertices", F.flatten(paths(GEOMETRY).xy))
-    own_inputs = [F.col("area_m2"), F.col("length_m"), F.expr("xmax - xmin"), F.expr("ymax - ymin"), *_class_inputs()]
+    blanked = (
+        _split(features, LEVEL).drop(LEVEL).withColumn("vertices", F.flatten(paths(GEOMETRY).xy))
+    )
+    own_inputs = [
+        F.col("area_m2"),
+        F.col("length_m"),
+        F.expr("xmax - xmin"),
+        F.expr("ymax - ymin"),
+        *_class_inputs(),
+    ]
     named = {f"input_{number}": value for number, value in enumerate(own_inputs)}
-    described = describe(blanked, measures).withColumns(named | {"places": F.array_distinct(places)})
+    described = describe(blanked, measures).withColumns(
+        named | {"places": F.array_distinct(places)}
+    )
     rows = save(described.select("feature_id", "layer", "held_out", "known", "places", *named)).rows
     evidence = rows.join(_neighbour_levels(rows), "feature_id", "left")
     predicted = classify(evidence, [F.col(name) for name in (*named, *_NEIGHBOURS)], max_depth=8)
@@ -141,7 +181,11 @@ def predict_surfaces(roads: DataFrame) -> DataFrame:
     age = F.unix_date("objectbegintijd")
     described = describe(_split(roads, SURFACE).drop(SURFACE), measures)
     breadth = F.try_divide("area_m2", "perimeter_m")
-    return classify(described, [age, F.col("area_m2"), breadth, F.hash("layer"), F.hash("bgt_functie")], max_depth=5)
+    return classify(
+        described,
+        [age, F.col("area_m2"), breadth, F.hash("layer"), F.hash("bgt_functie")],
+        max_depth=5,
+    )
 
 
 def predict_layers(features: DataFrame) -> DataFrame:

@@ -22,13 +22,19 @@ def geometry_problems(features: DataFrame) -> DataFrame:
         "tangled": F.col("tangled"),
     }
     found = F.array_compact(F.array(*(F.when(test, name) for name, test in problems.items())))
-    return describe(features, flaws).select("dataset", "feature_id", F.explode(found).alias("problem"), "layer")
+    return describe(features, flaws).select(
+        "dataset", "feature_id", F.explode(found).alias("problem"), "layer"
+    )
 
 
 def misstated_areas(features: DataFrame) -> DataFrame:
     """The polygons whose ``area`` attribute is missing or disagrees with their geometry."""
     stated, measured = F.col("area"), F.col("area_m2")
-    problem = F.when(stated.isNull(), "missing").when(stated < measured, "too_small").otherwise("too_large")
+    problem = (
+        F.when(stated.isNull(), "missing")
+        .when(stated < measured, "too_small")
+        .otherwise("too_large")
+    )
     return (
         of_kind(features, POLYGON, measures)
         .where(stated.isNull() | (F.abs(stated - measured) > AREA_TOLERANCE * F.abs(measured)))
@@ -45,7 +51,9 @@ def misstated_areas(features: DataFrame) -> DataFrame:
 
 def without_copies(features: DataFrame) -> DataFrame:
     """The first of each group of rows that differ only in their keys, with ``n_copies``."""
-    content = [name for name in features.columns if name not in ("feature_id", FEATURE_KEY, "n_copies")]
+    content = [
+        name for name in features.columns if name not in ("feature_id", FEATURE_KEY, "n_copies")
+    ]
     return (
         describe(features)
         .groupBy(content)
@@ -71,7 +79,9 @@ def table_row_counts(features: DataFrame, catalog: DataFrame, defined: DataFrame
             F.count_if(no_geometry | F.col(LEVEL).isNull()).alias("n_incomplete"),
         )
     )
-    families = defined.groupBy(table).agg(F.size(F.collect_set("family")).cast("long").alias("n_families"))
+    families = defined.groupBy(table).agg(
+        F.size(F.collect_set("family")).cast("long").alias("n_families")
+    )
     n_undrawn = F.expr("IF(n_families = 0, n_rows, n_incomplete) AS n_undrawn")
     return (
         catalog.select(table)

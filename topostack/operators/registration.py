@@ -43,7 +43,8 @@ def chain_breaks(features: DataFrame) -> DataFrame:
     )
     problem = """CASE WHEN is_open THEN 'not_closed'
                       WHEN ended_at < next.started_at THEN 'gap' ELSE 'overlap' END"""
-    return chained.rows.where("next IS NOT NULL AND (is_open OR ended_at != next.started_at)").selectExpr(
+    breaks = chained.rows.where("next IS NOT NULL AND (is_open OR ended_at != next.started_at)")
+    return breaks.selectExpr(
         *OBJECT_KEY,
         "int(version_no) AS version_no",
         "started_at",

@@ -71,7 +71,9 @@ def overlap_areas(polygons: DataFrame) -> DataFrame:
         contents = cut.narrowed(lambda rows: rows.selectExpr(columns))
         return balanced_join(pairs, contents, [f"piece_{side}"], spread_by=["piece_a", "piece_b"])
 
-    candidates = save(EnvelopeTree.build(cut.rows.select("piece", "zone", *ENVELOPE)).pairs("piece"))
+    candidates = save(
+        EnvelopeTree.build(cut.rows.select("piece", "zone", *ENVELOPE)).pairs("piece")
+    )
     trapezoids = (
         with_contents(with_contents(candidates.rows, "a"), "b")
         .where("(owner_a = owner_b) IS NOT TRUE")

@@ -38,7 +38,9 @@ def level_measures(features: DataFrame) -> DataFrame:
     subtotals = groups.cube("layer", "lvl").agg(scope.alias("scope"), *sums).where("scope != 'all'")
     # Unlike a cube, a plain aggregate also gives a grand total when there are no features.
     overall = groups.agg(F.lit("all").alias("scope"), *sums)
-    return subtotals.unionByName(overall, allowMissingColumns=True).select("scope", "layer", "lvl", *totals)
+    return subtotals.unionByName(overall, allowMissingColumns=True).select(
+        "scope", "layer", "lvl", *totals
+    )
 
 
 def land_cover(features: DataFrame, side: int = 250) -> DataFrame:
@@ -72,7 +74,9 @@ def holder_report(features: DataFrame) -> DataFrame:
     )
 
     histogram = rows.groupBy("holder", "delay").count().dropna()
-    ranked = OrderedGroups.of(histogram, ["holder"], ["delay"]).with_running_total("rank", F.col("count"))
+    ranked = OrderedGroups.of(histogram, ["holder"], ["delay"]).with_running_total(
+        "rank", F.col("count")
+    )
     percentiles = (
         balanced_join(ranked.rows, volumes, ["holder"], spread_by=["delay"])
         .groupBy("holder")
@@ -94,7 +98,9 @@ def column_profile(features: DataFrame, catalog: DataFrame) -> DataFrame:
         profiles.append(f"""named_struct(
             'stored_as', '{name}', 'n_rows', count(*), 'n_null', count(*) - count({name}),
             'approx_distinct', hll_sketch_estimate({sketch}))""")
-    measured = features.groupBy("dataset", "layer").agg(F.expr(f"inline(array({', '.join(profiles)}))"))
+    measured = features.groupBy("dataset", "layer").agg(
+        F.expr(f"inline(array({', '.join(profiles)}))")
+    )
     return (
         catalog.where(F.col("data_type") != "BINARY")
         .join(measured, ["dataset", "layer", "stored_as"], "left")
@@ -106,8 +112,13 @@ def column_profile(features: DataFrame, catalog: DataFrame) -> DataFrame:
 def size_percentiles(features: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Per layer, estimated percentiles of its features' vertex counts and envelope sizes."""
     shares = [percent / 100 for percent in percents]
-    sizes = {"n_vertices": F.col("n_vertices"), "extent_m": F.expr("greatest(xmax - xmin, ymax - ymin)")}
-    estimates = [F.percentile_approx(size, shares, _PERCENTILE_ACCURACY).alias(n) for n, size in sizes.items()]
+    sizes = {
+        "n_vertices": F.col("n_vertices"), "extent_m": F.expr("greatest(xmax - xmin, ymax - ymin)")
+    }
+    estimates = [
+        F.percentile_approx(size, shares, _PERCENTILE_ACCURACY).alias(n)
+        for n, size in sizes.items()
+    ]
     return (
         describe(features)
         .dropna(subset=["kind"])

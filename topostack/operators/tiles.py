@@ -42,13 +42,19 @@ def pyramid_counts(features: DataFrame) -> DataFrame:
     )
 
 
-def _coarser_tiles(cells: DataFrame, cell_level: int, top_level: int, block: list[str]) -> DataFrame:
+def _coarser_tiles(
+    cells: DataFrame, cell_level: int, top_level: int, block: list[str]
+) -> DataFrame:
     """The load of the tiles of each level from that of the cells up, and of their parents."""
     level = F.col("level")
-    siblings = Window.partitionBy(*block, level, F.shiftright("tile_x", 1), F.shiftright("tile_y", 1))
+    siblings = Window.partitionBy(
+        *block, level, F.shiftright("tile_x", 1), F.shiftright("tile_y", 1)
+    )
     return (
         cells.withColumn("level", F.explode(F.sequence(F.lit(cell_level), F.lit(top_level))))
-        .withColumns({a: F.expr(f"shiftright({a}, level - {cell_level})") for a in ("tile_x", "tile_y")})
+        .withColumns(
+            {a: F.expr(f"shiftright({a}, level - {cell_level})") for a in ("tile_x", "tile_y")}
+        )
         .groupBy(*block, level, "tile_x", "tile_y")
         .agg(*(F.sum(name).alias(name) for name in _LOAD))
         .withColumn("in_parent", F.sum("n_features").over(siblings))

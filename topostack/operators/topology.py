@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topostack.functions.geometry import centre, claims_kind, fingerprint, measures, of_kind, outline, paths, segments
+from topostack.functions.geometry import (
+    centre,
+    claims_kind,
+    fingerprint,
+    measures,
+    of_kind,
+    outline,
+    paths,
+    segments,
+)
 from topostack.functions.grid import tile_of
 from topostack.model import GEOMETRY, LEVEL, LINE, OBJECT_ID, POINT, POLYGON
 from topostack.operators.joins import balanced_join
@@ -43,7 +52,9 @@ def same_level_overlaps(features: DataFrame) -> DataFrame:
     is_current = F.col("eindregistratie").isNull() & F.col("objecteindtijd").isNull()
     polygons = features.where(is_current & F.col(LEVEL).isNotNull() & claims_kind(POLYGON))
     polygons = polygons.withColumn("shape", fingerprint(GEOMETRY, LEVEL, OBJECT_ID))
-    shapes = polygons.select("shape", F.col(LEVEL).alias("zone"), F.col(OBJECT_ID).alias("owner"), GEOMETRY)
+    shapes = polygons.select(
+        "shape", F.col(LEVEL).alias("zone"), F.col(OBJECT_ID).alias("owner"), GEOMETRY
+    )
     overlaps = overlap_areas(shapes.distinct()).where(F.col("overlap_area") > SLIVER_AREA)
 
     members = _features_of_shapes(polygons)
@@ -88,7 +99,8 @@ def crossings(tracks: DataFrame, surfaces: DataFrame) -> DataFrame:
 def house_number_status(labels: DataFrame, buildings: DataFrame) -> DataFrame:
     """Per house-number label, whether it names a known building and lies on it."""
     buildings = buildings.dropna(subset=[BUILDING_ID])
-    known = buildings.select(BUILDING_ID, outline(GEOMETRY).kind.alias("kind")).groupBy(BUILDING_ID).agg(
+    kinds = buildings.select(BUILDING_ID, outline(GEOMETRY).kind.alias("kind"))
+    known = kinds.groupBy(BUILDING_ID).agg(
         F.count("*").alias("n_buildings"), F.count_if(F.col("kind") == POLYGON).alias("n_polygons")
     )
     first_point = F.when(claims_kind(POINT), F.get(F.flatten(paths(GEOMETRY).xy), 0))
@@ -127,16 +139,22 @@ def house_number_status(labels: DataFrame, buildings: DataFrame) -> DataFrame:
 
 
 def uncovered_buildings(buildings: DataFrame, blocks: DataFrame, side: int = 250) -> DataFrame:
-    """The tiles with buildings whose centre no block covers, and how many and how large they are."""
+    """The tiles with buildings whose centre no block covers, with their number and area."""
     measured = of_kind(buildings, POLYGON, measures).withColumns(centre())
     located = save(measured.select("feature_id", "area_m2", "x", "y")).rows
-    shapes = blocks.where(claims_kind(POLYGON)).select(fingerprint(GEOMETRY).alias("shape"), GEOMETRY)
+    shapes = blocks.where(claims_kind(POLYGON)).select(
+        fingerprint(GEOMETRY).alias("shape"), GEOMETRY
+    )
     centres = located.select("x", "y").distinct().select("*", point_segment())
-    covered = covering_polygons(centres, shapes.distinct()).select("x", "y", F.lit(True).alias("covered"))
+    covered = covering_polygons(centres, shapes.distinct()).select(
+        "x", "y", F.lit(True).alias("covered")
+    )
 
     is_missing = F.col("covered").isNull()
     return (
-        balanced_join(located, save(covered.distinct()), ["x", "y"], "left", spread_by=["feature_id"])
+        balanced_join(
+            located, save(covered.distinct()), ["x", "y"], "left", spread_by=["feature_id"]
+        )
         .withColumns(tile_of("x", "y", side))
         .groupBy("tile_x", "tile_y")
         .agg(

@@ -35,7 +35,9 @@ def _encoded(layer: pa.Array, features: pa.Array) -> pa.Array:
 
 
 def cut_tiles(
-    features: DataFrame, sides: Sequence[int] = ZOOM_SIDES, features_per_part: int = FEATURES_PER_PART
+    features: DataFrame,
+    sides: Sequence[int] = ZOOM_SIDES,
+    features_per_part: int = FEATURES_PER_PART
 ) -> DataFrame:
     """One encoded vector ``tile`` per layer, zoom step, tile and ``part_no``.
 
@@ -46,11 +48,15 @@ def cut_tiles(
     """
     filled = F.filter("attributes", lambda attribute: attribute.value.isNotNull())
     drawable = features.dropna(subset=[GEOMETRY]).withColumn("attributes", filled)
-    distinct = save(drawable.select("dataset", "layer", "attributes", GEOMETRY, *ENVELOPE).distinct())
+    distinct = save(
+        drawable.select("dataset", "layer", "attributes", GEOMETRY, *ENVELOPE).distinct()
+    )
 
     side = F.col("side_m")
     zoomed = distinct.rows.withColumn("side_m", F.explode(F.lit(list(sides))))
-    placed = explode_tiles(zoomed.withColumns(tile_range(side, side * vector_tile.BUFFER / vector_tile.EXTENT)))
+    placed = explode_tiles(
+        zoomed.withColumns(tile_range(side, side * vector_tile.BUFFER / vector_tile.EXTENT))
+    )
     n_parts = F.ceil(F.count("*") / features_per_part).alias("n_parts")
     crowded = save(placed.groupBy(*TILE_KEY).agg(n_parts).where("n_parts > 1"))
 
@@ -64,5 +70,10 @@ def cut_tiles(
         .repartition(*TILE_KEY, "part_no")
         .groupBy(*TILE_KEY, "part_no")
         .agg(F.sort_array(F.collect_list(F.struct("drawing.*", "attributes"))).alias("features"))
-        .select(*TILE_KEY, "part_no", F.size("features").alias("n_features"), _encoded(layer_name, "features").alias("tile"))
+        .select(
+            *TILE_KEY,
+            "part_no",
+            F.size("features").alias("n_features"),
+            _encoded(layer_name, "features").alias("tile"),
+        )
     )

@@ -64,10 +64,14 @@ def load_layer(
     values = [shapefiles.cell_as(sorted(source_names(name)), columns[name]) for name in columns]
     part = writer.part_name(0, layer)
     target = Target(
-        Relation(spec.dataset, TABLE, layer, fields), part, ("id_offset + _record_no", quoted(GEOMETRY), *values)
+        Relation(spec.dataset, TABLE, layer, fields),
+        part,
+        ("id_offset + _record_no", quoted(GEOMETRY), *values)
     )
     good = records.where(shapefiles.is_good()).select("*", "outline.*", F.lit(part).alias(PART))
-    stage = Stage.write(writer.with_helpers(good.drop("outline")), scratch_folder(warehouse.spark, "layer"))
+    stage = Stage.write(
+        writer.with_helpers(good.drop("outline")), scratch_folder(warehouse.spark, "layer")
+    )
     (table,) = writer.write_targets(stage, [target], warehouse, layout)
 
     published = warehouse.relations(spec.dataset, [TABLE, VIEW, REJECTS])

@@ -20,7 +20,7 @@ from topostack.sources.store import ORIGIN_COLUMNS, ORIGIN_FIELDS
 
 UNREADABLE, CORRUPT_MEMBER, UNSAFE_PATH = "unreadable", "corrupt_member", "unsafe_path"
 
-# What damaged bytes raise. Storage errors are not among these: they fail the task, which is retried.
+# What damaged bytes raise. A storage error is not among these: it fails the task for a retry.
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,

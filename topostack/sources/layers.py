@@ -42,7 +42,9 @@ def catalog_frame(layers: Layers) -> DataFrame:
 
 def _no_rows(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
     columns = "".join(f"{name} {data_type}, " for name, data_type in types.items())
-    return control_frame(spark, [], f"{columns}{GEOMETRY} BINARY, n_vertices INT, {ENVELOPE_FIELDS}")
+    return control_frame(
+        spark, [], f"{columns}{GEOMETRY} BINARY, n_vertices INT, {ENVELOPE_FIELDS}"
+    )
 
 
 def in_tables(tables: Iterable[Relation]) -> str:
@@ -71,7 +73,9 @@ class StackedLayers:
             stored_as = GEOMETRY if column.stored_as == SOURCE_GEOMETRY else column.stored_as
             field = Field(column.column_name, column.data_type, stored_as)
             fields[column.dataset, column.layer].append(field)
-        return cls(rows, [Relation(d, TABLE, name, tuple(fields[d, name])) for d, name in sorted(fields)])
+        return cls(
+            rows, [Relation(d, TABLE, name, tuple(fields[d, name])) for d, name in sorted(fields)]
+        )
 
     @property
     def spark(self) -> SparkSession:
@@ -96,7 +100,9 @@ class StackedLayers:
             chosen = f"CASE {' '.join(cases)} END" if cases else f"CAST(NULL AS {types[name]})"
             return f"{chosen} AS {name}"
 
-        own = [f"WHEN {in_tables([t])} THEN array({', '.join(n)})" for t, n in numbers_of_table.items()]
+        own = [
+            f"WHEN {in_tables([t])} THEN array({', '.join(n)})" for t, n in numbers_of_table.items()
+        ]
         return (
             describe(self.rows.where(in_tables(numbers_of_table)))
             .selectExpr("*", f"explode_outer(CASE {' '.join(own)} END) AS _projection")
@@ -126,7 +132,10 @@ class StoredLayers:
             geometry = next(field for field in table.fields if field.data_type == "BINARY")
             selected.append(
                 self.warehouse.stored_rows(table).selectExpr(
-                    *(f"CAST({columns.get(name, 'NULL')} AS {types[name]}) AS {name}" for name in types),
+                    *(
+                        f"CAST({columns.get(name, 'NULL')} AS {types[name]}) AS {name}"
+                        for name in types
+                    ),
                     f"{quoted(geometry.stored_as)} AS {GEOMETRY}",
                     "_n_vertices AS n_vertices",
                     "_bbox.*",

@@ -7,11 +7,11 @@ from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import BinaryIO
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql.types import StructType
 
+from topostack.frames import BATCH_BYTES, BATCH_ROWS
 from topostack.functions.geometry import OUTLINE_FIELDS, outline_array
 from topostack.kernels import rings, wkb
 from topostack.model import GEOMETRY, LINE, POINT
@@ -20,8 +20,16 @@ from topostack.sources.blobs import open_blob
 DELETED, BAD_SHAPE, BAD_ATTRIBUTES = "deleted", "bad_shape", "bad_attributes"
 
 SPLIT_COLUMNS = (
-    "shp", "shx", "dbf", "shape_type", "encoding", "fields", "header_bytes", "row_bytes",
-    "start", "stop",
+    "shp",
+    "shx",
+    "dbf",
+    "shape_type",
+    "encoding",
+    "fields",
+    "header_bytes",
+    "row_bytes",
+    "start",
+    "stop",
 )
 OPTIONAL_FIELDS = {
     GEOMETRY: "BINARY",
@@ -32,7 +40,6 @@ OPTIONAL_FIELDS = {
 # The shape type codes of the format.
 _NULL, _POINT, _POLYLINE, _POLYGON, _MULTIPOINT = 0, 1, 3, 5, 8
 _FILE_HEADER_BYTES, _RECORD_HEADER_BYTES = 100, 8
-_BATCH_RECORDS = 10_000
 
 
 def schema(wanted: Sequence[str]) -> StructType:
@@ -60,7 +67,9 @@ def _parts(shape: bytes, file_type: int) -> list[bytes] | None:
             at, bounds = 40, range(struct.unpack_from("<I", shape, 36)[0] + 1)
         elif shape_type == file_type and shape_type in (_POLYLINE, _POLYGON):
             n_parts, n_points = struct.unpack_from("<II", shape, 36)
-            at, bounds = 44 + 4 * n_parts, [*struct.unpack_from(f"<{n_parts}I", shape, 44), n_points]
+            at, bounds = (
+                44 + 4 * n_parts, [*struct.unpack_from(f"<{n_parts}I", shape, 44), n_points]
+            )
             if bounds != sorted(bounds):
                 return None
         else:
@@ -86,7 +95,9 @@ def _records(split: dict, wants_cells: bool) -> Iterator[tuple[str | None, list[
     encoding = split["encoding"]
     with open_blob(split["shx"]) as shx, open_blob(split["dbf"]) as dbf:
         index = _read(shx, size["shx"], _FILE_HEADER_BYTES + 8 * start, 8 * count)
-        table = _read(dbf, size["dbf"], split["header_bytes"] + row_bytes * start, row_bytes * count)
+        table = _read(
+            dbf, size["dbf"], split["header_bytes"] + row_bytes * start, row_bytes * count
+        )
     # The index counts 16-bit words. A record that it lacks gets an empty, and so bad, shape.
     places = struct.iter_unpack(">II", index[: len(index) // 8 * 8].ljust(8 * count, b"\0"))
 
@@ -104,7 +115,9 @@ def _records(split: dict, wants_cells: bool) -> Iterator[tuple[str | None, list[
                 yield None, parts, []
             else:
                 try:
-                    cells = [cell.strip(b" ").decode(encoding) for cell in row_format.unpack_from(row)]
+                    cells = [
+                        cell.strip(b" ").decode(encoding) for cell in row_format.unpack_from(row)
+                    ]
                 except UnicodeDecodeError:
                     yield BAD_ATTRIBUTES, [], []
                 else:
@@ -115,13 +128,38 @@ def _cell_keys(fields: list[dict]) -> list[str | None]:
     """``TYPE:name`` per field; of fields with one name only the first gets a key."""
     first = {field["field_name"]: field for field in reversed(fields)}
     return [
-        f"{field['data_type']}:{field['field_name']}" if first[field["field_name"]] is field else None
+        f"{field['data_type']}:{field['field_name']}"
+        if first[field["field_name"]] is field
+        else None
         for field in fields
     ]
 
 
-def _batch(carried: pa.RecordBatch, records: list[tuple], wanted: Sequence[str]) -> pa.RecordBatch:
-    split_no, record_no, reason, geometry, cells = zip(*records, strict=True)
+def _rows(splits: pa.Array, wanted: Sequence[str]) -> Iterator[tuple]:
+    """Per record: the number of its split, its own number, its reason, geometry and cells."""
+    wants_geometry, wants_cells = GEOMETRY in wanted or "outline" in wanted, "cells" in wanted
+    for split_no, value in enumerate(splits):
+        split = value.as_py()
+        keys = _cell_keys(split["fields"]) if wants_cells else []
+        records = enumerate(_records(split, wants_cells), split["start"] + 1)
+        for record_no, (reason, parts, cells) in records:
+            geometry = _geometry(parts, split["shape_type"]) if parts and wants_geometry else b""
+            filled = [(key, cell) for key, cell in zip(keys, cells) if cell and key]
+            yield split_no, record_no, reason, geometry, filled
+
+
+def _next_rows(rows: Iterator[tuple]) -> list[tuple]:
+    taken, n_bytes = [], 0
+    for row in rows:
+        taken.append(row)
+        n_bytes += len(row[3])
+        if len(taken) >= BATCH_ROWS or n_bytes >= BATCH_BYTES:
+            break
+    return taken
+
+
+def _batch(carried: pa.RecordBatch, rows: list[tuple], wanted: Sequence[str]) -> pa.RecordBatch:
+    split_no, record_no, reason, geometry, cells = zip(*rows, strict=True)
     geometry = pa.array(geometry, pa.binary())
     outline = outline_array(wkb.decode(geometry))
     decoded = {
@@ -136,18 +174,11 @@ def _batch(carried: pa.RecordBatch, records: list[tuple], wanted: Sequence[str])
     return pa.RecordBatch.from_pydict(columns | {name: decoded[name] for name in wanted})
 
 
-def decode_splits(batches: Iterator[pa.RecordBatch], wanted: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def decode_splits(
+    batches: Iterator[pa.RecordBatch], wanted: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """Decode the ``split`` column; all other columns are repeated on each record."""
-    wants_geometry, wants_cells = GEOMETRY in wanted or "outline" in wanted, "cells" in wanted
     for batch in batches:
-        carried, records = batch.drop_columns("split"), []
-        for split_no, value in enumerate(batch["split"]):
-            split = value.as_py()
-            keys = _cell_keys(split["fields"]) if wants_cells else []
-            for record_no, (reason, parts, cells) in enumerate(_records(split, wants_cells), split["start"] + 1):
-                geometry = _geometry(parts, split["shape_type"]) if parts and wants_geometry else None
-                filled = [(key, cell) for key, cell in zip(keys, cells) if cell and key]
-                records.append((split_no, record_no, reason, geometry, filled))
-            if len(records) >= _BATCH_RECORDS or split["shp"]["uri"] or split_no == len(batch) - 1:
-                yield _batch(carried, records, wanted)
-                records = []
+        rows = _rows(batch["split"], wanted)
+        while taken := _next_rows(rows):
+            yield _batch(batch.drop_columns("split"), taken, wanted)

@@ -46,7 +46,9 @@ def _fields() -> Column:
     as_latin, as_windows = (
         names.sql_text(_DIFFERING_BYTES.decode(code, "replace")) for code in ("latin-1", "cp1252")
     )
-    letter, width, decimals = "string(substr(d, 12, 1))", _unsigned("d", 16, 1), _unsigned("d", 17, 1)
+    letter, width, decimals = (
+        "string(substr(d, 12, 1))", _unsigned("d", 16, 1), _unsigned("d", 17, 1)
+    )
     return F.expr(f"""
         transform(
           slice(descriptors, 1, n_fields),
@@ -72,7 +74,7 @@ def _with_headers(assembled: DataFrame) -> DataFrame:
     declared_crs = F.regexp_extract(F.make_valid_utf8(F.col("prj").cast("string")), '"([^"]*)"', 1)
     is_1252 = F.contains(F.col("cpg"), F.lit(b"1252"))
     when_sound = {
-        "shape_type": f"try_cast({_unsigned('shp.content', 32, 4)} AS INT)",
+        "shape_type": f"int(({_unsigned('shp.content', 32, 4)} << 32) >> 32)",
         "n_records": _unsigned("dbf.content", 4, 4),
         "header_bytes": header_bytes,
         "row_bytes": _unsigned("dbf.content", 10, 2),
@@ -80,13 +82,15 @@ def _with_headers(assembled: DataFrame) -> DataFrame:
                                      (unused, n) -> substr(dbf.content, 33 + 32 * n, 32))""",
     }
     # The descriptors end at a carriage return; some writers put more bytes after that.
-    n_fields = F.expr(
-        "int(array_position(transform(descriptors, d -> substr(d, 1, 1)) || array(X'0D'), X'0D')) - 1"
-    )
+    first_bytes = "transform(descriptors, d -> substr(d, 1, 1))"
+    n_fields = F.expr(f"int(array_position({first_bytes} || array(X'0D'), X'0D')) - 1")
     return (
         assembled.select(
             "*",
-            F.when(missing != "", MISSING_FILE).when(sound, SOUND).otherwise(BAD_HEADER).alias("status"),
+            F.when(missing != "", MISSING_FILE)
+            .when(sound, SOUND)
+            .otherwise(BAD_HEADER)
+            .alias("status"),
             F.nullif(missing, F.lit("")).alias("missing"),
             F.when(is_1252, "cp1252").otherwise("utf-8").alias("encoding"),
             F.coalesce(declared_crs, F.lit("")).alias("declared_crs"),
@@ -198,7 +202,9 @@ def cell_as(field_names: Sequence[str], data_type: str) -> str:
 def _typed_cell(key: str, text: str) -> str:
     """SQL for an entry of ``cells`` as ``(field_name, data_type, value)``, the value as text."""
     data_type = f"substring_index({key}, ':', 1)"
-    cases = [f"WHEN '{t}' THEN {values.as_text(values.parsed(text, t), t)}" for t in values.FIELD_TYPES]
+    cases = [
+        f"WHEN '{t}' THEN {values.as_text(values.parsed(text, t), t)}" for t in values.FIELD_TYPES
+    ]
     return f"""named_struct(
         'field_name', substr({key}, instr({key}, ':') + 1),
         'data_type', {data_type},
@@ -212,7 +218,7 @@ def cell_texts() -> Column:
 
 
 def explode_cells(records: DataFrame) -> DataFrame:
-    """One row per non-null value, with ``field_name``, ``data_type`` and ``value`` for ``cells``."""
+    """One row per non-null value of ``cells``: its ``field_name``, ``data_type`` and ``value``."""
     others = records.drop("cells").columns
     return (
         records.select(*others, F.explode("cells").alias("_key", "_text"))

@@ -89,7 +89,7 @@ def list_objects(store: DataFrame, specs: Sequence[SourceSpec]) -> DataFrame:
     )
     return (
         store.where(reduce(operator.or_, prefixes, F.lit(False)))
-        .join(specs_frame(store.sparkSession, specs), "container")
+        .join(F.broadcast(specs_frame(store.sparkSession, specs)), "container")
         .where(name.startswith(F.col("source_path")))
         .withColumn("verdict", verdict)
     )

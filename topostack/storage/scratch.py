@@ -52,7 +52,9 @@ def open_table(spark: SparkSession, *parts: dict) -> Saved:
     """A written table, or several with one schema as a whole, their totals added up."""
     schema = StructType.fromJson(parts[0]["schema"])
     rows = spark.read.schema(schema).parquet(*(part["folder"] for part in parts))
-    totals = {name: reduce(add, (part["totals"][name] for part in parts)) for name in parts[0]["totals"]}
+    totals = {
+        name: reduce(add, (part["totals"][name] for part in parts)) for name in parts[0]["totals"]
+    }
     return Saved(rows, totals["n_rows"], sum(part["n_bytes"] for part in parts), totals)
 
 

@@ -25,7 +25,9 @@ def _targets(tree: DataFrame) -> DataFrame:
     ``%`` that was already at either end of a segment is written ``%25``, so no two files meet.
     """
     marked = F.regexp_replace(F.concat_ws("/", "dataset", "path"), r"(?<![^/])%|%(?![^/])", "%25")
-    placed = tree.withColumn("target", F.regexp_replace(marked, r"(?<![^/])\.{0,2}(?![^/])", "%$0_"))
+    placed = tree.withColumn(
+        "target", F.regexp_replace(marked, r"(?<![^/])\.{0,2}(?![^/])", "%$0_")
+    )
     folders = (
         placed.select(F.explode(names.folders_of(F.col("target"))).alias("folder")).distinct()
     )

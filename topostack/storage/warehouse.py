@@ -49,16 +49,22 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def datasets(self) -> list[str]:
-        folders = sorted(entry.base_name for entry in files.children(self.root) if not entry.is_file)
+        folders = sorted(
+            entry.base_name for entry in files.children(self.root) if not entry.is_file
+        )
         return [name for name in folders if versions.current(files.join(self.root, name))]
 
-    def relations(self, dataset: str | None = None, kinds: Sequence[str] = (TABLE, VIEW)) -> list[Relation]:
+    def relations(
+        self, dataset: str | None = None, kinds: Sequence[str] = (TABLE, VIEW)
+    ) -> list[Relation]:
         """What is published now, in one dataset or in all."""
         catalogs = [
             versions.current(files.join(self.root, name), {"relations": []})
             for name in (self.datasets() if dataset is None else [dataset])
         ]
-        found = [Relation.from_json(entry) for catalog in catalogs for entry in catalog["relations"]]
+        found = [
+            Relation.from_json(entry) for catalog in catalogs for entry in catalog["relations"]
+        ]
         return [relation for relation in found if relation.kind in kinds]
 
     def publish(self, dataset: str, relations: Iterable[Relation]) -> None:
@@ -94,7 +100,7 @@ class Warehouse:
         )
 
     def scan(self, relations: Sequence[Relation], columns: dict[str, str] = HELPERS) -> DataFrame:
-        """Columns that many relations share, in one scan, with ``dataset``, ``kind`` and ``name``."""
+        """Shared columns of many relations in one scan, with ``dataset``, ``kind`` and ``name``."""
         stored = [relation for relation in relations if relation.folder is not None]
         schema = ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
         owners = control_frame(
@@ -111,7 +117,7 @@ class Warehouse:
                 "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 1) AS _data",
                 "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1) AS _part",
             )
-            .join(owners, ["_data", "_part"])
+            .join(F.broadcast(owners), ["_data", "_part"])
             .drop("_data", "_part")
         )
 
@@ -133,6 +139,10 @@ class Warehouse:
             self.scan(relations)
             .select(*key, "_n_vertices", "_bbox.*")
             .groupBy(key)
-            .agg(F.count("*").alias("n_rows"), F.sum("_n_vertices").alias("n_vertices"), *joint_envelope())
+            .agg(
+                F.count("*").alias("n_rows"),
+                F.sum("_n_vertices").alias("n_vertices"),
+                *joint_envelope(),
+            )
         )
         return listed.join(measured, key, "left").fillna(0, ["n_rows", "n_vertices"])

@@ -56,7 +56,9 @@ def with_helpers(rows: DataFrame) -> DataFrame:
         "_shape_path": "shape_path" if "shape_path" in rows.columns else "NULL",
         "_record_no": "record_no" if "record_no" in rows.columns else "NULL",
     }
-    helpers = [f"CAST({sources[name]} AS {sql_type}) AS {name}" for name, sql_type in HELPERS.items()]
+    helpers = [
+        f"CAST({sources[name]} AS {sql_type}) AS {name}" for name, sql_type in HELPERS.items()
+    ]
     used = ("wkb_type", "kind", "n_members", "n_vertices", *ENVELOPE, "shape_path", "record_no")
     return with_curve_key(rows).selectExpr("*", *helpers).drop(*used)
 
@@ -77,7 +79,9 @@ class Stage:
     def write(cls, rows: DataFrame, folder: str) -> Stage:
         rows.write.partitionBy(PART).parquet(folder)
         counts = rows.sparkSession.read.schema(rows.schema).parquet(folder).groupBy(PART).count()
-        return cls(folder, rows.schema.toDDL(), dict(sorted(collect_control(counts, "staged tables"))))
+        return cls(
+            folder, rows.schema.toDDL(), dict(sorted(collect_control(counts, "staged tables")))
+        )
 
     def _folders(self, parts: Sequence[str]) -> list[str]:
         return [files.join(self.folder, f"{PART}={part}") for part in parts]
@@ -151,7 +155,7 @@ def placed(relation: Relation, folder: str | None, part: str) -> Relation:
 
 
 def batches_of(stage: Stage, targets: Sequence[Target]) -> list[list[Target]]:
-    """The targets that have rows, in batches that look alike and can share a write, largest first."""
+    """The targets that have rows, in batches alike enough to share a write, largest first."""
     batches = defaultdict(list)
     for target in targets:
         if target.part in stage.part_rows:
@@ -162,7 +166,9 @@ def batches_of(stage: Stage, targets: Sequence[Target]) -> list[list[Target]]:
 
 def write_batch(stage: Stage, batch: Sequence[Target], warehouse: Warehouse, layout: Layout) -> str:
     parts = [target.part for target in batch]
-    rows = stage.read(warehouse.spark, parts).selectExpr(*batch[0].select_list, *HELPERS, PART, CURVE)
+    rows = stage.read(warehouse.spark, parts).selectExpr(
+        *batch[0].select_list, *HELPERS, PART, CURVE
+    )
     n_files = stage.file_count(warehouse.spark, parts, layout)
     return write_sorted(rows, n_files, batch[0].relation, warehouse, layout)
 
@@ -171,7 +177,9 @@ def placed_targets(
     targets: Sequence[Target], batches: Sequence[Sequence[Target]], folders: Sequence[str]
 ) -> list[Relation]:
     """The relations of all targets, given the folder that each batch was written to."""
-    written = {t.part: folder for batch, folder in zip(batches, folders, strict=True) for t in batch}
+    written = {
+        t.part: folder for batch, folder in zip(batches, folders, strict=True) for t in batch
+    }
     return [placed(target.relation, written.get(target.part), target.part) for target in targets]
 
 

@@ -17,7 +17,9 @@ from topostack.storage.merge_table import MergeTable
 from topostack.storage.scratch import Run, save
 from topostack.streaming.inbox import batch_writer
 
-_CHANGE = f"layer STRING, {OBJECT_ID} STRING, changed_at TIMESTAMP, change_id BIGINT, change_type STRING"
+_CHANGE = (
+    f"layer STRING, {OBJECT_ID} STRING, changed_at TIMESTAMP, change_id BIGINT, change_type STRING"
+)
 
 
 class LatestState:
@@ -30,9 +32,14 @@ class LatestState:
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         schema = f"{_CHANGE}, bronhouder STRING, {LEVEL} INT, bgt_status STRING, {GEOMETRY} BINARY"
-        self.latest = MergeTable(spark, files.join(folder, "latest"), schema, changes.latest_changes)
+        self.latest = MergeTable(
+            spark, files.join(folder, "latest"), schema, changes.latest_changes
+        )
         self.invalid = MergeTable(
-            spark, files.join(folder, "invalid"), SCHEMAS["feature_changes"], lambda rows: rows.distinct()
+            spark,
+            files.join(folder, "invalid"),
+            SCHEMAS["feature_changes"],
+            lambda rows: rows.distinct()
         )
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -43,7 +50,9 @@ class LatestState:
             self.latest: changes.with_promoted_geometry(changes.latest_changes(batch)),
             self.invalid: batch.where(~changes.is_valid()).distinct(),
         }
-        concurrently(batch.sparkSession, lambda table: table.merge(updates[table], batch_no), updates)
+        concurrently(
+            batch.sparkSession, lambda table: table.merge(updates[table], batch_no), updates
+        )
 
     def objects(self) -> DataFrame:
         """The objects that exist, with the values of their latest change."""
@@ -66,7 +75,9 @@ class LevelCounts:
         self.start = setup.table("places", lambda: places).rows
         per_level = self.start.groupBy("layer", "lvl").agg(F.count("*").alias("n_start"))
         self.start_counts = setup.table("counts", lambda: per_level).rows
-        self.latest = MergeTable(spark, files.join(folder, "latest"), f"{_CHANGE}, {LEVEL} INT", _latest_levels)
+        self.latest = MergeTable(
+            spark, files.join(folder, "latest"), f"{_CHANGE}, {LEVEL} INT", _latest_levels
+        )
         schema = "layer STRING, lvl INT, n_entered BIGINT, n_left BIGINT"
         self.moves = MergeTable(spark, files.join(folder, "moves"), schema, _add_up_moves)
 
@@ -82,8 +93,10 @@ class LevelCounts:
 
         before = self.latest.read(of_changed_objects)
         after = _latest_levels(before.unionByName(arrived.rows))
-        signed = union_all([before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))])
-        # The counts go first: if the batch is offered again, the old latest changes are still there.
+        signed = union_all(
+            [before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))]
+        )
+        # The counts go first, so that a repeat of this batch still finds the old latest changes.
         self.moves.merge(_moves(signed, of_changed_objects(self.start)), batch_no)
         self.latest.merge(arrived.rows, batch_no)
 
@@ -103,7 +116,9 @@ def _latest_levels(feed: DataFrame) -> DataFrame:
 
 
 def _add_up_moves(moves: DataFrame) -> DataFrame:
-    return moves.groupBy("layer", "lvl").agg(*(F.sum(name).alias(name) for name in ("n_entered", "n_left")))
+    return moves.groupBy("layer", "lvl").agg(
+        *(F.sum(name).alias(name) for name in ("n_entered", "n_left"))
+    )
 
 
 def _moves(signed_changes: DataFrame, start: DataFrame) -> DataFrame:
@@ -112,6 +127,9 @@ def _moves(signed_changes: DataFrame, start: DataFrame) -> DataFrame:
     placed = signed_changes.withColumn("new_lvl", F.when(~changes.is_delete(), F.col(LEVEL)))
     arrivals = placed.selectExpr("layer", "new_lvl AS lvl", "sign AS n_entered", "0 AS n_left")
     from_start = placed.join(start, list(OBJECT_KEY)).selectExpr(
-        "layer", "lvl", "IF(lvl = new_lvl, -sign, 0) AS n_entered", "IF(lvl = new_lvl, 0, sign) AS n_left"
+        "layer",
+        "lvl",
+        "IF(lvl = new_lvl, -sign, 0) AS n_entered",
+        "IF(lvl = new_lvl, 0, sign) AS n_left"
     )
     return _add_up_moves(arrivals.dropna().unionByName(from_start))

@@ -44,7 +44,9 @@ class _WindowTotals:
         return self.table.read()
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.key).agg(*(F.max(name).alias(name) for name in rows.drop(*self.key).columns))
+        return rows.groupBy(*self.key).agg(
+            *(F.max(name).alias(name) for name in rows.drop(*self.key).columns)
+        )
 
 
 class DailyChanges(_WindowTotals):
@@ -58,13 +60,19 @@ class DailyChanges(_WindowTotals):
         facts = F.expr(f"""stack(2,
             change_id, change_type, received_at > changed_at + {LATE_AFTER}, NULL,
             NULL, NULL, NULL, {OBJECT_ID}) AS (change_id, change_type, is_late, object_id)""")
-        by_type = [F.count_if(F.col("change_type") == name).alias(f"n_{name}s") for name in CHANGE_TYPES]
+        by_type = [
+            F.count_if(F.col("change_type") == name).alias(f"n_{name}s") for name in CHANGE_TYPES
+        ]
         return (
             rows.where(is_valid())
             .select(utc_date("changed_at").alias("change_date"), "layer", facts)
             .dropDuplicates()
             .groupBy(*self.key)
-            .agg(*by_type, F.count("object_id").alias("n_objects"), F.count_if("is_late").alias("n_late"))
+            .agg(
+                *by_type,
+                F.count("object_id").alias("n_objects"),
+                F.count_if("is_late").alias("n_late"),
+            )
         )
 
 
