@@ -71,7 +71,7 @@ def test_files_of_a_layer_become_one_typed_table_with_full_names(spark, warehous
     files |= posts(
         "a/post", east, [["2.25", "brug", "007", "20200229"]] * 3, deleted=[2], announced=4
     )
-    report = Import(store_of(spark, new=files), [spec("new")], RENAMES).load(warehouse)
+    report = Import.prepare(store_of(spark, new=files), [spec("new")], RENAMES).load(warehouse)
     assert rows_of(report.drop("column_names")) == [("bgt", "post", 2, 6, 4, 1, 1, 4)]
 
     table = warehouse.read("bgt", "post")
@@ -124,7 +124,7 @@ def test_an_unfit_delivery_is_refused_by_name_and_a_fit_one_replaces_everything(
         new=posts("kept", rows=[[1]]) | posts("empty", rows=[]),
     )
     unfit = [spec("absent"), spec("zipped", is_zips=True), spec("partial"), spec("clashing")]
-    importer = Import(store, [spec("old"), *unfit, spec("new")], RENAMES)
+    importer = Import.prepare(store, [spec("old"), *unfit, spec("new")], RENAMES)
     assert [(r.reason, r.culprit) for r in map(importer.refusal, unfit)] == [
         ("no_files", "maps/absent"),
         ("faulty_archive", "zipped/sly.zip"),
@@ -148,7 +148,7 @@ def test_a_stopped_import_shows_nothing_and_repeats_no_finished_work(spark, ware
     store, progress = store_of(spark, new=files), str(tmp_path / "progress")
 
     def start(store=store, renames=RENAMES):
-        return Import(store, [spec("new")], renames, Run(spark, progress))
+        return Import.prepare(store, [spec("new")], renames, Run(spark, progress))
 
     written = {}
     for _ in range(2):
@@ -201,7 +201,9 @@ def test_a_folder_serves_as_a_store(spark, warehouse, tmp_path, tiny_limits):
         "object_name", "size_bytes"
     )
     assert dict(rows_of(listed)) == {name: len(content) for name, content in files.items()}
-    Import(store, [spec("loose", "one"), spec("zipped", "two", is_zips=True)], {}).load(warehouse)
+    Import.prepare(
+        store, [spec("loose", "one"), spec("zipped", "two", is_zips=True)], {}
+    ).load(warehouse)
     expected = [(n + 1, points((n, n)), n) for n in range(500)]
     assert (
         [sorted(rows_of(warehouse.read(name, "post"))) for name in ("one", "two")] == [expected] * 2

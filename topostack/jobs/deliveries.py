@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from topostack.functions import names
 from topostack.jobs.inputs import DEFAULT_DETAIL_SPEC, open_delivery, read_store
 from topostack.model import DETAIL_DATASET
-from topostack.operators import layers
+from topostack.operators import layer_schemas
 from topostack.session import scratch_folder
 from topostack.sources import archives, blobs, store
 from topostack.sources.delivery import fetch_members
@@ -78,13 +78,15 @@ def check_shapefiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_source_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per spec and layer, the records that the headers of its sound shapefiles announce."""
-    return layers.source_counts(open_delivery(spark, data_dir, headers_only=True).shapefiles())
+    return layer_schemas.source_counts(
+        open_delivery(spark, data_dir, headers_only=True).shapefiles()
+    )
 
 
 def layer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of each delivered layer, and how far its files agree on them."""
     delivery = open_delivery(spark, data_dir, headers_only=True, environment=DEFAULT_ENVIRONMENT)
-    fields = layers.layer_fields(delivery.shapefiles())
+    fields = layer_schemas.layer_fields(delivery.shapefiles())
     return fields.where(F.col("field_name").isNotNull()).select(
         "dataset",
         "layer",
@@ -100,5 +102,5 @@ def layer_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full name of every delivered large-scale column, and which names would clash."""
     delivery = open_delivery(spark, data_dir, headers_only=True, dataset=DETAIL_DATASET)
-    columns = layers.layer_columns(delivery.shapefiles(), read_renames(spark, data_dir))
+    columns = layer_schemas.layer_columns(delivery.shapefiles(), read_renames(spark, data_dir))
     return columns.select("spec_name", "layer", "source_name", "column_name", "clash")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topostack.model import DETAIL_DATASET
 from topostack.operators.level_views import Family
-from topostack.plans.views import valid_families
+from topostack.plans.families import valid_families
 from topostack.sources.delivery import Delivery
 from topostack.sources.layers import StackedLayers, loaded_layers
 from topostack.sources.sheet import read_workbook

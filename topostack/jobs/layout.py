@@ -10,6 +10,7 @@ from topostack.functions.geometry import centre, describe
 from topostack.model import ENVELOPE, GEOMETRY
 from topostack.operators import tiles
 from topostack.plans import extracts, layout, views
+from topostack.plans.families import valid_families
 from topostack.session import concurrently, scratch_folder
 from topostack.sources.layers import loaded_layers
 from topostack.sources.sheet import read_workbook
@@ -23,7 +24,7 @@ def optimize_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, sheet = Warehouse.in_scratch(spark), read_workbook(spark, data_dir)
     rewrites = [
         lambda: layout.adopt_layers(layers, warehouse),
-        lambda: views.write_views(layers, views.valid_families(sheet, layers), warehouse),
+        lambda: views.write_views(layers, valid_families(sheet, layers), warehouse),
     ]
     tables, level_views = concurrently(spark, lambda rewrite: rewrite(), rewrites)
     for dataset in {table.dataset for table in tables}:

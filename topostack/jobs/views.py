@@ -26,6 +26,7 @@ from topostack.model import (
 from topostack.operators import level_views
 from topostack.operators.level_views import Branch, Family
 from topostack.plans import views
+from topostack.plans.families import InvalidWorkbook, conformed_rows
 from topostack.sources.layers import StackedLayers, loaded_layers
 from topostack.sources.sheet import read_workbook
 from topostack.sources.specs import read_renames
@@ -128,7 +129,7 @@ def rebuild_level_views(spark: SparkSession, data_dir: str) -> DataFrame:
     for workbook, column in editions.items():
         try:
             views.build_views(read_workbook(spark, data_dir, workbook), layers, warehouse)
-        except views.InvalidWorkbook as refusal:
+        except InvalidWorkbook as refusal:
             log.warning("%s", refusal)
         snapshots.append(
             warehouse.summary().selectExpr("dataset", "name AS view_name", f"n_rows AS {column}")
@@ -145,5 +146,5 @@ def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project the layers as the faulty draft workbook asks, mending what can be mended."""
     layers = loaded_layers(detail_features(spark, data_dir), data_dir)
     sheet = read_workbook(spark, data_dir, "draft").where(F.lower("schema_name") == DETAIL_DATASET)
-    conformed = views.conformed_rows(sheet, layers, read_renames(spark, data_dir))
+    conformed = conformed_rows(sheet, layers, read_renames(spark, data_dir))
     return conformed.withColumn("wkb_hex", F.hex(GEOMETRY)).drop(GEOMETRY)

@@ -11,9 +11,7 @@ from topostack.sources.sheet import DEFAULT_WORKBOOK
 from topostack.sources.tables import detail_features, read_table
 
 
-def resolved_definitions(
-    spark: SparkSession, data_dir: str, workbook: str | None = None
-) -> DataFrame:
+def _resolved(spark: SparkSession, data_dir: str, workbook: str | None = None) -> DataFrame:
     """The definitions of one workbook, or of all, resolved against the loaded tables."""
     sheet = read_table(spark, data_dir, "view_sheet")
     if workbook is not None:
@@ -24,7 +22,7 @@ def resolved_definitions(
 
 def view_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every definition with its family and its place among the family's branches."""
-    return definitions.number_branches(resolved_definitions(spark, data_dir)).select(
+    return definitions.number_branches(_resolved(spark, data_dir)).select(
         "workbook",
         "row_no",
         "dataset",
@@ -39,32 +37,32 @@ def view_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The definitions whose table was not loaded; more than eight refuse a workbook."""
-    return definitions.missing_tables(resolved_definitions(spark, data_dir))
+    return definitions.missing_tables(_resolved(spark, data_dir))
 
 
 def missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that a definition needs but its table lacks."""
-    return definitions.missing_columns(resolved_definitions(spark, data_dir))
+    return definitions.missing_columns(_resolved(spark, data_dir))
 
 
 def check_view_arity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The definitions that list another number of attributes than the first of their kind."""
-    return definitions.arity_mismatches(resolved_definitions(spark, data_dir))
+    return definitions.arity_mismatches(_resolved(spark, data_dir))
 
 
 def view_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name and type that each view column would get, type conflicts included."""
-    return definitions.view_columns(resolved_definitions(spark, data_dir))
+    return definitions.view_columns(_resolved(spark, data_dir))
 
 
 def level_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each large-scale family's lowest and highest level; one without levels gets no views."""
-    resolved = resolved_definitions(spark, data_dir, DEFAULT_WORKBOOK)
+    resolved = _resolved(spark, data_dir, DEFAULT_WORKBOOK)
     large_scale = resolved.where(F.col("dataset") == DETAIL_DATASET)
     return level_views.level_ranges(large_scale, detail_features(spark, data_dir)).drop("dataset")
 
 
 def level_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run for views: every view that a build would make, with the source rows behind it."""
-    resolved = resolved_definitions(spark, data_dir, DEFAULT_WORKBOOK)
+    resolved = _resolved(spark, data_dir, DEFAULT_WORKBOOK)
     return level_views.level_spine(resolved, detail_features(spark, data_dir))

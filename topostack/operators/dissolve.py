@@ -25,6 +25,7 @@ from topostack.functions.geometry import (
 )
 from topostack.functions.grid import CURVE, with_curve_key
 from topostack.kernels import rings
+from topostack.kernels.borders import chained, outer_edges
 from topostack.kernels.planar import Edges
 from topostack.model import ENVELOPE, GEOMETRY, POLYGON
 from topostack.operators.components import component_labels
@@ -45,10 +46,10 @@ def _enclosed(borders: pa.Array) -> pa.Array:
     """The polygon that each list of weighted edges encloses."""
     *ends, weight = (column.to_numpy() for column in borders.flatten().flatten())
     rows = np.repeat(np.arange(len(borders)), borders.value_lengths())
-    row, outer = rings.outer_edges(Edges(rows, *ends), weight)
+    row, outer = outer_edges(Edges(rows, *ends), weight)
     in_metres = (outer.view(float) / _UNITS_PER_METRE).view(complex)
     per_row = np.split(in_metres, np.searchsorted(row, np.arange(1, len(borders))))
-    return pa.array((rings.multipolygon(rings.chained(own)) for own in per_row), pa.binary())
+    return pa.array((rings.multipolygon(chained(own)) for own in per_row), pa.binary())
 
 
 def _edges(areas: DataFrame) -> DataFrame:

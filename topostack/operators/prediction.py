@@ -103,7 +103,7 @@ def classify(rows: DataFrame, inputs: Sequence[Column], max_depth: int) -> DataF
             maxBins=64,
             minInstancesPerNode=2,
             featureSubsetStrategy="0.6",
-            seed=1
+            seed=1,
         )
         unknown, choice = forest.fit(training).transform(unknown), F.col("prediction").cast("int")
     return unknown.select(

@@ -7,11 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topostack.functions.names import quoted, renamed
+from topostack.functions.names import renamed
 from topostack.model import (
     DETAIL_DATASET,
     FEATURE_KEY,
-    GEOMETRY,
     REJECTS,
     SOURCE_GEOMETRY,
     TABLE,
@@ -19,15 +18,28 @@ from topostack.model import (
     Relation,
     stored_fields,
 )
-from topostack.operators.layers import with_id_offsets
+from topostack.plans.importing import ADDED_COLUMNS, stage_records
 from topostack.session import scratch_folder
-from topostack.sources import shapefiles
+from topostack.sources import cells
 from topostack.sources.delivery import Delivery
 from topostack.sources.specs import SourceSpec
 from topostack.storage import writer
 from topostack.storage.scratch import save
 from topostack.storage.warehouse import Warehouse
-from topostack.storage.writer import PART, Layout, Stage, Target
+from topostack.storage.writer import Layout, Target
+
+
+def _target(
+    dataset: str, layer: str, columns: Mapping[str, str], renames: Mapping[str, str]
+) -> Target:
+    added = {FEATURE_KEY: "BIGINT", SOURCE_GEOMETRY: "BINARY"}
+    types = {renames.get(name, name): data_type for name, data_type in added.items()} | columns
+    expressions = [ADDED_COLUMNS[name] for name in added]
+    for column, data_type in columns.items():
+        sources = [name for name in sorted({column, *renames}) if renames.get(name, name) == column]
+        expressions.append(cells.parsed_as(sources, data_type))
+    table = Relation(dataset, TABLE, layer, stored_fields(types.items()))
+    return Target(table, writer.part_name(0, layer), tuple(expressions))
 
 
 def load_layer(
@@ -43,35 +55,18 @@ def load_layer(
 
     The table has the key, the geometry and ``columns``, given by restored name and type, so its
     readers are safe from a supplier who adds, drops or retypes a field. A file in which two
-    fields restore to the same name is ambiguous and is left out.
+    fields restore to the same name is ambiguous and is left out. Views are not rebuilt.
     """
     renames = renames if spec.dataset == DETAIL_DATASET else {}
     field_names = F.array_distinct("fields.field_name")
     restored_names = F.array_distinct(F.transform(field_names, lambda name: renamed(name, renames)))
     delivery = Delivery.open(store, [spec], layer=layer)
     unambiguous = delivery.shapefiles().where(F.size(restored_names) == F.size(field_names))
-    records = shapefiles.read_records(
-        with_id_offsets(save(unambiguous).rows),
-        delivery.n_bytes,
-        ["shape_path", "id_offset", GEOMETRY, "outline", "cells"],
-    )
 
-    def source_names(column: str) -> list[str]:
-        return [name for name in {column, *renames} if renames.get(name, name) == column]
-
-    added = {FEATURE_KEY: "BIGINT", SOURCE_GEOMETRY: "BINARY"}
-    fields = stored_fields([*((renames.get(n, n), t) for n, t in added.items()), *columns.items()])
-    values = [shapefiles.cell_as(sorted(source_names(name)), columns[name]) for name in columns]
-    part = writer.part_name(0, layer)
-    target = Target(
-        Relation(spec.dataset, TABLE, layer, fields),
-        part,
-        ("id_offset + _record_no", quoted(GEOMETRY), *values)
-    )
-    good = records.where(shapefiles.is_good()).select("*", "outline.*", F.lit(part).alias(PART))
-    stage = Stage.write(
-        writer.with_helpers(good.drop("outline")), scratch_folder(warehouse.spark, "layer")
-    )
+    target = _target(spec.dataset, layer, columns, renames)
+    parts = {"layer_part": F.lit(target.part), "rejects_part": F.lit(REJECTS)}
+    routed = save(unambiguous).rows.withColumns(parts)
+    stage = stage_records(routed, delivery.n_bytes, scratch_folder(warehouse.spark, "layer"))
     (table,) = writer.write_targets(stage, [target], warehouse, layout)
 
     published = warehouse.relations(spec.dataset, [TABLE, VIEW, REJECTS])

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from topostack.functions import names, values
+from topostack.functions import names
 from topostack.limits import SPLIT_BYTES
 from topostack.session import ship_package, task_count
 from topostack.sources import blobs, shape_records
@@ -46,9 +46,8 @@ def _fields() -> Column:
     as_latin, as_windows = (
         names.sql_text(_DIFFERING_BYTES.decode(code, "replace")) for code in ("latin-1", "cp1252")
     )
-    letter, width, decimals = (
-        "string(substr(d, 12, 1))", _unsigned("d", 16, 1), _unsigned("d", 17, 1)
-    )
+    letter = "string(substr(d, 12, 1))"
+    width, decimals = _unsigned("d", 16, 1), _unsigned("d", 17, 1)
     return F.expr(f"""
         transform(
           slice(descriptors, 1, n_fields),
@@ -71,6 +70,7 @@ def _with_headers(assembled: DataFrame) -> DataFrame:
         {_has_shape_header("shp")} AND {_has_shape_header("shx")}
         AND {header_bytes} BETWEEN 32 AND dbf.n_bytes""")
     missing = F.concat_ws(",", *(F.when(F.col(part).isNull(), part) for part in REQUIRED_PARTS))
+    status = F.when(missing != "", MISSING_FILE).when(sound, SOUND).otherwise(BAD_HEADER)
     declared_crs = F.regexp_extract(F.make_valid_utf8(F.col("prj").cast("string")), '"([^"]*)"', 1)
     is_1252 = F.contains(F.col("cpg"), F.lit(b"1252"))
     when_sound = {
@@ -87,10 +87,7 @@ def _with_headers(assembled: DataFrame) -> DataFrame:
     return (
         assembled.select(
             "*",
-            F.when(missing != "", MISSING_FILE)
-            .when(sound, SOUND)
-            .otherwise(BAD_HEADER)
-            .alias("status"),
+            status.alias("status"),
             F.nullif(missing, F.lit("")).alias("missing"),
             F.when(is_1252, "cp1252").otherwise("utf-8").alias("encoding"),
             F.coalesce(declared_crs, F.lit("")).alias("declared_crs"),
@@ -158,7 +155,7 @@ def read_records(
 
     - ``geometrie``: little-endian WKB of a multi type;
     - ``outline``: its type, counts and envelope;
-    - ``cells``: a map from ``TYPE:field`` to unpadded text; see :func:`cell_value`.
+    - ``cells``: the attribute texts; see :mod:`topostack.sources.cells`.
 
     Splits that agree on the ``together`` expressions are decoded by the same task.
     """
@@ -181,48 +178,3 @@ def read_records(
     schema = StructType(splits.schema.fields[:-1] + shape_records.schema(decoded).fields)
     ship_package(spark)
     return splits.mapInArrow(partial(shape_records.decode_splits, wanted=decoded), schema)
-
-
-def _cell(field_name: str, file_type: str) -> str:
-    return f"cells[{names.sql_text(f'{file_type}:{field_name}')}]"
-
-
-def cell_value(field_name: str, file_types: Sequence[str], data_type: str) -> str:
-    """SQL for a field of ``cells``: parsed as its own file declares it, then widened."""
-    readings = [values.parsed(_cell(field_name, file_type), file_type) for file_type in file_types]
-    return f"coalesce({', '.join(f'CAST({reading} AS {data_type})' for reading in readings)})"
-
-
-def cell_as(field_names: Sequence[str], data_type: str) -> str:
-    """SQL for whichever of some fields a record has, parsed as a type of the caller's choosing."""
-    texts = [_cell(name, file_type) for name in field_names for file_type in values.FIELD_TYPES]
-    return values.parsed(f"coalesce({', '.join([*texts, 'string(NULL)'])})", data_type)
-
-
-def _typed_cell(key: str, text: str) -> str:
-    """SQL for an entry of ``cells`` as ``(field_name, data_type, value)``, the value as text."""
-    data_type = f"substring_index({key}, ':', 1)"
-    cases = [
-        f"WHEN '{t}' THEN {values.as_text(values.parsed(text, t), t)}" for t in values.FIELD_TYPES
-    ]
-    return f"""named_struct(
-        'field_name', substr({key}, instr({key}, ':') + 1),
-        'data_type', {data_type},
-        'value', CASE {data_type} {" ".join(cases)} END)"""
-
-
-def cell_texts() -> Column:
-    """The non-null values of ``cells`` as an array of ``(field_name, data_type, value)``."""
-    typed = f"transform(map_entries(cells), cell -> {_typed_cell('cell.key', 'cell.value')})"
-    return F.expr(f"filter({typed}, cell -> cell.value IS NOT NULL)")
-
-
-def explode_cells(records: DataFrame) -> DataFrame:
-    """One row per non-null value of ``cells``: its ``field_name``, ``data_type`` and ``value``."""
-    others = records.drop("cells").columns
-    return (
-        records.select(*others, F.explode("cells").alias("_key", "_text"))
-        .selectExpr(*others, f"{_typed_cell('_key', '_text')} AS cell")
-        .select(*others, "cell.*")
-        .where(F.col("value").isNotNull())
-    )

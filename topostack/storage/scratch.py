@@ -81,11 +81,13 @@ class Run:
     def finished(self, name: str) -> bool:
         return files.exists(self._marker(name))
 
+    def finish(self, name: str, result: Any = None) -> None:
+        files.write_json(self._marker(name), result)
+
     def step(self, name: str, work: Callable[[str], Any]) -> Any:
         """The JSON result of ``work``, which is given a new folder unless it already finished."""
         if not self.finished(name):
-            result = work(files.join(self.folder, files.unique_name(name)))
-            files.write_json(self._marker(name), result)
+            self.finish(name, work(files.join(self.folder, files.unique_name(name))))
         return files.read_json(self._marker(name))
 
     def table(self, name: str, build: Callable[[], DataFrame], **totals: Column) -> Saved:
