@@ -32,6 +32,9 @@ TINY_LIMITS = {
 def spark(tmp_path_factory):
     config = {
         "spark.driver.memory": "6g",
+        # Many small jobs finish sooner without the optimising compiler and with more cached code.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",

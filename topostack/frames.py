@@ -1,12 +1,13 @@
-"""Small DataFrame helpers: configuration in and out of Spark, and file work inside tasks."""
+"""Small DataFrame helpers: configuration in and out of Spark, and Python inside tasks."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
+from functools import reduce, wraps
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -41,6 +42,21 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def arrow_function(return_type: str) -> Callable[[Callable], Callable[..., Column]]:
+    """Turn a function of Arrow arrays into a function of columns."""
+
+    def decorate(kernel: Callable) -> Callable[..., Column]:
+        @wraps(kernel)
+        def call(*columns: Column | str) -> Column:
+            ship_package(SparkSession.active())
+            # Without this mark the optimizer copies the call into each filter on its result.
+            return F.arrow_udf(kernel, return_type).asNondeterministic()(*columns)
+
+        return call
+
+    return decorate
+
+
 def map_files(rows: DataFrame, work: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
     """Run ``work`` in tasks on rows that each stand for a file or folder.
 

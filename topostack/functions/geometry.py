@@ -8,16 +8,15 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Callable, Sequence
-from functools import wraps
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topostack.frames import arrow_function
 from topostack.kernels import planar, wkb
 from topostack.model import ENVELOPE, GEOMETRY, LINE, POINT, POLYGON, Rectangle
-from topostack.session import ship_package
 
 # The WKB type names, in the order of their codes 1 to 6.
 TYPE_NAMES = ("Point", "LineString", "Polygon", "MultiPoint", "MultiLineString", "MultiPolygon")
@@ -33,21 +32,6 @@ _EDGE = ("x1", "y1", "x2", "y2")
 _TRAPEZOID = ("xmin", "xmax", "lower_left", "lower_right", "upper_left", "upper_right")
 
 
-def arrow_function(return_type: str) -> Callable[[Callable], Callable[..., Column]]:
-    """Turn a function of Arrow arrays into a function of columns."""
-
-    def decorate(kernel: Callable) -> Callable[..., Column]:
-        @wraps(kernel)
-        def call(*columns: Column | str) -> Column:
-            ship_package(SparkSession.active())
-            # Without this mark the optimizer copies the call into each filter on its result.
-            return F.arrow_udf(kernel, return_type).asNondeterministic()(*columns)
-
-        return call
-
-    return decorate
-
-
 def _struct(columns: dict, absent: np.ndarray | None = None) -> pa.StructArray:
     mask = None if absent is None else pa.array(absent)
     return pa.StructArray.from_arrays(list(columns.values()), list(columns), mask=mask)

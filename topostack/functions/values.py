@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from topostack.functions.geometry import arrow_function
+from topostack.frames import arrow_function
 
 # From narrow to wide.
 NUMBER_TYPES = ("INT", "BIGINT", "DOUBLE")

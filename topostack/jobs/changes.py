@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import replace
 from datetime import UTC, datetime
 
@@ -15,11 +14,9 @@ from topostack.model import DETAIL_DATASET, GEOMETRY, LEVEL, OBJECT_KEY, SRID
 from topostack.operators import changes, registration
 from topostack.plans import views
 from topostack.sources.tables import read_table
-from topostack.storage.scratch import Saved, save
+from topostack.storage.scratch import Saved, save, scratch_table
 from topostack.storage.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 START_OF_2020 = datetime(2020, 1, 1, tzinfo=UTC)
 
 
@@ -47,10 +44,9 @@ def promote_to_multi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_feature_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the changes into the large-scale layers and write the result; invalid ones go aside."""
-    invalid = save(_feed(spark, data_dir).where(~changes.is_valid()).distinct())
-    log.info("%d invalid changes are kept aside", invalid.n_rows)
+    scratch_table(_feed(spark, data_dir).where(~changes.is_valid()).distinct(), "invalid-changes")
     features = read_table(spark, data_dir, "detail_features")
-    merged = save(changes.apply_changes(features, _latest(spark, data_dir)))
+    merged = scratch_table(changes.apply_changes(features, _latest(spark, data_dir)), "merged")
     return describe(merged.rows).select(
         "feature_id",
         *OBJECT_KEY,
@@ -74,7 +70,8 @@ def refresh_changed_views(spark: SparkSession, data_dir: str) -> DataFrame:
     touched = views.touched_views(
         moves.withColumns({"dataset": dataset, "lvl": F.col(LEVEL)}), families
     )
-    changed = save(changes.apply_changes(layers.rows, latest)).rows.withColumn("dataset", dataset)
+    merged = scratch_table(changes.apply_changes(layers.rows, latest), "merged")
+    changed = merged.rows.withColumn("dataset", dataset)
     views.refresh_views(replace(layers, rows=changed), families, touched, warehouse)
     after = warehouse.summary().selectExpr(
         "name AS view_name", "n_rows AS rows_after", "n_vertices AS vertices_after"
@@ -90,7 +87,7 @@ def stale_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the change feed as a history table, and list the period of each version."""
-    return save(changes.history(_feed(spark, data_dir))).rows.select(
+    return scratch_table(changes.history(_feed(spark, data_dir)), "history").rows.select(
         "change_id",
         *OBJECT_KEY,
         "version_no",

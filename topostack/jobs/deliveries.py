@@ -13,7 +13,7 @@ from topostack.session import scratch_folder
 from topostack.sources import archives, blobs, store
 from topostack.sources.delivery import fetch_members
 from topostack.sources.specs import DEFAULT_ENVIRONMENT, read_renames, read_specs
-from topostack.storage.scratch import Run, save
+from topostack.storage.scratch import Run, scratch_table
 from topostack.storage.staging import stage_files
 
 
@@ -51,14 +51,15 @@ def stage_loose_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the loose files of the default environment to a new folder per dataset."""
     delivery = open_delivery(spark, data_dir, environment=DEFAULT_ENVIRONMENT, is_zips=False)
     tree = delivery.files.select("dataset", "path", *blobs.COLUMNS)
-    return save(stage_files(tree, scratch_folder(spark, "staging"), delivery.n_bytes)).rows
+    staged = stage_files(tree, scratch_folder(spark, "staging"), delivery.n_bytes)
+    return scratch_table(staged, "staged-files").rows
 
 
 def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the large-scale archives into one new folder, later names overwriting earlier ones."""
     delivery = open_delivery(spark, data_dir, spec_name=DEFAULT_DETAIL_SPEC)
     staged = stage_files(delivery.tree(), scratch_folder(spark, "staging"), delivery.n_bytes)
-    return save(staged.select("path", "archive_name", "n_archives", "n_bytes", "md5")).rows
+    return scratch_table(staged.drop("spec_name", "dataset"), "staged-files").rows
 
 
 def check_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from topostack.operators import quality, topology
 from topostack.operators.definitions import definitions
 from topostack.sources.sheet import read_workbook
 from topostack.sources.tables import all_features, detail_features, overview_features, read_table
-from topostack.storage.scratch import save
+from topostack.storage.scratch import scratch_table
 
 
 def count_loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +24,8 @@ def count_loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the large-scale features without the copies that overlapping map sheets delivered."""
-    kept = save(quality.without_copies(read_table(spark, data_dir, "detail_features")))
-    return kept.rows.select("feature_id", *OBJECT_KEY, "n_copies")
+    kept = quality.without_copies(read_table(spark, data_dir, "detail_features"))
+    return scratch_table(kept, "deduplicated").rows.select("feature_id", *OBJECT_KEY, "n_copies")
 
 
 def check_geometries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,9 +24,9 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A stored table is broadcast only if it is within both of these.
+# A saved table is broadcast only if it is within both of these, uncompressed.
 BROADCAST_ROWS = Limit("spark.topostack.broadcastRows", 1_000_000)
-BROADCAST_BYTES = Limit("spark.topostack.broadcastBytes", 32 * MIB)
+BROADCAST_BYTES = Limit("spark.topostack.broadcastBytes", 96 * MIB)
 
 # A join or window key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.topostack.hotKeyRows", 20_000)

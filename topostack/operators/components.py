@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from topostack.limits import LINKS_PER_TASK
 from topostack.operators.joins import balanced_join
 from topostack.session import ship_package
-from topostack.storage.scratch import Saved, save
+from topostack.storage.scratch import Saved, save, scratch_table
 
 
 def _merge_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,7 +54,8 @@ def component_labels(links: DataFrame, attempt: int = 0) -> Saved:
     a constant factor each time, whatever its shape and its ids.
     """
     spark = links.sparkSession
-    stored = save(links)
+    # Unlike a checkpoint, a written table also resets the size estimates that each join inflates.
+    stored = scratch_table(links, "links")
     n_tasks = math.ceil(stored.n_rows / LINKS_PER_TASK.get(spark))
     # Ranges over both ends keep a node's links together, yet split those of a very busy node.
     both_ways = stored.rows.selectExpr("stack(2, a, b, b, a) AS (a, b)")

@@ -15,14 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topostack.functions.geometry import (
-    arrow_function,
-    claims_kind,
-    describe,
-    flaws,
-    paths,
-    segments,
-)
+from topostack.frames import arrow_function
+from topostack.functions.geometry import claims_kind, describe, flaws, paths, segments
 from topostack.functions.grid import CURVE, with_curve_key
 from topostack.kernels import rings
 from topostack.kernels.borders import chained, outer_edges

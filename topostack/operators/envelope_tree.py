@@ -20,6 +20,7 @@ from topostack.frames import union_all
 from topostack.functions.grid import CURVE, with_curve_key
 from topostack.model import ENVELOPE
 from topostack.operators.joins import balanced_join, fits_broadcast
+from topostack.session import shuffle_task_count
 from topostack.storage.scratch import Saved, save
 
 # The rectangle of a probe, named apart from the envelope of the rows that it looks for.
@@ -134,7 +135,7 @@ class EnvelopeTree:
         rather than its content.
         """
         all_match = F.expr("_zone_from = _zone_to") & window_meets("_core_")
-        frontier, settled = self._at_roots(probes), []
+        frontier, settled = self._at_roots(_spread(probes)), []
         for level in self.nodes:
             met = _children(frontier, level).where(_may_hold_matches())
             settled.append(met.where(all_match))
@@ -171,7 +172,7 @@ class EnvelopeTree:
                 .where(in_reach)
             )
 
-        frontier = self._at_roots(points.withColumn("_bound", F.lit(math.inf)))
+        frontier = self._at_roots(_spread(points).withColumn("_bound", F.lit(math.inf)))
         for level in self.nodes:
             frontier = _entered(frontier, closest(frontier, level))
         return closest(frontier, self.leaves).drop("_node", "_bound", "probe_zone")
@@ -206,6 +207,12 @@ def _node_levels(leaves: DataFrame, n_levels: int, sums: Sequence[str]) -> list[
     return [stored.part(is_level, stored.totals[name]) for name, is_level in at.items()]
 
 
+def _spread(probes: DataFrame) -> DataFrame:
+    """The distinct probes in many tasks; going by their bytes, Spark would use too few."""
+    n_tasks = shuffle_task_count(probes.sparkSession)
+    return probes.distinct().repartition(n_tasks, *probes.columns)
+
+
 def _may_hold_matches() -> Column:
     return F.expr("probe_zone BETWEEN _zone_from AND _zone_to") & window_meets()
 

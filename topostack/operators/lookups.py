@@ -68,7 +68,7 @@ def viewport_totals(log: DataFrame, view_rows: DataFrame) -> DataFrame:
         .withColumnsRenamed(dict(zip(ENVELOPE, WINDOW, strict=True)))
     )
     question, is_ok = ["probe_zone", *WINDOW], F.col("status") == "ok"
-    answers = tree.totals(requests.where(is_ok).select(question).distinct())
+    answers = tree.totals(requests.where(is_ok).select(question))
     totals = [F.when(is_ok, F.coalesce(name, F.lit(0))).alias(name) for name in tree.sums]
     return _answered(requests, answers, question).select("request_id", "status", *totals)
 
@@ -149,7 +149,7 @@ def nearest_labels(log: DataFrame, labels: DataFrame) -> DataFrame:
     distance = F.expr("hypot(xmin - x, ymin - y) AS distance_m")
     answers = (
         EnvelopeTree.build(positions)
-        .nearest(clicks.select("x", "y").distinct())
+        .nearest(clicks.select("x", "y"))
         .groupBy("x", "y")
         .agg(F.min(F.struct("label.*", distance)).alias("nearest"))
     )

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topostack.functions.geometry import arrow_function
+from topostack.frames import arrow_function
 from topostack.functions.grid import explode_tiles, tile_range
 from topostack.kernels import vector_tile, wkb
 from topostack.model import ENVELOPE, GEOMETRY
@@ -19,6 +19,7 @@ from topostack.storage.scratch import save
 
 TILE_KEY = ("dataset", "layer", "side_m", "tile_x", "tile_y")
 FEATURES_PER_PART = 5_000
+_OUTSIZED_TILES = 32
 
 
 @arrow_function("STRUCT<kind INT, commands BINARY>")
@@ -34,6 +35,19 @@ def _encoded(layer: pa.Array, features: pa.Array) -> pa.Array:
     return vector_tile.tile_messages(layer, features)
 
 
+def _in_tiles(features: DataFrame, sides: Sequence[int]) -> DataFrame:
+    """One row per feature, ``side_m`` and tile whose buffer its envelope meets.
+
+    The few outsized features are shuffled first, so that no task draws all their tiles alone.
+    """
+    side = F.col("side_m")
+    zoomed = features.withColumn("side_m", F.explode(F.lit(list(sides))))
+    ranges = zoomed.withColumns(tile_range(side, side * vector_tile.BUFFER / vector_tile.EXTENT))
+    is_outsized = F.expr("greatest(xmax - xmin, ymax - ymin)") > _OUTSIZED_TILES * min(sides)
+    outsized = explode_tiles(ranges.where(is_outsized), spread_by=["side_m", *ENVELOPE])
+    return explode_tiles(ranges.where(~is_outsized)).unionByName(outsized)
+
+
 def cut_tiles(
     features: DataFrame,
     sides: Sequence[int] = ZOOM_SIDES,
@@ -52,11 +66,7 @@ def cut_tiles(
         drawable.select("dataset", "layer", "attributes", GEOMETRY, *ENVELOPE).distinct()
     )
 
-    side = F.col("side_m")
-    zoomed = distinct.rows.withColumn("side_m", F.explode(F.lit(list(sides))))
-    placed = explode_tiles(
-        zoomed.withColumns(tile_range(side, side * vector_tile.BUFFER / vector_tile.EXTENT))
-    )
+    placed = _in_tiles(distinct.rows, sides)
     n_parts = F.ceil(F.count("*") / features_per_part).alias("n_parts")
     crowded = save(placed.groupBy(*TILE_KEY).agg(n_parts).where("n_parts > 1"))
 
@@ -65,7 +75,7 @@ def cut_tiles(
     return (
         balanced_join(placed, crowded, TILE_KEY, "left", spread_by=[GEOMETRY, "attributes"])
         .withColumn("part_no", part_no.cast("int"))
-        .withColumn("drawing", _drawing(GEOMETRY, "tile_x", "tile_y", side))
+        .withColumn("drawing", _drawing(GEOMETRY, "tile_x", "tile_y", "side_m"))
         .where(F.col("drawing.commands").isNotNull())
         .repartition(*TILE_KEY, "part_no")
         .groupBy(*TILE_KEY, "part_no")

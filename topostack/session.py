@@ -39,8 +39,8 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The URI of a new folder below ``spark.checkpoint.dir``.
+def scratch_root(spark: SparkSession) -> str:
+    """The URI of this application's folder below ``spark.checkpoint.dir``, ready for checkpoints.
 
     Only a local session may leave that setting out; it then gets a temporary folder.
     """
@@ -54,7 +54,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             if not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="topostack-"))
-        return files.join(context.getCheckpointDir(), files.unique_name(purpose))
+        return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The URI of a new folder in the shared scratch space."""
+    return files.join(scratch_root(spark), files.unique_name(purpose))
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -14,6 +14,11 @@ from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import BinaryIO
 
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from topostack.frames import arrow_function
 from topostack.storage import files
 
 COLUMNS = ("n_bytes", "content", "uri")
@@ -38,11 +43,27 @@ def chunks(source: BinaryIO) -> Iterator[bytes]:
 
 @dataclass(frozen=True)
 class BlobWriter:
-    """Makes blobs inside a task. Large files go to ``folder``, or nowhere if that is ``None``."""
+    """Makes blobs. Large files go to ``folder``, or nowhere if that is ``None``."""
 
     inline_bytes: int
     folder: str | None
 
+    def from_content(self, rows: DataFrame) -> DataFrame:
+        """Turn a ``content`` column into a blob. Only that of large files reaches Python."""
+
+        @arrow_function("STRING")
+        def copied(contents: pa.Array) -> pa.Array:
+            sources = (pa.BufferReader(c.as_buffer()) if c.is_valid else None for c in contents)
+            return pa.array([s and self.from_stream(s)["uri"] for s in sources], pa.string())
+
+        content = F.col("content")
+        is_large = F.length(content) > self.inline_bytes
+        uri = copied(F.when(is_large, content)) if self.folder else F.lit(None).cast("string")
+        kept = F.when(is_large, F.substring(content, 1, HEADER_BYTES)).otherwise(content)
+        return rows.withColumns(
+            {"n_bytes": F.length(content).cast("long"), "content": kept, "uri": uri}
+        )
+
     def from_uri(self, uri: str, n_bytes: int) -> dict:
         """A file that is already in shared storage; a large one stays where it is."""
         is_small = n_bytes <= self.inline_bytes

@@ -6,16 +6,13 @@ A store is a DataFrame with ``container``, ``object_name``, ``content_type``, ``
 
 from __future__ import annotations
 
-import io
-import operator
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topostack.frames import control_frame, map_files, union_all
-from topostack.functions import names
+from topostack.functions.names import folders_of, sql_text
 from topostack.session import task_count
 from topostack.sources import blobs
 from topostack.sources.specs import SourceSpec, specs_frame
@@ -79,7 +76,10 @@ def list_objects(store: DataFrame, specs: Sequence[SourceSpec]) -> DataFrame:
     """One row per spec and object under its prefix, with the ``verdict`` on taking it."""
     name = F.col("object_name")
     # Spelling the prefixes out lets the scan skip the rest of the store.
-    prefixes = [(F.col("container") == s.container) & name.startswith(s.source_path) for s in specs]
+    places = [(sql_text(spec.container), sql_text(spec.source_path)) for spec in specs]
+    prefixes = [
+        f"container = {where} AND startswith(object_name, {path})" for where, path in places
+    ]
     matches_filter = F.coalesce(F.exists("filters", lambda text: name.contains(text)), F.lit(False))
     verdict = (
         F.when(F.col("content_type") == DIRECTORY_MARKER, "directory")
@@ -88,7 +88,7 @@ def list_objects(store: DataFrame, specs: Sequence[SourceSpec]) -> DataFrame:
         .otherwise("selected")
     )
     return (
-        store.where(reduce(operator.or_, prefixes, F.lit(False)))
+        store.where(" OR ".join(prefixes) or "false")
         .join(F.broadcast(specs_frame(store.sparkSession, specs)), "container")
         .where(name.startswith(F.col("source_path")))
         .withColumn("verdict", verdict)
@@ -113,18 +113,17 @@ def count_selected(store: DataFrame, specs: Sequence[SourceSpec]) -> DataFrame:
 
 def fetch_objects(selected: DataFrame, writer: blobs.BlobWriter) -> DataFrame:
     """Selected objects as blobs; ``path`` is the name below the spec's folder, if it lies there."""
-
-    def fetch(row: dict) -> Iterator[dict]:
-        if "uri" in row:
-            yield row | writer.from_uri(row["uri"], row["size_bytes"])
-        else:
-            yield row | writer.from_stream(io.BytesIO(row["content"]))
-
-    rest = F.expr("substring(object_name, length(source_path) + 1)")
-    path = F.when(rest.startswith("/"), F.substr(rest, F.lit(2)))
-    source = "uri" if "uri" in selected.columns else "content"
-    wanted = selected.select(*ORIGIN_COLUMNS, path.alias("path"), "size_bytes", source)
-    return map_files(wanted, fetch, f"{ORIGIN_FIELDS}, path STRING, {blobs.FIELDS}")
+    rest = "substring(object_name, length(source_path) + 1)"
+    located = selected.selectExpr(
+        "*", f"IF(startswith({rest}, '/'), substr({rest}, 2), NULL) AS path"
+    )
+    if "uri" not in selected.columns:
+        return writer.from_content(located).select(*ORIGIN_COLUMNS, "path", *blobs.COLUMNS)
+    return map_files(
+        located.select(*ORIGIN_COLUMNS, "path", "size_bytes", "uri"),
+        lambda row: [row | writer.from_uri(row["uri"], row["size_bytes"])],
+        f"{ORIGIN_FIELDS}, path STRING, {blobs.FIELDS}",
+    )
 
 
 def folder_entries(store: DataFrame) -> DataFrame:
@@ -134,7 +133,7 @@ def folder_entries(store: DataFrame) -> DataFrame:
     # Each folder's entry for an object is the next deeper folder, or at last the object itself.
     entries = F.array_append(F.slice(folders, 2, F.size(folders)), name)
     return (
-        store.withColumn("folders", names.folders_of(name))
+        store.withColumn("folders", folders_of(name))
         .select("*", F.inline(F.arrays_zip(folders.alias("folder"), entries.alias("entry"))))
         .groupBy("container", "folder", "entry")
         .agg(

@@ -2,66 +2,95 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import add
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from topostack.session import scratch_folder
+from topostack.functions.names import quoted
+from topostack.session import scratch_folder, scratch_root
 from topostack.storage import files
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Saved:
-    """A written table with its measured size and the totals observed while writing it."""
+    """Stored rows with their measured size and the totals observed while storing them."""
 
     rows: DataFrame
-    n_rows: int
-    n_bytes: int
     totals: dict[str, Any]
 
+    @property
+    def n_rows(self) -> int:
+        return self.totals["n_rows"]
+
+    @property
+    def n_bytes(self) -> int:
+        """About what the rows take in memory, which compression would understate."""
+        return self.totals["n_bytes"]
+
     def narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> Saved:
-        """Fewer rows or columns of the table; its sizes remain upper bounds."""
+        """Fewer rows or columns; the sizes remain upper bounds."""
         return replace(self, rows=narrow(self.rows))
 
     def part(self, condition: Column, n_rows: int) -> Saved:
-        """The ``n_rows`` rows that meet a condition, of a table whose rows are equally wide."""
+        """The ``n_rows`` rows that meet a condition, where all rows are equally wide."""
         n_bytes = self.n_bytes * n_rows // max(self.n_rows, 1)
-        return Saved(self.rows.where(condition), n_rows, n_bytes, {})
+        return Saved(self.rows.where(condition), {"n_rows": n_rows, "n_bytes": n_bytes})
+
+
+def _width(value: str, data_type: DataType) -> str:
+    """SQL for about how many bytes a value takes in a row."""
+    match data_type:
+        case StringType() | BinaryType():
+            return f"8L + coalesce(octet_length({value}), 0)"
+        case StructType(fields=fields):
+            return " + ".join(_width(f"{value}.{quoted(f.name)}", f.dataType) for f in fields)
+        case ArrayType(elementType=item):
+            return f"8L + greatest(size({value}), 0) * ({_width(f'get({value}, 0)', item)})"
+    return "8L"
+
+
+def _observed(rows: DataFrame, totals: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    width = " + ".join(_width(quoted(field.name), field.dataType) for field in rows.schema)
+    totals = (
+        {"n_rows": F.expr("count(*)"), "n_bytes": F.expr(f"coalesce(sum({width}), 0)")} | totals
+    )
+    observation = Observation()
+    return rows.observe(observation, *(totals[name].alias(name) for name in totals)), observation
+
+
+def save(rows: DataFrame, **totals: Column) -> Saved:
+    """Compute rows once into a reliable checkpoint, and measure them on the way."""
+    scratch_root(rows.sparkSession)
+    observed, observation = _observed(rows, totals)
+    return Saved(observed.checkpoint(), observation.get)
 
 
 def write_table(rows: DataFrame, folder: str, **totals: Column) -> dict:
-    """Write rows to a new folder and return a JSON description for :func:`open_table`."""
-    observation = Observation()
-    measures = [total.alias(name) for name, total in totals.items()]
-    rows.observe(observation, F.count("*").alias("n_rows"), *measures).write.parquet(folder)
-    return {
-        "folder": folder,
-        "schema": rows.schema.jsonValue(),
-        "n_bytes": files.folder_bytes(folder),
-        "totals": observation.get,
-    }
+    """Write rows as Parquet to a new folder; returns a JSON description for :func:`open_table`."""
+    observed, observation = _observed(rows, totals)
+    observed.write.parquet(folder)
+    return {"folder": folder, "schema": rows.schema.toDDL(), "totals": observation.get}
 
 
 def open_table(spark: SparkSession, *parts: dict) -> Saved:
     """A written table, or several with one schema as a whole, their totals added up."""
-    schema = StructType.fromJson(parts[0]["schema"])
-    rows = spark.read.schema(schema).parquet(*(part["folder"] for part in parts))
-    totals = {
-        name: reduce(add, (part["totals"][name] for part in parts)) for name in parts[0]["totals"]
-    }
-    return Saved(rows, totals["n_rows"], sum(part["n_bytes"] for part in parts), totals)
+    rows = spark.read.schema(parts[0]["schema"]).parquet(*(part["folder"] for part in parts))
+    totals = {name: sum(part["totals"][name] for part in parts) for name in parts[0]["totals"]}
+    return Saved(rows, totals)
 
 
-def save(rows: DataFrame, **totals: Column) -> Saved:
-    """Compute rows once into the shared scratch space. This also cuts their lineage."""
-    spark = rows.sparkSession
-    return open_table(spark, write_table(rows, scratch_folder(spark, "saved"), **totals))
+def scratch_table(rows: DataFrame, name: str) -> Saved:
+    """Write rows as a Parquet table in the scratch space, log where, and read them back."""
+    table = write_table(rows, scratch_folder(rows.sparkSession, name))
+    log.info("wrote %d rows to %s", table["totals"]["n_rows"], table["folder"])
+    return open_table(rows.sparkSession, table)
 
 
 class Run:

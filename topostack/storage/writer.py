@@ -29,6 +29,10 @@ PART = "_part"
 # The columns of a table that are not prepared for equality lookups.
 NO_LOOKUP = ("id", GEOMETRY, SOURCE_GEOMETRY)
 
+# Values of these columns hardly ever repeat, so building a dictionary for them only costs time.
+_UNIQUE_VALUES = (GEOMETRY, SOURCE_GEOMETRY, CURVE, *(f"_bbox.{name}" for name in ENVELOPE))
+_NO_DICTIONARIES = {f"parquet.enable.dictionary#{column}": False for column in _UNIQUE_VALUES}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -77,11 +81,10 @@ class Stage:
 
     @classmethod
     def write(cls, rows: DataFrame, folder: str) -> Stage:
-        rows.write.partitionBy(PART).parquet(folder)
+        rows.write.options(**_NO_DICTIONARIES).partitionBy(PART).parquet(folder)
         counts = rows.sparkSession.read.schema(rows.schema).parquet(folder).groupBy(PART).count()
-        return cls(
-            folder, rows.schema.toDDL(), dict(sorted(collect_control(counts, "staged tables")))
-        )
+        part_rows = dict(sorted(collect_control(counts, "staged tables")))
+        return cls(folder, rows.schema.toDDL(), part_rows)
 
     def _folders(self, parts: Sequence[str]) -> list[str]:
         return [files.join(self.folder, f"{PART}={part}") for part in parts]
@@ -127,7 +130,7 @@ def write_sorted(
     Returns the new folder, relative to the warehouse. Ranges of the curve divide the work, so a
     part that holds most of the rows is spread like any other.
     """
-    options = {
+    options = _NO_DICTIONARIES | {
         "parquet.block.row.count.limit": layout.rows_per_group,
         "parquet.page.row.count.limit": layout.rows_per_page,
     }
