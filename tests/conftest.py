@@ -11,30 +11,17 @@ import os
 import pytest
 
 from tests.support.awkward import write_awkward_tables
+from tests.support.settings import tiny_settings
 from tests.support.tables import given_folder, load_tables
-from topostack import limits
 from topostack.session import build_session
 
 AWKWARD = "awkward"
 
-# So small that the test tables take the paths which otherwise only very large data takes.
-TINY_LIMITS = {
-    limits.BROADCAST_ROWS: 0,
-    limits.HOT_KEY_ROWS: 20,
-    limits.INLINE_BYTES: 1_000,
-    limits.SPLIT_BYTES: 8_000,
-    limits.FILE_BYTES: 20_000,
-    limits.LINKS_PER_TASK: 40,
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     config = {
         "spark.driver.memory": "6g",
-        # Many small jobs finish sooner without the optimising compiler and with more cached code.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
@@ -56,10 +43,5 @@ def tables(request, tmp_path_factory):
 
 @pytest.fixture
 def tiny_limits(spark):
-    settings = {limit.key: str(value) for limit, value in TINY_LIMITS.items()}
-    settings["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with tiny_settings(spark):
+        yield

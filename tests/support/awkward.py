@@ -328,3 +328,13 @@ def write_awkward_tables(folder):
     )
     tables["store_objects"] += _archives()
     return write_tables(folder, **tables)
+
+
+def write_refused_tables(folder):
+    """The smallest tables with a torn large-scale archive and a mistake in the current workbook."""
+    tables = {name: read_rows(given_folder("sf0.001"), name) for name in NAMES}
+    torn = {"Esri_Shape_totaal_torn-latest.zip": b"PK"}
+    tables["store_objects"] += deliveries.store_rows("BGT", "Topokaart/acceptatie", torn)
+    cells = {"schema_name": "bgt", "table_name": "BGT_PND_pand", "category": "a", "geotype": "b"}
+    tables["view_sheet"].append({"workbook": "current", "row_no": 99, "attrs": "height", **cells})
+    return write_tables(folder, **tables)

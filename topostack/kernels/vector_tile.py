@@ -42,6 +42,19 @@ def _clipped(shapes: Shapes, depth: np.ndarray) -> Shapes:
     return _with_vertices(shapes, np.repeat(shapes.vertex_path, emitted.sum(axis=1)), x, y)
 
 
+def clip_to_tiles(
+    shapes: Shapes, tile_x: np.ndarray, tile_y: np.ndarray, side: np.ndarray
+) -> Shapes:
+    """What lies of each row in its tile and the buffer around it. Rings may come out open."""
+    margin = BUFFER / EXTENT
+    for axis, tile in (("x", tile_x), ("y", tile_y)):
+        for border, inwards in ((tile - margin, 1), (tile + 1 + margin, -1)):
+            depth = inwards * (getattr(shapes, axis) - (border * side)[shapes.vertex_row])
+            if (depth < 0).any():
+                shapes = _clipped(shapes, depth)
+    return shapes
+
+
 def fit_to_tiles(
     shapes: Shapes, tile_x: np.ndarray, tile_y: np.ndarray, side: np.ndarray
 ) -> Shapes:
@@ -49,14 +62,10 @@ def fit_to_tiles(
 
     A line or ring that lies outside the tile, or shrinks to nothing at its scale, has no vertices.
     """
+    shapes = clip_to_tiles(shapes, tile_x, tile_y, side)
     row = shapes.vertex_row
     x, y = shapes.x / side[row] - tile_x[row], tile_y[row] + 1 - shapes.y / side[row]
-    shapes = replace(shapes, x=x * EXTENT, y=y * EXTENT)
-    for axis in "xy":
-        shapes = _clipped(shapes, getattr(shapes, axis) + BUFFER)
-        shapes = _clipped(shapes, EXTENT + BUFFER - getattr(shapes, axis))
-
-    shapes = replace(shapes, x=np.rint(shapes.x), y=np.rint(shapes.y))
+    shapes = replace(shapes, x=np.rint(x * EXTENT), y=np.rint(y * EXTENT))
     following, kind = shapes.successor, shapes.kind[shapes.path_row]
     ends_line = (following <= np.arange(len(following))) & (kind[shapes.vertex_path] != POLYGON)
     moves_on = (shapes.x != shapes.x[following]) | (shapes.y != shapes.y[following])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -11,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topostack.limits import LINKS_PER_TASK
+from topostack.limits import HOT_KEY_ROWS, LINKS_PER_TASK
 from topostack.operators.joins import balanced_join
-from topostack.session import ship_package
+from topostack.session import ship_package, task_count
 from topostack.storage.scratch import Saved, save, scratch_table
 
 
@@ -51,22 +50,23 @@ def component_labels(links: DataFrame, attempt: int = 0) -> Saved:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Tasks of bounded size each
     merge the links they hold, every node takes the lowest-ranked label it was offered, and the
     links between different labels are contracted again. Fresh random ranks shrink the graph by
-    a constant factor each time, whatever its shape and its ids.
+    a constant factor each time, whatever its shape and its ids, until a small remnant is left.
     """
     spark = links.sparkSession
     # Unlike a checkpoint, a written table also resets the size estimates that each join inflates.
     stored = scratch_table(links, "links")
-    n_tasks = math.ceil(stored.n_rows / LINKS_PER_TASK.get(spark))
+    is_remnant = stored.n_rows <= HOT_KEY_ROWS.get(spark)
+    n_tasks = 1 if is_remnant else task_count(spark, stored.n_rows, LINKS_PER_TASK.get(spark))
     # Ranges over both ends keep a node's links together, yet split those of a very busy node.
     both_ways = stored.rows.selectExpr("stack(2, a, b, b, a) AS (a, b)")
     rank = partial(F.xxhash64, F.lit(attempt))
     ship_package(spark)
     offers = (
-        both_ways.repartitionByRange(max(n_tasks, 1), "a", "b")
+        both_ways.repartitionByRange(n_tasks, "a", "b")
         .withColumns({"rank_a": rank("a"), "rank_b": rank("b")})
         .mapInArrow(_merge_links, "node BIGINT, label BIGINT")
     )
-    if n_tasks <= 1:
+    if n_tasks == 1:
         return save(offers)
 
     labels = save(offers.groupBy("node").agg(F.min_by("label", rank("label")).alias("label")))

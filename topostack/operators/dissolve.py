@@ -58,11 +58,8 @@ def _edges(areas: DataFrame) -> DataFrame:
     return (
         areas.select("area_no", paths(GEOMETRY).alias("rings"))
         .select("area_no", F.explode("rings").alias("ring"))
-        .select(
-            "area_no",
-            F.expr("(ring.area > 0) = ring.is_hole AS area_on_right"),
-            F.inline(segments(closed)),
-        )
+        .withColumn("area_on_right", F.expr("(ring.area > 0) = ring.is_hole"))
+        .select("area_no", "area_on_right", F.inline(segments(closed)))
         .selectExpr("area_no", "area_on_right", *snapped)
         .where("x1 != x2 OR y1 != y2")
         .withColumn("is_steep", F.expr("abs(y2 - y1) > abs(x2 - x1)"))

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topostack.frames import arrow_function
-from topostack.functions.grid import explode_tiles, tile_range
+from topostack.frames import arrow_function, union_all
+from topostack.functions.grid import TILE_RANGE, explode_tiles, tile_range
 from topostack.kernels import vector_tile, wkb
+from topostack.limits import MIB
 from topostack.model import ENVELOPE, GEOMETRY
 from topostack.operators.joins import balanced_join
 from topostack.operators.tiles import ZOOM_SIDES
@@ -19,7 +22,18 @@ from topostack.storage.scratch import save
 
 TILE_KEY = ("dataset", "layer", "side_m", "tile_x", "tile_y")
 FEATURES_PER_PART = 5_000
-_OUTSIZED_TILES = 32
+
+# A feature is outsized if a copy of it for each of its smallest tiles would take this much.
+_OUTSIZED_BYTES = MIB
+_CONTENT = ("dataset", "layer", "attributes", GEOMETRY)
+
+
+@arrow_function("BINARY")
+def _clipped(geometry: pa.Array, tile_x: pa.Array, tile_y: pa.Array, side: pa.Array) -> pa.Array:
+    tiles = (column.to_numpy() for column in (tile_x, tile_y, side))
+    shapes = vector_tile.clip_to_tiles(wkb.decode(geometry), *tiles)
+    remains = np.bincount(shapes.vertex_row, minlength=len(shapes)) > 0
+    return pc.if_else(remains, wkb.encode(shapes), None)
 
 
 @arrow_function("STRUCT<kind INT, commands BINARY>")
@@ -35,17 +49,33 @@ def _encoded(layer: pa.Array, features: pa.Array) -> pa.Array:
     return vector_tile.tile_messages(layer, features)
 
 
-def _in_tiles(features: DataFrame, sides: Sequence[int]) -> DataFrame:
-    """One row per feature, ``side_m`` and tile whose buffer its envelope meets.
+def _buffered_range(side: Column | int) -> dict[str, Column]:
+    return tile_range(side, side * vector_tile.BUFFER / vector_tile.EXTENT)
 
-    The few outsized features are shuffled first, so that no task draws all their tiles alone.
-    """
-    side = F.col("side_m")
+
+def _copied_to_tiles(features: DataFrame, sides: Sequence[int]) -> DataFrame:
+    """Each feature, whole, once per ``side_m`` and tile whose buffer its envelope meets."""
     zoomed = features.withColumn("side_m", F.explode(F.lit(list(sides))))
-    ranges = zoomed.withColumns(tile_range(side, side * vector_tile.BUFFER / vector_tile.EXTENT))
-    is_outsized = F.expr("greatest(xmax - xmin, ymax - ymin)") > _OUTSIZED_TILES * min(sides)
-    outsized = explode_tiles(ranges.where(is_outsized), spread_by=["side_m", *ENVELOPE])
-    return explode_tiles(ranges.where(~is_outsized)).unionByName(outsized)
+    return explode_tiles(zoomed.withColumns(_buffered_range(F.col("side_m")))).drop(*ENVELOPE)
+
+
+def _clipped_to_tiles(features: DataFrame, sides: Sequence[int]) -> Iterator[DataFrame]:
+    """Per zoom step, the parts of features in each tile, cut from those of the step before.
+
+    A river or a province then costs its vertices once per step rather than once per tile, and
+    the tiles inside its envelope that it never reaches are not visited.
+    """
+    largest_first = sorted(sides, reverse=True)
+    ranges = features.withColumns(_buffered_range(largest_first[0])).drop(*ENVELOPE)
+    for side, smaller in zip_longest(largest_first, largest_first[1:]):
+        tiles = explode_tiles(ranges, spread_by=["y_from"]).withColumn("side_m", F.lit(side))
+        inside = _clipped(GEOMETRY, "tile_x", "tile_y", "side_m")
+        parts = save(tiles.withColumn(GEOMETRY, inside).dropna(subset=[GEOMETRY])).rows
+        yield parts
+        if smaller:
+            first = [F.col(f"tile_{axis}") * (side // smaller) for axis in "xy"]
+            last = [tile + side // smaller - 1 for tile in first]
+            ranges = parts.withColumns(dict(zip(TILE_RANGE, first + last)))
 
 
 def cut_tiles(
@@ -56,17 +86,22 @@ def cut_tiles(
     """One encoded vector ``tile`` per layer, zoom step, tile and ``part_no``.
 
     ``features`` has ``dataset``, ``layer``, ``attributes`` as ``(name, value)`` texts, and the
-    geometry with its envelope. Equal features are drawn once. A crowded tile comes in parts of
-    about ``features_per_part``, so nothing is left out and no task holds a whole city. Tiles of
-    this format can be concatenated: a server joins the parts and layers that a client asks for.
+    geometry with its envelope. Equal features are drawn once. Each side must divide the next.
+
+    A crowded tile comes in parts of about ``features_per_part``, so nothing is left out and no
+    task holds a whole city. Tiles of this format can be concatenated: a server joins the parts
+    and layers that a client asks for.
     """
     filled = F.filter("attributes", lambda attribute: attribute.value.isNotNull())
     drawable = features.dropna(subset=[GEOMETRY]).withColumn("attributes", filled)
-    distinct = save(
-        drawable.select("dataset", "layer", "attributes", GEOMETRY, *ENVELOPE).distinct()
-    )
-
-    placed = _in_tiles(distinct.rows, sides)
+    n_tiles = F.expr(f"((xmax - xmin) / {min(sides)} + 1) * ((ymax - ymin) / {min(sides)} + 1)")
+    is_outsized = n_tiles * F.length(GEOMETRY) > _OUTSIZED_BYTES
+    distinct = drawable.select(*_CONTENT, *ENVELOPE).distinct()
+    stored = save(distinct, n_outsized=F.count_if(is_outsized))
+
+    placed = _copied_to_tiles(stored.rows.where(~is_outsized), sides)
+    if stored.totals["n_outsized"]:
+        placed = union_all([placed, *_clipped_to_tiles(stored.rows.where(is_outsized), sides)])
     n_parts = F.ceil(F.count("*") / features_per_part).alias("n_parts")
     crowded = save(placed.groupBy(*TILE_KEY).agg(n_parts).where("n_parts > 1"))
 

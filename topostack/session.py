@@ -32,6 +32,7 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         **(config or {}),
     }

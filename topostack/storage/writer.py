@@ -25,6 +25,7 @@ from topostack.storage import files
 from topostack.storage.warehouse import HELPERS, Warehouse
 
 PART = "_part"
+_MIN_GROUPS = 16
 
 # The columns of a table that are not prepared for equality lookups.
 NO_LOOKUP = ("id", GEOMETRY, SOURCE_GEOMETRY)
@@ -45,6 +46,19 @@ class Layout:
     rows_per_group: int = 50_000
     rows_per_page: int = 1_000
 
+    def parquet_options(self, relation: Relation, n_rows: int) -> dict[str, object]:
+        """Writer options for a relation. A small one gets smaller groups, to have some to skip."""
+        group_rows = min(max(n_rows // _MIN_GROUPS, self.rows_per_page), self.rows_per_group)
+        options = {
+            "parquet.block.row.count.limit": group_rows,
+            "parquet.page.row.count.limit": self.rows_per_page,
+        }
+        for name in lookup_columns(relation):
+            column = relation.field(name).stored_as
+            options[f"parquet.bloom.filter.enabled#{column}"] = True
+            options[f"parquet.bloom.filter.expected.ndv#{column}"] = group_rows
+        return _NO_DICTIONARIES | options
+
 
 def part_name(number: int, name: str) -> str:
     """A folder name that is safe everywhere, unique by ``number`` and still recognisable."""
@@ -123,29 +137,20 @@ def lookup_columns(relation: Relation) -> tuple[str, ...]:
 
 
 def write_sorted(
-    rows: DataFrame, n_files: int, like: Relation, warehouse: Warehouse, layout: Layout
+    rows: DataFrame, n_files: int, options: dict[str, object], warehouse: Warehouse, dataset: str
 ) -> str:
-    """Write the parts of ``rows``, which all have the fields of ``like``, in curve order.
+    """Write the parts of ``rows`` in curve order; returns the new folder within the warehouse.
 
-    Returns the new folder, relative to the warehouse. Ranges of the curve divide the work, so a
-    part that holds most of the rows is spread like any other.
+    Ranges of the curve divide the work, so a part that holds most of the rows is spread like any
+    other. Rows that fit one file need no shuffle.
     """
-    options = _NO_DICTIONARIES | {
-        "parquet.block.row.count.limit": layout.rows_per_group,
-        "parquet.page.row.count.limit": layout.rows_per_page,
-    }
-    for name in lookup_columns(like):
-        column = like.field(name).stored_as
-        options[f"parquet.bloom.filter.enabled#{column}"] = True
-        options[f"parquet.bloom.filter.expected.ndv#{column}"] = layout.rows_per_group
-
     order = [PART, F.asc_nulls_last(CURVE)]
     if n_files > 1:
         # The hash lets a range border fall between rows that lie on the same spot.
         rows = rows.repartitionByRange(n_files, *order, F.xxhash64(*map(quoted, rows.columns)))
     else:
         rows = rows.coalesce(n_files)
-    folder = files.join(like.dataset, files.unique_name("data"))
+    folder = files.join(dataset, files.unique_name("data"))
     writer = rows.sortWithinPartitions(*order).drop(CURVE).write.options(**options)
     writer.partitionBy(PART).parquet(files.join(warehouse.root, folder))
     return folder
@@ -168,12 +173,12 @@ def batches_of(stage: Stage, targets: Sequence[Target]) -> list[list[Target]]:
 
 
 def write_batch(stage: Stage, batch: Sequence[Target], warehouse: Warehouse, layout: Layout) -> str:
-    parts = [target.part for target in batch]
-    rows = stage.read(warehouse.spark, parts).selectExpr(
-        *batch[0].select_list, *HELPERS, PART, CURVE
-    )
-    n_files = stage.file_count(warehouse.spark, parts, layout)
-    return write_sorted(rows, n_files, batch[0].relation, warehouse, layout)
+    """Type, sort and write the targets of one batch; returns their folder."""
+    spark, first, parts = warehouse.spark, batch[0], [target.part for target in batch]
+    rows = stage.read(spark, parts).selectExpr(*first.select_list, *HELPERS, PART, CURVE)
+    options = layout.parquet_options(first.relation, max(stage.part_rows[part] for part in parts))
+    n_files = stage.file_count(spark, parts, layout)
+    return write_sorted(rows, n_files, options, warehouse, first.relation.dataset)
 
 
 def placed_targets(
