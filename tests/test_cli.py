@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 
 from tests.support.tables import given_folder
-from topostack import cli
+from topostack import cli, jobs
+from topostack.jobs import __main__ as job_cli
 from topostack.model import TABLE, VIEW
 from topostack.storage.warehouse import Warehouse
 
@@ -67,7 +68,18 @@ def test_a_refused_workbook_gives_a_failing_exit_code(build, tmp_path_factory):
     assert build("views", "--sheet", str(sheet)) == 1
 
 
+def test_a_mistyped_dataset_is_an_error(build):
+    with pytest.raises(ValueError, match="no source spec for kbk11"):
+        build("full", "--dataset", "kbk11")
+
+
 def test_a_mode_names_the_options_that_it_lacks(capsys):
     with pytest.raises(SystemExit):
         cli.parse_arguments(["views", "--warehouse", "somewhere"])
     assert "mode views needs --sheet" in capsys.readouterr().err
+
+
+def test_any_job_can_be_run_by_name(spark, tmp_path):
+    job_cli.main(["missing_tables", given_folder("sf0.001"), "--output", str(tmp_path / "out")])
+    assert "workbook_refused" in spark.read.parquet(str(tmp_path / "out")).columns
+    assert len(job_cli.overview().splitlines()) == len(jobs.by_name())

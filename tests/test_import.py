@@ -139,6 +139,8 @@ def test_an_unfit_delivery_is_refused_by_name_and_a_fit_one_replaces_everything(
     importer.load(warehouse, [spec("new")])
     assert published_rows(warehouse) == {("bgt", "kept"): 1, ("bgt", "empty"): 0}
     assert still_reading.count() == 2
+    (unused,) = warehouse.unused_folders("bgt")
+    assert Path(unused).name in still_reading.inputFiles()[0]
 
 
 def test_a_stopped_import_shows_nothing_and_repeats_no_finished_work(spark, warehouse, tmp_path):

@@ -1,4 +1,4 @@
-"""Predictions are judged on held-out features, against always guessing the commonest label."""
+"""Predictions are scored on held-out features, against always guessing the commonest label."""
 
 from __future__ import annotations
 

@@ -59,7 +59,8 @@ def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the large-scale archives into one new folder, later names overwriting earlier ones."""
     delivery = open_delivery(spark, data_dir, spec_name=DEFAULT_DETAIL_SPEC)
     staged = stage_files(delivery.tree(), scratch_folder(spark, "staging"), delivery.n_bytes)
-    return scratch_table(staged.drop("spec_name", "dataset"), "staged-files").rows
+    listed = staged.select("path", "archive_name", "n_archives", "n_bytes", "md5")
+    return scratch_table(listed, "staged-files").rows
 
 
 def check_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from topostack.operators.joins import balanced_join
 from topostack.operators.ordering import OrderedGroups
 from topostack.storage.scratch import Saved
 
-INSERT, UPDATE, DELETE = CHANGE_TYPES = ("insert", "update", "delete")
+DELETE = "delete"
+CHANGE_TYPES = ("insert", "update", DELETE)
 
 # The columns that a change sets, and the order in which an object's changes take effect.
 NEW_VALUES = ("bronhouder", LEVEL, "bgt_status", GEOMETRY)

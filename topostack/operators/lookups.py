@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topostack.functions.geometry import claims_kind, paths
+from topostack.functions.geometry import centre, claims_kind, paths
 from topostack.functions.grid import tile_of
 from topostack.functions.names import level_view_name
 from topostack.model import ENVELOPE, GEOMETRY, LEVEL, POINT, POLYGON
@@ -30,9 +30,8 @@ def map_views(log: DataFrame) -> DataFrame:
 
 
 def _requests(log: DataFrame, request_type: str, *columns: str) -> DataFrame:
-    return (
-        log.where(F.col("request_type") == request_type).select("request_id", *columns).distinct()
-    )
+    of_type = log.where(F.col("request_type") == request_type)
+    return of_type.select("request_id", *columns).distinct()
 
 
 def _answered(requests: DataFrame, answers: DataFrame, question: list[str]) -> DataFrame:
@@ -49,9 +48,7 @@ def viewport_totals(log: DataFrame, view_rows: DataFrame) -> DataFrame:
         .withColumn("view_name", level_view_name(F.col("family"), F.col("lvl")))
         .withColumn("zone", F.monotonically_increasing_id())
     )
-    zoned = balanced_join(
-        boxes.dropna(subset=["xmin"]), views, ["family", "lvl"], spread_by=ENVELOPE
-    )
+    zoned = balanced_join(boxes.dropna(), views, ["family", "lvl"], spread_by=ENVELOPE)
     counted = zoned.select("zone", *ENVELOPE, F.lit(1).cast("long").alias("n_rows"), "n_bytes")
     tree = EnvelopeTree.build(counted, sums=["n_rows", "n_bytes"])
 
@@ -100,13 +97,8 @@ def attribute_matches(log: DataFrame, features: DataFrame) -> DataFrame:
     return (
         _answered(requests, answers, question)
         .fillna(0, ["n_features", "n_layers"])
-        .select(
-            "request_id",
-            is_known.alias("known_column"),
-            "n_features",
-            "n_layers",
-            "first_feature_id",
-        )
+        .withColumn("known_column", is_known)
+        .select("request_id", "known_column", "n_features", "n_layers", "first_feature_id")
     )
 
 
@@ -162,13 +154,7 @@ def hot_tiles(log: DataFrame, side: int = 500, one_in: int = 1_000) -> DataFrame
     The counts are exact. There are far fewer tiles than requests and each task adds up its own
     before the shuffle, so a sketch would save little.
     """
-    midpoints = map_views(log).selectExpr(
-        "view_name", "(xmin + xmax) / 2 AS x", "(ymin + ymax) / 2 AS y"
-    )
-    counts = (
-        midpoints.withColumns(tile_of("x", "y", side))
-        .groupBy("view_name", "tile_x", "tile_y")
-        .count()
-    )
+    placed = map_views(log).withColumns(centre()).withColumns(tile_of("x", "y", side))
+    counts = placed.groupBy("view_name", "tile_x", "tile_y").count()
     total = counts.agg(F.sum("count")).scalar()
     return counts.where(F.col("count") * one_in >= total).withColumnRenamed("count", "n_requests")

@@ -52,9 +52,7 @@ def same_level_overlaps(features: DataFrame) -> DataFrame:
     is_current = F.col("eindregistratie").isNull() & F.col("objecteindtijd").isNull()
     polygons = features.where(is_current & F.col(LEVEL).isNotNull() & claims_kind(POLYGON))
     polygons = polygons.withColumn("shape", fingerprint(GEOMETRY, LEVEL, OBJECT_ID))
-    shapes = polygons.select(
-        "shape", F.col(LEVEL).alias("zone"), F.col(OBJECT_ID).alias("owner"), GEOMETRY
-    )
+    shapes = polygons.selectExpr("shape", f"{LEVEL} AS zone", f"{OBJECT_ID} AS owner", GEOMETRY)
     overlaps = overlap_areas(shapes.distinct()).where(F.col("overlap_area") > SLIVER_AREA)
 
     members = _features_of_shapes(polygons)
@@ -142,19 +140,14 @@ def uncovered_buildings(buildings: DataFrame, blocks: DataFrame, side: int = 250
     """The tiles with buildings whose centre no block covers, with their number and area."""
     measured = of_kind(buildings, POLYGON, measures).withColumns(centre())
     located = save(measured.select("feature_id", "area_m2", "x", "y")).rows
-    shapes = blocks.where(claims_kind(POLYGON)).select(
-        fingerprint(GEOMETRY).alias("shape"), GEOMETRY
-    )
+    polygons = blocks.where(claims_kind(POLYGON))
+    shapes = polygons.select(fingerprint(GEOMETRY).alias("shape"), GEOMETRY).distinct()
     centres = located.select("x", "y").distinct().select("*", point_segment())
-    covered = covering_polygons(centres, shapes.distinct()).select(
-        "x", "y", F.lit(True).alias("covered")
-    )
+    covered = save(covering_polygons(centres, shapes).groupBy("x", "y").count())
 
-    is_missing = F.col("covered").isNull()
+    is_missing = F.col("count").isNull()
     return (
-        balanced_join(
-            located, save(covered.distinct()), ["x", "y"], "left", spread_by=["feature_id"]
-        )
+        balanced_join(located, covered, ["x", "y"], "left", spread_by=["feature_id"])
         .withColumns(tile_of("x", "y", side))
         .groupBy("tile_x", "tile_y")
         .agg(

@@ -101,17 +101,11 @@ class Delivery:
     def tree(self) -> DataFrame:
         """One blob per spec and path, with the archive that wins and the number that hold it."""
         place = ["spec_name", "dataset", "path"]
-        return (
-            self.files.groupBy(*place, "object_name")
-            .agg(F.max_by(F.struct(*blobs.COLUMNS), "member_no").alias("blob"))
-            .groupBy(*place)
-            .agg(
-                F.max("object_name").alias("archive_name"),
-                F.count("*").alias("n_archives"),
-                F.max_by("blob", "object_name").alias("blob"),
-            )
-            .select(*place, "archive_name", "n_archives", "blob.*")
-        )
+        copy = F.struct(F.col("object_name").alias("archive_name"), *blobs.COLUMNS)
+        copies = self.files.groupBy(place)
+        winners = copies.agg(F.max_by(copy, shapefiles.precedence()).alias("winner"))
+        counts = copies.agg(F.count_distinct("object_name").alias("n_archives"))
+        return winners.join(counts, place).select(*place, "n_archives", "winner.*")
 
     def shapefiles(self) -> DataFrame:
         """One row per shapefile, sound or not."""

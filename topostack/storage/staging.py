@@ -16,21 +16,21 @@ from topostack.session import task_count
 from topostack.sources import blobs
 from topostack.storage import files
 
+# Within a path: a percent sign at either end of a segment, and an empty, "." or ".." segment.
+_OUTER_PERCENT = r"(?<![^/])%|%(?![^/])"
+_NAMELESS_SEGMENT = r"(?<![^/])\.{0,2}(?![^/])"
+
 
 def _targets(tree: DataFrame) -> DataFrame:
     """Add ``target``, the place of each file below the staging folder.
 
-    It is ``dataset/path``, but object names allow what folders do not. A ``%`` is put before
-    an empty, ``.`` or ``..`` segment, and after a file whose name is also that of a folder. A
-    ``%`` that was already at either end of a segment is written ``%25``, so no two files meet.
+    It is ``dataset/path``, but object names allow what folders do not. A segment such as ``..``
+    becomes ``%.._``, and a file that shares its name with a folder gets a ``%`` at the end. Other
+    percent signs in those places are written ``%25``, so no two files meet.
     """
-    marked = F.regexp_replace(F.concat_ws("/", "dataset", "path"), r"(?<![^/])%|%(?![^/])", "%25")
-    placed = tree.withColumn(
-        "target", F.regexp_replace(marked, r"(?<![^/])\.{0,2}(?![^/])", "%$0_")
-    )
-    folders = (
-        placed.select(F.explode(names.folders_of(F.col("target"))).alias("folder")).distinct()
-    )
+    escaped = F.regexp_replace(F.concat_ws("/", "dataset", "path"), _OUTER_PERCENT, "%25")
+    placed = tree.withColumn("target", F.regexp_replace(escaped, _NAMELESS_SEGMENT, "%$0_"))
+    folders = placed.select(F.explode(names.folders_of(F.col("target"))).alias("folder")).distinct()
     return (
         placed.join(folders, F.concat("target", F.lit("/")) == F.col("folder"), "left")
         .withColumn("target", F.concat_ws("", "target", F.when(F.col("folder").isNotNull(), "%")))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from topostack.frames import control_frame
 from topostack.functions.geometry import ENVELOPE_FIELDS, envelope_meets, joint_envelope
 from topostack.functions.names import quoted
-from topostack.model import SRID, TABLE, VIEW, Rectangle, Relation
+from topostack.model import REJECTS, SRID, TABLE, VIEW, Rectangle, Relation
 from topostack.session import scratch_folder
 from topostack.storage import files, versions
 
@@ -72,6 +72,19 @@ class Warehouse:
         catalog = {"srid": SRID, "relations": [asdict(relation) for relation in relations]}
         versions.commit(files.join(self.root, dataset), catalog)
 
+    def unused_folders(self, dataset: str) -> list[str]:
+        """The data folders that nothing published points into: old editions and failed attempts.
+
+        They can be expired once no build is running and no query still reads an old edition.
+        """
+        relations = self.relations(dataset, [TABLE, VIEW, REJECTS])
+        used = {relation.folder.split("/")[-2] for relation in relations if relation.folder}
+        folder = files.join(self.root, dataset)
+        found = {entry.base_name for entry in files.children(folder)}
+        return [
+            files.join(folder, name) for name in sorted(found - used) if name.startswith("data-")
+        ]
+
     def stored_rows(self, relation: Relation) -> DataFrame:
         """A relation under its physical column names, with the helper columns."""
         if relation.folder is None:
