@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+import struct
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.expected.deliveries import polygons_of
+from tests.expected.deliveries import polygons_of, read_shape
 from tests.support.awkward import UNUSABLE_GEOMETRIES, star
-from tests.support.geometry import LINE, POINT, POLYGON, from_wkb, polygon, to_wkb
-from topostack.kernels import planar, rings, wkb
+from tests.support.deliveries import shape_record
+from tests.support.geometry import LINE, POINT, POLYGON, box, from_wkb, polygon, to_wkb
+from topostack.kernels import planar, rings, shapefile, wkb
 
 repeatable = settings(deadline=None, derandomize=True, database=None)
 
 # A coarse grid makes shared vertices, touching edges and repeated points common.
 vertices = st.tuples(*[st.integers(0, 6).map(float)] * 2)
 closed_rings = st.lists(vertices, min_size=3, max_size=6).map(lambda ring: [*ring, ring[0]])
+squares = st.builds(
+    lambda inset, direction: box(inset, inset, 6.0 - 2 * inset)[::direction],
+    st.sampled_from([0.0, 1.0, 2.0, 2.5]),
+    st.sampled_from([1, -1]),
+)
+shape_types = st.sampled_from([0, 1, 3, 5, 8, 15])
 members_by_kind = {
     POINT: vertices.map(lambda vertex: [[vertex]]),
     LINE: st.lists(vertices, max_size=5).map(lambda path: [path]),
@@ -86,8 +95,39 @@ def test_a_detailed_shape_is_worked_off_in_chunks(monkeypatch):
 
 
 @repeatable
-@given(st.lists(closed_rings, min_size=1, max_size=6))
-def test_holes_go_to_the_smallest_ring_around_them(loose):
-    assert rings.multipolygon([np.array(ring).tobytes() for ring in loose]) == to_wkb(
-        POLYGON, polygons_of(loose)
+@given(st.lists(st.lists(closed_rings | squares, min_size=1, max_size=6)))
+def test_holes_go_to_the_smallest_ring_around_them(records):
+    loose = decode([to_wkb(POLYGON, [[ring] for ring in own]) for own in records])
+    expected = [to_wkb(POLYGON, polygons_of(own)) for own in records]
+    assert wkb.encode(rings.with_holes(loose)).to_pylist() == expected
+
+
+@repeatable
+@given(
+    st.lists(
+        st.tuples(shape_types, shape_types, st.lists(closed_rings, min_size=1), st.integers(0, 300))
+    )
+)
+def test_cut_and_mistyped_records_are_bad_and_spare_their_neighbours(cases):
+    records = [shape_record(own_type, parts)[:length] for _, own_type, parts, length in cases]
+    file_types = np.array([case[0] for case in cases], np.int64)
+    shapes, is_bad = shapefile.read_shapes(pa.array(records, pa.binary()), file_types)
+    for record, file_type, found, bad in zip(records, file_types, wkb.encode(shapes), is_bad):
+        if bad:
+            with pytest.raises(struct.error):
+                read_shape(record, file_type)
+        else:
+            shape = read_shape(record, file_type)
+            assert found.as_py() == (shape and shape.multi_wkb)
+
+
+def test_rows_that_are_cut_short_or_do_not_decode_are_bad():
+    fields = [{"field_name": name, "data_type": "STRING", "width": 3} for name in "aba"]
+    # Rows made up for the test: the second is not UTF-8, and the fourth is cut short.
+    table = b"  x \xc3\xa9 two." + b" \xe9        ." + b" " * 11 + b" cut"
+    rows = shapefile.Rows(table, 5, 11, fields, "utf-8")
+    cells, is_bad = shapefile.read_cells(
+        [rows, rows._replace(row_bytes=9), rows._replace(row_bytes=0)]
     )
+    assert is_bad.tolist() == [False, True, False, True, True] + [True] * 10
+    assert cells.to_pylist()[:5:2] == [[("STRING:a", "x"), ("STRING:b", "é")], [], []]

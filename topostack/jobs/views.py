@@ -24,6 +24,7 @@ from topostack.model import (
     view_name,
 )
 from topostack.operators import level_views
+from topostack.operators.definitions import sheet_dataset
 from topostack.operators.level_views import Branch, Family
 from topostack.plans import views
 from topostack.plans.families import InvalidWorkbook, conformed_rows
@@ -145,6 +146,6 @@ def reconcile_view_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project the layers as the faulty draft workbook asks, mending what can be mended."""
     layers = loaded_layers(detail_features(spark, data_dir), data_dir)
-    sheet = read_workbook(spark, data_dir, "draft").where(F.lower("schema_name") == DETAIL_DATASET)
+    sheet = read_workbook(spark, data_dir, "draft").where(sheet_dataset() == DETAIL_DATASET)
     conformed = conformed_rows(sheet, layers, read_renames(spark, data_dir))
     return conformed.withColumn("wkb_hex", F.hex(GEOMETRY)).drop(GEOMETRY)

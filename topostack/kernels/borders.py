@@ -8,15 +8,17 @@ from collections.abc import Iterator
 import numpy as np
 
 from topostack.kernels.planar import Edges
+from topostack.kernels.rings import with_holes
+from topostack.kernels.wkb import Shapes
+from topostack.model import POLYGON
 
 
 def _cut_points(edges: Edges) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Edge numbers with the points where they end, meet a vertex or cross another edge."""
     row, x, y = np.tile(edges.row, 2), np.r_[edges.x1, edges.x2], np.r_[edges.y1, edges.y2]
     for edge, vertex in edges.spanning(row, x):
-        own, at = edges.take(edge), x[vertex] + 1j * y[vertex]
-        on_edge = (own.side(at.real, at.imag) == 0) & ((at.imag - own.y1) * (at.imag - own.y2) <= 0)
-        yield edge[on_edge], at[on_edge]
+        on_edge = edges.take(edge).holds(x[vertex], y[vertex])
+        yield edge[on_edge], x[vertex[on_edge]] + 1j * y[vertex[on_edge]]
     # Python's integers are exact, so all edges through one crossing agree on where it is.
     exact = Edges(*(column.astype(np.int64).astype(object) for column in edges))
     for a, b in edges.crossings():
@@ -29,13 +31,9 @@ def _cut_points(edges: Edges) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.r_[a, b], np.tile(x.astype(float) + 1j * y.astype(float), 2)
 
 
-def outer_edges(edges: Edges, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _outer_edges(edges: Edges, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The row and the complex ``(start, end)`` of each stretch of edge that has covered ground
-    on its right and none on its left.
-
-    Edges have whole-numbered ends, point upwards if vertical, and do not run along each other.
-    ``weight`` is how many more areas lie on an edge's right than on its left.
-    """
+    on its right and none on its left."""
     edge, point = map(np.concatenate, zip(*_cut_points(edges)))
     along = np.lexsort((point, edge))
     edge, point = edge[along], point[along]
@@ -65,8 +63,8 @@ def _corners(loop: list[complex]) -> list[complex]:
     return [at for before, at, after in turns if ((at - before).conjugate() * (after - at)).imag]
 
 
-def chained(edges: np.ndarray) -> list[bytes]:
-    """Join complex ``(start, end)`` edges into rings of packed coordinates.
+def _chained(edges: np.ndarray) -> list[list[complex]]:
+    """Join complex ``(start, end)`` edges into closed rings.
 
     A ring ends as soon as the walk meets itself, so no ring touches itself.
     """
@@ -82,10 +80,27 @@ def chained(edges: np.ndarray) -> list[bytes]:
             if vertex in place:
                 loop = trail[place[vertex] :]
                 if corners := _corners(loop):
-                    rings.append(np.array([*corners, corners[0]], "<c16").tobytes())
+                    rings.append([*corners, corners[0]])
                 del trail[place[vertex] :]
                 for passed in loop:
                     del place[passed]
             place[vertex] = len(trail)
             trail.append(vertex)
     return rings
+
+
+def enclosed(edges: Edges, weight: np.ndarray, n_rows: int) -> Shapes:
+    """Per row, the polygon of all ground that at least one area covers.
+
+    Edges have whole-numbered ends, point upwards if vertical, and do not run along each other.
+    ``weight`` is how many more areas lie on an edge's right than on its left.
+    """
+    row, outer = _outer_edges(edges, weight)
+    per_row = [_chained(own) for own in np.split(outer, np.searchsorted(row, np.arange(1, n_rows)))]
+    n_rings = np.array([len(rings) for rings in per_row])
+    sizes = np.array([len(ring) for rings in per_row for ring in rings], np.int64)
+    vertices = np.array([vertex for rings in per_row for ring in rings for vertex in ring], complex)
+    members = np.repeat(np.arange(n_rows), n_rings), np.arange(len(sizes))
+    return with_holes(
+        Shapes(POLYGON * (n_rings > 0), *members, sizes, vertices.real, vertices.imag)
+    )

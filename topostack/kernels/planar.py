@@ -7,12 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import replace
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from topostack.kernels.wkb import Shapes, offsets, ranks
+from topostack.kernels.wkb import Shapes, chunks, offsets, ranks
 from topostack.model import POLYGON
 
 # Pairs of an edge and a point, or a slab, that are held in memory at once.
@@ -38,6 +37,10 @@ class Edges(NamedTuple):
         """Positive for a point left of the edge, negative right of it, and 0 on its line."""
         return (self.x2 - self.x1) * (y - self.y1) - (self.y2 - self.y1) * (x - self.x1)
 
+    def holds(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Whether a point with ``x1 <= x <= x2`` lies on the edge."""
+        return (self.side(x, y) == 0) & ((y - self.y1) * (y - self.y2) <= 0)
+
     def separates(self, other: Edges) -> np.ndarray:
         """Whether the ends of the other edge lie strictly on opposite sides of this one."""
         return np.sign(self.side(other.x1, other.y1)) * np.sign(self.side(other.x2, other.y2)) < 0
@@ -49,7 +52,7 @@ class Edges(NamedTuple):
         places = (row + 1j * x)[by_place]
         first = np.searchsorted(places, self.row + 1j * self.x1)
         sizes = np.searchsorted(places, self.row + 1j * self.x2, side="right") - first
-        for begin, end in _chunks(sizes):
+        for begin, end in chunks(sizes, _PAIRS_AT_ONCE):
             edge = np.repeat(np.arange(begin, end), sizes[begin:end])
             yield edge, by_place[first[edge] + ranks(sizes[begin:end])]
 
@@ -63,12 +66,6 @@ class Edges(NamedTuple):
             yield a[near][crossing], b[near][crossing]
 
 
-def _chunks(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Consecutive ranges of items whose sizes add up to little more than fits in memory at once."""
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _PAIRS_AT_ONCE)) + 1
-    return pairwise([0, *cuts, len(sizes)])
-
-
 def envelopes(shapes: Shapes) -> np.ndarray:
     """xmin, ymin, xmax and ymax per row."""
     present = shapes.wkb_type > 0
@@ -146,7 +143,7 @@ def trapezoids(edges: Edges) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     depth = np.cumsum(np.bincount(first, minlength=len(xs)) - np.bincount(last, minlength=len(xs)))
 
     found = []
-    for begin, end in _chunks(depth):
+    for begin, end in chunks(depth, _PAIRS_AT_ONCE):
         start, stop = np.clip(first, begin, end), np.clip(last, begin, end)
         edge = np.repeat(np.arange(len(start)), stop - start)
         slab = start[edge] + ranks(stop - start)

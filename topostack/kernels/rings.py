@@ -2,56 +2,61 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 
-from topostack.kernels import wkb
+from topostack.kernels.planar import polygon_edges, ring_areas
+from topostack.kernels.wkb import Shapes, ranks
 from topostack.model import POLYGON
 
-_VERTICES_AT_ONCE = 64
-
-
-def _area(ring: np.ndarray) -> float:
-    """Twice the signed area of a ring of complex vertices; positive if it runs anticlockwise."""
-    spokes = ring - ring[:1]
-    return np.vdot(spokes[:-1], spokes[1:]).imag
-
-
-def _contains(outer: np.ndarray, inner: np.ndarray) -> bool:
-    """Whether every vertex of ``inner`` lies inside or on ``outer``."""
-    following = np.roll(outer, -1)
-    low, high = np.minimum(outer.imag, following.imag), np.maximum(outer.imag, following.imag)
-    for first in range(0, len(inner), _VERTICES_AT_ONCE):
-        points = inner[first : first + _VERTICES_AT_ONCE, None]
-        level_with = (high >= points.imag.min()) & (low <= points.imag.max())
-        start, end = outer[level_with] - points, following[level_with] - points
-        side = start.real * end.imag - start.imag * end.real
-        on_ring = (side == 0) & (start.real * end.real + start.imag * end.imag <= 0)
-        passes = ((start.imag > 0) != (end.imag > 0)) & ((side > 0) == (end.imag > 0))
-        if not (on_ring.any(axis=1) | (passes.sum(axis=1) % 2 == 1)).all():
-            return False
-    return True
-
-
-def multipolygon(packed_rings: list[bytes]) -> bytes:
-    """WKB for rings of packed coordinates, keeping their order, direction and first vertex.
 
-    An anticlockwise ring is a hole of the smallest clockwise ring that contains it. Every other
-    ring starts a polygon.
+def _contained(shapes: Shapes, area: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each anticlockwise ring with each clockwise ring that covers all its vertices, by number."""
+    n_rings, row = len(area), shapes.path_row
+    is_shell = (area < 0) & np.isin(row, row[area > 0])
+    ring_by_ring = replace(shapes, wkb_type=POLYGON * is_shell, member_row=np.arange(n_rings))
+    shell_edges = polygon_edges(ring_by_ring)
+    edges = shell_edges._replace(row=row[shell_edges.row])
+    vertices = np.flatnonzero(area[shapes.vertex_path] > 0)
+
+    # Pairs of numbers are packed into one, so that they can be grouped.
+    hits, touches = [], []
+    for edge, found in edges.spanning(shapes.vertex_row[vertices], shapes.x[vertices]):
+        own, x, y = edges.take(edge), shapes.x[vertices[found]], shapes.y[vertices[found]]
+        on_edge = own.holds(x, y)
+        counts = on_edge | ((x < own.x2) & (own.side(x, y) < 0))
+        hits.append((vertices[found] * n_rings + shell_edges.row[edge])[counts])
+        touches.append(on_edge[counts])
+    pairs, pair_no = np.unique(np.concatenate(hits), return_inverse=True)
+    covered = (np.bincount(pair_no) % 2 == 1) | (np.bincount(pair_no, np.concatenate(touches)) > 0)
+    vertex, shell = np.divmod(pairs[covered], n_rings)
+    nests, n_covered = np.unique(shapes.vertex_path[vertex] * n_rings + shell, return_counts=True)
+    return np.divmod(nests[n_covered == shapes.path_size[nests // n_rings]], n_rings)
+
+
+def with_holes(shapes: Shapes) -> Shapes:
+    """Regroup shapes in which every ring is a member of its own.
+
+    An anticlockwise ring becomes a hole of the smallest clockwise ring that contains it. Every
+    other ring starts a polygon. Rings keep their order otherwise, their direction and first vertex.
     """
-    if len(packed_rings) == 1:
-        return wkb.pack(POLYGON, [packed_rings])
-    rings = [np.frombuffer(packed, "<c16") for packed in packed_rings]
-    areas = np.array([_area(ring) for ring in rings])
-    shells = np.array(sorted(np.flatnonzero(areas < 0), key=lambda no: -areas[no]), np.int64)
-    corners = [rings[no].view("<f8").reshape(-1, 2) for no in shells]
-    lows = np.array([xy.min(axis=0) for xy in corners]).reshape(-1, 2)
-    highs = np.array([xy.max(axis=0) for xy in corners]).reshape(-1, 2)
-
-    polygons = {no: [packed] for no, packed in enumerate(packed_rings)}
-    for no in np.flatnonzero(areas > 0):
-        vertex = rings[no][:1].view("<f8")
-        around = shells[((lows <= vertex) & (vertex <= highs)).all(axis=1)]
-        shell = next((shell for shell in around if _contains(rings[shell], rings[no])), None)
-        if shell is not None:
-            polygons[shell] += polygons.pop(no)
-    return wkb.pack(POLYGON, list(polygons.values()))
+    area = ring_areas(shapes) * (shapes.kind[shapes.path_row] == POLYGON)
+    hole, shell = _contained(shapes, area)
+    smallest_first = np.argsort(-area[shell], kind="stable")
+    hole, first = np.unique(hole[smallest_first], return_index=True)
+    home = np.arange(len(area))
+    home[hole] = shell[smallest_first][first]
+
+    starts_polygon = home == np.arange(len(area))
+    order = np.lexsort((~starts_polygon, home))
+    sizes = shapes.path_size[order]
+    vertices = np.repeat(shapes.path_bounds[order], sizes) + ranks(sizes)
+    return Shapes(
+        wkb_type=shapes.wkb_type,
+        member_row=shapes.path_row[starts_polygon],
+        path_member=np.cumsum(starts_polygon[order]) - 1,
+        path_size=sizes,
+        x=shapes.x[vertices],
+        y=shapes.y[vertices],
+    )

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,12 @@ def ranks(sizes: np.ndarray) -> np.ndarray:
     return np.arange(starts[-1]) - np.repeat(starts[:-1], sizes)
 
 
+def chunks(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of items whose sizes add up to about ``limit`` each."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1
+    return pairwise([0, *cuts.tolist(), len(sizes)])
+
+
 def binary_array(data: np.ndarray, bounds: np.ndarray, valid: np.ndarray) -> pa.Array:
     """Arrow binary values cut from a byte array."""
     validity = np.packbits(valid, bitorder="little")
@@ -89,7 +95,7 @@ class Shapes:
         return following
 
 
-class _Cursors:
+class Cursors:
     """One read position per value. All values are walked in step, one header at a time."""
 
     def __init__(self, values: pa.Array):
@@ -110,9 +116,11 @@ class _Cursors:
         self.position[rows] = np.minimum(start + n_bytes, self.end[rows])
         return start
 
-    def numbers(self, positions: np.ndarray, dtype: str, big_endian: np.ndarray) -> np.ndarray:
+    def numbers(
+        self, positions: np.ndarray, dtype: str, swapped: np.ndarray | bool = False
+    ) -> np.ndarray:
         found = _at_every_byte(self.data, dtype)[positions]
-        return np.where(big_endian, found.byteswap(), found) if big_endian.any() else found
+        return np.where(swapped, found.byteswap(), found) if np.any(swapped) else found
 
     def integer(self, rows: np.ndarray) -> np.ndarray:
         return self.numbers(self.skip(rows, 4), "<u4", self.big_endian[rows]).astype(np.int64)
@@ -135,13 +143,33 @@ class _Cursors:
             rows, counts = rows[remaining], counts[remaining] - 1
             yield rows
 
+    def shapes(self, wkb_type: np.ndarray, n_members: np.ndarray, paths: np.ndarray) -> Shapes:
+        """Read the vertices of paths given as rows of: row, member, size, position, big-endian.
+
+        A value that is unreadable, has no vertex or has a non-finite coordinate gets no members.
+        """
+        row, member, size, start, big_endian = paths[:, self.readable[paths[0]]]
+        positions = np.repeat(start, size) + 16 * ranks(size)
+        swapped = np.repeat(big_endian.astype(bool), size)
+        x, y = (self.numbers(positions + axis, "<f8", swapped) for axis in (0, 8))
+
+        vertex_row = np.repeat(row, size)
+        usable = np.bincount(row, size, len(wkb_type)) > 0
+        usable[vertex_row[~(np.isfinite(x) & np.isfinite(y))]] = False
+        n_members = n_members * usable
+        return Shapes(
+            wkb_type=wkb_type * usable,
+            member_row=np.repeat(np.arange(len(usable)), n_members),
+            path_member=(offsets(n_members)[row] + member)[usable[row]],
+            path_size=size[usable[row]],
+            x=x[usable[vertex_row]],
+            y=y[usable[vertex_row]],
+        )
 
-def decode(values: pa.Array) -> Shapes:
-    """Read 2D points, lines and polygons, single or multi, in either byte order.
 
-    A value that is null, empty, unreadable or has a non-finite coordinate gets no members.
-    """
-    cursors = _Cursors(values)
+def decode(values: pa.Array) -> Shapes:
+    """Read 2D points, lines and polygons, single or multi, in either byte order."""
+    cursors = Cursors(values)
     every_row = np.arange(len(values))
     wkb_type = cursors.header(every_row)
     cursors.require(every_row, (wkb_type >= POINT) & (wkb_type <= POLYGON + MULTI))
@@ -160,26 +188,8 @@ def decode(values: pa.Array) -> Shapes:
             member = np.full_like(rows, member_no)
             found.append(np.stack([rows, member, size, start, cursors.big_endian[rows]]))
     cursors.require(every_row, cursors.position == cursors.end)
-
     paths = np.concatenate(found, axis=1)
-    paths = paths[:, cursors.readable[paths[0]]]
-    row, member, size, start, big_endian = paths[:, np.argsort(paths[0], kind="stable")]
-    positions = np.repeat(start, size) + 16 * ranks(size)
-    swapped = np.repeat(big_endian.astype(bool), size)
-    x, y = (cursors.numbers(positions + axis, "<f8", swapped) for axis in (0, 8))
-
-    vertex_row = np.repeat(row, size)
-    usable = np.bincount(row, size, len(values)) > 0
-    usable[vertex_row[~(np.isfinite(x) & np.isfinite(y))]] = False
-    n_members *= usable
-    return Shapes(
-        wkb_type=wkb_type * usable,
-        member_row=np.repeat(every_row, n_members),
-        path_member=(offsets(n_members)[row] + member)[usable[row]],
-        path_size=size[usable[row]],
-        x=x[usable[vertex_row]],
-        y=y[usable[vertex_row]],
-    )
+    return cursors.shapes(wkb_type, n_members, paths[:, np.argsort(paths[0], kind="stable")])
 
 
 def encode(shapes: Shapes) -> pa.Array:
@@ -212,17 +222,3 @@ def encode(shapes: Shapes) -> pa.Array:
     integers[path_at[counted]] = shapes.path_size[counted]
     doubles[vertex_at], doubles[vertex_at + 8] = shapes.x, shapes.y
     return binary_array(data, bounds, present)
-
-
-def pack(kind: int, members: list[list[bytes]]) -> bytes:
-    """One multi geometry from members that are lists of packed little-endian coordinates."""
-    pieces = [struct.pack("<BII", 1, kind + MULTI, len(members))]
-    for member in members:
-        pieces.append(struct.pack("<BI", 1, kind))
-        if kind == POLYGON:
-            pieces.append(struct.pack("<I", len(member)))
-        for path in member:
-            if kind != POINT:
-                pieces.append(struct.pack("<I", len(path) // 16))
-            pieces.append(path)
-    return b"".join(pieces)

@@ -6,6 +6,7 @@ A definition sends one table to one view family. It is a branch of that family i
 from __future__ import annotations
 
 from collections.abc import Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,16 @@ FAMILY_KEY = ("workbook", "dataset", "family")
 _USED_CELLS = ["schema_name", "table_name", "category", "geotype", "attrs"]
 
 
+def sheet_dataset() -> Column:
+    """The dataset that a row of the sheet names: its schema cell in lower case.
+
+    ``lower`` first loads the Unicode case tables, which takes seconds, so ASCII goes without it.
+    """
+    name = F.col("schema_name")
+    in_ascii = F.translate(name, ascii_uppercase, ascii_lowercase)
+    return F.when(F.length(name) == F.octet_length(name), in_ascii).otherwise(F.lower(name))
+
+
 def definitions(sheet: DataFrame) -> DataFrame:
     """The filled-in rows below the header, with their attributes as an array."""
     attributes = F.transform(
@@ -35,7 +46,7 @@ def definitions(sheet: DataFrame) -> DataFrame:
         .select(
             "workbook",
             "row_no",
-            F.lower("schema_name").alias("dataset"),
+            sheet_dataset().alias("dataset"),
             F.col("table_name").alias("layer"),
             F.concat_ws("_", "category", "geotype").alias("family"),
             attributes.alias("attributes"),

@@ -9,6 +9,7 @@ Coordinates are taken to the millimetre, where this arithmetic is exact.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 from topostack.frames import arrow_function
 from topostack.functions.geometry import claims_kind, describe, flaws, paths, segments
 from topostack.functions.grid import CURVE, with_curve_key
-from topostack.kernels import rings
-from topostack.kernels.borders import chained, outer_edges
+from topostack.kernels import wkb
+from topostack.kernels.borders import enclosed
 from topostack.kernels.planar import Edges
 from topostack.model import ENVELOPE, GEOMETRY, POLYGON
 from topostack.operators.components import component_labels
@@ -40,10 +41,8 @@ def _enclosed(borders: pa.Array) -> pa.Array:
     """The polygon that each list of weighted edges encloses."""
     *ends, weight = (column.to_numpy() for column in borders.flatten().flatten())
     rows = np.repeat(np.arange(len(borders)), borders.value_lengths())
-    row, outer = outer_edges(Edges(rows, *ends), weight)
-    in_metres = (outer.view(float) / _UNITS_PER_METRE).view(complex)
-    per_row = np.split(in_metres, np.searchsorted(row, np.arange(1, len(borders))))
-    return pa.array((rings.multipolygon(chained(own)) for own in per_row), pa.binary())
+    shapes = enclosed(Edges(rows, *ends), weight, len(borders))
+    return wkb.encode(replace(shapes, x=shapes.x / _UNITS_PER_METRE, y=shapes.y / _UNITS_PER_METRE))
 
 
 def _edges(areas: DataFrame) -> DataFrame:

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-import struct
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql.types import StructType
 
 from topostack.frames import BATCH_BYTES, BATCH_ROWS
 from topostack.functions.geometry import OUTLINE_FIELDS, outline_array
-from topostack.kernels import rings, wkb
-from topostack.model import GEOMETRY, LINE, POINT
+from topostack.kernels import shapefile, wkb
+from topostack.model import GEOMETRY
 from topostack.sources.blobs import open_blob
 
-DELETED, BAD_SHAPE, BAD_ATTRIBUTES = "deleted", "bad_shape", "bad_attributes"
+# Why a record is skipped; the first that applies counts.
+DELETED = "deleted"
+REASONS = (DELETED, "bad_shape", "bad_attributes")
 
 SPLIT_COLUMNS = (
     "shp",
@@ -37,9 +37,16 @@ OPTIONAL_FIELDS = {
     "cells": "MAP<STRING, STRING>",
 }
 
-# The shape type codes of the format.
-_NULL, _POINT, _POLYLINE, _POLYGON, _MULTIPOINT = 0, 1, 3, 5, 8
-_FILE_HEADER_BYTES, _RECORD_HEADER_BYTES = 100, 8
+_FILE_HEADER_BYTES, _RECORD_HEADER_BYTES, _INDEX_ENTRY_BYTES = 100, 8, 8
+
+
+class _Records(NamedTuple):
+    """Consecutive records of a split, still as bytes. ``first`` counts from 0."""
+
+    split_no: int
+    first: int
+    shapes: list[bytes]
+    rows: shapefile.Rows
 
 
 def schema(wanted: Sequence[str]) -> StructType:
@@ -47,138 +54,74 @@ def schema(wanted: Sequence[str]) -> StructType:
     return StructType.fromDDL(f"record_no BIGINT, reason STRING{optional}")
 
 
-def _read(source: BinaryIO, file_bytes: int, offset: int, length: int) -> bytes:
+def _read(source: BinaryIO, blob: dict, offset: int, length: int) -> bytes:
     """As much of a byte range as the file has."""
-    if offset >= file_bytes:
+    if offset >= blob["n_bytes"]:
         return b""
     source.seek(offset)
-    return source.read(min(length, file_bytes - offset))
-
-
-def _parts(shape: bytes, file_type: int) -> list[bytes] | None:
-    """The packed coordinates of each point, line or ring; ``None`` if the shape is bad."""
-    try:
-        (shape_type,) = struct.unpack_from("<i", shape)
-        if shape_type == _NULL:
-            return []
-        if shape_type == file_type == _POINT:
-            at, bounds = 4, (0, 1)
-        elif shape_type == file_type == _MULTIPOINT:
-            at, bounds = 40, range(struct.unpack_from("<I", shape, 36)[0] + 1)
-        elif shape_type == file_type and shape_type in (_POLYLINE, _POLYGON):
-            n_parts, n_points = struct.unpack_from("<II", shape, 36)
-            at, bounds = (
-                44 + 4 * n_parts, [*struct.unpack_from(f"<{n_parts}I", shape, 44), n_points]
-            )
-            if bounds != sorted(bounds):
-                return None
-        else:
-            return None
-    except struct.error:
-        return None
-    if len(shape) < at + 16 * bounds[-1]:
-        return None
-    return [shape[at + 16 * start : at + 16 * stop] for start, stop in pairwise(bounds)]
-
-
-def _geometry(parts: list[bytes], file_type: int) -> bytes:
-    if file_type == _POLYGON:
-        return rings.multipolygon(parts)
-    return wkb.pack(LINE if file_type == _POLYLINE else POINT, [[part] for part in parts])
-
-
-def _records(split: dict, wants_cells: bool) -> Iterator[tuple[str | None, list[bytes], list[str]]]:
-    """Per record of a split: the reason to skip it, or else its parts and its cells."""
-    start, count, row_bytes = split["start"], split["stop"] - split["start"], split["row_bytes"]
-    size = {part: split[part]["n_bytes"] for part in ("shp", "shx", "dbf")}
-    row_format = struct.Struct("x" + "".join(f"{field['width']}s" for field in split["fields"]))
-    encoding = split["encoding"]
-    with open_blob(split["shx"]) as shx, open_blob(split["dbf"]) as dbf:
-        index = _read(shx, size["shx"], _FILE_HEADER_BYTES + 8 * start, 8 * count)
-        table = _read(
-            dbf, size["dbf"], split["header_bytes"] + row_bytes * start, row_bytes * count
-        )
-    # The index counts 16-bit words. A record that it lacks gets an empty, and so bad, shape.
-    places = struct.iter_unpack(">II", index[: len(index) // 8 * 8].ljust(8 * count, b"\0"))
-
-    with open_blob(split["shp"]) as shp:
-        for number, (offset, length) in enumerate(places):
-            row = table[number * row_bytes : (number + 1) * row_bytes]
-            shape = _read(shp, size["shp"], 2 * offset + _RECORD_HEADER_BYTES, 2 * length)
-            if row.startswith(b"*"):
-                yield DELETED, [], []
-            elif (parts := _parts(shape, split["shape_type"])) is None:
-                yield BAD_SHAPE, [], []
-            elif len(row) < max(row_bytes, row_format.size):
-                yield BAD_ATTRIBUTES, [], []
-            elif not wants_cells and row.isascii():
-                yield None, parts, []
-            else:
-                try:
-                    cells = [
-                        cell.strip(b" ").decode(encoding) for cell in row_format.unpack_from(row)
-                    ]
-                except UnicodeDecodeError:
-                    yield BAD_ATTRIBUTES, [], []
-                else:
-                    yield None, parts, cells
-
-
-def _cell_keys(fields: list[dict]) -> list[str | None]:
-    """``TYPE:name`` per field; of fields with one name only the first gets a key."""
-    first = {field["field_name"]: field for field in reversed(fields)}
-    return [
-        f"{field['data_type']}:{field['field_name']}"
-        if first[field["field_name"]] is field
-        else None
-        for field in fields
-    ]
-
-
-def _rows(splits: pa.Array, wanted: Sequence[str]) -> Iterator[tuple]:
-    """Per record: the number of its split, its own number, its reason, geometry and cells."""
-    wants_geometry, wants_cells = GEOMETRY in wanted or "outline" in wanted, "cells" in wanted
-    for split_no, value in enumerate(splits):
-        split = value.as_py()
-        keys = _cell_keys(split["fields"]) if wants_cells else []
-        records = enumerate(_records(split, wants_cells), split["start"] + 1)
-        for record_no, (reason, parts, cells) in records:
-            geometry = _geometry(parts, split["shape_type"]) if parts and wants_geometry else b""
-            filled = [(key, cell) for key, cell in zip(keys, cells) if cell and key]
-            yield split_no, record_no, reason, geometry, filled
-
-
-def _next_rows(rows: Iterator[tuple]) -> list[tuple]:
-    taken, n_bytes = [], 0
-    for row in rows:
-        taken.append(row)
-        n_bytes += len(row[3])
-        if len(taken) >= BATCH_ROWS or n_bytes >= BATCH_BYTES:
-            break
-    return taken
-
-
-def _batch(carried: pa.RecordBatch, rows: list[tuple], wanted: Sequence[str]) -> pa.RecordBatch:
-    split_no, record_no, reason, geometry, cells = zip(*rows, strict=True)
-    geometry = pa.array(geometry, pa.binary())
-    outline = outline_array(wkb.decode(geometry))
-    decoded = {
-        GEOMETRY: pc.if_else(outline.is_valid(), geometry, None),
-        "outline": outline,
-        "cells": pa.array(cells, pa.map_(pa.string(), pa.string())),
-    }
-    split_no = pa.array(split_no)
-    columns = {name: carried[name].take(split_no) for name in carried.column_names}
-    columns["record_no"] = pa.array(record_no, pa.int64())
-    columns["reason"] = pa.array(reason, pa.string())
-    return pa.RecordBatch.from_pydict(columns | {name: decoded[name] for name in wanted})
+    return source.read(min(length, blob["n_bytes"] - offset))
+
+
+def _shape_places(shx: dict, start: int, stop: int) -> np.ndarray:
+    """The offset and length of each record's shape; one that the index lacks has length 0."""
+    length = _INDEX_ENTRY_BYTES * (stop - start)
+    with open_blob(shx) as source:
+        index = _read(source, shx, _FILE_HEADER_BYTES + _INDEX_ENTRY_BYTES * start, length)
+    whole = index[: len(index) - len(index) % _INDEX_ENTRY_BYTES].ljust(length, b"\0")
+    in_words = np.frombuffer(whole, ">u4").reshape(-1, 2).astype(np.int64)
+    return 2 * in_words + [_RECORD_HEADER_BYTES, 0]
+
+
+def _read_split(split: dict, split_no: int) -> Iterator[_Records]:
+    """A split's records, in several portions if its shapes happen to be very large."""
+    places = _shape_places(split["shx"], split["start"], split["stop"])
+    row_bytes = split["row_bytes"]
+    with open_blob(split["shp"]) as shp, open_blob(split["dbf"]) as dbf:
+        for begin, end in wkb.chunks(places[:, 1], BATCH_BYTES):
+            first, count = split["start"] + begin, end - begin
+            shapes = [_read(shp, split["shp"], *place) for place in places[begin:end].tolist()]
+            rows_at = split["header_bytes"] + first * row_bytes
+            table = _read(dbf, split["dbf"], rows_at, count * row_bytes)
+            rows = shapefile.Rows(table, count, row_bytes, split["fields"], split["encoding"])
+            yield _Records(split_no, first, shapes, rows)
+
+
+def _decoded(
+    splits: pa.RecordBatch, portions: list[_Records], wanted: Sequence[str]
+) -> pa.RecordBatch:
+    counts = np.array([portion.rows.count for portion in portions])
+    split_no = np.repeat([portion.split_no for portion in portions], counts)
+    record_no = np.repeat([portion.first + 1 for portion in portions], counts) + wkb.ranks(counts)
+    records = pa.array([shape for portion in portions for shape in portion.shapes], pa.binary())
+    file_type = splits["split"].field("shape_type").to_numpy()[split_no]
+
+    shapes, has_bad_shape = shapefile.read_shapes(records, file_type)
+    cells, has_bad_row = shapefile.read_cells([portion.rows for portion in portions])
+    is_deleted = np.frombuffer(b"".join(portion.rows.flags for portion in portions), "S1") == b"*"
+    reason = np.select([is_deleted, has_bad_shape, has_bad_row], [1, 2, 3])
+
+    columns = {name: splits[name].take(split_no) for name in splits.column_names if name != "split"}
+    columns |= {"record_no": record_no, "reason": pa.array([None, *REASONS]).take(reason)}
+    optional = {GEOMETRY: wkb.encode(shapes), "outline": outline_array(shapes), "cells": cells}
+    return pa.RecordBatch.from_pydict(columns | {name: optional[name] for name in wanted})
 
 
 def decode_splits(
     batches: Iterator[pa.RecordBatch], wanted: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Decode the ``split`` column; all other columns are repeated on each record."""
-    for batch in batches:
-        rows = _rows(batch["split"], wanted)
-        while taken := _next_rows(rows):
-            yield _batch(batch.drop_columns("split"), taken, wanted)
+    """Decode the ``split`` column; all other columns are repeated on each record.
+
+    The records of many small files are gathered first and decoded together.
+    """
+    for splits in batches:
+        portions, n_rows, n_bytes = [], 0, 0
+        for split_no, split in enumerate(splits["split"]):
+            for portion in _read_split(split.as_py(), split_no):
+                portions.append(portion)
+                n_rows += portion.rows.count
+                n_bytes += sum(map(len, portion.shapes)) + len(portion.rows.data)
+                if n_rows >= BATCH_ROWS or n_bytes >= BATCH_BYTES:
+                    yield _decoded(splits, portions, wanted)
+                    portions, n_rows, n_bytes = [], 0, 0
+        if portions:
+            yield _decoded(splits, portions, wanted)

@@ -151,7 +151,7 @@ def read_records(
     """One row per record of the sound shapefiles, which hold about ``n_bytes`` in all.
 
     Every row has ``record_no`` and ``reason``, which is null unless the record is deleted or bad.
-    ``columns`` adds any columns of the shapefile, and any of these, which cost time to decode:
+    ``columns`` adds any columns of the shapefile, and any of these:
 
     - ``geometrie``: little-endian WKB of a multi type;
     - ``outline``: its type, counts and envelope;
