@@ -10,11 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.geometry import meets
+from tests.support.geometry import lines, meets, points
 from tests.support.tables import rows_of
 from topostack.functions.geometry import point
 from topostack.functions.grid import CURVE, with_curve_key
 from topostack.model import ENVELOPE, GEOMETRY, TABLE, Relation, stored_fields
+from topostack.plans.extracts import export_sheets, read_sheets
 from topostack.plans.layout import adopt_layers, lay_out
 from topostack.sources.layers import StackedLayers
 from topostack.storage.warehouse import Warehouse
@@ -75,6 +76,15 @@ def test_an_equality_lookup_skips_most_row_groups(warehouse):
     assert warehouse.read("map", "old-trees").where("name = '12345'").count() == 1
 
 
+def test_new_extracts_replace_the_earlier_ones(spark, tmp_path):
+    for geometry in (points((5_500.0, 500.0)), lines([(900.0, 10.0), (1_000.0, 10.0)])):
+        features = spark.createDataFrame([(1, geometry)], "feature_id BIGINT, geometrie BINARY")
+        export_sheets(features, str(tmp_path))
+    sheets = read_sheets(spark, str(tmp_path))
+    assert sorted(rows_of(sheets)) == [(1, geometry, False, 1, 0), (1, geometry, True, 0, 0)]
+    assert len({Path(name).parent for name in sheets.inputFiles()}) == 2
+
+
 def test_laying_out_again_changes_no_row(warehouse, tiny_limits):
     (table,) = warehouse.relations()
     before = sorted(rows_of(warehouse.stored_rows(table)), key=lambda row: row[0])

@@ -25,7 +25,7 @@ from topostack.storage import files
 from topostack.storage.warehouse import HELPERS, Warehouse
 
 PART = "_part"
-_MIN_GROUPS = 16
+_MIN_GROUPS, _MIN_GROUP_ROWS = 16, 128
 
 # The columns of a table that are not prepared for equality lookups.
 NO_LOOKUP = ("id", GEOMETRY, SOURCE_GEOMETRY)
@@ -48,7 +48,7 @@ class Layout:
 
     def parquet_options(self, relation: Relation, n_rows: int) -> dict[str, object]:
         """Writer options for a relation. A small one gets smaller groups, to have some to skip."""
-        group_rows = min(max(n_rows // _MIN_GROUPS, self.rows_per_page), self.rows_per_group)
+        group_rows = min(max(n_rows // _MIN_GROUPS, _MIN_GROUP_ROWS), self.rows_per_group)
         options = {
             "parquet.block.row.count.limit": group_rows,
             "parquet.page.row.count.limit": self.rows_per_page,
