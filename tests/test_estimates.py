@@ -82,7 +82,7 @@ def test_clustering_numbers_every_feature_with_null_geometries_last(spark, table
 def test_clustering_keeps_nearby_features_together(spark):
     layers = [
         [s.centre for s in own if s]
-        for own in stored_order(spark, load_tables(given_folder("sf0.01")))
+        for own in stored_order(spark, load_tables(given_folder("sf0.1")))
     ]
     large = [centres for centres in layers if len(centres) >= 1000]
     assert large

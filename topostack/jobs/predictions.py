@@ -27,5 +27,5 @@ def suggest_layer_from_shape(spark: SparkSession, data_dir: str) -> DataFrame:
         "feature_id",
         "layer",
         "predicted AS suggested_layer",
-        "(predicted != layer) IS TRUE AS suspect"
+        "(predicted != layer) IS TRUE AS suspect",
     )

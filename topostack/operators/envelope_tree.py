@@ -43,6 +43,7 @@ _NODE_BOUNDS = {
     "_core_xmax": (F.min, "xmax"),
     "_core_ymax": (F.min, "ymax"),
 }
+_KIN_BOUNDS = {"_kin_from": (F.min, "kin"), "_kin_to": (F.max, "kin")}
 
 
 def window_meets(prefix: str = "") -> Column:
@@ -109,22 +110,24 @@ class EnvelopeTree:
         return self._matching_leaves(frontier)
 
     def pairs(self, key: str) -> DataFrame:
-        """The unique ``key`` of each two rows whose envelopes overlap, as ``<key>_a`` and
-        ``<key>_b``. A pair appears once, and a row is paired with itself as well."""
-        columns = ("_home", f"{key}_a", "probe_zone", *WINDOW)
-        frontier = self._at_roots(
-            self.leaves.rows.select("_node", key, "zone", *ENVELOPE).toDF(*columns)
-        )
+        """The unique ``key`` of each two rows whose envelopes overlap: ``<key>_a`` and ``<key>_b``.
+
+        A pair appears once. Rows need a ``kin`` number, and those that share one are not paired,
+        nor even compared where they fill a node. Kin 0 is exempt: such a row meets itself too.
+        """
+        leaves = self.leaves.rows.select("_node", "kin", key, "zone", *ENVELOPE)
+        frontier = self._at_roots(leaves.toDF("_home", "_kin", f"{key}_a", "probe_zone", *WINDOW))
+        has_strangers = F.expr("_kin = 0 OR _kin != _kin_from OR _kin != _kin_to")
         # A row looks only at the rows from its own place onwards, which halves the work.
         for height, level in zip(reversed(range(len(self.nodes))), self.nodes):
             onwards = F.col("_id") >= F.shiftright("_home", _FAN_OUT_BITS * height)
-            frontier = _entered(
-                frontier, _children(frontier, level).where(onwards & _may_hold_matches())
-            )
+            met = _children(frontier, level).where(onwards & _may_hold_matches() & has_strangers)
+            frontier = _entered(frontier, met)
         return (
             _children(frontier, self.leaves)
             .where("west < xmax AND east > xmin AND south < ymax AND north > ymin")
-            .where(f"probe_zone = zone AND (_node > _home OR {key} >= {key}_a)")
+            .where("probe_zone = zone AND (_kin = 0 OR _kin != kin)")
+            .where(f"_node > _home OR {key} >= {key}_a")
             .selectExpr(f"{key}_a", f"{key} AS {key}_b")
         )
 
@@ -193,6 +196,8 @@ def _node_levels(leaves: DataFrame, n_levels: int, sums: Sequence[str]) -> list[
     if not n_levels:
         return []
     summaries = _NODE_BOUNDS | {name: (F.sum, name) for name in sums}
+    if "kin" in leaves.columns:
+        summaries |= _KIN_BOUNDS
     heights = range(n_levels)
     nodes = (
         leaves.groupBy("_node")

@@ -144,19 +144,16 @@ def generalize(
 def with_counterparts(derived: DataFrame, existing: DataFrame) -> DataFrame:
     """Measure derived features, and count the features of the same layer on an existing map whose
     envelope meets theirs. Those with no counterpart are the ones for an editor to look at."""
-    numbered = describe(derived, measures).withColumn(
-        "_feature_no", F.monotonically_increasing_id()
-    )
-    measured = save(numbered).rows
+    numbered = derived.withColumn("_feature_no", F.monotonically_increasing_id())
+    measured = save(describe(numbered, measures)).rows
     one = F.lit(1).cast("long").alias("n_counterparts")
     boxes = (
         describe(existing)
         .dropna(subset=["kind"])
         .select(F.xxhash64("layer").alias("zone"), *ENVELOPE, one)
     )
-    probes = measured.select("_feature_no", F.xxhash64("layer"), *ENVELOPE).toDF(
-        "_feature_no", "probe_zone", *WINDOW
-    )
+    envelopes = measured.select("_feature_no", F.xxhash64("layer"), *ENVELOPE)
+    probes = envelopes.toDF("_feature_no", "probe_zone", *WINDOW)
     counts = EnvelopeTree.build(boxes, sums=["n_counterparts"]).totals(probes)
     counted = measured.join(counts.select("_feature_no", "n_counterparts"), "_feature_no", "left")
     return counted.drop("_feature_no").fillna(0, ["n_counterparts"])

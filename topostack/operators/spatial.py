@@ -71,12 +71,11 @@ def overlap_areas(polygons: DataFrame) -> DataFrame:
         contents = cut.narrowed(lambda rows: rows.selectExpr(columns))
         return balanced_join(pairs, contents, [f"piece_{side}"], spread_by=["piece_a", "piece_b"])
 
-    candidates = save(
-        EnvelopeTree.build(cut.rows.select("piece", "zone", *ENVELOPE)).pairs("piece")
-    )
+    kin = F.expr("IF(owner IS NULL, 0, xxhash64(owner)) AS kin")
+    tree = EnvelopeTree.build(cut.rows.select("piece", "zone", kin, *ENVELOPE))
+    candidates = save(tree.pairs("piece")).rows
     trapezoids = (
-        with_contents(with_contents(candidates.rows, "a"), "b")
-        .where("(owner_a = owner_b) IS NOT TRUE")
+        with_contents(with_contents(candidates, "a"), "b")
         .withColumn("a", F.explode("items_a"))
         .withColumn("b", F.explode("items_b"))
     )

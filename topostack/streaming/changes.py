@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from topostack.frames import union_all
 from topostack.model import GEOMETRY, LEVEL, OBJECT_ID, OBJECT_KEY
 from topostack.operators import changes
 from topostack.operators.joins import balanced_join
@@ -39,7 +38,7 @@ class LatestState:
             spark,
             files.join(folder, "invalid"),
             SCHEMAS["feature_changes"],
-            lambda rows: rows.distinct()
+            lambda rows: rows.distinct(),
         )
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -93,9 +92,7 @@ class LevelCounts:
 
         before = self.latest.read(of_changed_objects)
         after = _latest_levels(before.unionByName(arrived.rows))
-        signed = union_all(
-            [before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))]
-        )
+        signed = before.selectExpr("*", "-1 AS sign").union(after.selectExpr("*", "1 AS sign"))
         # The counts go first, so that a repeat of this batch still finds the old latest changes.
         self.moves.merge(_moves(signed, of_changed_objects(self.start)), batch_no)
         self.latest.merge(arrived.rows, batch_no)
@@ -130,6 +127,6 @@ def _moves(signed_changes: DataFrame, start: DataFrame) -> DataFrame:
         "layer",
         "lvl",
         "IF(lvl = new_lvl, -sign, 0) AS n_entered",
-        "IF(lvl = new_lvl, 0, sign) AS n_left"
+        "IF(lvl = new_lvl, 0, sign) AS n_left",
     )
     return _add_up_moves(arrivals.dropna().unionByName(from_start))
