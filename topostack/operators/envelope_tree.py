@@ -67,7 +67,7 @@ class EnvelopeTree:
 
     @classmethod
     def build(cls, rows: DataFrame, sums: Sequence[str] = ()) -> EnvelopeTree:
-        """``rows`` is read twice. ``sums`` names the columns that :meth:`totals` will add up."""
+        """``rows`` should be distinct. ``sums`` names the columns for :meth:`totals` to add up."""
         zoned = rows if "zone" in rows.columns else rows.withColumn("zone", F.lit(0))
         ordered = (
             with_curve_key(zoned)
@@ -84,9 +84,7 @@ class EnvelopeTree:
         last = last_block * stride + last_row
         depth = max(1, math.ceil((last.bit_length() - _ROOT_BITS) / _FAN_OUT_BITS))
         parent = F.shiftright(F.col("_block").cast("long") * stride + F.col("_row"), _FAN_OUT_BITS)
-        leaves = stored.narrowed(
-            lambda rows: rows.withColumn("_node", parent).drop("_block", "_row")
-        )
+        leaves = stored.narrowed(lambda kept: kept.select(*zoned.columns, parent.alias("_node")))
         n_roots = (last >> _FAN_OUT_BITS * depth) + 1
         return cls(leaves, _node_levels(leaves.rows, depth - 1, sums), n_roots, sums)
 
@@ -100,10 +98,8 @@ class EnvelopeTree:
             numbered = save(probes.withColumn("_probe", F.monotonically_increasing_id()))
             left_behind = numbered.narrowed(lambda rows: rows.select("_probe", *luggage))
             matches = self.meeting(numbered.rows.drop(*luggage))
-            joined = balanced_join(
-                matches, left_behind, ["_probe"], spread_by=ENVELOPE, costly=True
-            )
-            return joined.drop("_probe")
+            whole = balanced_join(matches, left_behind, ["_probe"], spread_by=ENVELOPE, costly=True)
+            return whole.drop("_probe")
         frontier = self._at_roots(probes)
         for level in self.nodes:
             frontier = _entered(frontier, _children(frontier, level).where(_may_hold_matches()))
@@ -163,7 +159,7 @@ class EnvelopeTree:
 
         # Every side of an envelope touches a row, which is no farther off than the side's far end.
         at_most = F.least(squared(nearer, farther), squared(farther, nearer))
-        bound = F.min(at_most).over(Window.partitionBy("x", "y"))
+        bound = F.min(at_most).over(Window.partitionBy("_hash", "x", "y"))
         in_reach = squared(gap, gap) <= F.col("_bound")
 
         def closest(frontier: DataFrame, level: Saved) -> DataFrame:
@@ -178,7 +174,7 @@ class EnvelopeTree:
         frontier = self._at_roots(_spread(points).withColumn("_bound", F.lit(math.inf)))
         for level in self.nodes:
             frontier = _entered(frontier, closest(frontier, level))
-        return closest(frontier, self.leaves).drop("_node", "_bound", "probe_zone")
+        return closest(frontier, self.leaves).drop("_node", "_hash", "_bound", "probe_zone")
 
     def _at_roots(self, probes: DataFrame) -> DataFrame:
         zoned = (
@@ -213,9 +209,9 @@ def _node_levels(leaves: DataFrame, n_levels: int, sums: Sequence[str]) -> list[
 
 
 def _spread(probes: DataFrame) -> DataFrame:
-    """The distinct probes in many tasks; going by their bytes, Spark would use too few."""
-    n_tasks = shuffle_task_count(probes.sparkSession)
-    return probes.distinct().repartition(n_tasks, *probes.columns)
+    """The distinct probes, dealt over many tasks by ``_hash``; by size Spark would use too few."""
+    hashed = probes.distinct().withColumn("_hash", F.xxhash64(*probes.columns))
+    return hashed.repartition(shuffle_task_count(probes.sparkSession), "_hash")
 
 
 def _may_hold_matches() -> Column:

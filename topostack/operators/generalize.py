@@ -146,11 +146,11 @@ def with_counterparts(derived: DataFrame, existing: DataFrame) -> DataFrame:
     envelope meets theirs. Those with no counterpart are the ones for an editor to look at."""
     numbered = derived.withColumn("_feature_no", F.monotonically_increasing_id())
     measured = save(describe(numbered, measures)).rows
-    one = F.lit(1).cast("long").alias("n_counterparts")
     boxes = (
         describe(existing)
         .dropna(subset=["kind"])
-        .select(F.xxhash64("layer").alias("zone"), *ENVELOPE, one)
+        .groupBy(F.xxhash64("layer").alias("zone"), *ENVELOPE)
+        .agg(F.count("*").alias("n_counterparts"))
     )
     envelopes = measured.select("_feature_no", F.xxhash64("layer"), *ENVELOPE)
     probes = envelopes.toDF("_feature_no", "probe_zone", *WINDOW)

@@ -40,8 +40,8 @@ def _answered(requests: DataFrame, answers: DataFrame, question: list[str]) -> D
 
 def viewport_totals(log: DataFrame, view_rows: DataFrame) -> DataFrame:
     """Per map request, the number and size of the rows of its view that meet its rectangle."""
-    n_bytes = F.length(GEOMETRY).cast("long").alias("n_bytes")
-    boxes = save(view_rows.select("family", "lvl", *ENVELOPE, n_bytes)).rows
+    sizes = F.count("*").alias("n_rows"), F.sum(F.length(GEOMETRY)).alias("n_bytes")
+    boxes = save(view_rows.groupBy("family", "lvl", *ENVELOPE).agg(*sizes)).rows
     views = save(
         boxes.groupBy("family")
         .agg(F.explode(F.sequence(F.min("lvl"), F.max("lvl"))).alias("lvl"))
@@ -49,8 +49,7 @@ def viewport_totals(log: DataFrame, view_rows: DataFrame) -> DataFrame:
         .withColumn("zone", F.monotonically_increasing_id())
     )
     zoned = balanced_join(boxes.dropna(), views, ["family", "lvl"], spread_by=ENVELOPE)
-    counted = zoned.select("zone", *ENVELOPE, F.lit(1).cast("long").alias("n_rows"), "n_bytes")
-    tree = EnvelopeTree.build(counted, sums=["n_rows", "n_bytes"])
+    tree = EnvelopeTree.build(zoned.drop("family", "lvl", "view_name"), sums=["n_rows", "n_bytes"])
 
     status = (
         F.when(~is_proper_rectangle(), "bad_rectangle")

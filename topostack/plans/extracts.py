@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topostack.functions.geometry import centre, describe
 from topostack.functions.grid import explode_tiles, tile_of, tile_range
+from topostack.session import shuffle_task_count
 from topostack.storage import files, versions
 
 SHEET_SIDE = 1_000
@@ -24,8 +25,10 @@ def export_sheets(features: DataFrame, folder: str, side: int = SHEET_SIDE) -> N
     sheets = copies.select(*features.columns, is_home.alias("is_home"), *home)
 
     edition = files.unique_name("sheets")
-    # A rebalance gathers each sheet in one task, but splits a sheet that is too large for one.
-    sheets.hint("rebalance", *home).write.partitionBy(*home).parquet(files.join(folder, edition))
+    # Ranges gather each sheet in one file, but split a sheet that is too large for one.
+    n_tasks = shuffle_task_count(features.sparkSession)
+    gathered = sheets.repartitionByRange(n_tasks, *home, "feature_id")
+    gathered.write.partitionBy(*home).parquet(files.join(folder, edition))
     versions.commit(folder, {"edition": edition, "schema": sheets.schema.toDDL()})
 
 

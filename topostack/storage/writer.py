@@ -146,8 +146,9 @@ def write_sorted(
     """
     order = [PART, F.asc_nulls_last(CURVE)]
     if n_files > 1:
-        # The hash lets a range border fall between rows that lie on the same spot.
-        rows = rows.repartitionByRange(n_files, *order, F.xxhash64(*map(quoted, rows.columns)))
+        # A row's place in its source file lets a range border fall even between equal rows.
+        numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+        rows = numbered.repartitionByRange(n_files, *order, "_row").drop("_row")
     else:
         rows = rows.coalesce(n_files)
     folder = files.join(dataset, files.unique_name("data"))
