@@ -16,6 +16,17 @@ from topostack.session import ship_package, task_count
 from topostack.storage.scratch import Saved, save, scratch_table
 
 
+def lowest_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each of the nodes 0 to ``n_nodes`` - 1, the lowest one that links ``(a, b)`` reach."""
+    root = np.arange(n_nodes)
+    while (a != b).any():
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
+        a, b = root[a], root[b]
+    return root
+
+
 def _merge_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Label each node of a task's links with the lowest-ranked node that they connect it to."""
     links = list(batches)
@@ -27,13 +38,7 @@ def _merge_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
     nodes, first, end_no = np.unique(ends, return_index=True, return_inverse=True)
     by_rank = np.argsort(ranks[first], kind="stable")
-    a, b = np.argsort(by_rank)[end_no].reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (a != b).any():
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while (root != root[root]).any():
-            root = root[root]
-        a, b = root[a], root[b]
+    root = lowest_connected(*np.argsort(by_rank)[end_no].reshape(2, -1), len(nodes))
     yield pa.record_batch({"node": nodes[by_rank], "label": nodes[by_rank][root]})
 
 
@@ -56,17 +61,15 @@ def component_labels(links: DataFrame, attempt: int = 0) -> Saved:
     # Unlike a checkpoint, a written table also resets the size estimates that each join inflates.
     stored = scratch_table(links, "links")
     is_remnant = stored.n_rows <= HOT_KEY_ROWS.get(spark)
-    n_tasks = 1 if is_remnant else task_count(spark, stored.n_rows, LINKS_PER_TASK.get(spark))
+    n_tasks = task_count(spark, stored.n_rows, LINKS_PER_TASK.get(spark))
     # Ranges over both ends keep a node's links together, yet split those of a very busy node.
     both_ways = stored.rows.selectExpr("stack(2, a, b, b, a) AS (a, b)")
+    dealt = stored.rows.coalesce(1) if is_remnant else both_ways.repartitionByRange(n_tasks, "a", "b")
     rank = partial(F.xxhash64, F.lit(attempt))
     ship_package(spark)
-    offers = (
-        both_ways.repartitionByRange(n_tasks, "a", "b")
-        .withColumns({"rank_a": rank("a"), "rank_b": rank("b")})
-        .mapInArrow(_merge_links, "node BIGINT, label BIGINT")
-    )
-    if n_tasks == 1:
+    ranked = dealt.withColumns({"rank_a": rank("a"), "rank_b": rank("b")})
+    offers = ranked.mapInArrow(_merge_links, "node BIGINT, label BIGINT")
+    if is_remnant:
         return save(offers)
 
     labels = save(offers.groupBy("node").agg(F.min_by("label", rank("label")).alias("label")))

@@ -47,8 +47,9 @@ def task_shares(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 def _salted(
     dealt: DataFrame, copied: DataFrame, salt: str, n_salts: Column, spread_by: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
+    # The partition that a row came from also spreads rows that are equal in every column.
     return (
-        dealt.withColumn(salt, F.pmod(F.xxhash64(*spread_by), n_salts)),
+        dealt.withColumn(salt, F.pmod(F.xxhash64(*spread_by, F.spark_partition_id()), n_salts)),
         copied.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1))),
     )
 

@@ -75,7 +75,7 @@ def save(rows: DataFrame, **totals: Column) -> Saved:
 def write_table(rows: DataFrame, folder: str, **totals: Column) -> dict:
     """Write rows as Parquet to a new folder; returns a JSON description for :func:`open_table`."""
     observed, observation = _observed(rows, totals)
-    observed.write.parquet(folder)
+    observed.write.parquet(folder, compression="zstd")
     return {"folder": folder, "schema": rows.schema.toDDL(), "totals": observation.get}
 
 
