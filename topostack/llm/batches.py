@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from topostack.frames import arrow_function
 from topostack.limits import MIB
 from topostack.session import ship_package
 
@@ -26,7 +27,10 @@ def slices(values: pa.Array) -> Iterator[slice]:
 
 
 def apply_sliced(kernel: Callable[[pa.Array], pa.Array], return_type: str, value: Column) -> Column:
-    """A column computed by a kernel that returns one result for each value of a slice."""
+    """A column computed by a kernel that returns one result for each value of a slice.
+
+    Each slice's results leave the worker at once, so they may be much larger than the values.
+    """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (kernel(values[part]) for values in batches for part in slices(values))
@@ -36,6 +40,25 @@ def apply_sliced(kernel: Callable[[pa.Array], pa.Array], return_type: str, value
     return F.arrow_udf(run, return_type).asNondeterministic()(value)
 
 
+def measure_sliced(
+    kernel: Callable[..., pa.Array], return_type: str, text: Column, *others: Column
+) -> Column:
+    """Like :func:`apply_sliced` for small results; several such columns share one worker."""
+
+    @arrow_function(return_type)
+    def run(texts: pa.Array, *rest: pa.Array) -> pa.Array:
+        parts = [kernel(texts[part], *(values[part] for values in rest)) for part in slices(texts)]
+        return pa.concat_arrays(parts)
+
+    return run(F.make_valid_utf8(text), *others)
+
+
+def dense_codes(values: np.ndarray | pa.Array) -> tuple[np.ndarray, int]:
+    """Number the distinct values from 0: each value's number, and how many there are."""
+    coded = pc.dictionary_encode(values)
+    return coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings end to end, and the offsets between them. Null is empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")
@@ -67,7 +90,6 @@ def run_sums(values: np.ndarray, lengths: np.ndarray, dtype: type = np.int64) ->
 
 
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The code points of all texts end to end, and how many each has. Bad UTF-8 is U+FFFD."""
-    decoded = [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
-    points = np.frombuffer("".join(decoded).encode("utf-32-le"), np.uint32)
-    return points, np.fromiter(map(len, decoded), np.int64, len(decoded))
+    """The code points of all texts end to end, and how many each has."""
+    points = np.frombuffer(str(flat_bytes(texts)[0].data, "utf-8").encode("utf-32-le"), "<u4")
+    return points, pc.utf8_length(texts).fill_null(0).to_numpy()

@@ -6,15 +6,26 @@ that they call return the texts and ids themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topostack.llm import bpe, packing, sharding, simhash
 from topostack.llm.chunks import tokenizer_path
+from topostack.llm.embedding_dedup import near_duplicate_vectors
 from topostack.llm.host_reputation import ALLOW, BLOCK, Reputation, Rule, judge_urls, page_outcomes
+from topostack.llm.kneser_ney import KneserNey
+from topostack.llm.language_id import LanguageModel, identify_languages
 from topostack.llm.line_dedup import drop_repeated_lines
+from topostack.llm.quality import judge_quality
+from topostack.llm.surrogates import replace_personal_data
 from topostack.storage import files
 
+log = logging.getLogger(__name__)
+
+SURROGATE_SECRET = "spark.topostack.surrogateSecret"
+
 N_SHARDS = 24
 
 SEQUENCE_TOKENS = 1024
@@ -93,12 +104,35 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages.select("page_id", "url"), Reputation.fit(outcomes), URL_RULES).drop("url")
 
 
+def filter_by_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each document by its length, its repeats and its perplexity under the whole corpus."""
+    docs = read_corpus_table(spark, data_dir)
+    return judge_quality(docs, KneserNey.fit(docs))
+
+
+def is_held_out() -> Column:
+    """Marks the quarter of the documents that language identification does not learn from."""
+    return F.expr("crc32(string(doc_id)) % 4 <=> 2")
+
+
+def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language; those held out show how well that works."""
+    docs = read_corpus_table(spark, data_dir)
+    predicted = identify_languages(docs.select("doc_id", "text"), LanguageModel.fit(docs.where(~is_held_out())))
+    return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
 def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose SimHash fingerprints are at most two bits apart."""
     groups = simhash.near_duplicate_groups(read_corpus_table(spark, data_dir))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def group_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of each label that have a cosine of 0.98 or more."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), within=["label"])
+
+
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with the word-level BPE vocabulary, and decode it again."""
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
@@ -116,3 +150,18 @@ def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_repeated_lines(docs).selectExpr(
         "doc_id", "n_lines", "n_dropped", "sha2(coalesce(text, ''), 256) AS kept_sha256"
     )
+
+
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The key that the session's settings give for surrogates, or else a publicly known one."""
+    secret = spark.conf.get(SURROGATE_SECRET, None)
+    if not secret:
+        log.warning("%s is not set, so anyone can test guesses against surrogates", SURROGATE_SECRET)
+    return (secret or "not secret").encode()
+
+
+def replace_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with surrogates for its personal data and secrets."""
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    replaced = replace_personal_data(docs, surrogate_key(spark))
+    return replaced.selectExpr("doc_id", "text", "bigint(size(replacements)) AS n_entities", "replacements")

@@ -13,9 +13,9 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
-def wrap(rows: DataFrame, **working: Column) -> DataFrame:
+def wrap(rows: DataFrame, *left_out: str, **working: Column) -> DataFrame:
     """Each row as one struct ``record``, beside working columns that cannot clash with it."""
-    record = F.struct(*map(column, rows.columns)).alias("record")
+    record = F.struct(*map(column, rows.drop(*left_out).columns)).alias("record")
     return rows.select(record, *(value.alias(name) for name, value in working.items()))
 
 
