@@ -201,14 +201,14 @@ class KneserNey:
             (p, step) -> coalesce(double(step.share), 0D) + {backoff} * p)"""
         return steps.groupBy("lang", "gram").agg(F.expr(f"ln({interpolated}) AS log_p"))
 
-    def with_perplexity(
+    def with_log_probability(
         self, docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang"
     ) -> DataFrame:
-        """Replace the text by its ``perplexity`` per position and its ``n_positions``.
+        """Replace the text by ``log_probability``, the natural logarithm of its probability.
 
-        The end of a text is a position, so a null or empty text has one. The perplexity is null
-        for a language that the model has not seen. Every row comes back, repeats too. Other
-        columns pass through unless an output has their name, and no rows give no rows.
+        The end of a text is predicted too, so a null or empty text has one. It is null for a
+        language that the model has not seen. Every row comes back, repeats too. Other columns
+        pass through unless the output has their name, and no rows give no rows.
         """
         resident = self.resident()
         shared = docs.sparkSession.sparkContext.broadcast(resident)
@@ -228,5 +228,4 @@ class KneserNey:
             rests = save(answered.groupBy("row").agg(F.sum("log_p").alias("rest")))
             rows = balanced_join(rows, rests, ["row"], "left", spread_by=["row"])
             log_p += F.coalesce("rest", F.lit(0))
-        perplexity = F.when(~F.isnan(log_p), F.exp(-log_p / F.col("found.n")))
-        return unwrap(rows, {"n_positions": F.col("found.n"), "perplexity": perplexity})
+        return unwrap(rows, {"log_probability": F.when(~F.isnan(log_p), log_p)})

@@ -29,7 +29,7 @@ _LOG_STEP = 0.001
 
 @dataclass(frozen=True)
 class Bands:
-    """How far a document's log perplexity may lie outside its language's quartiles.
+    """How far the logarithm of a document's perplexity may lie outside its language's quartiles.
 
     ``below`` and ``above`` count interquartile ranges; 3 gives Tukey's outer fences. Unlike fixed
     percentiles, fences reject nothing from a corpus that is all good. A fence is never closer to
@@ -39,7 +39,7 @@ class Bands:
 
     below: float = 3.0
     above: float = 3.0
-    least_factor: float = 1.1
+    least_factor: float = 3.0
 
 
 def _repeated_lines(texts: pa.Array) -> np.ndarray:
@@ -90,18 +90,18 @@ def text_statistics(text: Column) -> Column:
 
 
 def _language_norms(scored: DataFrame) -> DataFrame:
-    """Per language, the quartiles of log perplexity and the median length of all texts with words."""
+    """Per language, the quartiles of the entropy and the median length of all texts with words."""
 
-    def log_quantile(name: str, share: float) -> Column:
-        return F.percentile(F.round(F.log(name) / _LOG_STEP), share) * _LOG_STEP
+    def quantile(name: str, share: float) -> Column:
+        return F.exp(F.percentile(F.round(F.log(name) / _LOG_STEP), share) * _LOG_STEP)
 
     return (
         scored.where("n_words > 0")
         .groupBy("lang_key")
         .agg(
-            log_quantile("perplexity", 0.25).alias("q1"),
-            log_quantile("perplexity", 0.75).alias("q3"),
-            F.exp(log_quantile("n_positions", 0.5)).alias("usual_length"),
+            quantile("entropy", 0.25).alias("q1"),
+            quantile("entropy", 0.75).alias("q3"),
+            quantile("n_words", 0.5).alias("usual_words"),
         )
     )
 
@@ -119,9 +119,11 @@ def judge_quality(
 
     A document fails the base rules with under 10 words, as a null or empty one does, or with over
     a fifth of them in repeated five-word windows. Otherwise it is kept if its perplexity lies in
-    its language's band, ends included: too low means boilerplate, too high means noise. Null is a
-    language of its own, and one that the model has not seen is left to the base rules. Null ids
-    and repeated rows all come back, other columns are left out, and no rows give no rows.
+    its language's band, ends included: too low means boilerplate, too high means noise. Perplexity
+    is per word, the end of the text counting as one, whichever unit the model predicts.
+
+    Null is a language of its own, and one that the model has not seen is left to the base rules.
+    Null ids and repeated rows all come back, other columns are left out, and no rows give no rows.
     """
     measured = docs.select(
         column(id_col).alias("doc_id"),
@@ -129,27 +131,31 @@ def judge_quality(
         column(lang_col).alias("lang"),
         text_statistics(column(text_col)).alias("statistics"),
     )
-    scored = model.with_perplexity(measured).selectExpr(
-        "doc_id", "statistics.*", "xxhash64(lang) AS lang_key", "n_positions", "perplexity"
+    scored = model.with_log_probability(measured).selectExpr(
+        "doc_id",
+        "statistics.*",
+        "xxhash64(lang) AS lang_key",
+        "-log_probability / (statistics.n_words + 1) AS entropy",
     )
-    scored = save(scored).rows
     norms = save(_language_norms(scored))
-    leeway = F.expr("sqrt(greatest(usual_length / n_positions, 1))")
+    leeway = F.expr("sqrt(greatest(usual_words / greatest(n_words, 1), 1))")
 
     def reach(ranges: float) -> Column:
         return leeway * F.greatest(ranges * F.expr("q3 - q1"), F.lit(math.log(bands.least_factor)))
 
     base_failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
-    in_band = "coalesce(perplexity BETWEEN least_perplexity AND most_perplexity, true)"
+    in_band = "coalesce(entropy BETWEEN least AND most, true)"
     return (
         balanced_join(scored, norms, ["lang_key"], "left", spread_by=["doc_id"])
-        .withColumn("least_perplexity", F.exp(F.col("q1") - reach(bands.below)))
-        .withColumn("most_perplexity", F.exp(F.col("q3") + reach(bands.above)))
+        .withColumn("least", F.col("q1") - reach(bands.below))
+        .withColumn("most", F.col("q3") + reach(bands.above))
         .selectExpr(
             "doc_id",
             *STATISTICS,
             f"{base_failed} AS base_failed",
             f"NOT ({base_failed}) AND {in_band} AS kept",
-            *("perplexity", "least_perplexity", "most_perplexity"),
+            "exp(entropy) AS perplexity",
+            "exp(least) AS least_perplexity",
+            "exp(most) AS most_perplexity",
         )
     )
