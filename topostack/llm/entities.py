@@ -64,7 +64,6 @@ KINDS = (
     ),
     Kind("access_key", "AKIA|gh[opsu]_|sk-|xox[bp]-", r"[\w-]{16,256}"),
     Kind("iban", "", r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
-    # A number with a wrong check digit is taken too: it is one typing error from a real one.
     Kind("card", "", r"[2-6]\d{3}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5}"),
     Kind("ssn", "", r"\d{3}-\d{2}-\d{4}"),
     Kind("ipv4", "", _IPV4),
@@ -75,6 +74,12 @@ KINDS = (
 )
 
 
+def luhn_sum(digits: str) -> str:
+    """SQL for the weighted sum of a card number's digits, a multiple of 10 if it is valid."""
+    weighted = f"transform(split(reverse({digits}), ''), (d, i) -> int(d) * (1 + i % 2))"
+    return f"aggregate({weighted}, 0, (total, d) -> total + if(d > 9, d - 9, d))"
+
+
 def mention_pattern(names: Column | None = None) -> Column:
     """The regular expression for any mention, and for each of an array of names on its own."""
     kinds = "|".join(f"(?:{kind.lead})(?:{kind.value})" for kind in KINDS)
@@ -104,7 +109,8 @@ def with_parts(mentions: DataFrame) -> DataFrame:
     """Cut each ``mention`` into ``lead``, ``core`` and ``ending``, and add ``kind`` and ``identity``.
 
     The identity is the core without case and punctuation, so all spellings of an entity share it.
-    Given names count as lead, also where one stands alone or last.
+    Given names count as lead, also where one stands alone or last. A number that looks like a card
+    but has the wrong check digit is no entity, and has a null kind.
     """
     mention = F.col("mention")
 
@@ -126,4 +132,5 @@ def with_parts(mentions: DataFrame) -> DataFrame:
         mentions.select("*", F.inline(F.array(F.coalesce(*map(parts, readings)))))
         .withColumn("core", F.expr(core))
         .withColumn("identity", F.when(F.col("kind") == "ipv4", F.col("core")).otherwise(folded))
+        .withColumn("kind", F.expr(f"if(kind = 'card' AND {luhn_sum('identity')} % 10 > 0, NULL, kind)"))
     )

@@ -20,6 +20,7 @@ from topostack.llm.entities import (
     ALL_GIVEN_NAMES,
     GIVEN_NAMES,
     PERSON,
+    luhn_sum,
     mention_pattern,
     with_mentions,
     with_parts,
@@ -66,11 +67,6 @@ def given_name_surrogates(key: bytes) -> dict[str, str]:
     return {name: cycle[at - 1] for cycle in cycles for at, name in enumerate(cycle)}
 
 
-def _luhn_sum(digits: str) -> str:
-    weighted = f"transform(split(reverse({digits}), ''), (d, i) -> int(d) * (1 + i % 2))"
-    return f"aggregate({weighted}, 0, (total, d) -> total + if(d > 9, d - 9, d))"
-
-
 def _iban_remainder(iban: str) -> str:
     values = f"transform(split(substr({iban}, 5) || left({iban}, 4), ''), c -> int(conv(c, 36, 10)))"
     return f"aggregate({values}, 0, (rest, v) -> (rest * if(v > 9, 100, 10) + v) % 97)"
@@ -91,9 +87,9 @@ def _proposals(entities: DataFrame, key: bytes, attempt: int) -> DataFrame:
             WHEN 2 THEN pmod(xxhash64(seed, i), 90) + 10
             WHEN 3 THEN pmod(xxhash64(seed, i), 155) + 100
             ELSE pmod(xxhash64(seed, i), 255) END)), '.')"""
-    # A card keeps its network's digit and is as valid as before; an account keeps its country.
+    # A card keeps its network's digit and an account its country, and both get valid check digits.
     card = "left(identity, 1) || substr(drawn, 3)"
-    card_check = f"""pmod({_luhn_sum("identity")} - {_luhn_sum(f"{card} || '0'")}, 10)"""
+    card_check = f"""pmod(-{luhn_sum(f"{card} || '0'")}, 10)"""
     account_check = f"""98 - {_iban_remainder("left(identity, 2) || '00' || substr(drawn, 5)")}"""
     surrogate = f"""CASE kind
         WHEN 'ipv4' THEN {address}
@@ -170,7 +166,7 @@ def replace_personal_data(
     found = scratch_table(with_mentions(keyed.drop("record")).drop("text"), "found").rows.distinct()
     listed = found.select("document", F.posexplode("mentions").alias("position", "mention"))
     mentions = scratch_table(with_parts(listed), "mentions").rows
-    entities = mentions.select("kind", "identity").where("identity != ''").distinct()
+    entities = mentions.select("kind", "identity").dropna().where("identity != ''").distinct()
     surrogates = assign_surrogates(scratch_table(entities, "entities"), key)
 
     edit = F.struct("position", "kind", _replacement(key).alias("surrogate"))
@@ -185,7 +181,8 @@ def replace_personal_data(
     text = F.col("record")[text_col]
     gaps = F.split(text, mention_pattern(F.col("names")))
     woven = F.zip_with(gaps, "edits.surrogate", lambda gap, new: F.concat_ws("", gap, new))
-    replacements = F.transform("edits", lambda made: made.dropFields("position"))
+    real = F.filter("edits", lambda made: made["kind"].isNotNull())
+    replacements = F.transform(real, lambda made: made.dropFields("position"))
     outputs = {
         text_col: F.when(F.col("edits").isNull(), text).otherwise(F.array_join(woven, "")),
         "replacements": F.coalesce(replacements, F.array()),
