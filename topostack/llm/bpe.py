@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -22,41 +21,40 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from topostack.llm.batches import apply_sliced
-from topostack.llm.chunks import EncodeTexts, read_tokenizer, worker_encoder
+from topostack.llm.chunks import ChunkEncoder, in_worker, share_tokenizer
 from topostack.llm.records import column, unwrap, wrap
 
 _GONE = -1
 _UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
-type Merges = dict[tuple[int, int], tuple[int, int]]
 
-
-def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
+def merge_symbols(symbols: list[int], ranks: list[dict[int, int]], merged: list[int]) -> list[int]:
     """Apply merges to a word, lowest rank first and leftmost among equals, in O(n log n).
 
-    ``merges`` gives the rank and the merged id of a pair of ids. The symbols form a doubly linked
-    list, and a heap holds the mergeable neighbours. An entry whose pair has changed since it was
-    queued is stale, and is skipped when it comes up.
+    ``ranks[a][b]`` is the rank of merging ids a and b, and ``merged[rank]`` the id they become; the
+    last entry of ``ranks`` is empty. The symbols form a doubly linked list, and a heap holds the
+    mergeable neighbours, each as one number made of rank and place. An entry whose pair has
+    changed since it was queued is stale, and is skipped when it comes up.
     """
-    rule_of = merges.get
-    queue = [(rule, at) for at, rule in enumerate(map(rule_of, pairwise(symbols))) if rule]
+    n = len(symbols)
+    queue = [ranks[a][b] * n + at for at, (a, b) in enumerate(pairwise(symbols)) if b in ranks[a]]
     heapify(queue)
     # One extra symbol that never merges stands after the last and, as index -1, before the first.
     symbols = [*symbols, _GONE]
-    before, after = list(range(-1, len(symbols))), list(range(1, len(symbols)))
+    before, after = list(range(-1, n)), list(range(1, n + 1))
     while queue:
-        rule, left = heappop(queue)
+        rank, left = divmod(heappop(queue), n)
         right = after[left]
-        if rule_of((symbols[left], symbols[right])) is not rule:
+        if ranks[symbols[left]].get(symbols[right]) != rank:
             continue
-        merged = symbols[left] = rule[1]
+        symbol = symbols[left] = merged[rank]
         symbols[right] = _GONE
         following = after[left] = after[right]
         before[following] = left
-        if rule := rule_of((symbols[before[left]], merged)):
-            heappush(queue, (rule, before[left]))
-        if rule := rule_of((merged, symbols[following])):
-            heappush(queue, (rule, left))
+        if (rank := ranks[symbols[before[left]]].get(symbol)) is not None:
+            heappush(queue, rank * n + before[left])
+        if (rank := ranks[symbol].get(symbols[following])) is not None:
+            heappush(queue, rank * n + left)
     return [symbol for symbol in symbols if symbol != _GONE]
 
 
@@ -67,10 +65,11 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}
 
 
-class Vocabulary:
+class Vocabulary(ChunkEncoder):
     """The tables of one BPE model."""
 
     def __init__(self, definition: str):
+        super().__init__()
         config = json.loads(definition)
         model, decoder = config["model"], (config["decoder"] or {}).get("type")
         if model["type"] != "BPE" or any(map(model.get, _UNSUPPORTED)):
@@ -79,7 +78,10 @@ class Vocabulary:
             raise ValueError(f"the {decoder} decoder is not supported")
         ids = self._ids = model["vocab"]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self._ranks, self._merged = [{} for _ in range(max(ids.values()) + 2)], []
+        for rank, (a, b) in enumerate(pairs):
+            self._ranks[ids[a]][ids[b]] = rank
+            self._merged.append(ids[a + b])
         self._word_end = model["end_of_word_suffix"] or ""
         self._added = {token["content"]: token["id"] for token in config["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
@@ -98,18 +100,24 @@ class Vocabulary:
         } | {number: token.encode() for token, number in self._added.items()}
         self._strings = pa.array(map(spelt.get, range(max(spelt) + 1)), pa.binary())
 
-    def encode(self, texts: list[str]) -> Iterator[list[int]]:
-        for text in texts:
+    def encode_chunks(self, chunks: list[str]) -> Iterator[list[int]]:
+        for chunk in chunks:
             ids = []
-            for part in self._added_pattern.split(text):
+            for part in self._added_pattern.split(chunk):
                 if part in self._added:
                     ids.append(self._added[part])
                     continue
                 for word, _ in self._split(self._normalize(part)):
-                    symbols = map(self._ids.get, [*word[:-1], word[-1] + self._word_end])
-                    ids += merge_symbols([s for s in symbols if s is not None], self._merges)
+                    symbols = list(map(self._ids.get, [*word[:-1], word[-1] + self._word_end]))
+                    if None in symbols:
+                        symbols = [symbol for symbol in symbols if symbol is not None]
+                    ids += merge_symbols(symbols, self._ranks, self._merged)
             yield ids
 
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        ids, offsets = self.flat_ids(texts)
+        return pa.ListArray.from_arrays(offsets, ids)
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         flat = ids.flatten().fill_null(-1).to_numpy()
         strings = self._strings.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self._strings))))
@@ -122,35 +130,18 @@ class Vocabulary:
         joined = pc.binary_join(tokens, b"").to_pylist()
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
-
-@lru_cache(maxsize=1)
-def _vocabulary(definition: str) -> Vocabulary:
-    return Vocabulary(definition)
-
-
-def _merging_encoder(definition: str) -> EncodeTexts:
-    return _vocabulary(definition).encode
-
-
-def _encoded(definition: str, texts: pa.Array) -> pa.ListArray:
-    ids, offsets = worker_encoder(_merging_encoder, definition)(texts)
-    return pa.ListArray.from_arrays(offsets, ids)
-
-
-def _decoded(definition: str, ids: pa.ListArray) -> pa.Array:
-    return _vocabulary(definition).decode(ids)
-
-
-def _there_and_back(definition: str, texts: pa.Array) -> pa.StructArray:
-    ids = _encoded(definition, texts)
-    return pa.StructArray.from_arrays([ids, _decoded(definition, ids)], ["ids", "decoded"])
+    def round_trip(self, texts: pa.Array) -> pa.StructArray:
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
 
 
-def _with_vocabulary(rows: DataFrame, path: str, kernel, return_type: str, value: Column) -> Column:
-    definition = read_tokenizer(path)
-    Vocabulary(definition)
-    shared = rows.sparkSession.sparkContext.broadcast(definition)
-    return apply_sliced(lambda values: kernel(shared.value, values), return_type, value)
+def _with_vocabulary(
+    rows: DataFrame, path: str, method: Callable, return_type: str, value: Column
+) -> Column:
+    """A column computed by a method of the vocabulary, which is checked before any task runs."""
+    shared = share_tokenizer(rows.sparkSession, path)
+    Vocabulary(shared.value)
+    return apply_sliced(lambda part: method(in_worker(Vocabulary, shared), part), return_type, value)
 
 
 def encode(docs: DataFrame, path: str, *, text_col: str = "text") -> DataFrame:
@@ -160,7 +151,7 @@ def encode(docs: DataFrame, path: str, *, text_col: str = "text") -> DataFrame:
     text has no ids. Every row is encoded on its own, so nulls, repeats and names in other columns
     do not matter; a column named ``ids`` is replaced, and no rows give no rows.
     """
-    ids = _with_vocabulary(docs, path, _encoded, "ARRAY<INT>", column(text_col))
+    ids = _with_vocabulary(docs, path, Vocabulary.encode, "ARRAY<INT>", column(text_col))
     return docs.withColumn("ids", ids)
 
 
@@ -171,12 +162,12 @@ def decode(rows: DataFrame, path: str, *, ids_col: str = "ids") -> DataFrame:
     decoder they are joined by spaces. Special tokens are kept, null and unknown ids are skipped,
     and a null or empty list gives an empty text.
     """
-    decoded = _with_vocabulary(rows, path, _decoded, "STRING", column(ids_col))
+    decoded = _with_vocabulary(rows, path, Vocabulary.decode, "STRING", column(ids_col))
     return rows.withColumn("decoded", decoded)
 
 
 def round_trip(docs: DataFrame, path: str, *, text_col: str = "text") -> DataFrame:
     """:func:`encode` and then :func:`decode` in one pass: the text as a model will see it."""
     both = "STRUCT<ids: ARRAY<INT>, decoded: STRING>"
-    rows = wrap(docs, trip=_with_vocabulary(docs, path, _there_and_back, both, column(text_col)))
-    return unwrap(rows, {"ids": F.col("trip.ids"), "decoded": F.col("trip.decoded")})
+    trip = _with_vocabulary(docs, path, Vocabulary.round_trip, both, column(text_col))
+    return unwrap(wrap(docs, trip=trip), {"ids": F.col("trip.ids"), "decoded": F.col("trip.decoded")})

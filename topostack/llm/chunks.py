@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import json
 import os
+from abc import ABC, abstractmethod
 from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
+from tokenizers import Tokenizer
 
 from topostack.llm.batches import flat_bytes
 from topostack.storage import files
@@ -23,34 +27,26 @@ _CHUNKS_PER_CALL = 2_000
 # The last byte but one of each white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
-type EncodeTexts = Callable[[list[str]], Iterable[list[int]]]
-
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file, by default in the folder that ``TOKENIZER_DIR`` names."""
     return files.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def read_tokenizer(path: str) -> str:
-    """A ``tokenizer.json`` without its truncation and padding, ready to be sent to the workers."""
-    definition = files.read_json(path) | {"truncation": None, "padding": None}
-    for token in definition["added_tokens"]:
-        if token["lstrip"] or token["rstrip"] or len(token["content"].split()) != 1:
-            raise ValueError(f"the added token {token['content']!r} takes in white space")
-    return json.dumps(definition)
-
-
 def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where white space begins; also returns the offsets of each text's chunks.
+    """Cut texts into chunks; also returns the offsets of each text's chunks.
 
-    Tokenizers that split into words first never let a token cross such a place. Where the
-    character before it might be white space too, no cut is made, which is always safe.
+    A cut goes where white space begins, and between a letter and a comma or full stop. Tokenizers
+    that split into words first never let a token cross such a place. Where the character before
+    it might be white space too, no cut is made, which is always safe.
     """
     data, offsets = flat_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = ((data[1:] == 32) | (data[1:] - np.uint8(9) < 5)) & (data[:-1] > 32)
     after_wide = np.flatnonzero(is_cut[2:] & (data[1:] > 127))
     is_cut[2 + after_wide[np.isin(data[after_wide], _WIDE_SPACE_BYTES)]] = False
+    stops = 1 + np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    is_cut[stops[(data[stops - 1] | 32) - np.uint8(ord("a")) < 26]] = True
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
@@ -58,14 +54,17 @@ def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return chunks, np.searchsorted(cuts, offsets)
 
 
-class ChunkEncoder:
+class ChunkEncoder(ABC):
     """Encodes whole texts by putting together the remembered ids of their chunks."""
 
-    def __init__(self, encode: EncodeTexts):
-        self._encode = encode
+    def __init__(self) -> None:
         self._known: dict[bytes, bytes] = {}
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    @abstractmethod
+    def encode_chunks(self, chunks: list[str]) -> Iterable[list[int]]:
+        """The ids of each chunk that is not remembered."""
+
+    def flat_ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between texts."""
         chunks, chunk_offsets = split_chunks(texts)
         coded = chunks.dictionary_encode()
@@ -81,7 +80,7 @@ class ChunkEncoder:
                 known.popitem()
         found = list(map(known.get, chunks))
         for places in batched([at for at, ids in enumerate(found) if ids is None], _CHUNKS_PER_CALL):
-            encoded = self._encode([chunks[at].decode(errors="replace") for at in places])
+            encoded = self.encode_chunks([chunks[at].decode(errors="replace") for at in places])
             for at, ids in zip(places, encoded, strict=True):
                 found[at] = array("i", ids).tobytes()
                 if len(chunks[at]) <= REMEMBERED_CHUNK_BYTES:
@@ -89,7 +88,23 @@ class ChunkEncoder:
         return found
 
 
+def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
+    """Send a ``tokenizer.json`` to the workers, without its truncation and padding.
+
+    One whose tokens cross the cuts between chunks, going by a short trial, is refused.
+    """
+    definition = json.dumps(files.read_json(path) | {"truncation": None, "padding": None})
+    tokenizer = Tokenizer.from_str(definition)
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    trial = "  ".join(["One of the rest, e.g. it's 12 3.\n\nYes!\r\n", *added, "end "])
+    parts = [trial, *(chunk.decode() for chunk in split_chunks(pa.array([trial]))[0].to_pylist())]
+    whole, *chunks = (tokenizer.encode(part, add_special_tokens=False).ids for part in parts)
+    if whole != list(chain(*chunks)):
+        raise ValueError(f"{path} does not split text into words at white space and punctuation")
+    return spark.sparkContext.broadcast(definition)
+
+
 @lru_cache(maxsize=1)
-def worker_encoder(build: Callable[[str], EncodeTexts], definition: str) -> ChunkEncoder:
-    """The one encoder that a Python worker keeps from task to task."""
-    return ChunkEncoder(build(definition))
+def in_worker[T](build: Callable[[str], T], definition: Broadcast[str]) -> T:
+    """What a Python worker builds from a tokenizer once and keeps for the tasks of one job."""
+    return build(definition.value)

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from topostack.frames import collect_control, control_frame
 from topostack.llm.batches import apply_sliced, offsets_of
 from topostack.llm.bin_plan import placements, plan_bins
-from topostack.llm.chunks import EncodeTexts, read_tokenizer, worker_encoder
+from topostack.llm.chunks import ChunkEncoder, in_worker, share_tokenizer
 from topostack.llm.numbering import with_position
 from topostack.llm.records import column, unwrap, wrap
 from topostack.operators.joins import balanced_join
@@ -23,11 +23,16 @@ _PLACEMENT_SCHEMA = """
     length BIGINT, first BIGINT, stop BIGINT, per_bin BIGINT, first_bin BIGINT, first_offset BIGINT"""
 
 
-def _library_encoder(definition: str) -> EncodeTexts:
-    # A task has one core; the library would otherwise start a thread for each of the machine's.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encode = Tokenizer.from_str(definition).encode_batch_fast
-    return lambda texts: (encoding.ids for encoding in encode(texts, add_special_tokens=False))
+class _LibraryEncoder(ChunkEncoder):
+    def __init__(self, definition: str):
+        super().__init__()
+        # A task has one core; the library would otherwise start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+
+    def encode_chunks(self, chunks: list[str]) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
 
 
 def _cut(ids: np.ndarray, lengths: np.ndarray, capacity: int) -> pa.ListArray:
@@ -59,10 +64,10 @@ def cut_pieces(
     """
     if capacity < 1:
         raise ValueError("the capacity must be at least one token")
-    definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(path))
+    definition = share_tokenizer(docs.sparkSession, path)
 
     def tokenise(texts: pa.Array) -> pa.ListArray:
-        ids, offsets = worker_encoder(_library_encoder, definition.value)(texts)
+        ids, offsets = in_worker(_LibraryEncoder, definition).flat_ids(texts)
         return _cut(np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
 
     pieces = apply_sliced(tokenise, "ARRAY<BINARY>", column(text_col)).alias("pieces")
