@@ -3,13 +3,17 @@
 A host's share of bad pages has a beta prior centred on the estimate for its registered domain,
 whose prior is centred on that for its suffix, and that on the share over all pages. How strongly
 each level is drawn to the one above is estimated from the data, by the method of moments for the
-beta-binomial (Kleinman, 1973). A host with few labels, or none, so inherits its domain's name.
+beta-binomial (Kleinman, 1973). A host with few labels, or none, so inherits its domain's standing.
+
+Evidence is passed up first and estimates down afterwards. On the way up, a host counts for no more
+pages than its prior weighs, so that one huge host cannot speak for all its neighbours.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +25,7 @@ from topostack.operators.joins import balanced_join
 from topostack.storage.scratch import Saved, save, scratch_table
 
 ALLOW, BLOCK = "allow", "block"
-LEVELS = ("suffix", "domain", "site")
+LEVELS = ("web", "suffix", "domain", "site")
 
 # Common public suffixes of more than one label. Any other host's suffix is its last label.
 LONG_SUFFIXES = (
@@ -29,8 +33,8 @@ LONG_SUFFIXES = (
     "com.au", "com.br", "com.cn", "com.mx", "com.tr", "github.io", "gov.uk", "org.au", "org.uk",
 )
 
-# The least and most pages that a prior may weigh as much as.
-STRENGTH_RANGE = (2.0, 500.0)
+# How many pages a prior weighs as much as: at least, where the data cannot say, and at most.
+WEAKEST_PRIOR, DEFAULT_PRIOR, STRONGEST_PRIOR = 2.0, 20.0, 500.0
 
 
 @dataclass(frozen=True)
@@ -71,7 +75,7 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 def _with_levels(rows: DataFrame, long_suffixes: Sequence[str]) -> DataFrame:
     """Add the ``site`` (the host without user, port or final dot), ``suffix`` and ``domain``.
 
-    An IP address is its own domain, under the empty suffix.
+    An IP address is its own domain, under the empty suffix. All hosts share one ``web``.
     """
     site = F.col("site")
     is_address = site.rlike(r"^([0-9.]+|\[.*\])\z")
@@ -82,24 +86,41 @@ def _with_levels(rows: DataFrame, long_suffixes: Sequence[str]) -> DataFrame:
         rows.withColumn("site", F.regexp_replace("host", r"(?s)^.*@|\.?(:[0-9]*)?\z", ""))
         .withColumn("suffix", F.when(is_address, "").otherwise(F.coalesce(*listed, tails[-1])))
         .withColumn("domain", F.when(is_address, site).otherwise(one_more))
+        .withColumn("web", F.lit(""))
     )
 
 
-def _prior_strength(groups: DataFrame) -> float:
-    """The weight, in pages, that explains how far groups ``(n, n_bad)`` stray from ``prior``."""
-    excess = "sum(pow(n_bad - n * prior, 2) / (n * prior * (1 - prior)) - 1)"
-    correlation = groups.selectExpr(f"try_divide({excess}, sum(n - 1))").first()[0]
-    weakest, strongest = STRENGTH_RANGE
-    if correlation is None or correlation <= 0:
-        return strongest
+def _prior_strength(groups: DataFrame, parent: str) -> float:
+    """The weight, in pages, that explains how far groups ``(n, n_bad)`` differ within a parent."""
+    families = groups.groupBy(parent).agg(
+        F.expr("sum(n_bad * n_bad / n) - pow(sum(n_bad), 2) / sum(n) AS spread"),
+        F.expr("try_divide(sum(n_bad) * (1 - sum(n_bad) / sum(n)), sum(n) - 1) AS variance"),
+        F.expr("sum(n) - sum(n * n) / sum(n) AS size"),
+        F.expr("count(*) - 1 AS freedom"),
+    )
+    moments = ("sum(spread - variance * freedom)", "sum(variance * (size - freedom))")
+    excess, scale = families.where("freedom > 0").selectExpr(*moments).first()
+    if (scale or 0) < 1:
+        return DEFAULT_PRIOR
+    correlation = max(excess / scale, 1 / (STRONGEST_PRIOR + 1))
     # Rounded, so that the order in which tasks add up their shares does not show.
-    return round(min(max(1 / correlation - 1, weakest), strongest), 3)
+    return round(max(1 / correlation - 1, WEAKEST_PRIOR), 3)
+
+
+def _worth(strength: float) -> Column:
+    """What each of a group's ``n`` pages tells about its parent, compared with a lone page."""
+    return (strength + 1) / (strength + F.col("n"))
+
+
+def _passed_down(weight: Column, strength: float) -> Column:
+    """The weight of a prior whose centre is itself known only with this weight."""
+    return strength * weight / (strength + weight + 1)
 
 
 def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
     """The value that a beta variable exceeds with this probability (Paulson, 1942).
 
-    Below a half the approximation fails; there the bound errs towards zero.
+    It is good to about 0.01 for shapes of 1 or more. Below a half the bound errs towards zero.
     """
     z = NormalDist().inv_cdf(confidence)
     beta = F.greatest(beta, F.lit(0.5))
@@ -111,9 +132,9 @@ def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
 
 @dataclass(frozen=True)
 class Reputation:
-    """The posterior ``(mean, weight)`` of each labelled suffix, domain and site."""
+    """The posterior ``(mean, weight)`` of all pages, and of each labelled suffix, domain and site."""
 
-    overall: float
+    overall: dict[str, float]
     strengths: dict[str, float]
     posteriors: dict[str, Saved]
     long_suffixes: Sequence[str]
@@ -122,41 +143,53 @@ class Reputation:
     def fit(cls, outcomes: DataFrame, long_suffixes: Sequence[str] = LONG_SUFFIXES) -> Reputation:
         """Learn from ``(url, is_bad)`` rows; each counts, unless it lacks a host or an outcome."""
         hosts = outcomes.select(url_parts(F.col("url"))[0].alias("host"), "is_bad")
-        counts = save(
+        groups = (
             _with_levels(hosts.where("host != '' AND is_bad IS NOT NULL"), long_suffixes)
             .groupBy(*LEVELS)
-            .agg(F.count("*").alias("n"), F.count_if("is_bad").alias("n_bad")),
-            n=F.expr("coalesce(sum(n), 0)"),
-            n_bad=F.expr("coalesce(sum(n_bad), 0)"),
+            .agg(F.expr("double(count(*)) AS n"), F.expr("double(count_if(is_bad)) AS n_bad"))
         )
-        # One imagined page, a tenth of it bad, keeps the share off 0 and 1 and blocks nothing.
-        overall = (counts.totals["n_bad"] + 0.1) / (counts.totals["n"] + 1)
-        strengths, posteriors = {}, {}
-        for depth, level in enumerate(LEVELS):
-            groups = counts.rows.groupBy(*LEVELS[: depth + 1]).agg(
-                F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad")
-            )
-            if depth == 0:
-                groups = groups.withColumn("mean", F.lit(overall))
-            else:
-                above = LEVELS[depth - 1]
-                groups = balanced_join(groups, posteriors[above], [above], spread_by=[level])
-            groups = save(groups.selectExpr(level, "n", "n_bad", "mean AS prior"))
-            strength = strengths[level] = _prior_strength(groups.rows)
-            weight = F.col("n") + strength
-            mean = (F.col("n_bad") + strength * F.col("prior")) / weight
-            shrunk = groups.rows.select(level, mean.alias("mean"), weight.alias("weight"))
-            posteriors[level] = Saved(shrunk, groups.totals)
-        return cls(overall, strengths, posteriors, long_suffixes)
+        evidence, strengths = {}, {}
+        for parent, level in reversed(list(pairwise(LEVELS))):
+            evidence[level] = save(groups).rows
+            strengths[level] = _prior_strength(evidence[level], parent)
+            passed_up = (F.sum(_worth(strengths[level]) * F.col(n)).alias(n) for n in ("n", "n_bad"))
+            groups = evidence[level].groupBy(*LEVELS[: LEVELS.index(level)]).agg(*passed_up)
+
+        # Two imagined pages, a tenth of them bad, keep the share off 0 and 1 and block nothing.
+        overall = groups.selectExpr(
+            "coalesce(sum(n), 0) + 2 AS weight",
+            "(coalesce(sum(n_bad), 0) + 0.2) / weight AS mean",
+        )
+        reputation = cls(overall.first().asDict(), strengths, {}, long_suffixes)
+        n, n_bad, mean, weight = map(F.col, ("n", "n_bad", "mean", "weight"))
+        for parent, level in pairwise(LEVELS):
+            # A group's prior is its parent's posterior without what the group itself put in.
+            worth = _worth(strengths[level])
+            centre = (mean * weight - worth * n_bad) / (weight - worth * n)
+            prior = _passed_down(weight - worth * n, strengths[level])
+            shrunk = {"weight": n + prior, "mean": (n_bad + prior * centre) / (n + prior)}
+            joined = reputation._with_posterior(evidence[level], parent, spread_by=level)
+            reputation.posteriors[level] = save(joined.withColumns(shrunk).select(level, *shrunk))
+        return reputation
+
+    def _with_posterior(self, rows: DataFrame, level: str, spread_by: str) -> DataFrame:
+        if level == "web":
+            return rows.withColumns({name: F.lit(value) for name, value in self.overall.items()})
+        return balanced_join(rows, self.posteriors[level], [level], "left", spread_by=[spread_by])
 
     def of_hosts(self, hosts: DataFrame) -> DataFrame:
         """``(host, mean, weight)`` for distinct hosts; one without labels gets its prior."""
-        rows = _with_levels(hosts, self.long_suffixes).withColumn("mean", F.lit(self.overall))
-        for level in LEVELS:
-            inherited = rows.drop("weight").withColumnRenamed("mean", "prior")
-            rows = balanced_join(inherited, self.posteriors[level], [level], "left", spread_by=["host"])
-            rows = rows.withColumn("mean", F.coalesce("mean", "prior")).drop("prior")
-        return rows.select("host", "mean", "weight").fillna({"weight": self.strengths["site"]})
+        rows = self._with_posterior(_with_levels(hosts, self.long_suffixes), "web", "host")
+        for level in LEVELS[1:]:
+            above = rows.withColumnsRenamed({"mean": "centre", "weight": "certainty"})
+            prior = _passed_down(F.col("certainty"), self.strengths[level])
+            rows = (
+                self._with_posterior(above, level, "host")
+                .withColumn("mean", F.coalesce("mean", "centre"))
+                .withColumn("weight", F.coalesce("weight", prior))
+                .drop("centre", "certainty")
+            )
+        return rows.select("host", "mean", "weight")
 
 
 def judge_urls(
