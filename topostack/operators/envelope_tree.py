@@ -69,9 +69,10 @@ class EnvelopeTree:
     def build(cls, rows: DataFrame, sums: Sequence[str] = ()) -> EnvelopeTree:
         """``rows`` should be distinct. ``sums`` names the columns for :meth:`totals` to add up."""
         zoned = rows if "zone" in rows.columns else rows.withColumn("zone", F.lit(0))
+        # Stored first, or the sample that finds the ranges would compute the rows once more.
         ordered = (
-            with_curve_key(zoned)
-            .repartitionByRange("zone", CURVE, F.xxhash64(*rows.columns))
+            save(with_curve_key(zoned))
+            .rows.repartitionByRange("zone", CURVE, F.xxhash64(*rows.columns))
             .sortWithinPartitions("zone", CURVE)
             .withColumn("_block", F.spark_partition_id())
             .withColumn("_row", F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION))
@@ -123,7 +124,7 @@ class EnvelopeTree:
             _children(frontier, self.leaves)
             .where("west < xmax AND east > xmin AND south < ymax AND north > ymin")
             .where("probe_zone = zone AND (_kin = 0 OR _kin != kin)")
-            .where(f"_node > _home OR {key} >= {key}_a")
+            .where(f"_node > _home OR (_node = _home AND {key} >= {key}_a)")
             .selectExpr(f"{key}_a", f"{key} AS {key}_b")
         )
 

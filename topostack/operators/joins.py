@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topostack.functions.names import quoted
 from topostack.limits import BROADCAST_BYTES, BROADCAST_ROWS, HOT_KEY_ROWS
 from topostack.session import shuffle_task_count
 from topostack.storage.scratch import Saved, save
 
-# A key that is not among this many hottest holds under a thousandth of the rows.
-_MAX_HOT_KEYS = 1_000
 _SAMPLES_PER_SALT = 50
 _SALTS_PER_TASK = 4
 
@@ -24,7 +24,11 @@ def fits_broadcast(table: Saved) -> bool:
 
 
 def task_shares(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Over how many tasks to spread a row's key, going by a sample; ``None`` if no key is hot."""
+    """Over how many tasks to spread a row's key, going by a sample; ``None`` if no key is hot.
+
+    As many of the hottest keys are spread as there can be salts. Any further key then holds less
+    than a quarter of an average task's rows, however many keys are hot.
+    """
     spark = rows.sparkSession
     hot_key_rows, most = HOT_KEY_ROWS.get(spark), _SALTS_PER_TASK * shuffle_task_count(spark)
     samples_per_salt = min(_SAMPLES_PER_SALT, hot_key_rows)
@@ -36,12 +40,18 @@ def task_shares(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         .count()
         .where(F.col("count") > samples_per_salt)
         .orderBy(F.desc("count"))
-        .take(_MAX_HOT_KEYS)
+        .take(most)
     )
     if not hot_keys:
         return None
-    shares = (f"{key}L, {min(math.ceil(n / samples_per_salt), most)}L" for key, n in hot_keys)
-    return F.coalesce(F.expr(f"map({', '.join(shares)})")[key_hash], F.lit(1))
+    # Rounded to powers of two, the shares are a few hash sets instead of one long list to search.
+    keys_by_share = defaultdict(list)
+    for key, n in hot_keys:
+        share = 1 << (math.ceil(n / samples_per_salt) - 1).bit_length()
+        keys_by_share[min(share, most)].append(f"{key}L")
+    hashed = f"xxhash64({', '.join(map(quoted, keys))})"
+    cases = (f"WHEN {hashed} IN ({', '.join(own)}) THEN {n}L" for n, own in keys_by_share.items())
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1L END")
 
 
 def _salted(

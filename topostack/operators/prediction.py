@@ -62,11 +62,14 @@ def _class_inputs() -> list[Column]:
     return [F.hash(name) for name in _CLASS_COLUMNS]
 
 
-def classify(rows: DataFrame, inputs: Sequence[Column], max_depth: int) -> DataFrame:
+def classify(
+    rows: DataFrame, inputs: Sequence[Column], max_depth: int, training_rows: int = 10_000_000
+) -> DataFrame:
     """Learn ``known`` from numeric inputs, and give each row that lacks it a ``predicted`` value.
 
     The result has ``feature_id``, ``layer``, ``held_out`` and ``predicted``, which is null only
-    if nothing is known. It does not depend on the order or the partitioning of the rows.
+    if nothing is known. It does not depend on the order or the partitioning of the rows. The
+    forest learns from a sample of about ``training_rows`` known rows at most, drawn by their ids.
     """
     numbers = [
         F.nanvl(F.coalesce(value.cast("double"), F.lit(_MISSING)), F.lit(_MISSING))
@@ -85,14 +88,16 @@ def classify(rows: DataFrame, inputs: Sequence[Column], max_depth: int) -> DataF
 
     choice = F.lit(0)
     if len(labels) > 1:
-        n_tasks = max(
-            _MIN_TRAINING_TASKS, math.ceil(stored.totals["n_known"] / _TRAINING_ROWS_PER_TASK)
-        )
+        n_known = stored.totals["n_known"]
+        is_drawn = F.pmod(F.xxhash64("feature_id"), F.lit(n_known)) < training_rows
+        n_drawn = min(n_known, training_rows)
+        n_tasks = max(_MIN_TRAINING_TASKS, math.ceil(n_drawn / _TRAINING_ROWS_PER_TASK))
         label_no = (F.array_position(label_values, F.col("known")) - 1).cast("double")
         nominal = {"ml_attr": {"type": "nominal", "num_vals": len(labels)}}
         # The forest draws its samples per partition and in row order, so both are pinned down.
         training = (
             examples.dropna(subset=["known"])
+            .where(is_drawn)
             .repartition(n_tasks, "feature_id")
             .sortWithinPartitions("feature_id")
             .select("features", label_no.alias("label", metadata=nominal))

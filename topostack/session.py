@@ -8,11 +8,12 @@ import re
 import tempfile
 import threading
 import zipfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from importlib import resources
 from urllib.parse import urlparse
-from weakref import WeakSet
+from weakref import WeakKeyDictionary, WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -24,6 +25,7 @@ CONCURRENT_JOBS = 8
 
 _setup_lock = threading.RLock()
 _contexts_with_package: WeakSet = WeakSet()
+_overrides: WeakKeyDictionary = WeakKeyDictionary()
 
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
@@ -40,6 +42,37 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change some of the session's settings for a while.
+
+    Threads may ask for the same values side by side; the last one to finish restores the old ones.
+    """
+    with _setup_lock:
+        overrides = _overrides.setdefault(spark, {})
+        for key, value in values.items():
+            overrides.setdefault(key, []).append(spark.conf.get(key, None))
+            spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        with _setup_lock:
+            for key in values:
+                if (earlier := overrides[key].pop()) is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, earlier)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path that tasks read as Spark does: one without a scheme is on the default file system."""
+    if urlparse(path).scheme:
+        return path
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    filesystem = located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return filesystem.makeQualified(located).toString().removeprefix("file:")
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The URI of this application's folder below ``spark.checkpoint.dir``, ready for checkpoints.
 
