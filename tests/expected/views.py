@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import date
 from functools import cache
 from types import SimpleNamespace
 from typing import NamedTuple
@@ -13,6 +14,13 @@ from tests.support.geometry import from_wkb, joint_envelope
 from tests.support.tables import grouped, hexed
 
 LEVEL = "relatievehoogteligging"
+SOUGHT_VALUES = {
+    "ogc_fid": 7,
+    "identificatieBAGPND": "0000770000000007",
+    "bronhouder": "G000001",
+    "objectbegintijd": date(2016, 2, 29),
+    "hoek": 13.5,
+}
 
 
 class Table(NamedTuple):
@@ -307,3 +315,14 @@ def count_loaded_rows(t):
         drawn_by = {d.family for d in definitions(t, "current") if (d.dataset, d.layer) == key}
         undrawn = [row for row in rows if not drawn_by or not row.shape or row.lvl is None]
         yield *key, len(rows), sum(not row.shape for row in rows), len(drawn_by), len(undrawn)
+
+
+@returns("column_name string, dataset string, layer string, attribute_values string, wkb_hex string")
+def lookup_published_attribute(t):
+    ordered = sorted(t.layer_columns, key=lambda column: (column.ordinal, column.column_name))
+    for key, columns in grouped(ordered, lambda column: (column.dataset, column.layer)).items():
+        names = [column.column_name for column in columns if column.data_type != "BINARY"]
+        for row in loaded(t)[key].rows:
+            for name in SOUGHT_VALUES.keys() & names:
+                if row.values[name] == SOUGHT_VALUES[name]:
+                    yield name, *key, "|".join(as_text(row.values[n]) for n in names), hexed(row.wkb)

@@ -2,29 +2,23 @@
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from topostack import limits
+from topostack.session import settings
 
 # So small that the test tables take the paths which otherwise only very large data takes.
 TINY_LIMITS = {
     limits.BROADCAST_ROWS: 0,
     limits.HOT_KEY_ROWS: 20,
-    limits.INLINE_BYTES: 1_000,
+    limits.PACKED_BYTES: 1_000,
     limits.SPLIT_BYTES: 8_000,
+    limits.STEP_BYTES: 100_000,
     limits.FILE_BYTES: 20_000,
     limits.LINKS_PER_TASK: 40,
+    limits.CELL_EDGES: 30,
+    limits.TILE_PART_FEATURES: 25,
 }
 
 
-@contextmanager
 def tiny_settings(spark):
-    settings = {limit.key: str(value) for limit, value in TINY_LIMITS.items()}
-    settings["spark.sql.adaptive.coalescePartitions.enabled"] = "false"
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in settings:
-            spark.conf.unset(key)
+    values = {limit.key: value for limit, value in TINY_LIMITS.items()}
+    return settings(spark, values | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -131,3 +131,31 @@ def test_rows_that_are_cut_short_or_do_not_decode_are_bad():
     )
     assert is_bad.tolist() == [False, True, False, True, True] + [True] * 10
     assert cells.to_pylist()[:5:2] == [[("STRING:a", "x"), ("STRING:b", "é")], [], []]
+
+
+def canal(n_vertices, is_turned):
+    """A long ring with uneven banks and a hole nearly as long, running north or east."""
+    def bank(offset, margin):
+        return [(offset + n * 7 % 11 / 16, n) for n in range(margin, n_vertices // 4 - margin)]
+
+    both = [bank(0, 0) + bank(9, 0)[::-1], bank(6, 2) + bank(3, 2)[::-1]]
+    both = [[(y, -x) if is_turned else (x, y) for x, y in [*ring, ring[0]]] for ring in both]
+    return wkb.decode(pa.array([to_wkb(POLYGON, [[ring] for ring in both])]))
+
+
+@pytest.mark.parametrize("is_turned", [False, True])
+def test_a_long_canal_costs_a_few_candidates_per_vertex_whichever_way_it_runs(monkeypatch, is_turned):
+    candidates = []
+
+    def counted_chunks(sizes, limit):
+        candidates.append(sizes.sum())
+        return wkb.chunks(sizes, limit)
+
+    monkeypatch.setattr(planar, "chunks", counted_chunks)
+    shapes = rings.with_holes(canal(40_000, is_turned))
+    assert shapes.path_is_hole.tolist() == [False, True] and not planar.tangled(shapes).any()
+    edges, _ = planar.in_bands(planar.polygon_edges(shapes))
+    lower, upper, left, right = planar.trapezoids(edges)
+    heights = edges.take(upper).y_at((left + right) / 2) - edges.take(lower).y_at((left + right) / 2)
+    assert heights @ (right - left) == pytest.approx(planar.areas(shapes)[0])
+    assert sum(candidates) < 40 * 40_000

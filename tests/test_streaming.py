@@ -11,10 +11,13 @@ import pytest
 from tests.expected import changes as expected
 from tests.support.deliveries import SHP_POINT, archive, shapefile, store_rows
 from tests.support.tables import arrow_table, assert_same_rows, read_rows, rows_of
+from topostack.limits import FILE_ROWS
+from topostack.session import settings
 from topostack.sources.specs import SourceSpec
 from topostack.sources.tables import read_table
 from topostack.storage import versions
 from topostack.storage.merge_table import MergeTable
+from topostack.storage.scratch import save
 from topostack.streaming.changes import LatestState, LevelCounts
 from topostack.streaming.inbox import catch_up, read_inbox
 from topostack.streaming.ingest import ShapefileIngest
@@ -72,6 +75,8 @@ def test_a_batch_that_spark_offers_again_is_counted_once(spark, tables, tmp_path
         for note in (folder / "progress" / "commits").glob(f"*{number}*"):
             note.unlink()
     assert_same_rows(rows_of(job.totals()), expected.stream_change_windows(tables))
+    assert "RocksDB" in (folder / "progress" / "offsets" / "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_small_batches_leave_a_large_stored_table_alone(spark, tmp_path):
@@ -84,6 +89,18 @@ def test_small_batches_leave_a_large_stored_table_alone(spark, tmp_path):
     assert (first, folded["n_rows"], table.read().count()) == (large, 4, 1_003)
 
 
+def test_a_lookup_reads_few_files_however_large_the_table_and_long_its_history(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), "id BIGINT", lambda rows: rows.distinct(), ["id"])
+    wanted, n_files = save(spark.range(7, 1_009, 1_000)), []
+    with settings(spark, {FILE_ROWS.key: 40}):
+        table.merge(spark.range(1_000), 0)
+        for batch_no in range(1, 21):
+            table.merge(spark.range(1_000 + batch_no, 1_001 + batch_no, numPartitions=1), batch_no)
+            n_files.append(len(table.look_up(wanted).inputFiles()))
+    assert max(n_files) <= 6 < 32 <= len(table.read().inputFiles())
+    assert sorted(rows_of(table.look_up(wanted))) == [(7,), (1_007,)]
+
+
 def ingest(spark, folder, is_zips, *batches):
     spec = SourceSpec("spec", "test", "map", 1, "maps", "in", [""], "", is_zips)
     for batch_no, files in enumerate(batches):
@@ -116,6 +133,22 @@ def test_a_shapefile_waits_for_its_files_and_a_late_code_page_takes_effect(spark
     ]
 
 
+def test_ingest_keeps_a_few_instalments_and_survives_a_failure_before_its_last_table(
+    spark, tmp_path, monkeypatch
+):
+    def fail_on_parts(folder, state, commit=versions.commit):
+        if folder.endswith("parts") and state["batch_no"] == 3:
+            raise OSError("a storage failure made up for the test")
+        commit(folder, state)
+
+    batches = [{f"{n}.zip": archive(named_posts(str(n)))} for n in range(5)]
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="made up"):
+        patched.setattr(versions, "commit", fail_on_parts)
+        list(ingest(spark, tmp_path, True, *batches))
+    *_, job = ingest(spark, tmp_path, True, *batches)
+    assert names(job) == ["4"] and len(job.parts.read().inputFiles()) == 1
+
+
 @pytest.mark.parametrize("order", list(permutations(range(2))))
 def test_the_greatest_sound_archive_wins_whenever_it_arrives(spark, tmp_path, order):
     batches = [

@@ -8,9 +8,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topostack.model import DETAIL_DATASET
 from topostack.plans.build import Build, Mode
 from topostack.session import build_session
 from topostack.sources import sheet, specs, store
+from topostack.sources.shapefiles import Reading
 from topostack.sources.tables import SCHEMAS
 from topostack.storage import sql_catalog
 from topostack.storage.scratch import Run
@@ -20,16 +22,18 @@ _NEEDED = {
     Mode.LIST_SOURCES: ("store", "specs"),
     Mode.LAYOUT_ONLY: ("warehouse",),
     Mode.VIEWS_ONLY: ("warehouse", "sheet"),
-    Mode.FULL: ("warehouse", "store", "specs", "renames"),
+    Mode.FULL: ("warehouse", "store", "specs"),
+    Mode.FOLDER: ("warehouse", "folder", "dataset"),
 }
 
 
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="topostack", description="Build the topographic map.")
     add = parser.add_argument
-    add("mode", type=Mode, choices=list(Mode), help="a dry run, one step alone, or the full build")
+    add("mode", type=Mode, choices=list(Mode), help="a dry run, one step alone, or a whole build")
     add("--warehouse", help="folder of the published datasets")
     add("--store", help="folder with a subfolder per container, or a .parquet table of objects")
+    add("--folder", help="plain folder of shapefiles to import as one dataset")
     add("--specs", help="source specs as .json lines or .parquet")
     add("--renames", help="full column names as .csv or .parquet")
     add("--sheet", help="view definitions as .csv or .parquet; without them no views are built")
@@ -37,11 +41,16 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     add("--environment", default=specs.DEFAULT_ENVIRONMENT, help="whose specs to use")
     add("--dataset", help="work on this dataset only")
     add("--conform", action="store_true", help="accept short and unknown attributes in the sheet")
+    add("--code-pages", action="store_true", help="follow any code page that the store declares")
+    add("--z-and-m", action="store_true", help="accept the store's shapes with heights or measures")
     add("--progress", help="folder for progress; give the same one again to resume a build")
     add("--register", action="store_true", help="publish the result to the Spark SQL catalog too")
     add("--show", type=int, default=500, metavar="N", help="lines to print of each report")
     arguments = parser.parse_args(argv)
-    if absent := [f"--{name}" for name in _NEEDED[arguments.mode] if not getattr(arguments, name)]:
+    needed = _NEEDED[arguments.mode]
+    if arguments.mode in (Mode.FULL, Mode.FOLDER) and arguments.dataset in (None, DETAIL_DATASET):
+        needed += ("renames",)
+    if absent := [f"--{name}" for name in needed if not getattr(arguments, name)]:
         parser.error(f"mode {arguments.mode} needs {' and '.join(absent)}")
     return arguments
 
@@ -52,7 +61,8 @@ def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def _build(spark: SparkSession, given: argparse.Namespace) -> Build:
-    inputs = {"conform": given.conform}
+    reading = Reading(given.code_pages, given.z_and_m)
+    inputs = {"conform": given.conform, "reading": reading, "folder": given.folder}
     if given.store and given.store.rstrip("/").endswith(".parquet"):
         inputs["store"] = _read(spark, given.store, "store_objects")
     elif given.store:

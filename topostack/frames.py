@@ -57,10 +57,16 @@ def arrow_function(return_type: str) -> Callable[[Callable], Callable[..., Colum
     return decorate
 
 
-def map_files(rows: DataFrame, work: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
+def map_files(
+    rows: DataFrame,
+    work: Callable[[dict], Iterable[dict]],
+    schema: str,
+    flush: Callable[[], None] = lambda: None,
+) -> DataFrame:
     """Run ``work`` in tasks on rows that each stand for a file or folder.
 
-    Results leave the task in batches of bounded size, however much one row yields.
+    Results leave the task in batches of bounded size, however much one row yields. ``flush`` is
+    called before each, to finish the files that its rows point to.
     """
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
@@ -72,9 +78,11 @@ def map_files(rows: DataFrame, work: Callable[[dict], Iterable[dict]], schema: s
             pending.append(result)
             n_bytes += sum(len(value) for value in result.values() if isinstance(value, bytes))
             if len(pending) >= BATCH_ROWS or n_bytes >= BATCH_BYTES:
+                flush()
                 yield pa.RecordBatch.from_pylist(pending, arrow_schema)
                 pending, n_bytes = [], 0
         if pending:
+            flush()
             yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
     ship_package(rows.sparkSession)

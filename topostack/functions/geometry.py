@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,6 +102,18 @@ def promoted(geometry: pa.Array) -> pa.Array:
     return wkb.encode(wkb.decode(geometry))
 
 
+@arrow_function("STRUCT<flat BINARY, z ARRAY<DOUBLE>, m ARRAY<DOUBLE>>")
+def axes(geometry: pa.Array) -> pa.Array:
+    """A geometry in two dimensions, and its heights and measures by vertex where it has those."""
+    shapes = wkb.decode(geometry, z_and_m=True)
+    per_row = np.bincount(shapes.vertex_row, minlength=len(shapes))
+    zm = np.zeros((len(shapes.x), 2)) if shapes.zm is None else shapes.zm
+    columns = {"flat": wkb.encode(replace(shapes, extra_axes=0, zm=None))}
+    for name, axis, numbers in zip("zm", (wkb.HAS_Z, wkb.HAS_M), zm.T):
+        columns[name] = pc.if_else(shapes.extra_axes & axis > 0, _lists(per_row, numbers), None)
+    return _struct(columns)
+
+
 @arrow_function("BINARY")
 def point(x: pa.Array, y: pa.Array) -> pa.Array:
     """A position as WKB of the multi type."""
@@ -155,11 +169,11 @@ def area_pieces(geometry: pa.Array) -> pa.Array:
     """
     shapes = wkb.decode(geometry)
     edges = planar.polygon_edges(shapes)
-    edges = edges.take(~planar.tangled(shapes)[edges.row])
+    edges, row = planar.in_bands(edges.take(~planar.tangled(shapes)[edges.row]))
     lower, upper, left, right = planar.trapezoids(edges)
     corners = [edges.take(edge).y_at(x) for edge in (lower, upper) for x in (left, right)]
     boxes = left, np.minimum(*corners[:2]), right, np.maximum(*corners[2:])
-    per_row = np.bincount(edges.row[lower], minlength=len(shapes))
+    per_row = np.bincount(row[lower], minlength=len(shapes))
     return _pieces(per_row, dict(zip(_TRAPEZOID, (left, right, *corners))), boxes)
 
 

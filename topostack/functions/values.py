@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from topostack.frames import arrow_function
+from topostack.functions.names import sql_text
 
 # From narrow to wide.
 NUMBER_TYPES = ("INT", "BIGINT", "DOUBLE")
@@ -55,6 +56,20 @@ def as_text(value: str, data_type: str) -> str:
     return f"CAST({value} AS STRING)"
 
 
+def equals(column: str, data_type: str, value: object) -> str:
+    """SQL for whether a column holds a value, read in the column's type, in a form that scans use.
+
+    ``None``, and a value that the type cannot hold, match nothing.
+    """
+    if value is None:
+        return "false"
+    typed = f"try_cast({sql_text(str(value))} AS {data_type})"
+    if data_type != "DOUBLE":
+        return f"{column} = {typed}"
+    # Zero and minus zero are equal, but a Bloom filter tells them apart, so zero is asked as a range.
+    return f"IF({typed} = 0, {column} > -4.9E-324 AND {column} < 4.9E-324, {column} = {typed})"
+
+
 def common_type(types: Column, on_conflict: str) -> Column:
     """The type that holds all of some distinct types: numbers widen, and none gives STRING."""
     numbers = F.array_intersect(F.lit(list(NUMBER_TYPES)), types)

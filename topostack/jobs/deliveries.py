@@ -11,9 +11,8 @@ from topostack.model import DETAIL_DATASET
 from topostack.operators import layer_schemas
 from topostack.session import scratch_folder
 from topostack.sources import archives, blobs, store
-from topostack.sources.delivery import fetch_members
 from topostack.sources.specs import DEFAULT_ENVIRONMENT, read_renames, read_specs
-from topostack.storage.scratch import Run, scratch_table
+from topostack.storage.scratch import scratch_table
 from topostack.storage.staging import stage_files
 
 
@@ -65,9 +64,8 @@ def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test every member of every selected archive, in all environments."""
-    specs = read_specs(spark, data_dir, is_zips=True)
-    members = fetch_members(read_store(spark, data_dir), specs, Run(spark), headers_only=True)
-    return archives.archive_report(members)
+    delivery = open_delivery(spark, data_dir, headers_only=True, is_zips=True)
+    return archives.archive_report(delivery.members.rows)
 
 
 def check_shapefiles(spark: SparkSession, data_dir: str) -> DataFrame:

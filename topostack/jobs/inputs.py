@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topostack.model import DETAIL_DATASET
 from topostack.operators.level_views import Family
+from topostack.plans import layout, views
 from topostack.plans.families import valid_families
+from topostack.session import concurrently
 from topostack.sources.delivery import Delivery
 from topostack.sources.layers import StackedLayers, loaded_layers
 from topostack.sources.sheet import read_workbook
 from topostack.sources.specs import DEFAULT_ENVIRONMENT, read_specs
-from topostack.sources.tables import detail_features, read_table
+from topostack.sources.tables import all_features, detail_features, read_table
+from topostack.storage.warehouse import Warehouse
 
 # The large-scale delivery that is up for import, and the edition before it.
 DEFAULT_DETAIL_SPEC = f"{DEFAULT_ENVIRONMENT}/{DETAIL_DATASET}"
@@ -34,3 +37,16 @@ def current_families(spark: SparkSession, data_dir: str) -> tuple[StackedLayers,
     """The large-scale layers and the families that the current workbook defines over them."""
     layers = loaded_layers(detail_features(spark, data_dir), data_dir)
     return layers, valid_families(read_workbook(spark, data_dir), layers)
+
+
+def published_map(spark: SparkSession, data_dir: str, with_views: bool = True) -> Warehouse:
+    """A new warehouse with the loaded tables of all datasets and the current workbook's views."""
+    layers = loaded_layers(all_features(spark, data_dir), data_dir)
+    warehouse, sheet = Warehouse.in_scratch(spark), read_workbook(spark, data_dir)
+    writes = [lambda: layout.adopt_layers(layers, warehouse)]
+    if with_views:
+        writes.append(lambda: views.write_views(layers, valid_families(sheet, layers), warehouse))
+    written = [relation for own in concurrently(spark, lambda write: write(), writes) for relation in own]
+    for dataset in {relation.dataset for relation in written}:
+        warehouse.publish(dataset, [relation for relation in written if relation.dataset == dataset])
+    return warehouse

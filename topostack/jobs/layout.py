@@ -7,28 +7,17 @@ from pyspark.sql import functions as F
 
 from topostack.functions.crs import with_wgs84
 from topostack.functions.geometry import centre, describe
+from topostack.jobs.inputs import published_map
 from topostack.model import ENVELOPE, GEOMETRY
 from topostack.operators import tiles
-from topostack.plans import extracts, layout, views
-from topostack.plans.families import valid_families
-from topostack.session import concurrently, scratch_folder
-from topostack.sources.layers import loaded_layers
-from topostack.sources.sheet import read_workbook
+from topostack.plans import extracts, layout
+from topostack.session import scratch_folder
 from topostack.sources.tables import all_features, detail_features, read_table
-from topostack.storage.warehouse import Warehouse
 
 
 def optimize_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite every loaded table and level view for lookups, and describe each as read back."""
-    layers = loaded_layers(all_features(spark, data_dir), data_dir)
-    warehouse, sheet = Warehouse.in_scratch(spark), read_workbook(spark, data_dir)
-    rewrites = [
-        lambda: layout.adopt_layers(layers, warehouse),
-        lambda: views.write_views(layers, valid_families(sheet, layers), warehouse),
-    ]
-    tables, level_views = concurrently(spark, lambda rewrite: rewrite(), rewrites)
-    for dataset in {table.dataset for table in tables}:
-        warehouse.publish(dataset, [r for r in tables + level_views if r.dataset == dataset])
+    warehouse = published_map(spark, data_dir)
     n_lookup_columns = F.size("lookup_columns").alias("n_lookup_columns")
     return warehouse.summary().select(
         "dataset", "kind", "name", n_lookup_columns, "n_rows", *ENVELOPE

@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topostack.functions.geometry import describe, envelope_meets
-from topostack.jobs.inputs import current_families
+from topostack.jobs.inputs import current_families, published_map
 from topostack.jobs.layer_names import HOUSE_NUMBERS, STREET_NAMES, in_layer
 from topostack.model import DETAIL_DATASET, ENVELOPE, GEOMETRY, Rectangle
 from topostack.operators import level_views, lookups, statistics
+from topostack.plans import published
+from topostack.plans.layout import lay_out
 from topostack.sources.tables import all_features, detail_features, overview_features, read_table
 
 TOWN_CENTRE = (118_100.0, 460_000.0, 120_100.0, 461_500.0)
+CITY_BLOCK = (118_000.0, 460_000.0, 118_250.0, 460_200.0)
+SOUGHT_VALUES = {
+    "ogc_fid": 7,
+    "identificatieBAGPND": "0000770000000007",
+    "bronhouder": "G000001",
+    "objectbegintijd": "2016-02-29",
+    "hoek": 13.5,
+}
 
 
 def filter_bbox(
@@ -27,6 +39,30 @@ def filter_bbox(
     return found.select("dataset", "feature_id", "layer", *ENVELOPE)
 
 
+def lookup_published_bbox(
+    spark: SparkSession, data_dir: str, rectangle: Rectangle = CITY_BLOCK
+) -> DataFrame:
+    """Ask every laid-out table and level view for a rectangle, and show how little of each is read."""
+    warehouse = published_map(spark, data_dir)
+    lay_out(warehouse, warehouse.datasets())
+    return published.rectangle_report(warehouse, rectangle)
+
+
+def lookup_published_attribute(
+    spark: SparkSession, data_dir: str, values: Mapping[str, object] = SOUGHT_VALUES
+) -> DataFrame:
+    """The whole rows of the laid-out tables that hold given values, skipping the data that cannot."""
+    warehouse = published_map(spark, data_dir, with_views=False)
+    lay_out(warehouse, warehouse.datasets())
+    return published.rows_with_values(warehouse, warehouse.relations(), values).select(
+        "column_name",
+        "dataset",
+        F.col("name").alias("layer"),
+        F.array_join("attributes", "|", "").alias("attribute_values"),
+        F.hex(GEOMETRY).alias("wkb_hex"),
+    )
+
+
 def viewport_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each logged map request finds in its level view."""
     layers, families = current_families(spark, data_dir)

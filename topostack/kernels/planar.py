@@ -16,6 +16,8 @@ from topostack.model import POLYGON
 
 # Pairs of an edge and a point, or a slab, that are held in memory at once.
 _PAIRS_AT_ONCE = 1 << 18
+# A polygon with more edges is cut into bands, each as high as this many of its edges on average.
+_UNBANDED_EDGES, _EDGES_PER_BAND = 64, 8
 
 
 class Edges(NamedTuple):
@@ -56,14 +58,58 @@ class Edges(NamedTuple):
             edge = np.repeat(np.arange(begin, end), sizes[begin:end])
             yield edge, by_place[first[edge] + ranks(sizes[begin:end])]
 
-    def crossings(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The numbers of the edges of one row that cross in a point that is an end of neither."""
+    def banded(self) -> tuple[Edges, np.ndarray, np.ndarray]:
+        """The edges once for each horizontal band that they reach, every band a row of its own.
+
+        Also returns each one's old number and its band's bottom and top. A sweep along x within
+        bands meets only edges that are near on both axes, whichever way a polygon runs.
+        """
         low, high = np.minimum(self.y1, self.y2), np.maximum(self.y1, self.y2)
-        for a, b in self.spanning(self.row, self.x1):
-            near = (low[a] < high[b]) & (low[b] < high[a]) & (self.x1[b] < self.x2[a]) & (a != b)
-            one, other = self.take(a[near]), self.take(b[near])
+        n_edges, rise = np.bincount(self.row)[self.row], np.bincount(self.row, high - low)[self.row]
+        is_cut = (n_edges > _UNBANDED_EDGES) & (rise > 0)
+        # Dividing by a power of two is exact, so all edges agree on which band a vertex is in.
+        height = np.ldexp(1.0, np.frexp(_EDGES_PER_BAND * rise / n_edges)[1])
+        first, last = (np.where(is_cut, np.floor(y / height), 0) for y in (low, high))
+        n_bands = (last - first + 1).astype(np.int64)
+        number = np.repeat(np.arange(len(low)), n_bands)
+        band = first[number] + ranks(n_bands)
+        limits = np.where(is_cut[number], [band, band + 1] * height[number], [[-np.inf], [np.inf]])
+        row = np.unique(self.row[number] + 1j * band, return_inverse=True)[1] if is_cut.any() else self.row
+        return self.take(number)._replace(row=row), number, limits
+
+    def crossings(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The numbers of the edges of one row that cross in a point that is an end of neither.
+
+        A pair may come more than once.
+        """
+        edges, number, _ = self.banded()
+        low, high = np.minimum(edges.y1, edges.y2), np.maximum(edges.y1, edges.y2)
+        for a, b in edges.spanning(edges.row, edges.x1):
+            near = (low[a] < high[b]) & (low[b] < high[a]) & (edges.x1[b] < edges.x2[a]) & (a != b)
+            one, other = edges.take(a[near]), edges.take(b[near])
             crossing = one.separates(other) & other.separates(one)
-            yield a[near][crossing], b[near][crossing]
+            yield number[a[near][crossing]], number[b[near][crossing]]
+
+    def ordered(self) -> tuple[Edges, np.ndarray]:
+        """Each edge from its lesser end by x and then y, and -1 where that turns it round, else 1."""
+        sign = np.where(self.x1 + 1j * self.y1 <= self.x2 + 1j * self.y2, 1, -1)
+        return Edges(self.row, *np.where(sign > 0, self[1:], self[3:] + self[1:3])), sign
+
+    def _depth(self, row: np.ndarray, x: np.ndarray) -> np.ndarray:
+        """How many edges of its row each point's vertical meets."""
+        starts, ends = (np.sort(self.row + 1j * own) for own in (self.x1, self.x2))
+        return np.searchsorted(starts, row + 1j * x, "right") - np.searchsorted(ends, row + 1j * x)
+
+    def sight_lines(self, row: np.ndarray, at: np.ndarray) -> Iterator[tuple]:
+        """Divide points by whether a ray meets fewer edges going north or going west.
+
+        Yields the edges as they are and after a quarter turn: each time with their signs from
+        :meth:`ordered`, the numbers of the points to look north from, and where those then lie.
+        """
+        turned, sign = Edges(self.row, self.y1, -self.x1, self.y2, -self.x2).ordered()
+        goes_west = turned._depth(row, at.imag) < self._depth(row, at.real)
+        yield self, np.ones_like(sign), np.flatnonzero(~goes_west), at[~goes_west]
+        yield turned, sign, np.flatnonzero(goes_west), -1j * at[goes_west]
 
 
 def envelopes(shapes: Shapes) -> np.ndarray:
@@ -122,6 +168,39 @@ def polygon_edges(shapes: Shapes) -> Edges:
     return Edges(shapes.vertex_row[first], x[left], y[left], x[right], y[right])
 
 
+def directed_edges(shapes: Shapes) -> tuple[Edges, np.ndarray]:
+    """The edges of all rings that have a length, as from :meth:`Edges.ordered`."""
+    x, y = shapes.x, shapes.y
+    edges = Edges(shapes.vertex_row, x, y, x[shapes.successor], y[shapes.successor])
+    return edges.take((edges.x1 != edges.x2) | (edges.y1 != edges.y2)).ordered()
+
+
+def in_bands(edges: Edges) -> tuple[Edges, np.ndarray]:
+    """Polygons cut along their bands and closed again, each band a row; and each edge's old row."""
+    own, number, (bottom, top) = edges.banded()
+    run = np.divide(own.x2 - own.x1, own.y2 - own.y1, out=np.zeros(len(number)), where=own.y1 != own.y2)
+
+    def x_at(y: np.ndarray, which: np.ndarray) -> np.ndarray:
+        cut, y = own.take(which), y[which]
+        return np.where(y == cut.y2, cut.x2, (cut.x1 + (y - cut.y1) * run[which]).clip(cut.x1, cut.x2))
+
+    ends = []
+    for x, y in ((own.x1.copy(), own.y1), (own.x2.copy(), own.y2)):
+        inside = y.clip(bottom, top)
+        x[inside != y] = x_at(inside, inside != y)
+        ends += [x, inside]
+    parts = [(number, own.row, *ends)]
+    leaving = np.minimum(own.y1, own.y2) < bottom, np.maximum(own.y1, own.y2) >= top
+    for y, which in zip((bottom, top), map(np.flatnonzero, leaving)):
+        x = x_at(y, which)
+        left, right = np.lexsort((x, own.row[which])).reshape(-1, 2).T
+        edge = which[left]
+        parts.append((number[edge], own.row[edge], x[left], y[edge], x[right], y[edge]))
+    number, *columns = map(np.concatenate, zip(*parts))
+    by_band = np.argsort(columns[0], kind="stable")
+    return Edges(*columns).take(by_band), edges.row[number[by_band]]
+
+
 def tangled(shapes: Shapes) -> np.ndarray:
     """Per row, whether two edges of a polygon cross in a point that is an end of neither."""
     edges, found = polygon_edges(shapes), np.zeros(len(shapes), bool)

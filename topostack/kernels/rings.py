@@ -22,12 +22,14 @@ def _contained(shapes: Shapes, area: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
     # Pairs of numbers are packed into one, so that they can be grouped.
     hits, touches = [], []
-    for edge, found in edges.spanning(shapes.vertex_row[vertices], shapes.x[vertices]):
-        own, x, y = edges.take(edge), shapes.x[vertices[found]], shapes.y[vertices[found]]
-        on_edge = own.holds(x, y)
-        counts = on_edge | ((x < own.x2) & (own.side(x, y) < 0))
-        hits.append((vertices[found] * n_rings + shell_edges.row[edge])[counts])
-        touches.append(on_edge[counts])
+    places = (shapes.x + 1j * shapes.y)[vertices]
+    for view, _, chosen, at in edges.sight_lines(shapes.vertex_row[vertices], places):
+        for edge, found in view.spanning(shapes.vertex_row[vertices[chosen]], at.real):
+            own, x, y = view.take(edge), at.real[found], at.imag[found]
+            on_edge = own.holds(x, y)
+            counts = on_edge | ((x < own.x2) & (own.side(x, y) < 0))
+            hits.append((vertices[chosen[found]] * n_rings + shell_edges.row[edge])[counts])
+            touches.append(on_edge[counts])
     pairs, pair_no = np.unique(np.concatenate(hits), return_inverse=True)
     covered = (np.bincount(pair_no) % 2 == 1) | (np.bincount(pair_no, np.concatenate(touches)) > 0)
     vertex, shell = np.divmod(pairs[covered], n_rings)
@@ -59,4 +61,6 @@ def with_holes(shapes: Shapes) -> Shapes:
         path_size=sizes,
         x=shapes.x[vertices],
         y=shapes.y[vertices],
+        extra_axes=shapes.extra_axes,
+        zm=None if shapes.zm is None else shapes.zm[vertices],
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -10,23 +11,55 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from topostack.kernels.rings import with_holes
-from topostack.kernels.wkb import MULTI, Cursors, Shapes, binary_array, offsets, ranks
+from topostack.kernels.wkb import HAS_M, HAS_Z, MULTI, Cursors, Shapes, binary_array, offsets, ranks
 from topostack.model import LINE, POINT, POLYGON
 
 # The shape type codes of the format.
 _NULL, _POINT, _POLYLINE, _POLYGON, _MULTIPOINT = 0, 1, 3, 5, 8
 _KINDS = {_POINT: POINT, _POLYLINE: LINE, _POLYGON: POLYGON, _MULTIPOINT: POINT}
-
-
-def read_shapes(records: pa.Array, file_type: np.ndarray) -> tuple[Shapes, np.ndarray]:
-    """The shapes of records, and which records are cut short or not of their file's type."""
+# Adding these to a code gives that of the type with heights, and of the type with measures only.
+_Z_TYPES, _M_TYPES = 10, 20
+# A measure below this means that there is none.
+_NO_MEASURE = -1e38
+
+
+def _with_z_and_m(
+    shapes: Shapes, cursors: Cursors, family: np.ndarray, has_range: np.ndarray, n_points: np.ndarray
+) -> Shapes:
+    """Add the heights and measures that follow the points. A record may leave its measures out."""
+    rows, row = np.arange(len(shapes)), shapes.vertex_row
+    section_bytes = 16 * has_range + 8 * n_points
+    has_z = family == _Z_TYPES
+    z_at = cursors.skip(rows, section_bytes * has_z)
+    has_m = (family > 0) & (cursors.position + section_bytes <= cursors.end)
+    # The vertices are the last of the points, as the first part need not start at the first.
+    n_vertices = np.bincount(row, minlength=len(shapes))
+    place = (section_bytes - 8 * n_vertices)[row] + 8 * ranks(n_vertices)
+    z, m = (
+        np.where(has[row], cursors.numbers((at[row] + place) * has[row], "<f8"), np.nan)
+        for has, at in ((has_z & cursors.readable, z_at), (has_m, cursors.position))
+    )
+    m[m < _NO_MEASURE] = np.nan
+    has_m = np.bincount(row, ~np.isnan(m), len(shapes)) > 0
+    return replace(shapes, extra_axes=HAS_Z * has_z + HAS_M * has_m, zm=np.column_stack([z, m]))
+
+
+def read_shapes(
+    records: pa.Array, file_type: np.ndarray, z_and_m: np.ndarray | bool = False
+) -> tuple[Shapes, np.ndarray]:
+    """The shapes of records, and which records are cut short or not of their file's type.
+
+    Types with heights or measures are read only where ``z_and_m`` says so.
+    """
     cursors, rows = Cursors(records), np.arange(len(records))
     own_type = cursors.integer(rows)
-    kind = np.select([own_type == code for code in _KINDS], list(_KINDS.values()))
+    family = own_type // 10 * 10
+    family *= z_and_m & np.isin(family, (_Z_TYPES, _M_TYPES))
+    kind = np.select([own_type - family == code for code in _KINDS], list(_KINDS.values()))
     cursors.require(rows, (own_type == _NULL) | ((own_type == file_type) & (kind > 0)))
 
     has_parts = kind > POINT
-    has_box = has_parts | (own_type == _MULTIPOINT)
+    has_box = has_parts | (own_type - family == _MULTIPOINT)
     cursors.skip(rows, 32 * has_box)
     n_parts = cursors.count(rows, has_parts)
     n_points = cursors.count(rows, has_box) * (kind > 0)
@@ -40,7 +73,10 @@ def read_shapes(records: pa.Array, file_type: np.ndarray) -> tuple[Shapes, np.nd
     size = np.where(number == n_paths[row] - 1, n_points[row], np.roll(first, -1)) - first
     cursors.require(row, size >= 0)
     paths = np.stack([row, number, size, points_at[row] + 16 * first, np.zeros_like(row)])
-    return with_holes(cursors.shapes(kind + MULTI, n_paths, paths)), ~cursors.readable
+    shapes = cursors.shapes(kind + MULTI, n_paths, paths)
+    if family.any():
+        shapes = _with_z_and_m(shapes, cursors, family, has_box, n_points)
+    return with_holes(shapes), ~cursors.readable
 
 
 def _decoded(cell: bytes, encoding: str) -> str | None:

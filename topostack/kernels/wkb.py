@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import pairwise
 
@@ -14,6 +14,8 @@ from topostack.model import POINT, POLYGON
 
 # Adding this to the code of a single type gives the code of its multi type.
 MULTI = 3
+# ISO WKB adds a thousand times these to the code of a type with heights or measures.
+HAS_Z, HAS_M = 1, 2
 
 
 def offsets(sizes: np.ndarray) -> np.ndarray:
@@ -45,11 +47,17 @@ def _at_every_byte(data: np.ndarray, dtype: str) -> np.ndarray:
     return np.ndarray(len(data) - np.dtype(dtype).itemsize + 1, dtype, data, strides=(1,))
 
 
+def _vertex_bytes(extra_axes: np.ndarray) -> np.ndarray:
+    return 16 + 8 * np.bitwise_count(extra_axes).astype(np.int64)
+
+
 @dataclass
 class Shapes:
     """A batch of geometries: rows have members, members have paths, paths have vertices.
 
     A path is a point, a line or a ring. A row without a usable geometry has ``wkb_type`` 0.
+    Where heights or measures were read, ``extra_axes`` says per row which it has, and ``zm`` holds
+    them per vertex.
     """
 
     wkb_type: np.ndarray
@@ -58,6 +66,8 @@ class Shapes:
     path_size: np.ndarray
     x: np.ndarray
     y: np.ndarray
+    extra_axes: np.ndarray | int = 0
+    zm: np.ndarray | None = None
 
     def __len__(self) -> int:
         return len(self.wkb_type)
@@ -94,6 +104,28 @@ class Shapes:
         following[self.path_bounds[1:][filled] - 1] = self.path_bounds[:-1][filled]
         return following
 
+    def keeping(self, vertices: np.ndarray) -> Shapes:
+        """Only some of the vertices, each on its own path as before."""
+        sizes = np.bincount(self.vertex_path[vertices], minlength=len(self.path_size))
+        return replace(self, path_size=sizes, x=self.x[vertices], y=self.y[vertices])
+
+    def reversing(self, paths: np.ndarray) -> Shapes:
+        """With the marked paths walked the other way."""
+        path, vertex = self.vertex_path, np.arange(len(self.x))
+        mirrored = self.path_bounds[path] + self.path_bounds[path + 1] - 1 - vertex
+        return self.keeping(np.where(paths[path], mirrored, vertex))
+
+    def take(self, rows: np.ndarray) -> Shapes:
+        """Some rows by number, without their members and holes that have no vertices."""
+        in_member = np.bincount(self.path_member, self.path_size)[self.path_member]
+        filled = np.flatnonzero(np.where(self.path_is_hole, self.path_size, in_member) > 0)
+        first, stop = (np.searchsorted(self.path_row[filled], rows, side) for side in ("left", "right"))
+        paths = filled[np.repeat(first, stop - first) + ranks(stop - first)]
+        sizes, opens = self.path_size[paths], ~self.path_is_hole[paths]
+        vertices = np.repeat(self.path_bounds[paths], sizes) + ranks(sizes)
+        members = np.repeat(np.arange(len(rows)), stop - first)[opens], np.cumsum(opens) - 1
+        return Shapes(self.wkb_type[rows], *members, sizes, self.x[vertices], self.y[vertices])
+
 
 class Cursors:
     """One read position per value. All values are walked in step, one header at a time."""
@@ -106,6 +138,7 @@ class Cursors:
         self.position, self.end = bounds[:-1].copy(), bounds[1:]
         self.readable = np.ones(len(values), bool)
         self.big_endian = np.zeros(len(values), bool)
+        self.extra_axes = np.zeros(len(values), np.int64)
 
     def require(self, rows: np.ndarray, condition: np.ndarray) -> None:
         self.readable[rows[~condition]] = False
@@ -149,14 +182,19 @@ class Cursors:
         A value that is unreadable, has no vertex or has a non-finite coordinate gets no members.
         """
         row, member, size, start, big_endian = paths[:, self.readable[paths[0]]]
-        positions = np.repeat(start, size) + 16 * ranks(size)
+        vertex_bytes = np.repeat(_vertex_bytes(self.extra_axes)[row], size)
+        positions = np.repeat(start, size) + vertex_bytes * ranks(size)
         swapped = np.repeat(big_endian.astype(bool), size)
         x, y = (self.numbers(positions + axis, "<f8", swapped) for axis in (0, 8))
 
         vertex_row = np.repeat(row, size)
         usable = np.bincount(row, size, len(wkb_type)) > 0
         usable[vertex_row[~(np.isfinite(x) & np.isfinite(y))]] = False
-        n_members = n_members * usable
+        n_members, more_axes = n_members * usable, {}
+        if self.extra_axes.any():
+            zm = [self.numbers(positions + at, "<f8", swapped) for at in (16, vertex_bytes - 8)]
+            zm = np.column_stack(zm)[usable[vertex_row]]
+            more_axes = {"extra_axes": self.extra_axes * usable, "zm": zm}
         return Shapes(
             wkb_type=wkb_type * usable,
             member_row=np.repeat(np.arange(len(usable)), n_members),
@@ -164,14 +202,21 @@ class Cursors:
             path_size=size[usable[row]],
             x=x[usable[vertex_row]],
             y=y[usable[vertex_row]],
+            **more_axes,
         )
 
 
-def decode(values: pa.Array) -> Shapes:
-    """Read 2D points, lines and polygons, single or multi, in either byte order."""
+def decode(values: pa.Array, z_and_m: bool = False) -> Shapes:
+    """Read points, lines and polygons, single or multi, in either byte order.
+
+    One with heights or measures is unreadable, unless ``z_and_m`` asks for those.
+    """
     cursors = Cursors(values)
     every_row = np.arange(len(values))
     wkb_type = cursors.header(every_row)
+    if z_and_m:
+        cursors.extra_axes = np.minimum(wkb_type // 1_000, HAS_Z + HAS_M)
+    wkb_type -= 1_000 * cursors.extra_axes
     cursors.require(every_row, (wkb_type >= POINT) & (wkb_type <= POLYGON + MULTI))
     is_multi = wkb_type > MULTI
     kind = wkb_type - MULTI * is_multi
@@ -181,10 +226,11 @@ def decode(values: pa.Array) -> Shapes:
 
     found = [np.empty((5, 0), np.int64)]
     for member_no, members in enumerate(cursors.repeat(every_row, n_members)):
-        cursors.require(members, cursors.header(members) == kind[members])
+        member_type = kind[members] + 1_000 * cursors.extra_axes[members]
+        cursors.require(members, cursors.header(members) == member_type)
         for rows in cursors.repeat(members, cursors.count(members, kind[members] == POLYGON)):
             size = cursors.count(rows, kind[rows] != POINT)
-            start = cursors.skip(rows, 16 * size)
+            start = cursors.skip(rows, _vertex_bytes(cursors.extra_axes[rows]) * size)
             member = np.full_like(rows, member_no)
             found.append(np.stack([rows, member, size, start, cursors.big_endian[rows]]))
     cursors.require(every_row, cursors.position == cursors.end)
@@ -199,26 +245,34 @@ def encode(shapes: Shapes) -> pa.Array:
     counted = shapes.kind[shapes.path_row] != POINT
     n_members = np.bincount(shapes.member_row, minlength=len(shapes))
     n_paths = np.bincount(shapes.path_member, minlength=len(member_kind))
+    extra_axes = np.broadcast_to(shapes.extra_axes, len(shapes))
+    stride = _vertex_bytes(extra_axes)[shapes.path_row]
 
     # An item starts after all row headers, member headers and paths that precede it.
     row_bytes = offsets(9 * present)
     member_bytes = offsets(np.where(member_kind == POLYGON, 9, 5))
-    path_bytes = offsets(4 * counted + 16 * shapes.path_size)
+    path_bytes = offsets(4 * counted + stride * shapes.path_size)
     before_member = member_bytes + path_bytes[offsets(n_paths)]
     bounds = row_bytes + before_member[offsets(n_members)]
     row_at = bounds[:-1][present]
     member_at = row_bytes[shapes.member_row + 1] + before_member[:-1]
     path_at = row_bytes[shapes.path_row + 1] + member_bytes[shapes.path_member + 1]
     path_at += path_bytes[:-1]
-    vertex_at = np.repeat(path_at + 4 * counted, shapes.path_size) + 16 * ranks(shapes.path_size)
+    vertex_bytes = np.repeat(stride, shapes.path_size)
+    vertex_at = np.repeat(path_at + 4 * counted, shapes.path_size)
+    vertex_at += vertex_bytes * ranks(shapes.path_size)
 
     data = np.zeros(bounds[-1] + 8, np.uint8)
     integers, doubles = _at_every_byte(data, "<u4"), _at_every_byte(data, "<f8")
     data[row_at] = data[member_at] = 1
-    integers[row_at + 1] = shapes.kind[present] + MULTI
+    integers[row_at + 1] = (shapes.kind + MULTI + 1_000 * extra_axes)[present]
     integers[row_at + 5] = n_members[present]
-    integers[member_at + 1] = member_kind
+    integers[member_at + 1] = member_kind + 1_000 * extra_axes[shapes.member_row]
     integers[member_at[member_kind == POLYGON] + 5] = n_paths[member_kind == POLYGON]
     integers[path_at[counted]] = shapes.path_size[counted]
     doubles[vertex_at], doubles[vertex_at + 8] = shapes.x, shapes.y
+    if shapes.zm is not None:
+        for axis, place, numbers in zip((HAS_Z, HAS_M), (16, vertex_bytes - 8), shapes.zm.T):
+            has_axis = extra_axes[shapes.vertex_row] & axis > 0
+            doubles[(vertex_at + place)[has_axis]] = numbers[has_axis]
     return binary_array(data, bounds, present)

@@ -31,15 +31,24 @@ BROADCAST_BYTES = Limit("spark.topostack.broadcastBytes", 96 * MIB)
 # A join or window key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.topostack.hotKeyRows", 20_000)
 
-# Delivered files up to this size travel inside rows; larger ones stay in shared storage.
-INLINE_BYTES = Limit("spark.topostack.inlineBytes", MIB)
+# Fetched files up to this size are packed together; a larger one is stored on its own.
+PACKED_BYTES = Limit("spark.topostack.packedBytes", MIB)
 
 # Archives and shapefiles are read in splits of about this size.
 SPLIT_BYTES = Limit("spark.topostack.splitBytes", 8 * MIB)
 
+# An import decodes its shapefiles in steps of about this size, and can resume after any of them.
+STEP_BYTES = Limit("spark.topostack.stepBytes", 1 << 40)
+
 # Target size of a published Parquet file, whichever of the two is reached first.
 FILE_BYTES = Limit("spark.topostack.fileBytes", 128 * MIB)
 FILE_ROWS = Limit("spark.topostack.fileRows", 1_000_000)
 
 # Links that one task merges in memory while finding connected groups.
 LINKS_PER_TASK = Limit("spark.topostack.linksPerTask", 500_000)
+
+# Edges that are compared with each other while dissolving; a cell with more is split.
+CELL_EDGES = Limit("spark.topostack.cellEdges", 1_000)
+
+# Features that one task encodes for one map tile; the bytes of a fuller tile come in parts.
+TILE_PART_FEATURES = Limit("spark.topostack.tilePartFeatures", 50_000)

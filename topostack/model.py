@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 # The Dutch national grid, in metres. Every stored geometry is labelled with it.
 SRID = 28992
@@ -43,7 +44,8 @@ class Relation:
     """A layer table, level view or rejects table of a dataset.
 
     ``folder`` is relative to the warehouse root and is ``None`` while there are no stored rows.
-    ``family`` and ``lvl`` are set for views only.
+    ``family`` and ``lvl`` are set for views only. An empty view with ``last_lvl`` also stands for
+    those of the levels up to that one, so a gap of any width is one entry of the catalog.
     """
 
     dataset: str
@@ -54,6 +56,29 @@ class Relation:
     lookup_columns: tuple[str, ...] = ()
     family: str | None = None
     lvl: int | None = None
+    last_lvl: int | None = None
+
+    @property
+    def attributes(self) -> tuple[Field, ...]:
+        """The columns other than the geometry."""
+        return tuple(field for field in self.fields if field.data_type != "BINARY")
+
+    @property
+    def levels(self) -> range:
+        """The levels that this entry stands for; none for a table."""
+        last = self.lvl if self.last_lvl is None else self.last_lvl
+        return range(0) if self.lvl is None else range(self.lvl, last + 1)
+
+    def at_level(self, lvl: int) -> Relation:
+        return replace(self, name=view_name(self.family, lvl), lvl=lvl, last_lvl=None)
+
+    def named(self, name: str) -> Relation | None:
+        """The relation of exactly this name, if this entry stands for it."""
+        if self.last_lvl is None:
+            return self if name == self.name else None
+        number = re.fullmatch(re.escape(view_name(self.family, 0)[:-1]) + r"(0|_?[1-9]\d*)", name)
+        lvl = number and int(number[1].replace("_", "-"))
+        return self.at_level(lvl) if number and lvl in self.levels else None
 
     def field(self, name: str) -> Field | None:
         """The column with exactly this name, if there is one."""

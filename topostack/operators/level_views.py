@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,7 +16,7 @@ from topostack.functions.names import level_view_name, quoted, sql_text
 from topostack.functions.values import as_text
 from topostack.model import GEOMETRY, LEVEL, Field, Relation
 from topostack.operators.definitions import is_branch
-from topostack.sources.layers import Layers, StackedLayers
+from topostack.sources.layers import Layers, Projection, StackedLayers
 
 
 @dataclass(frozen=True)
@@ -61,9 +61,12 @@ def _slots(families: Sequence[Family]) -> dict[str, str]:
     return {slot: data_type for family in families for slot, data_type in family.slots.items()}
 
 
-def branch_rows(layers: Layers, families: Sequence[Family]) -> DataFrame:
-    """Every branch's rows that have a level: ``dataset``, ``family``, ``row_no``, ``lvl``, the
-    slots of the families, and the geometry with its outline."""
+def branch_rows(
+    layers: Layers, families: Sequence[Family], levels: Collection[int] = ()
+) -> DataFrame:
+    """Every branch's rows that have a level, or one of ``levels``: ``dataset``, ``family``,
+    ``row_no``, ``lvl``, the slots of the families, and the geometry with its outline."""
+    is_wanted = f"IN ({', '.join(map(str, sorted(levels)))})" if levels else "IS NOT NULL"
     projections = []
     for family in families:
         for branch in family.branches:
@@ -71,17 +74,20 @@ def branch_rows(layers: Layers, families: Sequence[Family]) -> DataFrame:
             columns = {name: quoted(field.stored_as) for name, field in fields.items() if field}
             columns["lvl"] = f"try_cast({columns.get('lvl', 'NULL')} AS INT)"
             labels = {"dataset": sql_text(family.dataset), "family": sql_text(family.name)}
-            projections.append((branch.table, columns | labels | {"row_no": str(branch.row_no)}))
+            columns |= labels | {"row_no": str(branch.row_no)}
+            projections.append(Projection(branch.table, columns, f"{columns['lvl']} {is_wanted}"))
     types = {"dataset": "STRING", "family": "STRING", "row_no": "INT", "lvl": "INT"}
-    return layers.project(projections, types | _slots(families)).where(F.col("lvl").isNotNull())
+    return layers.project(projections, types | _slots(families))
 
 
-def view_rows(layers: Layers, families: Sequence[Family]) -> DataFrame:
+def view_rows(
+    layers: Layers, families: Sequence[Family], levels: Collection[int] = ()
+) -> DataFrame:
     """The rows of all level views: :func:`branch_rows` without ``row_no``, with ``view_name``."""
     merging = [family for family in families if family.merges_repeats]
     lone = [family for family in families if not family.merges_repeats]
-    merged = branch_rows(layers, merging).drop("row_no").distinct()
-    kept = branch_rows(layers, lone).drop("row_no")
+    merged = branch_rows(layers, merging, levels).drop("row_no").distinct()
+    kept = branch_rows(layers, lone, levels).drop("row_no")
     rows = merged.unionByName(kept, allowMissingColumns=True)
     return rows.withColumn("view_name", level_view_name(F.col("family"), F.col("lvl")))
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topostack.functions.geometry import centre, describe
 from topostack.functions.grid import explode_tiles, tile_of, tile_range
-from topostack.session import shuffle_task_count
+from topostack.session import qualified, shuffle_task_count
 from topostack.storage import files, versions
+from topostack.storage.scratch import save
 
 SHEET_SIDE = 1_000
 
@@ -19,12 +20,13 @@ def export_sheets(features: DataFrame, folder: str, side: int = SHEET_SIDE) -> N
     downloads several sheets can drop the others.
     """
     located = describe(features).dropna(subset=["kind"]).withColumns(centre() | tile_range(side))
-    copies = explode_tiles(located)
+    # Stored first, or the sample that finds the ranges would decode every geometry once more.
+    copies = explode_tiles(save(located).rows)
     home = tile_of("x", "y", side)
     is_home = (copies.tile_x == home["tile_x"]) & (copies.tile_y == home["tile_y"])
     sheets = copies.select(*features.columns, is_home.alias("is_home"), *home)
 
-    edition = files.unique_name("sheets")
+    folder, edition = qualified(features.sparkSession, folder), files.unique_name("sheets")
     # Ranges gather each sheet in one file, but split a sheet that is too large for one.
     n_tasks = shuffle_task_count(features.sparkSession)
     gathered = sheets.repartitionByRange(n_tasks, *home, "feature_id")
@@ -34,5 +36,5 @@ def export_sheets(features: DataFrame, folder: str, side: int = SHEET_SIDE) -> N
 
 def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """The current extracts; a filter on ``tile_x`` and ``tile_y`` reads only those sheets."""
-    current = versions.current(folder)
+    current = versions.current(qualified(spark, folder))
     return spark.read.schema(current["schema"]).parquet(files.join(folder, current["edition"]))

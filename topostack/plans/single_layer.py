@@ -18,7 +18,8 @@ from topostack.model import (
     Relation,
     stored_fields,
 )
-from topostack.plans.importing import ADDED_COLUMNS, stage_records
+from topostack.operators.layer_schemas import with_id_offsets
+from topostack.plans.importing import ADDED_COLUMNS, rejects_target, stage_records
 from topostack.session import scratch_folder
 from topostack.sources import cells
 from topostack.sources.delivery import Delivery
@@ -55,7 +56,8 @@ def load_layer(
 
     The table has the key, the geometry and ``columns``, given by restored name and type, so its
     readers are safe from a supplier who adds, drops or retypes a field. A file in which two
-    fields restore to the same name is ambiguous and is left out. Views are not rebuilt.
+    fields restore to the same name is ambiguous and is left out. Bad records are kept in a
+    rejects table named after the layer. Views are not rebuilt.
     """
     renames = renames if spec.dataset == DETAIL_DATASET else {}
     field_names = F.array_distinct("fields.field_name")
@@ -64,12 +66,13 @@ def load_layer(
     unambiguous = delivery.shapefiles().where(F.size(restored_names) == F.size(field_names))
 
     target = _target(spec.dataset, layer, columns, renames)
-    parts = {"layer_part": F.lit(target.part), "rejects_part": F.lit(REJECTS)}
-    routed = save(unambiguous).rows.withColumns(parts)
+    rejects = rejects_target(spec.dataset, 1, layer)
+    parts = {"layer_part": F.lit(target.part), "rejects_part": F.lit(rejects.part)}
+    routed = with_id_offsets(save(unambiguous).rows).withColumns(parts)
     stage = stage_records(routed, delivery.n_bytes, scratch_folder(warehouse.spark, "layer"))
-    (table,) = writer.write_targets(stage, [target], warehouse, layout)
+    written = writer.write_targets(stage, [target, rejects], warehouse, layout)
 
     published = warehouse.relations(spec.dataset, [TABLE, VIEW, REJECTS])
-    others = [other for other in published if (other.kind, other.name) != (TABLE, layer)]
-    warehouse.publish(spec.dataset, [*others, table])
-    return table
+    others = [other for other in published if other.kind == VIEW or other.name != layer]
+    warehouse.publish(spec.dataset, [*others, *written])
+    return written[0]

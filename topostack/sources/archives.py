@@ -1,13 +1,21 @@
-"""Testing and unpacking ZIP archives in one pass, a large archive by many tasks."""
+"""Testing and unpacking ZIP archives in one pass, a large archive by many tasks.
+
+One task reads an archive's directory and deals its entries out in splits. The task that gets a
+split goes straight to those members.
+"""
 
 from __future__ import annotations
 
+import io
 import lzma
+import pickle
 import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched, groupby
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +24,11 @@ from topostack.frames import map_files
 from topostack.limits import SPLIT_BYTES
 from topostack.session import shuffle_task_count
 from topostack.sources import blobs
-from topostack.sources.store import ORIGIN_COLUMNS, ORIGIN_FIELDS
+from topostack.sources.store import ORIGIN_COLUMNS, ORIGIN_FIELDS, map_objects, object_blob, open_object
 
 UNREADABLE, CORRUPT_MEMBER, UNSAFE_PATH = "unreadable", "corrupt_member", "unsafe_path"
+REPORT_FIELDS = """spec_name STRING, archive_name STRING, status STRING, n_files BIGINT,
+    unpacked_bytes BIGINT, n_bad BIGINT, first_bad_member STRING"""
 
 # What damaged bytes raise. A storage error is not among these: it fails the task for a retry.
 _DAMAGE = (
@@ -31,7 +41,10 @@ _DAMAGE = (
     RuntimeError,
     ValueError,
 )
-_DISCARD = blobs.BlobWriter(inline_bytes=0, folder=None)
+_DISCARD = blobs.BlobWriter()
+_EMPTY_ARCHIVE = b"PK\x05\x06".ljust(22, b"\0")
+_MAX_MEMBERS_PER_SPLIT = 2_000
+_SPLIT = f"{ORIGIN_FIELDS}, {blobs.FIELDS}, split_no INT, entries BINARY"
 _MEMBER = f"{ORIGIN_FIELDS}, member_no INT, path STRING, fault STRING, {blobs.FIELDS}"
 
 
@@ -43,7 +56,7 @@ def _read_member(
         return corrupt
     try:
         with archive.open(member) as source:
-            blob = writer.from_stream(source)
+            blob = writer.copy(member.filename, source)
     except _DAMAGE:
         return corrupt
     except OSError as error:
@@ -55,40 +68,59 @@ def _read_member(
     return blob | {"fault": UNSAFE_PATH} if escapes else blob
 
 
+def _splits(found: dict, writer: blobs.BlobWriter, split_bytes: int) -> Iterator[dict]:
+    """An archive's numbered directory entries in splits; no entries at all if it is unreadable."""
+    origin = {name: found[name] for name in ORIGIN_COLUMNS}
+    try:
+        with open_object(found) as source:
+            entries = enumerate(zipfile.ZipFile(source).infolist())
+    except _DAMAGE:
+        yield origin
+        return
+    place = origin | object_blob(found, writer)
+    neighbours = groupby(entries, lambda entry: entry[1].header_offset // split_bytes)
+    splits = [split for _, near in neighbours for split in batched(near, _MAX_MEMBERS_PER_SPLIT)]
+    for split_no, split in enumerate(splits or [()]):
+        yield place | {"split_no": split_no, "entries": pickle.dumps(split)}
+
+
+def _without_directory(source: BinaryIO) -> zipfile.ZipFile:
+    """An archive whose members can be opened by their entries, though its directory is not read."""
+    archive = zipfile.ZipFile(io.BytesIO(_EMPTY_ARCHIVE))
+    archive.fp = source
+    return archive
+
+
 def _unpack_split(split: dict, writer: blobs.BlobWriter, layer: str | None) -> Iterator[dict]:
-    """A row for the archive itself, and one for each member that starts in this split."""
+    """A row for the archive itself, and one for each member in this split."""
     origin = {name: split[name] for name in ORIGIN_COLUMNS}
+    if split["entries"] is None:
+        yield origin | {"fault": UNREADABLE}
+        return
+    yield origin
     with blobs.open_blob(split) as source:
-        try:
-            archive = zipfile.ZipFile(source)
-        except _DAMAGE:
-            yield origin | {"fault": UNREADABLE}
-            return
-        yield origin
-        for member_no, member in enumerate(archive.infolist()):
-            home = member.header_offset * split["n_splits"] // split["n_bytes"] % split["n_splits"]
-            if home != split["split_no"]:
-                continue
+        archive = _without_directory(source)
+        for member_no, member in pickle.loads(split["entries"]):
             wanted = layer in (None, member.filename.rpartition("/")[2].rpartition(".")[0])
             found = _read_member(archive, member, split["n_bytes"], writer if wanted else _DISCARD)
             if wanted or "fault" in found:
                 yield origin | {"member_no": member_no, "path": member.filename} | found
 
 
-def unpack(archives: DataFrame, writer: blobs.BlobWriter, layer: str | None = None) -> DataFrame:
-    """The members of fetched archives as blobs, each with its ``fault`` if it has one.
+def unpack(
+    selected: DataFrame, whole: blobs.BlobWriter, kept: blobs.BlobWriter, layer: str | None = None
+) -> DataFrame:
+    """The members of selected archives as blobs, each with its ``fault`` if it has one.
 
-    Rows with a null ``path`` stand for the archive itself, so an empty one is not lost. With
-    ``layer``, the sound members of other layers are left out.
+    ``whole`` stores the archives and ``kept`` their members. Rows with a null ``path`` stand for
+    the archive itself, so an empty one is not lost. With ``layer``, the sound members of other
+    layers are left out.
     """
-    spark = archives.sparkSession
-    n_splits = F.greatest(F.ceil(F.col("n_bytes") / SPLIT_BYTES.get(spark)), F.lit(1))
-    splits = (
-        archives.withColumn("n_splits", n_splits)
-        .withColumn("split_no", F.explode(F.sequence(F.lit(0), F.col("n_splits") - 1)))
-        .repartition(shuffle_task_count(spark), "spec_name", "object_name", "split_no")
-    )
-    return map_files(splits, partial(_unpack_split, writer=writer, layer=layer), _MEMBER)
+    spark = selected.sparkSession
+    list_splits = partial(_splits, writer=whole, split_bytes=SPLIT_BYTES.get(spark))
+    splits = map_objects(selected, list_splits, _SPLIT, whole)
+    spread = splits.repartition(shuffle_task_count(spark), "spec_name", "object_name", "split_no")
+    return map_files(spread, partial(_unpack_split, writer=kept, layer=layer), _MEMBER, kept.flush)
 
 
 def archive_report(members: DataFrame) -> DataFrame:

@@ -1,87 +1,87 @@
-"""How file content travels through a job.
+"""How file content travels through a job: it stays in shared storage, and rows point to it.
 
-A blob is the three columns ``n_bytes``, ``content`` and ``uri``. A small file is all in
-``content`` and moves with its row. Of a large file, ``content`` holds enough to read its header
-and ``uri`` says where in shared storage tasks find the whole, so no row and no task ever has to
-hold it. A job that needs only headers leaves ``uri`` null and copies nothing.
+A blob is the columns ``n_bytes``, ``head``, ``uri`` and ``offset``. A small file lies at ``offset``
+in a pack of many; with a null offset, ``uri`` is the file itself. ``head`` is only as much of the
+file's start as its header takes, so sorting or shuffling a blob costs the same for any file. A job
+that needs only headers leaves ``uri`` null and copies nothing.
 """
 
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
 from contextlib import nullcontext
-from dataclasses import dataclass
 from typing import BinaryIO
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from topostack.frames import arrow_function
+from topostack.limits import MIB
 from topostack.storage import files
 
-COLUMNS = ("n_bytes", "content", "uri")
-FIELDS = "n_bytes BIGINT, content BINARY, uri STRING"
+COLUMNS = ("n_bytes", "head", "uri", "offset")
+FIELDS = "n_bytes BIGINT, head BINARY, uri STRING, offset BIGINT"
 
-# The longest header that a dBASE file can have.
-HEADER_BYTES = 1 << 16
+_PACK_BYTES = 32 * MIB
+# The most that is kept of a file's start, by its extension. A .dbf says how long its header is.
+_HEAD_BYTES = {"dbf": 1 << 16, "shp": 100, "shx": 100, "prj": 4_096, "cpg": 4_096}
 
 
 def open_blob(blob: dict) -> BinaryIO:
-    if blob["uri"] is not None:
-        return files.open_file(blob["uri"])
-    if len(blob["content"]) < blob["n_bytes"]:
+    if blob["uri"] is None:
         raise RuntimeError("only the header of this file was kept")
-    return io.BytesIO(blob["content"])
+    if blob["offset"] is None:
+        return files.open_file(blob["uri"])
+    return io.BytesIO(files.read_range(blob["uri"], blob["offset"], blob["n_bytes"]))
+
+
+def _most_head_bytes(name: str) -> int:
+    return _HEAD_BYTES.get(name.rpartition(".")[2], 0)
+
+
+def _head(name: str, start: bytes) -> bytes:
+    if name.endswith(".dbf"):
+        return start[: max(int.from_bytes(start[8:10], "little"), 32)]
+    return start[: _most_head_bytes(name)]
 
 
-def chunks(source: BinaryIO) -> Iterator[bytes]:
-    while chunk := source.read(files.BUFFER_BYTES):
-        yield chunk
+def in_place(name: str, uri: str, n_bytes: int) -> dict:
+    """The blob of a file that is already in shared storage."""
+    start = files.read_range(uri, 0, min(_most_head_bytes(name), n_bytes))
+    return {"n_bytes": n_bytes, "head": _head(name, start), "uri": uri, "offset": None}
 
 
-@dataclass(frozen=True)
 class BlobWriter:
-    """Makes blobs. Large files go to ``folder``, or nowhere if that is ``None``."""
-
-    inline_bytes: int
-    folder: str | None
-
-    def from_content(self, rows: DataFrame) -> DataFrame:
-        """Turn a ``content`` column into a blob. Only that of large files reaches Python."""
-
-        @arrow_function("STRING")
-        def copied(contents: pa.Array) -> pa.Array:
-            sources = (pa.BufferReader(c.as_buffer()) if c.is_valid else None for c in contents)
-            return pa.array([s and self.from_stream(s)["uri"] for s in sources], pa.string())
-
-        content = F.col("content")
-        is_large = F.length(content) > self.inline_bytes
-        uri = copied(F.when(is_large, content)) if self.folder else F.lit(None).cast("string")
-        kept = F.when(is_large, F.substring(content, 1, HEADER_BYTES)).otherwise(content)
-        return rows.withColumns(
-            {"n_bytes": F.length(content).cast("long"), "content": kept, "uri": uri}
-        )
-
-    def from_uri(self, uri: str, n_bytes: int) -> dict:
-        """A file that is already in shared storage; a large one stays where it is."""
-        is_small = n_bytes <= self.inline_bytes
-        with files.open_file(uri) as source:
-            content = source.read(n_bytes if is_small else HEADER_BYTES)
-        return {"n_bytes": n_bytes, "content": content, "uri": None if is_small else uri}
-
-    def from_stream(self, source: BinaryIO) -> dict:
-        """Read a stream to its end. Each attempt copies to a new name, so retries are safe."""
-        start = source.read(max(self.inline_bytes, HEADER_BYTES) + 1)
-        if len(start) <= self.inline_bytes:
-            return {"n_bytes": len(start), "content": start, "uri": None}
-        uri = self.folder and files.join(self.folder, files.unique_name("blob"))
-        n_bytes, chunk = 0, start
-        with files.create(uri) if uri else nullcontext() as copy:
+    """Copies files to ``folder``, or nowhere if that is ``None``. Each task has its own copy.
+
+    Every file and pack gets a new name, so retries are safe. A blob can be read after ``flush``.
+    """
+
+    def __init__(self, packed_bytes: int = 0, folder: str | None = None):
+        self.packed_bytes, self.folder = packed_bytes, folder
+        self._pack, self._pack_uri = bytearray(), None
+
+    def copy(self, name: str, source: BinaryIO) -> dict:
+        """Read a stream to its end."""
+        chunk = source.read(max(self.packed_bytes, _most_head_bytes(name)) + 1)
+        blob = {"n_bytes": 0, "head": _head(name, chunk), "uri": None, "offset": None}
+        if self.folder and len(chunk) <= self.packed_bytes:
+            return blob | self._packed(chunk)
+        blob["uri"] = self.folder and files.join(self.folder, files.unique_name("blob"))
+        with files.create(blob["uri"]) if self.folder else nullcontext() as target:
             while chunk:
-                n_bytes += len(chunk)
-                if copy:
-                    copy.write(chunk)
+                blob["n_bytes"] += len(chunk)
+                if target:
+                    target.write(chunk)
                 chunk = source.read(files.BUFFER_BYTES)
-        return {"n_bytes": n_bytes, "content": start[:HEADER_BYTES], "uri": uri}
+        return blob
+
+    def _packed(self, content: bytes) -> dict:
+        if len(self._pack) >= _PACK_BYTES:
+            self.flush()
+        self._pack_uri = self._pack_uri or files.join(self.folder, files.unique_name("pack"))
+        place = {"n_bytes": len(content), "uri": self._pack_uri, "offset": len(self._pack)}
+        self._pack += content
+        return place
+
+    def flush(self) -> None:
+        if self._pack_uri:
+            with files.create(self._pack_uri) as target:
+                target.write(self._pack)
+            self._pack, self._pack_uri = bytearray(), None

@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topostack.frames import union_all
 from topostack.functions import names
-from topostack.limits import INLINE_BYTES
+from topostack.limits import PACKED_BYTES
 from topostack.operators.joins import balanced_join
+from topostack.session import settings
 from topostack.sources import archives, blobs, shapefiles, store
+from topostack.sources.shapefiles import Reading
 from topostack.sources.specs import SourceSpec
 from topostack.storage import files
 from topostack.storage.scratch import Run, Saved, save
 
 
-def fetch_members(
+def _fetch_members(
     objects: DataFrame,
     specs: Sequence[SourceSpec],
     run: Run,
@@ -29,18 +31,17 @@ def fetch_members(
     """One blob per loose file and archive member that the specs select, faulty ones too.
 
     Every selected object gives at least one row. ``path`` is null where the row is no file.
-    With ``headers_only``, large files are tested but not kept. With ``layer``, only the files
-    of that layer are kept, although all members of an archive are still tested.
+    With ``headers_only``, files are tested but only their heads kept. With ``layer``, only the
+    files of that layer are kept, although all members of an archive are still tested.
     """
-    whole = blobs.BlobWriter(INLINE_BYTES.get(run.spark), files.join(run.folder, "blobs"))
-    kept = replace(whole, inline_bytes=blobs.HEADER_BYTES, folder=None) if headers_only else whole
+    whole = blobs.BlobWriter(PACKED_BYTES.get(run.spark), files.join(run.folder, "blobs"))
+    kept = blobs.BlobWriter() if headers_only else whole
     zipped = [spec for spec in specs if spec.is_zips]
     loose = [spec for spec in specs if not spec.is_zips]
 
     members = []
     if zipped:
-        fetched = store.fetch_objects(store.select_objects(objects, zipped), whole)
-        members.append(archives.unpack(fetched, kept, layer))
+        members.append(archives.unpack(store.select_objects(objects, zipped), whole, kept, layer))
     if loose or not zipped:
         if layer is not None:
             stem = names.without_extension(names.base_name(F.col("object_name")))
@@ -50,7 +51,7 @@ def fetch_members(
     return union_all(members)
 
 
-def member_totals() -> dict[str, Column]:
+def _member_totals() -> dict[str, Column]:
     """What later steps need to know of fetched members, to be measured while they are saved."""
     sound_bytes = F.expr("coalesce(sum(IF(fault IS NULL, n_bytes, 0)), 0)")
     return {"n_faults": F.count("fault"), "file_bytes": sound_bytes}
@@ -65,7 +66,7 @@ class Delivery:
     """
 
     members: Saved
-    files: DataFrame
+    specs: Sequence[SourceSpec]
 
     @classmethod
     def open(
@@ -76,22 +77,23 @@ class Delivery:
         headers_only: bool = False,
         layer: str | None = None,
     ) -> Delivery:
-        """Fetch and unpack; see :func:`fetch_members` for the options."""
+        """Fetch and unpack; see :func:`_fetch_members` for the options."""
         run = run or Run(objects.sparkSession)
-        fetch = partial(fetch_members, objects, specs, run, headers_only, layer)
-        return cls.of(run.table("fetch", fetch, **member_totals()), specs)
-
-    @classmethod
-    def of(cls, members: Saved, specs: Sequence[SourceSpec]) -> Delivery:
-        """The delivery made of fetched members that were saved with :func:`member_totals`."""
-        zipped = F.col("spec_name").isin([spec.spec_name for spec in specs if spec.is_zips])
+        fetch = partial(_fetch_members, objects, specs, run, headers_only, layer)
+        with settings(objects.sparkSession, store.CONTENT_SETTINGS):
+            return cls(run.table("fetch", fetch, **_member_totals()), specs)
+
+    @cached_property
+    def files(self) -> DataFrame:
+        members = self.members
+        zipped = F.col("spec_name").isin([spec.spec_name for spec in self.specs if spec.is_zips])
         is_file = F.col("path").isNotNull() & ~(zipped & F.col("path").endswith("/"))
         usable = members.rows.where(is_file)
         if members.totals["n_faults"]:
             archive = ["spec_name", "object_name"]
             faulty = save(members.rows.where(F.col("fault").isNotNull()).select(archive).distinct())
             usable = balanced_join(usable, faulty, archive, "left_anti", spread_by=["path"])
-        return cls(members, usable.drop("fault"))
+        return usable.drop("fault")
 
     @property
     def n_bytes(self) -> int:
@@ -107,9 +109,9 @@ class Delivery:
         counts = copies.agg(F.count_distinct("object_name").alias("n_archives"))
         return winners.join(counts, place).select(*place, "n_archives", "winner.*")
 
-    def shapefiles(self) -> DataFrame:
+    def shapefiles(self, reading: Reading = Reading()) -> DataFrame:
         """One row per shapefile, sound or not."""
-        return shapefiles.assemble(shapefiles.shapefile_parts(self.files))
+        return shapefiles.assemble(shapefiles.shapefile_parts(self.files), reading)
 
     def records(self, *columns: str) -> DataFrame:
         """The records of all sound shapefiles; see :func:`shapefiles.read_records`."""

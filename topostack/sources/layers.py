@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,8 +16,13 @@ from topostack.model import ENVELOPE, GEOMETRY, SOURCE_GEOMETRY, TABLE, Field, R
 from topostack.sources.tables import read_table
 from topostack.storage.warehouse import Warehouse
 
-# A table, and SQL over its stored columns for some of the output columns.
-Projection = tuple[Relation, Mapping[str, str]]
+
+class Projection(NamedTuple):
+    """A table, with SQL over its stored columns for some output columns and for the rows wanted."""
+
+    table: Relation
+    columns: Mapping[str, str]
+    condition: str = "true"
 
 
 class Layers(Protocol):
@@ -69,7 +74,8 @@ class StackedLayers:
     @classmethod
     def from_catalog(cls, rows: DataFrame, catalog: DataFrame) -> StackedLayers:
         fields = defaultdict(list)
-        for column in sorted(collect_control(catalog, "loaded columns"), key=lambda c: c.ordinal):
+        columns = collect_control(catalog, "loaded columns")
+        for column in sorted(columns, key=lambda c: (c.ordinal, c.column_name)):
             stored_as = GEOMETRY if column.stored_as == SOURCE_GEOMETRY else column.stored_as
             field = Field(column.column_name, column.data_type, stored_as)
             fields[column.dataset, column.layer].append(field)
@@ -85,9 +91,12 @@ class StackedLayers:
         """All projections come from one scan: each row is repeated for those of its table."""
         if not projections:
             return _no_rows(self.spark, types)
-        numbers_of_table = defaultdict(list)
+        numbers_of_table, tables_of_condition = defaultdict(list), defaultdict(list)
+        numbers_of_condition = defaultdict(list)
         numbers_of_sql = {name: defaultdict(list) for name in types}
-        for number, (table, columns) in enumerate(projections):
+        for number, (table, columns, condition) in enumerate(projections):
+            tables_of_condition[condition].append(table)
+            numbers_of_condition[condition].append(str(number))
             numbers_of_table[table].append(str(number))
             for name, sql in columns.items():
                 numbers_of_sql[name][sql].append(str(number))
@@ -103,9 +112,13 @@ class StackedLayers:
         own = [
             f"WHEN {in_tables([t])} THEN array({', '.join(n)})" for t, n in numbers_of_table.items()
         ]
+        # No condition moves past the decoding, so rows that no projection wants go before it.
+        in_any = (f"({test}) AND ({in_tables(tables)})" for test, tables in tables_of_condition.items())
+        in_own = (f"({test}) AND _projection IN ({', '.join(n)})" for test, n in numbers_of_condition.items())
         return (
-            describe(self.rows.where(in_tables(numbers_of_table)))
+            describe(self.rows.where(" OR ".join(in_any)))
             .selectExpr("*", f"explode_outer(CASE {' '.join(own)} END) AS _projection")
+            .where(" OR ".join(in_own))
             .selectExpr(*map(output, types), GEOMETRY, "n_vertices", *ENVELOPE)
         )
 
@@ -128,10 +141,10 @@ class StoredLayers:
     def project(self, projections: Sequence[Projection], types: Mapping[str, str]) -> DataFrame:
         """No geometry is decoded: the envelopes were stored with the tables."""
         selected = []
-        for table, columns in projections:
+        for table, columns, condition in projections:
             geometry = next(field for field in table.fields if field.data_type == "BINARY")
             selected.append(
-                self.warehouse.stored_rows(table).selectExpr(
+                self.warehouse.stored_rows(table).where(condition).selectExpr(
                     *(
                         f"CAST({columns.get(name, 'NULL')} AS {types[name]}) AS {name}"
                         for name in types

@@ -24,6 +24,7 @@ SPLIT_COLUMNS = (
     "shx",
     "dbf",
     "shape_type",
+    "z_and_m",
     "encoding",
     "fields",
     "header_bytes",
@@ -93,9 +94,11 @@ def _decoded(
     split_no = np.repeat([portion.split_no for portion in portions], counts)
     record_no = np.repeat([portion.first + 1 for portion in portions], counts) + wkb.ranks(counts)
     records = pa.array([shape for portion in portions for shape in portion.shapes], pa.binary())
-    file_type = splits["split"].field("shape_type").to_numpy()[split_no]
+    file_type, z_and_m = (
+        np.asarray(splits["split"].field(name))[split_no] for name in ("shape_type", "z_and_m")
+    )
 
-    shapes, has_bad_shape = shapefile.read_shapes(records, file_type)
+    shapes, has_bad_shape = shapefile.read_shapes(records, file_type, z_and_m)
     cells, has_bad_row = shapefile.read_cells([portion.rows for portion in portions])
     is_deleted = np.frombuffer(b"".join(portion.rows.flags for portion in portions), "S1") == b"*"
     reason = np.select([is_deleted, has_bad_shape, has_bad_row], [1, 2, 3])

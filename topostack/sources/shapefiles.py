@@ -7,6 +7,7 @@ is read by many tasks. The format is that of the ESRI Shapefile Technical Descri
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -16,11 +17,12 @@ from pyspark.sql.types import StructType
 from topostack.functions import names
 from topostack.limits import SPLIT_BYTES
 from topostack.session import ship_package, task_count
-from topostack.sources import blobs, shape_records
+from topostack.sources import blobs, code_pages, shape_records
 
 REQUIRED_PARTS = ("dbf", "shp", "shx")
 OPTIONAL_PARTS = ("cpg", "prj")
 SOUND, MISSING_FILE, BAD_HEADER = "ok", "missing_file", "bad_header"
+UNKNOWN_CODE_PAGE = "unknown_code_page"
 
 _MAX_RECORDS_PER_SPLIT = 20_000
 _SPLITS_PER_TASK = 16
@@ -29,6 +31,19 @@ _SPLITS_PER_TASK = 16
 _DIFFERING_BYTES = bytes(range(0x80, 0xA0))
 
 
+@dataclass(frozen=True)
+class Reading:
+    """What to accept beyond flat shapes with text in UTF-8 or Windows-1252.
+
+    With ``code_pages``, text is read in whichever code page its file declares, and a file that
+    declares an unknown one is unsound. With ``z_and_m``, shapes with heights or measures are good
+    records, and keep those values as ISO WKB.
+    """
+
+    code_pages: bool = False
+    z_and_m: bool = False
+
+
 def _unsigned(content: str, offset: int, width: int) -> str:
     """SQL for a little-endian number in a binary column; null if the bytes are not there."""
     digits = " || ".join(f"substr({content}, {offset + n}, 1)" for n in range(width, 0, -1))
@@ -37,7 +52,7 @@ def _unsigned(content: str, offset: int, width: int) -> str:
 
 def _has_shape_header(part: str) -> str:
     """SQL for whether a .shp or .shx has its 100-byte header with file code 9994."""
-    return f"({part}.n_bytes >= 100 AND substr({part}.content, 1, 4) = X'0000270A')"
+    return f"({part}.n_bytes >= 100 AND substr({part}.head, 1, 4) = X'0000270A')"
 
 
 def _fields() -> Column:
@@ -65,7 +80,7 @@ def _fields() -> Column:
 
 
 def _with_headers(assembled: DataFrame) -> DataFrame:
-    header_bytes = _unsigned("dbf.content", 8, 2)
+    header_bytes = _unsigned("dbf.head", 8, 2)
     sound = F.expr(f"""
         {_has_shape_header("shp")} AND {_has_shape_header("shx")}
         AND {header_bytes} BETWEEN 32 AND dbf.n_bytes""")
@@ -74,12 +89,12 @@ def _with_headers(assembled: DataFrame) -> DataFrame:
     declared_crs = F.regexp_extract(F.make_valid_utf8(F.col("prj").cast("string")), '"([^"]*)"', 1)
     is_1252 = F.contains(F.col("cpg"), F.lit(b"1252"))
     when_sound = {
-        "shape_type": f"int(({_unsigned('shp.content', 32, 4)} << 32) >> 32)",
-        "n_records": _unsigned("dbf.content", 4, 4),
+        "shape_type": f"int(({_unsigned('shp.head', 32, 4)} << 32) >> 32)",
+        "n_records": _unsigned("dbf.head", 4, 4),
         "header_bytes": header_bytes,
-        "row_bytes": _unsigned("dbf.content", 10, 2),
+        "row_bytes": _unsigned("dbf.head", 10, 2),
         "descriptors": f"""transform(array_repeat(0, int({header_bytes} DIV 32 - 1)),
-                                     (unused, n) -> substr(dbf.content, 33 + 32 * n, 32))""",
+                                     (unused, n) -> substr(dbf.head, 33 + 32 * n, 32))""",
     }
     # The descriptors end at a carriage return; some writers put more bytes after that.
     first_bytes = "transform(descriptors, d -> substr(d, 1, 1))"
@@ -95,10 +110,24 @@ def _with_headers(assembled: DataFrame) -> DataFrame:
         )
         .withColumn("n_fields", n_fields)
         .withColumn("fields", _fields())
-        .drop("descriptors", "n_fields", *OPTIONAL_PARTS)
+        .drop("descriptors", "n_fields")
     )
 
 
+def _in_declared_code_page(described: DataFrame) -> DataFrame:
+    def renamed(field: Column, number: Column) -> Column:
+        return field.withField("field_name", F.get("text.field_names", number))
+
+    is_unknown = is_sound() & F.col("text.encoding").isNull()
+    read_anew = {
+        "status": F.when(is_unknown, UNKNOWN_CODE_PAGE).otherwise(F.col("status")),
+        "encoding": F.col("text.encoding"),
+        "fields": F.transform("fields", renamed),
+    }
+    text = code_pages.declared_text("cpg", "dbf.head")
+    return described.withColumn("text", text).withColumns(read_anew).drop("text")
+
+
 def shapefile_parts(delivered: DataFrame) -> DataFrame:
     """The delivered files that can belong to a shapefile, with ``shape_path`` and ``part``."""
     path = F.col("path")
@@ -113,7 +142,7 @@ def precedence() -> Column:
     return F.struct("object_name", "member_no")
 
 
-def assemble(parts: DataFrame) -> DataFrame:
+def assemble(parts: DataFrame, reading: Reading = Reading()) -> DataFrame:
     """One row per shapefile with its three main files as blobs, its ``status`` and its headers."""
 
     def winner(part: str, value: Column) -> Column:
@@ -124,12 +153,15 @@ def assemble(parts: DataFrame) -> DataFrame:
         parts.groupBy("spec_name", "dataset", "shape_path")
         .agg(
             *(winner(part, whole) for part in REQUIRED_PARTS),
-            *(winner(part, F.col("content")) for part in OPTIONAL_PARTS),
+            *(winner(part, F.col("head")) for part in OPTIONAL_PARTS),
         )
         .where(F.col("shp").isNotNull() | F.col("dbf").isNotNull())
         .withColumn("layer", names.base_name(F.col("shape_path")))
     )
-    return _with_headers(assembled)
+    described = _with_headers(assembled).withColumn("z_and_m", F.lit(reading.z_and_m))
+    if reading.code_pages:
+        described = _in_declared_code_page(described)
+    return described.drop(*OPTIONAL_PARTS)
 
 
 def is_sound() -> Column:

@@ -6,14 +6,16 @@ A store is a DataFrame with ``container``, ``object_name``, ``content_type``, ``
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import io
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topostack.frames import control_frame, map_files, union_all
 from topostack.functions.names import folders_of, sql_text
-from topostack.session import task_count
+from topostack.session import qualified, task_count
 from topostack.sources import blobs
 from topostack.sources.specs import SourceSpec, specs_frame
 from topostack.storage import files
@@ -25,13 +27,16 @@ DIRECTORY_MARKER = "application/directory"
 ORIGIN_COLUMNS = ("spec_name", "dataset", "object_name", "last_modified")
 ORIGIN_FIELDS = "spec_name STRING, dataset STRING, object_name STRING, last_modified TIMESTAMP"
 
+# Spark reads Parquet in batches of thousands of rows, which is too many where each holds a file.
+CONTENT_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": 8}
+
 _PLAIN_FILE = "application/octet-stream"
 _ENTRY = "path STRING, content_type STRING, size_bytes BIGINT, last_modified TIMESTAMP"
 _REQUESTS_PER_TASK = 1_000
 
 
-def folder_store(spark: SparkSession, root: str) -> DataFrame:
-    """A folder as a store: each folder directly inside it is a container.
+def folder_objects(spark: SparkSession, root: str) -> DataFrame:
+    """A folder as a store with one nameless container, in which each name starts with a slash.
 
     Tasks list one depth at a time. Unlike Spark's ``binaryFile`` source, this also finds empty
     files and names that start with ``_`` or ``.``, and sets no limit on the size of a file.
@@ -46,7 +51,7 @@ def folder_store(spark: SparkSession, root: str) -> DataFrame:
                 "last_modified": entry.mtime,
             }
 
-    root = root.rstrip("/")
+    root = qualified(spark, root).rstrip("/")
     is_folder = F.col("content_type") == DIRECTORY_MARKER
     folders, n_folders, depths = control_frame(spark, [("",)], "path STRING"), 1, []
     while n_folders:
@@ -56,22 +61,21 @@ def folder_store(spark: SparkSession, root: str) -> DataFrame:
         depths.append(found)
 
     n_tasks = task_count(spark, sum(depth.n_rows for depth in depths), _REQUESTS_PER_TASK)
-    segments = F.split("path", "/", 3)
     return (
         union_all(depth.rows for depth in depths)
-        .where(F.size(segments) == 3)
-        .select(
-            F.get(segments, 1).alias("container"),
-            F.get(segments, 2).alias("object_name"),
-            "content_type",
-            "size_bytes",
-            "last_modified",
-            F.concat(F.lit(root), "path").alias("uri"),
-        )
+        .withColumns({"container": F.lit(""), "uri": F.concat(F.lit(root), "path")})
+        .withColumnRenamed("path", "object_name")
         .repartition(n_tasks, "uri")
     )
 
 
+def folder_store(spark: SparkSession, root: str) -> DataFrame:
+    """A folder as a store: each folder directly inside it is a container."""
+    segments = F.split("object_name", "/", 3)
+    inside = folder_objects(spark, root).where(F.size(segments) == 3)
+    return inside.withColumns({"container": F.get(segments, 1), "object_name": F.get(segments, 2)})
+
+
 def list_objects(store: DataFrame, specs: Sequence[SourceSpec]) -> DataFrame:
     """One row per spec and object under its prefix, with the ``verdict`` on taking it."""
     name = F.col("object_name")
@@ -111,19 +115,38 @@ def count_selected(store: DataFrame, specs: Sequence[SourceSpec]) -> DataFrame:
     return every_spec.join(totals, "spec_name", "left").fillna(0)
 
 
-def fetch_objects(selected: DataFrame, writer: blobs.BlobWriter) -> DataFrame:
-    """Selected objects as blobs; ``path`` is the name below the spec's folder, if it lies there."""
+def open_object(found: dict) -> BinaryIO:
+    """The content of a store's row."""
+    return files.open_file(found["uri"]) if "uri" in found else io.BytesIO(found["content"])
+
+
+def object_blob(found: dict, writer: blobs.BlobWriter) -> dict:
+    """A store's row as a blob. A file stays where it is; content is copied out of its row."""
+    if "uri" in found:
+        return blobs.in_place(found["object_name"], found["uri"], found["size_bytes"])
+    return writer.copy(found["object_name"], open_object(found))
+
+
+def map_objects(
+    selected: DataFrame, work: Callable[[dict], Iterable[dict]], schema: str, writer: blobs.BlobWriter
+) -> DataFrame:
+    """Run ``work`` on selected objects in the tasks that read them, so no content is shuffled.
+
+    ``path`` is an object's name below its spec's folder, if it lies there.
+    """
     rest = "substring(object_name, length(source_path) + 1)"
-    located = selected.selectExpr(
-        "*", f"IF(startswith({rest}, '/'), substr({rest}, 2), NULL) AS path"
-    )
-    if "uri" not in selected.columns:
-        return writer.from_content(located).select(*ORIGIN_COLUMNS, "path", *blobs.COLUMNS)
-    return map_files(
-        located.select(*ORIGIN_COLUMNS, "path", "size_bytes", "uri"),
-        lambda row: [row | writer.from_uri(row["uri"], row["size_bytes"])],
-        f"{ORIGIN_FIELDS}, path STRING, {blobs.FIELDS}",
-    )
+    path = f"IF(startswith({rest}, '/'), substr({rest}, 2), NULL) AS path"
+    source = ("uri", "size_bytes") if "uri" in selected.columns else ("content",)
+    return map_files(selected.selectExpr(*ORIGIN_COLUMNS, path, *source), work, schema, writer.flush)
+
+
+def fetch_objects(selected: DataFrame, writer: blobs.BlobWriter) -> DataFrame:
+    """Selected objects as blobs, with their ``path``."""
+
+    def fetch(found: dict) -> Iterator[dict]:
+        yield found | {"content": None} | object_blob(found, writer)
+
+    return map_objects(selected, fetch, f"{ORIGIN_FIELDS}, path STRING, {blobs.FIELDS}", writer)
 
 
 def folder_entries(store: DataFrame) -> DataFrame:

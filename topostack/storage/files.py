@@ -1,6 +1,7 @@
 """Plain file access by URI, usable inside tasks as well as outside them.
 
-Paths are taken literally, as Hadoop does: nothing is percent-decoded.
+Paths are taken literally, as Hadoop does: nothing is percent-decoded. One without a scheme is on the
+local disk, so a path that Spark uses too goes through :func:`topostack.session.qualified` first.
 """
 
 from __future__ import annotations
@@ -69,6 +70,14 @@ def open_file(uri: str) -> BinaryIO:
     return io.BufferedReader(filesystem.open_input_file(path), BUFFER_BYTES)
 
 
+def read_range(uri: str, offset: int, n_bytes: int) -> bytes:
+    if not n_bytes:
+        return b""
+    filesystem, path = _locate(uri)
+    with filesystem.open_input_file(path) as source:
+        return source.read_at(n_bytes, offset)
+
+
 @contextmanager
 def create(uri: str) -> Iterator[BinaryIO]:
     """Write a file that appears under its name only when it is complete.

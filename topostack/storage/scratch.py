@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from topostack.functions.names import quoted
-from topostack.session import scratch_folder, scratch_root
+from topostack.session import qualified, scratch_folder, scratch_root
 from topostack.storage import files
 
 log = logging.getLogger(__name__)
@@ -102,7 +102,7 @@ class Run:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = folder or scratch_folder(spark, "run")
+        self.folder = qualified(spark, folder) if folder else scratch_folder(spark, "run")
 
     def _marker(self, name: str) -> str:
         return files.join(self.folder, "finished", f"{name}.json")

@@ -1,17 +1,33 @@
-"""Making a warehouse available to Spark SQL: one database per dataset, one view per relation."""
+"""Making a warehouse available to Spark SQL: one database per dataset, one view per relation.
+
+Those views have exactly the relation's own columns. A second database, ``<dataset>_spatial``, has
+the same views with the envelope ``_bbox`` added, and conditions on that reach the scan::
+
+    SELECT * EXCEPT (_bbox) FROM bgt_spatial.spoor_lijn0
+    WHERE _bbox.xmin <= 118250 AND _bbox.xmax >= 118000
+      AND _bbox.ymin <= 460200 AND _bbox.ymax >= 460000
+"""
 
 from __future__ import annotations
 
+import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from topostack.functions.names import quoted, sql_text
 from topostack.model import Relation
+from topostack.session import concurrently
 from topostack.storage import files
-from topostack.storage.warehouse import Warehouse
+from topostack.storage.warehouse import HELPERS, Warehouse
+
+log = logging.getLogger(__name__)
+
+SPATIAL_SUFFIX = "_spatial"
 
 # Marks the views that are kept here, so that those of other people are left alone.
 _COMMENT = "Published by topostack"
+# Only a stray level leaves a gap wider than this, and its empty views get no names in SQL.
+_WIDEST_GAP = 1_000
 
 
 def sql_name(name: str) -> str:
@@ -19,21 +35,46 @@ def sql_name(name: str) -> str:
     return re.sub(r"[^a-z0-9_]", "_", name.lower())
 
 
+def _one_by_one(entries: Sequence[Relation]) -> Iterator[Relation]:
+    for entry in entries:
+        if len(entry.levels) > _WIDEST_GAP:
+            log.warning("%d empty views from %s on are not registered", len(entry.levels), entry.name)
+        else:
+            yield from map(entry.at_level, entry.levels) if entry.levels else [entry]
+
+
 def _by_sql_name(relations: Sequence[Relation]) -> dict[str, Relation]:
     named = {}
-    for relation in relations:
+    for relation in _one_by_one(relations):
         other = named.setdefault(sql_name(relation.name), relation)
         if other is not relation:
             raise ValueError(f"{other.name} and {relation.name} would have the same name in SQL")
     return named
 
 
-def _select(warehouse: Warehouse, relation: Relation) -> str:
+def _select(warehouse: Warehouse, relation: Relation, helpers: Sequence[str]) -> str:
+    columns = {quoted(field.stored_as): field.data_type for field in relation.fields}
+    columns |= {name: HELPERS[name] for name in helpers}
     if relation.folder is None:
-        nulls = [f"CAST(NULL AS {f.data_type}) AS {quoted(f.stored_as)}" for f in relation.fields]
+        nulls = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in columns.items())
         return f"SELECT {', '.join(nulls)} WHERE false"
-    columns = ", ".join(quoted(field.stored_as) for field in relation.fields)
-    return f"SELECT {columns} FROM parquet.{quoted(files.join(warehouse.root, relation.folder))}"
+    folder = files.join(warehouse.root, relation.folder)
+    return f"SELECT {', '.join(columns)} FROM parquet.{quoted(folder)}"
+
+
+def _replace_views(warehouse: Warehouse, dataset: str, database: str, queries: Mapping[str, str]) -> None:
+    spark = warehouse.spark
+    location = sql_text(files.join(warehouse.root, dataset, "_databases", database))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {location}")
+
+    def create(name: str) -> None:
+        view = f"{quoted(database)}.{quoted(name)}"
+        spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {sql_text(_COMMENT)} AS {queries[name]}")
+
+    concurrently(spark, create, queries)
+    for listed in spark.catalog.listTables(database):
+        if listed.description == _COMMENT and listed.name not in queries:
+            spark.sql(f"DROP VIEW {quoted(database)}.{quoted(listed.name)}")
 
 
 def register(warehouse: Warehouse, prefix: str = "") -> None:
@@ -42,15 +83,8 @@ def register(warehouse: Warehouse, prefix: str = "") -> None:
     Only views are created and dropped, so no data is ever touched. Call this again after each
     build, and in each new session unless there is a metastore.
     """
-    spark = warehouse.spark
     for dataset in warehouse.datasets():
-        database, relations = sql_name(prefix + dataset), _by_sql_name(warehouse.relations(dataset))
-        location = sql_text(files.join(warehouse.root, dataset, "_database"))
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {location}")
-        for name, relation in relations.items():
-            view = f"{quoted(database)}.{quoted(name)}"
-            query = _select(warehouse, relation)
-            spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {sql_text(_COMMENT)} AS {query}")
-        for listed in spark.catalog.listTables(database):
-            if listed.description == _COMMENT and listed.name not in relations:
-                spark.sql(f"DROP VIEW {quoted(database)}.{quoted(listed.name)}")
+        relations = _by_sql_name(warehouse.relations(dataset))
+        for suffix, helpers in (("", []), (SPATIAL_SUFFIX, ["_bbox"])):
+            queries = {name: _select(warehouse, relations[name], helpers) for name in relations}
+            _replace_views(warehouse, dataset, sql_name(prefix + dataset + suffix), queries)

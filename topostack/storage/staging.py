@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from topostack.frames import map_files
 from topostack.functions import names
 from topostack.limits import FILE_BYTES
-from topostack.session import task_count
+from topostack.session import qualified, task_count
 from topostack.sources import blobs
 from topostack.storage import files
 
@@ -44,6 +44,8 @@ def stage_files(tree: DataFrame, folder: str, n_bytes: int = 0) -> DataFrame:
     The files are written when the result is computed. It has the columns of the tree, with the
     length and ``md5`` of each copy, read back, in place of the blob.
     """
+    spark = tree.sparkSession
+    folder = qualified(spark, folder)
     if files.children(folder):
         raise FileExistsError(f"the staging folder {folder} is not empty")
 
@@ -53,8 +55,7 @@ def stage_files(tree: DataFrame, folder: str, n_bytes: int = 0) -> DataFrame:
             shutil.copyfileobj(source, target, files.BUFFER_BYTES)
         with files.open_file(uri) as staged:
             digest = hashlib.file_digest(staged, "md5").hexdigest()
-            yield row | {"content": None, "n_bytes": staged.tell(), "md5": digest}
+            yield row | {"n_bytes": staged.tell(), "md5": digest}
 
-    spark = tree.sparkSession
     spread = _targets(tree).repartition(task_count(spark, n_bytes, FILE_BYTES.get(spark)), "target")
-    return map_files(spread, copy, f"{tree.drop('content', 'uri').schema.toDDL()}, md5 STRING")
+    return map_files(spread, copy, f"{tree.drop('head', 'uri', 'offset').schema.toDDL()}, md5 STRING")

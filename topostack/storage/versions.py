@@ -6,26 +6,30 @@ removed, so a query that is still reading the old state can finish. One writer a
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from typing import Any
 
 from topostack.storage import files
 
 
-def _numbers(folder: str) -> list[int]:
-    names = (entry.base_name for entry in files.children(files.join(folder, "_versions")))
-    return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-
-
 def _pointer(folder: str, number: int) -> str:
     return files.join(folder, "_versions", f"{number:010d}.json")
 
 
+def _newest(folder: str) -> int:
+    """The number of commits. They have no gaps, so bisection finds it without listing them all."""
+    beyond = 1
+    while files.exists(_pointer(folder, beyond)):
+        beyond *= 2
+    return bisect_left(range(1, beyond), True, key=lambda n: not files.exists(_pointer(folder, n)))
+
+
 def current(folder: str, default: Any = None) -> Any:
     """What was last committed in a folder."""
-    numbers = _numbers(folder)
-    return files.read_json(_pointer(folder, max(numbers))) if numbers else default
+    number = _newest(folder)
+    return files.read_json(_pointer(folder, number)) if number else default
 
 
 def commit(folder: str, state: Any) -> None:
     """Make ``state`` the current state of a folder."""
-    files.write_json(_pointer(folder, max(_numbers(folder), default=0) + 1), state)
+    files.write_json(_pointer(folder, _newest(folder) + 1), state)

@@ -8,7 +8,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 
 from topostack.frames import control_frame
 from topostack.functions.geometry import ENVELOPE_FIELDS, envelope_meets, joint_envelope
-from topostack.functions.names import quoted
+from topostack.functions.names import level_view_name, quoted
+from topostack.functions.values import equals
 from topostack.model import REJECTS, SRID, TABLE, VIEW, Rectangle, Relation
-from topostack.session import scratch_folder
+from topostack.session import qualified, scratch_folder
 from topostack.storage import files, versions
 
 # Stored beside the columns of every relation. The last two say where an imported row came from.
@@ -29,11 +31,26 @@ HELPERS = {
     "_shape_path": "STRING",
     "_record_no": "BIGINT",
 }
+RELATION_KEY = ("dataset", "kind", "name")
+
+_LEVELS_PER_ARRAY = 10_000
+
+
+def _stored_columns(relation: Relation) -> dict[str, str]:
+    return {quoted(field.stored_as): field.data_type for field in relation.fields} | HELPERS
 
 
 def stored_schema(relation: Relation) -> str:
-    columns = {quoted(field.stored_as): field.data_type for field in relation.fields} | HELPERS
-    return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
+    return ", ".join(f"{name} {data_type}" for name, data_type in _stored_columns(relation).items())
+
+
+def alike(relations: Iterable[Relation]) -> list[list[Relation]]:
+    """The relations that have stored rows, in batches of one dataset, kind and schema."""
+    batches = defaultdict(list)
+    for relation in relations:
+        if relation.folder is not None:
+            batches[relation.dataset, relation.kind, relation.fields].append(relation)
+    return list(batches.values())
 
 
 class Warehouse:
@@ -41,7 +58,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
+        self.root = qualified(spark, root)
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:
@@ -92,34 +109,49 @@ class Warehouse:
         folder = files.join(self.root, relation.folder)
         return self.spark.read.schema(stored_schema(relation)).parquet(folder)
 
-    def read(self, dataset: str, name: str, meeting: Rectangle | None = None) -> DataFrame:
+    def read(
+        self,
+        dataset: str,
+        name: str,
+        meeting: Rectangle | None = None,
+        holding: Mapping[str, object] | None = None,
+    ) -> DataFrame:
         """A published table or view by its exact name; see :meth:`rows`."""
-        relation = next((found for found in self.relations(dataset) if found.name == name), None)
+        relation = next(filter(None, (entry.named(name) for entry in self.relations(dataset))), None)
         if relation is None:
             raise KeyError(f"dataset {dataset} has no table or view {name}")
-        return self.rows(relation, meeting)
-
-    def rows(self, relation: Relation, meeting: Rectangle | None = None) -> DataFrame:
+        return self.rows(relation, meeting, holding)
+
+    def rows(
+        self,
+        relation: Relation,
+        meeting: Rectangle | None = None,
+        holding: Mapping[str, object] | None = None,
+    ) -> DataFrame:
         """A relation with exactly its own columns.
 
         With ``meeting=(xmin, ymin, xmax, ymax)``, only the rows whose envelope meets that
-        rectangle; the Parquet reader skips the stored data that lies elsewhere.
+        rectangle, and with ``holding``, only those with these values in these columns. The
+        Parquet reader skips the stored data that cannot match.
         """
         rows = self.stored_rows(relation)
         if meeting is not None:
             rows = rows.where(envelope_meets(meeting, "_bbox."))
+        for name, value in (holding or {}).items():
+            if (field := relation.field(name)) is None:
+                raise KeyError(f"{relation.name} has no column {name}")
+            rows = rows.where(equals(quoted(field.stored_as), field.data_type, value))
         return rows.selectExpr(
             *(f"{quoted(field.stored_as)} AS {quoted(field.name)}" for field in relation.fields)
         )
 
-    def scan(self, relations: Sequence[Relation], columns: dict[str, str] = HELPERS) -> DataFrame:
-        """Shared columns of many relations in one scan, with ``dataset``, ``kind`` and ``name``."""
+    def _scan(self, relations: Sequence[Relation], columns: dict[str, str]) -> DataFrame:
         stored = [relation for relation in relations if relation.folder is not None]
         schema = ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
         owners = control_frame(
             self.spark,
-            [(*r.folder.split("/")[-2:], r.dataset, r.kind, r.name) for r in stored],
-            "_data STRING, _part STRING, dataset STRING, kind STRING, name STRING",
+            [(*r.folder.split("/")[-2:], (r.dataset, r.kind, r.name)) for r in stored],
+            "_data STRING, _part STRING, _relation STRUCT<dataset STRING, kind STRING, name STRING>",
         )
         folders = [files.join(self.root, relation.folder) for relation in stored]
         return (
@@ -134,28 +166,50 @@ class Warehouse:
             .drop("_data", "_part")
         )
 
-    def summary(self, relations: Sequence[Relation] | None = None) -> DataFrame:
-        """One row per relation, empty ones too, with its rows, vertices and envelope read back."""
-        relations = self.relations() if relations is None else relations
-        listed = control_frame(
+    def scan(self, relations: Sequence[Relation], columns: dict[str, str] = HELPERS) -> DataFrame:
+        """Shared columns of many relations in one scan, with ``dataset``, ``kind`` and ``name``."""
+        return self._scan(relations, columns).select(*columns, "_relation.*")
+
+    def scan_alike(self, batch: Sequence[Relation]) -> DataFrame:
+        """The stored rows of a batch from :func:`alike`, each with the key of its ``_relation``."""
+        if len(batch) > 1:
+            return self._scan(batch, _stored_columns(batch[0]))
+        key = (F.lit(getattr(batch[0], name)).alias(name) for name in RELATION_KEY)
+        return self.stored_rows(batch[0]).withColumn("_relation", F.struct(*key))
+
+    def listing(self, relations: Sequence[Relation]) -> DataFrame:
+        """One row per relation that some catalog entries stand for."""
+        entries = control_frame(
             self.spark,
             [
-                (r.dataset, r.kind, r.name, r.family, r.lvl)
+                (r.dataset, r.kind, r.name, r.family, r.lvl, r.last_lvl)
                 + ([field.name for field in r.fields], list(r.lookup_columns))
                 for r in relations
             ],
-            """dataset STRING, kind STRING, name STRING, family STRING, lvl INT,
+            """dataset STRING, kind STRING, name STRING, family STRING, lvl BIGINT, last_lvl BIGINT,
                columns ARRAY<STRING>, lookup_columns ARRAY<STRING>""",
         )
-        key = ["dataset", "kind", "name"]
+        last, step = F.coalesce("last_lvl", "lvl"), F.lit(_LEVELS_PER_ARRAY)
+        return (
+            entries.withColumn("lvl", F.explode_outer(F.sequence("lvl", last, step)))
+            .withColumn("lvl", F.explode_outer(F.sequence("lvl", F.least(last, F.col("lvl") + step - 1))))
+            .withColumn("lvl", F.col("lvl").cast("int"))
+            .withColumn("name", F.coalesce(level_view_name(F.col("family"), F.col("lvl")), "name"))
+            .drop("last_lvl")
+        )
+
+    def summary(self, relations: Sequence[Relation] | None = None) -> DataFrame:
+        """One row per relation, empty ones too, with its rows, vertices and envelope read back."""
+        relations = self.relations() if relations is None else relations
         measured = (
             self.scan(relations)
-            .select(*key, "_n_vertices", "_bbox.*")
-            .groupBy(key)
+            .select(*RELATION_KEY, "_n_vertices", "_bbox.*")
+            .groupBy(*RELATION_KEY)
             .agg(
                 F.count("*").alias("n_rows"),
                 F.sum("_n_vertices").alias("n_vertices"),
                 *joint_envelope(),
             )
         )
-        return listed.join(measured, key, "left").fillna(0, ["n_rows", "n_vertices"])
+        listed = self.listing(relations).join(measured, list(RELATION_KEY), "left")
+        return listed.fillna(0, ["n_rows", "n_vertices"])

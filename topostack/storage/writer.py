@@ -8,14 +8,15 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topostack.frames import collect_control
+from topostack.frames import collect_control, union_all
 from topostack.functions.grid import CURVE, with_curve_key
 from topostack.functions.names import quoted
 from topostack.limits import FILE_BYTES, FILE_ROWS
@@ -25,7 +26,7 @@ from topostack.storage import files
 from topostack.storage.warehouse import HELPERS, Warehouse
 
 PART = "_part"
-_MIN_GROUPS, _MIN_GROUP_ROWS = 16, 128
+_MIN_GROUPS, _MIN_GROUP_ROWS = 256, 128
 
 # The columns of a table that are not prepared for equality lookups.
 NO_LOOKUP = ("id", GEOMETRY, SOURCE_GEOMETRY)
@@ -48,7 +49,8 @@ class Layout:
 
     def parquet_options(self, relation: Relation, n_rows: int) -> dict[str, object]:
         """Writer options for a relation. A small one gets smaller groups, to have some to skip."""
-        group_rows = min(max(n_rows // _MIN_GROUPS, _MIN_GROUP_ROWS), self.rows_per_group)
+        fitting = max(n_rows // _MIN_GROUPS, 5 * math.isqrt(n_rows), _MIN_GROUP_ROWS)
+        group_rows = min(fitting, self.rows_per_group)
         options = {
             "parquet.block.row.count.limit": group_rows,
             "parquet.page.row.count.limit": self.rows_per_page,
@@ -87,31 +89,41 @@ def file_count(spark: SparkSession, n_rows: int, n_bytes: int) -> int:
 
 @dataclass(frozen=True)
 class Stage:
-    """Rows written once, in a folder per value of :data:`PART`, with the row count of each."""
+    """Rows written once, in folders per value of :data:`PART`, with the row count of each part."""
 
-    folder: str
     schema: str
     part_rows: dict[str, int]
+    parts_in: dict[str, list[str]]
 
     @classmethod
     def write(cls, rows: DataFrame, folder: str) -> Stage:
         rows.write.options(**_NO_DICTIONARIES).partitionBy(PART).parquet(folder)
         counts = rows.sparkSession.read.schema(rows.schema).parquet(folder).groupBy(PART).count()
         part_rows = dict(sorted(collect_control(counts, "staged tables")))
-        return cls(folder, rows.schema.toDDL(), part_rows)
+        return cls(rows.schema.toDDL(), part_rows, {folder: list(part_rows)})
 
-    def _folders(self, parts: Sequence[str]) -> list[str]:
-        return [files.join(self.folder, f"{PART}={part}") for part in parts]
+    def __add__(self, other: Stage) -> Stage:
+        part_rows = dict(Counter(self.part_rows) + Counter(other.part_rows))
+        return Stage(self.schema, part_rows, self.parts_in | other.parts_in)
+
+    def _folders(self, parts: Sequence[str]) -> dict[str, list[str]]:
+        return {
+            base: [files.join(base, f"{PART}={part}") for part in parts if part in held]
+            for base, held in self.parts_in.items()
+        }
 
     def read(self, spark: SparkSession, parts: Sequence[str]) -> DataFrame:
-        reader = spark.read.schema(self.schema).option("basePath", self.folder)
-        return reader.parquet(*self._folders(parts))
+        return union_all(
+            spark.read.schema(self.schema).option("basePath", base).parquet(*folders)
+            for base, folders in self._folders(parts).items()
+            if folders
+        )
 
     def file_count(self, spark: SparkSession, parts: Sequence[str], layout: Layout) -> int:
         """Enough files to keep each within its limits, and to give the parts their share of the
         cluster as long as that leaves each file a full row group."""
         n_rows = sum(self.part_rows[part] for part in parts)
-        n_bytes = sum(map(files.folder_bytes, self._folders(parts)))
+        n_bytes = sum(map(files.folder_bytes, chain(*self._folders(parts).values())))
         share = math.ceil(task_count(spark) * n_rows / sum(self.part_rows.values()))
         return max(file_count(spark, n_rows, n_bytes), min(share, n_rows // layout.rows_per_group))
 

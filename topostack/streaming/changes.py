@@ -4,24 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from topostack.model import GEOMETRY, LEVEL, OBJECT_ID, OBJECT_KEY
 from topostack.operators import changes
-from topostack.operators.joins import balanced_join
 from topostack.session import concurrently
 from topostack.sources.tables import SCHEMAS
-from topostack.storage import files
-from topostack.storage.merge_table import MergeTable
-from topostack.storage.scratch import Run, save
-from topostack.streaming.inbox import batch_writer
+from topostack.storage.scratch import save
+from topostack.streaming.inbox import StreamJob
 
 _CHANGE = (
     f"layer STRING, {OBJECT_ID} STRING, changed_at TIMESTAMP, change_id BIGINT, change_type STRING"
 )
 
 
-class LatestState:
+class LatestState(StreamJob):
     """Each changed object's latest state.
 
     Deletes stay in the stored table, so that an older change that arrives late cannot revive
@@ -29,20 +25,10 @@ class LatestState:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.folder = folder
+        super().__init__(spark, folder)
         schema = f"{_CHANGE}, bronhouder STRING, {LEVEL} INT, bgt_status STRING, {GEOMETRY} BINARY"
-        self.latest = MergeTable(
-            spark, files.join(folder, "latest"), schema, changes.latest_changes
-        )
-        self.invalid = MergeTable(
-            spark,
-            files.join(folder, "invalid"),
-            SCHEMAS["feature_changes"],
-            lambda rows: rows.distinct(),
-        )
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return batch_writer(stream, self.folder, self.merge)
+        self.latest = self.table("latest", schema, changes.latest_changes)
+        self.invalid = self.table("invalid", SCHEMAS["feature_changes"], lambda rows: rows.distinct())
 
     def merge(self, batch: DataFrame, batch_no: int) -> None:
         updates = {
@@ -58,7 +44,7 @@ class LatestState:
         return self.latest.read().where(~changes.is_delete()).drop("change_type")
 
 
-class LevelCounts:
+class LevelCounts(StreamJob):
     """Live counts of objects per layer and height level, starting from the loaded features.
 
     A batch only looks at the objects that it changes: it takes back what their previous latest
@@ -68,39 +54,32 @@ class LevelCounts:
     _COUNTS = ("n_start", "n_entered", "n_left")
 
     def __init__(self, features: DataFrame, folder: str):
-        spark, self.folder = features.sparkSession, folder
-        setup = Run(spark, files.join(folder, "start"))
-        places = features.select(*OBJECT_KEY, F.col(LEVEL).alias("lvl")).dropna().distinct()
-        self.start = setup.table("places", lambda: places).rows
-        per_level = self.start.groupBy("layer", "lvl").agg(F.count("*").alias("n_start"))
-        self.start_counts = setup.table("counts", lambda: per_level).rows
-        self.latest = MergeTable(
-            spark, files.join(folder, "latest"), f"{_CHANGE}, {LEVEL} INT", _latest_levels
-        )
-        schema = "layer STRING, lvl INT, n_entered BIGINT, n_left BIGINT"
-        self.moves = MergeTable(spark, files.join(folder, "moves"), schema, _add_up_moves)
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return batch_writer(stream, self.folder, self.merge)
+        super().__init__(features.sparkSession, folder)
+        place = "layer STRING, lvl INT"
+        self.places = self.table("places", f"{place}, {OBJECT_ID} STRING", _as_stored, OBJECT_KEY)
+        self.start_counts = self.table("start", f"{place}, n_start BIGINT", _as_stored)
+        self.latest = self.table("latest", f"{_CHANGE}, {LEVEL} INT", _latest_levels, OBJECT_KEY)
+        self.moves = self.table("moves", f"{place}, n_entered BIGINT, n_left BIGINT", _add_up_moves)
+        if not self.start_counts.has_merged(0):
+            places = features.select(*OBJECT_KEY, F.col(LEVEL).alias("lvl")).dropna().distinct()
+            self.places.merge(places, 0)
+            per_level = self.places.read().groupBy("layer", "lvl").agg(F.count("*").alias("n_start"))
+            self.start_counts.merge(per_level, 0)
 
     def merge(self, batch: DataFrame, batch_no: int) -> None:
         arrived = save(_latest_levels(batch))
-        keys = arrived.narrowed(lambda rows: rows.select(*OBJECT_KEY))
-
-        def of_changed_objects(rows: DataFrame) -> DataFrame:
-            return balanced_join(rows, keys, OBJECT_KEY, "left_semi", spread_by=rows.columns)
-
-        before = self.latest.read(of_changed_objects)
+        before = self.latest.look_up(arrived)
         after = _latest_levels(before.unionByName(arrived.rows))
         signed = before.selectExpr("*", "-1 AS sign").union(after.selectExpr("*", "1 AS sign"))
         # The counts go first, so that a repeat of this batch still finds the old latest changes.
-        self.moves.merge(_moves(signed, of_changed_objects(self.start)), batch_no)
+        self.moves.merge(_moves(signed, self.places.look_up(arrived)), batch_no)
         self.latest.merge(arrived.rows, batch_no)
 
     def counts(self) -> DataFrame:
         """Per layer and level that holds an object at the start or now, what came and went."""
         return (
-            self.start_counts.join(self.moves.read(), ["layer", "lvl"], "full")
+            self.start_counts.read()
+            .join(self.moves.read(), ["layer", "lvl"], "full")
             .fillna(0, list(self._COUNTS))
             .withColumn("n_end", F.expr("n_start + n_entered - n_left"))
             .where("n_start > 0 OR n_end > 0")
@@ -108,6 +87,10 @@ class LevelCounts:
         )
 
 
+def _as_stored(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def _latest_levels(feed: DataFrame) -> DataFrame:
     return changes.latest_changes(feed, values=(LEVEL,))
 

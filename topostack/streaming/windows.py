@@ -3,45 +3,47 @@
 A streaming aggregate cannot count distinct values. So each row is split into facts, such as
 "this request happened" and "this client was in this window"; facts seen before are dropped, and
 the rest are simply counted. State is keyed by fact, so a busy window spreads over all tasks.
-There is no watermark, because no row may be dropped for being late.
+There is no watermark, because no row may be dropped for being late. The facts therefore stay
+for ever, and are kept in RocksDB, on disk, rather than on the heap.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from topostack.functions.values import utc_date
 from topostack.model import OBJECT_ID
 from topostack.operators.changes import CHANGE_TYPES, is_valid
 from topostack.operators.lookups import map_views
-from topostack.storage import files
-from topostack.storage.merge_table import MergeTable
-from topostack.streaming.inbox import batch_writer
+from topostack.streaming.inbox import StreamJob
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 DEMAND_WINDOW, DEMAND_SLIDE = "1 hour", "15 minutes"
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-class _WindowTotals:
+
+class _WindowTotals(StreamJob):
     """Stores the output of a streaming aggregate whose totals only ever grow."""
 
     key: tuple[str, ...]
     schema: str
+    settings = {
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": True,
+    }
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.folder = folder
-        self.table = MergeTable(spark, files.join(folder, "totals"), self.schema, self._newest)
-
-    def aggregate(self, rows: DataFrame) -> DataFrame:
-        raise NotImplementedError
+        super().__init__(spark, folder)
+        self._totals = self.table("totals", self.schema, self._newest)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return batch_writer(self.aggregate(stream), self.folder, self.table.merge)
+    def merge(self, batch: DataFrame, batch_no: int) -> None:
+        self._totals.merge(batch, batch_no)
 
     def totals(self) -> DataFrame:
-        return self.table.read()
+        return self._totals.read()
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.key).agg(
@@ -56,7 +58,7 @@ class DailyChanges(_WindowTotals):
     schema = """change_date DATE, layer STRING, n_inserts BIGINT, n_updates BIGINT,
                 n_deletes BIGINT, n_objects BIGINT, n_late BIGINT"""
 
-    def aggregate(self, rows: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         facts = F.expr(f"""stack(2,
             change_id, change_type, received_at > changed_at + {LATE_AFTER}, NULL,
             NULL, NULL, NULL, {OBJECT_ID}) AS (change_id, change_type, is_late, object_id)""")
@@ -64,7 +66,7 @@ class DailyChanges(_WindowTotals):
             F.count_if(F.col("change_type") == name).alias(f"n_{name}s") for name in CHANGE_TYPES
         ]
         return (
-            rows.where(is_valid())
+            stream.where(is_valid())
             .select(utc_date("changed_at").alias("change_date"), "layer", facts)
             .dropDuplicates()
             .groupBy(*self.key)
@@ -83,12 +85,12 @@ class ViewDemand(_WindowTotals):
     schema = """window_start TIMESTAMP, view_name STRING, n_requests BIGINT, n_clients BIGINT,
                 max_width_m DOUBLE"""
 
-    def aggregate(self, rows: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         facts = F.expr("""stack(2,
             request_id, xmax - xmin, NULL,
             NULL, NULL, client_id) AS (request_id, width, client_id)""")
         return (
-            map_views(rows)
+            map_views(stream)
             .withColumn("window", F.window("requested_at", DEMAND_WINDOW, DEMAND_SLIDE))
             .select(F.col("window.start").alias("window_start"), "view_name", facts)
             .dropDuplicates()
