@@ -7,24 +7,48 @@ import random
 from collections import Counter
 from itertools import combinations, product
 
+import pytest
+
 from tests.expected.views import level_views
 from tests.support.awkward import X, Y, feature
-from tests.support.geometry import POINT, POLYGON, box, from_wkb, lines, meets, points, polygon
+from tests.support.geometry import POINT, POLYGON, Shape, box, from_wkb, lines, meets, points, polygon
 from tests.support.tables import grouped, rows_of, write_tables
+from topostack import limits
+from topostack.frames import control_frame
+from topostack.functions.geometry import describe
 from topostack.jobs import cartography
-from topostack.operators.dissolve import dissolve
+from topostack.operators.dissolve import cell_findings, dissolve
+from topostack.session import settings
+
+
+def region(rings):
+    """The shape of some (is_hole, WKB) rings. All holes go with the first outer ring."""
+    shells, holes = ([from_wkb(wkb).paths[0] for is_hole, wkb in rings if is_hole == h] for h in (0, 1))
+    return Shape(POLYGON, [shells[:1] + holes, *([shell] for shell in shells[1:])])
 
 
-def dissolved(spark, classes, **options):
-    """Per class, (n_areas, shape) for each shape that its polygons merge into, largest first."""
+def dissolved_rings(spark, classes):
     rows = [(name, wkb) for name, polygons in classes.items() for wkb in polygons]
-    result = rows_of(
-        dissolve(spark.createDataFrame(rows, "use STRING, geometrie BINARY"), ["use"], **options)
-    )
-    return {
-        name: sorted(((n, from_wkb(wkb)) for _, n, wkb in own), key=lambda found: -found[1].area)
-        for name, own in grouped(result, lambda row: row[0]).items()
-    }
+    return sorted(rows_of(dissolve(control_frame(spark, rows, "use STRING, geometrie BINARY"), ["use"])))
+
+
+def regions_of(rings):
+    """Per class, (n_areas, shape) for each of its regions, largest first."""
+    result = {}
+    for (name, _, n_areas, area), own in grouped(sorted(rings, key=lambda r: -r[3]), lambda r: r[:4]).items():
+        shape = region([row[4:] for row in own])
+        assert shape.area == pytest.approx(area, abs=1e-6)
+        result.setdefault(name, []).append((n_areas, shape))
+    return result
+
+
+def dissolved(spark, classes):
+    return regions_of(dissolved_rings(spark, classes))
+
+
+def derived(spark, folder, features, **more_tables):
+    numbered = [row | {"feature_id": n, "ogc_fid": n} for n, row in enumerate(features)]
+    return cartography.derive_small_scale_map(spark, write_tables(folder, detail_features=numbered, **more_tables))
 
 
 def test_areas_merge_along_shared_borders_only(spark):
@@ -75,7 +99,7 @@ def test_areas_merge_along_shared_borders_only(spark):
     assert [result[name][0][1].area for name in ("row", "courtyard", "filled")] == [200, 8, 9]
 
 
-def test_merged_triangles_cover_exactly_what_they_covered_before(spark):
+def test_merged_triangles_cover_what_they_covered_before_whatever_the_cells(spark):
     chance = random.Random(2)
 
     def triangle():
@@ -83,28 +107,64 @@ def test_merged_triangles_cover_exactly_what_they_covered_before(spark):
         return polygon([*corners, corners[0]])
 
     classes = {str(number): [triangle() for _ in range(2 + number % 9)] for number in range(150)}
-    for name, result in dissolved(spark, classes).items():
+    rings = dissolved_rings(spark, classes)
+    with settings(spark, {limits.CELL_EDGES.key: 20}):
+        assert dissolved_rings(spark, classes) == rings
+    for name, result in (dict.fromkeys(classes, ()) | regions_of(rings)).items():
         for _ in range(60):
             spot = (X + chance.uniform(0, 8), Y + chance.uniform(0, 8))
             covered = any(from_wkb(wkb).covers(spot) for wkb in classes[name])
             assert sum(shape.covers(spot) for _, shape in result) == covered
 
 
-def test_a_large_region_comes_in_bounded_shapes_that_cover_the_same_ground(spark, tiny_limits):
+def test_scattered_squares_give_their_true_regions_under_tiny_limits(spark, tiny_limits):
     grid = list(product(range(14), repeat=2))
     cells = set(random.Random(1).sample(grid, 140))
-    squares = [polygon(box(x, y, 1)) for x, y in cells]
-    (result,) = dissolved(spark, {"land": squares}, vertices_per_shape=150).values()
-    assert max(n for n, _ in result) == 30
-    assert sum(n for n, _ in result) == sum(shape.area for _, shape in result) == len(cells)
+    (result,) = dissolved(spark, {"land": [polygon(box(x, y, 1)) for x, y in cells]}).values()
+    unvisited, sizes = set(cells), []
+    while unvisited:
+        reached = [unvisited.pop()]
+        for x, y in reached:
+            reached += (near := unvisited & {(x - 1, y), (x + 1, y), (x, y - 1), (x, y + 1)})
+            unvisited -= near
+        sizes.append(len(reached))
+    assert sorted((n, shape.area) for n, shape in result) == sorted(zip(sizes, sizes))
     for x, y in grid:
         assert sum(shape.covers((x + 0.5, y + 0.5)) for _, shape in result) == ((x, y) in cells)
 
 
+def test_the_links_of_a_stack_grow_with_its_height_and_not_with_its_pairs(spark):
+    def n_links(height):
+        stack = [(n, 0, polygon(box(X + n / height, Y + n / height, 20))) for n in range(height)]
+        areas = control_frame(spark, stack, "area_no BIGINT, class_no BIGINT, geometrie BINARY")
+        return cell_findings(describe(areas)).select("area_no", "linked_to").dropna().distinct().count()
+
+    assert 999 <= n_links(1_000) < 2.5 * n_links(500) < 25 * 500
+
+
+def test_merged_roads_and_rails_are_judged_whole_and_no_symbol_is_lost(spark, tmp_path):
+    roads = [polygon(box(X + n % 200 * 5, Y + n // 200 * 5, 5)) for n in range(40_003)]
+    rails = [lines([(X + 8 * n, Y - 50), (X + 8 * n + 8, Y - 50)]) for n in (*range(125), 200)]
+    features = [feature("BGT_WGL_rijbaan", wkb) for wkb in roads]
+    features += [feature("BGT_SPR_trein", wkb) for wkb in rails]
+    features += [feature("BGT_PND_pand", polygon(box(X - 100, Y + 18, 4)))]
+    features += [feature("BGT_VGT_boom", points((X - 97, Y + 20 + n))) for n in range(2)]
+    by_layer = grouped(derived(spark, tmp_path, features).collect(), lambda row: row.layer)
+    (road,), (house,), (trees,) = (by_layer[name] for name in ("WGL_weg", "GBW_symbool", "VGT_boom"))
+    assert (road.n_sources, road.area_m2) == (40_003, 1_000_075)
+    assert len({(row.derived_id, row.n_sources) for row in by_layer["KRT_topografie"]}) == 1
+    assert sum(row.length_m for row in by_layer["KRT_topografie"]) == 1_000
+    assert (house.n_sources, trees.n_sources) == (1, 2)
+    assert math.dist(*(from_wkb(bytes.fromhex(row.wkb_hex)).centre for row in (house, trees))) >= 10
+
+
 def test_dissolved_views_cover_their_areas_with_fewer_shapes(spark, tables):
-    result = grouped(
-        rows_of(cartography.dissolve_level_views(spark, tables.folder)), lambda row: row[0]
-    )
+    rings = cartography.dissolve_level_views(spark, tables.folder).collect()
+    regions = [
+        (*key, region([(ring.is_hole, bytes.fromhex(ring.wkb_hex)) for ring in own]))
+        for key, own in grouped(rings, lambda r: (r.view_name, r.region_id, r.class_values, r.n_areas)).items()
+    ]
+    result = grouped(regions, lambda row: row[0])
     areas = {
         v.name: [r.shape for r in v.rows if r.shape and r.shape.kind == POLYGON]
         for v in level_views(tables)
@@ -112,7 +172,7 @@ def test_dissolved_views_cover_their_areas_with_fewer_shapes(spark, tables):
     assert set(result) == {name for name in areas if areas[name]}
     assert len(result["gebouw_vlak0"]) < len(areas["gebouw_vlak0"]) / 2
     for name, rows in result.items():
-        merged = [from_wkb(bytes.fromhex(row[-1])) for row in rows]
+        merged = [row[-1] for row in rows]
         assert not any(shape.tangled for shape, row in zip(merged, rows) if row[3] > 1)
         for (one, one_row), (other, other_row) in combinations(zip(merged, rows), 2):
             if one_row[2] == other_row[2] and meets(one.envelope, other.envelope):
@@ -137,12 +197,10 @@ def test_a_small_scale_map_selects_merges_simplifies_and_displaces(spark, tmp_pa
         feature("BGT_SPR_trein", lines([(X, Y + 600), (X + 100, Y + 600)]), lvl=-1),
         *(feature("BGT_VGT_boom", points((X + dx, Y + 20))) for dx in (398, 399, 401)),
     ]
-    numbered = [row | {"feature_id": n, "ogc_fid": n} for n, row in enumerate(features)]
     block = {
         "feature_id": 1, "dataset": "kbk10", "layer": "GBW_bouwblok", "geom": polygon(box(X, Y, 25))
     }
-    folder = write_tables(tmp_path, detail_features=numbered, overview_features=[block])
-    result = cartography.derive_small_scale_map(spark, folder)
+    result = derived(spark, tmp_path, features, overview_features=[block])
     described = result.select("layer", "n_sources", "n_vertices", "n_counterparts", "displaced_m")
     assert sorted(rows_of(described)) == [
         ("GBW_bouwblok", 2, 5, 1, 0),

@@ -13,7 +13,7 @@ from topostack.operators import generalize, level_views
 from topostack.operators.dissolve import dissolve
 from topostack.operators.vector_tiles import cut_tiles
 from topostack.sources.tables import detail_features, overview_features
-from topostack.storage.scratch import save
+from topostack.storage.scratch import scratch_table
 
 # The columns that say what an area is, as opposed to which one it is or when it was made.
 CLASS_COLUMNS = (
@@ -30,6 +30,9 @@ CLASS_COLUMNS = (
 )
 LINE_TOLERANCE = 5.0
 
+# A hole counts as negative, so the areas of a feature's rings add up to its own.
+_SIGNED_AREA = "IF(is_hole, -area_m2, area_m2) AS area_m2"
+
 
 def simplify_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The small-scale lines with fewer vertices, nowhere more than five metres off."""
@@ -54,12 +57,16 @@ def build_vector_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     small_scale = describe(overview_features(spark, data_dir)).withColumn(
         "attributes", F.expr(labelled)
     )
-    tiles = save(cut_tiles(views.unionByName(small_scale, allowMissingColumns=True))).rows
+    features = views.unionByName(small_scale, allowMissingColumns=True)
+    tiles = scratch_table(cut_tiles(features), "tiles").rows
     return tiles.withColumns({"n_bytes": F.length("tile"), "tile_hex": F.hex("tile")}).drop("tile")
 
 
 def dissolve_level_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per level view, the adjoining areas of each class merged into seamless shapes."""
+    """Per level view, the adjoining areas of each class merged into seamless regions.
+
+    A region is the rows with its ``region_id``, one for each outer ring and each hole.
+    """
     layers, families = current_families(spark, data_dir)
     attributes = level_views.attribute_texts(families)
     classes = F.filter(attributes, lambda attribute: attribute["name"].isin(*CLASS_COLUMNS))
@@ -68,9 +75,12 @@ def dissolve_level_views(spark: SparkSession, data_dir: str) -> DataFrame:
         "view_name",
         "lvl",
         F.array_join("classes", "|", "").alias("class_values"),
+        "region_id",
         "n_areas",
+        "region_m2",
+        "is_hole",
         "n_vertices",
-        "area_m2",
+        F.expr(_SIGNED_AREA),
         *ENVELOPE,
         F.hex(GEOMETRY).alias("wkb_hex"),
     )
@@ -82,11 +92,13 @@ def derive_small_scale_map(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = overview_features(spark, data_dir).where(F.col("dataset") == BLOCKS_DATASET)
     return generalize.with_counterparts(derived, loaded).select(
         "layer",
+        "derived_id",
         type_name("wkb_type").alias("geometry_type"),
         "n_sources",
         "n_counterparts",
         "n_vertices",
-        "area_m2",
+        "is_hole",
+        F.expr(_SIGNED_AREA),
         "length_m",
         "displaced_m",
         F.hex(GEOMETRY).alias("wkb_hex"),

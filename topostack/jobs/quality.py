@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from topostack.jobs import layer_names
 from topostack.jobs.layer_names import in_layer, in_layers
-from topostack.model import OBJECT_KEY
+from topostack.model import GEOMETRY, OBJECT_KEY
 from topostack.operators import quality, topology
 from topostack.operators.definitions import definitions
+from topostack.operators.repair import repair
 from topostack.sources.sheet import read_workbook
 from topostack.sources.tables import all_features, detail_features, overview_features, read_table
-from topostack.storage.scratch import scratch_table
+from topostack.storage.scratch import save, scratch_table
 
 
 def count_loaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +34,16 @@ def check_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.geometry_problems(all_features(spark, data_dir))
 
 
+def repair_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the features with mended geometries, and those beyond repair to a table of their own."""
+    judged = save(repair(all_features(spark, data_dir))).rows
+    mended = scratch_table(judged.where("reason IS NULL").drop("reason"), "repaired").rows
+    rejected = scratch_table(judged.where("reason IS NOT NULL"), "beyond-repair").rows
+    listed = ["dataset", "feature_id", "status"]
+    results = mended.select(*listed, F.hex(GEOMETRY).alias("wkb_hex"))
+    return results.unionByName(rejected.select(listed), allowMissingColumns=True)
+
+
 def check_stated_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The small-scale areas whose stated size is missing or more than 1% off."""
     return quality.misstated_areas(overview_features(spark, data_dir))

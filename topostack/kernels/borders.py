@@ -1,28 +1,42 @@
-"""From the edges of merged areas to the rings of their common border."""
+"""From the edges of overlapping areas to the rings around the ground that they cover.
+
+Edges have whole-numbered ends, so it is decided exactly which of them meet or run along each other.
+They are cut into stretches wherever they meet, and a ray from each stretch counts the areas beside it.
+"""
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 from topostack.kernels.planar import Edges
-from topostack.kernels.rings import with_holes
 from topostack.kernels.wkb import Shapes
 from topostack.model import POLYGON
 
 
+class Step(NamedTuple):
+    """A stretch of border with the covered ground on its right, and an area that it belongs to."""
+
+    start: complex
+    end: complex
+    heading: float
+    owner: int
+
+
 def _cut_points(edges: Edges) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Edge numbers with the points where they end, meet a vertex or cross another edge."""
-    row, x, y = np.tile(edges.row, 2), np.r_[edges.x1, edges.x2], np.r_[edges.y1, edges.y2]
-    for edge, vertex in edges.spanning(row, x):
-        on_edge = edges.take(edge).holds(x[vertex], y[vertex])
-        yield edge[on_edge], x[vertex[on_edge]] + 1j * y[vertex[on_edge]]
-    # Python's integers are exact, so all edges through one crossing agree on where it is.
-    exact = Edges(*(column.astype(np.int64).astype(object) for column in edges))
+    near, number, _ = edges.banded()
+    row, x, y = np.tile(near.row, 2), np.r_[near.x1, near.x2], np.r_[near.y1, near.y2]
+    for edge, vertex in near.spanning(row, x):
+        on_edge = near.take(edge).holds(x[vertex], y[vertex])
+        yield number[edge[on_edge]], x[vertex[on_edge]] + 1j * y[vertex[on_edge]]
     for a, b in edges.crossings():
-        one, other = exact.take(a), exact.take(b)
+        # Python's integers are exact, so all edges through one crossing agree on where it is.
+        one, other = (Edges(*(n.astype(np.int64).astype(object) for n in edges.take(e))) for e in (a, b))
         before, after = other.side(one.x1, one.y1), other.side(one.x2, one.y2)
         x, y = (
             (before * q - after * p) / (before - after)
@@ -31,76 +45,128 @@ def _cut_points(edges: Edges) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.r_[a, b], np.tile(x.astype(float) + 1j * y.astype(float), 2)
 
 
-def _outer_edges(edges: Edges, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the complex ``(start, end)`` of each stretch of edge that has covered ground
-    on its right and none on its left."""
-    edge, point = map(np.concatenate, zip(*_cut_points(edges)))
-    along = np.lexsort((point, edge))
-    edge, point = edge[along], point[along]
-    is_stretch = (np.diff(edge) == 0) & (np.diff(point) != 0)
-    edge, ends = edge[1:][is_stretch], np.column_stack([point[:-1], point[1:]])[is_stretch]
-
-    middle, on_left = ends.mean(axis=1), np.zeros(len(edge), np.int64)
-    for other, stretch in edges.spanning(edges.row[edge], middle.real):
-        own, at = edges.take(other), middle[stretch]
-        spans = (own.x1 + 1j * own.y1 <= at) & (at < own.x2 + 1j * own.y2)
-        above = spans & (own.side(at.real, at.imag) < 0) & (other != edge[stretch])
-        np.add.at(on_left, stretch[above], weight[other[above]])
-    is_border = (on_left > 0) != (on_left + weight[edge] > 0)
-    return (
-        edges.row[edge][is_border], np.where(on_left[:, None] > 0, ends[:, ::-1], ends)[is_border]
-    )
+def _passing(edges: Edges, own: np.ndarray, at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For points on the edges ``own``: each point with each edge of another line that passes above."""
+    for edge, point in edges.spanning(edges.row[own], at.real):
+        other, spot = edges.take(edge), at[point]
+        spans = (other.x1 + 1j * other.y1 <= spot) & (spot < other.x2 + 1j * other.y2)
+        above = np.flatnonzero(spans & (other.side(spot.real, spot.imag) < 0))
+        other, mine = other.take(above), edges.take(own[point[above]])
+        above = above[(other.side(mine.x1, mine.y1) != 0) | (other.side(mine.x2, mine.y2) != 0)]
+        yield point[above], edge[above]
 
 
-def _nearest_start(onward: dict[complex, list], trail: list[complex]) -> complex:
-    starts = [trail[0], *(vertex for vertex, ends in onward.items() if ends)]
-    return min(starts, key=lambda vertex: abs(vertex - trail[-1]))
+class Overlay:
+    """The stretches of each row's edges, with how many areas lie on either side.
 
+    ``weight`` is 1 for an edge that has its ``owner`` on the right, -1 on the left, and 0 for one
+    that only cuts others. With a ``box`` per row, only the stretches inside it are looked at.
+    ``links`` pairs the owners that overlap or adjoin there.
+    """
 
-def _corners(loop: list[complex]) -> list[complex]:
-    """The vertices at which a ring changes direction."""
-    turns = zip(loop[-1:] + loop[:-1], loop, loop[1:] + loop[:1])
-    return [at for before, at, after in turns if ((at - before).conjugate() * (after - at)).imag]
-
-
-def _chained(edges: np.ndarray) -> list[list[complex]]:
-    """Join complex ``(start, end)`` edges into closed rings.
-
-    A ring ends as soon as the walk meets itself, so no ring touches itself.
+    def __init__(self, edges: Edges, weight: np.ndarray, owner: np.ndarray, box: np.ndarray | None = None):
+        edge, point = map(np.concatenate, zip(*_cut_points(edges)))
+        along = np.lexsort((point, edge))
+        edge, start, end = edge[along], point[along][:-1], point[along][1:]
+        wanted = (np.diff(edge) == 0) & (start != end) & (weight[edge[1:]] != 0)
+        if box is not None:
+            (west, south, east, north), at = box[:, edges.row[edge[1:]]], (start + end) / 2
+            wanted &= (west < at.real) & (at.real < east) & (south < at.imag) & (at.imag < north)
+        edge, start, end = edge[1:][wanted], start[wanted], end[wanted]
+        in_order = np.lexsort((end, start, edges.row[edge]))
+        edge, start, end = edge[in_order], start[in_order], end[in_order]
+        is_new = np.diff([edges.row[edge], start, end], prepend=-1).any(axis=0)
+        stretch_of, own = np.cumsum(is_new) - 1, edge[is_new]
+
+        self.lines, self.owner = edges.take(own), owner[own]
+        self.start, self.end = start[is_new], end[is_new]
+        self.more_on_right = np.bincount(stretch_of, weight[edge])
+        self.on_left = np.zeros(len(own))
+        links = [[owner[edge], self.owner[stretch_of]]]
+        for view, sign, chosen, at in edges.sight_lines(self.lines.row, (self.start + self.end) / 2):
+            point, other = map(np.concatenate, zip(*_passing(view, own[chosen], at)))
+            entering = (weight * sign)[other]
+            beyond = np.where(sign[own[chosen]] < 0, self.more_on_right[chosen], 0)
+            self.on_left[chosen] = np.bincount(point, entering, len(chosen)) - beyond
+            pairs, pair_no = np.unique(chosen[point] << 32 | owner[other], return_inverse=True)
+            covered, covering = np.divmod(pairs[np.bincount(pair_no, entering) > 0], 1 << 32)
+            links.append([self.owner[covered], covering])
+        self.links = np.hstack(links)
+
+    def borders(self, n_rows: int, even_odd: bool = False) -> list[list[Step]]:
+        """Per row, the border of the ground under any area, or under an odd number of them."""
+        sides = self.on_left, self.on_left + self.more_on_right
+        left, right = (side % 2 == 1 if even_odd else side > 0 for side in sides)
+        run = np.array([self.lines.y2 - self.lines.y1, self.lines.x2 - self.lines.x1], np.int64)
+        heading = np.arctan2(*(np.where(left, -run, run) // np.gcd(*run)))
+        ends = np.where(left, self.end, self.start), np.where(left, self.start, self.end)
+        found = [[] for _ in range(n_rows)]
+        columns = (self.lines.row, *ends, heading, self.owner)
+        for row, *step in zip(*(column[left != right].tolist() for column in columns)):
+            found[row].append(Step(*step))
+        return found
+
+
+def walks(steps: Sequence[Step], stops: Collection[complex] = ()) -> Iterator[list[Step]]:
+    """Chain steps until they close or reach one of the stops.
+
+    At a junction a walk takes the sharpest turn to the right, wherever it began.
     """
     onward = defaultdict(list)
-    for start, end in edges.tolist():
-        onward[start].append(end)
-    rings = []
-    for origin in list(onward):
-        trail, place = [origin], {origin: 0}
-        while onward[trail[-1]] or len(trail) > 1:
-            # Rounding can lose a stretch far below a micrometre; the walk steps over such a gap.
-            vertex = onward[trail[-1]].pop() if onward[trail[-1]] else _nearest_start(onward, trail)
-            if vertex in place:
-                loop = trail[place[vertex] :]
-                if corners := _corners(loop):
-                    rings.append([*corners, corners[0]])
-                del trail[place[vertex] :]
-                for passed in loop:
-                    del place[passed]
-            place[vertex] = len(trail)
-            trail.append(vertex)
-    return rings
-
-
-def enclosed(edges: Edges, weight: np.ndarray, n_rows: int) -> Shapes:
-    """Per row, the polygon of all ground that at least one area covers.
-
-    Edges have whole-numbered ends, point upwards if vertical, and do not run along each other.
-    ``weight`` is how many more areas lie on an edge's right than on its left.
-    """
-    row, outer = _outer_edges(edges, weight)
-    per_row = [_chained(own) for own in np.split(outer, np.searchsorted(row, np.arange(1, n_rows)))]
-    n_rings = np.array([len(rings) for rings in per_row])
+    for step in steps:
+        onward[step.start].append(step)
+    unused, ends = set(steps), {step.end for step in steps}.difference(stops)
+    for step in sorted(steps, key=lambda step: step.start in ends):
+        walk = []
+        while step in unused:
+            unused.remove(step)
+            walk.append(step)
+            options, back = () if step.end in stops else onward[step.end], step.heading - math.pi
+            step = min(options, key=lambda option: (option.heading - back) % math.tau, default=None)
+        if walk:
+            yield walk
+
+
+def closed_walks(steps: Sequence[Step]) -> Iterator[list[Step]]:
+    """All walks of a whole border. Rounding can lose a stretch far below a micrometre, and a walk
+    steps over such a gap to the nearest loose start."""
+    loose = []
+    for walk in walks(steps):
+        if walk[-1].end == walk[0].start:
+            yield walk
+        else:
+            loose.append(walk)
+    while loose:
+        nearest = min(range(len(loose)), key=lambda n: abs(loose[n][0].start - loose[0][-1].end))
+        if nearest:
+            loose[0].extend(loose.pop(nearest))
+        else:
+            yield loose.pop(0)
+
+
+def loops(walk: Sequence[Step], corners_only: bool = True) -> Iterator[list[complex]]:
+    """A closed walk as closed rings that do not touch themselves, each from its least vertex."""
+    trail, place = [], {}
+    for step in (*walk, walk[0]):
+        if step.start in place:
+            loop = trail[place[step.start] :]
+            del trail[place[step.start] :]
+            for passed in loop:
+                del place[passed.start]
+            turns = zip(loop[-1:] + loop, loop)
+            ring = [b.start for a, b in turns if a.heading != b.heading or not corners_only]
+            if len(ring) > 2:
+                least = ring.index(min(ring, key=lambda vertex: (vertex.real, vertex.imag)))
+                yield ring[least:] + ring[: least + 1]
+        place[step.start] = len(trail)
+        trail.append(step)
+
+
+def ring_shapes(per_row: Sequence[Sequence[list[complex]]], units_per_metre: int) -> Shapes:
+    """Each row's rings in metres, every ring a member of its own."""
+    n_rings = np.array([len(rings) for rings in per_row], np.int64)
     sizes = np.array([len(ring) for rings in per_row for ring in rings], np.int64)
     vertices = np.array([vertex for rings in per_row for ring in rings for vertex in ring], complex)
-    members = np.repeat(np.arange(n_rows), n_rings), np.arange(len(sizes))
-    return with_holes(
-        Shapes(POLYGON * (n_rings > 0), *members, sizes, vertices.real, vertices.imag)
-    )
+    members = np.repeat(np.arange(len(per_row)), n_rings), np.arange(len(sizes))
+    x, y = vertices.real / units_per_metre, vertices.imag / units_per_metre
+    return Shapes(POLYGON * (n_rings > 0), *members, sizes, x, y)

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 from topostack.kernels.planar import ring_areas
 from topostack.kernels.wkb import Shapes, binary_array, offsets, ranks
-from topostack.model import POINT, POLYGON
+from topostack.model import LINE, POINT, POLYGON
 
 # A tile is this many units wide, and shapes go on a little beyond it so that strokes join up.
 EXTENT, BUFFER = 4096, 64
@@ -19,18 +19,11 @@ _VERSION = 2
 _MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
 
 
-def _with_vertices(shapes: Shapes, path: np.ndarray, x: np.ndarray, y: np.ndarray) -> Shapes:
-    return replace(shapes, path_size=np.bincount(path, minlength=len(shapes.path_size)), x=x, y=y)
-
-
-def _keeping(shapes: Shapes, vertices: np.ndarray) -> Shapes:
-    return _with_vertices(
-        shapes, shapes.vertex_path[vertices], shapes.x[vertices], shapes.y[vertices]
-    )
-
-
 def _clipped(shapes: Shapes, depth: np.ndarray) -> Shapes:
-    """Cut along one border (Sutherland-Hodgman), given how far inside it each vertex lies."""
+    """Cut along one border (Sutherland-Hodgman), given how far inside it each vertex lies.
+
+    A ring is closed along the border, and a line that comes back in starts a new path.
+    """
     following, inside = shapes.successor, depth >= 0
     has_edge = (following > np.arange(len(depth))) | (shapes.kind[shapes.vertex_row] == POLYGON)
     crosses = has_edge & (inside != inside[following])
@@ -39,10 +32,14 @@ def _clipped(shapes: Shapes, depth: np.ndarray) -> Shapes:
     x, y = (
         np.column_stack([a, a + share * (a[following] - a)])[emitted] for a in (shapes.x, shapes.y)
     )
-    return _with_vertices(shapes, np.repeat(shapes.vertex_path, emitted.sum(axis=1)), x, y)
+    enters = crosses & ~inside & (shapes.kind[shapes.vertex_row] == LINE)
+    n_paths = 1 + np.bincount(shapes.vertex_path[enters], minlength=len(shapes.path_size))
+    sizes = np.bincount(shapes.vertex_path + np.cumsum(enters), emitted.sum(axis=1), n_paths.sum())
+    members = np.repeat(shapes.path_member, n_paths)
+    return replace(shapes, path_member=members, path_size=sizes.astype(np.int64), x=x, y=y)
 
 
-def clip_to_tiles(
+def _clip_to_tiles(
     shapes: Shapes, tile_x: np.ndarray, tile_y: np.ndarray, side: np.ndarray
 ) -> Shapes:
     """What lies of each row in its tile and the buffer around it. Rings may come out open."""
@@ -62,22 +59,20 @@ def fit_to_tiles(
 
     A line or ring that lies outside the tile, or shrinks to nothing at its scale, has no vertices.
     """
-    shapes = clip_to_tiles(shapes, tile_x, tile_y, side)
+    shapes = _clip_to_tiles(shapes, tile_x, tile_y, side)
     row = shapes.vertex_row
     x, y = shapes.x / side[row] - tile_x[row], tile_y[row] + 1 - shapes.y / side[row]
     shapes = replace(shapes, x=np.rint(x * EXTENT), y=np.rint(y * EXTENT))
     following, kind = shapes.successor, shapes.kind[shapes.path_row]
     ends_line = (following <= np.arange(len(following))) & (kind[shapes.vertex_path] != POLYGON)
     moves_on = (shapes.x != shapes.x[following]) | (shapes.y != shapes.y[following])
-    shapes = _keeping(shapes, moves_on | ends_line)
+    shapes = shapes.keeping(moves_on | ends_line)
 
     area, is_hole = ring_areas(shapes), shapes.path_is_hole
     shell = np.flatnonzero(~is_hole)[np.cumsum(~is_hole) - 1]
     drawn = np.where(kind == POLYGON, (area != 0) & (area[shell] != 0), shapes.path_size >= kind)
     backwards = (kind == POLYGON) & ((area > 0) == is_hole)
-    path, vertex = shapes.vertex_path, np.arange(len(shapes.x))
-    mirrored = shapes.path_bounds[path] + shapes.path_bounds[path + 1] - 1 - vertex
-    return _keeping(shapes, np.where(backwards[path], mirrored, vertex)[drawn[path]])
+    return shapes.reversing(backwards).keeping(drawn[shapes.vertex_path])
 
 
 def drawing_commands(shapes: Shapes) -> pa.Array:
@@ -105,7 +100,7 @@ def drawing_commands(shapes: Shapes) -> pa.Array:
 
 
 def _varints(numbers: np.ndarray) -> pa.Array:
-    n_bytes = 1 + np.searchsorted(1 << np.arange(7, 35, 7), numbers, side="right")
+    n_bytes = 1 + np.searchsorted(1 << np.arange(7, 63, 7), numbers, side="right")
     rest = np.repeat(numbers, n_bytes) >> 7 * ranks(n_bytes)
     data = (rest & 0x7F | (rest > 0x7F) << 7).astype(np.uint8)
     return binary_array(data, offsets(n_bytes), np.ones(len(numbers), bool))
@@ -130,31 +125,39 @@ def _nested(field: int, payloads: pa.Array) -> pa.Array:
 
 
 def _dictionaries(
-    texts: pa.Array, tile: np.ndarray, n_tiles: int
+    texts: pa.Array, tile: np.ndarray, first_no: np.ndarray
 ) -> tuple[pa.Array, np.ndarray, pa.Array]:
     """The distinct texts of each tile, their number per tile, and each text's encoded place."""
     rank = pc.rank(texts, tiebreaker="dense").to_numpy().astype(np.int64)
     _, first, place = np.unique(tile << 32 | rank, return_index=True, return_inverse=True)
-    sizes = np.bincount(tile[first], minlength=n_tiles)
-    return texts.take(first), sizes, _varints(place - offsets(sizes)[tile])
+    sizes = np.bincount(tile[first], minlength=len(first_no))
+    return texts.take(first), sizes, _varints(place - offsets(sizes)[tile] + first_no[tile])
+
 
+def layer_bodies(features: pa.Array, first_key: pa.Array, first_value: pa.Array) -> pa.Array:
+    """Lists of ``(kind, commands, attributes)`` features as the repeated fields of a layer.
 
-def tile_messages(layers: pa.Array, features: pa.ListArray) -> pa.Array:
-    """Tiles of one layer each, from lists of ``(kind, commands, attributes)`` features."""
+    Keys and values are numbered from those given, so bodies can follow one another in one layer.
+    """
     kind, commands, attributes = features.flatten().flatten()
     n_features, n_tags = (lists.value_lengths().to_numpy() for lists in (features, attributes))
-    tag_tile = np.repeat(np.repeat(np.arange(len(layers)), n_features), n_tags)
+    tag_tile = np.repeat(np.repeat(np.arange(len(features)), n_features), n_tags)
     (keys, n_keys, key_no), (values, n_values, value_no) = (
-        _dictionaries(texts, tag_tile, len(layers)) for texts in attributes.flatten().flatten()
+        _dictionaries(texts, tag_tile, first.to_numpy())
+        for texts, first in zip(attributes.flatten().flatten(), (first_key, first_value))
     )
     tags = _joined(_message(key_no, value_no), n_tags)
     feature = _message(_nested(2, tags), _number(3, kind.to_numpy()), _nested(4, commands))
-    layer = _message(
-        _number(15, np.full(len(layers), _VERSION)),
-        _nested(1, layers),
+    return _message(
         _joined(_nested(2, feature), n_features),
         _joined(_nested(3, keys), n_keys),
         _joined(_nested(4, _nested(1, values)), n_values),
-        _number(5, np.full(len(layers), EXTENT)),
     )
-    return _nested(3, layer)
+
+
+def tile_openings(layers: pa.Array, body_bytes: pa.Array) -> pa.Array:
+    """What goes before so many bytes of :func:`layer_bodies` to make a tile of one named layer."""
+    version, extent = (np.full(len(layers), number) for number in (_VERSION, EXTENT))
+    head = _message(_number(15, version), _nested(1, layers), _number(5, extent))
+    n_bytes = pc.binary_length(head).to_numpy() + body_bytes.to_numpy().astype(np.int64)
+    return _message(bytes([3 << 3 | 2]), _varints(n_bytes), head)

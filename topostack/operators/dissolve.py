@@ -1,9 +1,10 @@
-"""Merging adjoining and overlapping areas of one class into seamless shapes.
+"""Merging adjoining and overlapping areas of one class into seamless regions.
 
-Every ring is walked with its area on the right. Where two areas adjoin, their edges run along
-one line in opposite directions, which both links the areas and cancels that stretch of border.
-Edges are compared per line rather than as a whole, so neighbours need not share their vertices.
-Coordinates are taken to the millimetre, where this arithmetic is exact.
+A region can span the country, as the roads do, so none is ever gathered. Areas are dealt to the
+cells of a grid that is refined where it is crowded. Each cell links its areas to one of each
+group that they form there, and finds the pieces of border inside it. Spark then joins the links
+into regions and the pieces into rings. Coordinates are taken to the millimetre and no edge is ever
+clipped, so the result does not depend on the cells.
 """
 
 from __future__ import annotations
@@ -13,170 +14,220 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topostack.frames import arrow_function
-from topostack.functions.geometry import claims_kind, describe, flaws, paths, segments
-from topostack.functions.grid import CURVE, with_curve_key
-from topostack.kernels import wkb
-from topostack.kernels.borders import enclosed
-from topostack.kernels.planar import Edges
+from topostack.frames import arrow_function, union_all
+from topostack.functions.geometry import ENVELOPE_FIELDS, flaws, of_kind
+from topostack.functions.grid import TILE_RANGE
+from topostack.kernels import borders, planar, wkb
+from topostack.limits import CELL_EDGES, MIB
 from topostack.model import ENVELOPE, GEOMETRY, POLYGON
-from topostack.operators.components import component_labels
+from topostack.operators.cells import cut_to_cells
+from topostack.operators.components import component_labels, lowest_connected, with_component
 from topostack.operators.joins import balanced_join
-from topostack.operators.ordering import OrderedGroups
-from topostack.operators.spatial import overlap_areas
-from topostack.storage.scratch import save
+from topostack.session import shuffle_task_count
+from topostack.storage.scratch import save, scratch_table
 
-VERTICES_PER_SHAPE = 200_000
+# Vertices get even numbers of these units and cell borders odd ones, so no vertex lies on a border.
+_UNITS_PER_METRE = 2_000
+_LARGEST_SIDE, _SMALLEST_SIDE, _REFINEMENT = 1 << 20, 1 << 8, 4
 
-_UNITS_PER_METRE = 1_000
-_STRETCH = 500 * _UNITS_PER_METRE
-_LINE = ("is_steep", "slope", "offset")
+_CELL = ["class_no", "side", "tile_x", "tile_y"]
+_STEP = np.dtype([("start", complex), ("end", complex), ("heading", float), ("owner", np.int64)])
+_RING = f"STRUCT<signed_m2 DOUBLE, {GEOMETRY} BINARY>"
+_FINDING = "STRUCT<area_no BIGINT, linked_to BIGINT, rings BINARY, steps BINARY, ends ARRAY<BINARY>>"
 
 
-@arrow_function("BINARY")
-def _enclosed(borders: pa.Array) -> pa.Array:
-    """The polygon that each list of weighted edges encloses."""
-    *ends, weight = (column.to_numpy() for column in borders.flatten().flatten())
-    rows = np.repeat(np.arange(len(borders)), borders.value_lengths())
-    shapes = enclosed(Edges(rows, *ends), weight, len(borders))
-    return wkb.encode(replace(shapes, x=shapes.x / _UNITS_PER_METRE, y=shapes.y / _UNITS_PER_METRE))
-
-
-def _edges(areas: DataFrame) -> DataFrame:
-    """The edges of each area: the line they lie on, their ends along it, and their direction."""
-    snapped = [f"rint({name} * {_UNITS_PER_METRE}) AS {name}" for name in ("x1", "y1", "x2", "y2")]
-    # A line is v = slope * u + offset, where u is the axis that it runs along most.
-    turned = [
-        f"named_struct('u', IF(is_steep, y{n}, x{n}), 'v', IF(is_steep, x{n}, y{n})) AS {name}"
-        for n, name in ((1, "a"), (2, "b"))
-    ]
-    closed = F.concat("ring.xy", F.slice("ring.xy", 1, 1))
-    return (
-        areas.select("area_no", paths(GEOMETRY).alias("rings"))
-        .select("area_no", F.explode("rings").alias("ring"))
-        .withColumn("area_on_right", F.expr("(ring.area > 0) = ring.is_hole"))
-        .select("area_no", "area_on_right", F.inline(segments(closed)))
-        .selectExpr("area_no", "area_on_right", *snapped)
-        .where("x1 != x2 OR y1 != y2")
-        .withColumn("is_steep", F.expr("abs(y2 - y1) > abs(x2 - x1)"))
-        .selectExpr("area_no", "area_on_right", "is_steep", *turned)
-        .selectExpr(
-            "area_no",
-            "is_steep",
-            "(b.v - a.v) / (b.u - a.u) AS slope",
-            "(a.v * (b.u - a.u) - a.u * (b.v - a.v)) / (b.u - a.u) AS offset",
-            "least(a, b) AS low",
-            "greatest(a, b) AS high",
-            "IF((a.u < b.u) = area_on_right, 1, -1) AS direction",
-        )
-    )
+def _cell_boxes(side: pa.Array, tile_x: pa.Array, tile_y: pa.Array) -> np.ndarray:
+    corner = np.array([tile_x, tile_y], float)
+    return np.vstack([corner, corner + 1]) * np.asarray(side) - 1
 
 
-def _adjoining(edges: DataFrame) -> DataFrame:
-    """Sweep each line, in stretches, and link an edge to the opposite one that is still open."""
-    stretches = F.explode(
-        F.expr(f"sequence(floor(low.u / {_STRETCH}), floor(high.u / {_STRETCH}))")
-    )
-    sweep = (
-        Window.partitionBy("class", *_LINE, "stretch")
-        .orderBy("low.u")
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    forward, reach = F.col("direction") > 0, F.struct("high.u", "area_no")
-    opposite = F.when(forward, F.max(F.when(~forward, reach)).over(sweep)).otherwise(
-        F.max(F.when(forward, reach)).over(sweep)
-    )
-    return (
-        edges.withColumn("stretch", stretches)
-        .withColumn("opposite", opposite)
-        .where("opposite.u > low.u AND opposite.area_no != area_no")
-        .selectExpr(
-            "least(area_no, opposite.area_no) AS a", "greatest(area_no, opposite.area_no) AS b"
-        )
-        .distinct()
+@arrow_function("BINARY")
+def _in_units(geometry: pa.Array) -> pa.Array:
+    """A polygon with every ring walked with the area on its right; null if it has no area."""
+    shapes = wkb.decode(geometry)
+    x, y = (2 * np.rint(axis * _UNITS_PER_METRE / 2) for axis in (shapes.x, shapes.y))
+    shapes = replace(shapes, x=x, y=y)
+    turned = shapes.reversing((planar.ring_areas(shapes) > 0) != shapes.path_is_hole)
+    return pc.if_else(planar.areas(shapes) > 0, wkb.encode(turned), None)
+
+
+@arrow_function(f"STRUCT<n_edges BIGINT, fills BOOLEAN, {ENVELOPE_FIELDS}>")
+def _presence(geometry: pa.Array, *cell: pa.Array) -> pa.Array:
+    """How many of an area's edges pass through its cell, if it fills it, and its envelope there."""
+    shapes, box = wkb.decode(geometry), _cell_boxes(*cell)
+    edges = planar.polygon_edges(shapes)
+    west, south, east, north = box[:, edges.row]
+    corners = np.array([edges.side(x, y) for x in (west, east) for y in (south, north)])
+    passes = (corners.min(axis=0) < 0) & (corners.max(axis=0) > 0) & (edges.x1 < east) & (edges.x2 > west)
+    passes &= (np.minimum(edges.y1, edges.y2) < north) & (np.maximum(edges.y1, edges.y2) > south)
+    above = (edges.x1 <= west + 1) & (west + 1 < edges.x2) & (edges.side(west + 1, south + 1) < 0)
+    n_edges, n_above = (np.bincount(edges.row[found], minlength=len(geometry)) for found in (passes, above))
+    envelope = planar.envelopes(shapes).clip(box[[0, 1, 0, 1]], box[[2, 3, 2, 3]])
+    columns = [n_edges, (n_edges == 0) & (n_above % 2 == 1), *envelope]
+    return pa.StructArray.from_arrays(columns, ["n_edges", "fills", *ENVELOPE])
+
+
+def _cell_findings(areas: pa.ListArray, box: np.ndarray) -> list[list[dict]]:
+    """Per cell: a link for each area, the rings that close inside it, and the open pieces of border."""
+    area_no, geometry = areas.flatten().flatten()
+    area_no, cell_of = area_no.to_pylist(), np.repeat(np.arange(len(areas)), areas.value_lengths())
+    edges, weight = planar.directed_edges(wkb.decode(geometry))
+    west, south, east, north = box
+    sides = [(west, south, west, north), (east, south, east, north)]
+    sides += [(west, south, east, south), (west, north, east, north)]
+    every = [edges._replace(row=cell_of[edges.row]), *((np.arange(len(areas)), *side) for side in sides)]
+    padding = (0, len(sides) * len(areas))
+    overlay = borders.Overlay(
+        planar.Edges(*map(np.concatenate, zip(*every))), np.pad(weight, padding), np.pad(edges.row, padding), box
     )
 
-
-def _overlapping(areas: DataFrame) -> DataFrame:
-    shapes = areas.selectExpr(
-        "area_no AS shape", "area_no AS owner", "xxhash64(to_json(class)) AS zone", GEOMETRY
-    )
-    overlaps = overlap_areas(shapes).where(F.col("overlap_area") > _UNITS_PER_METRE**-2)
-    return overlaps.selectExpr("shape_a AS a", "shape_b AS b")
+    found, closed = [[] for _ in areas], []
+    for area, root in enumerate(lowest_connected(*overlay.links, len(area_no)).tolist()):
+        if area != root:
+            found[cell_of[area]].append({"area_no": area_no[area], "linked_to": area_no[root]})
+    for own, steps, limits in zip(found, overlay.borders(len(areas)), box.T.tolist()):
+        stops = {s.end for s in steps if s.end.real in limits[::2] or s.end.imag in limits[1::2]}
+        for walk in borders.walks(steps, stops):
+            own.append({"area_no": area_no[walk[0].owner]})
+            if walk[-1].end == walk[0].start and walk[-1].end not in stops:
+                closed.append((own[-1], list(borders.loops(walk))))
+            else:
+                ends = [(np.array(end) + 0j).tobytes() for end in (walk[0].start, walk[-1].end)]
+                own[-1] |= {"steps": np.array(list(map(tuple, walk)), _STEP).tobytes(), "ends": ends}
+    encoded = wkb.encode(borders.ring_shapes([rings for _, rings in closed], _UNITS_PER_METRE))
+    for (finding, _), rings in zip(closed, encoded.to_pylist()):
+        finding["rings"] = rings
+    return found
+
+
+@arrow_function(f"ARRAY<{_FINDING}>")
+def _findings(areas: pa.Array, *cell: pa.Array) -> pa.Array:
+    box, bounds = _cell_boxes(*cell), wkb.offsets(pc.binary_length(areas.flatten().field(1)))
+    parts = wkb.chunks(np.diff(bounds[wkb.offsets(areas.value_lengths())]), MIB // 4)
+    found = [own for a, b in parts for own in _cell_findings(areas[a:b], box[:, a:b])]
+    numbers, binaries = dict.fromkeys(["area_no", "linked_to"], pa.int64()), pa.binary()
+    fields = numbers | {"rings": binaries, "steps": binaries, "ends": pa.list_(binaries)}
+    return pa.array(found, pa.list_(pa.struct(fields)))
 
 
-def _borders(edges: DataFrame, shape: Sequence[str]) -> DataFrame:
-    """Per shape, the edges that are left when opposite stretches cancel each other."""
-    along = Window.partitionBy(*shape, *_LINE).orderBy("corner")
-    start, end = (
-        f"IF(is_steep, array({p}.v, {p}.u), array({p}.u, {p}.v))" for p in ("corner", "next")
-    )
-    return (
-        edges.selectExpr(
-            *shape, *_LINE, "stack(2, low, direction, high, -direction) AS (corner, change)"
-        )
-        .repartition(*shape, *_LINE)
-        .groupBy(*shape, *_LINE, "corner")
-        .agg(F.sum("change").alias("change"))
-        .where("change != 0")
-        .withColumns({"net": F.sum("change").over(along), "next": F.lead("corner").over(along)})
-        .where("net != 0")
-        .selectExpr(
-            *shape,
-            f"sort_array(array({start}, {end})) AS ends",
-            f"IF({start} < {end}, net, -net) AS net",
+@arrow_function("BINARY")
+def _joined(pieces: pa.Array) -> pa.Array:
+    """The rings that each list of pieces of border makes."""
+    per_row = []
+    for own in pieces.to_pylist():
+        steps = list(map(borders.Step._make, np.frombuffer(b"".join(own), _STEP).tolist()))
+        per_row.append([ring for walk in borders.closed_walks(steps) for ring in borders.loops(walk)])
+    return wkb.encode(borders.ring_shapes(per_row, _UNITS_PER_METRE))
+
+
+@arrow_function(f"ARRAY<{_RING}>")
+def _ring_by_ring(geometry: pa.Array, is_merged: pa.Array) -> pa.Array:
+    """Each ring as a polygon of its own, with an area that is negative for a hole."""
+    shapes = wkb.decode(geometry)
+    area, each = planar.ring_areas(shapes), np.arange(len(shapes.path_size))
+    is_hole = np.where(np.asarray(is_merged)[shapes.path_row], area > 0, shapes.path_is_hole)
+    apart = replace(shapes, wkb_type=np.full(len(each), POLYGON), member_row=each, path_member=each)
+    columns = [np.where(is_hole, -1, 1) * np.abs(area), wkb.encode(apart)]
+    per_row = wkb.offsets(np.bincount(shapes.path_row, minlength=len(shapes)))
+    return pa.ListArray.from_arrays(per_row, pa.StructArray.from_arrays(columns, ["signed_m2", GEOMETRY]))
+
+
+def cell_findings(areas: DataFrame) -> DataFrame:
+    """What the cells find of untangled areas with ``area_no``, ``class_no`` and an envelope.
+
+    A cell that one area fills has no border, and its areas are linked without being compared. So
+    a stack of any height costs work only along its rim, in cells of a bounded number of edges.
+    """
+    spark, cell = areas.sparkSession, _CELL[1:]
+    first_cells = {
+        name: F.floor(2 * F.rint(F.col(bound) * _UNITS_PER_METRE / 2) / _LARGEST_SIDE)
+        for name, bound in zip(TILE_RANGE, ENVELOPE)
+    }
+    ranges = areas.withColumns(first_cells | {"side": F.lit(_LARGEST_SIDE), GEOMETRY: _in_units(GEOMETRY)})
+    finer_cells = {
+        name: F.col(f"tile_{name[0]}") * _REFINEMENT + shift
+        for name, shift in zip(TILE_RANGE, (0, 0, _REFINEMENT - 1, _REFINEMENT - 1))
+    }
+    # Where areas lie on top of each other their edges cross, so there each edge counts for more.
+    depth = """try_divide(sum((xmax - xmin) * (ymax - ymin)),
+                          (max(xmax) - min(xmin)) * (max(ymax) - min(ymin)))"""
+    load = F.expr(f"sum(n_edges) * greatest({depth} / 2, 1) AS load")
+    is_crowded = (F.col("load") > CELL_EDGES.get(spark)) & (F.col("side") > _SMALLEST_SIDE)
+    buried, leaves = [], []
+    while ranges is not None:
+        cut = cut_to_cells(ranges.select("area_no", *_CELL[:2], *TILE_RANGE, GEOMETRY, F.lit(1).alias("margin")))
+        present = cut.withColumn("in_cell", _presence(GEOMETRY, *cell)).select(*cut.columns, "in_cell.*")
+        parts = scratch_table(present.where("n_edges > 0 OR fills"), "cells").rows
+        special = save(
+            parts.groupBy(_CELL)
+            .agg(load, F.expr("min(IF(fills, area_no, NULL)) AS linked_to"))
+            .where(is_crowded | F.col("linked_to").isNotNull())
+            .select(*_CELL, "linked_to", F.col("linked_to").isNull().alias("is_split")),
+            n_split=F.count_if("is_split"),
         )
-        .selectExpr(*shape, "struct(ends[0][0], ends[0][1], ends[1][0], ends[1][1], net) AS edge")
-        .groupBy(*shape)
-        .agg(F.sort_array(F.collect_list("edge")).alias("border"))
+        judged = balanced_join(parts, special, _CELL, "left", spread_by=["area_no"])
+        buried.append(judged.where("area_no != linked_to").select("area_no", "linked_to"))
+        leaves.append(judged.where("is_split IS NULL"))
+        finer = finer_cells | {"side": F.expr(f"int(side DIV {_REFINEMENT})")}
+        ranges = judged.where("is_split").withColumns(finer) if special.totals["n_split"] else None
+    found = (
+        union_all(leaves)
+        .repartition(shuffle_task_count(spark), *_CELL)
+        .groupBy(_CELL)
+        .agg(F.collect_list(F.struct("area_no", GEOMETRY)).alias("areas"))
+        .select(_findings("areas", *cell).alias("findings"))
+    )
+    return found.select(F.inline("findings")).unionByName(union_all(buried), allowMissingColumns=True)
+
+
+def _rings(findings: DataFrame, areas: DataFrame) -> DataFrame:
+    """``(area_no, rings)``: the closed borders, each with one of the areas inside it."""
+    pieces = findings.dropna(subset="steps").join(areas.select("area_no", "class_no"), "area_no")
+    pieces = save(pieces.withColumn("piece_no", F.monotonically_increasing_id())).rows
+    ends = pieces.select("piece_no", "class_no", F.explode("ends").alias("end"))
+    joined = (
+        with_component(pieces, ends, ["class_no", "end"], node="piece_no")
+        .repartition(shuffle_task_count(areas.sparkSession), "component")
+        .groupBy("component")
+        .agg(F.min("area_no").alias("area_no"), F.collect_list("steps").alias("pieces"))
+        .select("area_no", _joined("pieces").alias("rings"))
     )
+    return joined.union(findings.select("area_no", "rings").dropna())
 
 
-def dissolve(
-    polygons: DataFrame, by: Sequence[str], vertices_per_shape: int = VERTICES_PER_SHAPE
-) -> DataFrame:
-    """The ``by`` columns, ``n_areas`` and the merged ``geometrie`` of each region that areas form.
+def dissolve(polygons: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per ring of each region that areas with equal ``by`` columns form, at any size.
 
-    Equal areas count once, and tangled ones are passed on as they are. A region can span the
-    country, as the roads do; one with more than ``vertices_per_shape`` comes out as several
-    compact shapes, so that no row and no task has to hold it whole.
+    A row has the ``by`` columns, the region's ``region_id``, ``n_areas`` and ``region_m2``, and the
+    ring's ``is_hole`` and ``geometrie``. Equal areas count once, and tangled or flat ones are
+    regions of their own with their rings as they are.
     """
-    distinct = (
-        polygons.where(claims_kind(POLYGON))
-        .select(F.struct(*by).alias("class"), GEOMETRY)
-        .distinct()
+    distinct = polygons.select(F.struct(*by).alias("class"), GEOMETRY).distinct()
+    numbers = {"area_no": F.monotonically_increasing_id(), "class_no": F.xxhash64(F.to_json("class"))}
+    stays = F.col("tangled") | _in_units(GEOMETRY).isNull()
+    areas = save(of_kind(distinct, POLYGON, flaws).withColumns(numbers | {"stays": stays})).rows
+    findings = scratch_table(cell_findings(areas.where("NOT stays")), "findings").rows
+
+    links = findings.selectExpr("area_no AS a", "linked_to AS b").dropna().distinct()
+    labels = component_labels(links).narrowed(lambda found: found.toDF("area_no", "region"))
+
+    def in_regions(rows: DataFrame) -> DataFrame:
+        labelled = balanced_join(rows, labels, ["area_no"], "left", spread_by=["area_no"])
+        return labelled.withColumn("region", F.coalesce("region", "area_no"))
+
+    merged = _rings(findings, areas).withColumn("is_merged", F.lit(True))
+    outlines = merged.union(areas.where("stays").select("area_no", GEOMETRY, F.lit(False)))
+    apart = outlines.select("area_no", _ring_by_ring("rings", "is_merged").alias("rings"))
+    rings = in_regions(save(apart.select("area_no", F.inline("rings"))).rows)
+    # Decimals add up to the same in any order.
+    sizes = rings.groupBy("region").agg(F.expr("double(sum(signed_m2::DECIMAL(28, 8))) AS region_m2"))
+    regions = in_regions(areas).groupBy("region", "class").agg(
+        F.min(F.xxhash64("class_no", GEOMETRY)).alias("region_id"), F.count("*").alias("n_areas")
     )
-    areas = save(
-        describe(distinct, flaws)
-        .dropna(subset=["kind"])
-        .withColumn("area_no", F.monotonically_increasing_id())
-        .select("area_no", "class", GEOMETRY, "tangled", "n_vertices", *ENVELOPE)
-    )
-    untangled = areas.rows.where(~F.col("tangled"))
-    edges = save(_edges(untangled)).rows
-    adjoining = _adjoining(edges.join(untangled.select("area_no", "class"), "area_no"))
-    regions = component_labels(adjoining.unionByName(_overlapping(untangled)))
-    regions = regions.narrowed(lambda labels: labels.toDF("area_no", "region"))
-
-    joined = balanced_join(areas.rows, regions, ["area_no"], spread_by=["area_no"])
-    sized = with_curve_key(joined).select("area_no", "class", "region", "n_vertices", CURVE)
-    running = OrderedGroups.of(sized, ["region"], [CURVE, "area_no"]).with_running_total(
-        "so_far", F.col("n_vertices")
-    )
-    members = running.rows.withColumn(
-        "part", F.expr(f"(so_far - n_vertices) DIV {vertices_per_shape}")
-    )
-
-    shape = ["region", "part"]
-    borders = _borders(edges.join(members.select("area_no", *shape), "area_no"), shape)
-    merged = (
-        members.groupBy(*shape, "class")
-        .agg(F.count("*").alias("n_areas"))
-        .join(borders, shape)
-        .select("class.*", "n_areas", _enclosed("border").alias(GEOMETRY))
+    return balanced_join(rings, save(regions.join(sizes, "region")), ["region"], spread_by=["area_no"]).selectExpr(
+        "class.*", "region_id", "n_areas", "region_m2", "signed_m2 < 0 AS is_hole", GEOMETRY
     )
-    alone = balanced_join(areas.rows, regions, ["area_no"], "left_anti", spread_by=["area_no"])
-    return merged.unionByName(alone.select("class.*", F.lit(1).alias("n_areas"), GEOMETRY))

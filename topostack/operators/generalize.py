@@ -5,25 +5,32 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topostack.frames import union_all
 from topostack.functions.geometry import (
     centre,
     claims_kind,
     describe,
     flaws,
+    joint_envelope,
     measures,
+    of_kind,
+    paths,
     point,
     simplified,
 )
 from topostack.functions.grid import tile_of
 from topostack.model import ENVELOPE, GEOMETRY, LEVEL, LINE, POINT, POLYGON
+from topostack.operators.components import with_component
 from topostack.operators.dissolve import dissolve
 from topostack.operators.envelope_tree import WINDOW, EnvelopeTree
+from topostack.operators.joins import balanced_join
 from topostack.storage.scratch import save
 
+# The middle of a cell has room for this many symbols a side.
+_SLOTS_PER_SIDE = 3
+
 
 @dataclass(frozen=True)
 class Theme:
@@ -75,17 +82,16 @@ def _select(features: DataFrame, themes: Sequence[Theme]) -> DataFrame:
 def place_symbols(candidates: DataFrame, gap: float) -> DataFrame:
     """Thin and displace points ``(layer, x, y, n_sources)`` until all are at least ``gap`` apart.
 
-    Each cell of four gaps keeps one symbol, for its commonest layer, at the mean position of
-    that layer's points. One that is still too near a neighbour moves a gap away from its borders.
+    Each cell of four gaps keeps one symbol per layer, at the mean position of that layer's points,
+    so every source is counted in some symbol. One that is too near a symbol of another cell moves
+    a gap away from the borders. If two of one cell are then too near, the cell's symbols are set
+    out side by side, for which there is room for nine layers.
     """
-    side, cell = 4 * gap, ["tile_x", "tile_y"]
+    side, cell = (_SLOTS_PER_SIDE + 1) * gap, ["tile_x", "tile_y"]
     symbols = (
         candidates.withColumns(tile_of("x", "y", side))
         .groupBy(*cell, "layer")
         .agg(F.sum("n_sources").alias("n_sources"), F.avg("x").alias("x"), F.avg("y").alias("y"))
-        .groupBy(cell)
-        .agg(F.max(F.struct("n_sources", "layer", "x", "y")).alias("symbol"))
-        .select(*cell, "symbol.*")
     )
     around = ", ".join(f"({dx}, {dy})" for dx in (-1, 0, 1) for dy in (-1, 0, 1) if dx or dy)
     neighbours = symbols.selectExpr("*", f"inline(array({around})) AS (dx, dy)").selectExpr(
@@ -100,45 +106,97 @@ def place_symbols(candidates: DataFrame, gap: float) -> DataFrame:
         .agg((F.count("other_x") > 0).alias("is_crowded"))
     )
 
-    def moved(axis: str) -> Column:
+    def inward(axis: str) -> Column:
         border = F.col(f"tile_{axis}") * side
-        inward = F.least(F.greatest(axis, border + gap), border + side - gap)
-        return F.when(F.col("is_crowded"), inward).otherwise(F.col(axis))
+        clear = F.least(F.greatest(axis, border + gap), border + side - gap)
+        return F.when(F.col("is_crowded"), clear).otherwise(F.col(axis)).alias(axis)
+
+    in_cell = Window.partitionBy(cell)
+    clash = f"exists(spots, a -> size(filter(spots, b -> hypot(a.x - b.x, a.y - b.y) < {gap})) > 1)"
+    slot = f"""named_struct(
+        'x', tile_x * {side}D + (1 + slot_no % {_SLOTS_PER_SIDE}) * {gap}D,
+        'y', tile_y * {side}D + (1 + (1 + slot_no DIV {_SLOTS_PER_SIDE}) % {_SLOTS_PER_SIDE}) * {gap}D)"""
+    return (
+        checked.withColumn("spot", F.struct(inward("x"), inward("y")))
+        .withColumn("spots", F.collect_list("spot").over(in_cell))
+        .withColumn("slot_no", F.row_number().over(in_cell.orderBy("x", "layer")) - 1)
+        .withColumn("spot", F.expr(f"IF({clash}, {slot}, spot)"))
+        .select(
+            "layer",
+            F.xxhash64("layer", *cell).alias("derived_id"),
+            "n_sources",
+            F.lit(False).alias("is_hole"),
+            F.expr("hypot(spot.x - x, spot.y - y) AS displaced_m"),
+            point("spot.x", "spot.y").alias(GEOMETRY),
+        )
+    )
+
 
-    x, y = moved("x"), moved("y")
-    distance = F.hypot(x - F.col("x"), y - F.col("y"))
-    return checked.select(
-        "layer", "n_sources", distance.alias("displaced_m"), point(x, y).alias(GEOMETRY)
+def _joined_lines(selected: DataFrame) -> DataFrame:
+    """The distinct lines, each with the id, count and length of all that join it end to end."""
+    measured = of_kind(selected.where(claims_kind(LINE)).distinct(), LINE, measures)
+    lines = save(measured.withColumn("line_no", F.monotonically_increasing_id())).rows
+    ends = (
+        lines.select("layer", "line_no", paths(GEOMETRY).alias("paths"))
+        .select("layer", "line_no", F.explode("paths.xy").alias("xy"))
+        .selectExpr("layer", "line_no", "inline(array(get(xy, 0), try_element_at(xy, -1)))")
+        .selectExpr("layer", "line_no", "round(x, 3) AS x", "round(y, 3) AS y")
     )
+    joined = with_component(lines, save(ends).rows, ["layer", "x", "y"], node="line_no")
+    totals = joined.groupBy("component").agg(
+        F.min(F.xxhash64("layer", GEOMETRY)).alias("derived_id"),
+        F.count("*").alias("n_sources"),
+        F.sum(F.col("length_m").cast("decimal(28, 8)")).alias("whole_m"),
+    )
+    return balanced_join(joined, save(totals), ["component"], spread_by=["line_no"])
 
 
 def generalize(
     features: DataFrame, scale: Scale = Scale(), themes: Sequence[Theme] = THEMES
 ) -> DataFrame:
-    """The small-scale features: ``layer``, ``n_sources``, ``displaced_m`` and ``geometrie``."""
-    selected = _select(features, themes)
-    areas = dissolve(selected, ["layer"]).withColumnRenamed("n_areas", "n_sources")
-    others = selected.where(~claims_kind(POLYGON)).distinct().withColumn("n_sources", F.lit(1))
-    merged = save(describe(union_all([areas, others]), measures).dropna(subset=["kind"])).rows
-
-    smallest = scale.metres(scale.smallest_side_mm)
-    is_legible = (F.col("area_m2") >= smallest**2) | (F.col("length_m") >= smallest)
+    """The small-scale features: one row per ring of an area, piece of a line, or symbol.
+
+    The rows of a feature share its ``layer``, ``derived_id`` and ``n_sources``, and each has its
+    own ``is_hole``, ``displaced_m`` and ``geometrie``. Whether a feature is large enough to read is
+    judged on the whole of it, after merging.
+    """
+    if len({theme.symbol_layer for theme in themes} - {None}) > _SLOTS_PER_SIDE**2:
+        raise ValueError(f"at most {_SLOTS_PER_SIDE**2} symbol layers can be kept apart")
+    selected, smallest = _select(features, themes), scale.metres(scale.smallest_side_mm)
+    areas = dissolve(selected, ["layer"]).selectExpr(
+        "layer",
+        "region_id AS derived_id",
+        "n_areas AS n_sources",
+        "is_hole",
+        f"region_m2 >= {smallest**2} AS is_legible",
+        GEOMETRY,
+    )
+    lines = _joined_lines(selected).selectExpr(
+        "layer", "derived_id", "n_sources", "false", f"whole_m >= {smallest}", GEOMETRY
+    )
+    points = selected.where(claims_kind(POINT)).distinct().selectExpr(
+        "layer", f"xxhash64(layer, {GEOMETRY})", "1", "false", "false", GEOMETRY
+    )
+    merged = save(areas.union(lines).union(points)).rows
+
     # Dropping vertices can make a narrow area cross itself; such an area keeps its detail.
     drawn = F.when(flaws("thinned").tangled, F.col(GEOMETRY)).otherwise(F.col("thinned"))
     shapes = (
-        merged.where(is_legible)
+        merged.where("is_legible")
         .withColumn("thinned", simplified(GEOMETRY, scale.metres(scale.tolerance_mm)))
-        .select("layer", "n_sources", F.lit(0.0).alias("displaced_m"), drawn.alias(GEOMETRY))
+        .withColumns({"displaced_m": F.lit(0.0), GEOMETRY: drawn})
     )
     symbol_layer = F.coalesce(
         *(F.when(F.col("layer") == theme.layer, theme.symbol_layer) for theme in themes)
     )
     small = (
-        merged.where(~is_legible)
-        .withColumns(centre() | {"layer": symbol_layer})
-        .dropna(subset=["layer"])
+        describe(merged.where("NOT is_legible").withColumn("layer", symbol_layer).dropna())
+        .dropna(subset=["kind"])
+        .groupBy("layer", "derived_id", "n_sources")
+        .agg(*joint_envelope())
     )
-    return shapes.unionByName(place_symbols(small, scale.metres(scale.symbol_gap_mm)))
+    symbols = place_symbols(save(small.withColumns(centre())).rows, scale.metres(scale.symbol_gap_mm))
+    return symbols.union(shapes.select(symbols.columns))
 
 
 def with_counterparts(derived: DataFrame, existing: DataFrame) -> DataFrame:

@@ -2,38 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import zip_longest
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topostack.frames import arrow_function, union_all
-from topostack.functions.grid import TILE_RANGE, explode_tiles, tile_range
+from topostack.frames import arrow_function
+from topostack.functions.grid import tile_range
 from topostack.kernels import vector_tile, wkb
-from topostack.limits import MIB
+from topostack.limits import TILE_PART_FEATURES
 from topostack.model import ENVELOPE, GEOMETRY
+from topostack.operators.cells import cut_to_cells
 from topostack.operators.joins import balanced_join
 from topostack.operators.tiles import ZOOM_SIDES
-from topostack.storage.scratch import save
+from topostack.session import shuffle_task_count
+from topostack.storage.scratch import save, scratch_table
 
-TILE_KEY = ("dataset", "layer", "side_m", "tile_x", "tile_y")
-FEATURES_PER_PART = 5_000
+TILE_KEY = ["dataset", "layer", "side_m", "tile_x", "tile_y"]
 
-# A feature is outsized if a copy of it for each of its smallest tiles would take this much.
-_OUTSIZED_BYTES = MIB
-_CONTENT = ("dataset", "layer", "attributes", GEOMETRY)
-
-
-@arrow_function("BINARY")
-def _clipped(geometry: pa.Array, tile_x: pa.Array, tile_y: pa.Array, side: pa.Array) -> pa.Array:
-    tiles = (column.to_numpy() for column in (tile_x, tile_y, side))
-    shapes = vector_tile.clip_to_tiles(wkb.decode(geometry), *tiles)
-    remains = np.bincount(shapes.vertex_row, minlength=len(shapes)) > 0
-    return pc.if_else(remains, wkb.encode(shapes), None)
+_PART_KEY = [*TILE_KEY, "part_no"]
 
 
 @arrow_function("STRUCT<kind INT, commands BINARY>")
@@ -44,81 +33,89 @@ def _drawing(geometry: pa.Array, tile_x: pa.Array, tile_y: pa.Array, side: pa.Ar
     return pa.StructArray.from_arrays(columns, ["kind", "commands"])
 
 
-@arrow_function("BINARY")
-def _encoded(layer: pa.Array, features: pa.Array) -> pa.Array:
-    return vector_tile.tile_messages(layer, features)
+_body = arrow_function("BINARY")(vector_tile.layer_bodies)
+_opening = arrow_function("BINARY")(vector_tile.tile_openings)
 
 
-def _buffered_range(side: Column | int) -> dict[str, Column]:
-    return tile_range(side, side * vector_tile.BUFFER / vector_tile.EXTENT)
+def _drawn_features(features: DataFrame, sides: Sequence[int]) -> DataFrame:
+    """The tile key, ``attributes`` and ``drawing`` of each distinct feature in each tile it shows in."""
+    filled = F.filter("attributes", lambda attribute: attribute.value.isNotNull())
+    side = F.col("side")
+    margin = side * vector_tile.BUFFER / vector_tile.EXTENT
+    zoomed = (
+        features.dropna(subset=[GEOMETRY])
+        .select("dataset", "layer", filled.alias("attributes"), GEOMETRY, *ENVELOPE)
+        .distinct()
+        .repartition(shuffle_task_count(features.sparkSession), GEOMETRY, "attributes")
+        .withColumn("side", F.explode(F.lit(list(sides))))
+        .withColumns(tile_range(side, margin) | {"margin": margin})
+    )
+    return (
+        cut_to_cells(zoomed.drop(*ENVELOPE))
+        .withColumnRenamed("side", "side_m")
+        .select(*TILE_KEY, "attributes", _drawing(GEOMETRY, "tile_x", "tile_y", "side_m").alias("drawing"))
+        .where(F.col("drawing.commands").isNotNull())
+    )
 
 
-def _copied_to_tiles(features: DataFrame, sides: Sequence[int]) -> DataFrame:
-    """Each feature, whole, once per ``side_m`` and tile whose buffer its envelope meets."""
-    zoomed = features.withColumn("side_m", F.explode(F.lit(list(sides))))
-    return explode_tiles(zoomed.withColumns(_buffered_range(F.col("side_m")))).drop(*ENVELOPE)
+def _gathered(drawn: DataFrame, part_no: Column) -> DataFrame:
+    return (
+        drawn.withColumn("part_no", part_no.cast("int"))
+        .repartition(shuffle_task_count(drawn.sparkSession), *_PART_KEY)
+        .groupBy(_PART_KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("drawing.*", "attributes"))).alias("features"))
+        .withColumn("n_features", F.size("features"))
+    )
 
 
-def _clipped_to_tiles(features: DataFrame, sides: Sequence[int]) -> Iterator[DataFrame]:
-    """Per zoom step, the parts of features in each tile, cut from those of the step before.
+def _whole_tiles(drawn: DataFrame) -> DataFrame:
+    bodies = _gathered(drawn, F.lit(0)).withColumn("body", _body("features", F.lit(0), F.lit(0)))
+    tile = F.concat(_opening("layer", F.length("body")), "body")
+    return bodies.select(*_PART_KEY, F.lit(1).alias("n_parts"), "n_features", tile.alias("tile"))
 
-    A river or a province then costs its vertices once per step rather than once per tile, and
-    the tiles inside its envelope that it never reaches are not visited.
-    """
-    largest_first = sorted(sides, reverse=True)
-    ranges = features.withColumns(_buffered_range(largest_first[0])).drop(*ENVELOPE)
-    for side, smaller in zip_longest(largest_first, largest_first[1:]):
-        tiles = explode_tiles(ranges, spread_by=["y_from"]).withColumn("side_m", F.lit(side))
-        inside = _clipped(GEOMETRY, "tile_x", "tile_y", "side_m")
-        parts = save(tiles.withColumn(GEOMETRY, inside).dropna(subset=[GEOMETRY])).rows
-        yield parts
-        if smaller:
-            first = [F.col(f"tile_{axis}") * (side // smaller) for axis in "xy"]
-            last = [tile + side // smaller - 1 for tile in first]
-            ranges = parts.withColumns(dict(zip(TILE_RANGE, first + last)))
-
-
-def cut_tiles(
-    features: DataFrame,
-    sides: Sequence[int] = ZOOM_SIDES,
-    features_per_part: int = FEATURES_PER_PART
-) -> DataFrame:
-    """One encoded vector ``tile`` per layer, zoom step, tile and ``part_no``.
 
-    ``features`` has ``dataset``, ``layer``, ``attributes`` as ``(name, value)`` texts, and the
-    geometry with its envelope. Equal features are drawn once. Each side must divide the next.
+def _tiles_in_parts(drawn: DataFrame) -> DataFrame:
+    """Each part numbers its keys and values on from those of the parts before it, and the first
+    opens the layer with the length of all. Only those few numbers meet in one task."""
+    part_no = F.pmod(F.xxhash64("drawing", "attributes", "row_no"), F.col("n_parts"))
+    parts = save(_gathered(drawn, part_no)).rows
+    in_order = Window.partitionBy(TILE_KEY).orderBy("part_no")
 
-    A crowded tile comes in parts of about ``features_per_part``, so nothing is left out and no
-    task holds a whole city. Tiles of this format can be concatenated: a server joins the parts
-    and layers that a client asks for.
-    """
-    filled = F.filter("attributes", lambda attribute: attribute.value.isNotNull())
-    drawable = features.dropna(subset=[GEOMETRY]).withColumn("attributes", filled)
-    n_tiles = F.expr(f"((xmax - xmin) / {min(sides)} + 1) * ((ymax - ymin) / {min(sides)} + 1)")
-    is_outsized = n_tiles * F.length(GEOMETRY) > _OUTSIZED_BYTES
-    distinct = drawable.select(*_CONTENT, *ENVELOPE).distinct()
-    stored = save(distinct, n_outsized=F.count_if(is_outsized))
-
-    placed = _copied_to_tiles(stored.rows.where(~is_outsized), sides)
-    if stored.totals["n_outsized"]:
-        placed = union_all([placed, *_clipped_to_tiles(stored.rows.where(is_outsized), sides)])
-    n_parts = F.ceil(F.count("*") / features_per_part).alias("n_parts")
-    crowded = save(placed.groupBy(*TILE_KEY).agg(n_parts).where("n_parts > 1"))
-
-    part_no = F.coalesce(F.pmod(F.xxhash64(GEOMETRY, "attributes"), F.col("n_parts")), F.lit(0))
-    layer_name = F.expr("IF(part_no = 0, layer, concat(layer, '#', part_no))")
+    def before(field: str) -> Column:
+        n_distinct = F.size(F.array_distinct(F.flatten("features.attributes")[field]))
+        return (F.sum(n_distinct).over(in_order.rowsBetween(Window.unboundedPreceding, -1))).alias(field)
+
+    starts = parts.select(*_PART_KEY, before("name"), before("value")).fillna(0)
+    body = _body("features", "name", "value").alias("body")
+    bodies = save(parts.join(starts, _PART_KEY).select(*_PART_KEY, "n_features", body)).rows
+    totals = bodies.select(
+        *_PART_KEY,
+        (F.row_number().over(in_order) - 1).alias("place"),
+        F.count("*").over(Window.partitionBy(TILE_KEY)).cast("int").alias("n_parts"),
+        F.sum(F.length("body")).over(Window.partitionBy(TILE_KEY)).alias("n_bytes"),
+    )
     return (
-        balanced_join(placed, crowded, TILE_KEY, "left", spread_by=[GEOMETRY, "attributes"])
-        .withColumn("part_no", part_no.cast("int"))
-        .withColumn("drawing", _drawing(GEOMETRY, "tile_x", "tile_y", "side_m"))
-        .where(F.col("drawing.commands").isNotNull())
-        .repartition(*TILE_KEY, "part_no")
-        .groupBy(*TILE_KEY, "part_no")
-        .agg(F.sort_array(F.collect_list(F.struct("drawing.*", "attributes"))).alias("features"))
-        .select(
-            *TILE_KEY,
-            "part_no",
-            F.size("features").alias("n_features"),
-            _encoded(layer_name, "features").alias("tile"),
-        )
+        bodies.join(totals.withColumn("opening", _opening("layer", "n_bytes")), _PART_KEY)
+        .withColumn("tile", F.expr("IF(place = 0, opening || body, body)"))
+        .selectExpr(*TILE_KEY, "place AS part_no", "n_parts", "n_features", "tile")
     )
+
+
+def cut_tiles(features: DataFrame, sides: Sequence[int] = ZOOM_SIDES) -> DataFrame:
+    """The encoded vector ``tile`` of each layer, zoom step and tile.
+
+    ``features`` has ``dataset``, ``layer``, ``attributes`` as ``(name, value)`` texts, and the
+    geometry with its envelope. Equal features are drawn once.
+
+    A tile holds one layer under its own name, with all its features. The bytes of a very crowded
+    one come in ``n_parts`` rows, to be put end to end in order of ``part_no``, so that no task has
+    to hold a whole city.
+    """
+    numbered = _drawn_features(features, sides).withColumn("row_no", F.monotonically_increasing_id())
+    drawn = scratch_table(numbered, "drawn").rows
+    n_parts = F.ceil(F.count("*") / TILE_PART_FEATURES.get(features.sparkSession)).alias("n_parts")
+    crowded = save(drawn.groupBy(TILE_KEY).agg(n_parts).where("n_parts > 1"))
+    if not crowded.n_rows:
+        return _whole_tiles(drawn)
+    sized = balanced_join(drawn, crowded, TILE_KEY, "left", spread_by=["row_no"])
+    return _whole_tiles(sized.where("n_parts IS NULL")).union(_tiles_in_parts(sized.dropna(subset="n_parts")))
