@@ -18,7 +18,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topostack.frames import union_all
@@ -100,9 +100,8 @@ class SortedWeights:
         return np.where(self.keys[at] == keys, self.weights[at].astype(float), default)
 
     def score(self, texts: pa.Array, langs: pa.Array) -> pa.StructArray:
-        """Per text: its positions, the log probability of the settled ones, and the other n-grams."""
-        n_positions, log_p = np.zeros(len(texts), np.int64), np.zeros(len(texts))
-        n_open, open_grams = np.zeros(len(texts), np.int64), []
+        """Per text: the log probability of the n-grams that can be settled, and the others."""
+        log_p, n_open, open_grams = np.zeros(len(texts)), np.zeros(len(texts), np.int64), []
         for text_no, gram_no, gram_langs, grams in self.ngrams.stretches(texts, langs):
             _, *share_keys = _keys(_SHARE, gram_langs, grams)
             p = 1.0
@@ -111,7 +110,6 @@ class SortedWeights:
                 p = share + self._find(context_key, 1.0 if length else np.nan) * p
             # The parts of an n-gram are at least as frequent, so with it they are all at hand.
             is_open = (share == 0) & (not self.is_whole)
-            n_positions += np.bincount(text_no, minlength=len(texts))
             log_p += np.bincount(text_no, np.where(is_open, 0, np.log(p))[gram_no], len(texts))
             open_at = np.flatnonzero(is_open[gram_no])
             n_open += np.bincount(text_no[open_at], minlength=len(texts))
@@ -119,7 +117,7 @@ class SortedWeights:
         flat = np.concatenate(open_grams)
         each = pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, self.ngrams.order), flat)
         unsettled = pa.ListArray.from_arrays(offsets_of(n_open), each)
-        return pa.StructArray.from_arrays([n_positions, log_p, unsettled], ["n", "log_p", "unsettled"])
+        return pa.StructArray.from_arrays([log_p, unsettled], ["log_p", "unsettled"])
 
 
 @dataclass(frozen=True)
@@ -202,24 +200,28 @@ class KneserNey:
         return steps.groupBy("lang", "gram").agg(F.expr(f"ln({interpolated}) AS log_p"))
 
     def with_log_probability(
-        self, docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang"
+        self, docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang", **measures: Column
     ) -> DataFrame:
         """Replace the text by ``log_probability``, the natural logarithm of its probability.
 
         The end of a text is predicted too, so a null or empty text has one. It is null for a
         language that the model has not seen. Every row comes back, repeats too. Other columns
         pass through unless the output has their name, and no rows give no rows.
+
+        ``measures`` are further columns to compute from the text, in the same pass and worker.
         """
         resident = self.resident()
         shared = docs.sparkSession.sparkContext.broadcast(resident)
         lang = F.xxhash64(column(lang_col))
         found = measure_sliced(
             lambda texts, langs: shared.value.score(texts, langs),
-            "STRUCT<n: BIGINT, log_p: DOUBLE, unsettled: ARRAY<ARRAY<BIGINT>>>",
+            "STRUCT<log_p: DOUBLE, unsettled: ARRAY<ARRAY<BIGINT>>>",
             column(text_col),
             lang,
         )
-        rows = wrap(docs, text_col, lang=lang, found=found, row=F.monotonically_increasing_id())
+        beside = {f"measure_{n}": measure for n, measure in enumerate(measures.values())}
+        row = F.monotonically_increasing_id()
+        rows = wrap(docs, text_col, lang=lang, found=found, row=row, **beside)
         rows, log_p = scratch_table(rows, "scores").rows, F.col("found.log_p")
         if not resident.is_whole:
             asked = rows.select("row", "lang", F.explode("found.unsettled").alias("gram"))
@@ -228,4 +230,5 @@ class KneserNey:
             rests = save(answered.groupBy("row").agg(F.sum("log_p").alias("rest")))
             rows = balanced_join(rows, rests, ["row"], "left", spread_by=["row"])
             log_p += F.coalesce("rest", F.lit(0))
-        return unwrap(rows, {"log_probability": F.when(~F.isnan(log_p), log_p)})
+        outputs = dict(zip(measures, map(F.col, beside)))
+        return unwrap(rows, outputs | {"log_probability": F.when(~F.isnan(log_p), log_p)})

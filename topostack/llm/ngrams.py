@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from topostack.llm.batches import code_points, dense_codes, offsets_of, slices, split_words
+from topostack.llm.batches import code_points, offsets_of, slices, split_words
 from topostack.session import ship_package
 
 START, END = -1, -2
 
 # Positions that are looked at together, and distinct n-grams that a task holds before it emits.
-_WINDOW = 1 << 21
+_WINDOW = 1_100_000
 _HELD_NGRAMS = 600_000
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_MIXER = np.uint64(0x9E3779B97F4A7C15).view(np.int64)
 
 
 class Stretch(NamedTuple):
@@ -51,7 +51,9 @@ class Ngrams:
     def _symbols(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, n_words = split_words(texts)
         if self.unit == "character":
-            return code_points(pc.binary_join(pa.ListArray.from_arrays(offsets_of(n_words), words), " "))
+            spaced = pc.binary_join(pa.ListArray.from_arrays(offsets_of(n_words), words), " ")
+            points, lengths = code_points(spaced)
+            return points.view(np.int32), lengths
         coded = words.dictionary_encode()
         hashes = np.fromiter(map(xxh64_intdigest, coded.dictionary.cast(pa.binary()).to_pylist()), np.uint64)
         return hashes.view(np.int64)[coded.indices], n_words
@@ -59,24 +61,27 @@ class Ngrams:
     def stretches(self, texts: pa.Array, langs: pa.Array) -> Iterator[Stretch]:
         """Every position of the texts, a bounded number at a time even within one long text."""
         symbols, lengths = self._symbols(texts)
-        first_position = offsets_of(lengths + 1)
-        symbols = np.insert(symbols.astype(np.int64), offsets_of(lengths)[1:], END)
-        text_of = np.repeat(np.arange(len(texts), dtype=np.int32), lengths + 1)
-        padded = np.insert(symbols, np.repeat(first_position[:-1], self.order - 1), START)
-        for start in range(0, len(text_of), _WINDOW):
-            text_no = text_of[start : start + _WINDOW]
-            at = np.arange(start, start + len(text_no)) + (text_no + 1) * (self.order - 1)
-            span = padded[at[0] - self.order + 1 : at[-1] + 1].view(np.uint64)
-            hashes = np.zeros(at[-1] - at[0] + 1, np.uint64)
-            for shift in range(self.order):
-                hashes += span[shift : shift + len(hashes)]
-                hashes *= _MIXER
-            lang = langs.to_numpy()[text_no]
-            gram_no, n_grams = dense_codes(hashes.view(np.int64)[at - at[0]] ^ lang)
-            example = np.empty(n_grams, np.int64)
-            example[gram_no] = np.arange(len(at))
-            grams = [padded[at[example] - back] for back in range(self.order)]
-            yield Stretch(text_no, gram_no, lang[example], grams)
+        padding = np.tile([START] * (self.order - 1) + [END], len(texts))
+        places = np.repeat(offsets_of(lengths), self.order)[1 : len(padding) + 1]
+        symbols = np.insert(symbols, places, padding)
+        text_of = np.repeat(np.arange(len(texts), dtype=np.int32), lengths + self.order)
+        for start in range(self.order - 1, len(symbols), _WINDOW):
+            span = symbols[start - self.order + 1 : start + _WINDOW]
+            yield self._stretch(span, text_of[start : start + _WINDOW], langs.to_numpy())
+
+    def _stretch(self, span: np.ndarray, text_no: np.ndarray, langs: np.ndarray) -> Stretch:
+        """The n-grams that end at the last symbols of a span, which lie in the texts ``text_no``."""
+        columns = [span[shift : shift + len(text_no)] for shift in reversed(range(self.order))]
+        hashes = langs[text_no]
+        for symbols in columns:
+            hashes += symbols
+            hashes *= _MIXER
+        is_position = columns[0] != START
+        coded = pc.dictionary_encode(hashes[is_position])
+        gram_no, example = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
+        example[gram_no] = np.flatnonzero(is_position)
+        grams = [symbols[example].astype(np.int64) for symbols in columns]
+        return Stretch(text_no[is_position], gram_no, langs[text_no[example]], grams)
 
     def count(self, docs: DataFrame) -> DataFrame:
         """``(lang, gram, n)`` over all positions of ``(lang, text)`` rows, with a long for lang.

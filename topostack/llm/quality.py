@@ -125,13 +125,13 @@ def judge_quality(
     Null is a language of its own, and one that the model has not seen is left to the base rules.
     Null ids and repeated rows all come back, other columns are left out, and no rows give no rows.
     """
-    measured = docs.select(
+    texts = docs.select(
         column(id_col).alias("doc_id"),
         column(text_col).alias("text"),
         column(lang_col).alias("lang"),
-        text_statistics(column(text_col)).alias("statistics"),
     )
-    scored = model.with_log_probability(measured).selectExpr(
+    statistics = text_statistics(F.col("text"))
+    scored = model.with_log_probability(texts, statistics=statistics).selectExpr(
         "doc_id",
         "statistics.*",
         "xxhash64(lang) AS lang_key",
