@@ -317,7 +317,9 @@ def count_loaded_rows(t):
         yield *key, len(rows), sum(not row.shape for row in rows), len(drawn_by), len(undrawn)
 
 
-@returns("column_name string, dataset string, layer string, attribute_values string, wkb_hex string")
+@returns(
+    "column_name string, dataset string, layer string, attribute_values string, wkb_hex string"
+)
 def lookup_published_attribute(t):
     ordered = sorted(t.layer_columns, key=lambda column: (column.ordinal, column.column_name))
     for key, columns in grouped(ordered, lambda column: (column.dataset, column.layer)).items():
@@ -325,4 +327,6 @@ def lookup_published_attribute(t):
         for row in loaded(t)[key].rows:
             for name in SOUGHT_VALUES.keys() & names:
                 if row.values[name] == SOUGHT_VALUES[name]:
-                    yield name, *key, "|".join(as_text(row.values[n]) for n in names), hexed(row.wkb)
+                    yield (
+                        name, *key, "|".join(as_text(row.values[n]) for n in names), hexed(row.wkb)
+                    )

@@ -21,23 +21,32 @@ PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
 
 def check_searches(spark, size):
     chance, per_row = random.Random(size), math.isqrt(size)
-    corners = {n: (9 * (at % per_row), 9 * (at // per_row)) for at, n in enumerate(chance.sample(range(size), size))}
+    corners = {
+        n: (9 * (at % per_row), 9 * (at // per_row))
+        for at, n in enumerate(chance.sample(range(size), size))
+    }
     boxes = {n: (x, y, x + 10, y + 10) for n, (x, y) in corners.items()}
     spots = [(chance.uniform(0, 9 * per_row), chance.uniform(0, 9 * per_row)) for _ in range(12)]
     windows = [(x, y, x + n * per_row / 2, y + 25) for n, (x, y) in enumerate(spots)]
-    rows = control_frame(spark, [(n, 0, 1, *boxes[n]) for n in boxes], f"id INT, kin INT, n INT, {ENVELOPE_FIELDS}")
+    rows = control_frame(
+        spark, [(n, 0, 1, *boxes[n]) for n in boxes], f"id INT, kin INT, n INT, {ENVELOPE_FIELDS}"
+    )
     probes = control_frame(spark, windows, ENVELOPE_FIELDS).toDF(*WINDOW)
     tree = EnvelopeTree.build(rows, sums=["n"])
 
     overlapping = [
         (a, b)
-        for (a, (ax, ay)), (b, (bx, by)) in combinations_with_replacement(sorted(corners.items()), 2)
+        for (a, (ax, ay)), (b, (bx, by)) in combinations_with_replacement(
+            sorted(corners.items()), 2
+        )
         if abs(ax - bx) < 10 and abs(ay - by) < 10
     ]
     assert sorted(tuple(sorted(pair)) for pair in tree.pairs("id").collect()) == overlapping
     met = sorted((window[0], n) for window in windows for n in boxes if meets(window, boxes[n]))
     assert sorted(tree.meeting(probes).select("west", "id").collect()) == met
-    assert dict(tree.totals(probes).select("west", "n").collect()) == Counter(west for west, _ in met)
+    assert dict(tree.totals(probes).select("west", "n").collect()) == Counter(
+        west for west, _ in met
+    )
 
     dots = EnvelopeTree.build(rows.selectExpr("id", "xmin", "ymin", "xmin AS xmax", "ymin AS ymax"))
     nearest = dots.nearest(control_frame(spark, spots, "x DOUBLE, y DOUBLE")).select("x", "id")

@@ -1,4 +1,4 @@
-"""Importing a plain folder, declared code pages, heights and measures, and how file bytes travel."""
+"""Importing a plain folder, code pages, heights and measures, and how file bytes travel."""
 
 from __future__ import annotations
 
@@ -60,7 +60,13 @@ def store_of(spark, files):
 
 @pytest.mark.parametrize(
     ("declared", "codec"),
-    [("88591", "iso8859-1"), ("ANSI 1251\r\n", "cp1251"), ("65001", "utf-8"), ("UTF-16", None), ("hex", None)],
+    [
+        ("88591", "iso8859-1"),
+        ("ANSI 1251\r\n", "cp1251"),
+        ("65001", "utf-8"),
+        ("UTF-16", None),
+        ("hex", None),
+    ],
 )
 def test_code_pages_are_known_by_their_usual_spellings(declared, codec):
     assert codec_name(declared) == codec
@@ -68,9 +74,13 @@ def test_code_pages_are_known_by_their_usual_spellings(declared, codec):
 
 def test_a_folder_becomes_a_dataset_and_each_file_is_read_in_its_own_code_page(spark, tmp_path):
     files = signpost("post", "Café", "latin-1", b"ISO-8859-1")
-    files |= signpost("a/b/post", "Łódź", "cp1250", b"1250") | signpost("c/post", "Ñ░", "cp850", b"")
+    files |= signpost("a/b/post", "Łódź", "cp1250", b"1250") | signpost(
+        "c/post", "Ñ░", "cp850", b""
+    )
     files["c/post.dbf"] = files["c/post.dbf"][:29] + b"\x02" + files["c/post.dbf"][30:]
-    warehouse, folder = Warehouse(spark, str(tmp_path / "maps")), write_folder(tmp_path / "in", files)
+    warehouse, folder = Warehouse(spark, str(tmp_path / "maps")), write_folder(
+        tmp_path / "in", files
+    )
     arguments = ["folder", "--folder", folder, "--dataset", "kbk10", "--warehouse", warehouse.root]
     assert cli.run(spark, cli.parse_arguments(arguments)) == 0
     expected = [(n + 1, points((1, 2)), text) for n, text in enumerate(["Łódź", "Ñ░", "Café"])]
@@ -89,14 +99,20 @@ def test_heights_and_measures_stay_with_their_vertices(spark, tmp_path):
     hole, shell, path = box(2, 2, 1)[::-1], box(0, 0, 9), [(0, 0), (3, 4)]
     records = {
         ("area", 15): [with_axes(SHP_POLYGON, 10, [hole, shell], range(10), range(10, 20))],
-        ("dot", 11): [with_axes(SHP_POINT, 10, [[(1, 2)]], *own) for own in ([[7]], [[7], [-1e39]], [])],
+        ("dot", 11): [
+            with_axes(SHP_POINT, 10, [[(1, 2)]], *own) for own in ([[7]], [[7], [-1e39]], [])
+        ],
         ("dots", 28): [with_axes(SHP_MULTIPOINT, 20, [path], [5, 6])],
         ("line", 23): [with_axes(SHP_LINE, 20, [path]), None],
     }
-    files = {k: v for (name, code), own in records.items() for k, v in shapefile(name, code, own).items()}
+    files = {
+        k: v for (name, code), own in records.items() for k, v in shapefile(name, code, own).items()
+    }
     warehouse = Warehouse.in_scratch(spark)
     counts = import_folder(warehouse, write_folder(tmp_path, files), "map")
-    assert rows_of(counts.where("n_bad > 0").select("layer", "n_shapes", "n_rows")) == [("dot", 3, 2)]
+    assert (
+        rows_of(counts.where("n_bad > 0").select("layer", "n_shapes", "n_rows")) == [("dot", 3, 2)]
+    )
 
     def read(name):
         rows = warehouse.read("map", name).select("ogc_fid", axes("geom")).collect()
@@ -143,7 +159,10 @@ def test_an_archive_directory_is_read_once_for_all_splits(tmp_path, monkeypatch)
 
 def test_a_single_layer_keeps_its_bad_records_aside(spark):
     store = store_of(spark, shapefile("post", SHP_POINT, [[[(0, 0)]], b"\x01\0\0\0"]))
-    spec, warehouse = SourceSpec("spec", "test", "map", 1, "maps", "in", [""], "", False), Warehouse.in_scratch(spark)
+    spec, warehouse = (
+        SourceSpec("spec", "test", "map", 1, "maps", "in", [""], "", False),
+        Warehouse.in_scratch(spark)
+    )
     load_layer(store, spec, "post", {}, {}, warehouse)
     (rejects,) = warehouse.relations("map", [REJECTS])
     assert rows_of(warehouse.rows(rejects)) == [("post", "post", 2, "bad_shape")]

@@ -11,7 +11,9 @@ import pytest
 
 from tests.expected.views import level_views
 from tests.support.awkward import X, Y, feature
-from tests.support.geometry import POINT, POLYGON, Shape, box, from_wkb, lines, meets, points, polygon
+from tests.support.geometry import (
+    POINT, POLYGON, Shape, box, from_wkb, lines, meets, points, polygon
+)
 from tests.support.tables import grouped, rows_of, write_tables
 from topostack import limits
 from topostack.frames import control_frame
@@ -23,19 +25,25 @@ from topostack.session import settings
 
 def region(rings):
     """The shape of some (is_hole, WKB) rings. All holes go with the first outer ring."""
-    shells, holes = ([from_wkb(wkb).paths[0] for is_hole, wkb in rings if is_hole == h] for h in (0, 1))
+    shells, holes = (
+        [from_wkb(wkb).paths[0] for is_hole, wkb in rings if is_hole == h] for h in (0, 1)
+    )
     return Shape(POLYGON, [shells[:1] + holes, *([shell] for shell in shells[1:])])
 
 
 def dissolved_rings(spark, classes):
     rows = [(name, wkb) for name, polygons in classes.items() for wkb in polygons]
-    return sorted(rows_of(dissolve(control_frame(spark, rows, "use STRING, geometrie BINARY"), ["use"])))
+    return sorted(
+        rows_of(dissolve(control_frame(spark, rows, "use STRING, geometrie BINARY"), ["use"]))
+    )
 
 
 def regions_of(rings):
     """Per class, (n_areas, shape) for each of its regions, largest first."""
     result = {}
-    for (name, _, n_areas, area), own in grouped(sorted(rings, key=lambda r: -r[3]), lambda r: r[:4]).items():
+    for (name, _, n_areas, area), own in grouped(
+        sorted(rings, key=lambda r: -r[3]), lambda r: r[:4]
+    ).items():
         shape = region([row[4:] for row in own])
         assert shape.area == pytest.approx(area, abs=1e-6)
         result.setdefault(name, []).append((n_areas, shape))
@@ -48,7 +56,9 @@ def dissolved(spark, classes):
 
 def derived(spark, folder, features, **more_tables):
     numbered = [row | {"feature_id": n, "ogc_fid": n} for n, row in enumerate(features)]
-    return cartography.derive_small_scale_map(spark, write_tables(folder, detail_features=numbered, **more_tables))
+    return cartography.derive_small_scale_map(
+        spark, write_tables(folder, detail_features=numbered, **more_tables)
+    )
 
 
 def test_areas_merge_along_shared_borders_only(spark):
@@ -137,7 +147,9 @@ def test_the_links_of_a_stack_grow_with_its_height_and_not_with_its_pairs(spark)
     def n_links(height):
         stack = [(n, 0, polygon(box(X + n / height, Y + n / height, 20))) for n in range(height)]
         areas = control_frame(spark, stack, "area_no BIGINT, class_no BIGINT, geometrie BINARY")
-        return cell_findings(describe(areas)).select("area_no", "linked_to").dropna().distinct().count()
+        return cell_findings(describe(areas)).select(
+            "area_no", "linked_to"
+        ).dropna().distinct().count()
 
     assert 999 <= n_links(1_000) < 2.5 * n_links(500) < 25 * 500
 
@@ -150,7 +162,9 @@ def test_merged_roads_and_rails_are_judged_whole_and_no_symbol_is_lost(spark, tm
     features += [feature("BGT_PND_pand", polygon(box(X - 100, Y + 18, 4)))]
     features += [feature("BGT_VGT_boom", points((X - 97, Y + 20 + n))) for n in range(2)]
     by_layer = grouped(derived(spark, tmp_path, features).collect(), lambda row: row.layer)
-    (road,), (house,), (trees,) = (by_layer[name] for name in ("WGL_weg", "GBW_symbool", "VGT_boom"))
+    (road,), (house,), (trees,) = (
+        by_layer[name] for name in ("WGL_weg", "GBW_symbool", "VGT_boom")
+    )
     assert (road.n_sources, road.area_m2) == (40_003, 1_000_075)
     assert len({(row.derived_id, row.n_sources) for row in by_layer["KRT_topografie"]}) == 1
     assert sum(row.length_m for row in by_layer["KRT_topografie"]) == 1_000
@@ -162,7 +176,9 @@ def test_dissolved_views_cover_their_areas_with_fewer_shapes(spark, tables):
     rings = cartography.dissolve_level_views(spark, tables.folder).collect()
     regions = [
         (*key, region([(ring.is_hole, bytes.fromhex(ring.wkb_hex)) for ring in own]))
-        for key, own in grouped(rings, lambda r: (r.view_name, r.region_id, r.class_values, r.n_areas)).items()
+        for key, own in grouped(
+            rings, lambda r: (r.view_name, r.region_id, r.class_values, r.n_areas)
+        ).items()
     ]
     result = grouped(regions, lambda row: row[0])
     areas = {

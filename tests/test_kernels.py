@@ -144,7 +144,9 @@ def canal(n_vertices, is_turned):
 
 
 @pytest.mark.parametrize("is_turned", [False, True])
-def test_a_long_canal_costs_a_few_candidates_per_vertex_whichever_way_it_runs(monkeypatch, is_turned):
+def test_a_long_canal_costs_a_few_candidates_per_vertex_whichever_way_it_runs(
+    monkeypatch, is_turned
+):
     candidates = []
 
     def counted_chunks(sizes, limit):
@@ -156,6 +158,8 @@ def test_a_long_canal_costs_a_few_candidates_per_vertex_whichever_way_it_runs(mo
     assert shapes.path_is_hole.tolist() == [False, True] and not planar.tangled(shapes).any()
     edges, _ = planar.in_bands(planar.polygon_edges(shapes))
     lower, upper, left, right = planar.trapezoids(edges)
-    heights = edges.take(upper).y_at((left + right) / 2) - edges.take(lower).y_at((left + right) / 2)
+    heights = edges.take(upper).y_at((left + right) / 2) - edges.take(lower).y_at(
+        (left + right) / 2
+    )
     assert heights @ (right - left) == pytest.approx(planar.areas(shapes)[0])
     assert sum(candidates) < 40 * 40_000

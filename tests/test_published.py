@@ -26,11 +26,17 @@ STRAY_LEVEL = 999_999
 @pytest.fixture(scope="module")
 def trees(spark):
     """A square of 200 by 200 trees in a scattered order, and two more at other levels."""
-    spots = [(120_000 + n * 7919 % 200 * 10, 460_000 + n * 7919 // 200 % 200 * 10) for n in range(40_000)]
+    spots = [
+        (120_000 + n * 7919 % 200 * 10, 460_000 + n * 7919 // 200 % 200 * 10) for n in range(40_000)
+    ]
     rows = [("map", "trees", 0, n + 0.5, points(spot)) for n, spot in enumerate(spots)]
     rows += [("map", "trees", -2, -0.0, None), ("map", "trees", STRAY_LEVEL, 0.0, points((0, 0)))]
-    stack = control_frame(spark, rows, f"dataset STRING, layer STRING, {LEVEL} INT, name DOUBLE, {GEOMETRY} BINARY")
-    level, name, geometry = fields = stored_fields([(LEVEL, "INT"), ("name", "DOUBLE"), (GEOMETRY, "BINARY")])
+    stack = control_frame(
+        spark, rows, f"dataset STRING, layer STRING, {LEVEL} INT, name DOUBLE, {GEOMETRY} BINARY"
+    )
+    level, name, geometry = fields = stored_fields(
+        [(LEVEL, "INT"), ("name", "DOUBLE"), (GEOMETRY, "BINARY")]
+    )
     table = Relation("map", TABLE, "trees", fields)
     family = Family("map", "boom", (name, geometry), (Branch(2, table, (name,), level),))
     return StackedLayers(scratch_table(stack, "trees").rows, [table]), family
@@ -39,7 +45,9 @@ def trees(spark):
 @pytest.fixture(scope="module")
 def warehouse(spark, trees):
     (layers, family), warehouse = trees, Warehouse.in_scratch(spark)
-    warehouse.publish("map", adopt_layers(layers, warehouse) + views.write_views(layers, [family], warehouse))
+    warehouse.publish(
+        "map", adopt_layers(layers, warehouse) + views.write_views(layers, [family], warehouse)
+    )
     lay_out(warehouse, ["map"])
     return warehouse
 
@@ -50,7 +58,9 @@ def plan_of(rows, capsys):
 
 
 def test_a_rectangle_finds_in_every_table_and_view_what_a_full_search_does(spark, tables):
-    stored = [(dataset, TABLE, name, table.rows) for (dataset, name), table in loaded(tables).items()]
+    stored = [
+        (dataset, TABLE, name, table.rows) for (dataset, name), table in loaded(tables).items()
+    ]
     stored += [(view.dataset, VIEW, view.name, view.rows) for view in level_views(tables) or []]
     expected = []
     for *key, rows in stored:
@@ -81,17 +91,24 @@ def test_sql_can_ask_for_a_rectangle_while_views_keep_their_columns(spark, wareh
 
 
 def test_a_value_is_asked_in_the_type_of_its_column_and_both_zeros_match(warehouse, capsys):
-    found = published.rows_with_values(warehouse, warehouse.relations(kinds=[TABLE]), {"name": "7.5", LEVEL: -2})
+    found = published.rows_with_values(
+        warehouse, warehouse.relations(kinds=[TABLE]), {"name": "7.5", LEVEL: -2}
+    )
     assert f"Or(EqualTo({LEVEL},-2),EqualTo(name,7.5))" in plan_of(found, capsys)
     assert sorted(row.column_name for row in found.collect()) == ["name", LEVEL]
-    counts = [warehouse.read("map", "trees", holding={"name": value}).count() for value in (0, "oak", None)]
+    counts = [
+        warehouse.read("map", "trees", holding={"name": value}).count()
+        for value in (0, "oak", None)
+    ]
     assert counts == [2, 0, 0]
 
 
 def test_a_stray_level_gives_its_empty_views_without_filling_the_catalog(warehouse):
     assert len(warehouse.relations(kinds=[VIEW])) == 5
     assert warehouse.summary().where("kind = 'view'").count() == STRAY_LEVEL + 3
-    assert [warehouse.read("map", name).count() for name in ("boom_1", "boom777", "boom999999")] == [0, 0, 1]
+    assert [
+        warehouse.read("map", name).count() for name in ("boom_1", "boom777", "boom999999")
+    ] == [0, 0, 1]
     for absent in ("boom_3", "boom0777", "boom1000000"):
         with pytest.raises(KeyError):
             warehouse.read("map", absent)
@@ -105,6 +122,8 @@ def test_levels_are_filtered_at_the_scan_before_any_geometry_is_decoded(trees, c
 
 def test_a_path_without_a_scheme_lies_on_the_default_file_system(spark, tmp_path):
     assert qualified(spark, str(tmp_path / "a b")) == str(tmp_path / "a b")
-    mounted = {"fs.defaultFS": "viewfs://store", "fs.viewfs.mounttable.store.link./maps": tmp_path.as_uri()}
+    mounted = {
+        "fs.defaultFS": "viewfs://store", "fs.viewfs.mounttable.store.link./maps": tmp_path.as_uri()
+    }
     with settings(spark, mounted):
         assert Warehouse(spark, "/maps").root == "viewfs://store/maps"

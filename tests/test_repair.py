@@ -24,7 +24,9 @@ def before_untangling(shape):
     step = shape and (1 if on_the_map(shape.vertices) else -1)
     if not shape or not on_the_map(vertex[::step] for vertex in shape.vertices):
         return "rejected", None
-    members = [[[v[::step] for v, _ in groupby(path)] for path in member] for member in shape.members]
+    members = [
+        [[v[::step] for v, _ in groupby(path)] for path in member] for member in shape.members
+    ]
     mended = Shape(shape.kind, members)
     if min(map(len, mended.paths)) < {POINT: 1, LINE: 2, POLYGON: 4}[shape.kind]:
         return "rejected", None
@@ -55,7 +57,9 @@ def test_every_loaded_feature_is_mended_or_rejected(spark, tables):
     result = {row[:2]: row[2:] for row in rows_of(repair_geometries(spark, tables.folder))}
     assert len(result) == len(tables.features)
     for feature in tables.features:
-        (status, wkb_hex), (expected, shape) = result[feature.dataset, feature.feature_id], before_untangling(feature.shape)
+        (status, wkb_hex), (expected, shape) = (
+            result[feature.dataset, feature.feature_id], before_untangling(feature.shape)
+        )
         assert status == expected
         if status.endswith("untangled"):
             assert_untangled(shape, from_wkb(bytes.fromhex(wkb_hex)))
@@ -67,15 +71,23 @@ def test_scribbles_cover_the_same_ground_and_need_no_second_repair(spark):
     chance = random.Random(5)
 
     def scribble(n_vertices, grid):
-        ring = [(X + chance.randrange(grid) * 9 / grid, Y + chance.randrange(grid) * 9 / grid) for _ in range(n_vertices)]
+        ring = [
+            (X + chance.randrange(grid) * 9 / grid, Y + chance.randrange(grid) * 9 / grid)
+            for _ in range(n_vertices)
+        ]
         return [*ring, ring[0]]
 
-    drawn = [polygon(*(scribble(4 + n % 11, (6, 9_000)[n % 2]) for _ in range(1 + n % 3))) for n in range(200)]
+    drawn = [
+        polygon(*(scribble(4 + n % 11, (6, 9_000)[n % 2]) for _ in range(1 + n % 3)))
+        for n in range(200)
+    ]
     tangled = [wkb for wkb in drawn if before_untangling(from_wkb(wkb))[0].endswith("untangled")]
     mended = [row.geometrie for row in repaired(spark, tangled)]
     for before, after in zip(tangled, mended, strict=True):
         assert_untangled(from_wkb(before), from_wkb(after))
-    assert [(row.geometrie, row.status) for row in repaired(spark, mended)] == [(wkb, "unchanged") for wkb in mended]
+    assert [(row.geometrie, row.status) for row in repaired(spark, mended)] == [
+        (wkb, "unchanged") for wkb in mended
+    ]
 
 
 def test_a_rejected_feature_keeps_its_geometry_and_gets_a_reason(spark):

@@ -66,7 +66,7 @@ def equals(column: str, data_type: str, value: object) -> str:
     typed = f"try_cast({sql_text(str(value))} AS {data_type})"
     if data_type != "DOUBLE":
         return f"{column} = {typed}"
-    # Zero and minus zero are equal, but a Bloom filter tells them apart, so zero is asked as a range.
+    # A Bloom filter tells zero from minus zero, which equals it, so zero is asked as a range.
     return f"IF({typed} = 0, {column} > -4.9E-324 AND {column} < 4.9E-324, {column} = {typed})"
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topostack.model import DETAIL_DATASET
+from topostack.model import DETAIL_DATASET, TABLE, VIEW, Relation
 from topostack.operators.level_views import Family
-from topostack.plans import layout, views
 from topostack.plans.families import valid_families
+from topostack.plans.layout import adopt_layers
+from topostack.plans.views import write_views
 from topostack.session import concurrently
 from topostack.sources.delivery import Delivery
 from topostack.sources.layers import StackedLayers, loaded_layers
@@ -40,13 +41,20 @@ def current_families(spark: SparkSession, data_dir: str) -> tuple[StackedLayers,
 
 
 def published_map(spark: SparkSession, data_dir: str, with_views: bool = True) -> Warehouse:
-    """A new warehouse with the loaded tables of all datasets and the current workbook's views."""
+    """A new warehouse with the loaded tables of all datasets and the current workbook's views.
+
+    They are published as they come, and are not laid out yet.
+    """
     layers = loaded_layers(all_features(spark, data_dir), data_dir)
-    warehouse, sheet = Warehouse.in_scratch(spark), read_workbook(spark, data_dir)
-    writes = [lambda: layout.adopt_layers(layers, warehouse)]
-    if with_views:
-        writes.append(lambda: views.write_views(layers, valid_families(sheet, layers), warehouse))
-    written = [relation for own in concurrently(spark, lambda write: write(), writes) for relation in own]
-    for dataset in {relation.dataset for relation in written}:
-        warehouse.publish(dataset, [relation for relation in written if relation.dataset == dataset])
+    warehouse = Warehouse.in_scratch(spark)
+
+    def written(kind: str) -> list[Relation]:
+        if kind == TABLE:
+            return adopt_layers(layers, warehouse, layout=None)
+        families = valid_families(read_workbook(spark, data_dir), layers) if with_views else []
+        return write_views(layers, families, warehouse, layout=None)
+
+    tables, views = concurrently(spark, written, [TABLE, VIEW])
+    for dataset in {table.dataset for table in tables}:
+        warehouse.publish(dataset, [r for r in tables + views if r.dataset == dataset])
     return warehouse

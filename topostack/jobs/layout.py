@@ -18,6 +18,7 @@ from topostack.sources.tables import all_features, detail_features, read_table
 def optimize_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite every loaded table and level view for lookups, and describe each as read back."""
     warehouse = published_map(spark, data_dir)
+    layout.lay_out(warehouse, warehouse.datasets())
     n_lookup_columns = F.size("lookup_columns").alias("n_lookup_columns")
     return warehouse.summary().select(
         "dataset", "kind", "name", n_lookup_columns, "n_rows", *ENVELOPE

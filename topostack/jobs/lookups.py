@@ -42,7 +42,7 @@ def filter_bbox(
 def lookup_published_bbox(
     spark: SparkSession, data_dir: str, rectangle: Rectangle = CITY_BLOCK
 ) -> DataFrame:
-    """Ask every laid-out table and level view for a rectangle, and show how little of each is read."""
+    """Ask every laid-out table and level view for a rectangle, and show how much is read."""
     warehouse = published_map(spark, data_dir)
     lay_out(warehouse, warehouse.datasets())
     return published.rectangle_report(warehouse, rectangle)
@@ -51,7 +51,7 @@ def lookup_published_bbox(
 def lookup_published_attribute(
     spark: SparkSession, data_dir: str, values: Mapping[str, object] = SOUGHT_VALUES
 ) -> DataFrame:
-    """The whole rows of the laid-out tables that hold given values, skipping the data that cannot."""
+    """The whole rows of the laid-out tables that hold given values, without a full scan."""
     warehouse = published_map(spark, data_dir, with_views=False)
     lay_out(warehouse, warehouse.datasets())
     return published.rows_with_values(warehouse, warehouse.relations(), values).select(

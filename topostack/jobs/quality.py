@@ -35,7 +35,7 @@ def check_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_geometries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the features with mended geometries, and those beyond repair to a table of their own."""
+    """Write the features with mended geometries, and set aside those beyond repair."""
     judged = save(repair(all_features(spark, data_dir))).rows
     mended = scratch_table(judged.where("reason IS NULL").drop("reason"), "repaired").rows
     rejected = scratch_table(judged.where("reason IS NOT NULL"), "beyond-repair").rows

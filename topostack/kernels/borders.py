@@ -1,7 +1,7 @@
 """From the edges of overlapping areas to the rings around the ground that they cover.
 
 Edges have whole-numbered ends, so it is decided exactly which of them meet or run along each other.
-They are cut into stretches wherever they meet, and a ray from each stretch counts the areas beside it.
+They are cut into stretches where they meet, and a ray from each counts the areas beside it.
 """
 
 from __future__ import annotations
@@ -36,7 +36,9 @@ def _cut_points(edges: Edges) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield number[edge[on_edge]], x[vertex[on_edge]] + 1j * y[vertex[on_edge]]
     for a, b in edges.crossings():
         # Python's integers are exact, so all edges through one crossing agree on where it is.
-        one, other = (Edges(*(n.astype(np.int64).astype(object) for n in edges.take(e))) for e in (a, b))
+        one, other = (
+            Edges(*(n.astype(np.int64).astype(object) for n in edges.take(e))) for e in (a, b)
+        )
         before, after = other.side(one.x1, one.y1), other.side(one.x2, one.y2)
         x, y = (
             (before * q - after * p) / (before - after)
@@ -45,8 +47,10 @@ def _cut_points(edges: Edges) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.r_[a, b], np.tile(x.astype(float) + 1j * y.astype(float), 2)
 
 
-def _passing(edges: Edges, own: np.ndarray, at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For points on the edges ``own``: each point with each edge of another line that passes above."""
+def _passing(
+    edges: Edges, own: np.ndarray, at: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For points on the edges ``own``: each with every edge of another line that passes above."""
     for edge, point in edges.spanning(edges.row[own], at.real):
         other, spot = edges.take(edge), at[point]
         spans = (other.x1 + 1j * other.y1 <= spot) & (spot < other.x2 + 1j * other.y2)
@@ -64,7 +68,9 @@ class Overlay:
     ``links`` pairs the owners that overlap or adjoin there.
     """
 
-    def __init__(self, edges: Edges, weight: np.ndarray, owner: np.ndarray, box: np.ndarray | None = None):
+    def __init__(
+        self, edges: Edges, weight: np.ndarray, owner: np.ndarray, box: np.ndarray | None = None
+    ):
         edge, point = map(np.concatenate, zip(*_cut_points(edges)))
         along = np.lexsort((point, edge))
         edge, start, end = edge[along], point[along][:-1], point[along][1:]
@@ -83,7 +89,9 @@ class Overlay:
         self.more_on_right = np.bincount(stretch_of, weight[edge])
         self.on_left = np.zeros(len(own))
         links = [[owner[edge], self.owner[stretch_of]]]
-        for view, sign, chosen, at in edges.sight_lines(self.lines.row, (self.start + self.end) / 2):
+        for view, sign, chosen, at in edges.sight_lines(
+            self.lines.row, (self.start + self.end) / 2
+        ):
             point, other = map(np.concatenate, zip(*_passing(view, own[chosen], at)))
             entering = (weight * sign)[other]
             beyond = np.where(sign[own[chosen]] < 0, self.more_on_right[chosen], 0)

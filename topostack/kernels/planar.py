@@ -74,7 +74,9 @@ class Edges(NamedTuple):
         number = np.repeat(np.arange(len(low)), n_bands)
         band = first[number] + ranks(n_bands)
         limits = np.where(is_cut[number], [band, band + 1] * height[number], [[-np.inf], [np.inf]])
-        row = np.unique(self.row[number] + 1j * band, return_inverse=True)[1] if is_cut.any() else self.row
+        row = np.unique(
+            self.row[number] + 1j * band, return_inverse=True
+        )[1] if is_cut.any() else self.row
         return self.take(number)._replace(row=row), number, limits
 
     def crossings(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -91,7 +93,7 @@ class Edges(NamedTuple):
             yield number[a[near][crossing]], number[b[near][crossing]]
 
     def ordered(self) -> tuple[Edges, np.ndarray]:
-        """Each edge from its lesser end by x and then y, and -1 where that turns it round, else 1."""
+        """Each edge from its lesser end by x, then y; and -1 where that turns it round, else 1."""
         sign = np.where(self.x1 + 1j * self.y1 <= self.x2 + 1j * self.y2, 1, -1)
         return Edges(self.row, *np.where(sign > 0, self[1:], self[3:] + self[1:3])), sign
 
@@ -178,11 +180,15 @@ def directed_edges(shapes: Shapes) -> tuple[Edges, np.ndarray]:
 def in_bands(edges: Edges) -> tuple[Edges, np.ndarray]:
     """Polygons cut along their bands and closed again, each band a row; and each edge's old row."""
     own, number, (bottom, top) = edges.banded()
-    run = np.divide(own.x2 - own.x1, own.y2 - own.y1, out=np.zeros(len(number)), where=own.y1 != own.y2)
+    run = np.divide(
+        own.x2 - own.x1, own.y2 - own.y1, out=np.zeros(len(number)), where=own.y1 != own.y2
+    )
 
     def x_at(y: np.ndarray, which: np.ndarray) -> np.ndarray:
         cut, y = own.take(which), y[which]
-        return np.where(y == cut.y2, cut.x2, (cut.x1 + (y - cut.y1) * run[which]).clip(cut.x1, cut.x2))
+        return np.where(
+            y == cut.y2, cut.x2, (cut.x1 + (y - cut.y1) * run[which]).clip(cut.x1, cut.x2)
+        )
 
     ends = []
     for x, y in ((own.x1.copy(), own.y1), (own.x2.copy(), own.y2)):

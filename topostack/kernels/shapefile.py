@@ -24,7 +24,11 @@ _NO_MEASURE = -1e38
 
 
 def _with_z_and_m(
-    shapes: Shapes, cursors: Cursors, family: np.ndarray, has_range: np.ndarray, n_points: np.ndarray
+    shapes: Shapes,
+    cursors: Cursors,
+    family: np.ndarray,
+    has_range: np.ndarray,
+    n_points: np.ndarray
 ) -> Shapes:
     """Add the heights and measures that follow the points. A record may leave its measures out."""
     rows, row = np.arange(len(shapes)), shapes.vertex_row

@@ -119,7 +119,9 @@ class Shapes:
         """Some rows by number, without their members and holes that have no vertices."""
         in_member = np.bincount(self.path_member, self.path_size)[self.path_member]
         filled = np.flatnonzero(np.where(self.path_is_hole, self.path_size, in_member) > 0)
-        first, stop = (np.searchsorted(self.path_row[filled], rows, side) for side in ("left", "right"))
+        first, stop = (
+            np.searchsorted(self.path_row[filled], rows, side) for side in ("left", "right")
+        )
         paths = filled[np.repeat(first, stop - first) + ranks(stop - first)]
         sizes, opens = self.path_size[paths], ~self.path_is_hole[paths]
         vertices = np.repeat(self.path_bounds[paths], sizes) + ranks(sizes)

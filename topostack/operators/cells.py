@@ -27,7 +27,9 @@ def _pruned(shapes: wkb.Shapes, box: np.ndarray) -> wkb.Shapes:
     return shapes
 
 
-def _halved(shapes: wkb.Shapes, ranges: np.ndarray, side: np.ndarray, margin: np.ndarray) -> Iterator:
+def _halved(
+    shapes: wkb.Shapes, ranges: np.ndarray, side: np.ndarray, margin: np.ndarray
+) -> Iterator:
     """Row numbers, cells and pruned shapes, by halving each row's range until one cell is left."""
     pending = [(np.arange(len(shapes)), ranges, shapes)]
     while pending:
@@ -45,7 +47,9 @@ def _halved(shapes: wkb.Shapes, ranges: np.ndarray, side: np.ndarray, margin: np
         halves[axis + 2 * (1 - is_upper), each] = middle + is_upper
         sizes = np.bincount(shapes.vertex_row, minlength=len(row))[both]
         for begin, end in wkb.chunks(sizes, _VERTICES_AT_ONCE) if len(both) else ():
-            pending.append((row[both[begin:end]], halves[:, begin:end], shapes.take(both[begin:end])))
+            pending.append(
+                (row[both[begin:end]], halves[:, begin:end], shapes.take(both[begin:end]))
+            )
 
 
 def cut_to_cells(rows: DataFrame) -> DataFrame:
@@ -59,10 +63,18 @@ def cut_to_cells(rows: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *ranges, side, margin = (batch[name].to_numpy() for name in (*TILE_RANGE, "side", "margin"))
-            for row, cells, parts in _halved(wkb.decode(batch[GEOMETRY]), np.array(ranges), side, margin):
-                columns = [*batch.select(carried.names).take(row).columns, *cells, wkb.encode(parts)]
+            *ranges, side, margin = (
+                batch[name].to_numpy() for name in (*TILE_RANGE, "side", "margin")
+            )
+            for row, cells, parts in _halved(
+                wkb.decode(batch[GEOMETRY]), np.array(ranges), side, margin
+            ):
+                columns = [
+                    *batch.select(carried.names).take(row).columns, *cells, wkb.encode(parts)
+                ]
                 yield pa.record_batch(columns, [*carried.names, "tile_x", "tile_y", GEOMETRY])
 
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(cut, f"{carried.toDDL()}, tile_x BIGINT, tile_y BIGINT, {GEOMETRY} BINARY")
+    return rows.mapInArrow(
+        cut, f"{carried.toDDL()}, tile_x BIGINT, tile_y BIGINT, {GEOMETRY} BINARY"
+    )

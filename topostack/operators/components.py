@@ -10,23 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topostack.kernels.graphs import lowest_connected
 from topostack.limits import HOT_KEY_ROWS, LINKS_PER_TASK
 from topostack.operators.joins import balanced_join
 from topostack.session import ship_package, task_count
 from topostack.storage.scratch import Saved, save, scratch_table
 
 
-def lowest_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
-    """For each of the nodes 0 to ``n_nodes`` - 1, the lowest one that links ``(a, b)`` reach."""
-    root = np.arange(n_nodes)
-    while (a != b).any():
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while (root != root[root]).any():
-            root = root[root]
-        a, b = root[a], root[b]
-    return root
-
-
 def _merge_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Label each node of a task's links with the lowest-ranked node that they connect it to."""
     links = list(batches)
@@ -64,7 +54,9 @@ def component_labels(links: DataFrame, attempt: int = 0) -> Saved:
     n_tasks = task_count(spark, stored.n_rows, LINKS_PER_TASK.get(spark))
     # Ranges over both ends keep a node's links together, yet split those of a very busy node.
     both_ways = stored.rows.selectExpr("stack(2, a, b, b, a) AS (a, b)")
-    dealt = stored.rows.coalesce(1) if is_remnant else both_ways.repartitionByRange(n_tasks, "a", "b")
+    dealt = (
+        stored.rows.coalesce(1) if is_remnant else both_ways.repartitionByRange(n_tasks, "a", "b")
+    )
     rank = partial(F.xxhash64, F.lit(attempt))
     ship_package(spark)
     ranked = dealt.withColumns({"rank_a": rank("a"), "rank_b": rank("b")})

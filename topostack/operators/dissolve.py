@@ -9,122 +9,43 @@ clipped, so the result does not depend on the cells.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from topostack.frames import arrow_function, union_all
 from topostack.functions.geometry import ENVELOPE_FIELDS, flaws, of_kind
 from topostack.functions.grid import TILE_RANGE
-from topostack.kernels import borders, planar, wkb
-from topostack.limits import CELL_EDGES, MIB
+from topostack.kernels import cell_borders, planar, wkb
+from topostack.kernels.cell_borders import FINDING, UNITS_PER_METRE
+from topostack.limits import CELL_EDGES
 from topostack.model import ENVELOPE, GEOMETRY, POLYGON
 from topostack.operators.cells import cut_to_cells
-from topostack.operators.components import component_labels, lowest_connected, with_component
+from topostack.operators.components import component_labels, with_component
 from topostack.operators.joins import balanced_join
 from topostack.session import shuffle_task_count
 from topostack.storage.scratch import save, scratch_table
 
-# Vertices get even numbers of these units and cell borders odd ones, so no vertex lies on a border.
-_UNITS_PER_METRE = 2_000
-_LARGEST_SIDE, _SMALLEST_SIDE, _REFINEMENT = 1 << 20, 1 << 8, 4
+# The sides of cells in units, from about 500 m down to 13 cm.
+_REFINEMENT = 4
+_SIDES = [256 * _REFINEMENT**step for step in reversed(range(7))]
 
-_CELL = ["class_no", "side", "tile_x", "tile_y"]
-_STEP = np.dtype([("start", complex), ("end", complex), ("heading", float), ("owner", np.int64)])
-_RING = f"STRUCT<signed_m2 DOUBLE, {GEOMETRY} BINARY>"
-_FINDING = "STRUCT<area_no BIGINT, linked_to BIGINT, rings BINARY, steps BINARY, ends ARRAY<BINARY>>"
+_PLACE = ["side", "tile_x", "tile_y"]
+_CELL = ["class_no", *_PLACE]
+_PRESENCE = f"STRUCT<n_edges BIGINT, fills BOOLEAN, {ENVELOPE_FIELDS}>"
 
+_in_units = arrow_function("BINARY")(cell_borders.in_units)
+_presence = arrow_function(_PRESENCE)(cell_borders.presence)
+_findings = arrow_function(from_arrow_type(pa.list_(FINDING)).simpleString())(cell_borders.findings)
+_joined_rings = arrow_function("BINARY")(cell_borders.joined_rings)
 
-def _cell_boxes(side: pa.Array, tile_x: pa.Array, tile_y: pa.Array) -> np.ndarray:
-    corner = np.array([tile_x, tile_y], float)
-    return np.vstack([corner, corner + 1]) * np.asarray(side) - 1
 
-
-@arrow_function("BINARY")
-def _in_units(geometry: pa.Array) -> pa.Array:
-    """A polygon with every ring walked with the area on its right; null if it has no area."""
-    shapes = wkb.decode(geometry)
-    x, y = (2 * np.rint(axis * _UNITS_PER_METRE / 2) for axis in (shapes.x, shapes.y))
-    shapes = replace(shapes, x=x, y=y)
-    turned = shapes.reversing((planar.ring_areas(shapes) > 0) != shapes.path_is_hole)
-    return pc.if_else(planar.areas(shapes) > 0, wkb.encode(turned), None)
-
-
-@arrow_function(f"STRUCT<n_edges BIGINT, fills BOOLEAN, {ENVELOPE_FIELDS}>")
-def _presence(geometry: pa.Array, *cell: pa.Array) -> pa.Array:
-    """How many of an area's edges pass through its cell, if it fills it, and its envelope there."""
-    shapes, box = wkb.decode(geometry), _cell_boxes(*cell)
-    edges = planar.polygon_edges(shapes)
-    west, south, east, north = box[:, edges.row]
-    corners = np.array([edges.side(x, y) for x in (west, east) for y in (south, north)])
-    passes = (corners.min(axis=0) < 0) & (corners.max(axis=0) > 0) & (edges.x1 < east) & (edges.x2 > west)
-    passes &= (np.minimum(edges.y1, edges.y2) < north) & (np.maximum(edges.y1, edges.y2) > south)
-    above = (edges.x1 <= west + 1) & (west + 1 < edges.x2) & (edges.side(west + 1, south + 1) < 0)
-    n_edges, n_above = (np.bincount(edges.row[found], minlength=len(geometry)) for found in (passes, above))
-    envelope = planar.envelopes(shapes).clip(box[[0, 1, 0, 1]], box[[2, 3, 2, 3]])
-    columns = [n_edges, (n_edges == 0) & (n_above % 2 == 1), *envelope]
-    return pa.StructArray.from_arrays(columns, ["n_edges", "fills", *ENVELOPE])
-
-
-def _cell_findings(areas: pa.ListArray, box: np.ndarray) -> list[list[dict]]:
-    """Per cell: a link for each area, the rings that close inside it, and the open pieces of border."""
-    area_no, geometry = areas.flatten().flatten()
-    area_no, cell_of = area_no.to_pylist(), np.repeat(np.arange(len(areas)), areas.value_lengths())
-    edges, weight = planar.directed_edges(wkb.decode(geometry))
-    west, south, east, north = box
-    sides = [(west, south, west, north), (east, south, east, north)]
-    sides += [(west, south, east, south), (west, north, east, north)]
-    every = [edges._replace(row=cell_of[edges.row]), *((np.arange(len(areas)), *side) for side in sides)]
-    padding = (0, len(sides) * len(areas))
-    overlay = borders.Overlay(
-        planar.Edges(*map(np.concatenate, zip(*every))), np.pad(weight, padding), np.pad(edges.row, padding), box
-    )
-
-    found, closed = [[] for _ in areas], []
-    for area, root in enumerate(lowest_connected(*overlay.links, len(area_no)).tolist()):
-        if area != root:
-            found[cell_of[area]].append({"area_no": area_no[area], "linked_to": area_no[root]})
-    for own, steps, limits in zip(found, overlay.borders(len(areas)), box.T.tolist()):
-        stops = {s.end for s in steps if s.end.real in limits[::2] or s.end.imag in limits[1::2]}
-        for walk in borders.walks(steps, stops):
-            own.append({"area_no": area_no[walk[0].owner]})
-            if walk[-1].end == walk[0].start and walk[-1].end not in stops:
-                closed.append((own[-1], list(borders.loops(walk))))
-            else:
-                ends = [(np.array(end) + 0j).tobytes() for end in (walk[0].start, walk[-1].end)]
-                own[-1] |= {"steps": np.array(list(map(tuple, walk)), _STEP).tobytes(), "ends": ends}
-    encoded = wkb.encode(borders.ring_shapes([rings for _, rings in closed], _UNITS_PER_METRE))
-    for (finding, _), rings in zip(closed, encoded.to_pylist()):
-        finding["rings"] = rings
-    return found
-
-
-@arrow_function(f"ARRAY<{_FINDING}>")
-def _findings(areas: pa.Array, *cell: pa.Array) -> pa.Array:
-    box, bounds = _cell_boxes(*cell), wkb.offsets(pc.binary_length(areas.flatten().field(1)))
-    parts = wkb.chunks(np.diff(bounds[wkb.offsets(areas.value_lengths())]), MIB // 4)
-    found = [own for a, b in parts for own in _cell_findings(areas[a:b], box[:, a:b])]
-    numbers, binaries = dict.fromkeys(["area_no", "linked_to"], pa.int64()), pa.binary()
-    fields = numbers | {"rings": binaries, "steps": binaries, "ends": pa.list_(binaries)}
-    return pa.array(found, pa.list_(pa.struct(fields)))
-
-
-@arrow_function("BINARY")
-def _joined(pieces: pa.Array) -> pa.Array:
-    """The rings that each list of pieces of border makes."""
-    per_row = []
-    for own in pieces.to_pylist():
-        steps = list(map(borders.Step._make, np.frombuffer(b"".join(own), _STEP).tolist()))
-        per_row.append([ring for walk in borders.closed_walks(steps) for ring in borders.loops(walk)])
-    return wkb.encode(borders.ring_shapes(per_row, _UNITS_PER_METRE))
-
-
-@arrow_function(f"ARRAY<{_RING}>")
+@arrow_function(f"ARRAY<STRUCT<signed_m2 DOUBLE, {GEOMETRY} BINARY>>")
 def _ring_by_ring(geometry: pa.Array, is_merged: pa.Array) -> pa.Array:
     """Each ring as a polygon of its own, with an area that is negative for a hole."""
     shapes = wkb.decode(geometry)
@@ -132,56 +53,69 @@ def _ring_by_ring(geometry: pa.Array, is_merged: pa.Array) -> pa.Array:
     is_hole = np.where(np.asarray(is_merged)[shapes.path_row], area > 0, shapes.path_is_hole)
     apart = replace(shapes, wkb_type=np.full(len(each), POLYGON), member_row=each, path_member=each)
     columns = [np.where(is_hole, -1, 1) * np.abs(area), wkb.encode(apart)]
-    per_row = wkb.offsets(np.bincount(shapes.path_row, minlength=len(shapes)))
-    return pa.ListArray.from_arrays(per_row, pa.StructArray.from_arrays(columns, ["signed_m2", GEOMETRY]))
+    rings = pa.StructArray.from_arrays(columns, ["signed_m2", GEOMETRY])
+    per_row = np.bincount(shapes.path_row, minlength=len(shapes))
+    return pa.ListArray.from_arrays(wkb.offsets(per_row), rings)
 
 
-def cell_findings(areas: DataFrame) -> DataFrame:
-    """What the cells find of untangled areas with ``area_no``, ``class_no`` and an envelope.
+def _parts_in_cells(areas: DataFrame) -> Iterator[DataFrame]:
+    """Per size of cell, the parts of the areas in the cells that are not split any further.
 
-    A cell that one area fills has no border, and its areas are linked without being compared. So
-    a stack of any height costs work only along its rim, in cells of a bounded number of edges.
+    ``linked_to`` names an area that fills the part's cell, if there is one.
     """
-    spark, cell = areas.sparkSession, _CELL[1:]
-    first_cells = {
-        name: F.floor(2 * F.rint(F.col(bound) * _UNITS_PER_METRE / 2) / _LARGEST_SIDE)
-        for name, bound in zip(TILE_RANGE, ENVELOPE)
-    }
-    ranges = areas.withColumns(first_cells | {"side": F.lit(_LARGEST_SIDE), GEOMETRY: _in_units(GEOMETRY)})
-    finer_cells = {
-        name: F.col(f"tile_{name[0]}") * _REFINEMENT + shift
-        for name, shift in zip(TILE_RANGE, (0, 0, _REFINEMENT - 1, _REFINEMENT - 1))
-    }
     # Where areas lie on top of each other their edges cross, so there each edge counts for more.
     depth = """try_divide(sum((xmax - xmin) * (ymax - ymin)),
                           (max(xmax) - min(xmin)) * (max(ymax) - min(ymin)))"""
-    load = F.expr(f"sum(n_edges) * greatest({depth} / 2, 1) AS load")
-    is_crowded = (F.col("load") > CELL_EDGES.get(spark)) & (F.col("side") > _SMALLEST_SIDE)
-    buried, leaves = [], []
-    while ranges is not None:
-        cut = cut_to_cells(ranges.select("area_no", *_CELL[:2], *TILE_RANGE, GEOMETRY, F.lit(1).alias("margin")))
-        present = cut.withColumn("in_cell", _presence(GEOMETRY, *cell)).select(*cut.columns, "in_cell.*")
-        parts = scratch_table(present.where("n_edges > 0 OR fills"), "cells").rows
+    is_crowded = f"sum(n_edges) * greatest({depth} / 2, 1) > {CELL_EDGES.get(areas.sparkSession)}"
+    is_split = F.expr(f"{is_crowded} AND side > {_SIDES[-1]} AND NOT bool_or(fills) AS is_split")
+    filler = F.expr("min(IF(fills, area_no, NULL)) AS linked_to")
+
+    ranges = {
+        name: F.floor(2 * F.rint(F.col(bound) * UNITS_PER_METRE / 2) / _SIDES[0])
+        for name, bound in zip(TILE_RANGE, ENVELOPE)
+    }
+    waiting = areas.withColumn(GEOMETRY, _in_units(GEOMETRY))
+    for side in _SIDES:
+        sizes = {"side": F.lit(side), "margin": F.lit(1)} | ranges
+        cut = cut_to_cells(
+            waiting.withColumns(sizes).select("area_no", "class_no", GEOMETRY, *sizes)
+        )
+        present = (
+            cut.select("*", _presence(GEOMETRY, *_PLACE).alias("found")).select("*", "found.*")
+        )
+        parts = scratch_table(present.drop("found").where("n_edges > 0 OR fills"), "cells").rows
         special = save(
-            parts.groupBy(_CELL)
-            .agg(load, F.expr("min(IF(fills, area_no, NULL)) AS linked_to"))
-            .where(is_crowded | F.col("linked_to").isNotNull())
-            .select(*_CELL, "linked_to", F.col("linked_to").isNull().alias("is_split")),
+            parts.groupBy(_CELL).agg(is_split, filler).where("is_split OR linked_to IS NOT NULL"),
             n_split=F.count_if("is_split"),
         )
         judged = balanced_join(parts, special, _CELL, "left", spread_by=["area_no"])
-        buried.append(judged.where("area_no != linked_to").select("area_no", "linked_to"))
-        leaves.append(judged.where("is_split IS NULL"))
-        finer = finer_cells | {"side": F.expr(f"int(side DIV {_REFINEMENT})")}
-        ranges = judged.where("is_split").withColumns(finer) if special.totals["n_split"] else None
-    found = (
-        union_all(leaves)
-        .repartition(shuffle_task_count(spark), *_CELL)
+        yield judged.where("is_split IS NOT TRUE")
+        if not special.totals["n_split"]:
+            return
+        first = [F.col(f"tile_{axis}") * _REFINEMENT for axis in "xy"]
+        ranges = dict(zip(TILE_RANGE, first + [tile + _REFINEMENT - 1 for tile in first]))
+        waiting = judged.where("is_split").repartition(
+            shuffle_task_count(areas.sparkSession), "area_no"
+        )
+
+
+def cell_findings(areas: DataFrame) -> DataFrame:
+    """What the cells find of untangled areas with ``area_no``, ``class_no`` and an envelope.
+
+    A cell that one area fills has no border, and its areas are linked without being compared. So
+    a stack of any height costs work only along its rim, in cells of a bounded number of edges.
+    """
+    parts = union_all(_parts_in_cells(areas))
+    buried = parts.where("area_no != linked_to").select("area_no", "linked_to")
+    return (
+        parts.where("linked_to IS NULL")
+        .repartition(shuffle_task_count(areas.sparkSession), *_CELL)
         .groupBy(_CELL)
         .agg(F.collect_list(F.struct("area_no", GEOMETRY)).alias("areas"))
-        .select(_findings("areas", *cell).alias("findings"))
+        .select(_findings("areas", *_PLACE).alias("findings"))
+        .select(F.inline("findings"))
+        .unionByName(buried, allowMissingColumns=True)
     )
-    return found.select(F.inline("findings")).unionByName(union_all(buried), allowMissingColumns=True)
 
 
 def _rings(findings: DataFrame, areas: DataFrame) -> DataFrame:
@@ -194,7 +128,7 @@ def _rings(findings: DataFrame, areas: DataFrame) -> DataFrame:
         .repartition(shuffle_task_count(areas.sparkSession), "component")
         .groupBy("component")
         .agg(F.min("area_no").alias("area_no"), F.collect_list("steps").alias("pieces"))
-        .select("area_no", _joined("pieces").alias("rings"))
+        .select("area_no", _joined_rings("pieces").alias("rings"))
     )
     return joined.union(findings.select("area_no", "rings").dropna())
 
@@ -207,9 +141,12 @@ def dissolve(polygons: DataFrame, by: Sequence[str]) -> DataFrame:
     regions of their own with their rings as they are.
     """
     distinct = polygons.select(F.struct(*by).alias("class"), GEOMETRY).distinct()
-    numbers = {"area_no": F.monotonically_increasing_id(), "class_no": F.xxhash64(F.to_json("class"))}
-    stays = F.col("tangled") | _in_units(GEOMETRY).isNull()
-    areas = save(of_kind(distinct, POLYGON, flaws).withColumns(numbers | {"stays": stays})).rows
+    marks = {
+        "area_no": F.monotonically_increasing_id(),
+        "class_no": F.xxhash64(F.to_json("class")),
+        "stays": F.col("tangled") | _in_units(GEOMETRY).isNull(),
+    }
+    areas = save(of_kind(distinct, POLYGON, flaws).withColumns(marks)).rows
     findings = scratch_table(cell_findings(areas.where("NOT stays")), "findings").rows
 
     links = findings.selectExpr("area_no AS a", "linked_to AS b").dropna().distinct()
@@ -223,11 +160,13 @@ def dissolve(polygons: DataFrame, by: Sequence[str]) -> DataFrame:
     outlines = merged.union(areas.where("stays").select("area_no", GEOMETRY, F.lit(False)))
     apart = outlines.select("area_no", _ring_by_ring("rings", "is_merged").alias("rings"))
     rings = in_regions(save(apart.select("area_no", F.inline("rings"))).rows)
-    # Decimals add up to the same in any order.
-    sizes = rings.groupBy("region").agg(F.expr("double(sum(signed_m2::DECIMAL(28, 8))) AS region_m2"))
-    regions = in_regions(areas).groupBy("region", "class").agg(
+
+    members = in_regions(areas).groupBy("region", "class").agg(
         F.min(F.xxhash64("class_no", GEOMETRY)).alias("region_id"), F.count("*").alias("n_areas")
     )
-    return balanced_join(rings, save(regions.join(sizes, "region")), ["region"], spread_by=["area_no"]).selectExpr(
+    # Decimals add up to the same in any order.
+    size = F.expr("double(sum(signed_m2::DECIMAL(28, 8))) AS region_m2")
+    regions = save(members.join(rings.groupBy("region").agg(size), "region"))
+    return balanced_join(rings, regions, ["region"], spread_by=["area_no"]).selectExpr(
         "class.*", "region_id", "n_areas", "region_m2", "signed_m2 < 0 AS is_hole", GEOMETRY
     )

@@ -113,14 +113,17 @@ def place_symbols(candidates: DataFrame, gap: float) -> DataFrame:
 
     in_cell = Window.partitionBy(cell)
     clash = f"exists(spots, a -> size(filter(spots, b -> hypot(a.x - b.x, a.y - b.y) < {gap})) > 1)"
-    slot = f"""named_struct(
-        'x', tile_x * {side}D + (1 + slot_no % {_SLOTS_PER_SIDE}) * {gap}D,
-        'y', tile_y * {side}D + (1 + (1 + slot_no DIV {_SLOTS_PER_SIDE}) % {_SLOTS_PER_SIDE}) * {gap}D)"""
+    # The middle row is filled first.
+    steps = {"x": "slot_no", "y": f"(1 + slot_no DIV {_SLOTS_PER_SIDE})"}
+    slot = ", ".join(
+        f"tile_{axis} * {side}D + (1 + {step} % {_SLOTS_PER_SIDE}) * {gap}D AS {axis}"
+        for axis, step in steps.items()
+    )
     return (
         checked.withColumn("spot", F.struct(inward("x"), inward("y")))
         .withColumn("spots", F.collect_list("spot").over(in_cell))
         .withColumn("slot_no", F.row_number().over(in_cell.orderBy("x", "layer")) - 1)
-        .withColumn("spot", F.expr(f"IF({clash}, {slot}, spot)"))
+        .withColumn("spot", F.expr(f"IF({clash}, struct({slot}), spot)"))
         .select(
             "layer",
             F.xxhash64("layer", *cell).alias("derived_id"),
@@ -195,7 +198,9 @@ def generalize(
         .groupBy("layer", "derived_id", "n_sources")
         .agg(*joint_envelope())
     )
-    symbols = place_symbols(save(small.withColumns(centre())).rows, scale.metres(scale.symbol_gap_mm))
+    symbols = place_symbols(
+        save(small.withColumns(centre())).rows, scale.metres(scale.symbol_gap_mm)
+    )
     return symbols.union(shapes.select(symbols.columns))
 
 

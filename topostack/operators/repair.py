@@ -37,18 +37,22 @@ def _thinned(shapes: wkb.Shapes) -> wkb.Shapes:
 
 
 def _redrawn(shapes: wkb.Shapes) -> wkb.Shapes:
-    """The ground that each polygon covers by the even-odd rule, in rings that meet only at vertices."""
+    """What each polygon covers by the even-odd rule, in rings that meet only at vertices."""
     x, y = (np.rint(axis * _UNITS_PER_METRE) for axis in (shapes.x, shapes.y))
     edges, weight = planar.directed_edges(replace(shapes, x=x, y=y))
     rings = [
-        [ring for walk in borders.closed_walks(steps) for ring in borders.loops(walk, corners_only=False)]
+        [
+            ring
+            for walk in borders.closed_walks(steps)
+            for ring in borders.loops(walk, corners_only=False)
+        ]
         for steps in borders.Overlay(edges, weight, edges.row).borders(len(shapes), even_odd=True)
     ]
     return with_holes(_thinned(borders.ring_shapes(rings, _UNITS_PER_METRE)))
 
 
 def _untangled(geometry: pa.Array, is_tangled: np.ndarray) -> pa.Array:
-    """Rounding a crossing can push an edge over a vertex close by, so the result is checked again."""
+    """Rounding a crossing can push an edge over a vertex close by, so each result is checked."""
     is_tangled = is_tangled.copy()
     for _ in range(_ATTEMPTS):
         if is_tangled.any():

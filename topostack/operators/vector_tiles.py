@@ -38,7 +38,7 @@ _opening = arrow_function("BINARY")(vector_tile.tile_openings)
 
 
 def _drawn_features(features: DataFrame, sides: Sequence[int]) -> DataFrame:
-    """The tile key, ``attributes`` and ``drawing`` of each distinct feature in each tile it shows in."""
+    """The ``attributes`` and ``drawing`` of each distinct feature in each tile that shows it."""
     filled = F.filter("attributes", lambda attribute: attribute.value.isNotNull())
     side = F.col("side")
     margin = side * vector_tile.BUFFER / vector_tile.EXTENT
@@ -53,7 +53,11 @@ def _drawn_features(features: DataFrame, sides: Sequence[int]) -> DataFrame:
     return (
         cut_to_cells(zoomed.drop(*ENVELOPE))
         .withColumnRenamed("side", "side_m")
-        .select(*TILE_KEY, "attributes", _drawing(GEOMETRY, "tile_x", "tile_y", "side_m").alias("drawing"))
+        .select(
+            *TILE_KEY,
+            "attributes",
+            _drawing(GEOMETRY, "tile_x", "tile_y", "side_m").alias("drawing"),
+        )
         .where(F.col("drawing.commands").isNotNull())
     )
 
@@ -83,7 +87,9 @@ def _tiles_in_parts(drawn: DataFrame) -> DataFrame:
 
     def before(field: str) -> Column:
         n_distinct = F.size(F.array_distinct(F.flatten("features.attributes")[field]))
-        return (F.sum(n_distinct).over(in_order.rowsBetween(Window.unboundedPreceding, -1))).alias(field)
+        return (
+            F.sum(n_distinct).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        ).alias(field)
 
     starts = parts.select(*_PART_KEY, before("name"), before("value")).fillna(0)
     body = _body("features", "name", "value").alias("body")
@@ -111,11 +117,15 @@ def cut_tiles(features: DataFrame, sides: Sequence[int] = ZOOM_SIDES) -> DataFra
     one come in ``n_parts`` rows, to be put end to end in order of ``part_no``, so that no task has
     to hold a whole city.
     """
-    numbered = _drawn_features(features, sides).withColumn("row_no", F.monotonically_increasing_id())
+    numbered = _drawn_features(features, sides).withColumn(
+        "row_no", F.monotonically_increasing_id()
+    )
     drawn = scratch_table(numbered, "drawn").rows
     n_parts = F.ceil(F.count("*") / TILE_PART_FEATURES.get(features.sparkSession)).alias("n_parts")
     crowded = save(drawn.groupBy(TILE_KEY).agg(n_parts).where("n_parts > 1"))
     if not crowded.n_rows:
         return _whole_tiles(drawn)
     sized = balanced_join(drawn, crowded, TILE_KEY, "left", spread_by=["row_no"])
-    return _whole_tiles(sized.where("n_parts IS NULL")).union(_tiles_in_parts(sized.dropna(subset="n_parts")))
+    return _whole_tiles(sized.where("n_parts IS NULL")).union(
+        _tiles_in_parts(sized.dropna(subset="n_parts"))
+    )

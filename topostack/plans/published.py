@@ -15,16 +15,17 @@ from topostack.functions.values import as_text, equals
 from topostack.model import ENVELOPE, GEOMETRY, Rectangle, Relation
 from topostack.session import shuffle_task_count
 from topostack.storage import files
-from topostack.storage.warehouse import RELATION_KEY, Warehouse, alike
+from topostack.storage.warehouse import RELATION_FIELDS, RELATION_KEY, Warehouse, alike
 
-_RELATION = "dataset STRING, kind STRING, name STRING"
-_FOUND = f"{_RELATION}, attributes ARRAY<STRING>, {GEOMETRY} BINARY, {ENVELOPE_FIELDS}"
+_FOUND = f"{RELATION_FIELDS}, attributes ARRAY<STRING>, {GEOMETRY} BINARY, {ENVELOPE_FIELDS}"
 
 
 def _common_form(relation: Relation) -> list[str]:
     """SQL for a row of any relation: its attributes in order as text, its geometry and envelope."""
     texts = [as_text(quoted(f.stored_as), f.data_type) for f in relation.attributes]
-    geometry = next((quoted(f.stored_as) for f in relation.fields if f.data_type == "BINARY"), "NULL")
+    geometry = next(
+        (quoted(f.stored_as) for f in relation.fields if f.data_type == "BINARY"), "NULL"
+    )
     return [
         "_relation.*",
         f"CAST(array({', '.join(texts)}) AS ARRAY<STRING>) AS attributes",
@@ -33,10 +34,14 @@ def _common_form(relation: Relation) -> list[str]:
     ]
 
 
-def rows_meeting(warehouse: Warehouse, relations: Sequence[Relation], rectangle: Rectangle) -> DataFrame:
+def rows_meeting(
+    warehouse: Warehouse, relations: Sequence[Relation], rectangle: Rectangle
+) -> DataFrame:
     """The rows of all relations whose envelope meets a rectangle; the scans skip the rest."""
     found = (
-        warehouse.scan_alike(batch).where(envelope_meets(rectangle, "_bbox.")).selectExpr(_common_form(batch[0]))
+        warehouse.scan_alike(batch).where(envelope_meets(rectangle, "_bbox.")).selectExpr(
+            _common_form(batch[0])
+        )
         for batch in alike(relations)
     )
     return union_all([control_frame(warehouse.spark, [], _FOUND), *found])
@@ -69,22 +74,30 @@ def row_groups(warehouse: Warehouse, relations: Sequence[Relation]) -> DataFrame
 
     def data_files(folder: dict) -> Iterator[dict]:
         names = (entry.base_name for entry in files.children(folder["uri"]))
-        return (folder | {"uri": files.join(folder["uri"], n)} for n in names if n.endswith(".parquet"))
+        return (
+            folder | {"uri": files.join(folder["uri"], n)} for n in names if n.endswith(".parquet")
+        )
 
     def blocks(file: dict) -> Iterator[dict]:
         with files.open_file(file["uri"]) as source:
             footer = pq.read_metadata(source)
         paths = [footer.schema.column(number).path for number in range(footer.num_columns)]
         for group in map(footer.row_group, range(footer.num_row_groups)):
-            ranges = {name: group.column(paths.index(f"_bbox.{name}")).statistics for name in ENVELOPE}
+            ranges = {
+                name: group.column(paths.index(f"_bbox.{name}")).statistics for name in ENVELOPE
+            }
             envelope = {name: getattr(ranges[name], name[1:]) for name in ENVELOPE}
             yield file | envelope | {"n_rows": group.num_rows}
 
-    stored = [(r.dataset, r.kind, r.name, files.join(warehouse.root, r.folder)) for r in relations if r.folder]
-    located = f"{_RELATION}, uri STRING"
+    stored = [
+        (r.dataset, r.kind, r.name, files.join(warehouse.root, r.folder))
+        for r in relations
+        if r.folder
+    ]
+    located = f"{RELATION_FIELDS}, uri STRING"
     listed = map_files(control_frame(warehouse.spark, stored, located), data_files, located)
     spread = listed.repartition(shuffle_task_count(warehouse.spark), "uri")
-    return map_files(spread, blocks, f"{_RELATION}, n_rows BIGINT, {ENVELOPE_FIELDS}")
+    return map_files(spread, blocks, f"{RELATION_FIELDS}, n_rows BIGINT, {ENVELOPE_FIELDS}")
 
 
 def rectangle_report(warehouse: Warehouse, rectangle: Rectangle) -> DataFrame:
@@ -93,10 +106,16 @@ def rectangle_report(warehouse: Warehouse, rectangle: Rectangle) -> DataFrame:
     found = (
         rows_meeting(warehouse, relations, rectangle)
         .groupBy(*RELATION_KEY)
-        .agg(F.count("*").alias("n_found"), F.sum(F.length(GEOMETRY)).alias("n_bytes"), *joint_envelope())
+        .agg(
+            F.count("*").alias("n_found"),
+            F.sum(F.length(GEOMETRY)).alias("n_bytes"),
+            *joint_envelope(),
+        )
     )
     n_read = F.sum(F.when(envelope_meets(rectangle), F.col("n_rows"))).alias("n_read")
-    costs = row_groups(warehouse, relations).groupBy(*RELATION_KEY).agg(F.sum("n_rows").alias("n_stored"), n_read)
+    costs = row_groups(warehouse, relations).groupBy(*RELATION_KEY).agg(
+        F.sum("n_rows").alias("n_stored"), n_read
+    )
     return (
         warehouse.listing(relations)
         .join(found, list(RELATION_KEY), "left")

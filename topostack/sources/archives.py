@@ -24,7 +24,9 @@ from topostack.frames import map_files
 from topostack.limits import SPLIT_BYTES
 from topostack.session import shuffle_task_count
 from topostack.sources import blobs
-from topostack.sources.store import ORIGIN_COLUMNS, ORIGIN_FIELDS, map_objects, object_blob, open_object
+from topostack.sources.store import (
+    ORIGIN_COLUMNS, ORIGIN_FIELDS, map_objects, object_blob, open_object
+)
 
 UNREADABLE, CORRUPT_MEMBER, UNSAFE_PATH = "unreadable", "corrupt_member", "unsafe_path"
 REPORT_FIELDS = """spec_name STRING, archive_name STRING, status STRING, n_files BIGINT,

@@ -38,4 +38,6 @@ def declared_text(cpg: pa.Array, dbf_head: pa.Array) -> pa.Array:
         encoding = codec_name(declared.decode("utf-8-sig", "replace").strip() or by_header)
         names = (head[at : at + 11].partition(b"\0")[0] for at in range(32, len(head) - 31, 32))
         found.append((encoding, [name.decode(encoding or "ascii", "replace") for name in names]))
-    return pa.array(found, pa.struct({"encoding": pa.string(), "field_names": pa.list_(pa.string())}))
+    return pa.array(
+        found, pa.struct({"encoding": pa.string(), "field_names": pa.list_(pa.string())})
+    )

@@ -113,8 +113,13 @@ class StackedLayers:
             f"WHEN {in_tables([t])} THEN array({', '.join(n)})" for t, n in numbers_of_table.items()
         ]
         # No condition moves past the decoding, so rows that no projection wants go before it.
-        in_any = (f"({test}) AND ({in_tables(tables)})" for test, tables in tables_of_condition.items())
-        in_own = (f"({test}) AND _projection IN ({', '.join(n)})" for test, n in numbers_of_condition.items())
+        in_any = (
+            f"({test}) AND ({in_tables(tables)})" for test, tables in tables_of_condition.items()
+        )
+        in_own = (
+            f"({test}) AND _projection IN ({', '.join(n)})"
+            for test, n in numbers_of_condition.items()
+        )
         return (
             describe(self.rows.where(" OR ".join(in_any)))
             .selectExpr("*", f"explode_outer(CASE {' '.join(own)} END) AS _projection")

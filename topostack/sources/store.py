@@ -128,7 +128,10 @@ def object_blob(found: dict, writer: blobs.BlobWriter) -> dict:
 
 
 def map_objects(
-    selected: DataFrame, work: Callable[[dict], Iterable[dict]], schema: str, writer: blobs.BlobWriter
+    selected: DataFrame,
+    work: Callable[[dict], Iterable[dict]],
+    schema: str,
+    writer: blobs.BlobWriter
 ) -> DataFrame:
     """Run ``work`` on selected objects in the tasks that read them, so no content is shuffled.
 
@@ -137,7 +140,9 @@ def map_objects(
     rest = "substring(object_name, length(source_path) + 1)"
     path = f"IF(startswith({rest}, '/'), substr({rest}, 2), NULL) AS path"
     source = ("uri", "size_bytes") if "uri" in selected.columns else ("content",)
-    return map_files(selected.selectExpr(*ORIGIN_COLUMNS, path, *source), work, schema, writer.flush)
+    return map_files(
+        selected.selectExpr(*ORIGIN_COLUMNS, path, *source), work, schema, writer.flush
+    )
 
 
 def fetch_objects(selected: DataFrame, writer: blobs.BlobWriter) -> DataFrame:

@@ -1,7 +1,7 @@
 """Plain file access by URI, usable inside tasks as well as outside them.
 
-Paths are taken literally, as Hadoop does: nothing is percent-decoded. One without a scheme is on the
-local disk, so a path that Spark uses too goes through :func:`topostack.session.qualified` first.
+Paths are taken literally, as Hadoop does: nothing is percent-decoded. One without a scheme is on
+the local disk, so a path that Spark uses too goes through :func:`topostack.session.qualified`.
 """
 
 from __future__ import annotations

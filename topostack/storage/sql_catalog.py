@@ -15,7 +15,7 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 
 from topostack.functions.names import quoted, sql_text
-from topostack.model import Relation
+from topostack.model import Relation, stored_fields
 from topostack.session import concurrently
 from topostack.storage import files
 from topostack.storage.warehouse import HELPERS, Warehouse
@@ -38,7 +38,9 @@ def sql_name(name: str) -> str:
 def _one_by_one(entries: Sequence[Relation]) -> Iterator[Relation]:
     for entry in entries:
         if len(entry.levels) > _WIDEST_GAP:
-            log.warning("%d empty views from %s on are not registered", len(entry.levels), entry.name)
+            log.warning(
+                "%d empty views from %s on are not registered", len(entry.levels), entry.name
+            )
         else:
             yield from map(entry.at_level, entry.levels) if entry.levels else [entry]
 
@@ -53,16 +55,19 @@ def _by_sql_name(relations: Sequence[Relation]) -> dict[str, Relation]:
 
 
 def _select(warehouse: Warehouse, relation: Relation, helpers: Sequence[str]) -> str:
-    columns = {quoted(field.stored_as): field.data_type for field in relation.fields}
-    columns |= {name: HELPERS[name] for name in helpers}
+    shown = stored_fields((field.name, field.data_type) for field in relation.fields)
+    columns = [(f.stored_as, f.data_type, s.stored_as) for f, s in zip(relation.fields, shown)]
+    columns += [(name, HELPERS[name], name) for name in helpers]
     if relation.folder is None:
-        nulls = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in columns.items())
+        nulls = (f"CAST(NULL AS {data_type}) AS {quoted(name)}" for _, data_type, name in columns)
         return f"SELECT {', '.join(nulls)} WHERE false"
-    folder = files.join(warehouse.root, relation.folder)
-    return f"SELECT {', '.join(columns)} FROM parquet.{quoted(folder)}"
+    selected = ", ".join(f"{quoted(stored)} AS {quoted(name)}" for stored, _, name in columns)
+    return f"SELECT {selected} FROM parquet.{quoted(files.join(warehouse.root, relation.folder))}"
 
 
-def _replace_views(warehouse: Warehouse, dataset: str, database: str, queries: Mapping[str, str]) -> None:
+def _replace_views(
+    warehouse: Warehouse, dataset: str, database: str, queries: Mapping[str, str]
+) -> None:
     spark = warehouse.spark
     location = sql_text(files.join(warehouse.root, dataset, "_databases", database))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {location}")

@@ -58,4 +58,6 @@ def stage_files(tree: DataFrame, folder: str, n_bytes: int = 0) -> DataFrame:
             yield row | {"n_bytes": staged.tell(), "md5": digest}
 
     spread = _targets(tree).repartition(task_count(spark, n_bytes, FILE_BYTES.get(spark)), "target")
-    return map_files(spread, copy, f"{tree.drop('head', 'uri', 'offset').schema.toDDL()}, md5 STRING")
+    return map_files(
+        spread, copy, f"{tree.drop('head', 'uri', 'offset').schema.toDDL()}, md5 STRING"
+    )

@@ -32,6 +32,7 @@ HELPERS = {
     "_record_no": "BIGINT",
 }
 RELATION_KEY = ("dataset", "kind", "name")
+RELATION_FIELDS = "dataset STRING, kind STRING, name STRING"
 
 _LEVELS_PER_ARRAY = 10_000
 
@@ -117,7 +118,9 @@ class Warehouse:
         holding: Mapping[str, object] | None = None,
     ) -> DataFrame:
         """A published table or view by its exact name; see :meth:`rows`."""
-        relation = next(filter(None, (entry.named(name) for entry in self.relations(dataset))), None)
+        relation = next(
+            filter(None, (entry.named(name) for entry in self.relations(dataset))), None
+        )
         if relation is None:
             raise KeyError(f"dataset {dataset} has no table or view {name}")
         return self.rows(relation, meeting, holding)
@@ -151,7 +154,7 @@ class Warehouse:
         owners = control_frame(
             self.spark,
             [(*r.folder.split("/")[-2:], (r.dataset, r.kind, r.name)) for r in stored],
-            "_data STRING, _part STRING, _relation STRUCT<dataset STRING, kind STRING, name STRING>",
+            f"_data STRING, _part STRING, _relation STRUCT<{RELATION_FIELDS}>",
         )
         folders = [files.join(self.root, relation.folder) for relation in stored]
         return (
@@ -192,7 +195,9 @@ class Warehouse:
         last, step = F.coalesce("last_lvl", "lvl"), F.lit(_LEVELS_PER_ARRAY)
         return (
             entries.withColumn("lvl", F.explode_outer(F.sequence("lvl", last, step)))
-            .withColumn("lvl", F.explode_outer(F.sequence("lvl", F.least(last, F.col("lvl") + step - 1))))
+            .withColumn(
+                "lvl", F.explode_outer(F.sequence("lvl", F.least(last, F.col("lvl") + step - 1)))
+            )
             .withColumn("lvl", F.col("lvl").cast("int"))
             .withColumn("name", F.coalesce(level_view_name(F.col("family"), F.col("lvl")), "name"))
             .drop("last_lvl")

@@ -15,13 +15,14 @@ from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from topostack.frames import collect_control, union_all
 from topostack.functions.grid import CURVE, with_curve_key
 from topostack.functions.names import quoted
 from topostack.limits import FILE_BYTES, FILE_ROWS
 from topostack.model import ENVELOPE, GEOMETRY, SOURCE_GEOMETRY, SRID, TABLE, Relation
-from topostack.session import concurrently, task_count
+from topostack.session import concurrently, scratch_folder, task_count
 from topostack.storage import files
 from topostack.storage.warehouse import HELPERS, Warehouse
 
@@ -204,10 +205,36 @@ def placed_targets(
     return [placed(target.relation, written.get(target.part), target.part) for target in targets]
 
 
+def stage_folder(warehouse: Warehouse, layout: Layout | None) -> str:
+    """Where to stage rows for :func:`write_targets`. Without a layout they stay there for good."""
+    if layout is None:
+        return files.join(warehouse.root, "_staged", files.unique_name("data"))
+    return scratch_folder(warehouse.spark, "stage")
+
+
+def _as_staged(stage: Stage, target: Target, warehouse: Warehouse) -> Relation:
+    (folder,) = (base.removeprefix(warehouse.root).lstrip("/") for base in stage.parts_in)
+    column_of = {quoted(name): name for name in StructType.fromDDL(stage.schema).names}
+    pairs = zip(target.relation.fields, target.expressions, strict=True)
+    return replace(
+        target.relation,
+        fields=tuple(replace(field, stored_as=column_of[sql]) for field, sql in pairs),
+        folder=files.join(folder, f"{PART}={target.part}")
+        if target.part in stage.part_rows
+        else None,
+    )
+
+
 def write_targets(
-    stage: Stage, targets: Sequence[Target], warehouse: Warehouse, layout: Layout
+    stage: Stage, targets: Sequence[Target], warehouse: Warehouse, layout: Layout | None
 ) -> list[Relation]:
-    """Write every target into the warehouse. Readers see none of them until they are published."""
+    """Write every target into the warehouse. Readers see none of them until they are published.
+
+    Without a layout nothing is written: the relations read their staged columns, which must have
+    the right types already, until a layout-only run rewrites them.
+    """
+    if layout is None:
+        return [_as_staged(stage, target, warehouse) for target in targets]
     batches = batches_of(stage, targets)
     folders = concurrently(
         warehouse.spark, lambda batch: write_batch(stage, batch, warehouse, layout), batches

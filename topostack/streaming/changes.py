@@ -28,7 +28,9 @@ class LatestState(StreamJob):
         super().__init__(spark, folder)
         schema = f"{_CHANGE}, bronhouder STRING, {LEVEL} INT, bgt_status STRING, {GEOMETRY} BINARY"
         self.latest = self.table("latest", schema, changes.latest_changes)
-        self.invalid = self.table("invalid", SCHEMAS["feature_changes"], lambda rows: rows.distinct())
+        self.invalid = self.table(
+            "invalid", SCHEMAS["feature_changes"], lambda rows: rows.distinct()
+        )
 
     def merge(self, batch: DataFrame, batch_no: int) -> None:
         updates = {
@@ -63,7 +65,9 @@ class LevelCounts(StreamJob):
         if not self.start_counts.has_merged(0):
             places = features.select(*OBJECT_KEY, F.col(LEVEL).alias("lvl")).dropna().distinct()
             self.places.merge(places, 0)
-            per_level = self.places.read().groupBy("layer", "lvl").agg(F.count("*").alias("n_start"))
+            per_level = self.places.read().groupBy("layer", "lvl").agg(
+                F.count("*").alias("n_start")
+            )
             self.start_counts.merge(per_level, 0)
 
     def merge(self, batch: DataFrame, batch_no: int) -> None:
