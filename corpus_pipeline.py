@@ -36,7 +36,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHash fingerprints are two bits apart or less."""
+    """Keep the first document of each group of fingerprints that are at most two bits apart."""
     return drop_near_duplicates(docs)
 
 
