@@ -1 +1 @@
-"""Operators that turn a raw text corpus into training data. Nothing else in the library uses them."""
+"""Operators that turn a raw text corpus into training data. The map code does not use them."""

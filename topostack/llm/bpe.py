@@ -25,7 +25,9 @@ from topostack.llm.chunks import ChunkEncoder, in_worker, share_tokenizer
 from topostack.llm.records import column, unwrap, wrap
 
 _GONE = -1
-_UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+_UNSUPPORTED = (
+    "dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges"
+)
 
 
 def merge_symbols(symbols: list[int], ranks: list[dict[int, int]], merged: list[int]) -> list[int]:
@@ -141,7 +143,9 @@ def _with_vocabulary(
     """A column computed by a method of the vocabulary, which is checked before any task runs."""
     shared = share_tokenizer(rows.sparkSession, path)
     Vocabulary(shared.value)
-    return apply_sliced(lambda part: method(in_worker(Vocabulary, shared), part), return_type, value)
+    return apply_sliced(
+        lambda part: method(in_worker(Vocabulary, shared), part), return_type, value
+    )
 
 
 def encode(docs: DataFrame, path: str, *, text_col: str = "text") -> DataFrame:
@@ -170,4 +174,6 @@ def round_trip(docs: DataFrame, path: str, *, text_col: str = "text") -> DataFra
     """:func:`encode` and then :func:`decode` in one pass: the text as a model will see it."""
     both = "STRUCT<ids: ARRAY<INT>, decoded: STRING>"
     trip = _with_vocabulary(docs, path, Vocabulary.round_trip, both, column(text_col))
-    return unwrap(wrap(docs, trip=trip), {"ids": F.col("trip.ids"), "decoded": F.col("trip.decoded")})
+    return unwrap(
+        wrap(docs, trip=trip), {"ids": F.col("trip.ids"), "decoded": F.col("trip.decoded")}
+    )

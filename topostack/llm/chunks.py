@@ -79,7 +79,9 @@ class ChunkEncoder(ABC):
             for _ in range(len(known) - REMEMBERED_CHUNKS * 3 // 4):
                 known.popitem()
         found = list(map(known.get, chunks))
-        for places in batched([at for at, ids in enumerate(found) if ids is None], _CHUNKS_PER_CALL):
+        for places in batched(
+            [at for at, ids in enumerate(found) if ids is None], _CHUNKS_PER_CALL
+        ):
             encoded = self.encode_chunks([chunks[at].decode(errors="replace") for at in places])
             for at, ids in zip(places, encoded, strict=True):
                 found[at] = array("i", ids).tobytes()

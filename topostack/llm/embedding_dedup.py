@@ -8,6 +8,7 @@ returns a count per vector and just enough links to connect what it found.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -17,11 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topostack.frames import arrow_function
+from topostack.kernels.graphs import lowest_connected
 from topostack.limits import Limit
 from topostack.llm.groups import with_component_id
 from topostack.llm.itq import Quantiser, unit_rows
 from topostack.llm.records import column
-from topostack.operators.components import lowest_connected
 from topostack.operators.joins import balanced_join
 from topostack.session import ship_package, shuffle_task_count
 from topostack.storage.scratch import save, scratch_table
@@ -51,11 +52,14 @@ def _learned_code(sample: DataFrame, width: int, min_cosine: float, recall: floa
     if fitted is None:
         return F.array().cast("ARRAY<INT>")
     centre, planes = map(np.frombuffer, fitted)
-    shared = sample.sparkSession.sparkContext.broadcast(Quantiser(centre, planes.reshape(width, -1)))
+    quantiser = Quantiser(centre, planes.reshape(width, -1))
+    shared = sample.sparkSession.sparkContext.broadcast(quantiser)
 
     @arrow_function("ARRAY<INT>")
     def code(vectors: pa.Array) -> pa.Array:
-        parts = (vectors[at:][:_ROWS_PER_PRODUCT] for at in range(0, len(vectors), _ROWS_PER_PRODUCT))
+        parts = (
+            vectors[at:][:_ROWS_PER_PRODUCT] for at in range(0, len(vectors), _ROWS_PER_PRODUCT)
+        )
         codes = np.vstack([shared.value.substrings(unit_rows(_matrix(p, width))) for p in parts])
         return pa.ListArray.from_arrays(np.arange(0, codes.size + 1, codes.shape[1]), codes.ravel())
 
@@ -63,7 +67,7 @@ def _learned_code(sample: DataFrame, width: int, min_cosine: float, recall: floa
 
 
 def _block_pairs(nodes: DataFrame) -> DataFrame:
-    """``(node, block)`` for each pair of blocks ``(bucket, low, high)`` that a node takes part in."""
+    """``(node, block)`` for each pair of blocks ``(bucket, low, high)`` that a node is in."""
     entries = nodes.select("node", "scope", F.posexplode("code").alias("table_no", "substring"))
     entries = entries.select("node", F.struct("table_no", "scope", "substring").alias("bucket"))
     n_blocks = F.ceil(F.col("n") / BLOCK_VECTORS.get(nodes.sparkSession)).alias("n_blocks")
@@ -81,7 +85,11 @@ def _block_pairs(nodes: DataFrame) -> DataFrame:
         .withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .selectExpr(
-            "node", "block", "bucket", "least(block, other) AS low", "greatest(block, other) AS high"
+            "node",
+            "block",
+            "bucket",
+            "least(block, other) AS low",
+            "greatest(block, other) AS high"
         )
     )
 
@@ -91,7 +99,8 @@ def _rerank(members: pa.Table, min_cosine: float) -> pa.Table:
     node, copies, block = (members[name].to_numpy() for name in ("node", "n_copies", "block"))
     place = members.select(["bucket", "low", "high"]).slice(0, 1).to_pylist()[0]
     vectors, codes = (
-        pc.list_flatten(members[name]).to_numpy().reshape(len(node), -1) for name in ("vector", "code")
+        pc.list_flatten(members[name]).to_numpy().reshape(len(node), -1)
+        for name in ("vector", "code")
     )
     units = unit_rows(vectors.astype(float))
     left, right = np.flatnonzero(block == place["low"]), np.flatnonzero(block == place["high"])
@@ -135,7 +144,7 @@ def near_duplicate_vectors(
     if not (0 < min_cosine < 1 and 0 < recall <= 1):
         raise ValueError("the cosine and the recall must lie between 0 and 1")
     spark, vector = vectors.sparkSession, column(vector_col)
-    is_usable = F.forall(vector, lambda x: F.abs(x) < float("inf")) & F.exists(vector, lambda x: x != 0)
+    is_usable = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
     for name in within:
         is_usable &= column(name).isNotNull()
     scope = F.xxhash64(F.size(vector), *map(column, within))
@@ -153,23 +162,31 @@ def near_duplicate_vectors(
         width=F.max(F.size("vector")),
     )
     ship_package(spark)
-    sample = distinct.rows.selectExpr("content.a AS draw", "vector").orderBy("draw").limit(sample_rows)
+    sample = (
+        distinct.rows.selectExpr("content.a AS draw", "vector").orderBy("draw").limit(sample_rows)
+    )
     code = _learned_code(sample, distinct.totals["width"], min_cosine, recall)
     coded = distinct.rows.withColumns({"node": F.monotonically_increasing_id(), "code": code})
     nodes = scratch_table(coded, "codes")
 
     payload = nodes.narrowed(lambda stored: stored.select("node", "n_copies", "vector", "code"))
-    members = balanced_join(_block_pairs(nodes.rows), payload, ["node"], spread_by=["low"], costly=True)
+    members = balanced_join(
+        _block_pairs(nodes.rows), payload, ["node"], spread_by=["low"], costly=True
+    )
     found = save(
         members.repartition(shuffle_task_count(spark), "bucket", "low", "high")
         .groupBy("bucket", "low", "high")
-        .applyInArrow(lambda pair: _rerank(pair, min_cosine), "node BIGINT, n_links BIGINT, root BIGINT")
+        .applyInArrow(
+            lambda pair: _rerank(pair, min_cosine), "node BIGINT, n_links BIGINT, root BIGINT"
+        )
     ).rows
 
     links = found.selectExpr("root AS a", "node AS b").where("a != b").distinct()
     groups = with_component_id(nodes.rows.select("node", "content", "first_id", "n_copies"), links)
-    counted = groups.join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
-    outcomes = counted.selectExpr("content", "coalesce(n_links, 0) + n_copies - 1 AS n", "component_id")
+    counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    outcomes = groups.join(counts, "node", "left").selectExpr(
+        "content", "coalesce(n_links, 0) + n_copies - 1 AS n", "component_id"
+    )
     component = "coalesce(component_id, vec_id)"
     judged = balanced_join(
         rows.select("vec_id", "content"), save(outcomes), ["content"], "left", spread_by=["vec_id"]

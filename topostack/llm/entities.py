@@ -40,7 +40,7 @@ _WORD_CHARACTER = r"[\p{LC}\d]"
 
 
 class Kind(NamedTuple):
-    """A mention is a ``lead`` and a ``value``. The lead and the value's ``ending`` are not secret."""
+    """A mention is a ``lead`` and a ``value``. The lead and the value's ``ending`` stay."""
 
     name: str
     lead: str
@@ -67,9 +67,13 @@ KINDS = (
     Kind("card", "", r"[2-6]\d{3}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5}"),
     Kind("ssn", "", r"\d{3}-\d{2}-\d{4}"),
     Kind("ipv4", "", _IPV4),
-    Kind("ipv6", "", rf"(?:{_HEXTET}:){{2}}(?:(?:{_HEXTET}:){{5}}{_HEXTET}|(?:{_HEXTET}:){{0,4}}(?::{_HEXTET}){{1,5}})"),
+    Kind("ipv6", "", rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}"),
     Kind("phone", r"(?:\+?1[ .-]?)?", r"(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"),
-    Kind("phone", r"\+(?:\d{1,3}(?!\d)|[17]|\d\d)", rf"(?: ?\(\d{{1,4}}\))?(?:(?! {_IPV4})[ .-]?\d){{7,12}}"),
+    Kind(
+        "phone",
+        r"\+(?:\d{1,3}(?!\d)|[17]|\d\d)",
+        rf"(?: ?\(\d{{1,4}}\))?(?:(?! {_IPV4})[ .-]?\d){{7,12}}",
+    ),
     Kind(PERSON, rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:{_TITLE} |{_GIVEN} ){{1,4}}", _SURNAME),
 )
 
@@ -106,7 +110,7 @@ def with_mentions(docs: DataFrame) -> DataFrame:
 
 
 def with_parts(mentions: DataFrame) -> DataFrame:
-    """Cut each ``mention`` into ``lead``, ``core`` and ``ending``, and add ``kind`` and ``identity``.
+    """Add each ``mention``'s ``kind``, its ``lead``, ``core`` and ``ending``, and its ``identity``.
 
     The identity is the core without case and punctuation, so all spellings of an entity share it.
     Given names count as lead, also where one stands alone or last. A number that looks like a card
@@ -132,5 +136,7 @@ def with_parts(mentions: DataFrame) -> DataFrame:
         mentions.select("*", F.inline(F.array(F.coalesce(*map(parts, readings)))))
         .withColumn("core", F.expr(core))
         .withColumn("identity", F.when(F.col("kind") == "ipv4", F.col("core")).otherwise(folded))
-        .withColumn("kind", F.expr(f"if(kind = 'card' AND {luhn_sum('identity')} % 10 > 0, NULL, kind)"))
+        .withColumn(
+            "kind", F.expr(f"if(kind = 'card' AND {luhn_sum('identity')} % 10 > 0, NULL, kind)")
+        )
     )

@@ -61,7 +61,7 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 
 
 def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
-    """The ``name`` and ``verdict`` of the longest rule that fits, the first of equally long ones."""
+    """The ``name`` and ``verdict`` of the longest rule that fits, the first on a tie."""
     fitting = (
         F.when(
             F.concat(F.lit("."), host).endswith(f".{rule.host}") & path.startswith(rule.path),
@@ -120,19 +120,23 @@ def _passed_down(weight: Column, strength: float) -> Column:
 def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
     """The value that a beta variable exceeds with this probability (Paulson, 1942).
 
-    It is good to about 0.01 for shapes of 1 or more. Below a half the bound errs towards zero.
+    It is good to about 0.01 for shapes of 1 or more. Below a half it errs towards zero, and
+    Cantelli's inequality, which holds for any shape, takes over where that says more.
     """
     z = NormalDist().inv_cdf(confidence)
+    mean = alpha / (alpha + beta)
+    assured = mean - F.sqrt(mean * (1 - mean) / (alpha + beta + 1) * confidence / (1 - confidence))
     beta = F.greatest(beta, F.lit(0.5))
     a, b = 1 / (9 * alpha), 1 / (9 * beta)
     room = (1 - a) ** 2 - z**2 * a
     root = room / ((1 - a) * (1 - b) + z * F.sqrt(a * (1 - b) ** 2 + b * room))
-    return F.when((alpha > 0.5) & (room > 0), 1 - beta / (beta + alpha * root**3)).otherwise(0.0)
+    estimate = F.when((alpha > 0.5) & (room > 0), 1 - beta / (beta + alpha * root**3))
+    return F.greatest(estimate, assured, F.lit(0.0))
 
 
 @dataclass(frozen=True)
 class Reputation:
-    """The posterior ``(mean, weight)`` of all pages, and of each labelled suffix, domain and site."""
+    """The posterior ``(mean, weight)`` overall, and of each labelled suffix, domain and site."""
 
     overall: dict[str, float]
     strengths: dict[str, float]
@@ -152,7 +156,9 @@ class Reputation:
         for parent, level in reversed(list(pairwise(LEVELS))):
             evidence[level] = save(groups).rows
             strengths[level] = _prior_strength(evidence[level], parent)
-            passed_up = (F.sum(_worth(strengths[level]) * F.col(n)).alias(n) for n in ("n", "n_bad"))
+            passed_up = (
+                F.sum(_worth(strengths[level]) * F.col(n)).alias(n) for n in ("n", "n_bad")
+            )
             groups = evidence[level].groupBy(*LEVELS[: LEVELS.index(level)]).agg(*passed_up)
 
         # Two imagined pages, a tenth of them bad, keep the share off 0 and 1 and block nothing.
@@ -233,7 +239,9 @@ def _longest_block(text: Column, escaped: str, separator: str) -> Column:
     """A hash of a text's longest block, without the characters that HTML escapes; null if empty."""
     blocks = F.split(F.regexp_replace(text, escaped, ""), separator)
     longest = F.array_max(
-        F.transform(blocks, lambda block: F.struct(F.octet_length(block).alias("n"), block.alias("text")))
+        F.transform(
+            blocks, lambda block: F.struct(F.octet_length(block).alias("n"), block.alias("text"))
+        )
     )
     return F.nullif(F.xxhash64(F.coalesce(longest["text"], F.lit(""))), F.xxhash64(F.lit("")))
 
@@ -254,6 +262,11 @@ def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataF
     )
     shown = _longest_block(F.col("html"), r"&#?\w+;|[&\"']", r"<[^<>]*>|\n").alias("paragraph")
     matched = balanced_join(
-        pages.select("url", shown), save(votes), ["paragraph"], "left", spread_by=["url"], costly=True
+        pages.select("url", shown),
+        save(votes),
+        ["paragraph"],
+        "left",
+        spread_by=["url"],
+        costly=True
     )
     return scratch_table(matched.select("url", "is_bad"), "outcomes").rows.dropna(subset="is_bad")

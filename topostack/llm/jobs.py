@@ -100,8 +100,12 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_corpus_table(spark, data_dir, "pages")
     labels = read_corpus_table(spark, data_dir, "labels")
     is_bad = F.expr("greatest(quality = 0, toxic = 1) AS is_bad")
-    outcomes = page_outcomes(pages, read_corpus_table(spark, data_dir), labels.select("doc_id", is_bad))
-    return judge_urls(pages.select("page_id", "url"), Reputation.fit(outcomes), URL_RULES).drop("url")
+    outcomes = page_outcomes(
+        pages, read_corpus_table(spark, data_dir), labels.select("doc_id", is_bad)
+    )
+    return (
+        judge_urls(pages.select("page_id", "url"), Reputation.fit(outcomes), URL_RULES).drop("url")
+    )
 
 
 def filter_by_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +122,9 @@ def is_held_out() -> Column:
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language; those held out show how well that works."""
     docs = read_corpus_table(spark, data_dir)
-    predicted = identify_languages(docs.select("doc_id", "text"), LanguageModel.fit(docs.where(~is_held_out())))
+    predicted = identify_languages(
+        docs.select("doc_id", "text"), LanguageModel.fit(docs.where(~is_held_out()))
+    )
     return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
@@ -130,7 +136,9 @@ def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the embeddings of each label that have a cosine of 0.98 or more."""
-    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), within=["label"])
+    return near_duplicate_vectors(
+        read_corpus_table(spark, data_dir, "embeddings"), within=["label"]
+    )
 
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +164,9 @@ def surrogate_key(spark: SparkSession) -> bytes:
     """The key that the session's settings give for surrogates, or else a publicly known one."""
     secret = spark.conf.get(SURROGATE_SECRET, None)
     if not secret:
-        log.warning("%s is not set, so anyone can test guesses against surrogates", SURROGATE_SECRET)
+        log.warning(
+            "%s is not set, so anyone can test guesses against surrogates", SURROGATE_SECRET
+        )
     return (secret or "not secret").encode()
 
 
@@ -164,4 +174,6 @@ def replace_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with surrogates for its personal data and secrets."""
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
     replaced = replace_personal_data(docs, surrogate_key(spark))
-    return replaced.selectExpr("doc_id", "text", "bigint(size(replacements)) AS n_entities", "replacements")
+    return replaced.selectExpr(
+        "doc_id", "text", "bigint(size(replacements)) AS n_entities", "replacements"
+    )

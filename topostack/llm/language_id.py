@@ -85,7 +85,9 @@ def _fit_machine(examples: pa.Table) -> pa.Table:
             step = max(-slope / (values @ values + ridge), -duals[i])
             duals[i] += step
             weights[at] += step * values
-    return pa.table({"machine": examples["machine"][:1], "weights": [weights.astype("<f4").tobytes()]})
+    return pa.table(
+        {"machine": examples["machine"][:1], "weights": [weights.astype("<f4").tobytes()]}
+    )
 
 
 def _contests(families: Sequence[Sequence[str]]) -> Iterator[tuple[Sequence[str], Sequence[str]]]:
@@ -96,7 +98,9 @@ def _contests(families: Sequence[Sequence[str]]) -> Iterator[tuple[Sequence[str]
         yield from (([first], [second]) for first, second in combinations(family, 2))
 
 
-def _sample_passages(labelled: DataFrame, counts: Mapping[str, int], per_language: int) -> DataFrame:
+def _sample_passages(
+    labelled: DataFrame, counts: Mapping[str, int], per_language: int
+) -> DataFrame:
     """``(lang, rank, passage)`` from the ``per_language`` documents with the lowest draws."""
     shares = [(lang, 1.5 * per_language / n) for lang, n in counts.items()]
     share = F.broadcast(control_frame(labelled.sparkSession, shares, "lang STRING, share DOUBLE"))
@@ -187,7 +191,7 @@ class LanguageModel:
         coded = words.dictionary_encode()
         word_no = coded.indices.to_numpy()
         features, per_word = _features(coded.dictionary)
-        # A long text is scaled like the longest training passage, so length alone adds no certainty.
+        # A long text is scaled like the longest training passage, so length adds no certainty.
         n = np.maximum(run_sums(per_word[word_no], n_words), 1)
         scale = np.sqrt(np.minimum(n, LONGEST_NGRAM * _PASSAGE_LENGTHS[-1])) / n
 
@@ -212,19 +216,25 @@ class LanguageModel:
             hardest = wins.min(axis=2)
             winner = ((wins > 0.5).sum(axis=2) + hardest / 2).argmax(axis=1)
             langs[rows] = np.array(family, object)[winner]
-            scores[rows] = _logistic(by_family[number, rows]) * hardest[np.arange(len(rows)), winner]
+            scores[rows] = (
+                _logistic(by_family[number, rows]) * hardest[np.arange(len(rows)), winner]
+            )
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), scores], ["lang", "score"])
 
 
 def _with_prediction(docs: DataFrame, model: LanguageModel, text_col: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
     predicted = measure_sliced(
-        lambda texts: shared.value.predict(texts), "STRUCT<lang: STRING, score: DOUBLE>", column(text_col)
+        lambda texts: shared.value.predict(texts),
+        "STRUCT<lang: STRING, score: DOUBLE>",
+        column(text_col)
     )
     return wrap(docs, predicted=predicted)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, *, text_col: str = "text"
+) -> DataFrame:
     """Add ``lang_pred`` and a ``score`` from 0 to 1, going by the whole text and nothing else.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model saw no
@@ -239,5 +249,7 @@ def keep_identified(
     docs: DataFrame, model: LanguageModel, *, min_score: float = 0.4, text_col: str = "text"
 ) -> DataFrame:
     """The unchanged rows to which :func:`identify_languages` gives a language and this score."""
-    is_identified = (F.col("predicted.lang") != UNDETERMINED) & (F.col("predicted.score") >= min_score)
+    is_identified = (F.col("predicted.lang") != UNDETERMINED) & (
+        F.col("predicted.score") >= min_score
+    )
     return unwrap(_with_prediction(docs, model, text_col).where(is_identified), {})

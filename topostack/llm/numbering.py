@@ -29,7 +29,9 @@ def with_position(rows: DataFrame, group: str, order: Sequence[Column | str]) ->
     stored = scratch_table(in_order, "sorted").rows
     stored = stored.withColumn("_range", F.shiftright("_serial", _ROW_BITS))
 
-    runs = stored.groupBy(group, "_range").agg(F.count("*").alias("n"), F.min("_serial").alias("at"))
+    runs = stored.groupBy(group, "_range").agg(
+        F.count("*").alias("n"), F.min("_serial").alias("at")
+    )
     before = F.sum("n").over(Window.partitionBy(group).orderBy("_range")) - F.col("n")
     shifts = runs.select(group, "_range", (before - F.col("at")).alias("_shift"))
     numbered = stored.join(F.broadcast(shifts), [group, "_range"])

@@ -19,8 +19,8 @@ from topostack.llm.records import column, unwrap, wrap
 from topostack.operators.joins import balanced_join
 from topostack.storage.scratch import save, scratch_table
 
-_PLACEMENT_SCHEMA = """
-    length BIGINT, first BIGINT, stop BIGINT, per_bin BIGINT, first_bin BIGINT, first_offset BIGINT"""
+_PLACEMENT_SCHEMA = """length BIGINT, first BIGINT, stop BIGINT,
+    per_bin BIGINT, first_bin BIGINT, first_offset BIGINT"""
 
 
 class _LibraryEncoder(ChunkEncoder):

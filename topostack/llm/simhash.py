@@ -118,7 +118,9 @@ def close_links(nodes: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame
     if not 0 <= max_distance <= 4:
         raise ValueError("the distance must be from 0 to 4 bits")
     keys_of = arrow_function("ARRAY<BIGINT>")(lambda prints: golay_keys(prints, max_distance))
-    keyed = scratch_table(nodes.select("node", F.explode(keys_of("node")).alias("key")), "keys").rows
+    keyed = scratch_table(
+        nodes.select("node", F.explode(keys_of("node")).alias("key")), "keys"
+    ).rows
     sizes = keyed.groupBy("key").agg((F.count("*") - 1).alias("n_partners")).where("n_partners > 0")
     sharing = save(balanced_join(keyed, save(sizes), ["key"], spread_by=["node"])).rows
 

@@ -68,7 +68,9 @@ def given_name_surrogates(key: bytes) -> dict[str, str]:
 
 
 def _iban_remainder(iban: str) -> str:
-    values = f"transform(split(substr({iban}, 5) || left({iban}, 4), ''), c -> int(conv(c, 36, 10)))"
+    values = (
+        f"transform(split(substr({iban}, 5) || left({iban}, 4), ''), c -> int(conv(c, 36, 10)))"
+    )
     return f"aggregate({values}, 0, (rest, v) -> (rest * if(v > 9, 100, 10) + v) % 97)"
 
 
@@ -94,7 +96,8 @@ def _proposals(entities: DataFrame, key: bytes, attempt: int) -> DataFrame:
     surrogate = f"""CASE kind
         WHEN 'ipv4' THEN {address}
         WHEN 'card' THEN {card} || string({card_check})
-        WHEN 'iban' THEN left(identity, 2) || lpad(string({account_check}), 2, '0') || substr(drawn, 5)
+        WHEN 'iban' THEN left(identity, 2) || lpad(string({account_check}), 2, '0')
+            || substr(drawn, 5)
         ELSE drawn END"""
     seed = keyed_hash(key, F.concat_ws(" ", "kind", F.lit(str(attempt)), "identity"))
     is_hex = (F.col("kind") != PERSON) & F.col("identity").rlike("^[0-9a-f]+$")
@@ -118,17 +121,23 @@ def assign_surrogates(entities: Saved, key: bytes) -> Saved:
         proposals = save(_proposals(waiting.rows, key, attempt))
         place = ["kind", "surrogate"]
         clashes = balanced_join(union_all(taken), proposals, place, "left_semi", spread_by=place)
-        free = proposals.rows.where(~F.col("surrogate").isin(given_names)).join(clashes, place, "left_anti")
-        winners = scratch_table(free.groupBy(*place).agg(F.min("identity").alias("identity")), "surrogates")
+        free = proposals.rows.where(~F.col("surrogate").isin(given_names)).join(
+            clashes, place, "left_anti"
+        )
+        winners = scratch_table(
+            free.groupBy(*place).agg(F.min("identity").alias("identity")), "surrogates"
+        )
         settled.append(winners.rows)
         if winners.n_rows == waiting.n_rows:
             return save(union_all(settled)) if attempt else winners
         taken.append(winners.rows.select(place))
-        waiting = scratch_table(waiting.rows.join(winners.rows, ["kind", "identity"], "left_anti"), "waiting")
+        waiting = scratch_table(
+            waiting.rows.join(winners.rows, ["kind", "identity"], "left_anti"), "waiting"
+        )
 
 
 def _replacement(key: bytes) -> Column:
-    """A mention with other given names, and its surrogate in the case and punctuation of its core."""
+    """A mention with other given names, and its surrogate cased and punctuated like its core."""
     dressed = r"""aggregate(
         split(core, ''),
         named_struct('done', '', 'rest', surrogate),
@@ -177,7 +186,9 @@ def replace_personal_data(
         .agg(F.sort_array(F.collect_list("edit")).alias("edits"))
         .join(found.select("document", "names"), "document")
     )
-    edited = balanced_join(keyed.drop("text"), save(edits), ["document"], "left", spread_by=["document"])
+    edited = balanced_join(
+        keyed.drop("text"), save(edits), ["document"], "left", spread_by=["document"]
+    )
     text = F.col("record")[text_col]
     gaps = F.split(text, mention_pattern(F.col("names")))
     woven = F.zip_with(gaps, "edits.surrogate", lambda gap, new: F.concat_ws("", gap, new))
