@@ -114,7 +114,7 @@ def with_parts(mentions: DataFrame) -> DataFrame:
 
     The identity is the core without case and punctuation, so all spellings of an entity share it.
     Given names count as lead, also where one stands alone or last. A number that looks like a card
-    but has the wrong check digit is no entity, and has a null kind.
+    but has the wrong check digit is no entity and has a null kind, like a secret that is all stars.
     """
     mention = F.col("mention")
 
@@ -131,12 +131,12 @@ def with_parts(mentions: DataFrame) -> DataFrame:
         Kind(PERSON, r"(?:\S+ )*", r"\S+", _GENDERED),
     )
     core = "substr(mention, length(lead) + 1, length(mention) - length(lead) - length(ending))"
+    is_false_card = F.expr(f"kind = 'card' AND {luhn_sum('identity')} % 10 > 0")
+    is_masked = F.expr("kind = 'secret' AND identity = ''")
     folded = F.regexp_replace(F.lower("core"), r"[^\p{L}\p{N}]", "")
     return (
         mentions.select("*", F.inline(F.array(F.coalesce(*map(parts, readings)))))
         .withColumn("core", F.expr(core))
         .withColumn("identity", F.when(F.col("kind") == "ipv4", F.col("core")).otherwise(folded))
-        .withColumn(
-            "kind", F.expr(f"if(kind = 'card' AND {luhn_sum('identity')} % 10 > 0, NULL, kind)")
-        )
+        .withColumn("kind", F.when(~(is_false_card | is_masked), F.col("kind")))
     )

@@ -66,9 +66,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each document in one of 24 shards by its id, and show where a 25th would take it."""
-    sharded = sharding.assign_shards(
-        read_corpus_table(spark, data_dir), sharding.equal_weights(N_SHARDS)
-    )
+    docs = read_corpus_table(spark, data_dir)
+    sharded = sharding.assign_shards(docs, sharding.equal_weights(N_SHARDS))
     text = F.coalesce("text", F.lit(""))
     grown = sharding.rendezvous_shard(F.col("doc_id"), sharding.equal_weights(N_SHARDS + 1))
     return sharded.select(
@@ -97,15 +96,12 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page by the rules, or else by how often its host shows bad documents."""
-    pages = read_corpus_table(spark, data_dir, "pages")
-    labels = read_corpus_table(spark, data_dir, "labels")
-    is_bad = F.expr("greatest(quality = 0, toxic = 1) AS is_bad")
-    outcomes = page_outcomes(
-        pages, read_corpus_table(spark, data_dir), labels.select("doc_id", is_bad)
-    )
-    return (
-        judge_urls(pages.select("page_id", "url"), Reputation.fit(outcomes), URL_RULES).drop("url")
+    pages, docs, labels = (
+        read_corpus_table(spark, data_dir, name) for name in ("pages", "documents", "labels")
     )
+    verdicts = labels.selectExpr("doc_id", "greatest(quality = 0, toxic = 1) AS is_bad")
+    reputation = Reputation.fit(page_outcomes(pages, docs, verdicts))
+    return judge_urls(pages.select("page_id", "url"), reputation, URL_RULES).drop("url")
 
 
 def filter_by_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,9 +118,8 @@ def is_held_out() -> Column:
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language; those held out show how well that works."""
     docs = read_corpus_table(spark, data_dir)
-    predicted = identify_languages(
-        docs.select("doc_id", "text"), LanguageModel.fit(docs.where(~is_held_out()))
-    )
+    model = LanguageModel.fit(docs.where(~is_held_out()))
+    predicted = identify_languages(docs.select("doc_id", "text"), model)
     return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
@@ -136,9 +131,8 @@ def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the embeddings of each label that have a cosine of 0.98 or more."""
-    return near_duplicate_vectors(
-        read_corpus_table(spark, data_dir, "embeddings"), within=["label"]
-    )
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return near_duplicate_vectors(vectors, min_cosine=0.98, within=["label"])
 
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:

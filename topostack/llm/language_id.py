@@ -85,9 +85,8 @@ def _fit_machine(examples: pa.Table) -> pa.Table:
             step = max(-slope / (values @ values + ridge), -duals[i])
             duals[i] += step
             weights[at] += step * values
-    return pa.table(
-        {"machine": examples["machine"][:1], "weights": [weights.astype("<f4").tobytes()]}
-    )
+    packed = weights.astype("<f4").tobytes()
+    return pa.table({"machine": examples["machine"][:1], "weights": [packed]})
 
 
 def _contests(families: Sequence[Sequence[str]]) -> Iterator[tuple[Sequence[str], Sequence[str]]]:
@@ -227,7 +226,7 @@ def _with_prediction(docs: DataFrame, model: LanguageModel, text_col: str) -> Da
     predicted = measure_sliced(
         lambda texts: shared.value.predict(texts),
         "STRUCT<lang: STRING, score: DOUBLE>",
-        column(text_col)
+        column(text_col),
     )
     return wrap(docs, predicted=predicted)
 
@@ -249,7 +248,6 @@ def keep_identified(
     docs: DataFrame, model: LanguageModel, *, min_score: float = 0.4, text_col: str = "text"
 ) -> DataFrame:
     """The unchanged rows to which :func:`identify_languages` gives a language and this score."""
-    is_identified = (F.col("predicted.lang") != UNDETERMINED) & (
-        F.col("predicted.score") >= min_score
-    )
+    lang, score = F.col("predicted.lang"), F.col("predicted.score")
+    is_identified = (lang != UNDETERMINED) & (score >= min_score)
     return unwrap(_with_prediction(docs, model, text_col).where(is_identified), {})

@@ -78,8 +78,10 @@ def _proposals(entities: DataFrame, key: bytes, attempt: int) -> DataFrame:
     """``(kind, identity, surrogate)``: what each entity draws at this attempt."""
     extra = attempt // ATTEMPTS_PER_LENGTH
     classes = " ".join(f"WHEN c RLIKE {sql_text(fits)} THEN '{chars}'" for fits, chars in ALPHABETS)
+    # Neither the area code nor the exchange of a phone number may begin with 0 or 1.
     alphabets = f"""transform(split(identity || repeat(right(identity, 1), {extra}), ''),
-        c -> CASE WHEN is_hex AND c >= 'a' THEN 'abcdef' {classes} END)"""
+        (c, i) -> CASE WHEN is_hex AND c >= 'a' THEN 'abcdef'
+                       WHEN kind = 'phone' AND i IN (0, 3) THEN '23456789' {classes} END)"""
     drawn = f"""array_join(transform({alphabets},
         (chars, i) -> substr(chars, int(pmod(xxhash64(seed, i), length(chars))) + 1, 1)), '')"""
     # An octet keeps its number of digits at first, then may be any, and last more octets are added.
@@ -121,19 +123,16 @@ def assign_surrogates(entities: Saved, key: bytes) -> Saved:
         proposals = save(_proposals(waiting.rows, key, attempt))
         place = ["kind", "surrogate"]
         clashes = balanced_join(union_all(taken), proposals, place, "left_semi", spread_by=place)
-        free = proposals.rows.where(~F.col("surrogate").isin(given_names)).join(
-            clashes, place, "left_anti"
-        )
-        winners = scratch_table(
-            free.groupBy(*place).agg(F.min("identity").alias("identity")), "surrogates"
-        )
+        unused = proposals.rows.join(clashes, place, "left_anti")
+        free = unused.where(~F.col("surrogate").isin(given_names))
+        first_claims = free.groupBy(*place).agg(F.min("identity").alias("identity"))
+        winners = scratch_table(first_claims, "surrogates")
         settled.append(winners.rows)
         if winners.n_rows == waiting.n_rows:
             return save(union_all(settled)) if attempt else winners
         taken.append(winners.rows.select(place))
-        waiting = scratch_table(
-            waiting.rows.join(winners.rows, ["kind", "identity"], "left_anti"), "waiting"
-        )
+        losers = waiting.rows.join(winners.rows, ["kind", "identity"], "left_anti")
+        waiting = scratch_table(losers, "waiting")
 
 
 def _replacement(key: bytes) -> Column:
