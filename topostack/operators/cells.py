@@ -46,10 +46,8 @@ def _halved(
         middle, is_upper = (halves[axis, each] + halves[axis + 2, each]) // 2, each % 2
         halves[axis + 2 * (1 - is_upper), each] = middle + is_upper
         sizes = np.bincount(shapes.vertex_row, minlength=len(row))[both]
-        for begin, end in wkb.chunks(sizes, _VERTICES_AT_ONCE) if len(both) else ():
-            pending.append(
-                (row[both[begin:end]], halves[:, begin:end], shapes.take(both[begin:end]))
-            )
+        parts = (slice(*bounds) for bounds in wkb.chunks(sizes, _VERTICES_AT_ONCE) if len(both))
+        pending += ((row[both[part]], halves[:, part], shapes.take(both[part])) for part in parts)
 
 
 def cut_to_cells(rows: DataFrame) -> DataFrame:
@@ -60,21 +58,16 @@ def cut_to_cells(rows: DataFrame) -> DataFrame:
     a province so costs its vertices once per halving rather than once per cell.
     """
     carried = rows.drop(GEOMETRY, "margin", *TILE_RANGE).schema
+    schema = f"{carried.toDDL()}, tile_x BIGINT, tile_y BIGINT, {GEOMETRY} BINARY"
+    names = [*carried.names, "tile_x", "tile_y", GEOMETRY]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *ranges, side, margin = (
-                batch[name].to_numpy() for name in (*TILE_RANGE, "side", "margin")
-            )
-            for row, cells, parts in _halved(
-                wkb.decode(batch[GEOMETRY]), np.array(ranges), side, margin
-            ):
-                columns = [
-                    *batch.select(carried.names).take(row).columns, *cells, wkb.encode(parts)
-                ]
-                yield pa.record_batch(columns, [*carried.names, "tile_x", "tile_y", GEOMETRY])
+            ranges = np.array([batch[name].to_numpy() for name in TILE_RANGE])
+            sizes = batch["side"].to_numpy(), batch["margin"].to_numpy()
+            for row, cells, parts in _halved(wkb.decode(batch[GEOMETRY]), ranges, *sizes):
+                repeated = batch.select(carried.names).take(row).columns
+                yield pa.record_batch([*repeated, *cells, wkb.encode(parts)], names)
 
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(
-        cut, f"{carried.toDDL()}, tile_x BIGINT, tile_y BIGINT, {GEOMETRY} BINARY"
-    )
+    return rows.mapInArrow(cut, schema)

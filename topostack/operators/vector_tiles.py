@@ -84,12 +84,11 @@ def _tiles_in_parts(drawn: DataFrame) -> DataFrame:
     part_no = F.pmod(F.xxhash64("drawing", "attributes", "row_no"), F.col("n_parts"))
     parts = save(_gathered(drawn, part_no)).rows
     in_order = Window.partitionBy(TILE_KEY).orderBy("part_no")
+    earlier_parts = in_order.rowsBetween(Window.unboundedPreceding, -1)
 
     def before(field: str) -> Column:
         n_distinct = F.size(F.array_distinct(F.flatten("features.attributes")[field]))
-        return (
-            F.sum(n_distinct).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        ).alias(field)
+        return F.sum(n_distinct).over(earlier_parts).alias(field)
 
     starts = parts.select(*_PART_KEY, before("name"), before("value")).fillna(0)
     body = _body("features", "name", "value").alias("body")
@@ -117,15 +116,14 @@ def cut_tiles(features: DataFrame, sides: Sequence[int] = ZOOM_SIDES) -> DataFra
     one come in ``n_parts`` rows, to be put end to end in order of ``part_no``, so that no task has
     to hold a whole city.
     """
-    numbered = _drawn_features(features, sides).withColumn(
-        "row_no", F.monotonically_increasing_id()
-    )
-    drawn = scratch_table(numbered, "drawn").rows
+    row_no = F.monotonically_increasing_id()
+    drawn = scratch_table(
+        _drawn_features(features, sides).withColumn("row_no", row_no), "drawn"
+    ).rows
     n_parts = F.ceil(F.count("*") / TILE_PART_FEATURES.get(features.sparkSession)).alias("n_parts")
     crowded = save(drawn.groupBy(TILE_KEY).agg(n_parts).where("n_parts > 1"))
     if not crowded.n_rows:
         return _whole_tiles(drawn)
     sized = balanced_join(drawn, crowded, TILE_KEY, "left", spread_by=["row_no"])
-    return _whole_tiles(sized.where("n_parts IS NULL")).union(
-        _tiles_in_parts(sized.dropna(subset="n_parts"))
-    )
+    whole, divided = sized.where("n_parts IS NULL"), sized.where("n_parts IS NOT NULL")
+    return _whole_tiles(whole).union(_tiles_in_parts(divided))

@@ -38,13 +38,11 @@ def rows_meeting(
     warehouse: Warehouse, relations: Sequence[Relation], rectangle: Rectangle
 ) -> DataFrame:
     """The rows of all relations whose envelope meets a rectangle; the scans skip the rest."""
-    found = (
-        warehouse.scan_alike(batch).where(envelope_meets(rectangle, "_bbox.")).selectExpr(
-            _common_form(batch[0])
-        )
-        for batch in alike(relations)
-    )
-    return union_all([control_frame(warehouse.spark, [], _FOUND), *found])
+    found = [control_frame(warehouse.spark, [], _FOUND)]
+    for batch in alike(relations):
+        matches = warehouse.scan_alike(batch).where(envelope_meets(rectangle, "_bbox."))
+        found.append(matches.selectExpr(_common_form(batch[0])))
+    return union_all(found)
 
 
 def rows_with_values(
