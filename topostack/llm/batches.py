@@ -33,7 +33,9 @@ def apply_sliced(kernel: Callable[[pa.Array], pa.Array], return_type: str, value
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (kernel(values[part]) for values in batches for part in slices(values))
+        for values in batches:
+            yield from (kernel(values[part]) for part in slices(values))
+            pa.default_memory_pool().release_unused()
 
     ship_package(SparkSession.active())
     # Without this mark the optimizer copies the call into each filter on its result.
@@ -48,15 +50,15 @@ def measure_sliced(
     @arrow_function(return_type)
     def run(texts: pa.Array, *rest: pa.Array) -> pa.Array:
         parts = [kernel(texts[part], *(values[part] for values in rest)) for part in slices(texts)]
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts)
 
     return run(F.make_valid_utf8(text), *others)
 
 
-def dense_codes(values: np.ndarray | pa.Array) -> tuple[np.ndarray, int]:
-    """Number the distinct values from 0: each value's number, and how many there are."""
-    coded = pc.dictionary_encode(values)
-    return coded.indices.to_numpy().astype(np.int64), len(coded.dictionary)
+def dense_codes(values: np.ndarray | pa.Array) -> np.ndarray:
+    """Each value's number among the distinct ones."""
+    return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -67,13 +69,20 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def from_flat_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The inverse of :func:`flat_bytes`."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The runs between ASCII white space of all texts in order, and how many each text has."""
     parts = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts.fill_null("")))
     words, lengths = parts.flatten(), pc.list_value_length(parts).to_numpy()
     # A text without words is split into one empty part.
     is_word = pc.binary_length(words).to_numpy() > 0
-    return words.filter(is_word), lengths * is_word[offsets_of(lengths)[:-1]].astype(np.int64)
+    n_words = lengths * is_word[offsets_of(lengths)[:-1]].astype(np.int64)
+    return words if is_word.all() else words.filter(is_word), n_words
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ discounts of each order and the backoff weights. The model is a table of weights
     p(symbol | context) = share(symbol, context) + backoff(context) * p(symbol | shorter context)
 
 It grows with the corpus. As many of its most frequent entries as a limit allows go to the workers
-as sorted arrays, searched by bisection. N-grams that those cannot settle are joined to the table,
+as arrays sorted by hash. N-grams that those cannot settle are joined to the table,
 so the limit never changes a score.
 """
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
@@ -33,9 +34,16 @@ from topostack.storage.scratch import Saved, save, scratch_table
 RESIDENT_ENTRIES = Limit("spark.topostack.residentNgrams", 4_000_000)
 
 _SHARE, _BACKOFF = 0, 1
+_INDEX_BITS = 21
 # The primes of XXH64, and the seed with which Spark's xxhash64 starts.
 _P1, _P2, _P3, _P4, _P5 = np.array(
-    [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5],
+    [
+        0x9E3779B185EBCA87,
+        0xC2B2AE3D27D4EB4F,
+        0x165667B19E3779F9,
+        0x85EBCA77C2B2AE63,
+        0x27D4EB2F165667C5,
+    ],
     np.uint64,
 )
 _SEED = 42
@@ -59,7 +67,7 @@ def _keys(kind: int, langs: np.ndarray, symbols: list[np.ndarray]) -> Iterator[n
 
 
 def _all_orders(counts: DataFrame, order: int) -> DataFrame:
-    """Add the shorter n-grams. Their ``adjusted`` count is the number of symbols seen before them."""
+    """Add the shorter n-grams. Their ``adjusted`` count is how many symbols precede them."""
     levels = [counts.withColumn("adjusted", F.col("n"))]
     for length in range(order - 1, 0, -1):
         shorter = levels[-1].groupBy("lang", F.slice("gram", 1, length).alias("gram"))
@@ -91,12 +99,22 @@ class SortedWeights:
     weights: np.ndarray
     is_whole: bool
 
+    @cached_property
+    def _starts(self) -> np.ndarray:
+        """Where each value of the keys' leading bits begins; negative ones count from the end."""
+        leading = np.arange(1 << _INDEX_BITS) << 64 - _INDEX_BITS
+        return np.searchsorted(self.keys[:-1], leading).astype(np.int32)
+
     def _find(self, keys: np.ndarray, default: float) -> np.ndarray:
+        """Hashes are spread evenly, so their leading bits lead to within a few places of a key."""
         if not len(self.keys):
             return np.full(len(keys), default)
-        # Searching in order keeps the bisections within the processor's cache.
-        at, in_order = np.empty(len(keys), np.int64), np.argsort(keys)
-        at[in_order] = np.searchsorted(self.keys[:-1], keys[in_order])
+        at = self._starts[keys >> 64 - _INDEX_BITS].astype(np.intp)
+        sought = np.minimum(keys, self.keys[-1])
+        short = np.flatnonzero(self.keys[at] < sought)
+        while len(short):
+            at[short] += 1
+            short = short[self.keys[at[short]] < sought[short]]
         return np.where(self.keys[at] == keys, self.weights[at].astype(float), default)
 
     def score(self, texts: pa.Array, langs: pa.Array) -> pa.StructArray:
@@ -111,9 +129,11 @@ class SortedWeights:
             # The parts of an n-gram are at least as frequent, so with it they are all at hand.
             is_open = (share == 0) & (not self.is_whole)
             log_p += np.bincount(text_no, np.where(is_open, 0, np.log(p))[gram_no], len(texts))
-            open_at = np.flatnonzero(is_open[gram_no])
+            open_at = np.flatnonzero(is_open[gram_no] if is_open.any() else [])
             n_open += np.bincount(text_no[open_at], minlength=len(texts))
-            open_grams.append(np.column_stack([symbols[gram_no[open_at]] for symbols in grams]).ravel())
+            open_grams.append(
+                np.column_stack([symbols[gram_no[open_at]] for symbols in grams]).ravel()
+            )
         flat = np.concatenate(open_grams)
         each = pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, self.ngrams.order), flat)
         unsettled = pa.ListArray.from_arrays(offsets_of(n_open), each)
@@ -143,7 +163,9 @@ class KneserNey:
         whole share to the backoff. Otherwise noise would look likely merely for having been seen
         in the very document that is scored.
         """
-        texts = docs.select(F.xxhash64(column(lang_col)).alias("lang"), column(text_col).alias("text"))
+        texts = docs.select(
+            F.xxhash64(column(lang_col)).alias("lang"), column(text_col).alias("text")
+        )
         counts = scratch_table(ngrams.count(texts), "ngrams").rows
         grams = scratch_table(_all_orders(counts, ngrams.order), "orders").rows
         discounted = balanced_join(
@@ -151,7 +173,8 @@ class KneserNey:
         ).selectExpr(
             f"xxhash64({_SHARE}L, lang, gram) AS key",
             f"xxhash64({_BACKOFF}L, lang, slice(gram, 2, length)) AS context",
-            f"if(n < {int(min_count)}, 0, adjusted - discounts[int(least(adjusted, 3)) - 1]) AS kept",
+            "discounts[int(least(adjusted, 3)) - 1] AS discount",
+            f"if(n < {int(min_count)}, 0, adjusted - discount) AS kept",
             *("adjusted", "n", "length"),
         )
         # The empty context backs off to an even choice among the known symbols and an unknown one.
@@ -164,7 +187,9 @@ class KneserNey:
             ),
             "contexts",
         )
-        shares = balanced_join(discounted.where("kept > 0"), contexts, ["context"], spread_by=["key"])
+        shares = balanced_join(
+            discounted.where("kept > 0"), contexts, ["context"], spread_by=["key"]
+        )
         entries = shares.selectExpr("key", "float(kept / total) AS weight", "n").union(
             contexts.rows.where("backoff < 1").selectExpr("context", "float(backoff)", "n_context")
         )

@@ -55,7 +55,9 @@ class Ngrams:
             points, lengths = code_points(spaced)
             return points.view(np.int32), lengths
         coded = words.dictionary_encode()
-        hashes = np.fromiter(map(xxh64_intdigest, coded.dictionary.cast(pa.binary()).to_pylist()), np.uint64)
+        hashes = np.fromiter(
+            map(xxh64_intdigest, coded.dictionary.cast(pa.binary()).to_pylist()), np.uint64
+        )
         return hashes.view(np.int64)[coded.indices], n_words
 
     def stretches(self, texts: pa.Array, langs: pa.Array) -> Iterator[Stretch]:
@@ -70,7 +72,7 @@ class Ngrams:
             yield self._stretch(span, text_of[start : start + _WINDOW], langs.to_numpy())
 
     def _stretch(self, span: np.ndarray, text_no: np.ndarray, langs: np.ndarray) -> Stretch:
-        """The n-grams that end at the last symbols of a span, which lie in the texts ``text_no``."""
+        """The n-grams that end at a span's last symbols, which lie in the texts ``text_no``."""
         columns = [span[shift : shift + len(text_no)] for shift in reversed(range(self.order))]
         hashes = langs[text_no]
         for symbols in columns:
@@ -99,13 +101,17 @@ class Ngrams:
             held = []
             for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
                 for found in self.stretches(rows["text"], rows["lang"]):
-                    held.append(pa.table([found.langs, *found.grams, np.bincount(found.gram_no)], names))
+                    held.append(
+                        pa.table([found.langs, *found.grams, np.bincount(found.gram_no)], names)
+                    )
                     if sum(map(len, held[1:])) > _HELD_NGRAMS // 2:
                         held = [summed(held)]
                     if len(held[0]) > _HELD_NGRAMS:
                         yield from held.pop(0).to_batches(100_000)
             if held:
                 yield from summed(held).to_batches(100_000)
+            held.clear()
+            pa.default_memory_pool().release_unused()
 
         ship_package(docs.sparkSession)
         return (

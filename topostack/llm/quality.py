@@ -47,26 +47,37 @@ def _repeated_lines(texts: pa.Array) -> np.ndarray:
     lines = pc.split_pattern(texts.fill_null(""), "\n")
     has_word = pc.not_equal(pc.ascii_ltrim_whitespace(lines.flatten()), "")
     text_no = pc.list_parent_indices(lines).filter(has_word).to_numpy()
-    distinct = np.unique(text_no << 32 | dense_codes(lines.flatten().filter(has_word))[0]) >> 32
+    distinct = np.unique(text_no << 32 | dense_codes(lines.flatten().filter(has_word))) >> 32
     return np.bincount(text_no, minlength=len(texts)) - np.bincount(distinct, minlength=len(texts))
 
 
+def _may_repeat(codes: np.ndarray, text_no: np.ndarray) -> np.ndarray:
+    """The texts in which two windows have the same hash; no other can have a repeated window."""
+    hashes = np.zeros(max(len(codes) - REPEAT_WORDS + 1, 0), np.int64)
+    for offset in range(REPEAT_WORDS):
+        hashes = (hashes + codes[offset : offset + len(hashes)]) * 0x2545F4914F6CDD1D
+    in_order = np.sort(text_no[: len(hashes)] << 36 | hashes >> 28 & (1 << 36) - 1)
+    return in_order[1:][in_order[1:] == in_order[:-1]] >> 36
+
+
 def _repeated_words(words: pa.Array, n_words: np.ndarray) -> np.ndarray:
     """Per text, the words inside windows that it has twice or more.
 
     Windows are numbered exactly, by pairing the numbers of shorter ones. Words are numbered per
     text, so a window that runs from one text into the next equals no other.
     """
-    text_no = np.repeat(np.arange(len(n_words)), n_words)
-    codes, width = dense_codes(text_no << 32 | dense_codes(words)[0])[0], 1
+    codes, text_no = dense_codes(words), np.repeat(np.arange(len(n_words)), n_words)
+    is_suspect = np.isin(text_no, _may_repeat(codes, text_no))
+    text_no = text_no[is_suspect]
+    codes, width = dense_codes(text_no << 32 | codes[is_suspect]), 1
     while width < REPEAT_WORDS:
         step = min(width, REPEAT_WORDS - width)
-        codes, width = dense_codes(codes[:-step] << 32 | codes[step:])[0], width + step
+        codes, width = dense_codes(codes[:-step] << 32 | codes[step:]), width + step
     starts = np.flatnonzero(np.bincount(codes)[codes] > 1)
-    is_covered = np.zeros(len(words), bool)
+    is_covered = np.zeros(len(text_no), bool)
     for offset in range(REPEAT_WORDS):
         is_covered[starts + offset] = True
-    return run_sums(is_covered, n_words)
+    return np.bincount(text_no[is_covered], minlength=len(n_words))
 
 
 def _statistics(texts: pa.Array) -> pa.StructArray:
@@ -115,7 +126,7 @@ def judge_quality(
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> DataFrame:
-    """Per row: ``doc_id``, the ``STATISTICS``, ``base_failed``, ``kept``, and its perplexity and band.
+    """Per row: ``doc_id``, the ``STATISTICS``, ``base_failed``, ``kept``, perplexity and band.
 
     A document fails the base rules with under 10 words, as a null or empty one does, or with over
     a fifth of them in repeated five-word windows. Otherwise it is kept if its perplexity lies in
