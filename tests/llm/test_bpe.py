@@ -45,7 +45,7 @@ def test_any_text_is_encoded_and_decoded_as_the_library_does(name, texts):
 
 def test_forgetting_chunks_changes_nothing(monkeypatch):
     own, library = both(jobs.PACKING_VOCABULARY)
-    monkeypatch.setattr(chunks, "REMEMBERED_CHUNKS", 20)
+    monkeypatch.setattr(chunks, "REMEMBERED_BYTES", 500)
     for text in (prose(seed, 100) for seed in range(5)):
         assert own.encode(pa.array([text])).to_pylist() == [library.encode(text).ids]
 

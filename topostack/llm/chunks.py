@@ -5,25 +5,26 @@ from __future__ import annotations
 import json
 import os
 from abc import ABC, abstractmethod
-from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from topostack.llm.batches import flat_bytes
+from topostack.limits import MIB
+from topostack.llm.batches import flat_bytes, from_flat_bytes
 from topostack.storage import files
 
-# Together these bound a worker's memory of earlier chunks to about 150 MB.
-REMEMBERED_CHUNKS = 800_000
-REMEMBERED_CHUNK_BYTES = 32
+# What a worker spends on remembering earlier chunks and their ids.
+REMEMBERED_BYTES = 32 * MIB
 
 _CHUNKS_PER_CALL = 2_000
+_MOST_SEGMENTS = 256
 # The last byte but one of each white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
@@ -49,16 +50,14 @@ def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[stops[(data[stops - 1] | 32) - np.uint8(ord("a")) < 26]] = True
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-    chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-    return chunks, np.searchsorted(cuts, offsets)
+    return from_flat_bytes(data, cuts), np.searchsorted(cuts, offsets)
 
 
 class ChunkEncoder(ABC):
     """Encodes whole texts by putting together the remembered ids of their chunks."""
 
     def __init__(self) -> None:
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.schema({"chunk": pa.binary(), "ids": pa.binary()}).empty_table()
 
     @abstractmethod
     def encode_chunks(self, chunks: list[str]) -> Iterable[list[int]]:
@@ -68,26 +67,30 @@ class ChunkEncoder(ABC):
         """The ids of all texts end to end, and the offsets between texts."""
         chunks, chunk_offsets = split_chunks(texts)
         coded = chunks.dictionary_encode()
-        packed_ids = pa.array(self._look_up(coded.dictionary.to_pylist()), pa.large_binary())
-        data, offsets = flat_bytes(packed_ids.take(coded.indices))
+        data, offsets = flat_bytes(self._look_up(coded.dictionary).take(coded.indices))
         return data.view(np.int32), offsets[chunk_offsets] // 4
 
-    def _look_up(self, chunks: list[bytes]) -> list[bytes]:
-        known = self._known
-        if len(known) > REMEMBERED_CHUNKS:
+    def _packed_ids(self, chunks: pa.Array) -> pa.Array:
+        texts = [chunk.decode(errors="replace") for chunk in chunks.to_numpy(zero_copy_only=False)]
+        ids = pa.array(self.encode_chunks(texts), pa.list_(pa.int32()))
+        return from_flat_bytes(ids.values.to_numpy(), 4 * ids.offsets.to_numpy().astype(np.int64))
+
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct chunks, as bytes."""
+        places = pc.index_in(self._known["chunk"], chunks)
+        met, met_ids = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid())
+        new = np.flatnonzero(np.bincount(met, minlength=len(chunks)) == 0)
+        calls = np.split(new, range(_CHUNKS_PER_CALL, len(new), _CHUNKS_PER_CALL))
+        new_ids = pa.concat_arrays([self._packed_ids(chunks.take(call)) for call in calls])
+
+        if self._known.nbytes > REMEMBERED_BYTES:
             # Common chunks are met early, so the latest arrivals are the ones to forget.
-            for _ in range(len(known) - REMEMBERED_CHUNKS * 3 // 4):
-                known.popitem()
-        found = list(map(known.get, chunks))
-        for places in batched(
-            [at for at, ids in enumerate(found) if ids is None], _CHUNKS_PER_CALL
-        ):
-            encoded = self.encode_chunks([chunks[at].decode(errors="replace") for at in places])
-            for at, ids in zip(places, encoded, strict=True):
-                found[at] = array("i", ids).tobytes()
-                if len(chunks[at]) <= REMEMBERED_CHUNK_BYTES:
-                    known[chunks[at]] = found[at]
-        return found
+            self._known = self._known[: len(self._known) * 3 // 4]
+        learned = pa.table([chunks.take(new), new_ids], self._known.schema.names)
+        self._known = pa.concat_tables([self._known, learned])
+        if self._known["ids"].num_chunks > _MOST_SEGMENTS:
+            self._known = self._known.combine_chunks()
+        return pa.concat_arrays([*met_ids.chunks, new_ids]).take(np.argsort(np.append(met, new)))
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from topostack.frames import collect_control, control_frame
-from topostack.llm.batches import apply_sliced, offsets_of
+from topostack.llm.batches import apply_sliced, from_flat_bytes, offsets_of
 from topostack.llm.bin_plan import placements, plan_bins
 from topostack.llm.chunks import ChunkEncoder, in_worker, share_tokenizer
 from topostack.llm.numbering import with_position
@@ -41,9 +41,8 @@ def _cut(ids: np.ndarray, lengths: np.ndarray, capacity: int) -> pa.ListArray:
     first_pieces = offsets_of(n_pieces)
     piece_lengths = np.full(first_pieces[-1], capacity)
     piece_lengths[first_pieces[:-1]] = lengths - (n_pieces - 1) * capacity
-    buffers = [None, pa.py_buffer(4 * offsets_of(piece_lengths)), pa.py_buffer(ids.astype("<u4"))]
-    pieces = pa.Array.from_buffers(pa.large_binary(), len(piece_lengths), buffers)
-    return pa.ListArray.from_arrays(first_pieces, pieces.cast(pa.binary()))
+    pieces = from_flat_bytes(ids.astype("<u4"), 4 * offsets_of(piece_lengths))
+    return pa.ListArray.from_arrays(first_pieces, pieces)
 
 
 def cut_pieces(
