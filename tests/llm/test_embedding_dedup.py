@@ -10,9 +10,11 @@ import pytest
 from tests.llm.corpus import frame, smallest_reachable, with_clashes, write_corpus
 from tests.support.tables import given_folder, read_rows
 from topostack.llm import jobs
-from topostack.llm.embedding_dedup import BLOCK_VECTORS, near_duplicate_vectors
+from topostack.llm.embedding_dedup import near_duplicate_vectors
 from topostack.llm.itq import Quantiser, learn_rotation, unit_rows
+from topostack.llm.vector_index import BLOCK_VECTORS, block_pairs, with_cores
 from topostack.session import settings
+from topostack.storage.scratch import save
 
 
 def at_cosine(units, cosine, chance):
@@ -46,7 +48,7 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, tmp_path, block_vector
     given = read_rows(given_folder("sf0.001"), "embeddings")
     base, labels = np.array([row["embedding"] for row in given]), [row["label"] for row in given]
     added = [at_cosine(base[:100], cosine, chance) for cosine in (0.985, 0.9799)]
-    cloud = at_cosine(np.repeat(base[:1], 120, axis=0), 0.993, chance)
+    cloud = np.vstack([at_cosine(base[[0] * 60], cosine, chance) for cosine in (0.998, 0.99)])
     vectors = (
         np.vstack([base, *added, cloud, cloud[:30], 7 * base[:20], base[:20]]).astype(np.float32)
     )
@@ -63,6 +65,13 @@ def test_links_and_groups_equal_those_of_all_pairs(spark, tmp_path, block_vector
     assert sorted(result) == [(n, linked[n].sum() - 1, groups[n], groups[n] == n) for n in groups]
 
 
+def test_a_tight_cloud_is_compared_only_with_the_strangers_in_its_bucket(spark):
+    cloud = at_cosine(unit_rows(np.ones((20_000, 8))), 0.999, np.random.default_rng(0))
+    rows = [(n, 0, [7], vector) for n, vector in enumerate([*cloud, np.arange(8.0)])]
+    nodes = frame(spark, rows, "node BIGINT, scope BIGINT, code ARRAY<INT>, vector ARRAY<DOUBLE>")
+    assert block_pairs(with_cores(save(nodes), 0.98).rows).count() < 1.01 * len(rows)
+
+
 def test_unusable_vectors_link_with_nothing(spark, tiny_limits):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]] * 2
     rows = [(100 + n, vector, 1) for n, vector in enumerate(unusable)]

@@ -1,9 +1,9 @@
 """Group vectors that point almost the same way.
 
 Each vector gets a binary code by iterative quantisation. The code's substrings are the keys of as
-many Hamming tables (multi-index hashing; Norouzi, Punjani and Fleet, 2012), and vectors that meet
-in a bucket are reranked by their true cosine. Pairs never leave the task that compares them: it
-returns a count per vector and just enough links to connect what it found.
+many Hamming tables, and vectors that meet in a bucket are reranked by their true cosine. Pairs
+never leave the task that compares them: it returns a count per vector and just enough links to
+connect what it found.
 """
 
 from __future__ import annotations
@@ -19,18 +19,17 @@ from pyspark.sql import functions as F
 
 from topostack.frames import arrow_function
 from topostack.kernels.graphs import lowest_connected
-from topostack.limits import Limit
 from topostack.llm.groups import with_component_id
 from topostack.llm.itq import Quantiser, unit_rows
 from topostack.llm.records import column
+from topostack.llm.vector_index import block_pairs, with_cores
 from topostack.operators.joins import balanced_join
 from topostack.session import ship_package, shuffle_task_count
-from topostack.storage.scratch import save, scratch_table
-
-# A larger bucket is cut into blocks of about this many vectors, compared two blocks at a time.
-BLOCK_VECTORS = Limit("spark.topostack.blockVectors", 512)
+from topostack.storage.scratch import Saved, save, scratch_table
 
 _ROWS_PER_PRODUCT = 1_000
+_BLOCK_PAIR = ("bucket", "low", "high")
+_LINKS = "node BIGINT, n_links BIGINT, root BIGINT"
 
 
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
@@ -66,37 +65,11 @@ def _learned_code(sample: DataFrame, width: int, min_cosine: float, recall: floa
     return code("vector")
 
 
-def _block_pairs(nodes: DataFrame) -> DataFrame:
-    """``(node, block)`` for each pair of blocks ``(bucket, low, high)`` that a node is in."""
-    entries = nodes.select("node", "scope", F.posexplode("code").alias("table_no", "substring"))
-    entries = entries.select("node", F.struct("table_no", "scope", "substring").alias("bucket"))
-    n_blocks = F.ceil(F.col("n") / BLOCK_VECTORS.get(nodes.sparkSession)).alias("n_blocks")
-    # Close vectors meet in many tables. Of buckets with the same members only the first is needed.
-    shared = (
-        entries.groupBy("bucket")
-        .agg(F.count("*").alias("n"), F.min("node"), F.bit_xor(F.xxhash64("node")).alias("members"))
-        .where("n > 1")
-        .groupBy("n", "min(node)", "members")
-        .agg(F.min("bucket").alias("bucket"))
-        .select("bucket", n_blocks)
-    )
-    return (
-        balanced_join(entries, save(shared), ["bucket"], spread_by=["node"])
-        .withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .selectExpr(
-            "node",
-            "block",
-            "bucket",
-            "least(block, other) AS low",
-            "greatest(block, other) AS high"
-        )
-    )
-
-
 def _rerank(members: pa.Table, min_cosine: float) -> pa.Table:
-    """Compare two blocks, or one with itself: per node, its links and a node that they reach."""
-    node, copies, block = (members[name].to_numpy() for name in ("node", "n_copies", "block"))
+    """Compare two blocks: per node, its links to other cores and a node that they reach."""
+    node, core, copies, block = (
+        members[name].to_numpy() for name in ("node", "core", "n_copies", "block")
+    )
     place = members.select(["bucket", "low", "high"]).slice(0, 1).to_pylist()[0]
     vectors, codes = (
         pc.list_flatten(members[name]).to_numpy().reshape(len(node), -1)
@@ -104,7 +77,7 @@ def _rerank(members: pa.Table, min_cosine: float) -> pa.Table:
     )
     units = unit_rows(vectors.astype(float))
     left, right = np.flatnonzero(block == place["low"]), np.flatnonzero(block == place["high"])
-    is_close = units[left] @ units[right].T >= min_cosine
+    is_close = (units[left] @ units[right].T >= min_cosine) & (core[left, None] != core[right])
     a, b = np.nonzero(np.triu(is_close, 1) if place["low"] == place["high"] else is_close)
     a, b = left[a], right[b]
     # A pair counts only in the first table in which it meets.
@@ -116,6 +89,24 @@ def _rerank(members: pa.Table, min_cosine: float) -> pa.Table:
     return pa.table({"node": node, "n_links": n_links, "root": root}).filter(n_links > 0)
 
 
+def _found_links(nodes: Saved, min_cosine: float) -> DataFrame:
+    """``(node, n_links, root)`` rows, whose counts add up to each node's links to other nodes."""
+    payload = nodes.narrowed(lambda rows: rows.select("node", "core", "n_copies", "vector", "code"))
+    members = balanced_join(block_pairs(nodes.rows), payload, ["node"], spread_by=["low", "high"])
+    reranked = (
+        members.repartition(shuffle_task_count(members.sparkSession), *_BLOCK_PAIR)
+        .groupBy(*_BLOCK_PAIR)
+        .applyInArrow(lambda pair: _rerank(pair, min_cosine), _LINKS)
+    )
+    sizes = nodes.rows.groupBy("core").agg(
+        F.sum("n_copies").alias("in_core"), F.max("node").alias("last")
+    )
+    in_cores = balanced_join(
+        nodes.rows, save(sizes.where("last > core")), ["core"], spread_by=["node"]
+    )
+    return reranked.union(in_cores.selectExpr("node", "in_core - n_copies", "core"))
+
+
 def near_duplicate_vectors(
     vectors: DataFrame,
     min_cosine: float = 0.98,
@@ -134,8 +125,8 @@ def near_duplicate_vectors(
     code is fitted to at most ``sample_rows`` distinct vectors, so that it finds the share
     ``recall`` of the pairs right at the threshold; all rows are indexed and no bucket is capped.
 
-    Equal vectors are folded into one before any comparison and always link. Counting the links
-    inside a cloud of unequal ones takes quadratic work, spread over as many tasks.
+    Equal vectors are folded into one, and a tight cloud is linked without comparisons. Only in a
+    cloud about as wide as the threshold does counting take quadratic work, spread over many tasks.
 
     A vector that is null, empty or zero, has a null or non-finite component, or has a null in
     ``within``, links with nothing. A row with a null id links, but names no group and is not kept.
@@ -167,19 +158,8 @@ def near_duplicate_vectors(
     )
     code = _learned_code(sample, distinct.totals["width"], min_cosine, recall)
     coded = distinct.rows.withColumns({"node": F.monotonically_increasing_id(), "code": code})
-    nodes = scratch_table(coded, "codes")
-
-    payload = nodes.narrowed(lambda stored: stored.select("node", "n_copies", "vector", "code"))
-    members = balanced_join(
-        _block_pairs(nodes.rows), payload, ["node"], spread_by=["low"], costly=True
-    )
-    found = save(
-        members.repartition(shuffle_task_count(spark), "bucket", "low", "high")
-        .groupBy("bucket", "low", "high")
-        .applyInArrow(
-            lambda pair: _rerank(pair, min_cosine), "node BIGINT, n_links BIGINT, root BIGINT"
-        )
-    ).rows
+    nodes = with_cores(scratch_table(coded, "codes"), min_cosine)
+    found = save(_found_links(nodes, min_cosine)).rows
 
     links = found.selectExpr("root AS a", "node AS b").where("a != b").distinct()
     groups = with_component_id(nodes.rows.select("node", "content", "first_id", "n_copies"), links)
