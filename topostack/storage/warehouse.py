@@ -8,6 +8,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from topostack.frames import control_frame
 from topostack.functions.geometry import ENVELOPE_FIELDS, envelope_meets, joint_envelope
-from topostack.functions.names import level_view_name, quoted
+from topostack.functions.names import level_view_name, quoted, sql_text
 from topostack.functions.values import equals
 from topostack.model import REJECTS, SRID, TABLE, VIEW, Rectangle, Relation
 from topostack.session import qualified, scratch_folder
@@ -37,20 +38,18 @@ RELATION_FIELDS = "dataset STRING, kind STRING, name STRING"
 _LEVELS_PER_ARRAY = 10_000
 
 
-def _stored_columns(relation: Relation) -> dict[str, str]:
-    return {quoted(field.stored_as): field.data_type for field in relation.fields} | HELPERS
-
-
 def stored_schema(relation: Relation) -> str:
-    return ", ".join(f"{name} {data_type}" for name, data_type in _stored_columns(relation).items())
+    columns = {quoted(field.stored_as): field.data_type for field in relation.fields} | HELPERS
+    return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
 
 
 def alike(relations: Iterable[Relation]) -> list[list[Relation]]:
-    """The relations that have stored rows, in batches of one dataset, kind and schema."""
+    """The relations that have stored rows, in batches of one dataset, kind, schema and write."""
     batches = defaultdict(list)
     for relation in relations:
         if relation.folder is not None:
-            batches[relation.dataset, relation.kind, relation.fields].append(relation)
+            write = posixpath.dirname(relation.folder)
+            batches[relation.dataset, relation.kind, relation.fields, write].append(relation)
     return list(batches.values())
 
 
@@ -148,13 +147,14 @@ class Warehouse:
             *(f"{quoted(field.stored_as)} AS {quoted(field.name)}" for field in relation.fields)
         )
 
-    def _scan(self, relations: Sequence[Relation], columns: dict[str, str]) -> DataFrame:
+    def scan(self, relations: Sequence[Relation], columns: dict[str, str] = HELPERS) -> DataFrame:
+        """Shared columns of many relations in one scan, with ``dataset``, ``kind`` and ``name``."""
         stored = [relation for relation in relations if relation.folder is not None]
         schema = ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
         owners = control_frame(
             self.spark,
-            [(*r.folder.split("/")[-2:], (r.dataset, r.kind, r.name)) for r in stored],
-            f"_data STRING, _part STRING, _relation STRUCT<{RELATION_FIELDS}>",
+            [(*r.folder.split("/")[-2:], r.dataset, r.kind, r.name) for r in stored],
+            f"_data STRING, _part STRING, {RELATION_FIELDS}",
         )
         folders = [files.join(self.root, relation.folder) for relation in stored]
         return (
@@ -169,16 +169,17 @@ class Warehouse:
             .drop("_data", "_part")
         )
 
-    def scan(self, relations: Sequence[Relation], columns: dict[str, str] = HELPERS) -> DataFrame:
-        """Shared columns of many relations in one scan, with ``dataset``, ``kind`` and ``name``."""
-        return self._scan(relations, columns).select(*columns, "_relation.*")
-
     def scan_alike(self, batch: Sequence[Relation]) -> DataFrame:
         """The stored rows of a batch from :func:`alike`, each with the key of its ``_relation``."""
-        if len(batch) > 1:
-            return self._scan(batch, _stored_columns(batch[0]))
-        key = (F.lit(getattr(batch[0], name)).alias(name) for name in RELATION_KEY)
-        return self.stored_rows(batch[0]).withColumn("_relation", F.struct(*key))
+        first, folders = batch[0], [files.join(self.root, relation.folder) for relation in batch]
+        reader = self.spark.read.schema(f"{stored_schema(first)}, _part STRING")
+        rows = reader.option("basePath", posixpath.dirname(folders[0])).parquet(*folders)
+        names = (
+            f"WHEN {sql_text(r.folder.rpartition('=')[2])} THEN {sql_text(r.name)}" for r in batch
+        )
+        key = f"""struct({sql_text(first.dataset)} AS dataset, {sql_text(first.kind)} AS kind,
+                         CASE _part {" ".join(names)} END AS name) AS _relation"""
+        return rows.selectExpr("* EXCEPT (_part)", key)
 
     def listing(self, relations: Sequence[Relation]) -> DataFrame:
         """One row per relation that some catalog entries stand for."""
