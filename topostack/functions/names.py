@@ -50,6 +50,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unquoted(identifier: str) -> str:
+    """The inverse of :func:`quoted`."""
+    return identifier[1:-1].replace("``", "`")
+
+
 def sql_text(value: str) -> str:
     """A Spark SQL string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"

@@ -15,11 +15,10 @@ from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from topostack.frames import collect_control, union_all
 from topostack.functions.grid import CURVE, with_curve_key
-from topostack.functions.names import quoted
+from topostack.functions.names import quoted, unquoted
 from topostack.limits import FILE_BYTES, FILE_ROWS
 from topostack.model import ENVELOPE, GEOMETRY, SOURCE_GEOMETRY, SRID, TABLE, Relation
 from topostack.session import concurrently, scratch_folder, task_count
@@ -213,15 +212,14 @@ def stage_folder(warehouse: Warehouse, layout: Layout | None) -> str:
 
 
 def _as_staged(stage: Stage, target: Target, warehouse: Warehouse) -> Relation:
+    if target.part not in stage.part_rows:
+        return placed(target.relation, None, target.part)
     (folder,) = (base.removeprefix(warehouse.root).lstrip("/") for base in stage.parts_in)
-    column_of = {quoted(name): name for name in StructType.fromDDL(stage.schema).names}
     pairs = zip(target.relation.fields, target.expressions, strict=True)
     return replace(
         target.relation,
-        fields=tuple(replace(field, stored_as=column_of[sql]) for field, sql in pairs),
-        folder=files.join(folder, f"{PART}={target.part}")
-        if target.part in stage.part_rows
-        else None,
+        fields=tuple(replace(field, stored_as=unquoted(sql)) for field, sql in pairs),
+        folder=files.join(folder, f"{PART}={target.part}"),
     )
 
 
