@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
@@ -13,16 +14,22 @@ from pyspark.sql import functions as F
 
 from topostack.frames import arrow_function
 from topostack.limits import MIB
-from topostack.session import ship_package
+from topostack.session import settings, ship_package
 
 SLICE_LENGTH = 2 * MIB
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within this, Spark hands Python a few slices at a time and keeps smaller buffers itself."""
+    return settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": 2 * SLICE_LENGTH})
+
+
 def slices(values: pa.Array) -> Iterator[slice]:
     """Runs of whole texts (or lists) of about ``SLICE_LENGTH`` bytes (or items) together."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     ends = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64)
-    starts = np.flatnonzero(np.diff(ends // SLICE_LENGTH, prepend=-1))
+    total = ends.max(initial=0) + 1
+    starts = np.flatnonzero(np.diff(ends * round(total / SLICE_LENGTH) // total, prepend=-1))
     return (slice(start, stop) for start, stop in pairwise([*starts, len(values)]))
 
 

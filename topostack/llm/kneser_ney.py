@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from topostack.frames import union_all
 from topostack.limits import Limit
-from topostack.llm.batches import measure_sliced, offsets_of
+from topostack.llm.batches import measure_sliced, offsets_of, small_batches
 from topostack.llm.ngrams import START, Ngrams
 from topostack.llm.records import column, unwrap, wrap
 from topostack.operators.joins import balanced_join
@@ -166,7 +166,8 @@ class KneserNey:
         texts = docs.select(
             F.xxhash64(column(lang_col)).alias("lang"), column(text_col).alias("text")
         )
-        counts = scratch_table(ngrams.count(texts), "ngrams").rows
+        with small_batches(docs.sparkSession):
+            counts = scratch_table(ngrams.count(texts), "ngrams").rows
         grams = scratch_table(_all_orders(counts, ngrams.order), "orders").rows
         discounted = balanced_join(
             grams, save(_discounts(grams)), ["lang", "length"], spread_by=["gram"]
@@ -247,7 +248,9 @@ class KneserNey:
         beside = {f"measure_{n}": measure for n, measure in enumerate(measures.values())}
         row = F.monotonically_increasing_id()
         rows = wrap(docs, text_col, lang=lang, found=found, row=row, **beside)
-        rows, log_p = scratch_table(rows, "scores").rows, F.col("found.log_p")
+        with small_batches(docs.sparkSession):
+            rows = scratch_table(rows, "scores").rows
+        log_p = F.col("found.log_p")
         if not resident.is_whole:
             asked = rows.select("row", "lang", F.explode("found.unsettled").alias("gram"))
             answers = save(self._joined_log_p(asked.drop("row").distinct()))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from topostack.frames import collect_control, control_frame
-from topostack.llm.batches import apply_sliced, from_flat_bytes, offsets_of
+from topostack.llm.batches import apply_sliced, from_flat_bytes, offsets_of, small_batches
 from topostack.llm.bin_plan import placements, plan_bins
 from topostack.llm.chunks import ChunkEncoder, in_worker, share_tokenizer
 from topostack.llm.numbering import with_position
@@ -103,7 +103,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         draw=F.xxhash64("doc_id", "piece"),
         row=F.monotonically_increasing_id(),
     )
-    stored = scratch_table(keyed, "pieces").rows
+    with small_batches(spark):
+        stored = scratch_table(keyed, "pieces").rows
     length = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(collect_control(stored.groupBy(length).count(), "lengths"))
     if None in counts:

@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 from topostack.frames import arrow_function
 from topostack.limits import Limit
 from topostack.llm import golay
-from topostack.llm.batches import apply_sliced, offsets_of, split_words
+from topostack.llm.batches import apply_sliced, offsets_of, small_batches, split_words
 from topostack.llm.groups import with_component_id
 from topostack.llm.records import column, document_key, unwrap, wrap
 from topostack.operators.joins import balanced_join
@@ -158,7 +158,8 @@ def near_duplicate_groups(
     out, and no rows give no rows.
     """
     node = fingerprint(column(text_col), shingle_words).alias("node")
-    prints = scratch_table(docs.select(column(id_col).alias("id"), node), "fingerprints").rows
+    with small_batches(docs.sparkSession):
+        prints = scratch_table(docs.select(column(id_col).alias("id"), node), "fingerprints").rows
     groups = save(_fingerprint_groups(prints, max_distance).drop("first_id"))
     grouped = balanced_join(prints, groups, ["node"], spread_by=["id"])
     return grouped.selectExpr("id AS doc_id", "node AS fingerprint", "component_id")
