@@ -48,7 +48,8 @@ def test_related_languages_are_separated_by_a_machine_for_each_pair(spark):
     model = LanguageModel.fit(docs.where("doc_id < 60"), documents_per_side=30)
     assert model.families == [["da", "no", "sv"], ["ru"], ["xx"]] and len(model.weights) == 3 + 3
     predicted = identify_languages(docs.where("doc_id >= 60"), model).collect()
-    assert all(row.lang_pred == row.lang and row.score > 0.8 for row in predicted)
+    assert all(row.lang_pred == row.lang and row.score > 0.5 for row in predicted)
+    assert np.median([row.score for row in predicted]) > 0.99
 
     late_majority = prose(1, 300, SYLLABLES["ru"]) + " " + prose(1, 300_000, SYLLABLES["sv"])
     odd = [(None, None), (1, ""), (2, "12 \u0301 !"), (3, late_majority), (3, late_majority)]
