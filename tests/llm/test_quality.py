@@ -9,11 +9,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.llm.corpus import frame, keeps_clashes, prose, with_clashes, words
+from tests.llm.corpus import ODD_TEXTS, frame, keeps_clashes, prose, with_clashes, words
 from topostack.llm import jobs
 from topostack.llm.kneser_ney import RESIDENT_ENTRIES, KneserNey
 from topostack.llm.ngrams import Ngrams
-from topostack.llm.quality import judge_quality
+from topostack.llm.quality import judge_quality, text_statistics
 from topostack.session import settings
 
 LABELLED = "doc_id BIGINT, text STRING, lang STRING"
@@ -127,6 +127,28 @@ def test_each_language_has_its_own_band_with_two_ends(spark):
     assert too_high == {-1: True, -2: False, -3: True}
 
 
+def test_separators_do_not_disguise_keyword_lists_that_the_model_has_learned(spark):
+    chance = random.Random(0)
+    common, rare = "the of and to in is".split(), prose("rare", 3_000).split()
+
+    def text(joints):
+        return " ".join(f"{chance.choice(rare)} {chance.choice(joints)}" for _ in range(100))
+
+    # Made up for the test: a tenth of the documents are keywords between bars or bullets.
+    rows = [(n, text(common if n % 10 else "|•"), "en") for n in range(200)]
+    docs = frame(spark, rows, LABELLED)
+    judged = judge_quality(docs, KneserNey.fit(docs)).collect()
+    assert not any(row.base_failed for row in judged)
+    assert {row.doc_id for row in judged if not row.kept} == set(range(0, 200, 10))
+
+
+def test_lexical_words_have_a_letter_or_digit(spark):
+    docs = frame(spark, enumerate(ODD_TEXTS))
+    counted = docs.select("doc_id", text_statistics(docs.text).n_lexical_words).collect()
+    expected = [sum(any(map(str.isalnum, word)) for word in words(text)) for text in ODD_TEXTS]
+    assert dict(counted) == dict(enumerate(expected))
+
+
 def test_no_rows(spark):
     docs = frame(spark, [], LABELLED)
     model = KneserNey.fit(docs)

@@ -22,6 +22,7 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WORDS = 5
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_MEASURED = (*STATISTICS, "n_lexical_words")
 
 # Logarithms are rounded to this step, so that quantiles need a bounded histogram and no sort.
 _LOG_STEP = 0.001
@@ -60,13 +61,13 @@ def _may_repeat(codes: np.ndarray, text_no: np.ndarray) -> np.ndarray:
     return in_order[1:][in_order[1:] == in_order[:-1]] >> 36
 
 
-def _repeated_words(words: pa.Array, n_words: np.ndarray) -> np.ndarray:
+def _repeated_words(codes: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     """Per text, the words inside windows that it has twice or more.
 
     Windows are numbered exactly, by pairing the numbers of shorter ones. Words are numbered per
     text, so a window that runs from one text into the next equals no other.
     """
-    codes, text_no = dense_codes(words), np.repeat(np.arange(len(n_words)), n_words)
+    text_no = np.repeat(np.arange(len(n_words)), n_words)
     is_suspect = np.isin(text_no, _may_repeat(codes, text_no))
     text_no = text_no[is_suspect]
     codes, width = dense_codes(text_no << 32 | codes[is_suspect]), 1
@@ -80,8 +81,18 @@ def _repeated_words(words: pa.Array, n_words: np.ndarray) -> np.ndarray:
     return np.bincount(text_no[is_covered], minlength=len(n_words))
 
 
+def _is_lexical(words: pa.Array) -> np.ndarray:
+    """Which words have a letter or digit. Most have nothing else, and need no search."""
+    is_lexical = np.array(pc.utf8_is_alnum(words))
+    mixed = np.flatnonzero(~is_lexical)
+    is_lexical[mixed] = pc.match_substring_regex(words.take(mixed), r"[\pL\pN]")
+    return is_lexical
+
+
 def _statistics(texts: pa.Array) -> pa.StructArray:
     words, n_words = split_words(texts)
+    coded = words.dictionary_encode()
+    codes = coded.indices.to_numpy().astype(np.int64)
     data, offsets = flat_bytes(texts)
     is_symbol = np.isin(np.arange(256), list(SYMBOLS))
     counts = [
@@ -89,14 +100,18 @@ def _statistics(texts: pa.Array) -> pa.StructArray:
         run_sums(pc.utf8_length(words).to_numpy(), n_words),
         np.diff(np.searchsorted(np.flatnonzero(is_symbol[data]), offsets)),
         _repeated_lines(texts),
-        _repeated_words(words, n_words),
+        _repeated_words(codes, n_words),
+        run_sums(_is_lexical(coded.dictionary)[codes], n_words),
     ]
-    return pa.StructArray.from_arrays(counts, STATISTICS)
+    return pa.StructArray.from_arrays(counts, _MEASURED)
 
 
 def text_statistics(text: Column) -> Column:
-    """A struct of ``STATISTICS``, all 0 for null. Words lie between ASCII white space."""
-    fields = ", ".join(f"{name}: BIGINT" for name in STATISTICS)
+    """A struct of ``STATISTICS`` and ``n_lexical_words``, all 0 for null.
+
+    Words lie between ASCII white space, and the lexical ones have a letter or digit.
+    """
+    fields = ", ".join(f"{name}: BIGINT" for name in _MEASURED)
     return measure_sliced(_statistics, f"STRUCT<{fields}>", text)
 
 
@@ -107,7 +122,7 @@ def _language_norms(scored: DataFrame) -> DataFrame:
         return F.exp(F.percentile(F.round(F.log(name) / _LOG_STEP), share) * _LOG_STEP)
 
     return (
-        scored.where("n_words > 0")
+        scored.where("n_lexical_words > 0")
         .groupBy("lang_key")
         .agg(
             quantile("entropy", 0.25).alias("q1"),
@@ -131,7 +146,9 @@ def judge_quality(
     A document fails the base rules with under 10 words, as a null or empty one does, or with over
     a fifth of them in repeated five-word windows. Otherwise it is kept if its perplexity lies in
     its language's band, ends included: too low means boilerplate, too high means noise. Perplexity
-    is per word, the end of the text counting as one, whichever unit the model predicts.
+    is per word with a letter or digit, the end of the text counting as one, whichever unit the
+    model predicts. Bare separators are scored but not counted: they are so easy to predict that
+    they would make a menu or a list of keywords look as likely as prose.
 
     Null is a language of its own, and one that the model has not seen is left to the base rules.
     Null ids and repeated rows all come back, other columns are left out, and no rows give no rows.
@@ -146,7 +163,7 @@ def judge_quality(
         "doc_id",
         "statistics.*",
         "xxhash64(lang) AS lang_key",
-        "-log_probability / (statistics.n_words + 1) AS entropy",
+        "-log_probability / (statistics.n_lexical_words + 1) AS entropy",
     )
     norms = save(_language_norms(scored))
     leeway = F.expr("sqrt(greatest(usual_words / greatest(n_words, 1), 1))")
