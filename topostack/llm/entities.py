@@ -26,17 +26,38 @@ GIVEN_NAMES = {
 }
 ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 
-PERSON = "person"
+PERSON, BIRTH_DATE = "person", "birth_date"
+
+# How a date of birth may be written. One that fits two of these is read by the first.
+DATE_FORMATS = (
+    "yyyy-MM-dd",
+    "dd.MM.yyyy",
+    "MM/dd/yyyy",
+    "dd/MM/yyyy",
+    "d MMMM yyyy",
+    "MMMM d, yyyy",
+)
 
 _TITLE = r"(?:(?:Mrs|Mr|Ms|Dr|Prof|Mme|Sra|Sr)\.?|Frau|Herr|Madame|Monsieur|Señora|Señor)"
 _GIVEN = f"(?:{'|'.join(ALL_GIVEN_NAMES)})"
-_SURNAME = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
+_INTRODUCTION = r"(?:[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo)"
+_NAME = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
+_PARTICLE = r"(?:van(?: de[nr]?)?|von(?: der)?|de(?: la| los|l|s)?|d[aiu]|bin)"
+_NEXT_NAME = rf" (?:\p{{Lu}}\. ){{0,2}}(?:{_PARTICLE} )?(?!{_TITLE} ){_NAME}"
+_FULL_NAME = (
+    rf"(?:{_INTRODUCTION}|(?=\p{{Lu}}\p{{Ll}})(?:{_TITLE}|{_GIVEN}))(?:{_NEXT_NAME}){{1,4}}"
+)
 # Endings of Slavic, Greek and Icelandic surnames that tell the bearer's gender.
 _GENDERED = r"(?<=\p{L}{3})(?:[ое]ва?|ина?|ский|ская|[oe]v[aá]?|sk[ia]|ος|ου|ης|dóttir|sson)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _IPV4 = rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"
 _HEXTET = r"\p{XDigit}{1,4}+"
 _WORD_CHARACTER = r"[\p{LC}\d]"
+_HOUSE_NUMBER = r"\d{1,5}+[A-Za-z]?"
+# Words for a street that follow its name, are joined to its end, and precede it.
+_STREET_AFTER = r"(?:Street|Avenue|Road|Lane|Drive|Boulevard|St|Ave|Rd|Blvd)"
+_STREET_JOINED = r"(?:straße|strasse|gasse|allee|straat|laan|gracht)"
+_STREET_BEFORE = r"(?:[Rr]ue|avenue|boulevard|[Cc]alle|[Aa]venida)"
 
 
 class Kind(NamedTuple):
@@ -48,7 +69,7 @@ class Kind(NamedTuple):
     ending: str = ""
 
 
-# Where two kinds fit the same text, the earlier one wins.
+# All kinds but persons. Where two fit the same text, the earlier one wins.
 KINDS = (
     Kind(
         "email",
@@ -63,18 +84,42 @@ KINDS = (
         r"""[^\s"']{6,4096}""",
     ),
     Kind("access_key", "AKIA|gh[opsu]_|sk-|xox[bp]-", r"[\w-]{16,256}"),
+    Kind("web_token", "eyJ", r"[\w-]{8,1024}+\.[\w-]{8,4096}+\.[\w-]{8,1024}"),
     Kind("iban", "", r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
     Kind("card", "", r"[2-6]\d{3}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5}"),
     Kind("ssn", "", r"\d{3}-\d{2}-\d{4}"),
     Kind("ipv4", "", _IPV4),
     Kind("ipv6", "", rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}"),
+    Kind("mac_address", "", r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}"),
     Kind("phone", r"(?:\+?1[ .-]?)?", r"(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"),
     Kind(
         "phone",
         r"\+(?:\d{1,3}(?!\d)|[17]|\d\d)",
         rf"(?: ?\(\d{{1,4}}\))?(?:(?! {_IPV4})[ .-]?\d){{7,12}}",
     ),
-    Kind(PERSON, rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:{_TITLE} |{_GIVEN} ){{1,4}}", _SURNAME),
+    Kind(
+        BIRTH_DATE,
+        r"(?i:born(?: on)?|date of birth|dob|geboren am|née? le|nacid[oa] el):? ",
+        r"\d{4}-\d\d-\d\d|(?:\d\d[./]\d\d[./]|\d\d? \p{L}{3,9} |\p{L}{3,9} \d\d?, )\d{4}",
+    ),
+    Kind("street", f"{_HOUSE_NUMBER} ", f"(?:{_NAME} ){{1,3}}{_STREET_AFTER}", f" {_STREET_AFTER}"),
+    Kind(
+        "street",
+        "",
+        rf"(?=\p{{Lu}}\p{{Ll}}++ \d)\p{{L}}{{3,30}}{_STREET_JOINED} {_HOUSE_NUMBER}(?![.-]\d)",
+        f"{_STREET_JOINED} {_HOUSE_NUMBER}",
+    ),
+    Kind(
+        "street",
+        f"{_HOUSE_NUMBER},? {_STREET_BEFORE} (?:{_PARTICLE} )?",
+        f"{_NAME}(?: {_NAME})?",
+    ),
+    Kind(
+        "street",
+        f"{_STREET_BEFORE} (?:{_PARTICLE} )?",
+        rf"{_NAME}(?: {_NAME})?,? {_HOUSE_NUMBER}(?![.-]\d)",
+        f",? {_HOUSE_NUMBER}",
+    ),
 )
 
 
@@ -84,25 +129,39 @@ def luhn_sum(digits: str) -> str:
     return f"aggregate({weighted}, 0, (total, d) -> total + if(d > 9, d - 9, d))"
 
 
-def mention_pattern(names: Column | None = None) -> Column:
-    """The regular expression for any mention, and for each of an array of names on its own."""
+def written_date(text: Column) -> Column:
+    """The ``date`` that a text states and the ``format`` that it is in; null if it states none."""
+    readings = ((F.try_to_date(text, form), F.lit(form)) for form in DATE_FORMATS)
+    return F.coalesce(
+        *(
+            F.when(date.isNotNull(), F.struct(date.alias("date"), form.alias("format")))
+            for date, form in readings
+        )
+    )
+
+
+def mention_pattern(names: Column) -> Column:
+    """The regular expression for a mention of any kind, with these patterns for persons."""
     kinds = "|".join(f"(?:{kind.lead})(?:{kind.value})" for kind in KINDS)
-    choices = F.lit(kinds) if names is None else F.concat_ws("|", F.lit(kinds), names)
+    choices = F.concat_ws("|", F.lit(kinds), names)
     return F.concat(F.lit(f"(?<!{_WORD_CHARACTER})(?:"), choices, F.lit(f")(?!{_WORD_CHARACTER})"))
 
 
 def with_mentions(docs: DataFrame) -> DataFrame:
     """The rows whose ``text`` mentions something, with the ``mentions`` in order.
 
-    Once a text has named a person in full, each of those ``names`` is a mention on its own too.
+    A person is recognised by a title, a listed given name or a phrase like "my name is". The words
+    of all such full names are the text's ``names``, and each is a mention wherever it stands.
+    Titles, initials and particles like "van" are no names.
     """
-    person = f"^(?:{KINDS[-1].lead})(?:{KINDS[-1].value})$"
-    full_names = F.array_join(F.filter("found", lambda mention: mention.rlike(person)), " ")
-    words = F.regexp_extract_all(full_names, F.lit(rf"(?<!\S)(?!{_TITLE}(?!\S))\S+"), 0)
+    anything = mention_pattern(F.lit(_FULL_NAME))
+    full_names = F.filter("found", lambda mention: mention.rlike(rf"^{_FULL_NAME}\z"))
+    bare = F.regexp_replace(F.array_join(full_names, "\n"), f"(?m)^({_INTRODUCTION}|{_TITLE}) ", "")
+    words = F.regexp_extract_all(bare, F.lit(_NAME), 0)
     again = F.regexp_extract_all("text", mention_pattern(F.col("names")), 0)
     return (
-        docs.where(F.regexp_like("text", mention_pattern()))
-        .withColumn("found", F.regexp_extract_all("text", mention_pattern(), 0))
+        docs.where(F.regexp_like("text", anything))
+        .withColumn("found", F.regexp_extract_all("text", anything, 0))
         .withColumn("names", F.sort_array(F.array_distinct(words), asc=False))
         .withColumn("mentions", F.when(F.size("names") > 0, again).otherwise(F.col("found")))
         .drop("found")
@@ -113,8 +172,8 @@ def with_parts(mentions: DataFrame) -> DataFrame:
     """Add each ``mention``'s ``kind``, its ``lead``, ``core`` and ``ending``, and its ``identity``.
 
     The identity is the core without case and punctuation, so all spellings of an entity share it.
-    Given names count as lead, also where one stands alone or last. A number that looks like a card
-    but has the wrong check digit is no entity and has a null kind, like a secret that is all stars.
+    A listed given name is all lead. A number that looks like a card but has the wrong check digit
+    is no entity and has a null kind, like a secret that is all stars and a date that cannot be.
     """
     mention = F.col("mention")
 
@@ -125,18 +184,15 @@ def with_parts(mentions: DataFrame) -> DataFrame:
         found = F.struct(F.lit(kind.name).alias("kind"), lead.alias("lead"), ending.alias("ending"))
         return F.when(mention.rlike(rf"^(?:{kind.lead})(?:{kind.value})\z"), found)
 
-    readings = (
-        *KINDS[:-1],
-        Kind(PERSON, rf"(?:\S+ )*{_GIVEN}", ""),
-        Kind(PERSON, r"(?:\S+ )*", r"\S+", _GENDERED),
-    )
+    readings = (*KINDS, Kind(PERSON, _GIVEN, ""), Kind(PERSON, "", _NAME, _GENDERED))
     core = "substr(mention, length(lead) + 1, length(mention) - length(lead) - length(ending))"
     is_false_card = F.expr(f"kind = 'card' AND {luhn_sum('identity')} % 10 > 0")
     is_masked = F.expr("kind = 'secret' AND identity = ''")
+    is_false_date = (F.col("kind") == BIRTH_DATE) & written_date(F.col("core")).isNull()
     folded = F.regexp_replace(F.lower("core"), r"[^\p{L}\p{N}]", "")
     return (
         mentions.select("*", F.inline(F.array(F.coalesce(*map(parts, readings)))))
         .withColumn("core", F.expr(core))
         .withColumn("identity", F.when(F.col("kind") == "ipv4", F.col("core")).otherwise(folded))
-        .withColumn("kind", F.when(~(is_false_card | is_masked), F.col("kind")))
+        .withColumn("kind", F.when(~(is_false_card | is_masked | is_false_date), F.col("kind")))
     )

@@ -18,12 +18,14 @@ from topostack.frames import union_all
 from topostack.functions.names import renamed, sql_text
 from topostack.llm.entities import (
     ALL_GIVEN_NAMES,
+    BIRTH_DATE,
     GIVEN_NAMES,
     PERSON,
     luhn_sum,
     mention_pattern,
     with_mentions,
     with_parts,
+    written_date,
 )
 from topostack.llm.records import column, document_key, unwrap, wrap
 from topostack.operators.joins import balanced_join
@@ -49,6 +51,9 @@ ALPHABETS = (
 # After this many collisions in a row an entity's format is taken to be full, and is lengthened.
 ATTEMPTS_PER_LENGTH = 8
 
+# A date of birth moves within its span of this many days, so an age stays about the same.
+DATE_SPAN_DAYS = 730
+
 
 def keyed_hash(key: bytes, message: Column) -> Column:
     """HMAC-SHA-256 of a text, in hexadecimal."""
@@ -135,8 +140,22 @@ def assign_surrogates(entities: Saved, key: bytes) -> Saved:
         waiting = scratch_table(losers, "waiting")
 
 
+def _other_date(text: Column, key: bytes) -> Column:
+    """A date in the same format. Each span of days is rotated by the key: one to one, none fixed.
+
+    Dates cannot be drawn like other surrogates, since a large corpus leaves no day unused.
+    """
+    written = written_date(text)
+    day = F.unix_date(written["date"])
+    start = day - F.pmod(day, F.lit(DATE_SPAN_DAYS))
+    seed = keyed_hash(key, F.concat_ws(" ", F.lit(BIRTH_DATE), start))
+    turn = 1 + F.pmod(F.xxhash64(seed), F.lit(DATE_SPAN_DAYS - 1))
+    moved = F.date_from_unix_date((start + F.pmod(day + turn, F.lit(DATE_SPAN_DAYS))).cast("int"))
+    return F.call_function("date_format", moved, written["format"])
+
+
 def _replacement(key: bytes) -> Column:
-    """A mention with other given names, and its surrogate cased and punctuated like its core."""
+    """Another given name or date, or else a mention's surrogate, cased and punctuated like it."""
     dressed = r"""aggregate(
         split(core, ''),
         named_struct('done', '', 'rest', surrogate),
@@ -146,10 +165,9 @@ def _replacement(key: bytes) -> Column:
                 'done', s.done || if(c = lower(c), left(s.rest, 1), upper(left(s.rest, 1))),
                 'rest', substr(s.rest, 2)) END,
         s -> s.done || s.rest)"""
-    given = given_name_surrogates(key)
-    lead = F.array_join(F.transform(F.split("lead", " "), lambda word: renamed(word, given)), " ")
-    core = F.expr(f"coalesce(if(kind = 'ipv4', surrogate, {dressed}), core)")
-    return F.concat(lead, core, "ending")
+    drawn = F.expr(f"coalesce(if(kind = 'ipv4', surrogate, {dressed}), core)")
+    core = F.when(F.col("kind") == BIRTH_DATE, _other_date(F.col("core"), key)).otherwise(drawn)
+    return F.concat(renamed(F.col("lead"), given_name_surrogates(key)), core, "ending")
 
 
 def replace_personal_data(
@@ -159,7 +177,8 @@ def replace_personal_data(
 
     :mod:`topostack.llm.entities` lists what is found. Equal entities get one surrogate in all
     documents and spellings, different ones never share one, and none equals a real entity of the
-    corpus, except that given names trade places within their script and gender. The same key and
+    corpus, except that given names trade places within their script and gender, and dates of birth
+    within two years. An address keeps its house number in a made-up street. The same key and
     corpus give the same result. The key is part of the query plan, and the scratch space holds
     what was found, so guard both like the corpus.
 
@@ -174,7 +193,8 @@ def replace_personal_data(
     found = scratch_table(with_mentions(keyed.drop("record")).drop("text"), "found").rows.distinct()
     listed = found.select("document", F.posexplode("mentions").alias("position", "mention"))
     mentions = scratch_table(with_parts(listed), "mentions").rows
-    entities = mentions.select("kind", "identity").dropna().where("identity != ''").distinct()
+    is_drawn = (F.col("kind") != BIRTH_DATE) & (F.col("identity") != "")
+    entities = mentions.where(is_drawn).select("kind", "identity").distinct()
     surrogates = assign_surrogates(scratch_table(entities, "entities"), key)
 
     edit = F.struct("position", "kind", _replacement(key).alias("surrogate"))
