@@ -127,6 +127,18 @@ def test_each_language_has_its_own_band_with_two_ends(spark):
     assert too_high == {-1: True, -2: False, -3: True}
 
 
+def test_a_text_copied_to_a_third_of_its_language_does_not_let_noise_in(spark):
+    chance = random.Random(0)
+    # Made up for the test: keyboard noise, and a text with syllables of its own that is copied.
+    noise = " ".join("".join(chance.choices(string.ascii_lowercase, k=4)) for _ in range(150))
+    copied = prose("copied", 150, "ba ko mi su lo gu pi ve")
+    rows = [(n, prose(n, 150) if n < 150 else copied, "en") for n in range(225)]
+    docs = frame(spark, [*rows, (-1, noise, "en")], LABELLED)
+    kept = dict(judge_quality(docs, KneserNey.fit(docs)).select("doc_id", "kept").collect())
+    assert len(kept) == len(rows) + 1
+    assert not kept[-1] and all(kept[n] for n in range(150))
+
+
 def test_separators_do_not_disguise_keyword_lists_that_the_model_has_learned(spark):
     chance = random.Random(0)
     common, rare = "the of and to in is".split(), prose("rare", 3_000).split()

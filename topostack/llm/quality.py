@@ -116,13 +116,19 @@ def text_statistics(text: Column) -> Column:
 
 
 def _language_norms(scored: DataFrame) -> DataFrame:
-    """Per language, the quartiles of the entropy and the median length of all texts with words."""
+    """Per language, the quartiles of the entropy and the median length of the texts with words.
+
+    Each distinct text counts once. The model learns a much copied text by heart, so its copies
+    would drag a quartile down and open the band to any noise.
+    """
 
     def quantile(name: str, share: float) -> Column:
         return F.exp(F.percentile(F.round(F.log(name) / _LOG_STEP), share) * _LOG_STEP)
 
     return (
         scored.where("n_lexical_words > 0")
+        .groupBy("lang_key", "text_key")
+        .agg(F.min("entropy").alias("entropy"), F.min("n_words").alias("n_words"))
         .groupBy("lang_key")
         .agg(
             quantile("entropy", 0.25).alias("q1"),
@@ -158,9 +164,10 @@ def judge_quality(
         column(text_col).alias("text"),
         column(lang_col).alias("lang"),
     )
-    statistics = text_statistics(F.col("text"))
-    scored = model.with_log_probability(texts, statistics=statistics).selectExpr(
+    measures = {"statistics": text_statistics(F.col("text")), "text_key": F.xxhash64("text")}
+    scored = model.with_log_probability(texts, **measures).selectExpr(
         "doc_id",
+        "text_key",
         "statistics.*",
         "xxhash64(lang) AS lang_key",
         "-log_probability / (statistics.n_lexical_words + 1) AS entropy",
