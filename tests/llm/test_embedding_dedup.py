@@ -42,6 +42,16 @@ def test_pairs_at_the_threshold_meet_in_a_table(width, shift):
     )
 
 
+@pytest.mark.parametrize("width", [384, 768])
+def test_wide_pairs_that_differ_along_the_main_directions_meet_in_a_table(width):
+    chance, spread = np.random.default_rng(width), np.arange(1, width + 1) ** -0.5
+    sample, fresh, other = (unit_rows(chance.normal(size=(4_000, width)) * spread) for _ in "abc")
+    sideways = unit_rows(other - fresh * (other * fresh).sum(axis=1, keepdims=True))
+    partners = 0.98 * fresh + math.sqrt(1 - 0.98**2) * sideways
+    substrings = Quantiser.fit(sample, 0.98, 0.999).substrings
+    assert (substrings(fresh) == substrings(partners)).any(axis=1).mean() > 0.995
+
+
 @pytest.mark.parametrize("block_vectors", [512, 16])
 def test_links_and_groups_equal_those_of_all_pairs(spark, tmp_path, block_vectors):
     chance = np.random.default_rng(1)

@@ -33,6 +33,12 @@ def learn_rotation(centred: np.ndarray, random: np.random.Generator) -> np.ndarr
     return rotation
 
 
+def _turned(units: np.ndarray, towards: np.ndarray, cosine: float) -> np.ndarray:
+    """Each unit vector turned towards a direction, until it has this cosine with what it was."""
+    sideways = unit_rows(towards - units * (towards * units).sum(axis=1, keepdims=True))
+    return unit_rows(cosine * units + math.sqrt(1 - cosine**2) * sideways)
+
+
 @dataclass(frozen=True)
 class Quantiser:
     """A centre, and a column of ``planes`` for each bit of the code."""
@@ -47,6 +53,10 @@ class Quantiser:
         Half of the sample is learned from. Each vector of the other half gets partners at exactly
         ``min_cosine``, and rotations are added until the share ``recall`` of those pairs agree on
         a whole substring. Closer pairs are found more often still.
+
+        That share must hold for two sorts of partner: in any direction, and along the difference
+        of two sample vectors. In a wide space the first sort differs mostly outside the components
+        that the code sees, and so is much easier to find than pairs that vary as the data does.
         """
         random = np.random.default_rng(0)
         training, held_out = sample[::2], sample[len(sample) > 1 :: 2]
@@ -57,15 +67,21 @@ class Quantiser:
 
         probes = held_out[np.arange(_PROBES) % len(held_out)]
         noise = random.normal(size=probes.shape)
-        sideways = unit_rows(noise - probes * (noise * probes).sum(axis=1, keepdims=True))
-        partners = min_cosine * probes + math.sqrt(1 - min_cosine**2) * sideways
-
-        blocks, is_found = [], np.zeros(_PROBES, bool)
+        # A stream of its own, so that the choice of pairs has no bearing on the rotations.
+        (pairing,) = random.spawn(1)
+        one = pairing.integers(len(sample), size=_PROBES)
+        other = (one + pairing.integers(1, max(len(sample), 2), _PROBES)) % len(sample)
+        directions = (noise, sample[one] - sample[other])
+        partners = [_turned(probes, towards, min_cosine) for towards in directions]
+
+        blocks, is_found = [], np.zeros((len(partners), _PROBES), bool)
         n_rotations = math.ceil(_COMPONENTS / components.shape[1])
-        while is_found.mean() < recall and len(blocks) * _COMPONENTS < MAX_TABLES * SUBSTRING_BITS:
+        most_blocks = MAX_TABLES * SUBSTRING_BITS // _COMPONENTS
+        while is_found.mean(axis=1).min() < recall and len(blocks) < most_blocks:
             rotations = [learn_rotation(centred @ components, random) for _ in range(n_rotations)]
             block = cls(centre, (components @ np.hstack(rotations))[:, :_COMPONENTS])
-            is_found |= (block.substrings(probes) == block.substrings(partners)).any(axis=1)
+            theirs = np.stack([block.substrings(turned) for turned in partners])
+            is_found |= (block.substrings(probes) == theirs).any(axis=2)
             blocks.append(block.planes)
         return cls(centre, np.hstack(blocks))
 
