@@ -80,11 +80,11 @@ KINDS = (
     Kind(
         "secret",
         r"""(?i:passw(?:or)?d|pwd|secret|token|(?:api|access|secret)[_-]?key)"""
-        r"""["']? {0,3}(?:= {0,3}["']?|: {0,3}(?:["']|(?=\S{0,64}\d)))""",
-        r"""[^\s"']{6,4096}""",
+        r"""["']? {0,3}(?:= {0,3}["']?|: {0,3}(?:["']|(?=[^\s\d]*+\d)))""",
+        r"""[^\s"']{6,}+""",
     ),
-    Kind("access_key", "AKIA|gh[opsu]_|sk-|xox[bp]-", r"[\w-]{16,256}"),
-    Kind("web_token", "eyJ", r"[\w-]{8,1024}+\.[\w-]{8,4096}+\.[\w-]{8,1024}"),
+    Kind("access_key", "AKIA|gh[opsu]_|sk-|xox[bp]-", r"[\w-]{16,}"),
+    Kind("web_token", "eyJ", r"[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}"),
     Kind("iban", "", r"[A-Z]{2}\d{2} ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
     Kind("card", "", r"[2-6]\d{3}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5}"),
     Kind("ssn", "", r"\d{3}-\d{2}-\d{4}"),

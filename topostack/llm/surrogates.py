@@ -154,18 +154,26 @@ def _other_date(text: Column, key: bytes) -> Column:
     return F.call_function("date_format", moved, written["format"])
 
 
+def _dressed() -> str:
+    """SQL for the ``surrogate`` with the case and punctuation of the ``core``.
+
+    Characters are sorted into place, since appending them one by one takes quadratic time and a
+    secret can have any length. What a lengthened surrogate has over goes to the end.
+    """
+    alphanumeric = sql_text(r"[\p{L}\p{N}]")
+    characters = "transform(split(core, ''), (c, i) -> named_struct('place', i, 'c', c))"
+    staying = f"filter({characters}, x -> x.c NOT RLIKE {alphanumeric})"
+    going = f"filter({characters}, x -> x.c RLIKE {alphanumeric})"
+    n_going = f"regexp_count(core, {alphanumeric})"
+    coming = f"""zip_with({going}, split(left(surrogate, {n_going}), ''),
+        (x, c) -> named_struct('place', x.place, 'c', if(x.c = lower(x.c), c, upper(c))))"""
+    in_place = f"array_join(sort_array(concat({staying}, {coming})).c, '')"
+    return f"{in_place} || substr(surrogate, {n_going} + 1)"
+
+
 def _replacement(key: bytes) -> Column:
     """Another given name or date, or else a mention's surrogate, cased and punctuated like it."""
-    dressed = r"""aggregate(
-        split(core, ''),
-        named_struct('done', '', 'rest', surrogate),
-        (s, c) -> CASE
-            WHEN c NOT RLIKE '[\\p{L}\\p{N}]' THEN named_struct('done', s.done || c, 'rest', s.rest)
-            ELSE named_struct(
-                'done', s.done || if(c = lower(c), left(s.rest, 1), upper(left(s.rest, 1))),
-                'rest', substr(s.rest, 2)) END,
-        s -> s.done || s.rest)"""
-    drawn = F.expr(f"coalesce(if(kind = 'ipv4', surrogate, {dressed}), core)")
+    drawn = F.expr(f"coalesce(if(kind = 'ipv4', surrogate, {_dressed()}), core)")
     core = F.when(F.col("kind") == BIRTH_DATE, _other_date(F.col("core"), key)).otherwise(drawn)
     return F.concat(renamed(F.col("lead"), given_name_surrogates(key)), core, "ending")
 
