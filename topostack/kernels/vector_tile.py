@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,42 @@ _VERSION = 2
 _MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
 
 
+class Texts(NamedTuple):
+    """Texts as their places among the sorted distinct ones, so that they are compared only once."""
+
+    rank: np.ndarray
+    distinct: pa.Array
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Texts:
+        distinct = texts.unique().sort()
+        return cls(pc.index_in(texts, distinct).to_numpy().astype(np.int64), distinct)
+
+
+class Tags(NamedTuple):
+    """The attributes of some features: how many each has, and all their names and values."""
+
+    sizes: np.ndarray
+    names: Texts
+    values: Texts
+
+    @classmethod
+    def of(cls, attributes: pa.Array) -> Tags:
+        texts = map(Texts.of, attributes.flatten().flatten())
+        return cls(attributes.value_lengths().to_numpy(), *texts)
+
+    def take(self, rows: np.ndarray) -> Tags:
+        sizes = self.sizes[rows]
+        own = np.repeat(offsets(self.sizes)[rows], sizes) + ranks(sizes)
+        return Tags(sizes, *(Texts(rank[own], distinct) for rank, distinct in self[1:]))
+
+    def order(self) -> np.ndarray:
+        """Per feature, a number that sorts as its list of attributes does."""
+        packed = (self.names.rank << 32 | self.values.rank).astype(">u8").view(np.uint8)
+        lists = binary_array(packed, 8 * offsets(self.sizes), np.ones(len(self.sizes), bool))
+        return pc.rank(lists).to_numpy()
+
+
 def _clipped(shapes: Shapes, depth: np.ndarray) -> Shapes:
     """Cut along one border (Sutherland-Hodgman), given how far inside it each vertex lies.
 
@@ -94,16 +131,27 @@ def drawing_commands(shapes: Shapes) -> pa.Array:
     )
     after = np.where((kind == POLYGON) & (place == size - 1), _CLOSE_PATH | 1 << 3, -1)
     words = np.column_stack([before, step(shapes.x), step(shapes.y), after])
-    word_row, words = np.repeat(row, (words >= 0).sum(axis=1)), words[words >= 0]
-    commands = _joined(_varints(words), np.bincount(word_row, minlength=len(shapes)))
-    return pc.if_else(in_row > 0, commands, None)
+    n_words = np.bincount(row, 2 + (before >= 0) + (after >= 0), len(shapes)).astype(np.int64)
+    return pc.if_else(in_row > 0, _packed(words[words >= 0], n_words), None)
 
 
 def _varints(numbers: np.ndarray) -> pa.Array:
-    n_bytes = 1 + np.searchsorted(1 << np.arange(7, 63, 7), numbers, side="right")
-    rest = np.repeat(numbers, n_bytes) >> 7 * ranks(n_bytes)
-    data = (rest & 0x7F | (rest > 0x7F) << 7).astype(np.uint8)
-    return binary_array(data, offsets(n_bytes), np.ones(len(numbers), bool))
+    shifts = range(7, int(numbers.max(initial=0)).bit_length(), 7)
+    bounds = offsets(sum((numbers >= 1 << n for n in shifts), np.ones(len(numbers), np.uint8)))
+    data, place, rest = np.empty(bounds[-1], np.uint8), bounds[:-1], numbers
+    while len(rest):
+        goes_on = rest > 0x7F
+        data[place] = rest.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        longer = np.flatnonzero(goes_on)
+        place, rest = place[longer] + 1, rest[longer] >> 7
+    return binary_array(data, bounds, np.ones(len(numbers), bool))
+
+
+def _packed(numbers: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive runs of numbers as varints."""
+    _, bounds, data = _varints(numbers).buffers()
+    bounds = np.frombuffer(bounds, np.int32, len(numbers) + 1)[offsets(sizes)]
+    return binary_array(np.frombuffer(data or b"", np.uint8), bounds, np.ones(len(sizes), bool))
 
 
 def _joined(items: pa.Array, sizes: np.ndarray) -> pa.Array:
@@ -125,29 +173,27 @@ def _nested(field: int, payloads: pa.Array) -> pa.Array:
 
 
 def _dictionaries(
-    texts: pa.Array, tile: np.ndarray, first_no: np.ndarray
-) -> tuple[pa.Array, np.ndarray, pa.Array]:
-    """The distinct texts of each tile, their number per tile, and each text's encoded place."""
-    rank = pc.rank(texts, tiebreaker="dense").to_numpy().astype(np.int64)
-    _, first, place = np.unique(tile << 32 | rank, return_index=True, return_inverse=True)
-    sizes = np.bincount(tile[first], minlength=len(first_no))
-    return texts.take(first), sizes, _varints(place - offsets(sizes)[tile] + first_no[tile])
+    texts: Texts, tile: np.ndarray, first_no: np.ndarray
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct texts of each tile, their number per tile, and each text's place."""
+    pairs, place = np.unique(tile << 32 | texts.rank, return_inverse=True)
+    sizes = np.bincount(pairs >> 32, minlength=len(first_no))
+    own = texts.distinct.take(pairs & 0xFFFFFFFF)
+    return own, sizes, place + (first_no - offsets(sizes)[:-1])[tile]
 
 
-def layer_bodies(features: pa.Array, first_key: pa.Array, first_value: pa.Array) -> pa.Array:
-    """Lists of ``(kind, commands, attributes)`` features as the repeated fields of a layer.
+def encoded_bodies(
+    n_features: np.ndarray, kind: np.ndarray, commands: pa.Array, tags: Tags, firsts: np.ndarray
+) -> pa.Array:
+    """Consecutive runs of features, each as the repeated fields of a layer.
 
-    Keys and values are numbered from those given, so bodies can follow one another in one layer.
+    ``firsts`` has per run the number of its first key, and below that of its first value.
     """
-    kind, commands, attributes = features.flatten().flatten()
-    n_features, n_tags = (lists.value_lengths().to_numpy() for lists in (features, attributes))
-    tag_tile = np.repeat(np.repeat(np.arange(len(features)), n_features), n_tags)
-    (keys, n_keys, key_no), (values, n_values, value_no) = (
-        _dictionaries(texts, tag_tile, first.to_numpy())
-        for texts, first in zip(attributes.flatten().flatten(), (first_key, first_value))
-    )
-    tags = _joined(_message(key_no, value_no), n_tags)
-    feature = _message(_nested(2, tags), _number(3, kind.to_numpy()), _nested(4, commands))
+    tag_tile = np.repeat(np.repeat(np.arange(len(n_features)), n_features), tags.sizes)
+    keys, n_keys, key_no = _dictionaries(tags.names, tag_tile, firsts[0])
+    values, n_values, value_no = _dictionaries(tags.values, tag_tile, firsts[1])
+    pairs = _packed(np.column_stack([key_no, value_no]).ravel(), 2 * tags.sizes)
+    feature = _message(_nested(2, pairs), _number(3, kind), _nested(4, commands))
     return _message(
         _joined(_nested(2, feature), n_features),
         _joined(_nested(3, keys), n_keys),
@@ -155,6 +201,16 @@ def layer_bodies(features: pa.Array, first_key: pa.Array, first_value: pa.Array)
     )
 
 
+def layer_bodies(features: pa.Array, first_key: pa.Array, first_value: pa.Array) -> pa.Array:
+    """Lists of ``(kind, commands, attributes)`` features as the repeated fields of a layer.
+
+    Keys and values are numbered from those given, so bodies can follow one another in one layer.
+    """
+    kind, commands, attributes = features.flatten().flatten()
+    n_features, firsts = features.value_lengths().to_numpy(), np.array([first_key, first_value])
+    return encoded_bodies(n_features, kind.to_numpy(), commands, Tags.of(attributes), firsts)
+
+
 def tile_openings(layers: pa.Array, body_bytes: pa.Array) -> pa.Array:
     """What goes before so many bytes of :func:`layer_bodies` to make a tile of one named layer."""
     version, extent = (np.full(len(layers), number) for number in (_VERSION, EXTENT))

@@ -27,7 +27,7 @@ def _pruned(shapes: wkb.Shapes, box: np.ndarray) -> wkb.Shapes:
     return shapes
 
 
-def _halved(
+def halved(
     shapes: wkb.Shapes, ranges: np.ndarray, side: np.ndarray, margin: np.ndarray
 ) -> Iterator:
     """Row numbers, cells and pruned shapes, by halving each row's range until one cell is left."""
@@ -65,7 +65,7 @@ def cut_to_cells(rows: DataFrame) -> DataFrame:
         for batch in batches:
             ranges = np.array([batch[name].to_numpy() for name in TILE_RANGE])
             sizes = batch["side"].to_numpy(), batch["margin"].to_numpy()
-            for row, cells, parts in _halved(wkb.decode(batch[GEOMETRY]), ranges, *sizes):
+            for row, cells, parts in halved(wkb.decode(batch[GEOMETRY]), ranges, *sizes):
                 repeated = batch.select(carried.names).take(row).columns
                 yield pa.record_batch([*repeated, *cells, wkb.encode(parts)], names)
 

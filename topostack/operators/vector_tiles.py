@@ -1,88 +1,206 @@
-"""Cutting layers into encoded map tiles."""
+"""Cutting layers into encoded map tiles.
+
+Features are dealt to blocks: the largest tiles of their layer that have a bounded load. One task
+draws a block's tile and all the smaller ones inside it, so a feature is moved once rather than once
+per zoom step. A fuller tile is drawn on its own, and in parts if it has very many features.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topostack.frames import arrow_function
-from topostack.functions.grid import tile_range
+from topostack.frames import arrow_function, union_all
+from topostack.functions.grid import explode_tiles, tile_range
 from topostack.kernels import vector_tile, wkb
 from topostack.limits import TILE_PART_FEATURES
 from topostack.model import ENVELOPE, GEOMETRY
-from topostack.operators.cells import cut_to_cells
+from topostack.operators.cells import cut_to_cells, halved
 from topostack.operators.joins import balanced_join
 from topostack.operators.tiles import ZOOM_SIDES
 from topostack.session import shuffle_task_count
-from topostack.storage.scratch import save, scratch_table
+from topostack.storage.scratch import Saved, save, scratch_table
 
 TILE_KEY = ["dataset", "layer", "side_m", "tile_x", "tile_y"]
 
 _PART_KEY = [*TILE_KEY, "part_no"]
+_PARENT_KEY = ["dataset", "layer", "parent_x", "parent_y"]
+_KEY_FIELDS = "dataset STRING, layer STRING, side_m INT, tile_x BIGINT, tile_y BIGINT"
+_TILE_FIELDS = f"{_KEY_FIELDS}, n_features INT, tile BINARY"
+_DRAWN_FIELDS = (
+    f"{_KEY_FIELDS}, kind INT, commands BINARY, attributes ARRAY<STRUCT<name STRING, value STRING>>"
+)
+_MARGIN = vector_tile.BUFFER / vector_tile.EXTENT
 
-
-@arrow_function("STRUCT<kind INT, commands BINARY>")
-def _drawing(geometry: pa.Array, tile_x: pa.Array, tile_y: pa.Array, side: pa.Array) -> pa.Array:
-    tiles = (column.to_numpy() for column in (tile_x, tile_y, side))
-    shapes = vector_tile.fit_to_tiles(wkb.decode(geometry), *tiles)
-    columns = [shapes.kind.astype(np.int32), vector_tile.drawing_commands(shapes)]
-    return pa.StructArray.from_arrays(columns, ["kind", "commands"])
-
+# The load of a feature is the smallest tiles that it spans, once more for every so many bytes.
+_BYTES_PER_LOAD = 256
+# A feature with a greater load is cut up before it is dealt, so that no block gets all of it.
+_UNCUT_LOAD = 256
+_ROWS_PER_TASK = 200_000
 
 _body = arrow_function("BINARY")(vector_tile.layer_bodies)
 _opening = arrow_function("BINARY")(vector_tile.tile_openings)
 
 
-def _drawn_features(features: DataFrame, sides: Sequence[int]) -> DataFrame:
-    """The ``attributes`` and ``drawing`` of each distinct feature in each tile that shows it."""
-    filled = F.filter("attributes", lambda attribute: attribute.value.isNotNull())
+def _drawings(pieces: pa.RecordBatch, sides: Sequence[int]) -> Iterator[pa.RecordBatch]:
+    """Per zoom step, the ``kind`` and ``commands`` of each ``row`` in the tiles of its block."""
+    shapes = wkb.decode(pieces[GEOMETRY])
+    envelope, block, (largest, smallest, cut_for) = (
+        np.array([pieces[name].to_numpy() for name in names])
+        for names in (ENVELOPE, ("tile_x", "tile_y"), ("side_m", "smallest_m", "cut_for"))
+    )
+    for side in sides:
+        rows = np.flatnonzero((smallest <= side) & (side <= largest) & np.isin(cut_for, (0, side)))
+        if not len(rows):
+            continue
+        widened = envelope[:, rows] + side * _MARGIN * np.array([[-1], [-1], [1], [1]])
+        ranges, found = np.floor(widened / side).astype(np.int64), []
+        sizes = np.full(len(rows), side), np.where(cut_for[rows], np.inf, side * _MARGIN)
+        for own, tiles, parts in halved(shapes.take(rows), ranges, *sizes):
+            row, side_m = rows[own], sizes[0][own]
+            commands = vector_tile.drawing_commands(vector_tile.fit_to_tiles(parts, *tiles, side_m))
+            columns = [row, side_m.astype(np.int32), *tiles, parts.kind.astype(np.int32), commands]
+            drawn = pa.record_batch(columns, ["row", *TILE_KEY[2:], "kind", "commands"])
+            in_block = (tiles // (largest[row] // side) == block[:, row]).all(axis=0)
+            found.append(drawn.filter(pc.and_(in_block, commands.is_valid())))
+        if any(map(len, found)):
+            yield pa.concat_batches(found)
+
+
+def _draw_features(
+    sides: Sequence[int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for pieces in batches:
+        for drawn in _drawings(pieces, sides):
+            *names, attributes = pieces.select([*TILE_KEY[:2], "attributes"]).take(drawn["row"])
+            columns = [*names, *drawn.drop_columns("row").columns, attributes]
+            yield pa.record_batch(columns, [*TILE_KEY, "kind", "commands", "attributes"])
+
+
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches in order of ``block_no``, cut anew so that none ends within a block."""
+    pending = []
+    for batch in batches:
+        block_no = batch["block_no"].to_numpy()
+        last_start = int(np.searchsorted(block_no, block_no[-1]))
+        if pending and pending[-1]["block_no"][-1].as_py() != block_no[-1]:
+            yield pa.concat_batches([*pending, batch[:last_start]])
+            pending, batch = [], batch[last_start:]
+        pending.append(batch)
+    if pending:
+        yield pa.concat_batches(pending)
+
+
+def _draw_blocks(
+    sides: Sequence[int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for pieces in _whole_blocks(batches):
+        tags = vector_tile.Tags.of(pieces["attributes"])
+        dataset, layer = (vector_tile.Texts.of(pieces[name]).rank for name in TILE_KEY[:2])
+        numbers = {"layer_no": dataset << 32 | layer, "tags_no": tags.order()}
+        order = ["layer_no", "tile_x", "tile_y", "kind", "commands", "tags_no"]
+        for drawn in _drawings(pieces, sides):
+            for name, per_row in numbers.items():
+                drawn = drawn.append_column(name, pc.take(per_row, drawn["row"]))
+            drawn = drawn.sort_by([(name, "ascending") for name in order])
+            row, kind, *place = (drawn[name].to_numpy() for name in ("row", "kind", *order[:3]))
+            first = np.flatnonzero(np.diff(place, prepend=-1).any(axis=0))
+            sizes, zeros = np.diff(first, append=len(row)), np.zeros((2, len(first)), np.int64)
+            body = vector_tile.encoded_bodies(sizes, kind, drawn["commands"], tags.take(row), zeros)
+            names = pieces.select(TILE_KEY[:2]).take(row[first])
+            opening = vector_tile.tile_openings(names["layer"], pc.binary_length(body))
+            key = [*names.columns, *drawn.select(TILE_KEY[2:]).take(first).columns]
+            content = [sizes.astype(np.int32), pc.binary_join_element_wise(opening, body, b"")]
+            yield pa.record_batch(key + content, [*TILE_KEY, "n_features", "tile"])
+
+
+def _pieces(features: DataFrame, sides: Sequence[int]) -> tuple[DataFrame, int]:
+    """The rows to deal, each with its ``load``, and about how many they are.
+
+    A small feature is one row for all zoom steps, with ``cut_for`` 0. A large one is a row per
+    tile, with that tile's side as ``cut_for`` and its centre as envelope.
+    """
+    bulk = 1 + F.floor(F.length(GEOMETRY) / _BYTES_PER_LOAD)
+    west, south, east, north = (n.cast("double") for n in tile_range(min(sides)).values())
+    weighed = features.withColumn("load", (east - west + 1) * (north - south + 1) * bulk)
     side = F.col("side")
-    margin = side * vector_tile.BUFFER / vector_tile.EXTENT
-    zoomed = (
-        features.dropna(subset=[GEOMETRY])
-        .select("dataset", "layer", filled.alias("attributes"), GEOMETRY, *ENVELOPE)
-        .distinct()
-        .repartition(shuffle_task_count(features.sparkSession), GEOMETRY, "attributes")
+    large = (
+        weighed.where(F.col("load") > _UNCUT_LOAD)
         .withColumn("side", F.explode(F.lit(list(sides))))
-        .withColumns(tile_range(side, margin) | {"margin": margin})
+        .repartition(shuffle_task_count(features.sparkSession), *ENVELOPE, "attributes", "side")
+        .withColumns(tile_range(side, side * _MARGIN) | {"margin": side * _MARGIN})
     )
-    return (
-        cut_to_cells(zoomed.drop(*ENVELOPE))
-        .withColumnRenamed("side", "side_m")
-        .select(
-            *TILE_KEY,
-            "attributes",
-            _drawing(GEOMETRY, "tile_x", "tile_y", "side_m").alias("drawing"),
+    centre = {name: (F.col(f"tile_{name[0]}") + 0.5) * side for name in ENVELOPE}
+    cut = cut_to_cells(large.drop(*ENVELOPE)).withColumns(centre | {"load": bulk, "cut_for": side})
+    small = weighed.where(F.col("load") <= _UNCUT_LOAD).withColumn("cut_for", F.lit(0))
+    stored = scratch_table(cut.select(small.columns), "pieces")
+    return small.union(stored.rows), stored.n_rows
+
+
+def _dealt(pieces: DataFrame, sides: Sequence[int]) -> Iterator[tuple[DataFrame, int]]:
+    """Per side of block, largest first: the pieces in each block, and how many ``is_crowded``.
+
+    A block is a :data:`TILE_KEY` with the tiles inside it down to side ``smallest_m``.
+    """
+    limit, parents = TILE_PART_FEATURES.get(pieces.sparkSession), None
+    for step, side in enumerate(sides):
+        ranges = tile_range(side, side * _MARGIN) | {"side_m": F.lit(side)}
+        spans = explode_tiles(pieces.where(F.col("cut_for") <= side).withColumns(ranges))
+        if parents:
+            ratio = sides[step - 1] // side
+            above = {f"parent_{axis}": F.floor(F.col(f"tile_{axis}") / ratio) for axis in "xy"}
+            spans = balanced_join(
+                spans.withColumns(above), parents, _PARENT_KEY, "left_semi", spread_by=ENVELOPE
+            ).drop(*above)
+        is_crowded = F.count_if(F.col("cut_for").isin(0, side)) > limit
+        split = save(
+            spans.groupBy(TILE_KEY)
+            .agg((F.sum("load") > limit).alias("is_split"), is_crowded.alias("is_crowded"))
+            .where("is_split"),
+            n_crowded=F.count_if("is_crowded"),
+        )
+        judged = balanced_join(spans, split, TILE_KEY, "left", spread_by=ENVELOPE)
+        smallest = F.when(F.col("is_split"), side).otherwise(sides[-1])
+        yield judged.withColumn("smallest_m", smallest), split.totals["n_crowded"]
+        if not split.n_rows:
+            return
+        parents = split.narrowed(
+            lambda tiles: tiles.select("dataset", "layer", "tile_x", "tile_y").toDF(*_PARENT_KEY)
         )
-        .where(F.col("drawing.commands").isNotNull())
-    )
 
 
-def _gathered(drawn: DataFrame, part_no: Column) -> DataFrame:
+def _gathered(drawn: DataFrame, key: Sequence[str], n_tasks: int) -> DataFrame:
+    features = F.collect_list(F.struct("kind", "commands", "attributes"))
     return (
-        drawn.withColumn("part_no", part_no.cast("int"))
-        .repartition(shuffle_task_count(drawn.sparkSession), *_PART_KEY)
-        .groupBy(_PART_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("drawing.*", "attributes"))).alias("features"))
+        drawn.repartition(n_tasks, *key)
+        .groupBy(*key)
+        .agg(F.sort_array(features).alias("features"))
         .withColumn("n_features", F.size("features"))
     )
 
 
-def _whole_tiles(drawn: DataFrame) -> DataFrame:
-    bodies = _gathered(drawn, F.lit(0)).withColumn("body", _body("features", F.lit(0), F.lit(0)))
+def _in_one_part(tiles: DataFrame) -> DataFrame:
+    return tiles.selectExpr(*TILE_KEY, "0 AS part_no", "1 AS n_parts", "n_features", "tile")
+
+
+def _whole_tiles(drawn: DataFrame, n_tasks: int) -> DataFrame:
+    body = _body("features", F.lit(0), F.lit(0))
     tile = F.concat(_opening("layer", F.length("body")), "body")
-    return bodies.select(*_PART_KEY, F.lit(1).alias("n_parts"), "n_features", tile.alias("tile"))
+    bodies = _gathered(drawn, TILE_KEY, n_tasks).withColumn("body", body)
+    return _in_one_part(bodies.withColumn("tile", tile))
 
 
-def _tiles_in_parts(drawn: DataFrame) -> DataFrame:
+def _tiles_in_parts(drawn: DataFrame, n_tasks: int) -> DataFrame:
     """Each part numbers its keys and values on from those of the parts before it, and the first
     opens the layer with the length of all. Only those few numbers meet in one task."""
-    part_no = F.pmod(F.xxhash64("drawing", "attributes", "row_no"), F.col("n_parts"))
-    parts = save(_gathered(drawn, part_no)).rows
+    part_no = F.pmod(F.xxhash64("row_no"), F.col("n_parts")).cast("int")
+    parts = save(_gathered(drawn.withColumn("part_no", part_no), _PART_KEY, n_tasks)).rows
     in_order = Window.partitionBy(TILE_KEY).orderBy("part_no")
     earlier_parts = in_order.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -106,6 +224,36 @@ def _tiles_in_parts(drawn: DataFrame) -> DataFrame:
     )
 
 
+def _crowded_tiles(pieces: DataFrame, sides: Sequence[int]) -> DataFrame:
+    """Tiles that may need parts. Features are drawn first, as only those that show are counted."""
+    spark = pieces.sparkSession
+    features = pieces.mapInArrow(partial(_draw_features, sides), _DRAWN_FIELDS)
+    drawn = scratch_table(features.withColumn("row_no", F.monotonically_increasing_id()), "drawn")
+    n_parts = F.ceil(F.count("*") / TILE_PART_FEATURES.get(spark)).alias("n_parts")
+    sizes = save(drawn.rows.groupBy(TILE_KEY).agg(n_parts))
+    sized = balanced_join(drawn.rows, sizes, TILE_KEY, spread_by=["row_no"])
+    n_tasks = shuffle_task_count(spark, drawn.n_rows, _ROWS_PER_TASK)
+    whole, divided = sized.where("n_parts = 1"), sized.where("n_parts > 1")
+    return _whole_tiles(whole, n_tasks).union(_tiles_in_parts(divided, n_tasks))
+
+
+def _pyramid(features: Saved, sides: Sequence[int]) -> DataFrame:
+    """The tiles of distinct features, for sides that each divide the one before."""
+    pieces, n_cut = _pieces(features.rows, sides)
+    steps = list(_dealt(pieces, sides))
+    n_tasks = shuffle_task_count(pieces.sparkSession, features.n_rows + n_cut, _ROWS_PER_TASK)
+    tiles = _in_one_part(
+        union_all(dealt.where("is_crowded IS NOT TRUE") for dealt, _ in steps)
+        .drop("load", "is_split", "is_crowded")
+        .withColumn("block_no", F.xxhash64(*TILE_KEY))
+        .repartition(n_tasks, "block_no")
+        .sortWithinPartitions("block_no")
+        .mapInArrow(partial(_draw_blocks, sides), _TILE_FIELDS)
+    )
+    crowded = [dealt.where("is_crowded") for dealt, n_crowded in steps if n_crowded]
+    return tiles.union(_crowded_tiles(union_all(crowded), sides)) if crowded else tiles
+
+
 def cut_tiles(features: DataFrame, sides: Sequence[int] = ZOOM_SIDES) -> DataFrame:
     """The encoded vector ``tile`` of each layer, zoom step and tile.
 
@@ -116,14 +264,16 @@ def cut_tiles(features: DataFrame, sides: Sequence[int] = ZOOM_SIDES) -> DataFra
     one come in ``n_parts`` rows, to be put end to end in order of ``part_no``, so that no task has
     to hold a whole city.
     """
-    row_no = F.monotonically_increasing_id()
-    drawn = scratch_table(
-        _drawn_features(features, sides).withColumn("row_no", row_no), "drawn"
-    ).rows
-    n_parts = F.ceil(F.count("*") / TILE_PART_FEATURES.get(features.sparkSession)).alias("n_parts")
-    crowded = save(drawn.groupBy(TILE_KEY).agg(n_parts).where("n_parts > 1"))
-    if not crowded.n_rows:
-        return _whole_tiles(drawn)
-    sized = balanced_join(drawn, crowded, TILE_KEY, "left", spread_by=["row_no"])
-    whole, divided = sized.where("n_parts IS NULL"), sized.where("n_parts IS NOT NULL")
-    return _whole_tiles(whole).union(_tiles_in_parts(divided))
+    filled = F.filter("attributes", lambda attribute: attribute.value.isNotNull())
+    distinct = scratch_table(
+        features.dropna(subset=[GEOMETRY])
+        .select("dataset", "layer", filled.alias("attributes"), GEOMETRY, *ENVELOPE)
+        .distinct(),
+        "features",
+    )
+    pyramids = []
+    for side in sorted(set(sides), reverse=True):
+        if not pyramids or pyramids[-1][-1] % side:
+            pyramids.append([])
+        pyramids[-1].append(side)
+    return union_all(_pyramid(distinct, nested) for nested in pyramids)
