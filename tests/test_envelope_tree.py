@@ -59,3 +59,13 @@ def check_searches(spark, size):
 def test_every_search_matches_brute_force(spark, in_one_partition):
     with settings(spark, {PARTITIONS: in_one_partition}):
         concurrently(spark, lambda size: check_searches(spark, size), SIZES)
+
+
+def test_totals_join_each_level_once(spark):
+    boxes = [(1, n, 0, n + 1, 1) for n in range(5_000)]
+    tree = EnvelopeTree.build(control_frame(spark, boxes, f"n INT, {ENVELOPE_FIELDS}"), sums=["n"])
+    windows = [(10.5, 0, 4_000.5, 1), (7.25, 0, 7.5, 1), (0, 5, 9, 6)]
+    totals = tree.totals(control_frame(spark, windows, ENVELOPE_FIELDS).toDF(*WINDOW))
+    assert dict(totals.select("west", "n").collect()) == {10.5: 3_991, 7.25: 1}
+    plan = totals._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == len(tree.nodes) + 1 > 2

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 from itertools import combinations, product
 
+import pyarrow as pa
 import pytest
 
 from tests.expected.views import level_views
@@ -19,6 +20,7 @@ from topostack import limits
 from topostack.frames import control_frame
 from topostack.functions.geometry import describe
 from topostack.jobs import cartography
+from topostack.kernels import borders, cell_borders
 from topostack.operators.dissolve import cell_findings, dissolve
 from topostack.session import settings
 
@@ -154,6 +156,22 @@ def test_the_links_of_a_stack_grow_with_its_height_and_not_with_its_pairs(spark)
     assert 999 <= n_links(1_000) < 2.5 * n_links(500) < 25 * 500
 
 
+def test_only_borders_with_junctions_are_followed_step_by_step(monkeypatch):
+    followed, walks = [], borders.walks
+    monkeypatch.setattr(
+        borders, "walks", lambda steps, *stops: followed.extend(steps) or walks(steps, *stops)
+    )
+    touching, lone, across = [box(1, 1, 1), box(2, 2, 1)], box(5, 5, 2), box(8, 1, 3)
+    shapes = cell_borders.in_units(pa.array([polygon(ring) for ring in (*touching, lone, across)]))
+    areas = [{"area_no": n, "geometrie": wkb} for n, wkb in enumerate(shapes.to_pylist())]
+    cells = [10 * cell_borders.UNITS_PER_METRE] * 2, [0, 1], [0, 0]
+    found = cell_borders.findings(pa.array([areas, areas[3:]]), *map(pa.array, cells)).flatten()
+    rings, pieces = (found.field(name).drop_null().to_pylist() for name in ("rings", "steps"))
+    rings += cell_borders.joined_rings(pa.array([pieces])).to_pylist()
+    assert sorted(from_wkb(ring).area for ring in rings) == [1, 1, 4, 9]
+    assert len(followed) == 4 * len(touching)
+
+
 def test_merged_roads_and_rails_are_judged_whole_and_no_symbol_is_lost(spark, tmp_path):
     roads = [polygon(box(X + n % 200 * 5, Y + n // 200 * 5, 5)) for n in range(40_003)]
     rails = [lines([(X + 8 * n, Y - 50), (X + 8 * n + 8, Y - 50)]) for n in (*range(125), 200)]

@@ -13,10 +13,13 @@ from typing import NamedTuple
 
 import numpy as np
 
+from topostack.kernels.graphs import lowest_connected
 from topostack.kernels.planar import Edges
-from topostack.kernels.wkb import Shapes
+from topostack.kernels.wkb import Shapes, offsets, ranks
 from topostack.model import POLYGON
 
+STEP = np.dtype([("start", complex), ("end", complex), ("heading", float), ("owner", np.int64)])
+
 
 class Step(NamedTuple):
     """A stretch of border with the covered ground on its right, and an area that it belongs to."""
@@ -31,9 +34,15 @@ def _cut_points(edges: Edges) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Edge numbers with the points where they end, meet a vertex or cross another edge."""
     near, number, _ = edges.banded()
     row, x, y = np.tile(near.row, 2), np.r_[near.x1, near.x2], np.r_[near.y1, near.y2]
+    at, low, high = x + 1j * y, np.minimum(near.y1, near.y2), np.maximum(near.y1, near.y2)
+    yield np.tile(number, 2), at
     for edge, vertex in near.spanning(row, x):
-        on_edge = near.take(edge).holds(x[vertex], y[vertex])
-        yield number[edge[on_edge]], x[vertex[on_edge]] + 1j * y[vertex[on_edge]]
+        level = np.flatnonzero((low[edge] <= y[vertex]) & (y[vertex] <= high[edge]))
+        edge, point = edge[level], at[vertex[level]]
+        inner = np.flatnonzero((point != at[edge]) & (point != at[edge + len(number)]))
+        edge, point = edge[inner], point[inner]
+        on_edge = near.take(edge).holds(point.real, point.imag)
+        yield number[edge[on_edge]], point[on_edge]
     for a, b in edges.crossings():
         # Python's integers are exact, so all edges through one crossing agree on where it is.
         one, other = (
@@ -101,18 +110,78 @@ class Overlay:
             links.append([self.owner[covered], covering])
         self.links = np.hstack(links)
 
-    def borders(self, n_rows: int, even_odd: bool = False) -> list[list[Step]]:
-        """Per row, the border of the ground under any area, or under an odd number of them."""
+    def steps(self, even_odd: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """The steps of :meth:`borders` as one array of :data:`STEP`, and the row of each."""
         sides = self.on_left, self.on_left + self.more_on_right
         left, right = (side % 2 == 1 if even_odd else side > 0 for side in sides)
         run = np.array([self.lines.y2 - self.lines.y1, self.lines.x2 - self.lines.x1], np.int64)
         heading = np.arctan2(*(np.where(left, -run, run) // np.gcd(*run)))
         ends = np.where(left, self.end, self.start), np.where(left, self.start, self.end)
-        found = [[] for _ in range(n_rows)]
-        columns = (self.lines.row, *ends, heading, self.owner)
-        for row, *step in zip(*(column[left != right].tolist() for column in columns)):
-            found[row].append(Step(*step))
-        return found
+        steps = np.empty(len(heading), STEP)
+        for name, column in zip(STEP.names, (*ends, heading, self.owner)):
+            steps[name] = column
+        return steps[left != right], self.lines.row[left != right]
+
+    def borders(self, n_rows: int, even_odd: bool = False) -> list[list[Step]]:
+        """Per row, the border of the ground under any area, or under an odd number of them."""
+        found = steps_by_row(*self.steps(even_odd))
+        return [found[row] for row in range(n_rows)]
+
+
+def steps_by_row(steps: np.ndarray, rows: np.ndarray) -> defaultdict[int, list[Step]]:
+    found = defaultdict(list)
+    for row, step in zip(rows.tolist(), map(Step._make, steps.tolist())):
+        found[row].append(step)
+    return found
+
+
+def plain_walks(
+    steps: np.ndarray, row: np.ndarray, stops: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The :func:`walks` of all rows that meet no junction; ``stops`` marks the steps that end one.
+
+    Returns the numbers of their steps in walking order, and per walk its size and if it closes.
+    """
+    each, points = np.arange(len(steps)), np.r_[steps["start"], steps["end"]]
+    places = np.array([points.imag, points.real, np.tile(row, 2)])
+    by_place, vertex = np.lexsort(places), np.empty(len(points), np.int64)
+    vertex[by_place] = np.cumsum(np.diff(places[:, by_place], prepend=-1).any(axis=0)) - 1
+    start, end = vertex.reshape(2, -1)
+    n_out, n_in = (np.bincount(own, minlength=len(points)) for own in (start, end[~stops]))
+    is_junction, arrival = (n_out > 1) | (n_in > 1), np.full(len(points), -1)
+    arrival[end[~stops]] = each[~stops]
+
+    opens = arrival[start] < 0
+    previous = np.where(opens, each, arrival[start])
+    walk = lowest_connected(each, previous, len(steps))
+    closes = np.bincount(walk[opens], minlength=len(steps)) == 0
+    is_plain = np.bincount(walk[is_junction[start] | is_junction[end]], minlength=len(steps)) == 0
+    previous = np.where(~is_plain[walk] | (closes[walk] & (walk == each)), each, previous)
+    # Each pass doubles how far back a step has counted.
+    place = (previous != each).astype(np.int64)
+    while (earlier := place[previous]).any():
+        place, previous = place + earlier, previous[previous]
+
+    plain = np.flatnonzero(is_plain[walk])
+    sizes, order = np.bincount(walk[plain], minlength=len(steps)), np.empty_like(plain)
+    order[offsets(sizes)[walk[plain]] + place[plain]] = plain
+    return order, sizes[sizes > 0], closes[sizes > 0]
+
+
+def plain_rings(steps: np.ndarray, sizes: np.ndarray, units_per_metre: int) -> Shapes:
+    """Consecutive closed walks without junctions, each as a row with its ring of :func:`loops`."""
+    each, points = np.arange(len(sizes)), steps["start"]
+    rings = Shapes(np.full(len(sizes), POLYGON), each, each, sizes, points.real, points.imag)
+    turns = np.empty(len(steps), bool)
+    turns[rings.successor] = steps["heading"] != steps["heading"][rings.successor]
+    rings = rings.keeping(turns)
+    is_ring = rings.path_size > 2
+    first, sizes = rings.path_bounds[:-1][is_ring], rings.path_size[is_ring]
+    least = np.lexsort((rings.y, rings.x, rings.vertex_path))[first] - first
+    ring = np.repeat(np.arange(len(sizes)), sizes + 1)
+    vertex = first[ring] + (least[ring] + ranks(sizes + 1)) % sizes[ring]
+    x, y = rings.x[vertex] / units_per_metre, rings.y[vertex] / units_per_metre
+    return Shapes(POLYGON * is_ring, each[is_ring], np.arange(len(sizes)), sizes + 1, x, y)
 
 
 def walks(steps: Sequence[Step], stops: Collection[complex] = ()) -> Iterator[list[Step]]:

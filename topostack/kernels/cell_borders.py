@@ -26,7 +26,6 @@ FINDING = pa.struct(
     }
 )
 
-_STEP = np.dtype([("start", complex), ("end", complex), ("heading", float), ("owner", np.int64)])
 _BYTES_AT_ONCE = 1 << 18
 
 
@@ -35,11 +34,15 @@ def _boxes(side: pa.Array, tile_x: pa.Array, tile_y: pa.Array) -> np.ndarray:
     return np.vstack([corner, corner + 1]) * np.asarray(side) - 1
 
 
+def snapped(shapes: wkb.Shapes) -> wkb.Shapes:
+    """Shapes in metres as shapes in even numbers of units."""
+    x, y = (2 * np.rint(axis * UNITS_PER_METRE / 2) for axis in (shapes.x, shapes.y))
+    return replace(shapes, x=x, y=y)
+
+
 def in_units(geometry: pa.Array) -> pa.Array:
     """A polygon with every ring walked with the area on its right; null if it has no area."""
-    shapes = wkb.decode(geometry)
-    x, y = (2 * np.rint(axis * UNITS_PER_METRE / 2) for axis in (shapes.x, shapes.y))
-    shapes = replace(shapes, x=x, y=y)
+    shapes = snapped(wkb.decode(geometry))
     turned = shapes.reversing((planar.ring_areas(shapes) > 0) != shapes.path_is_hole)
     return pc.if_else(planar.areas(shapes) > 0, wkb.encode(turned), None)
 
@@ -73,28 +76,67 @@ def _overlay(geometry: pa.Array, cell_of: np.ndarray, box: np.ndarray) -> border
     return borders.Overlay(planar.Edges(*columns), weight, owner, box)
 
 
-def _findings(areas: pa.ListArray, box: np.ndarray) -> list[list[dict]]:
+def _of_areas(area_no: np.ndarray, **found: np.ndarray | pa.Array) -> pa.Array:
+    """One :data:`FINDING` per area, null in the fields that are not given."""
+    found["area_no"] = area_no
+    columns = [found.get(field.name, pa.nulls(len(area_no), field.type)) for field in FINDING]
+    return pa.StructArray.from_arrays(columns, fields=list(FINDING))
+
+
+def _as_bytes(items: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    bounds = items.itemsize * wkb.offsets(sizes)
+    return wkb.binary_array(items.view(np.uint8), bounds, np.ones(len(sizes), bool))
+
+
+def _at_junctions(
+    steps: np.ndarray, cell: np.ndarray, box: np.ndarray
+) -> tuple[list[list[borders.Step]], list[list[borders.Step]]]:
+    """The closed and the open walks of the borders that have to be followed step by step."""
+    closed, pieces = [], []
+    for number, own in borders.steps_by_row(steps, cell).items():
+        limits = box[:, number].tolist()
+        stops = {s.end for s in own if s.end.real in limits[::2] or s.end.imag in limits[1::2]}
+        for walk in borders.walks(own, stops):
+            closes = walk[0].start == walk[-1].end and walk[-1].end not in stops
+            (closed if closes else pieces).append(walk)
+    return closed, pieces
+
+
+def _findings(areas: pa.ListArray, box: np.ndarray) -> pa.Array:
     area_no, geometry = areas.flatten().flatten()
-    area_no, cell_of = area_no.to_pylist(), np.repeat(np.arange(len(areas)), areas.value_lengths())
-    overlay, found, closed = _overlay(geometry, cell_of, box), [[] for _ in areas], []
-    for area, root in enumerate(lowest_connected(*overlay.links, len(area_no)).tolist()):
-        if area != root:
-            found[cell_of[area]].append({"area_no": area_no[area], "linked_to": area_no[root]})
-    for own, steps, limits in zip(found, overlay.borders(len(areas)), box.T.tolist()):
-        stops = {s.end for s in steps if s.end.real in limits[::2] or s.end.imag in limits[1::2]}
-        for walk in borders.walks(steps, stops):
-            start, end, finding = walk[0].start, walk[-1].end, {"area_no": area_no[walk[0].owner]}
-            own.append(finding)
-            if start == end and end not in stops:
-                closed.append((finding, list(borders.loops(walk))))
-            else:
-                finding["steps"] = np.array(list(map(tuple, walk)), _STEP).tobytes()
-                # Adding zero gives minus zero the bytes of zero.
-                finding["ends"] = [np.array(point + 0j).tobytes() for point in (start, end)]
-    encoded = wkb.encode(borders.ring_shapes([rings for _, rings in closed], UNITS_PER_METRE))
-    for (finding, _), rings in zip(closed, encoded.to_pylist()):
-        finding["rings"] = rings
-    return found
+    area_no, cell_of = area_no.to_numpy(), np.repeat(np.arange(len(areas)), areas.value_lengths())
+    overlay = _overlay(geometry, cell_of, box)
+    root = lowest_connected(*overlay.links, len(area_no))
+    linked = np.flatnonzero(root != np.arange(len(root)))
+
+    steps, cell = overlay.steps()
+    stops = (np.tile([steps["end"].real, steps["end"].imag], (2, 1)) == box[:, cell]).any(axis=0)
+    order, sizes, closes = borders.plain_walks(steps, cell, stops)
+    closed, pieces = _at_junctions(np.delete(steps, order), np.delete(cell, order), box)
+    around, along = (steps[order[np.repeat(closes, sizes) == own]] for own in (True, False))
+
+    plain = borders.plain_rings(around, sizes[closes], UNITS_PER_METRE)
+    others = borders.ring_shapes([list(borders.loops(walk)) for walk in closed], UNITS_PER_METRE)
+    rings = pa.concat_arrays([wkb.encode(plain), wkb.encode(others)])
+    ringed = around["owner"][wkb.offsets(sizes[closes])[:-1]]
+    ringed = np.r_[ringed, np.array([walk[0].owner for walk in closed], np.int64)]
+
+    along = np.r_[along, np.array([tuple(step) for walk in pieces for step in walk], borders.STEP)]
+    sizes = np.r_[sizes[~closes], np.array([len(walk) for walk in pieces], np.int64)]
+    first, last = along[wkb.offsets(sizes)[:-1]], along[wkb.offsets(sizes)[1:] - 1]
+    # Adding zero gives minus zero the bytes of zero.
+    points = np.column_stack([first["start"], last["end"]]).ravel() + 0j
+    ends = pa.ListArray.from_arrays(
+        2 * np.arange(len(sizes) + 1), _as_bytes(points, np.ones(len(points), np.int64))
+    )
+    found = [
+        _of_areas(area_no[linked], linked_to=area_no[root[linked]]),
+        _of_areas(area_no[ringed], rings=rings),
+        _of_areas(area_no[first["owner"]], steps=_as_bytes(along, sizes), ends=ends),
+    ]
+    cell = cell_of[np.r_[linked, ringed, first["owner"]]]
+    bounds = wkb.offsets(np.bincount(cell, minlength=len(areas)))
+    return pa.ListArray.from_arrays(bounds, pa.concat_arrays(found).take(np.argsort(cell)))
 
 
 def findings(areas: pa.Array, *cell: pa.Array) -> pa.Array:
@@ -105,14 +147,26 @@ def findings(areas: pa.Array, *cell: pa.Array) -> pa.Array:
     byte_offsets = wkb.offsets(pc.binary_length(areas.flatten().field(1)))
     cell_bytes, box = np.diff(byte_offsets[wkb.offsets(areas.value_lengths())]), _boxes(*cell)
     parts = (_findings(areas[a:b], box[:, a:b]) for a, b in wkb.chunks(cell_bytes, _BYTES_AT_ONCE))
-    return pa.array([own for part in parts for own in part], pa.list_(FINDING))
+    return pa.concat_arrays(parts)
 
 
 def joined_rings(pieces: pa.Array) -> pa.Array:
     """The rings that each list of open pieces of border makes."""
-    per_row = []
-    for own in pieces.to_pylist():
-        steps = list(map(borders.Step._make, np.frombuffer(b"".join(own), _STEP).tolist()))
-        walks = borders.closed_walks(steps)
-        per_row.append([ring for walk in walks for ring in borders.loops(walk)])
-    return wkb.encode(borders.ring_shapes(per_row, UNITS_PER_METRE))
+    joined = [b"".join(own) for own in pieces.to_pylist()]
+    steps = np.frombuffer(b"".join(joined), borders.STEP)
+    n_steps = np.array([len(own) for own in joined], np.int64) // borders.STEP.itemsize
+    row = np.repeat(np.arange(len(joined)), n_steps)
+    order, sizes, closes = borders.plain_walks(steps, row, np.zeros(len(steps), bool))
+    walk_row = row[order[wkb.offsets(sizes)[:-1]]]
+    is_whole = closes & (sizes == n_steps[walk_row])
+    order = order[np.repeat(is_whole, sizes)]
+    plain = borders.plain_rings(steps[order], sizes[is_whole], UNITS_PER_METRE)
+
+    other_rows = np.delete(np.arange(len(joined)), walk_row[is_whole])
+    remaining = borders.steps_by_row(np.delete(steps, order), np.delete(row, order))
+    per_row = [
+        [ring for walk in borders.closed_walks(remaining[number]) for ring in borders.loops(walk)]
+        for number in other_rows.tolist()
+    ]
+    rings = [wkb.encode(plain), wkb.encode(borders.ring_shapes(per_row, UNITS_PER_METRE))]
+    return pa.concat_arrays(rings).take(np.argsort(np.r_[walk_row[is_whole], other_rows]))

@@ -50,6 +50,15 @@ def halved(
         pending += ((row[both[part]], halves[:, part], shapes.take(both[part])) for part in parts)
 
 
+def cut_batch(batch: pa.RecordBatch, carried: list[str]) -> Iterator[pa.RecordBatch]:
+    """:func:`cut_to_cells` inside a task, keeping the ``carried`` columns."""
+    ranges = np.array([batch[name].to_numpy() for name in TILE_RANGE])
+    sizes = batch["side"].to_numpy(), batch["margin"].to_numpy()
+    for row, cells, parts in halved(wkb.decode(batch[GEOMETRY]), ranges, *sizes):
+        columns = [*batch.select(carried).take(row).columns, *cells, wkb.encode(parts)]
+        yield pa.record_batch(columns, [*carried, "tile_x", "tile_y", GEOMETRY])
+
+
 def cut_to_cells(rows: DataFrame) -> DataFrame:
     """One row per ``tile_x`` and ``tile_y`` of each :data:`TILE_RANGE` that its geometry may reach.
 
@@ -59,15 +68,10 @@ def cut_to_cells(rows: DataFrame) -> DataFrame:
     """
     carried = rows.drop(GEOMETRY, "margin", *TILE_RANGE).schema
     schema = f"{carried.toDDL()}, tile_x BIGINT, tile_y BIGINT, {GEOMETRY} BINARY"
-    names = [*carried.names, "tile_x", "tile_y", GEOMETRY]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ranges = np.array([batch[name].to_numpy() for name in TILE_RANGE])
-            sizes = batch["side"].to_numpy(), batch["margin"].to_numpy()
-            for row, cells, parts in halved(wkb.decode(batch[GEOMETRY]), ranges, *sizes):
-                repeated = batch.select(carried.names).take(row).columns
-                yield pa.record_batch([*repeated, *cells, wkb.encode(parts)], names)
+            yield from cut_batch(batch, carried.names)
 
     ship_package(rows.sparkSession)
     return rows.mapInArrow(cut, schema)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from topostack.frames import arrow_function, union_all
-from topostack.functions.geometry import ENVELOPE_FIELDS, flaws, of_kind
+from topostack.functions.geometry import ENVELOPE_FIELDS, OUTLINE_FIELDS, of_kind, outline_array
 from topostack.functions.grid import TILE_RANGE
 from topostack.kernels import cell_borders, planar, wkb
 from topostack.kernels.cell_borders import FINDING, UNITS_PER_METRE
 from topostack.limits import CELL_EDGES
 from topostack.model import ENVELOPE, GEOMETRY, POLYGON
-from topostack.operators.cells import cut_to_cells
+from topostack.operators.cells import cut_batch
 from topostack.operators.components import component_labels, with_component
 from topostack.operators.joins import balanced_join
-from topostack.session import shuffle_task_count
+from topostack.session import ship_package, shuffle_task_count
 from topostack.storage.scratch import save, scratch_table
 
 # The sides of cells in units, from about 500 m down to 13 cm.
@@ -37,14 +38,22 @@ _SIDES = [256 * _REFINEMENT**step for step in reversed(range(7))]
 
 _PLACE = ["side", "tile_x", "tile_y"]
 _CELL = ["class_no", *_PLACE]
-_PRESENCE = f"STRUCT<n_edges BIGINT, fills BOOLEAN, {ENVELOPE_FIELDS}>"
+_PART_FIELDS = f"""area_no BIGINT, class_no BIGINT, side INT, tile_x BIGINT, tile_y BIGINT,
+    {GEOMETRY} BINARY, n_edges BIGINT, fills BOOLEAN, {ENVELOPE_FIELDS}"""
+_AREAS_PER_TASK = 100_000
 
-_in_units = arrow_function("BINARY")(cell_borders.in_units)
-_presence = arrow_function(_PRESENCE)(cell_borders.presence)
 _findings = arrow_function(from_arrow_type(pa.list_(FINDING)).simpleString())(cell_borders.findings)
 _joined_rings = arrow_function("BINARY")(cell_borders.joined_rings)
 
 
+@arrow_function(f"STRUCT<{OUTLINE_FIELDS}, stays BOOLEAN>")
+def _inspected(geometry: pa.Array) -> pa.Array:
+    """The outline, and whether the area is tangled or flat and so stays as it is."""
+    shapes = wkb.decode(geometry)
+    has_area = planar.areas(cell_borders.snapped(shapes)) > 0
+    return outline_array(shapes, stays=planar.tangled(shapes) | ~has_area)
+
+
 @arrow_function(f"ARRAY<STRUCT<signed_m2 DOUBLE, {GEOMETRY} BINARY>>")
 def _ring_by_ring(geometry: pa.Array, is_merged: pa.Array) -> pa.Array:
     """Each ring as a polygon of its own, with an area that is negative for a hole."""
@@ -58,6 +67,18 @@ def _ring_by_ring(geometry: pa.Array, is_merged: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(wkb.offsets(per_row), rings)
 
 
+def _cut(in_metres: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The parts of areas in their cells, in units, each with its presence there."""
+    for batch in batches:
+        if in_metres:
+            converted = cell_borders.in_units(batch[GEOMETRY])
+            batch = batch.drop_columns(GEOMETRY).append_column(GEOMETRY, converted)
+        for parts in cut_batch(batch, ["area_no", "class_no", "side"]):
+            found = cell_borders.presence(*parts.select([GEOMETRY, *_PLACE]).columns)
+            names = parts.schema.names + found.type.names
+            yield pa.record_batch(parts.columns + found.flatten(), names)
+
+
 def _parts_in_cells(areas: DataFrame) -> Iterator[DataFrame]:
     """Per size of cell, the parts of the areas in the cells that are not split any further.
 
@@ -74,16 +95,16 @@ def _parts_in_cells(areas: DataFrame) -> Iterator[DataFrame]:
         name: F.floor(2 * F.rint(F.col(bound) * UNITS_PER_METRE / 2) / _SIDES[0])
         for name, bound in zip(TILE_RANGE, ENVELOPE)
     }
-    waiting = areas.withColumn(GEOMETRY, _in_units(GEOMETRY))
+    ship_package(areas.sparkSession)
+    waiting = areas
     for side in _SIDES:
         sizes = {"side": F.lit(side), "margin": F.lit(1)} | ranges
-        cut = cut_to_cells(
-            waiting.withColumns(sizes).select("area_no", "class_no", GEOMETRY, *sizes)
-        )
-        present = (
-            cut.select("*", _presence(GEOMETRY, *_PLACE).alias("found")).select("*", "found.*")
+        cut = (
+            waiting.withColumns(sizes)
+            .select("area_no", "class_no", GEOMETRY, *sizes)
+            .mapInArrow(partial(_cut, waiting is areas), _PART_FIELDS)
         )
-        parts = scratch_table(present.drop("found").where("n_edges > 0 OR fills"), "cells").rows
+        parts = scratch_table(cut.where("n_edges > 0 OR fills"), "cells").rows
         special = save(
             parts.groupBy(_CELL).agg(is_split, filler).where("is_split OR linked_to IS NOT NULL"),
             n_split=F.count_if("is_split"),
@@ -99,7 +120,7 @@ def _parts_in_cells(areas: DataFrame) -> Iterator[DataFrame]:
         )
 
 
-def cell_findings(areas: DataFrame) -> DataFrame:
+def cell_findings(areas: DataFrame, n_areas: int = 0) -> DataFrame:
     """What the cells find of untangled areas with ``area_no``, ``class_no`` and an envelope.
 
     A cell that one area fills has no border, and its areas are linked without being compared. So
@@ -109,7 +130,7 @@ def cell_findings(areas: DataFrame) -> DataFrame:
     buried = parts.where("area_no != linked_to").select("area_no", "linked_to")
     return (
         parts.where("linked_to IS NULL")
-        .repartition(shuffle_task_count(areas.sparkSession), *_CELL)
+        .repartition(shuffle_task_count(areas.sparkSession, n_areas, _AREAS_PER_TASK), *_CELL)
         .groupBy(_CELL)
         .agg(F.collect_list(F.struct("area_no", GEOMETRY)).alias("areas"))
         .select(_findings("areas", *_PLACE).alias("findings"))
@@ -144,10 +165,11 @@ def dissolve(polygons: DataFrame, by: Sequence[str]) -> DataFrame:
     marks = {
         "area_no": F.monotonically_increasing_id(),
         "class_no": F.xxhash64(F.to_json("class")),
-        "stays": F.col("tangled") | _in_units(GEOMETRY).isNull(),
     }
-    areas = save(of_kind(distinct, POLYGON, flaws).withColumns(marks)).rows
-    findings = scratch_table(cell_findings(areas.where("NOT stays")), "findings").rows
+    stored = save(of_kind(distinct, POLYGON, _inspected).withColumns(marks))
+    areas = stored.rows
+    found = cell_findings(areas.where("NOT stays"), stored.n_rows)
+    findings = scratch_table(found, "findings").rows
 
     links = findings.selectExpr("area_no AS a", "linked_to AS b").dropna().distinct()
     labels = component_labels(links).narrowed(lambda found: found.toDF("area_no", "region"))
@@ -161,8 +183,9 @@ def dissolve(polygons: DataFrame, by: Sequence[str]) -> DataFrame:
     apart = outlines.select("area_no", _ring_by_ring("rings", "is_merged").alias("rings"))
     rings = in_regions(save(apart.select("area_no", F.inline("rings"))).rows)
 
-    members = in_regions(areas).groupBy("region", "class").agg(
-        F.min(F.xxhash64("class_no", GEOMETRY)).alias("region_id"), F.count("*").alias("n_areas")
+    named = areas.select("area_no", "class", F.xxhash64("class_no", GEOMETRY).alias("area_id"))
+    members = in_regions(named).groupBy("region", "class").agg(
+        F.min("area_id").alias("region_id"), F.count("*").alias("n_areas")
     )
     # Decimals add up to the same in any order.
     size = F.expr("double(sum(signed_m2::DECIMAL(28, 8))) AS region_m2")

@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topostack.frames import union_all
 from topostack.functions.grid import CURVE, with_curve_key
 from topostack.model import ENVELOPE
 from topostack.operators.joins import balanced_join, fits_broadcast
@@ -135,14 +134,18 @@ class EnvelopeTree:
         rather than its content.
         """
         all_match = F.expr("_zone_from = _zone_to") & window_meets("_core_")
-        frontier, settled = self._at_roots(_spread(probes)), []
-        for level in self.nodes:
-            met = _children(frontier, level).where(_may_hold_matches())
-            settled.append(met.where(all_match))
-            frontier = _entered(frontier, met.where(~all_match))
-        settled.append(self._matching_leaves(frontier))
-        matches = union_all(part.select(*probes.columns, *self.sums) for part in settled)
-        return matches.groupBy(probes.columns).agg(*(F.sum(name).alias(name) for name in self.sums))
+        settled = {f"_settled_{name}": name for name in self.sums}
+        frontier = self._at_roots(_spread(probes)).withColumns(dict.fromkeys(settled, F.lit(None)))
+        is_match = F.expr("probe_zone = zone") & window_meets()
+        levels = [(level, _may_hold_matches(), all_match) for level in self.nodes]
+        # A settled match has no node and is carried along, so that each level is walked only once.
+        for level, meets, settles in (*levels, (self.leaves, is_match, F.lit(True))):
+            met = _children(frontier, level, "left").where(F.col("_node").isNull() | meets)
+            sums = {own: F.coalesce(own, F.when(settles, F.col(settled[own]))) for own in settled}
+            onward = {} if level is self.leaves else {"_node": F.when(~settles, F.col("_id"))}
+            frontier = met.withColumns(sums | onward).select(frontier.columns)
+        totals = (F.sum(own).alias(name) for own, name in settled.items())
+        return frontier.groupBy("_hash", *probes.columns).agg(*totals).drop("_hash")
 
     def nearest(self, points: DataFrame) -> DataFrame:
         """Each distinct ``(x, y)`` joined to the nearest of the rows, which must be points.
@@ -219,8 +222,8 @@ def _may_hold_matches() -> Column:
     return F.expr("probe_zone BETWEEN _zone_from AND _zone_to") & window_meets()
 
 
-def _children(frontier: DataFrame, level: Saved) -> DataFrame:
-    return balanced_join(frontier, level, ["_node"], spread_by=frontier.columns, costly=True)
+def _children(frontier: DataFrame, level: Saved, how: str = "inner") -> DataFrame:
+    return balanced_join(frontier, level, ["_node"], how, spread_by=frontier.columns, costly=True)
 
 
 def _entered(frontier: DataFrame, children: DataFrame) -> DataFrame:
